@@ -7,8 +7,8 @@ from claimroles.domain import HOUSEHOLD, MOTOR
 from claimroles.operators.groups import stack
 from claimroles.roles.assembly import (
     ASSIGNMENT,
+    ASSIGNMENT_KEY,
     LOAD_TABLES,
-    assignment_key,
     place,
     role_lookups,
     roles_of_parties,
@@ -59,5 +59,5 @@ def _assignments(staging: Staging) -> DataFrame:
         roles = roles_of_parties(parties.where(F.col("product").isin(products)), lookups[policy])
         motor_bits = sum(_BITS[other] for other in motor_alike)
         bits = F.when(F.col("product") == MOTOR.name, motor_bits).otherwise(bit)
-        parts.append(roles.select(*assignment_key(), bits.alias("policies")))
+        parts.append(roles.withColumn("policies", bits).selectExpr(*ASSIGNMENT_KEY, "policies"))
     return stack(parts).groupBy(*ASSIGNMENT).agg(F.bit_or("policies").alias("policies"))

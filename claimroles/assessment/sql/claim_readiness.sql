@@ -10,9 +10,9 @@ WITH held AS (
 ),
 losses AS (
     SELECT claim_id, count(*) AS exposures,
-           count(*) FILTER ((exposure_id IN (SELECT exposure_id FROM load_contact_roles
-                                             WHERE lower(rtrim(role, ' ')) = 'claimant')) IS NOT TRUE)
-               AS without_claimant
+           count(*) FILTER ((exposure_id IN (
+               SELECT exposure_id FROM load_contact_roles WHERE lower(rtrim(role, ' ')) = 'claimant'
+           )) IS NOT TRUE) AS without_claimant
     FROM (SELECT claim_id, exposure_id FROM exposures_motor
           UNION SELECT claim_id, exposure_id FROM exposures_household)
     GROUP BY claim_id

@@ -51,9 +51,8 @@ def predict_subtypes(staging: Staging) -> DataFrame:
         lookup = winners.select(*features, F.col("winner").alias(proposals[-1]))
         examples = examples.join(broadcast_if_small(lookup), list(features), "left")
     commonest = F.lit(_winners(votes).first()["winner"])
-    return examples.select(
-        "incident_id", "label", "split", F.coalesce(*proposals, commonest).alias("predicted_subtype")
-    )
+    predicted = F.coalesce(*proposals, commonest).alias("predicted_subtype")
+    return examples.select("incident_id", "label", "split", predicted)
 
 
 def _examples(staging: Staging) -> DataFrame:

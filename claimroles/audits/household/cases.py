@@ -51,7 +51,7 @@ def vehicle_situations(roles: DataFrame, details: DataFrame, staging: Staging) -
     columns = ("role", "claim_contact_id", "header_id", "exposure_id", "incident_id", "case_id")
     held = roles.where(F.col("header_known") & is_code("role", *HOUSEHOLD.vehicle_roles))
     counts = _case_counts()
-    per_case = details.groupBy("case_id").agg(*(count.alias(name) for name, count in counts.items()))
+    per_case = details.groupBy("case_id").agg(*(counts[name].alias(name) for name in counts))
 
     hot = hot_cases(staging)
     held = spread_join(held.select(*columns), per_case, "case_id", "left", hot)

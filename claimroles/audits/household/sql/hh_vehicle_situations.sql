@@ -1,4 +1,5 @@
-SELECT role, claim_contact_id, header_id, exposure_id, incident_id, case_id, root_case_id, case_type,
+SELECT role, claim_contact_id, header_id, exposure_id, incident_id,
+       case_id, root_case_id, case_type,
        coalesce(p.exposures, 0) AS exposures, coalesce(p.incidents, 0) AS incidents,
        coalesce(p.vehicle_incidents, 0) AS vehicle_incidents,
        CASE

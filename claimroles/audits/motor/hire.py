@@ -144,7 +144,8 @@ def vehicle_roles_on_hire_incident(roles: DataFrame, staging: Staging) -> DataFr
         {"vehicle_incident_ids": sorted_list("incident_id")},
     )
     held = spread_join(held, alternatives, "case_id", hot=hot_cases(staging))
-    return with_claim_of_contact(held, staging).select(*CLAIM_KEYS, *columns, "vehicle_incident_ids")
+    listed = with_claim_of_contact(held, staging)
+    return listed.select(*CLAIM_KEYS, *columns, "vehicle_incident_ids")
 
 
 def _of_origin(staging: Staging, origin: str) -> DataFrame:

@@ -16,6 +16,8 @@ from claimroles.operators.lists import summarise_with_lists
 from claimroles.roles.contacts import hot_claims
 from claimroles.sources.staging import Staging
 
+_GROUP = ("exposure_id", "role", "claim_contacts")
+
 
 def role_summary(roles: DataFrame) -> DataFrame:
     """Per role, the exposures on which it is shared. A role has one group on each."""
@@ -30,7 +32,7 @@ def members(roles: DataFrame, staging: Staging) -> DataFrame:
     """The distinct claim contacts, headers and claims behind each shared exposure and role."""
     return (
         with_claim_ids(in_shared_groups(roles), staging, distinct=True)
-        .select("exposure_id", "role", "claim_contacts", "claim_contact_id", "header_id", "claim_id")
+        .select(*_GROUP, "claim_contact_id", "header_id", "claim_id")
         .distinct()
     )
 
@@ -39,7 +41,7 @@ def role_list(roles: DataFrame, staging: Staging, role: str = HIRE_COMPANY) -> D
     """The exposures on which one role is shared, with its holders, under their lowest claim."""
     groups = summarise_with_lists(
         members(roles.where(is_code("role", role)), staging),
-        ["exposure_id", "role", "claim_contacts"],
+        _GROUP,
         {
             "claim_contact_ids": sorted_list("claim_contact_id"),
             "header_ids": sorted_list("header_id"),

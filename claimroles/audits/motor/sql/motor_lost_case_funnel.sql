@@ -1,7 +1,8 @@
 WITH records AS (SELECT *, lower(rtrim(record_kind, ' ')) AS kind FROM case_records),
 paths AS (
     SELECT t.case_id, [
-        t.root_case_id IN (SELECT root_case_id FROM claims WHERE lower(trim(product, ' ')) = 'motor'),
+        t.root_case_id IN (SELECT root_case_id FROM claims
+                           WHERE lower(trim(product, ' ')) = 'motor'),
         s.kind IS NOT NULL,
         s.tp_type_code IN (SELECT type_code FROM code_lists
                            WHERE lower(rtrim(list_name, ' ')) = 'tp_type'),

@@ -100,7 +100,7 @@ def lost_case_funnel(gaps: DataFrame, staging: Staging) -> DataFrame:
     """
     lost = gaps.where(F.col("problem") == NO_EXPOSURE)
     records = having_match(staging.case_records, lost, "case_id")
-    motor_claims = staging.claims.where(is_code(F.ltrim("product"), MOTOR.name))
+    motor_claims = staging.claims.where(is_code("ltrim(product)", MOTOR.name))
     hot_roots = staging.hot_keys("case_records", "root_case_id")
     known_types = (
         staging.code_lists.where(is_code("list_name", "tp_type"))

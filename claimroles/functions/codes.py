@@ -8,34 +8,34 @@ from pyspark.sql import functions as F
 from claimroles.errors import SettingError
 
 
-def canonical(code: Column | str) -> Column:
+def canonical(column: str) -> Column:
     """The one spelling that all variants of a code share: lower case, no trailing spaces."""
-    return F.lower(F.rtrim(code))
+    return F.expr(f"lower(rtrim({column}))")
 
 
-def is_code(code: Column | str, *constants: str) -> Column:
+def is_code(column: str, *constants: str) -> Column:
     """Whether the column holds one of the constants; null where the column is null."""
-    return canonical(code).isin([constant.rstrip(" ").lower() for constant in constants])
+    return canonical(column).isin([constant.rstrip(" ").lower() for constant in constants])
 
 
-def is_code_if_given(code: Column | str, constant: str | None) -> Column:
+def is_code_if_given(column: str, constant: str | None) -> Column:
     """An optional filter: ``is_code``, or true for every row when the constant is ``None``."""
-    return F.lit(True) if constant is None else is_code(code, constant)
+    return F.lit(True) if constant is None else is_code(column, constant)
 
 
-def is_yes(flag: Column | str) -> Column:
+def is_yes(flag: str) -> Column:
     """Whether a link flag asks for the link. Look-alikes such as ``Y`` do not."""
     return is_code(flag, "YES")
 
 
-def mentions(text: Column | str, keyword: str) -> Column:
+def mentions(column: str, keyword: str) -> Column:
     """Whether free text contains the keyword in any letter case."""
-    return F.upper(text).contains(keyword.upper())
+    return F.upper(column).contains(keyword.upper())
 
 
-def is_blank(text: Column | str) -> Column:
+def is_blank(column: str) -> Column:
     """Whether text is empty or only spaces. Tabs and other white space are content."""
-    return F.rtrim(text) == ""
+    return F.expr(f"rtrim({column}) = ''")
 
 
 def known_code(parameter: str, value: str, choices: Iterable[str]) -> str:

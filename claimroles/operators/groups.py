@@ -9,20 +9,17 @@ from pyspark.sql import functions as F
 
 def lowest(*columns: str, where: Column | None = None) -> Column:
     """Aggregate to a struct of the columns from the row that sorts first by them, nulls last."""
-    fields = []
-    for column in columns:
-        fields += [F.isnull(column).alias(f"{column}_is_null"), column]
-    row = F.struct(*fields)
+    fields = ", ".join(f"{column} IS NULL, {column}" for column in columns)
+    row = F.expr(f"struct({fields})")
     return F.min(row if where is None else F.when(where, row))
 
 
 def lowest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the keys, and the ``order`` columns of the row that sorts first."""
     # Spark sorts to take the minimum of a struct, and a leading number makes that sort cheap.
-    groups = rows.groupBy(F.hash(*keys).alias("_key_hash"), *keys)
-    return groups.agg(lowest(*order).alias("_first")).select(
-        *keys, *(f"_first.{column}" for column in order)
-    )
+    groups = rows.groupBy(F.expr(f"hash({', '.join(keys)})"), *keys)
+    firsts = groups.agg(lowest(*order).alias("_first"))
+    return firsts.selectExpr(*keys, *(f"_first.{column}" for column in order))
 
 
 def held_by_several(rows: DataFrame, keys: Sequence[str], member: str, count: str) -> DataFrame:

@@ -16,8 +16,6 @@ output exactly. That reads every column of the left side: select what you need b
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -86,20 +84,22 @@ def spread_join(
     if any(left_types[key] != right_types[key] for key in keys):
         raise TypeError(f"the keys {keys} must have the same types on both sides to hash alike")
 
-    row_hash = F.hash("*")
-    left_salt = right_salt = F.lit(0)
+    key_hash, row_hash = F.expr(f"hash({', '.join(keys)})"), F.expr("hash(*)")
+    left_spread = right_spread = key_hash
     if hot is not None:
         slices = F.when(F.col(hot.column).isin(*hot.values), hot.slices).otherwise(1)
-        left_salt, right_salt = F.pmod(row_hash, slices), F.col(_SPREAD)
         right = right.withColumn(_SPREAD, F.explode(F.sequence(F.lit(0), slices - 1)))
+        left_spread = F.hash(key_hash, F.pmod(row_hash, slices))
+        right_spread = F.hash(key_hash, _SPREAD)
     if how in ("left", "left_anti"):
-        unmatchable = reduce(or_, (F.isnull(key) for key in keys))
-        left_salt = F.when(unmatchable, row_hash).otherwise(left_salt)
+        unmatchable = F.expr(" OR ".join(f"{key} IS NULL" for key in keys))
+        left_spread = F.when(unmatchable, row_hash).otherwise(left_spread)
 
-    left = left.withColumn(_SPREAD, F.hash(*keys, left_salt))
-    right = right.withColumn(_SPREAD, F.hash(*keys, right_salt))
+    joined = left.withColumn(_SPREAD, left_spread).join(
+        right.withColumn(_SPREAD, right_spread), [_SPREAD, *keys], how
+    )
     added = [name for name in right_types if name not in keys] if how in ("inner", "left") else []
-    return left.join(right, [_SPREAD, *keys], how).select(*left_types, *added)
+    return joined.selectExpr(*left_types, *added)
 
 
 def having_match(

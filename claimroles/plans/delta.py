@@ -18,7 +18,13 @@ from claimroles.functions.codes import is_code
 from claimroles.operators.changes import changed_rows
 from claimroles.operators.groups import stack
 from claimroles.operators.joins import having_match, spread_join
-from claimroles.roles.assembly import LOAD_TABLES, all_roles, role_lookups, stored_roles, target_rows
+from claimroles.roles.assembly import (
+    LOAD_TABLES,
+    all_roles,
+    role_lookups,
+    stored_roles,
+    target_rows,
+)
 from claimroles.roles.contacts import hot_cases, hot_claims, hot_roots
 from claimroles.roles.increments import lookups_for
 from claimroles.roles.policies import OWN_CASE, Policy
@@ -36,7 +42,7 @@ def load_as_of(staging: Staging, target: str, cut_off: datetime, policy: Policy
 
     Neither step checks for duplicate keys; the lowest exposure of a case wins.
     """
-    role_table(staging.spark, target).replace(stored_roles(staging.as_of(cut_off), policy))
+    role_table(staging.spark, target, policy).replace(stored_roles(staging.as_of(cut_off), policy))
 
 
 def merge_delta(
@@ -49,9 +55,9 @@ def merge_delta(
     nothing to do.
     """
     staging.open(*LOAD_TABLES)
-    table = role_table(staging.spark, target)
+    table = role_table(staging.spark, target, policy)
     table.check()
-    version = table.current()
+    version = table.version_to_change()
 
     with Scratch(staging.spark) as scratch:
         touched = scratch.keep(_touched_claim_contacts(staging, since))

@@ -13,7 +13,14 @@ from claimroles.sources.schemas import CONTACT_ROLES, check_schema
 from claimroles.sources.scratch import Scratch
 from claimroles.sources.staging import Staging
 
-_TABLES = ("claims", "claim_contacts", "headers", "exposures_household", "incidents", "case_records")
+_TABLES = (
+    "claims",
+    "claim_contacts",
+    "headers",
+    "exposures_household",
+    "incidents",
+    "case_records",
+)
 
 
 @dataclass(frozen=True)
@@ -71,7 +78,9 @@ def _reports(
         "hh_orphan_prefix_profile": Report(
             lambda: incidents.orphan_prefix_profile(staging), ["-exposures"]
         ),
-        "hh_incident_sample": Report(lambda: incidents.sample(staging.incidents, asked.sample_rows)),
+        "hh_incident_sample": Report(
+            lambda: incidents.sample(staging.incidents, asked.sample_rows)
+        ),
         "hh_orphan_role_summary": Report(
             lambda: incidents.orphan_role_summary(orphans), ["-role_rows"]
         ),
@@ -91,7 +100,9 @@ def _reports(
             ),
             ["role", "situation", "claim_ref"],
         ),
-        "hh_case_detail": Report(lambda: on_case(details, asked.case_id), ["case_id", "exposure_id"]),
+        "hh_case_detail": Report(
+            lambda: on_case(details, asked.case_id), ["case_id", "exposure_id"]
+        ),
         "hh_shared_role_summary": Report(lambda: shared.role_summary(roles), ["-shared_groups"]),
         "hh_shared_role_list": Report(
             lambda: shared.role_list(roles, staging, asked.role), ["role", "claim_ref"]

@@ -29,7 +29,7 @@ def load_roles(
     staging.open(*LOAD_TABLES)
     if policy.needs_one_exposure_per_case:
         check_case_keys(staging)
-    table = role_table(staging.spark, target)
+    table = role_table(staging.spark, target, policy)
     version = table.replace(stored_roles(staging, policy), run)
     log.info("loaded version %d of %s under %s", version.number, target, policy.name)
     return table.read(version).select(*CONTACT_ROLES.names)

@@ -2,8 +2,9 @@
 
 import logging
 from collections.abc import Callable
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimroles.audits.intake import BLOCKING_KEYS, duplicate_keys
@@ -20,15 +21,15 @@ from claimroles.roles.target import read_roles, role_table
 from claimroles.sources.publishing import Publication
 from claimroles.sources.schemas import STAGING_SCHEMAS
 from claimroles.sources.scratch import Scratch
-from claimroles.sources.staging import Staging, extract_fingerprint, read_staging
+from claimroles.sources.staging import Staging
 
 log = logging.getLogger(__name__)
 
 BLOCKING_CHECK = "duplicate_case_keys"
 
 
-def run_migration(spark: SparkSession, folder: str, target: str, output: str) -> DataFrame:
-    """Migrate the extract in ``folder`` and return the sign-off sheet.
+def run_migration(staging: Staging, target: str, output: str) -> DataFrame:
+    """Migrate an extract and return the sign-off sheet.
 
     ``output`` receives three packs: ``motor``, ``household`` and ``sign_off``. If duplicate keys
     block the load, the target stays as it was and the audits describe what would have been loaded.
@@ -36,11 +37,11 @@ def run_migration(spark: SparkSession, folder: str, target: str, output: str) ->
     Each step publishes its result whole, marked with the run. After a stop, the same call skips
     the finished steps, provided that the extract's files have not changed in between.
     """
-    staging = read_staging(spark, folder)
+    spark = staging.spark
     staging.open(*STAGING_SCHEMAS)
     sign_off_output = f"{output}/sign_off"
     finished_runs = Publication(spark, sign_off_output).current().number
-    run = f"{finished_runs + 1}-{extract_fingerprint(spark, folder)}"
+    run = f"{finished_runs + 1}-{staging.fingerprint() or uuid4().hex}"
 
     def audit(product: str, run_audit: Callable[..., SavedPack], loaded: DataFrame) -> SavedPack:
         if saved := current_pack(spark, f"{output}/{product}", run):

@@ -72,7 +72,7 @@ def save_pack(
     contents = spark.range(1, numPartitions=1).select(F.explode(entries))
     contents.toDF("report", "row_count").write.parquet(f"{pack.location}/{_CONTENTS}")
 
-    publication.publish(previous, [subfolder], run)
+    publication.publish(previous, [subfolder], run, f"{len(reports)} reports")
     log.info("saved %d reports in %s", len(reports), pack.location)
     return pack
 

@@ -75,4 +75,5 @@ def migration_run(
     spark: SparkSession, folder: str, *, target: str | None = None, output: str | None = None
 ) -> DataFrame:
     """Check, load and audit both products, and return the sign-off sheet."""
-    return run_migration(spark, folder, or_scratch(spark, target), or_scratch(spark, output))
+    staging = read_staging(spark, folder)
+    return run_migration(staging, or_scratch(spark, target), or_scratch(spark, output))

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimroles.functions.ids import mint_role_id
@@ -24,6 +24,8 @@ from claimroles.sources.staging import Staging
 
 LINKS = ("policy_id", "exposure_id", "incident_id")
 ASSIGNMENT = ("claim_contact_id", "role", *LINKS)
+# The same columns in the form that identifies a target row: null and empty links are equal.
+ASSIGNMENT_KEY = ("claim_contact_id", "role", *(f"ifnull({name}, '') AS {name}" for name in LINKS))
 TIE_ORDER = ("header_id", "claim_ref", "product")
 
 LOOKUP_TABLES = (
@@ -93,30 +95,21 @@ def place(contacts: DataFrame, lookups: RoleLookups) -> DataFrame:
 def roles_of_parties(parties: DataFrame, lookups: RoleLookups) -> DataFrame:
     """Grant placed contacts their roles and link them."""
     grants = F.concat(F.coalesce("matches", F.array()), mandatory_grants())
-    roles = granted_roles(with_rules(parties, lookups.rules, "grant"), grants, "case_id")
+    roles = granted_roles(with_rules(parties, lookups.rules, "grant"), grants)
     return link(roles.where(F.isnotnull("role")), lookups.offers).select(*ASSIGNMENT, *TIE_ORDER)
 
 
-def assignment_key() -> list[Column]:
-    """The columns that identify a role row, in the form where null and empty links are equal."""
-    links = [F.coalesce(link_column, F.lit("")).alias(link_column) for link_column in LINKS]
-    return [F.col("claim_contact_id"), F.col("role"), *links]
-
-
 def deduplicate(roles: DataFrame) -> DataFrame:
     """One row per assignment: the first by ``TIE_ORDER``, then the one with empty over null links.
 
     The order is total, so deduplicating in parts and then together gives the same rows.
     """
-    absent = {link_column: f"no_{link_column}" for link_column in LINKS}
-    comparable = roles.select(
-        *assignment_key(),
-        *TIE_ORDER,
-        *(F.isnull(link_column).alias(flag) for link_column, flag in absent.items()),
+    comparable = roles.selectExpr(
+        *ASSIGNMENT_KEY, *TIE_ORDER, *(f"{name} IS NULL AS no_{name}" for name in LINKS)
     )
-    kept = lowest_per_key(comparable, ASSIGNMENT, (*TIE_ORDER, *absent.values()))
-    restored = {column: F.when(~F.col(flag), F.col(column)) for column, flag in absent.items()}
-    return kept.withColumns(restored).select(*ASSIGNMENT, *TIE_ORDER)
+    kept = lowest_per_key(comparable, ASSIGNMENT, [*TIE_ORDER, *(f"no_{name}" for name in LINKS)])
+    links = (f"if(no_{name}, NULL, {name}) AS {name}" for name in LINKS)
+    return kept.selectExpr("claim_contact_id", "role", *links, *TIE_ORDER)
 
 
 def target_rows(roles: DataFrame) -> DataFrame:

@@ -69,7 +69,8 @@ def attach_to_claims(
     contacts: DataFrame, claims: DataFrame, claim_contacts: DataFrame, hot: HotKeys | None
 ) -> DataFrame:
     """Add the claim's columns and ``claim_contact_id``; a contact lacking either drops out."""
-    on_claim = spread_join(contacts, claims, CLAIM_KEY, hot=hot)
+    # Shuffling here spreads all later steps over the cluster, however few files the contacts fill.
+    on_claim = spread_join(contacts, claims.hint("merge"), CLAIM_KEY, hot=hot)
     return spread_join(on_claim, claim_contacts, ["contact_id", "claim_id"])
 
 

@@ -53,83 +53,77 @@ class Offers:
 
 
 def grant(
-    role: Column | str,
-    links_policy: Column | bool = False,
-    exposure: Column | Pick | None = None,
-    incident: Column | Pick | None = None,
+    role: str,
+    links_policy: str = "false",
+    exposure_pick: str = "NULL",
+    incident_pick: str = "NULL",
     scope: Scope = Scope.CASE_PICKS,
 ) -> Column:
-    """A role, whether it links to the policy, and the picks that its other two links take."""
-    return F.struct(
-        F.lit(role).alias("role"),
-        F.lit(links_policy).alias("links_policy"),
-        F.lit(exposure).cast("int").alias("exposure_pick"),
-        F.lit(incident).cast("int").alias("incident_pick"),
-        F.lit(scope).alias("scope"),
+    """A role, whether it links to the policy, and the ``Pick`` of each other link, as SQL terms."""
+    return F.expr(
+        f"struct({role} AS role, {links_policy} AS links_policy, {scope:d} AS scope, "
+        f"int({exposure_pick}) AS exposure_pick, int({incident_pick}) AS incident_pick)"
     )
 
 
 def case_pick_offers(picks: DataFrame) -> DataFrame:
     """Offers from one row of pick columns per ``product`` and ``case_id``."""
-    anchor = _anchor(F.lit(Scope.CASE_PICKS), F.col("case_id").cast("string"))
-    return picks.select("product", anchor, _places(picks).alias("offer"))
+    return picks.selectExpr(
+        "product",
+        f"{_anchor(Scope.CASE_PICKS)} AS anchor",
+        f"{_places(picks)} AS offer",
+        "string(NULL) AS loss_claim_ref",
+    )
 
 
 def claim_pick_offers(picks: DataFrame) -> DataFrame:
     """Fallback offers from one row of pick columns per ``product`` and ``claim_id``."""
-    return picks.select("product", "claim_id", _places(picks).alias("fallback"))
+    return picks.selectExpr("product", "claim_id", f"{_places(picks)} AS fallback")
 
 
 def loss_offers(losses: DataFrame) -> DataFrame:
-    """One offer per exposure row with a ``scope``. A role on it is filed under its claim."""
-    return losses.select(
+    """One offer per exposure row with a ``scope``. A role on it takes its claim reference."""
+    return losses.selectExpr(
         "product",
-        _anchor(F.col("scope"), _owner_in_scope()),
-        F.array("exposure_id").alias("offer"),
-        F.col("claim_id").alias("loss_claim_id"),
-        F.col("claim_ref").alias("loss_claim_ref"),
+        f"{_anchor_by_scope()} AS anchor",
+        "array(exposure_id) AS offer",
+        "claim_ref AS loss_claim_ref",
     )
 
 
 def offers_to(offers: Offers, cases: DataFrame, claims: DataFrame) -> Offers:
     """Only the offers that contacts with these values of ``case_id`` and ``claim_id`` can take."""
-    case_id, claim_id = F.col("case_id").cast("string"), F.col("claim_id")
-    anchors = stack(
-        [
-            cases.select(_anchor(F.lit(Scope.CASE_PICKS), case_id)),
-            cases.select(_anchor(F.lit(Scope.CASE_LOSSES), case_id)),
-            claims.select(_anchor(F.lit(Scope.CLAIM_LOSSES), claim_id)),
-        ]
-    )
+    owners = {Scope.CASE_PICKS: cases, Scope.CASE_LOSSES: cases, Scope.CLAIM_LOSSES: claims}
+    anchors = stack(owners[scope].selectExpr(f"{_anchor(scope)} AS anchor") for scope in Scope)
     offers = replace(offers, anchored=having_match(offers.anchored, anchors, "anchor"))
     if offers.fallback is None:
         return offers
     return replace(offers, fallback=having_match(offers.fallback, claims, "claim_id"))
 
 
-def granted_roles(parties: DataFrame, grants: Column, *carried: str) -> DataFrame:
+def granted_roles(parties: DataFrame, grants: Column) -> DataFrame:
     """One row per party and element of its ``grants`` array, with the policy link filled.
 
     The target system keys a claim's policy by the claim's own ID.
     """
-    return (
-        parties.select(*HOLDER_COLUMNS, *carried, F.inline_outer(grants))
-        .withColumn("policy_id", F.when(F.col("links_policy"), F.col("claim_id")))
-        .drop("links_policy")
-    )
+    roles = parties.select("*", F.inline_outer(grants))
+    return roles.withColumn("policy_id", F.expr("if(links_policy, claim_id, NULL)"))
 
 
 def link(roles: DataFrame, offers: Offers) -> DataFrame:
-    """Fill ``exposure_id`` and ``incident_id`` of ``granted_roles`` that carry ``case_id``."""
-    wants_link = F.isnotnull(F.coalesce("exposure_pick", "incident_pick"))
-    anchor = _anchor(F.col("scope"), F.when(wants_link, _owner_in_scope()))
-    roles = spread_join(
-        roles.select("*", anchor).drop("case_id"),
-        offers.anchored,
-        ["anchor", "product"],
-        "left",
-        _hot_anchors(offers.hot_cases),
+    """The ``granted_roles`` of parties with a ``case_id``, with all three links."""
+    wants_link = "exposure_pick IS NOT NULL OR incident_pick IS NOT NULL"
+    roles = roles.selectExpr(
+        *HOLDER_COLUMNS,
+        "role",
+        "policy_id",
+        "scope",
+        "exposure_pick",
+        "incident_pick",
+        f"if({wants_link}, {_anchor_by_scope()}, NULL) AS anchor",
     )
+    hot = _hot_anchors(offers.hot_cases)
+    roles = spread_join(roles, offers.anchored, ["anchor", "product"], "left", hot)
     sources = ["offer"]
     if offers.fallback is not None:
         sources.append("fallback")
@@ -137,37 +131,27 @@ def link(roles: DataFrame, offers: Offers) -> DataFrame:
             roles, offers.fallback, ["claim_id", "product"], "left", offers.hot_claims
         )
 
-    links = {
-        f"{kind}_id": F.coalesce(*(F.get(source, f"{kind}_pick") for source in sources))
-        for kind in ("exposure", "incident")
-    }
-    roles = roles.withColumns(links)
-    if "loss_claim_id" in roles.columns:
-        roles = _file_under_loss(roles)
-    return roles.drop("anchor", "scope", "exposure_pick", "incident_pick", *sources)
-
-
-def _file_under_loss(roles: DataFrame) -> DataFrame:
-    on_picks = F.col("scope") == Scope.CASE_PICKS
-    claim = {
-        column: F.when(on_picks, F.col(column)).otherwise(F.col(f"loss_{column}"))
-        for column in ("claim_id", "claim_ref")
-    }
+    def first_offered(kind: str) -> str:
+        offered = ", ".join(f"get({source}, {kind}_pick)" for source in sources)
+        return f"coalesce({offered}) AS {kind}_id"
+
+    links = first_offered("exposure"), first_offered("incident")
+    on_picks = f"scope = {Scope.CASE_PICKS:d} OR scope IS NULL"
     return (
-        roles.where(on_picks | F.isnotnull("offer"))
-        .withColumns(claim)
-        .drop("loss_claim_id", "loss_claim_ref")
+        roles.where(f"{on_picks} OR offer IS NOT NULL")
+        .withColumn("claim_ref", F.expr(f"if({on_picks}, claim_ref, loss_claim_ref)"))
+        .selectExpr(*HOLDER_COLUMNS, "role", *links, "policy_id")
     )
 
 
-def _anchor(scope: Column, owner: Column) -> Column:
-    """The join key of grants and offers: null, matching nothing, if the case or claim is."""
-    return F.concat(scope.cast("string"), F.lit(":"), owner).alias("anchor")
+def _anchor(scope: Scope) -> str:
+    """SQL for the join key of grants and offers: null, matching nothing, if its ID is."""
+    return f"'{scope:d}:' || {'claim_id' if scope is Scope.CLAIM_LOSSES else 'string(case_id)'}"
 
 
-def _owner_in_scope() -> Column:
-    by_claim = F.col("scope") == Scope.CLAIM_LOSSES
-    return F.when(by_claim, F.col("claim_id")).otherwise(F.col("case_id").cast("string"))
+def _anchor_by_scope() -> str:
+    branches = " ".join(f"WHEN {scope:d} THEN {_anchor(scope)}" for scope in Scope)
+    return f"CASE scope {branches} END"
 
 
 def _hot_anchors(hot_cases: HotKeys | None) -> HotKeys | None:
@@ -178,7 +162,7 @@ def _hot_anchors(hot_cases: HotKeys | None) -> HotKeys | None:
     return replace(hot_cases, column="anchor", values=anchors)
 
 
-def _places(picks: DataFrame) -> Column:
+def _places(picks: DataFrame) -> str:
     present = picks.columns
-    columns = [f"{pick.name.lower()}_id" for pick in Pick]
-    return F.array(*(column if column in present else F.lit(None) for column in columns))
+    columns = (f"{pick.name.lower()}_id" for pick in Pick)
+    return f"array({', '.join(column if column in present else 'NULL' for column in columns)})"

@@ -94,11 +94,11 @@ def third_party_claimants(staging: Staging, policy: Policy = OWN_CASE) -> DataFr
 
 
 def _insured_and_reporter() -> list[Column]:
-    return [grant(INSURED, links_policy=True), grant(REPORTER)]
+    return [grant(f"'{INSURED}'", links_policy="true"), grant(f"'{REPORTER}'")]
 
 
 def _claimant(scope: Scope) -> Column:
-    return grant(CLAIMANT, exposure=Pick.EXPOSURE, scope=scope)
+    return grant(f"'{CLAIMANT}'", exposure_pick=f"{Pick.EXPOSURE:d}", scope=scope)
 
 
 def _claimants(parties: DataFrame, losses: DataFrame, scope: Scope, owner: str) -> DataFrame:

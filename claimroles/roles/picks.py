@@ -73,8 +73,9 @@ def choose_motor_links(candidates: DataFrame, independent_incident: bool = False
     third_party = lowest("tp_exposure_id", "incident_id")
     vehicle = lowest("incident_id", "best_exposure_id", where=F.col("is_vehicle"))
     tp_incident_id = F.min("incident_id") if independent_incident else third_party["incident_id"]
+    vehicle_first = F.coalesce("tp_veh_exposure_id", "tp_exposure_id")
     return (
-        candidates.withColumn("best_exposure_id", F.coalesce("tp_veh_exposure_id", "tp_exposure_id"))
+        candidates.withColumn("best_exposure_id", vehicle_first)
         .groupBy("case_id")
         .agg(
             third_party["tp_exposure_id"].alias("tp_exposure_id"),

@@ -27,7 +27,7 @@ from claimroles.domain import (
     THIRD_PARTY_HINT,
     Product,
 )
-from claimroles.functions.codes import is_code, known_code, mentions
+from claimroles.functions.codes import is_code, mentions
 from claimroles.roles import picks
 from claimroles.roles.linking import Pick
 from claimroles.sources.staging import Staging
@@ -145,8 +145,3 @@ NO_FALLBACK = Policy(
 )
 EARLIER_POLICIES = (CLAIM_FALLBACK, VEHICLE_FALLBACK, NO_FALLBACK)
 POLICIES = {policy.name: policy for policy in (OWN_CASE, *EARLIER_POLICIES)}
-
-
-def policy_named(name: str) -> Policy:
-    """The policy of that name; raises ``SettingError`` for any other."""
-    return POLICIES[known_code("the linking policy", name, POLICIES)]

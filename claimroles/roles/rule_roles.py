@@ -22,7 +22,7 @@ from claimroles.roles.linking import (
     link,
 )
 from claimroles.roles.policies import Linking
-from claimroles.roles.rules import RULE_KEY, with_rules
+from claimroles.roles.rules import with_rules
 from claimroles.sources.staging import Staging
 
 
@@ -37,13 +37,12 @@ def rule_grants(rules: DataFrame, *linkings: Linking) -> DataFrame:
         exposure, incident = linking.route(linking.product)
         exposure_picks.append(F.when(applies, exposure))
         incident_picks.append(F.when(applies, incident))
-    as_grant = grant(
-        F.col("role"),
-        links_policy=is_yes("link_policy"),
-        exposure=F.when(is_yes("link_exposure"), F.coalesce(*exposure_picks)),
-        incident=F.when(is_yes("link_incident"), F.coalesce(*incident_picks)),
-    )
-    return of_product(rules).select(*RULE_KEY, "coverable_type", as_grant.alias("grant"))
+    links = {
+        "links_policy": is_yes("link_policy"),
+        "exposure_pick": F.when(is_yes("link_exposure"), F.coalesce(*exposure_picks)),
+        "incident_pick": F.when(is_yes("link_incident"), F.coalesce(*incident_picks)),
+    }
+    return of_product(rules).withColumns(links).withColumn("grant", grant("role", *links))
 
 
 def pick_offers(staging: Staging, *linkings: Linking) -> Offers:
@@ -66,7 +65,7 @@ def linked_rule_roles(staging: Staging, linking: Linking) -> DataFrame:
     parties = with_rules(
         with_own_case(parties, staging.headers), rule_grants(staging.role_rules, linking), "grant"
     )
-    roles = granted_roles(parties, F.col("matches"), "case_id")
+    roles = granted_roles(parties, F.col("matches"))
     return link(roles, pick_offers(staging, linking)).select(
         *HOLDER_COLUMNS, "role", "exposure_id", "incident_id", "policy_id"
     )

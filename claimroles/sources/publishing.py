@@ -7,15 +7,16 @@ are still running.
 """
 
 import json
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
-from claimroles.errors import ConcurrentWriteError, SchemaError
+from claimroles.errors import ConcurrentWriteError, SchemaError, SettingError
 from claimroles.sources.files import Folder
 from claimroles.sources.schemas import check_schema, schema_of
 
@@ -32,6 +33,8 @@ class Version:
     subfolders: Sequence[str] = ()
     run: str | None = None
     """The run that published it; a restart of that run can skip the step."""
+    content: str | None = None
+    """What the data is, in words. Only a job that makes the same may change it."""
 
 
 class Publication:
@@ -50,9 +53,21 @@ class Publication:
         """An unused name for the next version's data."""
         return f"v{after.number + 1:06d}-{uuid4().hex[:12]}"
 
-    def publish(self, after: Version, subfolders: Sequence[str], run: str | None = None) -> Version:
+    def unused_subfolders(self) -> list[str]:
+        """The data of earlier versions and of stopped jobs, which no current reader needs.
+
+        A subfolder that a running job may still publish is not among them.
+        """
+        version = self.current()
+        numbered = filter(None, (re.match(r"v(\d+)-", name) for name in self.folder.names()))
+        past = {match.string for match in numbered if int(match[1]) <= version.number}
+        return sorted(past.difference(version.subfolders))
+
+    def publish(
+        self, after: Version, subfolders: Sequence[str], run: str | None, content: str | None
+    ) -> Version:
         """Make fully written subfolders current, unless someone has published since ``after``."""
-        version = Version(after.number + 1, list(subfolders), run)
+        version = Version(after.number + 1, list(subfolders), run, content)
         name = f"{version.number:012d}.json"
         if not self._versions.create_text(name, json.dumps(asdict(version))):
             raise ConcurrentWriteError(f"another job has written to {self.folder.location}")
@@ -67,18 +82,32 @@ class KeyedTable:
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, schema: StructType, key: Sequence[Column | str]
+        self,
+        spark: SparkSession,
+        location: str,
+        content: str,
+        schema: StructType,
+        key: Sequence[str],
     ):
+        """``key`` holds column names or SQL terms. Nulls in it compare as equal."""
         self.spark = spark
         self.location = location
+        self.content = content
         self.schema = schema
-        self.key = F.struct(*key)
+        self.key = F.expr(f"struct({', '.join(key)})")
         self._publication = Publication(spark, location)
 
     def current(self) -> Version:
         """The latest version; its number is 0 if the table was never written."""
         return self._publication.current()
 
+    def version_to_change(self) -> Version:
+        """The latest version; raises ``SettingError`` if a different kind of job wrote it."""
+        version = self.current()
+        if version.content not in (None, self.content):
+            raise SettingError(f"{self.location} holds {version.content}, not {self.content}")
+        return version
+
     def check(self) -> None:
         """Raise ``SchemaError`` unless the table exists and has the declared columns."""
         version = self.current()
@@ -98,7 +127,7 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame, run: str | None = None) -> Version:
         """Make ``rows`` the whole table."""
-        return self._write_full_copy(rows, self.current(), run)
+        return self._write_full_copy(rows, self.current(), run, self.content)
 
     def upsert(
         self, rows: DataFrame, after: Version | None = None, run: str | None = None
@@ -108,17 +137,17 @@ class KeyedTable:
         ``rows`` must have one row per key. ``after`` is the version they were worked out from:
         the change is refused if the table has moved on since.
         """
-        after = after or self.current()
+        after = after or self.version_to_change()
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
         if not after.subfolders:
-            return self._write_full_copy(rows.where(~F.col(DELETED)), after, run)
+            return self._write_full_copy(rows.where(~F.col(DELETED)), after, run, self.content)
 
         name = self._publication.new_subfolder(after)
         stamp = F.lit(after.number + 1).cast("bigint").alias(_VERSION)
         changes = rows.select(*self.schema.names, DELETED, stamp)
         changes.write.parquet(self._publication.folder / name)
-        version = self._publication.publish(after, [*after.subfolders, name], run)
+        version = self._publication.publish(after, [*after.subfolders, name], run, self.content)
         return self.compact() if len(version.subfolders) > _MOST_CHANGE_SETS else version
 
     def absorb(
@@ -129,7 +158,7 @@ class KeyedTable:
         ``rows`` must have one row per key and be cheap to read twice. If the latest version is
         already from ``run``, they have been absorbed and nothing happens.
         """
-        version = self.current()
+        version = self.version_to_change()
         if run is not None and version.run == run:
             return version
         if version.subfolders:
@@ -143,12 +172,14 @@ class KeyedTable:
         version = self.current()
         if len(version.subfolders) <= 1:
             return version
-        return self._write_full_copy(self.read(version), version, version.run)
+        return self._write_full_copy(self.read(version), version, version.run, version.content)
 
-    def _write_full_copy(self, rows: DataFrame, after: Version, run: str | None) -> Version:
+    def _write_full_copy(
+        self, rows: DataFrame, after: Version, run: str | None, content: str | None
+    ) -> Version:
         name = self._publication.new_subfolder(after)
         rows.select(*self.schema.names).write.parquet(self._publication.folder / name)
-        return self._publication.publish(after, [name], run)
+        return self._publication.publish(after, [name], run, content)
 
     def _overlay(self, rows: DataFrame, change_sets: Sequence[str]) -> DataFrame:
         bookkeeping = schema_of(**{DELETED: BooleanType(), _VERSION: LongType()})

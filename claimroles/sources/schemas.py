@@ -111,10 +111,9 @@ def check_schema(table: str, found: StructType, declared: StructType) -> None:
     faults = []
     for field in declared:
         found_type = found_types.get(field.name)
-        accepted = (TIMESTAMP, TimestampType()) if field.dataType == TIMESTAMP else (field.dataType,)
         if found_type is None:
             faults.append(f"column {field.name} is missing")
-        elif found_type not in accepted:
+        elif field.dataType != (TIMESTAMP if found_type == TimestampType() else found_type):
             faults.append(
                 f"column {field.name} is {found_type.simpleString()}, "
                 f"expected {field.dataType.simpleString()}"

@@ -3,11 +3,12 @@
 from collections.abc import Callable
 from datetime import datetime
 from functools import partial
+from itertools import chain
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from claimroles.errors import SchemaError
 from claimroles.operators.groups import stack
@@ -15,6 +16,7 @@ from claimroles.operators.joins import HotKeys, find_hot_keys
 from claimroles.session import run_together
 from claimroles.sources.schemas import STAGING_SCHEMAS, TIMESTAMP, check_schema
 
+CATALOG_PREFIX = "catalog:"
 DATED_TABLES = ("contacts", "exposures_motor", "exposures_household")
 
 
@@ -70,9 +72,23 @@ class Staging:
             self._hot_keys[table, column] = find_hot_keys(self.table(table), column)
         return self._hot_keys[table, column]
 
+    def fingerprint(self) -> str | None:
+        """A value that changes whenever a file of the extract is added, removed or rewritten.
+
+        It is ``None`` if a table is not made of files, so that a change cannot be seen.
+        """
+        paths = [self.table(name).inputFiles() for name in STAGING_SCHEMAS]
+        if not all(paths):
+            return None
+        files = self.spark.read.load([unquote(path) for path in chain(*paths)], "binaryFile")
+        digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+        return files.agg(F.hex(digest)).first()[0]
+
     def replace(self, **tables: DataFrame) -> "Staging":
         """The same extract with some tables swapped."""
-        return Staging(self.spark, lambda name: tables[name] if name in tables else self.table(name))
+        swapped = Staging(self.spark, self.table)
+        swapped._tables.update(tables)
+        return swapped
 
     def as_of(self, cut_off: datetime) -> "Staging":
         """The extract without the contacts and exposures created from the cut-off on."""
@@ -85,34 +101,23 @@ def created_since(cut_off: datetime) -> Column:
     return F.col("created_at") >= F.lit(cut_off.isoformat()).cast(TIMESTAMP)
 
 
-def read_staging(spark: SparkSession, folder: str) -> Staging:
-    """The extract in a folder that holds one ``<table>.parquet`` file or folder per table."""
-    return Staging(
-        spark,
-        lambda name: read_parquet(spark, name, table_location(folder, name), STAGING_SCHEMAS[name]),
-    )
+def read_staging(spark: SparkSession, location: str) -> Staging:
+    """The extract in a folder that holds one ``<table>.parquet`` file or folder per table.
 
-
-def read_staging_catalog(spark: SparkSession, database: str) -> Staging:
-    """The extract in a database of the session's catalog."""
+    The location ``catalog:<database>`` reads the tables of that database instead.
+    """
+    location = str(location)
 
     def open_table(name: str) -> DataFrame:
-        if not spark.catalog.tableExists(f"{database}.{name}"):
-            raise SchemaError(f"table {name}: not found in {database}")
-        rows = spark.table(f"{database}.{name}")
-        check_schema(name, rows.schema, STAGING_SCHEMAS[name])
-        return rows.to(STAGING_SCHEMAS[name])
+        if location.startswith(CATALOG_PREFIX):
+            return _read_catalog_table(spark, name, location.removeprefix(CATALOG_PREFIX))
+        return read_parquet(spark, name, f"{location}/{name}.parquet")
 
     return Staging(spark, open_table)
 
 
-def table_location(folder: str, table: str) -> str:
-    """Where an extract folder keeps a table."""
-    return f"{folder}/{table}.parquet"
-
-
-def read_parquet(spark: SparkSession, table: str, location: str, schema: StructType) -> DataFrame:
-    """Read Parquet with a declared schema, after checking that the files really have it.
+def read_parquet(spark: SparkSession, table: str, location: str) -> DataFrame:
+    """Read a staging table with its declared schema, after checking that the files have it.
 
     Spark alone would fill a missing column with nulls.
     """
@@ -120,15 +125,13 @@ def read_parquet(spark: SparkSession, table: str, location: str, schema: StructT
         found = spark.read.parquet(location).schema
     except AnalysisException as error:
         raise SchemaError(f"table {table}: no Parquet data at {location}") from error
-    check_schema(table, found, schema)
-    return spark.read.schema(schema).parquet(location)
-
-
-def extract_fingerprint(spark: SparkSession, folder: str) -> str:
-    """A value that changes whenever a file of the extract is added, removed or rewritten."""
-    files = spark.read.load(
-        [table_location(folder, name) for name in STAGING_SCHEMAS],
-        format="binaryFile",
-        recursiveFileLookup=True,
-    )
-    return files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0]
+    check_schema(table, found, STAGING_SCHEMAS[table])
+    return spark.read.schema(STAGING_SCHEMAS[table]).parquet(location)
+
+
+def _read_catalog_table(spark: SparkSession, table: str, database: str) -> DataFrame:
+    if not spark.catalog.tableExists(f"{database}.{table}"):
+        raise SchemaError(f"table {table}: not found in database {database}")
+    rows = spark.table(f"{database}.{table}")
+    check_schema(table, rows.schema, STAGING_SCHEMAS[table])
+    return rows.to(STAGING_SCHEMAS[table])

@@ -14,10 +14,9 @@ def read_arrivals(
     spark: SparkSession, table: str, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that land in a folder, as a stream of one staging table's rows."""
-    schema = STAGING_SCHEMAS[table]
     if any(not name.startswith((".", "_")) for name in Folder(spark, folder).names()):
-        read_parquet(spark, table, folder, schema)
-    reader = spark.readStream.schema(schema)
+        read_parquet(spark, table, folder)
+    reader = spark.readStream.schema(STAGING_SCHEMAS[table])
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)

@@ -36,7 +36,7 @@ _CANDIDATES = schema_of(
 
 def case_link_table(spark: SparkSession, target: str) -> KeyedTable:
     """The table of one current row of picks per case."""
-    return KeyedTable(spark, target, CASE_LINKS, ["case_id"])
+    return KeyedTable(spark, target, "motor case links", CASE_LINKS, ["case_id"])
 
 
 def maintain_case_links(
@@ -50,7 +50,9 @@ def maintain_case_links(
     """
     spark = exposures.sparkSession
     links = case_link_table(spark, target)
-    candidates = KeyedTable(spark, f"{target}/_candidates", _CANDIDATES, CANDIDATE_KEY)
+    candidates = KeyedTable(
+        spark, f"{target}/_candidates", "motor link candidates", _CANDIDATES, CANDIDATE_KEY
+    )
 
     def upsert(batch: DataFrame, _: int) -> None:
         with Scratch(spark) as scratch:

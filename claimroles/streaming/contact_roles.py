@@ -27,7 +27,7 @@ def maintain_contact_roles(
     """
     staging.open(*LOOKUP_TABLES)
     lookups = kept_lookups(role_lookups(staging, policy), Scratch(staging.spark))
-    table = role_table(staging.spark, target)
+    table = role_table(staging.spark, target, policy)
 
     def upsert(batch: DataFrame, _: int) -> None:
         with Scratch(staging.spark) as scratch:

@@ -21,7 +21,7 @@ _DAY = ("product", "created_on")
 
 def daily_count_table(spark: SparkSession, target: str) -> KeyedTable:
     """The table of counts per product and day."""
-    return KeyedTable(spark, target, DAILY_COUNTS, _DAY)
+    return KeyedTable(spark, target, "daily incident counts", DAILY_COUNTS, _DAY)
 
 
 def maintain_daily_counts(
