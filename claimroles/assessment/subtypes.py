@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from claimroles.functions.codes import canonical
 from claimroles.functions.ids import id_shape
 from claimroles.operators.groups import stack
-from claimroles.operators.sizing import broadcast_if_small
+from claimroles.operators.joins import lookup_join
 from claimroles.sources.scratch import Scratch
 from claimroles.sources.staging import Staging
 
@@ -49,7 +49,7 @@ def predict_subtypes(staging: Staging) -> DataFrame:
     for features, winners in tiers.items():
         proposals.append(f"by_{'_'.join(features)}")
         lookup = winners.select(*features, F.col("winner").alias(proposals[-1]))
-        examples = examples.join(broadcast_if_small(lookup), list(features), "left")
+        examples = lookup_join(examples, lookup, features, "left")
     commonest = F.lit(_winners(votes).first()["winner"])
     predicted = F.coalesce(*proposals, commonest).alias("predicted_subtype")
     return examples.select("incident_id", "label", "split", predicted)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimroles.functions.ids import product_of_role_id
-from claimroles.operators.sizing import broadcast_if_small
+from claimroles.operators.joins import lookup_join
 from claimroles.roles.contacts import of_product, with_own_case
 from claimroles.roles.rules import RULE_KEY
 from claimroles.sources.staging import Staging
@@ -29,15 +29,11 @@ def role_volumes(staging: Staging) -> DataFrame:
     no contact is copied for each of its roles.
     """
     roles = of_product(staging.role_rules).select(*RULE_KEY, "role").dropna().distinct()
-    contacts = (
-        of_product(staging.contacts)
-        .join(broadcast_if_small(roles), list(RULE_KEY), "left_semi")
-        .select(
-            *RULE_KEY,
-            "header_id",
-            "root_case_id",
-            F.when(F.isnotnull("contact_id"), F.xxhash64("contact_id")).alias("contact_id"),
-        )
+    contacts = lookup_join(of_product(staging.contacts), roles, RULE_KEY, "left_semi").select(
+        *RULE_KEY,
+        "header_id",
+        "root_case_id",
+        F.when(F.isnotnull("contact_id"), F.xxhash64("contact_id")).alias("contact_id"),
     )
     sketches = (
         with_own_case(contacts, staging.headers)
@@ -48,7 +44,7 @@ def role_volumes(staging: Staging) -> DataFrame:
         )
     )
     return (
-        sketches.join(broadcast_if_small(roles), list(RULE_KEY))
+        lookup_join(sketches, roles, RULE_KEY)
         .groupBy("product", "role")
         .agg(
             F.sum("contact_rows").alias("contact_rows"),

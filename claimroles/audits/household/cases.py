@@ -10,9 +10,14 @@ from pyspark.sql import functions as F
 from claimroles.audits.references import case_records_of_kind, on_case
 from claimroles.audits.tracing import CLAIM_KEYS
 from claimroles.domain import HAS_VEHICLE_INCIDENT, HOUSEHOLD, HOUSEHOLD_THIRD_PARTY_CASE
-from claimroles.functions.classify import has_vehicle_subtype, vehicle_situation
+from claimroles.functions.classify import (
+    has_vehicle_subtype,
+    is_household_third_party_exposure,
+    vehicle_situation,
+)
 from claimroles.functions.codes import is_code, is_code_if_given
 from claimroles.functions.evidence import describe_incident, evidence
+from claimroles.operators.groups import stack
 from claimroles.operators.joins import having_match, lacking_match, spread_join
 from claimroles.operators.lists import summarise_with_lists
 from claimroles.roles.contacts import hot_cases, hot_roots, of_product
@@ -46,6 +51,29 @@ def cases_without_exposure(staging: Staging) -> DataFrame:
     )
 
 
+def case_number_collisions(staging: Staging) -> DataFrame:
+    """The third-party cases whose number a buildings or contents case also uses.
+
+    The earlier policies can link such a case's roles to the other case's exposures, and with no
+    ``own_exposures`` it is missing from ``cases_without_exposure``.
+    """
+    own = is_household_third_party_exposure()
+    registered = _third_party_cases(staging).select("case_id", F.lit(True).alias("registered"))
+    exposures = staging.exposures_household.select("case_id", "exposure_id")
+    return (
+        on_case(stack([exposures, registered]), None)
+        .groupBy("case_id")
+        .agg(
+            F.bool_or("registered").alias("registered"),
+            F.count_if(own).alias("own_exposures"),
+            F.count_if(~own).alias("other_exposures"),
+            F.min(F.when(~own, F.col("exposure_id"))).alias("lowest_other_exposure_id"),
+        )
+        .where(F.col("registered") & (F.col("other_exposures") > 0))
+        .drop("registered")
+    )
+
+
 def vehicle_situations(roles: DataFrame, details: DataFrame, staging: Staging) -> DataFrame:
     """Each traced vehicle role with a known header, classed by what its own case has."""
     columns = ("role", "claim_contact_id", "header_id", "exposure_id", "incident_id", "case_id")

@@ -40,6 +40,21 @@ UNIQUE_KEYS = (
     UniqueKey("incident", "incidents", "incident_id"),
 )
 
+# Table and columns that name a row of another table, in which the columns have the same names.
+REFERENCES = (
+    ("contacts", ("root_case_id",), "claims"),
+    ("contacts", ("header_id",), "headers"),
+    ("claim_contacts", ("claim_id",), "claims"),
+    ("claim_contacts", ("contact_id",), "contacts"),
+    ("exposures_motor", ("claim_id",), "claims"),
+    ("exposures_motor", ("incident_id",), "incidents"),
+    ("exposures_household", ("claim_id",), "claims"),
+    ("exposures_household", ("incident_id",), "incidents"),
+    ("selected_risks", ("root_case_id",), "claims"),
+    ("selected_risks", ("policy_key", "risk_id"), "risk_units"),
+    ("case_records", ("root_case_id",), "claims"),
+)
+
 
 def duplicate_keys(staging: Staging, keys: Sequence[UniqueKey] = UNIQUE_KEYS) -> DataFrame:
     """Each non-null key value that is on more than one row, identical rows included.
@@ -68,12 +83,38 @@ def duplicate_keys(staging: Staging, keys: Sequence[UniqueKey] = UNIQUE_KEYS) ->
     )
 
 
+def dangling_references(staging: Staging) -> DataFrame:
+    """For each of ``REFERENCES``: the rows that name a key, and those whose key does not exist."""
+    staging.open(*{name for table, _, named in REFERENCES for name in (table, named)})
+    return stack(_dangling(staging, *reference) for reference in REFERENCES)
+
+
 def column_completeness(staging: Staging) -> DataFrame:
     """Rows, nulls and blank strings for every declared column, from one scan per table."""
     staging.open(*STAGING_SCHEMAS)
     return stack(_table_completeness(name, staging.table(name)) for name in STAGING_SCHEMAS)
 
 
+def _dangling(staging: Staging, table: str, columns: Sequence[str], named_table: str) -> DataFrame:
+    """Both sides are counted by key in one aggregate, so a hot key never meets a join."""
+    naming = staging.table(table).selectExpr(*columns, "1 AS naming")
+    named = staging.table(named_table).selectExpr(*columns, "0 AS naming")
+    keys = (
+        stack([naming, named])
+        .dropna()
+        .groupBy(*columns)
+        .agg(F.expr("sum(naming) AS uses"), F.expr("min(naming) = 1 AS missing"))
+    )
+    return keys.selectExpr(
+        f"'{table}' AS table_name",
+        f"'{', '.join(columns)}' AS key_columns",
+        f"'{named_table}' AS named_table",
+        "ifnull(sum(uses), 0) AS keyed_rows",
+        "ifnull(sum(uses) FILTER (WHERE missing), 0) AS dangling_rows",
+        "count_if(missing) AS missing_keys",
+    )
+
+
 def _table_completeness(name: str, table: DataFrame) -> DataFrame:
     row_count = F.count("*").alias("row_count")
     columns = [

@@ -7,8 +7,7 @@ they must not inherit a mistake in the risk tables.
 from pyspark.sql import Column, DataFrame
 
 from claimroles.domain import MOTOR
-from claimroles.operators.joins import having_match, spread_join
-from claimroles.operators.sizing import broadcast_if_small
+from claimroles.operators.joins import having_match, lookup_join, spread_join
 from claimroles.roles.contacts import TYPE_CODES, hot_roots, of_product
 from claimroles.sources.staging import Staging
 
@@ -23,7 +22,7 @@ def contacts_under_rules(staging: Staging, rules: DataFrame) -> DataFrame:
     contacts = of_product(staging.contacts, MOTOR).select(
         "contact_id", "header_id", "root_case_id", *TYPE_CODES
     )
-    return contacts.join(broadcast_if_small(rules), list(TYPE_CODES))
+    return lookup_join(contacts, rules, TYPE_CODES)
 
 
 def on_motor_claims(contacts: DataFrame, staging: Staging) -> DataFrame:

@@ -19,9 +19,8 @@ from claimroles.functions.classify import is_on_vehicle_incident, vehicle_situat
 from claimroles.functions.codes import is_code, is_code_if_given, is_yes, known_code
 from claimroles.functions.evidence import sorted_list
 from claimroles.operators.groups import stack
-from claimroles.operators.joins import flag_match, having_match, spread_join
+from claimroles.operators.joins import flag_match, having_match, lookup_join, spread_join
 from claimroles.operators.lists import summarise_with_lists
-from claimroles.operators.sizing import broadcast_if_small
 from claimroles.roles.contacts import TYPE_CODES, hot_cases, with_own_case
 from claimroles.sources.staging import Staging
 
@@ -117,9 +116,9 @@ def lost_case_funnel(gaps: DataFrame, staging: Staging) -> DataFrame:
         "in_register": is_code("record_kind", "case"),
         "has_status": is_code("record_kind", "status") & is_code("current_flag", "X"),
     }
+    records = flag_match(records, motor_claims, "root_case_id", "has_claim", hot_roots)
     cases = (
-        flag_match(records, motor_claims, "root_case_id", "has_claim", hot_roots)
-        .join(broadcast_if_small(known_types), "tp_type_code", "left")
+        lookup_join(records, known_types, "tp_type_code", "left")
         .groupBy("case_id")
         .agg(*((F.count_if(finding) > 0).alias(name) for name, finding in findings.items()))
     )

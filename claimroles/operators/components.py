@@ -20,9 +20,9 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     edge to another one. Edges with a null end link nothing.
     """
     edges = scratch.keep(_simple(edges))
-    merges = [scratch.keep(_choose_leaders(edges, step=0))]
+    merges = [_choose_leaders(edges, step=0)]
     while not (edges := scratch.keep(_contract(edges, merges[-1]))).isEmpty():
-        merges.append(scratch.keep(_choose_leaders(edges, step=len(merges))))
+        merges.append(_choose_leaders(edges, step=len(merges)))
 
     leaders = merges.pop()
     while merges:

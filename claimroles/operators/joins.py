@@ -25,6 +25,7 @@ from claimroles.operators.sizing import input_bytes
 HOT_KEY_ROWS = "spark.claimroles.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
+_BROADCAST_INPUT_BYTES = 4 * 1024 * 1024
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 _MOST_SALTED_KEYS = 256
 _BYTES_PER_ROW = 100
@@ -69,6 +70,16 @@ def find_hot_keys(rows: DataFrame, column: str) -> HotKeys | None:
     return HotKeys(column, tuple(row[column] for row in heaviest), slices)
 
 
+def thin_out_copies(rows: DataFrame, *telling: str) -> DataFrame:
+    """Drop repeated rows if a sample of the ``telling`` columns suggests very many of one.
+
+    Copies of a row get the same salt, so only this spares a task from them. It costs a shuffle,
+    which ordinary repeats are not worth; use it where repeats do not change the result.
+    """
+    digests = rows.selectExpr(f"xxhash64({', '.join(telling)}) AS digest")
+    return rows if find_hot_keys(digests, "digest") is None else rows.distinct()
+
+
 def spread_join(
     left: DataFrame, right: DataFrame, on: Keys, how: str = "inner", hot: HotKeys | None = None
 ) -> DataFrame:
@@ -102,6 +113,16 @@ def spread_join(
     return joined.selectExpr(*left_types, *added)
 
 
+def lookup_join(rows: DataFrame, lookup: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
+    """Join to a filter or summary of one table that is expected to be small.
+
+    It is broadcast if the table's files really are, and otherwise joined like any other.
+    """
+    if input_bytes(lookup) <= _BROADCAST_INPUT_BYTES:
+        return rows.join(F.broadcast(lookup), _as_list(on), how)
+    return spread_join(rows, lookup, on, how)
+
+
 def having_match(
     rows: DataFrame, others: DataFrame, on: Keys, hot: HotKeys | None = None
 ) -> DataFrame:

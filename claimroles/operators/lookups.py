@@ -5,22 +5,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimroles.operators.sizing import broadcast_if_small
+from claimroles.operators.joins import lookup_join
 
 
 def lookup_with_defaults(
-    rows: DataFrame, entries: DataFrame, keys: Sequence[str], refinement: str, value: str
+    rows: DataFrame,
+    entries: DataFrame,
+    keys: Sequence[str],
+    refinement: str,
+    value: str,
+    distinct: bool = False,
 ) -> DataFrame:
     """Add ``matches``: the values of all entries for a row's keys and ``refinement``.
 
     A row with no such entry takes the defaults instead, which are the entries for its keys
     whose ``refinement`` is null. With neither, ``matches`` is null. Rows are never multiplied.
     """
-    tiers = entries.groupBy(*keys, refinement).agg(F.collect_list(value).alias("matches"))
-    defaults = tiers.where(F.isnull(refinement)).select(*keys, F.col("matches").alias("_defaults"))
-    return (
-        rows.join(broadcast_if_small(tiers), [*keys, refinement], "left")
-        .join(broadcast_if_small(defaults), list(keys), "left")
-        .withColumn("matches", F.coalesce("matches", "_defaults"))
-        .drop("_defaults")
-    )
+    collect = F.collect_set if distinct else F.collect_list
+    tiers = entries.groupBy(*keys, refinement).agg(collect(value).alias("matches"))
+    defaults = tiers.where(f"{refinement} IS NULL").selectExpr(*keys, "matches AS _defaults")
+    rows = lookup_join(rows, tiers, [*keys, refinement], "left")
+    rows = lookup_join(rows, defaults, keys, "left")
+    return rows.withColumn("matches", F.coalesce("matches", "_defaults")).drop("_defaults")

@@ -1,17 +1,9 @@
-"""Size checks that cost no Spark job."""
+"""A size check that costs no Spark job."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-BROADCAST_INPUT_BYTES = 4 * 1024 * 1024
 
 
 def input_bytes(rows: DataFrame) -> int:
     """The stored size of the largest table behind a DataFrame; huge where it is unknown."""
     tables = rows._jdf.queryExecution().analyzed().collectLeaves()
     return max(int(tables.apply(i).stats().sizeInBytes()) for i in range(tables.size()))
-
-
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Broadcast a filter or summary of one table, provided that the table itself is small."""
-    return F.broadcast(lookup) if input_bytes(lookup) <= BROADCAST_INPUT_BYTES else lookup

@@ -18,13 +18,8 @@ from claimroles.functions.codes import is_code
 from claimroles.operators.changes import changed_rows
 from claimroles.operators.groups import stack
 from claimroles.operators.joins import having_match, spread_join
-from claimroles.roles.assembly import (
-    LOAD_TABLES,
-    all_roles,
-    role_lookups,
-    stored_roles,
-    target_rows,
-)
+from claimroles.plans.load import replace_target
+from claimroles.roles.assembly import LOAD_TABLES, all_roles, role_lookups, target_rows
 from claimroles.roles.contacts import hot_cases, hot_claims, hot_roots
 from claimroles.roles.increments import lookups_for
 from claimroles.roles.policies import OWN_CASE, Policy
@@ -42,7 +37,7 @@ def load_as_of(staging: Staging, target: str, cut_off: datetime, policy: Policy
 
     Neither step checks for duplicate keys; the lowest exposure of a case wins.
     """
-    role_table(staging.spark, target, policy).replace(stored_roles(staging.as_of(cut_off), policy))
+    replace_target(staging.as_of(cut_off), target, policy)
 
 
 def merge_delta(

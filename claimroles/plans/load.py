@@ -17,9 +17,7 @@ log = logging.getLogger(__name__)
 _KEYS_IN_MESSAGE = 20
 
 
-def load_roles(
-    staging: Staging, target: str, policy: Policy = OWN_CASE, run: str | None = None
-) -> DataFrame:
+def load_roles(staging: Staging, target: str, policy: Policy = OWN_CASE) -> DataFrame:
     """Replace the target with the roles of this extract, and return its rows.
 
     Readers see the previous target until the new one is complete, so a stopped load can simply
@@ -28,7 +26,14 @@ def load_roles(
     """
     staging.open(*LOAD_TABLES)
     if policy.needs_one_exposure_per_case:
-        check_case_keys(staging)
+        refuse_duplicates(duplicate_keys(staging, BLOCKING_KEYS))
+    return replace_target(staging, target, policy)
+
+
+def replace_target(
+    staging: Staging, target: str, policy: Policy = OWN_CASE, run: str | None = None
+) -> DataFrame:
+    """``load_roles`` without the check for duplicate keys."""
     table = role_table(staging.spark, target, policy)
     version = table.replace(stored_roles(staging, policy), run)
     log.info("loaded version %d of %s under %s", version.number, target, policy.name)
@@ -44,9 +49,8 @@ def load_or_preview(staging: Staging, target: str, policy: Policy = OWN_CASE) ->
         return contact_roles(staging, policy)
 
 
-def check_case_keys(staging: Staging) -> None:
-    """Raise ``DuplicateKeysError`` if a case that must have one exposure row has more."""
-    keys = duplicate_keys(staging, BLOCKING_KEYS)
+def refuse_duplicates(keys: DataFrame) -> None:
+    """Raise ``DuplicateKeysError`` if there are any of these blocking ``duplicate_keys``."""
     examples = keys.orderBy("check_name", "key_value").take(_KEYS_IN_MESSAGE)
     if not examples:
         return

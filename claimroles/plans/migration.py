@@ -13,7 +13,7 @@ from claimroles.errors import DuplicateKeysError
 from claimroles.functions.classify import has_vehicle_subtype
 from claimroles.operators.groups import stack
 from claimroles.plans.household_audit import run_household_audit
-from claimroles.plans.load import load_roles
+from claimroles.plans.load import refuse_duplicates, replace_target
 from claimroles.plans.motor_audit import run_motor_audit
 from claimroles.plans.packs import Report, SavedPack, current_pack, save_pack
 from claimroles.roles.assembly import contact_roles
@@ -50,11 +50,18 @@ def run_migration(staging: Staging, target: str, output: str) -> DataFrame:
         return run_audit(staging, loaded, f"{output}/{product}", run=run)
 
     with Scratch(spark) as scratch:
-        loaded = _load_once(staging, target, run, scratch)
+        blocking = scratch.keep(duplicate_keys(staging, BLOCKING_KEYS))
+        try:
+            refuse_duplicates(blocking)
+        except DuplicateKeysError as blocked:
+            log.warning("%s", blocked)
+            loaded = scratch.keep(contact_roles(staging))
+        else:
+            loaded = _load_once(staging, target, run)
+
         motor = audit("motor", run_motor_audit, loaded)
         household = audit("household", run_household_audit, loaded)
 
-        blocking = scratch.keep(duplicate_keys(staging, BLOCKING_KEYS))
         reports = {
             "sign_off": Report(lambda: sign_off_sheet(blocking, motor, household), ["check_name"]),
             "blocking_keys": Report(lambda: blocking, ["check_name", "key_value"]),
@@ -96,12 +103,8 @@ def sign_off_sheet(blocking_keys: DataFrame, motor: SavedPack, household: SavedP
     return counts.withColumn("passed", F.col("violations") == 0).coalesce(1)
 
 
-def _load_once(staging: Staging, target: str, run: str, scratch: Scratch) -> DataFrame:
+def _load_once(staging: Staging, target: str, run: str) -> DataFrame:
     if role_table(staging.spark, target).current().run == run:
         log.info("the roles of run %s are already loaded", run)
         return read_roles(staging.spark, target)
-    try:
-        return load_roles(staging, target, run=run)
-    except DuplicateKeysError as blocked:
-        log.warning("%s", blocked)
-        return scratch.keep(contact_roles(staging))
+    return replace_target(staging, target, run=run)

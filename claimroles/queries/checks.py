@@ -21,6 +21,11 @@ def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     return intake.duplicate_keys(read_staging(spark, folder))
 
 
+def dangling_references(spark: SparkSession, folder: str) -> DataFrame:
+    """For every reference between staging tables, how many rows point at nothing."""
+    return intake.dangling_references(read_staging(spark, folder))
+
+
 def contact_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """All source contact rows, counted by whether they get a role or where they are lost."""
     return coverage.contact_reconciliation(read_staging(spark, folder))

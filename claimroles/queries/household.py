@@ -77,6 +77,11 @@ def hh_cases_without_exposure(spark: SparkSession, folder: str) -> DataFrame:
     return cases.cases_without_exposure(read_staging(spark, folder))
 
 
+def hh_case_number_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """The third-party cases that share their number with a buildings or contents case."""
+    return cases.case_number_collisions(read_staging(spark, folder))
+
+
 def hh_case_detail(spark: SparkSession, folder: str, *, case_id: int | None = None) -> DataFrame:
     """Each case's own exposures with their incidents and subtypes."""
     return cases.case_detail(read_staging(spark, folder), case_id)

@@ -11,7 +11,7 @@ from claimroles.operators.joins import find_hot_keys
 from claimroles.roles.contacts import (
     attach_to_claims,
     claims_with_risks,
-    product_contacts,
+    thinned_contacts,
     with_own_case,
 )
 from claimroles.roles.linking import Offers, granted_roles, link, loss_offers
@@ -87,7 +87,7 @@ def place(contacts: DataFrame, lookups: RoleLookups) -> DataFrame:
     """Give contacts their claim, claim contact, kinds of risk and own case."""
     block_claims = find_hot_keys(contacts, "root_case_id")
     parties = attach_to_claims(
-        product_contacts(contacts), lookups.claims, lookups.claim_contacts, block_claims
+        thinned_contacts(contacts), lookups.claims, lookups.claim_contacts, block_claims
     )
     return with_own_case(parties.drop("contact_id", "root_case_id"), lookups.headers)
 
@@ -95,7 +95,7 @@ def place(contacts: DataFrame, lookups: RoleLookups) -> DataFrame:
 def roles_of_parties(parties: DataFrame, lookups: RoleLookups) -> DataFrame:
     """Grant placed contacts their roles and link them."""
     grants = F.concat(F.coalesce("matches", F.array()), mandatory_grants())
-    roles = granted_roles(with_rules(parties, lookups.rules, "grant"), grants)
+    roles = granted_roles(with_rules(parties, lookups.rules, "grant", distinct=True), grants)
     return link(roles.where(F.isnotnull("role")), lookups.offers).select(*ASSIGNMENT, *TIE_ORDER)
 
 

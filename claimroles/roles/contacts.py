@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from claimroles.domain import PRODUCTS, Product
 from claimroles.functions.codes import canonical, is_code
-from claimroles.operators.joins import HotKeys, spread_join
-from claimroles.operators.sizing import broadcast_if_small
+from claimroles.operators.joins import HotKeys, lookup_join, spread_join, thin_out_copies
 from claimroles.sources.staging import Staging
 
 CLAIM_KEY = ("root_case_id", "product")
@@ -31,6 +30,11 @@ def product_contacts(contacts: DataFrame, *products: Product) -> DataFrame:
     )
 
 
+def thinned_contacts(contacts: DataFrame) -> DataFrame:
+    """``product_contacts`` for a step whose result does not depend on repeated rows."""
+    return thin_out_copies(product_contacts(contacts), "root_case_id", "contact_id")
+
+
 def product_claims(staging: Staging, *products: Product) -> DataFrame:
     """``claim_id`` by the root case and product through which contacts name a claim."""
     return of_product(staging.claims, *products).select(*CLAIM_KEY, "claim_id")
@@ -82,7 +86,7 @@ def with_own_case(contacts: DataFrame, headers: DataFrame) -> DataFrame:
 def claim_parties(staging: Staging) -> DataFrame:
     """The contacts that have a claim and a claim contact."""
     return attach_to_claims(
-        product_contacts(staging.contacts),
+        thinned_contacts(staging.contacts),
         product_claims(staging).distinct(),
         staging.claim_contacts.distinct(),
         hot_roots(staging),
@@ -132,4 +136,4 @@ def _with_label(rows: DataFrame, staging: Staging, list_name: str, label: str) -
         .groupBy(F.col("type_code").alias(code))
         .agg(F.min("label").alias(label))
     )
-    return rows.join(broadcast_if_small(labels), code, "left")
+    return lookup_join(rows, labels, code, "left")

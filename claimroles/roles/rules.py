@@ -10,13 +10,15 @@ from claimroles.sources.staging import Staging
 RULE_KEY = ("product", *TYPE_CODES)
 
 
-def with_rules(contacts: DataFrame, rules: DataFrame, value: str) -> DataFrame:
+def with_rules(
+    contacts: DataFrame, rules: DataFrame, value: str, distinct: bool = False
+) -> DataFrame:
     """Add ``matches``: the ``value`` of each rule that a contact row takes; null if none does.
 
     Rules for the row's ``coverable_type`` override the default rules, even when their role is
     null: that is how the rule table says "no role for this kind of risk".
     """
-    return lookup_with_defaults(contacts, rules, RULE_KEY, "coverable_type", value)
+    return lookup_with_defaults(contacts, rules, RULE_KEY, "coverable_type", value, distinct)
 
 
 def matched_rules(staging: Staging) -> DataFrame:

@@ -56,6 +56,6 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise SettingError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
     return Path(tempfile.gettempdir()).as_uri()

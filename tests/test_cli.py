@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from claimroles.cli import main
+from claimroles.cli import REPORTS, main
 from claimroles.roles.target import read_roles
 from tests.extracts import worked_example, write_table
 from tests.helpers import bag, defined_rows
@@ -23,6 +23,12 @@ def run(spark, capsys):
     return run_line
 
 
+def test_every_report_is_documented():
+    catalogue = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+
+    assert [name for name in REPORTS if f"| `{name}` |" not in catalogue] == []
+
+
 def test_load_under_a_policy_then_export(spark, run, example, tmp_path):
     target = f"--target {tmp_path}/roles"
 

@@ -8,9 +8,15 @@ from pyspark.sql import functions as F
 
 from claimroles.functions.evidence import sorted_list
 from claimroles.operators.components import connected_components
-from claimroles.operators.joins import HOT_KEY_ROWS, HotKeys, find_hot_keys, spread_join
+from claimroles.operators.joins import (
+    HOT_KEY_ROWS,
+    HotKeys,
+    find_hot_keys,
+    lookup_join,
+    spread_join,
+    thin_out_copies,
+)
 from claimroles.operators.lists import LIST_PAGE_ROWS, summarise_with_lists
-from claimroles.operators.sizing import broadcast_if_small
 from claimroles.sources.scratch import Scratch
 from tests.helpers import NO_BROADCAST, bag, physical_plan, settings
 
@@ -70,6 +76,12 @@ def test_adaptive_execution_can_split_an_unforeseen_hot_key(spark, skewed, looku
     assert "skew=true" in physical_plan(spread)
 
 
+def test_copies_are_dropped_only_when_there_are_very_many(spark, skewed, lookup):
+    with settings(spark, {HOT_KEY_ROWS: "100"}):
+        assert thin_out_copies(skewed.select("key"), "key").count() == ROWS // 3 + 1
+        assert thin_out_copies(lookup.select("key"), "key").count() == lookup.count()
+
+
 def test_keys_of_different_types_are_refused(skewed):
     with pytest.raises(TypeError, match="same types"):
         spread_join(skewed, skewed.selectExpr("int(key) AS key"), "key")
@@ -77,7 +89,7 @@ def test_keys_of_different_types_are_refused(skewed):
 
 def test_only_a_small_table_is_broadcast(spark, skewed):
     def plan(rows):
-        return physical_plan(skewed.join(broadcast_if_small(spark.range(rows).distinct()), "id"))
+        return physical_plan(lookup_join(skewed, spark.range(rows).distinct(), "id"))
 
     with settings(spark, NO_BROADCAST):
         assert "Broadcast" in plan(100)

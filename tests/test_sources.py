@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from claimroles.audits.intake import column_completeness
+from claimroles.audits.intake import REFERENCES, column_completeness, dangling_references
 from claimroles.errors import ConcurrentWriteError, SchemaError, SettingError
 from claimroles.sources.publishing import DELETED, KeyedTable, Publication
 from claimroles.sources.schemas import BIGINT, STAGING_SCHEMAS, TEXT, schema_of
@@ -58,10 +58,14 @@ def test_tables_can_come_from_a_catalog(spark, example):
 
 
 def test_empty_tables_are_profiled_as_zeros(spark, tmp_path):
-    rows = column_completeness(read_staging(spark, Extract().write(tmp_path))).collect()
+    staging = read_staging(spark, Extract().write(tmp_path))
 
-    assert len(rows) == sum(map(len, STAGING_SCHEMAS.values()))
-    assert {row[2:] for row in rows} == {(0, 0, 0)}
+    columns = column_completeness(staging).collect()
+    references = dangling_references(staging).collect()
+
+    assert len(columns) == sum(map(len, STAGING_SCHEMAS.values()))
+    assert len(references) == len(REFERENCES)
+    assert {row[-3:] for row in columns + references} == {(0, 0, 0)}
 
 
 def test_the_fingerprint_follows_the_files(spark, tmp_path):
@@ -158,7 +162,7 @@ def test_scratch_lies_in_the_checkpoint_folder_and_removes_only_itself(spark):
     assert (root / "not ours").exists()
 
 
-@pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
+@pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "k8s://host:443"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
 
