@@ -18,7 +18,12 @@ from claimroles.functions.classify import (
 from claimroles.functions.codes import is_code, is_code_if_given
 from claimroles.functions.evidence import describe_incident, evidence
 from claimroles.operators.groups import stack
-from claimroles.operators.joins import having_match, lacking_match, spread_join
+from claimroles.operators.joins import (
+    having_match,
+    lacking_match,
+    left_join_with_repeats,
+    spread_join,
+)
 from claimroles.operators.lists import summarise_with_lists
 from claimroles.roles.contacts import hot_cases, hot_roots, of_product
 from claimroles.sources.staging import Staging
@@ -84,7 +89,7 @@ def vehicle_situations(roles: DataFrame, details: DataFrame, staging: Staging) -
     hot = hot_cases(staging)
     held = spread_join(held.select(*columns), per_case, "case_id", "left", hot)
     return (
-        spread_join(held, _third_party_cases(staging), "case_id", "left", hot)
+        left_join_with_repeats(held, _third_party_cases(staging), "case_id", hot)
         .fillna(0, list(counts))
         .select(*columns, "root_case_id", "case_type", *counts)
         .withColumn("situation", vehicle_situation(*counts))
@@ -117,7 +122,7 @@ def vehicle_situation_list(
     )
     profiles = case_profile(having_match(details, listed, "case_id")).select("case_id", "evidence")
 
-    listed = spread_join(listed, claims, "root_case_id", "left", hot_roots(staging))
+    listed = left_join_with_repeats(listed, claims, "root_case_id", hot_roots(staging))
     return spread_join(listed, profiles, "case_id", "left", hot_cases(staging)).select(
         "claim_ref",
         F.col("claim_root").alias("root_case_id"),

@@ -7,15 +7,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimroles.audits.references import incident_reference_counts
-from claimroles.audits.tracing import (
-    CLAIM_KEYS,
-    ROLE_DETAIL,
-    with_claim_keys,
-    with_claim_of_contact,
-)
+from claimroles.audits.tracing import CLAIM_KEYS, ROLE_DETAIL, with_claim_of_contact
 from claimroles.domain import HOUSEHOLD_INCIDENT_PREFIX
 from claimroles.functions.ids import id_shape
-from claimroles.operators.joins import HotKeys, flag_match, lacking_match, spread_join
+from claimroles.operators.joins import (
+    HotKeys,
+    flag_match,
+    lacking_match,
+    left_join_with_repeats,
+    spread_join,
+)
 from claimroles.sources.staging import Staging
 
 SAMPLE_ROWS = 20
@@ -65,7 +66,8 @@ def orphan_exposure_summary(staging: Staging) -> DataFrame:
 
 def orphan_exposure_list(staging: Staging) -> DataFrame:
     """The orphan exposures, with their claim where it is known."""
-    listed = with_claim_keys(_orphan_exposures(staging), staging, _hot_claims(staging), "left")
+    orphans, claims = _orphan_exposures(staging), staging.claims.select("claim_id", *CLAIM_KEYS)
+    listed = left_join_with_repeats(orphans, claims, "claim_id", _hot_claims(staging))
     return listed.select(*CLAIM_KEYS, *_EXPOSURE)
 
 

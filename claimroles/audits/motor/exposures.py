@@ -9,7 +9,7 @@ from claimroles.functions.classify import is_motor_third_party_exposure, is_on_v
 from claimroles.functions.codes import is_blank, is_code
 from claimroles.functions.evidence import describe_exposure, describe_incident, evidence
 from claimroles.operators.groups import lowest, stack
-from claimroles.operators.joins import having_match, lacking_match, spread_join
+from claimroles.operators.joins import having_match, lacking_match, left_join_with_repeats
 from claimroles.operators.lists import summarise_with_lists
 from claimroles.sources.staging import Staging
 
@@ -86,7 +86,7 @@ def case_incident_check(staging: Staging, case_id: int | None = None) -> DataFra
     incidents = staging.incidents.select("incident_id", F.lit("found").alias("status"))
     hot = staging.hot_keys("exposures_motor", "incident_id")
     unmatched = F.when(F.isnull("incident_id"), "no_incident").otherwise("not_found")
-    return spread_join(exposures, incidents, "incident_id", "left", hot).select(
+    return left_join_with_repeats(exposures, incidents, "incident_id", hot).select(
         *_DETAIL, F.coalesce("status", unmatched).alias("status")
     )
 

@@ -11,7 +11,7 @@ from claimroles.domain import HIRE_COMPANY, ONCE_PER_INCIDENT_ROLES
 from claimroles.functions.classify import first_party_kind
 from claimroles.functions.codes import is_code
 from claimroles.functions.evidence import sorted_list
-from claimroles.operators.joins import spread_join
+from claimroles.operators.joins import left_join_with_repeats, spread_join
 from claimroles.operators.lists import summarise_with_lists
 from claimroles.roles.contacts import hot_claims
 from claimroles.sources.staging import Staging
@@ -50,7 +50,7 @@ def role_list(roles: DataFrame, staging: Staging, role: str = HIRE_COMPANY) -> D
     )
     exposures = staging.exposures_motor.select("exposure_id", "origin", "case_id", "incident_id")
     groups = with_claim_keys(groups, staging, hot_claims(staging))
-    return spread_join(groups, exposures, "exposure_id", "left").select(
+    return left_join_with_repeats(groups, exposures, "exposure_id").select(
         *CLAIM_KEYS,
         "origin",
         "case_id",

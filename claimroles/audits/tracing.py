@@ -43,11 +43,9 @@ def with_claim_ids(rows: DataFrame, staging: Staging, distinct: bool = False) ->
     return spread_join(rows, claim_ids.distinct() if distinct else claim_ids, "claim_contact_id")
 
 
-def with_claim_keys(
-    rows: DataFrame, staging: Staging, hot: HotKeys | None, how: str = "inner"
-) -> DataFrame:
+def with_claim_keys(rows: DataFrame, staging: Staging, hot: HotKeys | None) -> DataFrame:
     """One row per row and ``claims`` row of its ``claim_id``, adding what analysts search by."""
-    return spread_join(rows, staging.claims.select("claim_id", *CLAIM_KEYS), "claim_id", how, hot)
+    return spread_join(rows, staging.claims.select("claim_id", *CLAIM_KEYS), "claim_id", hot=hot)
 
 
 def with_claim_of_contact(rows: DataFrame, staging: Staging) -> DataFrame:

@@ -21,7 +21,8 @@ from claimroles.roles.policies import OWN_CASE, POLICIES
 from claimroles.roles.target import read_roles, role_table
 from claimroles.session import get_session
 from claimroles.sources.publishing import Publication
-from claimroles.sources.staging import CATALOG_PREFIX, read_staging
+from claimroles.sources.reading import CATALOG_PREFIX
+from claimroles.sources.staging import read_staging
 from claimroles.streaming.arrivals import read_arrivals
 from claimroles.streaming.case_links import case_link_table, maintain_case_links
 from claimroles.streaming.contact_roles import maintain_contact_roles

@@ -9,6 +9,9 @@ def changed_rows(old: DataFrame, new: DataFrame, key: Column) -> DataFrame:
 
     Both sides must have the same columns and one row per key.
     """
-    before = old.select(key.alias("key"), F.struct(*old.columns).alias("old"))
-    after = new.select(key.alias("key"), F.struct(*old.columns).alias("new"))
-    return before.join(after, "key", "full").where(~F.equal_null("old", "new")).drop("key")
+    # The hash gives the join a number to sort by, which is far cheaper than the key itself.
+    keys = F.hash(key).alias("key_hash"), key.alias("key")
+    before = old.select(*keys, F.struct(*old.columns).alias("old"))
+    after = new.select(*keys, F.struct(*old.columns).alias("new"))
+    pairs = before.join(after, ["key_hash", "key"], "full")
+    return pairs.where(~F.equal_null("old", "new")).select("old", "new")

@@ -1,4 +1,4 @@
-"""Reductions of groups to one row. All are aggregates, which shrink before the shuffle."""
+"""Stacking rows, and reducing groups of them with aggregates, which shrink before the shuffle."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -27,6 +27,11 @@ def held_by_several(rows: DataFrame, keys: Sequence[str], member: str, count: st
     return rows.groupBy(*keys).agg(F.count_distinct(member).alias(count)).where(F.col(count) > 1)
 
 
+def distinct_if(wanted: bool, rows: DataFrame) -> DataFrame:
+    """The distinct rows if ``wanted``, otherwise all of them."""
+    return rows.distinct() if wanted else rows
+
+
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, by column name; a column that a part lacks is null there."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), parts)

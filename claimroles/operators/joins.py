@@ -17,7 +17,7 @@ output exactly. That reads every column of the left side: select what you need b
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimroles.operators.sizing import input_bytes
@@ -43,6 +43,21 @@ class HotKeys:
     values: tuple[str | int, ...]
     slices: int
 
+    def own_slice(self) -> Column:
+        """The slice that a row's content deals it to; 0 unless its key is hot."""
+        return F.pmod(F.expr("hash(*)"), self._slices_of_row())
+
+    def every_slice(self) -> Column:
+        """A generator that copies a row to all the slices of its key."""
+        return F.explode(F.sequence(F.lit(0), self._slices_of_row() - 1))
+
+    def is_hot(self) -> Column:
+        """Whether a row has one of the values; never null."""
+        return F.isnotnull(self.column) & F.col(self.column).isin(*self.values)
+
+    def _slices_of_row(self) -> Column:
+        return F.when(self.is_hot(), self.slices).otherwise(1)
+
 
 def find_hot_keys(rows: DataFrame, column: str) -> HotKeys | None:
     """Sample a column for values on more than ``spark.claimroles.hotKeyRows`` rows.
@@ -95,16 +110,13 @@ def spread_join(
     if any(left_types[key] != right_types[key] for key in keys):
         raise TypeError(f"the keys {keys} must have the same types on both sides to hash alike")
 
-    key_hash, row_hash = F.expr(f"hash({', '.join(keys)})"), F.expr("hash(*)")
-    left_spread = right_spread = key_hash
+    left_spread = right_spread = key_hash = F.expr(f"hash({', '.join(keys)})")
     if hot is not None:
-        slices = F.when(F.col(hot.column).isin(*hot.values), hot.slices).otherwise(1)
-        right = right.withColumn(_SPREAD, F.explode(F.sequence(F.lit(0), slices - 1)))
-        left_spread = F.hash(key_hash, F.pmod(row_hash, slices))
-        right_spread = F.hash(key_hash, _SPREAD)
+        right = right.withColumn(_SPREAD, hot.every_slice())
+        left_spread, right_spread = F.hash(key_hash, hot.own_slice()), F.hash(key_hash, _SPREAD)
     if how in ("left", "left_anti"):
         unmatchable = F.expr(" OR ".join(f"{key} IS NULL" for key in keys))
-        left_spread = F.when(unmatchable, row_hash).otherwise(left_spread)
+        left_spread = F.when(unmatchable, F.expr("hash(*)")).otherwise(left_spread)
 
     joined = left.withColumn(_SPREAD, left_spread).join(
         right.withColumn(_SPREAD, right_spread), [_SPREAD, *keys], how
@@ -113,6 +125,24 @@ def spread_join(
     return joined.selectExpr(*left_types, *added)
 
 
+def left_join_with_repeats(
+    left: DataFrame, right: DataFrame, key: str, hot: HotKeys | None = None
+) -> DataFrame:
+    """A left ``spread_join`` to a stored table in which one key may be on very many rows.
+
+    Adaptive execution cannot split the right side of an outer join. But keys found to crowd it
+    are sure to match, so they can take an inner join, salted the other way round.
+    """
+    crowded = find_hot_keys(right, key)
+    if crowded is None:
+        return spread_join(left, right, key, "left", hot)
+    is_crowded = crowded.is_hot()
+    ordinary = spread_join(left.where(~is_crowded), right.where(~is_crowded), key, "left", hot)
+    return ordinary.unionByName(
+        spread_join(right.where(is_crowded), left.where(is_crowded), key, hot=crowded)
+    )
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
     """Join to a filter or summary of one table that is expected to be small.
 

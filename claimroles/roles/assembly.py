@@ -14,8 +14,8 @@ from claimroles.roles.contacts import (
     thinned_contacts,
     with_own_case,
 )
-from claimroles.roles.linking import Offers, granted_roles, link, loss_offers
-from claimroles.roles.mandatory import claimable_losses, mandatory_grants
+from claimroles.roles.linking import Offers, granted_roles, hot_loss_anchors, link, loss_offers
+from claimroles.roles.mandatory import mandatory_grants, referenced_losses, scoped_losses
 from claimroles.roles.policies import OWN_CASE, Policy
 from claimroles.roles.rule_roles import pick_offers, rule_grants
 from claimroles.roles.rules import with_rules
@@ -67,14 +67,19 @@ def stored_roles(staging: Staging, policy: Policy) -> DataFrame:
 def role_lookups(staging: Staging, policy: Policy) -> RoleLookups:
     """Prepare the side of the load that does not depend on the contacts."""
     linkings = (policy.motor, policy.household)
-    offers = pick_offers(staging, *linkings)
-    losses = loss_offers(claimable_losses(staging, policy, distinct=True))
+    picks, losses = pick_offers(staging, *linkings), scoped_losses(staging, policy)
+    claimable = loss_offers(referenced_losses(*losses, staging, distinct=True))
+    offers = replace(
+        picks,
+        anchored=stack([picks.anchored, claimable]),
+        hot_losses=hot_loss_anchors(stack(losses)),
+    )
     return RoleLookups(
         claims=claims_with_risks(staging, distinct=True),
         claim_contacts=staging.claim_contacts.distinct(),
         headers=staging.headers,
         rules=rule_grants(staging.role_rules, *linkings),
-        offers=replace(offers, anchored=stack([offers.anchored, losses])),
+        offers=offers,
     )
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from claimroles.domain import PRODUCTS, Product
 from claimroles.functions.codes import canonical, is_code
+from claimroles.operators.groups import distinct_if
 from claimroles.operators.joins import HotKeys, lookup_join, spread_join, thin_out_copies
 from claimroles.sources.staging import Staging
 
@@ -31,8 +32,9 @@ def product_contacts(contacts: DataFrame, *products: Product) -> DataFrame:
 
 
 def thinned_contacts(contacts: DataFrame) -> DataFrame:
-    """``product_contacts`` for a step whose result does not depend on repeated rows."""
-    return thin_out_copies(product_contacts(contacts), "root_case_id", "contact_id")
+    """The ``product_contacts`` that can be placed, for a step that ignores repeated rows."""
+    placing = ["root_case_id", "contact_id"]
+    return thin_out_copies(product_contacts(contacts).dropna(subset=placing), *placing)
 
 
 def product_claims(staging: Staging, *products: Product) -> DataFrame:
@@ -42,16 +44,11 @@ def product_claims(staging: Staging, *products: Product) -> DataFrame:
 
 def claims_with_risks(staging: Staging, *products: Product, distinct: bool = False) -> DataFrame:
     """``product_claims`` with one row per selected risk and its ``coverable_type``, if any."""
-
-    def once(rows: DataFrame) -> DataFrame:
-        return rows.distinct() if distinct else rows
-
-    risks = spread_join(
-        staging.selected_risks, once(staging.risk_units), ["policy_key", "risk_id"], "left"
-    ).select("root_case_id", "coverable_type")
-    return spread_join(
-        once(product_claims(staging, *products)), once(risks), "root_case_id", "left"
-    )
+    units = distinct_if(distinct, staging.risk_units)
+    risks = spread_join(staging.selected_risks, units, ["policy_key", "risk_id"], "left")
+    risks = distinct_if(distinct, risks.select("root_case_id", "coverable_type"))
+    claims = distinct_if(distinct, product_claims(staging, *products))
+    return spread_join(claims, risks, "root_case_id", "left")
 
 
 def hot_roots(staging: Staging) -> HotKeys | None:

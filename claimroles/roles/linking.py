@@ -13,10 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimroles.operators.groups import stack
-from claimroles.operators.joins import HotKeys, having_match, spread_join
+from claimroles.operators.joins import HotKeys, find_hot_keys, having_match, spread_join
 
 HOLDER_COLUMNS = ("product", "claim_id", "claim_contact_id", "header_id", "claim_ref")
 
+_GRANT_TYPE = (
+    "struct<role string, links_policy boolean, exposure_pick int, incident_pick int, scope int>"
+)
+
 
 class Scope(IntEnum):
     """Which offers a grant takes."""
@@ -28,6 +32,11 @@ class Scope(IntEnum):
     CLAIM_LOSSES = 2
     """Each loss of the contact's claim. Without any, there is no role."""
 
+    @property
+    def owner(self) -> str:
+        """The column that a contact and its offers have in common."""
+        return "claim_id" if self is Scope.CLAIM_LOSSES else "case_id"
+
 
 class Pick(IntEnum):
     """The places in an offer. ``Pick.X`` is filled from a column named ``x_id``."""
@@ -50,20 +59,18 @@ class Offers:
     """Rows of ``claim_pick_offers``, for links that the own case leaves open."""
     hot_cases: HotKeys | None = None
     hot_claims: HotKeys | None = None
+    hot_losses: HotKeys | None = None
 
 
 def grant(
-    role: str,
-    links_policy: str = "false",
-    exposure_pick: str = "NULL",
-    incident_pick: str = "NULL",
+    role: Column | str,
+    links_policy: Column | bool = False,
+    exposure: Column | Pick | None = None,
+    incident: Column | Pick | None = None,
     scope: Scope = Scope.CASE_PICKS,
 ) -> Column:
-    """A role, whether it links to the policy, and the ``Pick`` of each other link, as SQL terms."""
-    return F.expr(
-        f"struct({role} AS role, {links_policy} AS links_policy, {scope:d} AS scope, "
-        f"int({exposure_pick}) AS exposure_pick, int({incident_pick}) AS incident_pick)"
-    )
+    """A role, whether it links to the policy, and the ``Pick`` that each other link takes."""
+    return F.struct(*map(F.lit, (role, links_policy, exposure, incident, scope))).cast(_GRANT_TYPE)
 
 
 def case_pick_offers(picks: DataFrame) -> DataFrame:
@@ -91,6 +98,11 @@ def loss_offers(losses: DataFrame) -> DataFrame:
     )
 
 
+def hot_loss_anchors(losses: DataFrame) -> HotKeys | None:
+    """The cases and claims that hold a large share of these losses."""
+    return find_hot_keys(losses.selectExpr(f"{_anchor_by_scope()} AS anchor"), "anchor")
+
+
 def offers_to(offers: Offers, cases: DataFrame, claims: DataFrame) -> Offers:
     """Only the offers that contacts with these values of ``case_id`` and ``claim_id`` can take."""
     owners = {Scope.CASE_PICKS: cases, Scope.CASE_LOSSES: cases, Scope.CLAIM_LOSSES: claims}
@@ -117,14 +129,12 @@ def link(roles: DataFrame, offers: Offers) -> DataFrame:
         *HOLDER_COLUMNS,
         "role",
         "policy_id",
-        "scope",
         "exposure_pick",
         "incident_pick",
+        f"(scope <> {Scope.CASE_PICKS:d}) IS TRUE AS on_loss",
         f"if({wants_link}, {_anchor_by_scope()}, NULL) AS anchor",
     )
-    hot = _hot_anchors(offers.hot_cases)
-    roles = spread_join(roles, offers.anchored, ["anchor", "product"], "left", hot)
-    sources = ["offer"]
+    roles, sources = _with_offers(roles, offers), ["offer"]
     if offers.fallback is not None:
         sources.append("fallback")
         roles = spread_join(
@@ -135,18 +145,27 @@ def link(roles: DataFrame, offers: Offers) -> DataFrame:
         offered = ", ".join(f"get({source}, {kind}_pick)" for source in sources)
         return f"coalesce({offered}) AS {kind}_id"
 
-    links = first_offered("exposure"), first_offered("incident")
-    on_picks = f"scope = {Scope.CASE_PICKS:d} OR scope IS NULL"
-    return (
-        roles.where(f"{on_picks} OR offer IS NOT NULL")
-        .withColumn("claim_ref", F.expr(f"if({on_picks}, claim_ref, loss_claim_ref)"))
-        .selectExpr(*HOLDER_COLUMNS, "role", *links, "policy_id")
+    roles = roles.withColumn("claim_ref", F.expr("if(on_loss, loss_claim_ref, claim_ref)"))
+    return roles.selectExpr(
+        *HOLDER_COLUMNS, "role", first_offered("exposure"), first_offered("incident"), "policy_id"
     )
 
 
+def _with_offers(roles: DataFrame, offers: Offers) -> DataFrame:
+    """Each role with each ``offer`` at its anchor; only a role on picks stays without any."""
+    anchored, keys = offers.anchored, ["anchor", "product"]
+    if offers.hot_losses is not None:
+        # One party may claim on a huge number of losses: deal those out, and copy the party.
+        anchored = anchored.withColumn("slice", offers.hot_losses.own_slice())
+        roles = roles.withColumn("slice", offers.hot_losses.every_slice())
+        keys.append("slice")
+    joined = spread_join(roles, anchored, keys, "left", _hot_pick_anchors(offers.hot_cases))
+    return joined.where("NOT on_loss OR offer IS NOT NULL")
+
+
 def _anchor(scope: Scope) -> str:
     """SQL for the join key of grants and offers: null, matching nothing, if its ID is."""
-    return f"'{scope:d}:' || {'claim_id' if scope is Scope.CLAIM_LOSSES else 'string(case_id)'}"
+    return f"'{scope:d}:' || string({scope.owner})"
 
 
 def _anchor_by_scope() -> str:
@@ -154,8 +173,8 @@ def _anchor_by_scope() -> str:
     return f"CASE scope {branches} END"
 
 
-def _hot_anchors(hot_cases: HotKeys | None) -> HotKeys | None:
-    """Only picks are salted: a case has one row of them, but any number of losses."""
+def _hot_pick_anchors(hot_cases: HotKeys | None) -> HotKeys | None:
+    """A hot case's one row of picks can be copied to every slice. Its losses may be too many."""
     if hot_cases is None:
         return None
     anchors = tuple(f"{Scope.CASE_PICKS:d}:{case_id}" for case_id in hot_cases.values)

@@ -11,6 +11,7 @@ from claimroles.domain import (
     MOTOR,
     REPORTER,
     THIRD_PARTY_LOSS,
+    Product,
 )
 from claimroles.functions.classify import (
     is_household_third_party_exposure,
@@ -18,12 +19,14 @@ from claimroles.functions.classify import (
     is_third_party,
 )
 from claimroles.functions.codes import is_code
+from claimroles.operators.groups import distinct_if
 from claimroles.operators.joins import spread_join
 from claimroles.roles.contacts import claim_parties, with_own_case
 from claimroles.roles.linking import HOLDER_COLUMNS, Pick, Scope, grant, granted_roles
 from claimroles.roles.policies import OWN_CASE, Policy
 from claimroles.sources.staging import Staging
 
+_LOSS = ("product", "scope", "claim_id", "case_id", "exposure_id")
 _PARTY = ("claim_contact_id", "contact_id", "header_id")
 
 
@@ -38,35 +41,33 @@ def mandatory_grants() -> Column:
     )
 
 
-def claimable_losses(staging: Staging, policy: Policy, distinct: bool = False) -> DataFrame:
-    """The exposures of both products, each with the ``scope`` in which it finds its claimants.
+def scoped_losses(staging: Staging, policy: Policy) -> tuple[DataFrame, DataFrame]:
+    """The motor and the household exposures, each with the ``scope`` that finds its claimants."""
 
-    Household exposures carry no ``claim_ref``, so one whose claim is unknown is left out.
-    """
-
-    def losses(exposures: DataFrame, on_third_party_case: Column | bool, *more: str) -> DataFrame:
+    def scoped(exposures: DataFrame, product: Product, on_own_case: Column | bool) -> DataFrame:
         scope = F.when(is_code("loss_party", FIRST_PARTY_LOSS), Scope.CLAIM_LOSSES).when(
-            is_code("loss_party", THIRD_PARTY_LOSS) & on_third_party_case, Scope.CASE_LOSSES
+            is_code("loss_party", THIRD_PARTY_LOSS) & on_own_case, Scope.CASE_LOSSES
         )
-        return exposures.select("claim_id", "case_id", "exposure_id", scope.alias("scope"), *more)
-
-    def once(rows: DataFrame) -> DataFrame:
-        return rows.distinct() if distinct else rows
-
-    motor = losses(staging.exposures_motor, True, "claim_ref")
-    household = spread_join(
-        losses(
-            staging.exposures_household,
-            is_household_third_party_exposure() if policy.tells_household_cases_apart else True,
-        ),
-        once(staging.claims.select("claim_id", "claim_ref")),
-        "claim_id",
-        hot=staging.hot_keys("exposures_household", "claim_id"),
-    )
-    both = motor.withColumn("product", F.lit(MOTOR.name)).unionByName(
-        household.withColumn("product", F.lit(HOUSEHOLD.name))
+        return exposures.withColumns({"product": F.lit(product.name), "scope": scope})
+
+    by_prefix = is_household_third_party_exposure() if policy.tells_household_cases_apart else True
+    return (
+        scoped(staging.exposures_motor, MOTOR, True).select(*_LOSS, "claim_ref"),
+        scoped(staging.exposures_household, HOUSEHOLD, by_prefix).select(*_LOSS),
     )
-    return once(both)
+
+
+def referenced_losses(
+    motor: DataFrame, household: DataFrame, staging: Staging, distinct: bool = False
+) -> DataFrame:
+    """The ``scoped_losses`` together, with the ``claim_ref`` that their claimants get.
+
+    Household exposures carry none, so one whose claim is unknown is left out.
+    """
+    references = distinct_if(distinct, staging.claims.select("claim_id", "claim_ref"))
+    hot = staging.hot_keys("exposures_household", "claim_id")
+    household = spread_join(household, references, "claim_id", hot=hot)
+    return distinct_if(distinct, motor.unionByName(household))
 
 
 def policyholder_roles(staging: Staging) -> DataFrame:
@@ -80,7 +81,7 @@ def first_party_claimants(staging: Staging) -> DataFrame:
     """Each distinct policyholder on each first-party exposure row of the claim."""
     parties = claim_parties(staging).where(is_policyholder())
     parties = parties.select("product", "claim_id", *_PARTY).distinct()
-    return _claimants(parties, claimable_losses(staging, OWN_CASE), Scope.CLAIM_LOSSES, "claim_id")
+    return _claimants(parties, Scope.CLAIM_LOSSES, staging, OWN_CASE)
 
 
 def third_party_claimants(staging: Staging, policy: Policy = OWN_CASE) -> DataFrame:
@@ -90,19 +91,20 @@ def third_party_claimants(staging: Staging, policy: Policy = OWN_CASE) -> DataFr
     """
     parties = claim_parties(staging).where(is_third_party()).select("product", *_PARTY).distinct()
     parties = with_own_case(parties, staging.headers)
-    return _claimants(parties, claimable_losses(staging, policy), Scope.CASE_LOSSES, "case_id")
+    return _claimants(parties, Scope.CASE_LOSSES, staging, policy)
 
 
 def _insured_and_reporter() -> list[Column]:
-    return [grant(f"'{INSURED}'", links_policy="true"), grant(f"'{REPORTER}'")]
+    return [grant(INSURED, links_policy=True), grant(REPORTER)]
 
 
 def _claimant(scope: Scope) -> Column:
-    return grant(f"'{CLAIMANT}'", exposure_pick=f"{Pick.EXPOSURE:d}", scope=scope)
+    return grant(CLAIMANT, exposure=Pick.EXPOSURE, scope=scope)
 
 
-def _claimants(parties: DataFrame, losses: DataFrame, scope: Scope, owner: str) -> DataFrame:
-    pairs = spread_join(losses.where(F.col("scope") == scope), parties, [owner, "product"])
+def _claimants(parties: DataFrame, scope: Scope, staging: Staging, policy: Policy) -> DataFrame:
+    losses = referenced_losses(*scoped_losses(staging, policy), staging)
+    pairs = spread_join(losses.where(F.col("scope") == scope), parties, [scope.owner, "product"])
     return pairs.select(
         "product", "claim_id", *_PARTY, "claim_ref", F.lit(CLAIMANT).alias("role"), "exposure_id"
     )

@@ -13,7 +13,6 @@ from claimroles.roles.contacts import (
     with_own_case,
 )
 from claimroles.roles.linking import (
-    HOLDER_COLUMNS,
     Offers,
     case_pick_offers,
     claim_pick_offers,
@@ -37,12 +36,13 @@ def rule_grants(rules: DataFrame, *linkings: Linking) -> DataFrame:
         exposure, incident = linking.route(linking.product)
         exposure_picks.append(F.when(applies, exposure))
         incident_picks.append(F.when(applies, incident))
-    links = {
-        "links_policy": is_yes("link_policy"),
-        "exposure_pick": F.when(is_yes("link_exposure"), F.coalesce(*exposure_picks)),
-        "incident_pick": F.when(is_yes("link_incident"), F.coalesce(*incident_picks)),
-    }
-    return of_product(rules).withColumns(links).withColumn("grant", grant("role", *links))
+    as_grant = grant(
+        F.col("role"),
+        links_policy=is_yes("link_policy"),
+        exposure=F.when(is_yes("link_exposure"), F.coalesce(*exposure_picks)),
+        incident=F.when(is_yes("link_incident"), F.coalesce(*incident_picks)),
+    )
+    return of_product(rules).withColumn("grant", as_grant)
 
 
 def pick_offers(staging: Staging, *linkings: Linking) -> Offers:
@@ -65,7 +65,4 @@ def linked_rule_roles(staging: Staging, linking: Linking) -> DataFrame:
     parties = with_rules(
         with_own_case(parties, staging.headers), rule_grants(staging.role_rules, linking), "grant"
     )
-    roles = granted_roles(parties, F.col("matches"))
-    return link(roles, pick_offers(staging, linking)).select(
-        *HOLDER_COLUMNS, "role", "exposure_id", "incident_id", "policy_id"
-    )
+    return link(granted_roles(parties, F.col("matches")), pick_offers(staging, linking))

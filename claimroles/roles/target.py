@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimroles.roles.assembly import ASSIGNMENT_KEY
 from claimroles.roles.policies import OWN_CASE, Policy
 from claimroles.sources.publishing import KeyedTable
+from claimroles.sources.reading import CATALOG_PREFIX, read_declared
 from claimroles.sources.schemas import CONTACT_ROLES, STORED_ROLES
 
 
@@ -14,7 +15,13 @@ def role_table(spark: SparkSession, target: str, policy: Policy = OWN_CASE) -> K
 
 
 def read_roles(spark: SparkSession, target: str) -> DataFrame:
-    """The current rows of a loaded target; raises ``SchemaError`` if it is absent or different."""
+    """The current rows of a loaded target; raises ``SchemaError`` if it is absent or different.
+
+    Roles that were exported, or loaded by another system, can be read and audited too: ``target``
+    may also be plain Parquet or ``catalog:<table>``.
+    """
+    if target.startswith(CATALOG_PREFIX) or not role_table(spark, target).current().subfolders:
+        return read_declared(spark, "contact_roles", target, CONTACT_ROLES)
     table = role_table(spark, target)
     table.check()
     return table.read().select(*CONTACT_ROLES.names)

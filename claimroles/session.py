@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
@@ -23,6 +23,8 @@ DEFAULT_SETTINGS = {
 
 def get_session(app_name: str = "claimroles") -> SparkSession:
     """Return a session with ``DEFAULT_SETTINGS`` wherever the deployment sets nothing else."""
+    # A SparkConf sees what spark-submit was given only once the JVM is attached.
+    SparkContext._ensure_initialized()
     conf = SparkConf().setAppName(app_name)
     for key, value in DEFAULT_SETTINGS.items():
         conf.setIfMissing(key, value)

@@ -18,7 +18,8 @@ from pyspark.sql.types import BooleanType, LongType, StructType
 
 from claimroles.errors import ConcurrentWriteError, SchemaError, SettingError
 from claimroles.sources.files import Folder
-from claimroles.sources.schemas import check_schema, schema_of
+from claimroles.sources.reading import read_declared
+from claimroles.sources.schemas import schema_of
 
 DELETED = "_deleted"
 _VERSION = "_version"
@@ -113,8 +114,8 @@ class KeyedTable:
         version = self.current()
         if not version.subfolders:
             raise SchemaError(f"no table has been published at {self.location}")
-        found = self.spark.read.parquet(self._publication.folder / version.subfolders[0]).schema
-        check_schema(self.location, found, self.schema)
+        full_copy = self._publication.folder / version.subfolders[0]
+        read_declared(self.spark, self.location, full_copy, self.schema)
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of a version, by default the latest; none if the table was never written."""
@@ -162,8 +163,7 @@ class KeyedTable:
         if run is not None and version.run == run:
             return version
         if version.subfolders:
-            keys = rows.select(self.key.alias("_key"))
-            stored = self.read(version).join(keys, self.key == F.col("_key"), "left_semi")
+            stored = self._match_keys(self.read(version), rows, "left_semi")
             rows = combine(rows.unionByName(stored))
         return self.upsert(rows, version, run)
 
@@ -184,11 +184,16 @@ class KeyedTable:
     def _overlay(self, rows: DataFrame, change_sets: Sequence[str]) -> DataFrame:
         bookkeeping = schema_of(**{DELETED: BooleanType(), _VERSION: LongType()})
         reader = self.spark.read.schema(StructType([*self.schema, *bookkeeping]))
-        changes = reader.parquet(*change_sets).withColumn("_key", self.key)
-        untouched = rows.join(changes.select("_key"), self.key == F.col("_key"), "left_anti")
+        changes = reader.parquet(*change_sets)
         latest = (
-            changes.groupBy("_key")
+            changes.groupBy(F.hash(self.key), self.key)
             .agg(F.max_by(F.struct(*self.schema.names, DELETED), _VERSION).alias("_row"))
             .select("_row.*")
         )
+        untouched = self._match_keys(rows, changes, "left_anti")
         return untouched.unionByName(latest.where(~F.col(DELETED)).drop(DELETED))
+
+    def _match_keys(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+        """Keys are unique, so none is hot. The hash only gives the join a number to sort by."""
+        keys = others.select(self.key.alias("_key"))
+        return rows.join(keys, [F.hash(self.key) == F.hash("_key"), self.key == F.col("_key")], how)

@@ -6,17 +6,15 @@ from functools import partial
 from itertools import chain
 from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimroles.errors import SchemaError
 from claimroles.operators.groups import stack
 from claimroles.operators.joins import HotKeys, find_hot_keys
 from claimroles.session import run_together
-from claimroles.sources.schemas import STAGING_SCHEMAS, TIMESTAMP, check_schema
+from claimroles.sources.reading import CATALOG_PREFIX, read_declared
+from claimroles.sources.schemas import STAGING_SCHEMAS, TIMESTAMP
 
-CATALOG_PREFIX = "catalog:"
 DATED_TABLES = ("contacts", "exposures_motor", "exposures_household")
 
 
@@ -109,29 +107,8 @@ def read_staging(spark: SparkSession, location: str) -> Staging:
     location = str(location)
 
     def open_table(name: str) -> DataFrame:
-        if location.startswith(CATALOG_PREFIX):
-            return _read_catalog_table(spark, name, location.removeprefix(CATALOG_PREFIX))
-        return read_parquet(spark, name, f"{location}/{name}.parquet")
+        in_catalog = location.startswith(CATALOG_PREFIX)
+        source = f"{location}.{name}" if in_catalog else f"{location}/{name}.parquet"
+        return read_declared(spark, name, source, STAGING_SCHEMAS[name])
 
     return Staging(spark, open_table)
-
-
-def read_parquet(spark: SparkSession, table: str, location: str) -> DataFrame:
-    """Read a staging table with its declared schema, after checking that the files have it.
-
-    Spark alone would fill a missing column with nulls.
-    """
-    try:
-        found = spark.read.parquet(location).schema
-    except AnalysisException as error:
-        raise SchemaError(f"table {table}: no Parquet data at {location}") from error
-    check_schema(table, found, STAGING_SCHEMAS[table])
-    return spark.read.schema(STAGING_SCHEMAS[table]).parquet(location)
-
-
-def _read_catalog_table(spark: SparkSession, table: str, database: str) -> DataFrame:
-    if not spark.catalog.tableExists(f"{database}.{table}"):
-        raise SchemaError(f"table {table}: not found in database {database}")
-    rows = spark.table(f"{database}.{table}")
-    check_schema(table, rows.schema, STAGING_SCHEMAS[table])
-    return rows.to(STAGING_SCHEMAS[table])

@@ -6,16 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from claimroles.sources.files import Folder
+from claimroles.sources.reading import read_declared
 from claimroles.sources.schemas import STAGING_SCHEMAS
-from claimroles.sources.staging import read_parquet
 
 
 def read_arrivals(
     spark: SparkSession, table: str, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that land in a folder, as a stream of one staging table's rows."""
+    """The Parquet files that land in a folder, as a stream of one staging table's rows.
+
+    What has already landed is checked against the declared schema.
+    """
     if any(not name.startswith((".", "_")) for name in Folder(spark, folder).names()):
-        read_parquet(spark, table, folder)
+        read_declared(spark, table, folder, STAGING_SCHEMAS[table])
     reader = spark.readStream.schema(STAGING_SCHEMAS[table])
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

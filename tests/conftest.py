@@ -46,7 +46,7 @@ def sample(spark, data_dir, tmp_path_factory) -> Loaded:
 @pytest.fixture(scope="session")
 def messy(spark, tmp_path_factory) -> Loaded:
     """An extract full of nulls, repeats and collisions, and the roles it would load."""
-    folder = messy_extract(seed=1).write(tmp_path_factory.mktemp("messy"))
+    folder = messy_extract().write(tmp_path_factory.mktemp("messy"))
     return Loaded.of(spark, folder, tmp_path_factory.mktemp("messy_roles"))
 
 

@@ -159,14 +159,15 @@ def worked_example() -> Extract:
     )
 
 
-def messy_extract(seed: int) -> Extract:
+def messy_extract(seed: int = 3) -> Extract:
     """Random rows over very few values, corrupted on purpose so that every oddity meets another.
 
     Keys repeat and collide across claims and products, codes vary in spelling, IDs can be empty
-    or non-ASCII, and every column that may be null sometimes is.
+    or non-ASCII, and every column that may be null sometimes is. The default seed gives every
+    report some rows.
     """
     rng = random.Random(seed)
-    extract = Extract()
+    extract = with_usual_rules()
 
     def maybe(value, absent=0.06):
         return None if rng.random() < absent else value
@@ -229,7 +230,7 @@ def messy_extract(seed: int) -> Extract:
         if rng.random() < 0.95:
             own_type = one_of(44, 55, 60, 999)
             extract.add("headers", header_id=header, case_id=case(), header_type_code=own_type)
-    for _ in range(600):
+    for _ in range(1200):
         root, person = rng.randrange(21), f"con{rng.randrange(25)}"
         product = product_of(root)
         add(

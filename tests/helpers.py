@@ -8,6 +8,7 @@ from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimroles.definitions import standalone_sql
 from claimroles.operators.joins import HOT_KEY_ROWS
@@ -18,7 +19,8 @@ from claimroles.sources.schemas import STAGING_SCHEMAS
 from claimroles.sources.staging import DATED_TABLES, read_staging
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
-AS_IF_LARGE = {**NO_BROADCAST, HOT_KEY_ROWS: "5"}
+AS_IF_LARGE = {**NO_BROADCAST, HOT_KEY_ROWS: "3"}
+FIXED_PARTITIONS = {**NO_BROADCAST, "spark.sql.adaptive.enabled": "false", HOT_KEY_ROWS: "1000"}
 
 
 class Stopped(Exception):
@@ -83,6 +85,12 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task of the last stage produces."""
+    per_task = Counter(row[0] for row in rows.select(F.spark_partition_id()).collect())
+    return max(per_task.values()) / per_task.total()
+
+
 def files_in(folder: Path | str) -> dict[Path, bytes]:
     """Every file under a folder with its content, to show that nothing changed."""
     return {path: path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}

@@ -38,7 +38,8 @@ def test_load_under_a_policy_then_export(spark, run, example, tmp_path):
 
     assert run(f"export {target} --save-to {tmp_path}/plain --save-as exported_roles")[0] == 0
     exported = bag(spark.read.parquet(f"{tmp_path}/plain"))
-    assert exported == bag(spark.table("exported_roles"))
+    assert exported == bag(read_roles(spark, f"{tmp_path}/plain"))
+    assert exported == bag(read_roles(spark, "catalog:exported_roles"))
     assert exported == defined_rows(example.folder, "load_claim_fallback")
 
 

@@ -5,15 +5,16 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from claimroles.errors import DuplicateKeysError
+from claimroles.errors import DuplicateKeysError, SchemaError
 from claimroles.plans.load import load_or_preview, load_roles
 from claimroles.queries import jobs
 from claimroles.roles.assembly import contact_roles
 from claimroles.roles.policies import NO_FALLBACK, POLICIES
 from claimroles.roles.target import read_roles
+from claimroles.sources.publishing import Publication
 from claimroles.sources.staging import read_staging
 from tests.extracts import messy_extract, with_usual_rules, worked_example
-from tests.helpers import AS_IF_LARGE, bag, defined_rows, files_in, settings
+from tests.helpers import AS_IF_LARGE, Stopped, bag, defined_rows, files_in, settings, stop
 
 DEFINITION_OF = {
     "own_case": "load_contact_roles",
@@ -90,7 +91,7 @@ def test_a_messy_extract_loads_as_defined(spark, messy, policy):
 
 
 def test_input_order_and_repeated_rows_change_nothing(spark, messy, tmp_path):
-    extract = messy_extract(seed=1)
+    extract = messy_extract()
     for table, rows in extract.rows.items():
         rows *= 1 if table == "headers" else 3
         random.Random(table).shuffle(rows)
@@ -204,6 +205,15 @@ def test_a_rerun_replaces_and_a_failed_run_changes_nothing(spark, example, tmp_p
     assert load_roles(staging, target).count() == len(OWN_CASE_LINKS)
 
 
+def test_a_stopped_first_load_leaves_nothing_to_read(spark, example, tmp_path, monkeypatch):
+    monkeypatch.setattr(Publication, "publish", stop)
+    with pytest.raises(Stopped):
+        load_roles(read_staging(spark, example.folder), str(tmp_path))
+
+    with pytest.raises(SchemaError, match="no data found"):
+        read_roles(spark, str(tmp_path))
+
+
 def test_duplicate_case_keys_stop_only_the_own_case_load(spark, tmp_path):
     extract = worked_example().exposure("tp23", 23, incident="inj_tp23")
     extract.claim(30, "motor").exposure("ad11b", 11, "ad ")

@@ -12,16 +12,23 @@ from claimroles.operators.joins import (
     HOT_KEY_ROWS,
     HotKeys,
     find_hot_keys,
+    left_join_with_repeats,
     lookup_join,
     spread_join,
     thin_out_copies,
 )
 from claimroles.operators.lists import LIST_PAGE_ROWS, summarise_with_lists
 from claimroles.sources.scratch import Scratch
-from tests.helpers import NO_BROADCAST, bag, physical_plan, settings
+from tests.helpers import (
+    FIXED_PARTITIONS,
+    NO_BROADCAST,
+    bag,
+    largest_task_share,
+    physical_plan,
+    settings,
+)
 
 ROWS = 60_000
-FIXED_PARTITIONS = {**NO_BROADCAST, "spark.sql.adaptive.enabled": "false"}
 
 
 @pytest.fixture
@@ -47,16 +54,22 @@ def test_spread_join_gives_the_rows_of_a_plain_join(skewed, lookup, how, hot):
 
 
 def test_hot_and_null_keys_are_dealt_over_all_tasks(spark, skewed, lookup):
-    def largest_share(joined):
-        per_task = Counter(row[0] for row in joined.select(F.spark_partition_id()).collect())
-        return max(per_task.values()) / per_task.total()
-
-    with settings(spark, {**FIXED_PARTITIONS, HOT_KEY_ROWS: "1000"}):
+    with settings(spark, FIXED_PARTITIONS):
         hot = find_hot_keys(skewed, "key")
 
         assert hot.values == (7,)
-        assert largest_share(skewed.join(lookup, "key", "left")) > 0.5
-        assert largest_share(spread_join(skewed, lookup, "key", "left", hot)) < 0.2
+        assert largest_task_share(skewed.join(lookup, "key", "left")) > 0.5
+        assert largest_task_share(spread_join(skewed, lookup, "key", "left", hot)) < 0.2
+
+
+def test_a_key_that_crowds_the_right_side_is_dealt_out_too(spark, skewed, lookup):
+    with settings(spark, FIXED_PARTITIONS):
+        plain = lookup.join(skewed, "key", "left")
+        spread = left_join_with_repeats(lookup, skewed, "key")
+
+        assert bag(spread) == bag(plain)
+        assert largest_task_share(plain) > 0.9
+        assert largest_task_share(spread) < 0.3
 
 
 def test_adaptive_execution_can_split_an_unforeseen_hot_key(spark, skewed, lookup):

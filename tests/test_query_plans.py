@@ -7,10 +7,17 @@ import pytest
 
 from claimroles.cli import REPORTS
 from claimroles.queries import steps
-from claimroles.roles.assembly import contact_roles
+from claimroles.roles.assembly import all_roles, contact_roles, role_lookups
+from claimroles.roles.policies import OWN_CASE
 from claimroles.sources.scratch import Scratch
 from claimroles.sources.staging import read_staging
-from tests.helpers import NO_BROADCAST, physical_plan, settings
+from tests.helpers import (
+    FIXED_PARTITIONS,
+    NO_BROADCAST,
+    largest_task_share,
+    physical_plan,
+    settings,
+)
 
 NEVER = ("CartesianProduct", "BroadcastNestedLoopJoin", "Window", "Python", "Pandas")
 FULL_DETAIL = {**NO_BROADCAST, "spark.sql.maxMetadataStringLength": "2000"}
@@ -47,6 +54,24 @@ def test_the_load_reads_its_largest_tables_once_and_broadcasts_only_rules(spark,
     assert plan.count("BroadcastExchange") == len(scans_of("role_rules", plan)) == 2
 
 
+@pytest.mark.parametrize("loss_party", ["insured", "third_party"])
+def test_a_claimant_on_very_many_losses_does_not_fill_one_task(spark, example, loss_party):
+    losses = spark.range(40_000).selectExpr(
+        "string(id) AS exposure_id",
+        "'clm10' AS claim_id",
+        "14L AS case_id",
+        f"'{loss_party}' AS loss_party",
+    )
+    staging = read_staging(spark, example.folder)
+    staging = staging.replace(exposures_motor=losses.to(staging.exposures_motor.schema))
+
+    with settings(spark, FIXED_PARTITIONS):
+        roles = all_roles(staging.contacts, role_lookups(staging, OWN_CASE))
+
+        assert roles.where("role = 'claimant' AND product = 'motor'").count() == losses.count()
+        assert largest_task_share(roles) < 0.3
+
+
 def test_the_policyholder_filter_reaches_the_scan(spark, example):
     with settings(spark, FULL_DETAIL):
         plan = physical_plan(steps.mandatory_policyholder_roles(spark, example.folder))

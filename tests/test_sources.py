@@ -29,7 +29,7 @@ def test_a_faulty_table_is_refused_with_every_fault_named(spark, tmp_path):
         "table headers: column header_id is string, expected bigint; "
         "column header_type_code is missing"
     )
-    with pytest.raises(SchemaError, match="table claims: no Parquet data"):
+    with pytest.raises(SchemaError, match="table claims: no data found"):
         staging.open("claims")
 
 
@@ -53,7 +53,7 @@ def test_tables_can_come_from_a_catalog(spark, example):
     staging = read_staging(spark, "catalog:legacy")
 
     assert bag(staging.claims) == bag(claims)
-    with pytest.raises(SchemaError, match="table contacts: not found"):
+    with pytest.raises(SchemaError, match="table contacts: no data found"):
         staging.open("contacts")
 
 

@@ -58,7 +58,7 @@ def run_with_a_stop(monkeypatch):
 
 
 def test_streamed_contacts_give_the_full_load(spark, messy, tmp_path, run_with_a_stop):
-    contacts = arrive(spark, tmp_path, "contacts", *thirds(messy_extract(1).rows["contacts"]))
+    contacts = arrive(spark, tmp_path, "contacts", *thirds(messy_extract().rows["contacts"]))
     staging, target = read_staging(spark, messy.folder), str(tmp_path / "roles")
 
     run_with_a_stop(lambda: maintain_contact_roles(contacts, staging, target), publications=2)
@@ -81,7 +81,7 @@ def test_a_stream_carries_on_from_a_full_load(spark, example, tmp_path):
 
 
 def test_streamed_exposures_give_the_batch_picks(spark, messy, tmp_path, run_with_a_stop):
-    rows = messy_extract(1).rows["exposures_motor"]
+    rows = messy_extract().rows["exposures_motor"]
     exposures = arrive(spark, tmp_path, "exposures_motor", *thirds(rows))
     target = f"{tmp_path}/links"
 
@@ -107,7 +107,7 @@ def test_a_late_row_promotes_an_exposure_that_lost_earlier(spark, tmp_path):
 
 
 def test_daily_counts_count_every_row_once_on_its_own_day(spark, messy, tmp_path, run_with_a_stop):
-    rows = messy_extract(1).rows
+    rows = messy_extract().rows
     rows["exposures_motor"].append({"exposure_id": "late", "created_at": datetime(2001, 1, 1, 23)})
     motor, household = (
         arrive(spark, tmp_path, table, *thirds(rows[table]))
