@@ -14,11 +14,12 @@ from claimroles.roles.contacts import (
     thinned_contacts,
     with_own_case,
 )
-from claimroles.roles.linking import Offers, granted_roles, hot_loss_anchors, link, loss_offers
-from claimroles.roles.mandatory import mandatory_grants, referenced_losses, scoped_losses
+from claimroles.roles.linking import Offers, granted_roles, link
+from claimroles.roles.mandatory import claimant_offers, mandatory_grants
 from claimroles.roles.policies import OWN_CASE, Policy
 from claimroles.roles.rule_roles import pick_offers, rule_grants
 from claimroles.roles.rules import with_rules
+from claimroles.session import run_together
 from claimroles.sources.schemas import CONTACT_ROLES, STORED_ROLES
 from claimroles.sources.staging import Staging
 
@@ -65,21 +66,27 @@ def stored_roles(staging: Staging, policy: Policy) -> DataFrame:
 
 
 def role_lookups(staging: Staging, policy: Policy) -> RoleLookups:
-    """Prepare the side of the load that does not depend on the contacts."""
+    """Prepare the side of the load that does not depend on the contacts.
+
+    The parts are planned side by side, since each may open tables and sample them for hot keys.
+    """
     linkings = (policy.motor, policy.household)
-    picks, losses = pick_offers(staging, *linkings), scoped_losses(staging, policy)
-    claimable = loss_offers(referenced_losses(*losses, staging, distinct=True))
-    offers = replace(
-        picks,
-        anchored=stack([picks.anchored, claimable]),
-        hot_losses=hot_loss_anchors(stack(losses)),
+    claims, rules, picks, losses = run_together(
+        staging.spark,
+        [
+            lambda: claims_with_risks(staging, distinct=True),
+            lambda: rule_grants(staging.role_rules, *linkings),
+            lambda: pick_offers(staging, *linkings),
+            lambda: claimant_offers(staging, policy),
+        ],
     )
+    anchored = stack([picks.anchored, losses.anchored])
     return RoleLookups(
-        claims=claims_with_risks(staging, distinct=True),
+        claims=claims,
         claim_contacts=staging.claim_contacts.distinct(),
         headers=staging.headers,
-        rules=rule_grants(staging.role_rules, *linkings),
-        offers=offers,
+        rules=rules,
+        offers=replace(picks, anchored=anchored, hot_losses=losses.hot_losses),
     )
 
 

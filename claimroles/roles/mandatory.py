@@ -19,10 +19,19 @@ from claimroles.functions.classify import (
     is_third_party,
 )
 from claimroles.functions.codes import is_code
-from claimroles.operators.groups import distinct_if
+from claimroles.operators.groups import distinct_if, stack
 from claimroles.operators.joins import spread_join
 from claimroles.roles.contacts import claim_parties, with_own_case
-from claimroles.roles.linking import HOLDER_COLUMNS, Pick, Scope, grant, granted_roles
+from claimroles.roles.linking import (
+    HOLDER_COLUMNS,
+    Offers,
+    Pick,
+    Scope,
+    grant,
+    granted_roles,
+    hot_loss_anchors,
+    loss_offers,
+)
 from claimroles.roles.policies import OWN_CASE, Policy
 from claimroles.sources.staging import Staging
 
@@ -41,35 +50,15 @@ def mandatory_grants() -> Column:
     )
 
 
-def scoped_losses(staging: Staging, policy: Policy) -> tuple[DataFrame, DataFrame]:
-    """The motor and the household exposures, each with the ``scope`` that finds its claimants."""
-
-    def scoped(exposures: DataFrame, product: Product, on_own_case: Column | bool) -> DataFrame:
-        scope = F.when(is_code("loss_party", FIRST_PARTY_LOSS), Scope.CLAIM_LOSSES).when(
-            is_code("loss_party", THIRD_PARTY_LOSS) & on_own_case, Scope.CASE_LOSSES
-        )
-        return exposures.withColumns({"product": F.lit(product.name), "scope": scope})
-
-    by_prefix = is_household_third_party_exposure() if policy.tells_household_cases_apart else True
-    return (
-        scoped(staging.exposures_motor, MOTOR, True).select(*_LOSS, "claim_ref"),
-        scoped(staging.exposures_household, HOUSEHOLD, by_prefix).select(*_LOSS),
+def claimant_offers(staging: Staging, policy: Policy) -> Offers:
+    """The distinct losses, on offer to the claimant grants."""
+    losses = _scoped_losses(staging, policy)
+    return Offers(
+        loss_offers(_referenced_losses(*losses, staging, distinct=True)),
+        hot_losses=hot_loss_anchors(stack(losses)),
     )
 
 
-def referenced_losses(
-    motor: DataFrame, household: DataFrame, staging: Staging, distinct: bool = False
-) -> DataFrame:
-    """The ``scoped_losses`` together, with the ``claim_ref`` that their claimants get.
-
-    Household exposures carry none, so one whose claim is unknown is left out.
-    """
-    references = distinct_if(distinct, staging.claims.select("claim_id", "claim_ref"))
-    hot = staging.hot_keys("exposures_household", "claim_id")
-    household = spread_join(household, references, "claim_id", hot=hot)
-    return distinct_if(distinct, motor.unionByName(household))
-
-
 def policyholder_roles(staging: Staging) -> DataFrame:
     """The insured and reporter roles of every distinct policyholder."""
     holders = claim_parties(staging).where(is_policyholder()).select(*HOLDER_COLUMNS).distinct()
@@ -103,8 +92,37 @@ def _claimant(scope: Scope) -> Column:
 
 
 def _claimants(parties: DataFrame, scope: Scope, staging: Staging, policy: Policy) -> DataFrame:
-    losses = referenced_losses(*scoped_losses(staging, policy), staging)
+    losses = _referenced_losses(*_scoped_losses(staging, policy), staging)
     pairs = spread_join(losses.where(F.col("scope") == scope), parties, [scope.owner, "product"])
     return pairs.select(
         "product", "claim_id", *_PARTY, "claim_ref", F.lit(CLAIMANT).alias("role"), "exposure_id"
     )
+
+
+def _scoped_losses(staging: Staging, policy: Policy) -> tuple[DataFrame, DataFrame]:
+    """The motor and the household exposures, each with the ``scope`` that finds its claimants."""
+
+    def scoped(exposures: DataFrame, product: Product, on_own_case: Column | bool) -> DataFrame:
+        scope = F.when(is_code("loss_party", FIRST_PARTY_LOSS), Scope.CLAIM_LOSSES).when(
+            is_code("loss_party", THIRD_PARTY_LOSS) & on_own_case, Scope.CASE_LOSSES
+        )
+        return exposures.withColumns({"product": F.lit(product.name), "scope": scope})
+
+    by_prefix = is_household_third_party_exposure() if policy.tells_household_cases_apart else True
+    return (
+        scoped(staging.exposures_motor, MOTOR, True).select(*_LOSS, "claim_ref"),
+        scoped(staging.exposures_household, HOUSEHOLD, by_prefix).select(*_LOSS),
+    )
+
+
+def _referenced_losses(
+    motor: DataFrame, household: DataFrame, staging: Staging, distinct: bool = False
+) -> DataFrame:
+    """The ``_scoped_losses`` together, with the ``claim_ref`` that their claimants get.
+
+    Household exposures carry none, so one whose claim is unknown is left out.
+    """
+    references = distinct_if(distinct, staging.claims.select("claim_id", "claim_ref"))
+    hot = staging.hot_keys("exposures_household", "claim_id")
+    household = spread_join(household, references, "claim_id", hot=hot)
+    return distinct_if(distinct, motor.unionByName(household))

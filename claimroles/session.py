@@ -15,6 +15,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording each expression's Python call site doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load alone generates more classes than the default cache holds, and a stream reuses them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Above 2,000 shuffle partitions Spark averages block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
