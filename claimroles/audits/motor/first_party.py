@@ -116,7 +116,8 @@ def ambiguous_list(expected: DataFrame, staging: Staging, kind: str = OWN_DAMAGE
         .groupBy(*_CLAIM, "kind")
         .agg(F.count("*").alias("role_count"), sorted_list("role").alias("roles"))
     )
-    candidates = _of_kind(profile(staging.exposures_motor), kind).where(F.col("exposures") > 1)
+    exposures = _of_kind(_first_party(staging.exposures_motor), kind).where(F.isnotnull("claim_id"))
+    candidates = profile(exposures).where(F.col("exposures") > 1)
     return spread_join(affected, candidates, _CLAIM_AND_KIND).select(
         *_CLAIM, "kind", "exposures", "lowest_exposure_id", "role_count", "roles", "evidence"
     )

@@ -13,11 +13,12 @@ def incident_reference_counts(staging: Staging, exposure_table: str, by: str) ->
 
     A reference counts once per incident row that it finds, which exposes repeated incidents.
     """
-    references = staging.table(exposure_table).where(F.isnotnull("incident_id"))
+    exposures = staging.table(exposure_table).select("exposure_id", by, "incident_id")
+    references = exposures.where(F.isnotnull("incident_id"))
     copies = staging.incidents.groupBy("incident_id").agg(F.count("*").alias("copies"))
     hot = staging.hot_keys(exposure_table, "incident_id")
     return (
-        spread_join(references.select(by, "incident_id"), copies, "incident_id", "left", hot)
+        spread_join(references, copies, "incident_id", "left", hot)
         .groupBy(by)
         .agg(
             F.sum(F.coalesce("copies", F.lit(1))).alias("with_incident"),

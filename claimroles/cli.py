@@ -10,12 +10,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimroles.errors import MigrationError, SettingError
+from claimroles.errors import MigrationError, SchemaError, SettingError
 from claimroles.plans.delta import load_as_of, merge_delta
 from claimroles.plans.household_audit import HouseholdParameters, run_household_audit
 from claimroles.plans.load import load_roles
 from claimroles.plans.migration import BLOCKING_CHECK, run_migration
 from claimroles.plans.motor_audit import MotorParameters, run_motor_audit
+from claimroles.plans.packs import current_pack
 from claimroles.queries import checks, household, motor, steps
 from claimroles.roles.policies import OWN_CASE, POLICIES
 from claimroles.roles.target import read_roles, role_table
@@ -155,6 +156,14 @@ def export(spark: SparkSession, args: Namespace) -> None:
         _deliver(table.read(), args)
 
 
+def export_report(spark: SparkSession, args: Namespace) -> None:
+    """Print one report of a saved pack, or save it for an analyst, for example as CSV."""
+    pack = current_pack(spark, args.output)
+    if pack is None:
+        raise SchemaError(f"no reports have been published at {args.output}")
+    _deliver(pack.report(args.name), args)
+
+
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Fold the target's pending changes into one plain Parquet folder."""
     table = TABLES[args.table](spark, args.target)
@@ -203,6 +212,7 @@ def build_parser() -> ArgumentParser:
         "name", choices=sorted(REPORTS), metavar="NAME", help="one of: %(choices)s"
     )
     command(export, ["target"], "table", *_RESULT_OPTIONS)
+    command(export_report, ["output"], *_RESULT_OPTIONS).add_argument("name", metavar="NAME")
     command(compact, ["target"], "table")
     command(status, ["target"])
     return parser

@@ -131,7 +131,7 @@ def left_join_with_repeats(
     """A left ``spread_join`` to a stored table in which one key may be on very many rows.
 
     Adaptive execution cannot split the right side of an outer join. But keys found to crowd it
-    are sure to match, so they can take an inner join, salted the other way round.
+    are sure to match, so they can take an inner join, salted from the other side.
     """
     crowded = find_hot_keys(right, key)
     if crowded is None:

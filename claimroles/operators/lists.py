@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimroles.operators.joins import spread_join
-from claimroles.operators.sizing import input_bytes
+from claimroles.operators.sizing import input_bytes, input_sizes
+from claimroles.sources.scratch import keep
 
 LIST_PAGE_ROWS = "spark.claimroles.listPageRows"
 DEFAULT_LIST_PAGE_ROWS = 5_000_000
@@ -34,7 +35,11 @@ def summarise_with_lists(
     list_columns = [column.alias(name) for name, column in lists.items()]
     total_columns = [column.alias(name) for name, column in totals.items()]
 
-    page_counts = _page_counts(rows, keys)
+    page_rows = int(rows.sparkSession.conf.get(LIST_PAGE_ROWS, str(DEFAULT_LIST_PAGE_ROWS)))
+    if _may_exceed(rows, page_rows) and len(input_sizes(rows)) > 1:
+        # Groups are counted before they are listed, and joins should not run twice for that.
+        rows = keep(rows)
+    page_counts = _page_counts(rows, keys, page_rows)
     if page_counts is None:
         return rows.groupBy(*keys).agg(*total_columns, *list_columns)
 
@@ -45,10 +50,13 @@ def summarise_with_lists(
     return pages.select("_group.*", *totals, *lists)
 
 
-def _page_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+def _may_exceed(rows: DataFrame, page_rows: int) -> bool:
+    return input_bytes(rows) >= page_rows * _FEWEST_BYTES_PER_ROW
+
+
+def _page_counts(rows: DataFrame, keys: Sequence[str], page_rows: int) -> DataFrame | None:
     """The groups that need more than one page, or ``None`` if there are none."""
-    page_rows = int(rows.sparkSession.conf.get(LIST_PAGE_ROWS, str(DEFAULT_LIST_PAGE_ROWS)))
-    if input_bytes(rows) < page_rows * _FEWEST_BYTES_PER_ROW:
+    if not _may_exceed(rows, page_rows):
         return None
     page_counts = (
         rows.groupBy(*keys)
@@ -60,7 +68,7 @@ def _page_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
 
 
 def _deal_into_pages(grouped: DataFrame, page_counts: DataFrame) -> DataFrame:
-    """Give each row a ``_page`` by its content. Copies of a row go round the pages in turn."""
+    """Give each row a ``_page`` by its content. Copies of a row take the pages in turn."""
     columns = grouped.columns
     copies, turn, pages = F.col("_copies"), F.col("_turn"), F.coalesce("_pages", F.lit(1))
     distinct_rows = grouped.groupBy(*columns).agg(F.count("*").alias("_copies"))

@@ -1,9 +1,14 @@
-"""A size check that costs no Spark job."""
+"""Size checks that cost no Spark job. They read the statistics that ``explain("cost")`` prints."""
 
 from pyspark.sql import DataFrame
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """The stored size of the largest table behind a DataFrame; huge where it is unknown."""
+def input_sizes(rows: DataFrame) -> list[int]:
+    """The stored bytes of each table that a DataFrame reads; huge where that is unknown."""
     tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return max(int(tables.apply(i).stats().sizeInBytes()) for i in range(tables.size()))
+    return [int(tables.apply(index).stats().sizeInBytes()) for index in range(tables.size())]
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The largest of the ``input_sizes``."""
+    return max(input_sizes(rows))

@@ -2,7 +2,8 @@
 
 A role depends only on its claim contact's own contact rows, cases and claim. So the merge finds
 the claim contacts that a new row touches, works out their roles afresh, and writes only what
-differs from the target.
+differs from the target. Only added rows can be told by their date: after any other change to the
+extract, such as a corrected rule, load in full.
 """
 
 import logging

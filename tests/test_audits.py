@@ -1,5 +1,7 @@
 """What the SQL comparison cannot show: parameters, and faults that the load never makes."""
 
+from collections import defaultdict
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,10 +10,12 @@ from claimroles.audits.motor import first_party, vehicles
 from claimroles.audits.tracing import decode_roles, trace_roles
 from claimroles.domain import HOUSEHOLD, MOTOR
 from claimroles.errors import SettingError
+from claimroles.functions.evidence import EVIDENCE_SEPARATOR
+from claimroles.operators.lists import LIST_PAGE_ROWS
 from claimroles.queries import household, motor
 from claimroles.roles.target import read_roles
 from claimroles.sources.staging import read_staging
-from tests.helpers import bag, defined_rows
+from tests.helpers import bag, defined_rows, settings
 
 
 @pytest.fixture
@@ -154,6 +158,21 @@ def test_the_situation_list_can_show_roles_that_are_fine(spark, sample):
     assert {row.situation for row in listed.collect()} == {"P1", "P2", "P3", "OK"}
 
 
+@pytest.mark.parametrize(
+    "query", [motor.motor_case_profile, motor.motor_first_party_profile, household.hh_case_profile]
+)
+def test_paged_evidence_adds_up_to_the_whole_list(spark, messy, query):
+    with settings(spark, {LIST_PAGE_ROWS: "2"}):
+        pages = query(spark, messy.folder).collect()
+
+    entries = defaultdict(list)
+    for *totals, evidence in pages:
+        entries[tuple(totals)] += evidence.split(EVIDENCE_SEPARATOR)
+    whole = {(*totals, EVIDENCE_SEPARATOR.join(sorted(of))) for totals, of in entries.items()}
+    assert len(pages) > len(whole)
+    assert whole == set(defined_rows(messy.folder, query.__name__))
+
+
 def test_a_mistyped_parameter_is_an_error_not_an_empty_report(spark, example):
     with pytest.raises(SettingError, match="the kind must be one of AD, PA"):
         motor.motor_first_party_ambiguous_list(spark, example.folder, kind="TP")

@@ -70,6 +70,8 @@ def test_audit_with_parameters(run, example, tmp_path):
 
     status, printed = run(f"audit-household {places} --sample-rows 1 --show-ok")
     assert status == 0 and "hh_incident_sample" in printed
+    printed = run(f"export-report hh_incident_sample --output {tmp_path}")[1]
+    assert "mig:HH_dw21" in printed and "mig:HH_inj_tp23" not in printed
 
     status, printed = run(f"audit-motor {places} --problem P9")
     assert status == 1 and "the problem must be one of P1, P2, P3" in printed
