@@ -1,5 +1,7 @@
 """What would change if the roles were loaded under another linking policy."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from claimroles.roles.assembly import (
     roles_of_parties,
 )
 from claimroles.roles.policies import EARLIER_POLICIES, OWN_CASE, POLICIES, Policy
+from claimroles.session import run_together
 from claimroles.sources.scratch import keep
 from claimroles.sources.staging import Staging
 
@@ -49,7 +52,8 @@ def _assignments(staging: Staging) -> DataFrame:
     that treat motor alike.
     """
     staging.open(*LOAD_TABLES)
-    lookups = {policy: role_lookups(staging, policy) for policy in _BITS}
+    planned = run_together(staging.spark, [partial(role_lookups, staging, p) for p in _BITS])
+    lookups = dict(zip(_BITS, planned))
     parties = keep(place(staging.contacts, lookups[OWN_CASE]))
 
     parts = []

@@ -84,7 +84,7 @@ def mislinked_roles(
     )
     held = roles.where(is_code("role", *hire_roles)).select(*ROLE_DETAIL)
     for link in ("exposure_id", "incident_id"):
-        held = lacking_match(held, hire, ["case_id", link])
+        held = lacking_match(held, hire, ["case_id", link], hot_cases(staging))
     held = spread_join(held, candidates, "case_id", hot=hot_cases(staging))
     return with_claim_of_contact(held, staging).select(*CLAIM_KEYS, *ROLE_DETAIL, "evidence")
 

@@ -154,6 +154,7 @@ def link_proof(roles: DataFrame, staging: Staging) -> DataFrame:
         exposures.where(is_on_vehicle_incident()),
         ["case_id", "incident_id"],
         "is_right",
+        hot_cases(staging),
     )
     return judged.groupBy("role").agg(
         F.count_if(F.isnull("incident_id") & F.col("case_has_one")).alias("missing_incident"),

@@ -57,14 +57,7 @@ def merge_delta(
 
     with Scratch(staging.spark) as scratch:
         touched = scratch.keep(_touched_claim_contacts(staging, since))
-        contacts = scratch.keep(
-            having_match(
-                staging.contacts.drop("link_id", "created_at"),
-                touched,
-                "contact_id",
-                staging.hot_keys("contacts", "contact_id"),
-            )
-        )
+        contacts = scratch.keep(_contacts_of(touched, staging))
         lookups = lookups_for(contacts, role_lookups(staging, policy), scratch)
         fresh = all_roles(contacts, replace(lookups, claim_contacts=touched))
         held = having_match(table.read(version), touched, "claim_contact_id")
@@ -93,7 +86,7 @@ def _touched_claim_contacts(staging: Staging, since: datetime) -> DataFrame:
     contacts = stack([staging.contacts.where(is_new), on_changed_case])
     placed = spread_join(
         contacts.select("contact_id", "root_case_id"),
-        staging.claims.select("root_case_id", "claim_id").distinct(),
+        _claim_roots(staging),
         "root_case_id",
         hot=hot_roots(staging),
     )
@@ -113,6 +106,17 @@ def _touched_claim_contacts(staging: Staging, since: datetime) -> DataFrame:
     return having_match(claim_contacts, touched, "claim_contact_id").distinct()
 
 
+def _contacts_of(claim_contacts: DataFrame, staging: Staging) -> DataFrame:
+    """The contact rows, old and new, that may be placed on these claim contacts."""
+    rooted = spread_join(claim_contacts, _claim_roots(staging), "claim_id", hot=hot_claims(staging))
+    contacts = staging.contacts.drop("link_id", "created_at")
+    return having_match(contacts, rooted, ["contact_id", "root_case_id"])
+
+
+def _claim_roots(staging: Staging) -> DataFrame:
+    return staging.claims.select("claim_id", "root_case_id").distinct()
+
+
 def _visible_changes(changes: DataFrame) -> DataFrame:
     """The changes to the target's published columns, leaving out those to its bookkeeping."""
     old, new = (F.struct(*(f"{side}.{c}" for c in CONTACT_ROLES.names)) for side in ("old", "new"))

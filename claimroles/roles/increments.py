@@ -10,7 +10,7 @@ from claimroles.roles.assembly import RoleLookups
 from claimroles.roles.linking import offers_to
 from claimroles.sources.scratch import Scratch
 
-_SMALL_SHARE = 0.05
+SMALL_SHARE = 0.05
 
 
 def kept_lookups(lookups: RoleLookups, scratch: Scratch) -> RoleLookups:
@@ -26,7 +26,7 @@ def kept_lookups(lookups: RoleLookups, scratch: Scratch) -> RoleLookups:
 
 def lookups_for(contacts: DataFrame, lookups: RoleLookups, scratch: Scratch) -> RoleLookups:
     """``narrowed_lookups`` if the contacts are few enough for that to pay, else all of them."""
-    if input_bytes(contacts) > _SMALL_SHARE * input_bytes(lookups.claim_contacts):
+    if input_bytes(contacts) > SMALL_SHARE * input_bytes(lookups.claim_contacts):
         return lookups
     return narrowed_lookups(contacts, lookups, scratch)
 
@@ -39,10 +39,11 @@ def narrowed_lookups(contacts: DataFrame, lookups: RoleLookups, scratch: Scratch
     """
     claims = scratch.keep(having_match(lookups.claims, contacts, "root_case_id"))
     headers = scratch.keep(having_match(lookups.headers, contacts, "header_id"))
+    of_contacts = having_match(lookups.claim_contacts, contacts, "contact_id")
     return replace(
         lookups,
         claims=claims,
-        claim_contacts=having_match(lookups.claim_contacts, contacts, "contact_id"),
+        claim_contacts=having_match(of_contacts, claims, "claim_id"),
         headers=headers,
         offers=offers_to(lookups.offers, cases=headers, claims=claims),
     )

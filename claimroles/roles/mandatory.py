@@ -20,7 +20,7 @@ from claimroles.functions.classify import (
 )
 from claimroles.functions.codes import is_code
 from claimroles.operators.groups import distinct_if, stack
-from claimroles.operators.joins import spread_join
+from claimroles.operators.joins import find_hot_keys, spread_join
 from claimroles.roles.contacts import claim_parties, with_own_case
 from claimroles.roles.linking import (
     HOLDER_COLUMNS,
@@ -92,8 +92,10 @@ def _claimant(scope: Scope) -> Column:
 
 
 def _claimants(parties: DataFrame, scope: Scope, staging: Staging, policy: Policy) -> DataFrame:
-    losses = _referenced_losses(*_scoped_losses(staging, policy), staging)
-    pairs = spread_join(losses.where(F.col("scope") == scope), parties, [scope.owner, "product"])
+    in_scope = [rows.where(F.col("scope") == scope) for rows in _scoped_losses(staging, policy)]
+    hot = find_hot_keys(stack(in_scope), scope.owner)
+    losses = _referenced_losses(*in_scope, staging)
+    pairs = spread_join(losses, parties, [scope.owner, "product"], hot=hot)
     return pairs.select(
         "product", "claim_id", *_PARTY, "claim_ref", F.lit(CLAIMANT).alias("role"), "exposure_id"
     )

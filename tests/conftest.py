@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from claimroles.roles import increments
 from claimroles.session import DEFAULT_SETTINGS
 from tests.extracts import messy_extract, worked_example
 from tests.helpers import Loaded
@@ -30,6 +31,12 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(params=[0, float("inf")], ids=["whole lookups", "narrowed lookups"])
+def with_and_without_narrowing(request, monkeypatch):
+    """Treat every increment of contacts as large, and then as small."""
+    monkeypatch.setattr(increments, "SMALL_SHARE", request.param)
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the sample extracts sf0.001, sf0.01 and sf0.1."""

@@ -47,6 +47,7 @@ def test_on_a_realistic_extract(spark, sample, tmp_path):
     ("policy", "definition"),
     [(OWN_CASE, "load_contact_roles"), (CLAIM_FALLBACK, "load_claim_fallback")],
 )
+@pytest.mark.usefixtures("with_and_without_narrowing")
 def test_on_a_messy_extract(spark, messy, tmp_path, policy, definition):
     staging, target = read_staging(spark, messy.folder), str(tmp_path)
     load_as_of(staging, target, DEFAULT_CUT_OFF, policy)

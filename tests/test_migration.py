@@ -11,6 +11,7 @@ from claimroles.plans.motor_audit import MotorParameters, run_motor_audit
 from claimroles.plans.packs import Report, current_pack, save_pack
 from claimroles.roles.target import read_roles, role_table
 from claimroles.sources.staging import read_staging
+from tests.extracts import worked_example
 from tests.helpers import Stopped, bag, defined_rows, files_in, stop
 
 INTERNAL = {"motor_lost_case_funnel", "motor_orphan_incident_summary", "motor_case_incident_check"}
@@ -70,6 +71,19 @@ def test_a_stopped_run_resumes_where_it_was(spark, sample, tmp_path, monkeypatch
     assert_reports_as_defined(spark, sample.folder, output)
 
 
+def test_a_restart_on_a_changed_extract_loads_again(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(migration, "run_motor_audit", stop)
+
+    def roles_after_a_stopped_run(extract):
+        staging = read_staging(spark, extract.write(tmp_path / "extract"))
+        with pytest.raises(Stopped):
+            run_migration(staging, f"{tmp_path}/roles", f"{tmp_path}/reports")
+        return read_roles(spark, f"{tmp_path}/roles").count()
+
+    assert roles_after_a_stopped_run(worked_example()) == 19
+    assert roles_after_a_stopped_run(worked_example().contact(250, 131, case=23)) == 20
+
+
 def test_a_blocked_run_audits_its_preview_and_loads_nothing(spark, messy, tmp_path):
     target, output = f"{tmp_path}/roles", f"{tmp_path}/reports"
 

@@ -66,6 +66,7 @@ def test_streamed_contacts_give_the_full_load(spark, messy, tmp_path, run_with_a
     assert bag(read_roles(spark, target)) == defined_rows(messy.folder, "load_contact_roles")
 
 
+@pytest.mark.usefixtures("with_and_without_narrowing")
 def test_a_stream_carries_on_from_a_full_load(spark, example, tmp_path):
     staging, target = read_staging(spark, example.folder), str(tmp_path / "roles")
     loaded = bag(load_roles(staging, target))
