@@ -7,8 +7,10 @@ from claimroles.domain import PRODUCTS
 from claimroles.functions.codes import canonical
 from claimroles.operators.groups import stack
 from claimroles.operators.joins import flag_match, spread_join
+from claimroles.operators.skew import count_copies, thin_out_copies
 from claimroles.roles.contacts import (
     CLAIM_KEY,
+    CONTACT_KEY,
     TYPE_CODES,
     claims_with_risks,
     hot_claims,
@@ -31,8 +33,10 @@ def contact_reconciliation(staging: Staging) -> DataFrame:
         "contact_id",
         *TYPE_CODES,
     )
+    contacts = count_copies(contacts, CONTACT_KEY, "contact_rows")
+    pairs = staging.claim_contacts.select("contact_id", "claim_id").dropna()
     attachments = spread_join(
-        staging.claim_contacts.select("contact_id", "claim_id"),
+        thin_out_copies(pairs, pairs.columns),
         product_claims(staging).distinct(),
         "claim_id",
         hot=hot_claims(staging),
@@ -43,7 +47,7 @@ def contact_reconciliation(staging: Staging) -> DataFrame:
     groups = (
         flag_match(contacts, attachments, ["contact_id", *CLAIM_KEY], "attached")
         .groupBy(*alike)
-        .agg(F.count("*").alias("contact_rows"))
+        .agg(F.sum("contact_rows").alias("contact_rows"))
     )
     risks = claims_with_risks(staging, distinct=True).drop("claim_id").distinct()
     by_risk = spread_join(groups, risks.withColumn("has_claim", F.lit(True)), CLAIM_KEY, "left")

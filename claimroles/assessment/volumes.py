@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from claimroles.functions.ids import product_of_role_id
 from claimroles.operators.joins import lookup_join
-from claimroles.roles.contacts import of_product, with_own_case
+from claimroles.operators.skew import count_copies
+from claimroles.roles.contacts import CONTACT_KEY, of_product, with_own_case
 from claimroles.roles.rules import RULE_KEY
 from claimroles.sources.staging import Staging
 
@@ -36,10 +37,10 @@ def role_volumes(staging: Staging) -> DataFrame:
         F.when(F.isnotnull("contact_id"), F.xxhash64("contact_id")).alias("contact_id"),
     )
     sketches = (
-        with_own_case(contacts, staging.headers)
+        with_own_case(count_copies(contacts, CONTACT_KEY, "contact_rows"), staging.headers)
         .groupBy(*RULE_KEY)
         .agg(
-            F.count("*").alias("contact_rows"),
+            F.sum("contact_rows").alias("contact_rows"),
             *(F.hll_sketch_agg(of, _SKETCH_BITS).alias(name) for name, of in _ESTIMATED.items()),
         )
     )

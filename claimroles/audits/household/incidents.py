@@ -11,12 +11,12 @@ from claimroles.audits.tracing import CLAIM_KEYS, ROLE_DETAIL, with_claim_of_con
 from claimroles.domain import HOUSEHOLD_INCIDENT_PREFIX
 from claimroles.functions.ids import id_shape
 from claimroles.operators.joins import (
-    HotKeys,
     flag_match,
     lacking_match,
     left_join_with_repeats,
     spread_join,
 )
+from claimroles.operators.skew import HotKeys
 from claimroles.sources.staging import Staging
 
 SAMPLE_ROWS = 20

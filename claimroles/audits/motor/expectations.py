@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 
 from claimroles.domain import MOTOR
 from claimroles.operators.joins import having_match, lookup_join, spread_join
-from claimroles.roles.contacts import TYPE_CODES, hot_roots, of_product
+from claimroles.operators.skew import thin_out_copies
+from claimroles.roles.contacts import CONTACT_KEY, TYPE_CODES, hot_roots, of_product
 from claimroles.sources.staging import Staging
 
 
@@ -25,6 +26,11 @@ def contacts_under_rules(staging: Staging, rules: DataFrame) -> DataFrame:
     return lookup_join(contacts, rules, TYPE_CODES)
 
 
+def thinned_contacts_under_rules(staging: Staging, rules: DataFrame) -> DataFrame:
+    """``contacts_under_rules`` for a report that ends by dropping repeated rows."""
+    return thin_out_copies(contacts_under_rules(staging, rules.distinct()), CONTACT_KEY)
+
+
 def on_motor_claims(contacts: DataFrame, staging: Staging) -> DataFrame:
     """The contacts attached to a motor claim, with that claim's ID and reference."""
     claims = of_product(staging.claims, MOTOR).select("root_case_id", "claim_id", "claim_ref")

@@ -7,7 +7,11 @@ links by case, so it can rightly leave a link blank that they count.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimroles.audits.motor.expectations import contacts_under_rules, motor_rules, on_motor_claims
+from claimroles.audits.motor.expectations import (
+    motor_rules,
+    on_motor_claims,
+    thinned_contacts_under_rules,
+)
 from claimroles.audits.tracing import CLAIM_KEYS
 from claimroles.domain import (
     MOTOR,
@@ -57,7 +61,7 @@ def expected_roles(staging: Staging) -> DataFrame:
     )
     rules = motor_rules(staging, wanted).select(*TYPE_CODES, "role", kind.alias("kind"))
     return (
-        on_motor_claims(contacts_under_rules(staging, rules.distinct()), staging)
+        on_motor_claims(thinned_contacts_under_rules(staging, rules), staging)
         .select(*_CLAIM, "header_id", "contact_id", "role", "kind")
         .distinct()
     )

@@ -3,7 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimroles.audits.motor.expectations import contacts_under_rules, motor_rules, on_motor_claims
+from claimroles.audits.motor.expectations import (
+    motor_rules,
+    on_motor_claims,
+    thinned_contacts_under_rules,
+)
 from claimroles.audits.motor.exposures import case_counts, case_profile, third_party_exposures
 from claimroles.audits.references import case_records_of_kind, on_case
 from claimroles.audits.tracing import CLAIM_KEYS
@@ -21,6 +25,7 @@ from claimroles.functions.evidence import sorted_list
 from claimroles.operators.groups import stack
 from claimroles.operators.joins import flag_match, having_match, lookup_join, spread_join
 from claimroles.operators.lists import summarise_with_lists
+from claimroles.operators.skew import thin_out_copies
 from claimroles.roles.contacts import TYPE_CODES, hot_cases, with_own_case
 from claimroles.sources.staging import Staging
 
@@ -98,7 +103,8 @@ def lost_case_funnel(gaps: DataFrame, staging: Staging) -> DataFrame:
     to flags, so those combinations are never spelled out.
     """
     lost = gaps.where(F.col("problem") == NO_EXPOSURE)
-    records = having_match(staging.case_records, lost, "case_id")
+    records = thin_out_copies(on_case(staging.case_records, None), ["case_id"])
+    records = having_match(records, lost, "case_id")
     motor_claims = staging.claims.where(is_code("ltrim(product)", MOTOR.name))
     hot_roots = staging.hot_keys("case_records", "root_case_id")
     known_types = (
@@ -164,7 +170,7 @@ def link_proof(roles: DataFrame, staging: Staging) -> DataFrame:
 
 def _vehicle_contacts(staging: Staging) -> DataFrame:
     rules = motor_rules(staging, is_yes("link_incident") & is_code("role", *MOTOR.vehicle_roles))
-    return contacts_under_rules(staging, rules.select(*TYPE_CODES, "role").distinct())
+    return thinned_contacts_under_rules(staging, rules.select(*TYPE_CODES, "role"))
 
 
 def _problem_cases(staging: Staging) -> DataFrame:

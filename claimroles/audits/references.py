@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from claimroles.functions.codes import is_code
 from claimroles.operators.joins import spread_join
+from claimroles.operators.skew import count_copies
 from claimroles.sources.staging import Staging
 
 
@@ -14,16 +15,16 @@ def incident_reference_counts(staging: Staging, exposure_table: str, by: str) ->
     A reference counts once per incident row that it finds, which exposes repeated incidents.
     """
     exposures = staging.table(exposure_table).select("exposure_id", by, "incident_id")
-    references = exposures.where(F.isnotnull("incident_id"))
+    references = count_copies(exposures.where(F.isnotnull("incident_id")), ["exposure_id"], "uses")
     copies = staging.incidents.groupBy("incident_id").agg(F.count("*").alias("copies"))
     hot = staging.hot_keys(exposure_table, "incident_id")
     return (
         spread_join(references, copies, "incident_id", "left", hot)
         .groupBy(by)
         .agg(
-            F.sum(F.coalesce("copies", F.lit(1))).alias("with_incident"),
-            F.count_if(F.isnull("copies")).alias("not_found"),
-            F.sum(F.coalesce("copies", F.lit(0))).alias("found"),
+            F.expr("sum(uses * ifnull(copies, 1)) AS with_incident"),
+            F.expr("sum(if(copies IS NULL, uses, 0)) AS not_found"),
+            F.expr("sum(uses * ifnull(copies, 0)) AS found"),
         )
     )
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from claimroles.domain import PRODUCTS, Product
 from claimroles.functions.ids import header_of_role_id, product_of_role_id
-from claimroles.operators.joins import HotKeys, spread_join
+from claimroles.operators.joins import spread_join
+from claimroles.operators.skew import HotKeys
 from claimroles.roles.assembly import ASSIGNMENT
 from claimroles.roles.contacts import hot_claims
 from claimroles.sources.staging import Staging

@@ -15,86 +15,19 @@ output exactly. That reads every column of the left side: select what you need b
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimroles.operators.sizing import input_bytes
-
-HOT_KEY_ROWS = "spark.claimroles.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 100_000
+from claimroles.operators.skew import HotKeys, find_hot_keys
 
 _BROADCAST_INPUT_BYTES = 4 * 1024 * 1024
-_SAMPLED_ROWS_PER_HOT_KEY = 100
-_MOST_SALTED_KEYS = 256
-_BYTES_PER_ROW = 100
-_SLICES_PER_PARTITION = 4
 _SPREAD = "_spread"
 
 Keys = str | Sequence[str]
 
 
-@dataclass(frozen=True)
-class HotKeys:
-    """Values of a column whose rows are to be dealt into ``slices`` salts each."""
-
-    column: str
-    values: tuple[str | int, ...]
-    slices: int
-
-    def own_slice(self) -> Column:
-        """The slice that a row's content deals it to; 0 unless its key is hot."""
-        return F.pmod(F.expr("hash(*)"), self._slices_of_row())
-
-    def every_slice(self) -> Column:
-        """A generator that copies a row to all the slices of its key."""
-        return F.explode(F.sequence(F.lit(0), self._slices_of_row() - 1))
-
-    def is_hot(self) -> Column:
-        """Whether a row has one of the values; never null."""
-        return F.isnotnull(self.column) & F.col(self.column).isin(*self.values)
-
-    def _slices_of_row(self) -> Column:
-        return F.when(self.is_hot(), self.slices).otherwise(1)
-
-
-def find_hot_keys(rows: DataFrame, column: str) -> HotKeys | None:
-    """Sample a column for values on more than ``spark.claimroles.hotKeyRows`` rows.
-
-    The answer only steers rows to tasks and never changes a result. A table that one task
-    could take whole is not sampled, and a value that is missed is left to adaptive execution.
-    """
-    conf = rows.sparkSession.conf
-    hot_rows = int(conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
-    if input_bytes(rows) < hot_rows * _BYTES_PER_ROW:
-        return None
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
-    heaviest = (
-        rows.select(column)
-        .sample(fraction=fraction, seed=0)
-        .groupBy(column)
-        .count()
-        .where(F.col(column).isNotNull() & (F.col("count") > hot_rows * fraction))
-        .orderBy(F.desc("count"))
-        .take(_MOST_SALTED_KEYS)
-    )
-    if not heaviest:
-        return None
-    slices = _SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions"))
-    return HotKeys(column, tuple(row[column] for row in heaviest), slices)
-
-
-def thin_out_copies(rows: DataFrame, *telling: str) -> DataFrame:
-    """Drop repeated rows if a sample of the ``telling`` columns suggests very many of one.
-
-    Copies of a row get the same salt, so only this spares a task from them. It costs a shuffle,
-    which ordinary repeats are not worth; use it where repeats do not change the result.
-    """
-    digests = rows.selectExpr(f"xxhash64({', '.join(telling)}) AS digest")
-    return rows if find_hot_keys(digests, "digest") is None else rows.distinct()
-
-
 def spread_join(
     left: DataFrame, right: DataFrame, on: Keys, how: str = "inner", hot: HotKeys | None = None
 ) -> DataFrame:

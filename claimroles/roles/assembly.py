@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimroles.functions.ids import mint_role_id
 from claimroles.operators.groups import lowest_per_key, stack
-from claimroles.operators.joins import find_hot_keys
+from claimroles.operators.skew import find_hot_keys
 from claimroles.roles.contacts import (
     attach_to_claims,
     claims_with_risks,

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from claimroles.domain import PRODUCTS, Product
 from claimroles.functions.codes import canonical, is_code
 from claimroles.operators.groups import distinct_if
-from claimroles.operators.joins import HotKeys, lookup_join, spread_join, thin_out_copies
+from claimroles.operators.joins import lookup_join, spread_join
+from claimroles.operators.skew import HotKeys, thin_out_copies
 from claimroles.sources.staging import Staging
 
 CLAIM_KEY = ("root_case_id", "product")
+CONTACT_KEY = ("root_case_id", "contact_id")
 TYPE_CODES = ("header_type_code", "link_type_code")
 
 
@@ -33,8 +35,7 @@ def product_contacts(contacts: DataFrame, *products: Product) -> DataFrame:
 
 def thinned_contacts(contacts: DataFrame) -> DataFrame:
     """The ``product_contacts`` that can be placed, for a step that ignores repeated rows."""
-    placing = ["root_case_id", "contact_id"]
-    return thin_out_copies(product_contacts(contacts).dropna(subset=placing), *placing)
+    return thin_out_copies(product_contacts(contacts).dropna(subset=CONTACT_KEY), CONTACT_KEY)
 
 
 def product_claims(staging: Staging, *products: Product) -> DataFrame:
@@ -44,8 +45,10 @@ def product_claims(staging: Staging, *products: Product) -> DataFrame:
 
 def claims_with_risks(staging: Staging, *products: Product, distinct: bool = False) -> DataFrame:
     """``product_claims`` with one row per selected risk and its ``coverable_type``, if any."""
-    units = distinct_if(distinct, staging.risk_units)
-    risks = spread_join(staging.selected_risks, units, ["policy_key", "risk_id"], "left")
+    selected, units = staging.selected_risks, staging.risk_units
+    if distinct:
+        selected, units = thin_out_copies(selected, selected.columns), units.distinct()
+    risks = spread_join(selected, units, ["policy_key", "risk_id"], "left")
     risks = distinct_if(distinct, risks.select("root_case_id", "coverable_type"))
     claims = distinct_if(distinct, product_claims(staging, *products))
     return spread_join(claims, risks, "root_case_id", "left")

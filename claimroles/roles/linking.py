@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimroles.operators.groups import stack
-from claimroles.operators.joins import HotKeys, find_hot_keys, having_match, spread_join
+from claimroles.operators.joins import having_match, spread_join
+from claimroles.operators.skew import HotKeys, find_hot_keys
 
 HOLDER_COLUMNS = ("product", "claim_id", "claim_contact_id", "header_id", "claim_ref")
 

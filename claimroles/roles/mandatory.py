@@ -20,7 +20,8 @@ from claimroles.functions.classify import (
 )
 from claimroles.functions.codes import is_code
 from claimroles.operators.groups import distinct_if, stack
-from claimroles.operators.joins import find_hot_keys, spread_join
+from claimroles.operators.joins import spread_join
+from claimroles.operators.skew import find_hot_keys, thin_out_copies
 from claimroles.roles.contacts import claim_parties, with_own_case
 from claimroles.roles.linking import (
     HOLDER_COLUMNS,
@@ -124,7 +125,9 @@ def _referenced_losses(
 
     Household exposures carry none, so one whose claim is unknown is left out.
     """
-    references = distinct_if(distinct, staging.claims.select("claim_id", "claim_ref"))
+    references = staging.claims.select("claim_id", "claim_ref")
+    if distinct:
+        household, references = thin_out_copies(household, ["exposure_id"]), references.distinct()
     hot = staging.hot_keys("exposures_household", "claim_id")
     household = spread_join(household, references, "claim_id", hot=hot)
     return distinct_if(distinct, motor.unionByName(household))

@@ -25,6 +25,7 @@ from claimroles.functions.classify import (
 from claimroles.functions.codes import is_code
 from claimroles.operators.groups import lowest
 from claimroles.operators.joins import flag_match
+from claimroles.operators.skew import count_copies
 from claimroles.sources.staging import Staging
 
 CANDIDATE_KEY = ("case_id", "incident_id")
@@ -117,7 +118,7 @@ def household_third_party_links(staging: Staging) -> DataFrame:
         _household_candidates(exposures, staging)
         .groupBy("case_id")
         .agg(
-            F.count("*").alias("exposure_rows"),
+            F.sum("exposure_rows").alias("exposure_rows"),
             picked["exposure_id"].alias("exposure_id"),
             picked["incident_id"].alias("incident_id"),
             *_household_vehicle_picks(),
@@ -144,8 +145,10 @@ def _household_candidates(exposures: DataFrame, staging: Staging) -> DataFrame:
     vehicle_incidents = staging.incidents.where(
         F.col("incident_id").startswith(HOUSEHOLD_INCIDENT_PREFIX) & has_vehicle_subtype()
     )
+    on_case = exposures.where(F.isnotnull("case_id"))
+    candidates = on_case.select("case_id", "exposure_id", "incident_id")
     return flag_match(
-        exposures.where(F.isnotnull("case_id")).select("case_id", "exposure_id", "incident_id"),
+        count_copies(candidates, ["exposure_id"], "exposure_rows"),
         vehicle_incidents,
         "incident_id",
         "is_vehicle",

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimroles.operators.groups import stack
-from claimroles.operators.joins import HotKeys, find_hot_keys
+from claimroles.operators.skew import HotKeys, find_hot_keys
 from claimroles.session import run_together
 from claimroles.sources.reading import CATALOG_PREFIX, read_declared
 from claimroles.sources.schemas import STAGING_SCHEMAS, TIMESTAMP

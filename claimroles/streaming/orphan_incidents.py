@@ -7,7 +7,8 @@ from pyspark.sql.types import DateType
 
 from claimroles.domain import HOUSEHOLD, MOTOR
 from claimroles.operators.groups import stack
-from claimroles.operators.joins import find_hot_keys, spread_join
+from claimroles.operators.joins import spread_join
+from claimroles.operators.skew import find_hot_keys
 from claimroles.sources.publishing import KeyedTable
 from claimroles.sources.schemas import BIGINT, TEXT, schema_of
 from claimroles.sources.scratch import Scratch, keep

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimroles.definitions import standalone_sql
-from claimroles.operators.joins import HOT_KEY_ROWS
+from claimroles.operators.skew import HOT_KEY_ROWS
 from claimroles.roles.assembly import stored_roles
 from claimroles.roles.policies import OWN_CASE
 from claimroles.roles.target import role_table

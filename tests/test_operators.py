@@ -8,16 +8,15 @@ from pyspark.sql import functions as F
 
 from claimroles.functions.evidence import sorted_list
 from claimroles.operators.components import connected_components
-from claimroles.operators.joins import (
+from claimroles.operators.joins import left_join_with_repeats, lookup_join, spread_join
+from claimroles.operators.lists import LIST_PAGE_ROWS, summarise_with_lists
+from claimroles.operators.skew import (
     HOT_KEY_ROWS,
     HotKeys,
+    count_copies,
     find_hot_keys,
-    left_join_with_repeats,
-    lookup_join,
-    spread_join,
     thin_out_copies,
 )
-from claimroles.operators.lists import LIST_PAGE_ROWS, summarise_with_lists
 from claimroles.sources.scratch import Scratch
 from tests.helpers import (
     FIXED_PARTITIONS,
@@ -91,8 +90,16 @@ def test_adaptive_execution_can_split_an_unforeseen_hot_key(spark, skewed, looku
 
 def test_copies_are_dropped_only_when_there_are_very_many(spark, skewed, lookup):
     with settings(spark, {HOT_KEY_ROWS: "100"}):
-        assert thin_out_copies(skewed.select("key"), "key").count() == ROWS // 3 + 1
-        assert thin_out_copies(lookup.select("key"), "key").count() == lookup.count()
+        assert thin_out_copies(skewed.select("key"), ["key"]).count() == ROWS // 3 + 1
+        assert thin_out_copies(lookup.select("key"), ["key"]).count() == lookup.count()
+
+
+def test_counted_copies_add_up_to_the_rows(spark, skewed, lookup):
+    with settings(spark, {HOT_KEY_ROWS: "100"}):
+        for keys in (skewed.select("key"), lookup.select("key")):
+            counted = count_copies(keys, ["key"], "copies")
+
+            assert bag(counted.groupBy("key").sum("copies")) == bag(keys.groupBy("key").count())
 
 
 def test_keys_of_different_types_are_refused(skewed):
