@@ -1,7 +1,7 @@
 """Which motor contacts the rules expect to hold a role.
 
-Unlike the load, the audits ignore a rule's coverable type: they ask what could be linked, so
-they must not inherit a mistake in the risk tables.
+Unlike the load, the audits ignore a rule's coverable type: they ask what a contact of that type
+could need under any kind of risk.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -27,8 +27,9 @@ def contacts_under_rules(staging: Staging, rules: DataFrame) -> DataFrame:
 
 
 def thinned_contacts_under_rules(staging: Staging, rules: DataFrame) -> DataFrame:
-    """``contacts_under_rules`` for a report that ends by dropping repeated rows."""
-    return thin_out_copies(contacts_under_rules(staging, rules.distinct()), CONTACT_KEY)
+    """The ``contacts_under_rules`` that can be placed, for a report that ignores repeated rows."""
+    contacts = contacts_under_rules(staging, rules.distinct()).dropna(subset=CONTACT_KEY)
+    return thin_out_copies(contacts, CONTACT_KEY)
 
 
 def on_motor_claims(contacts: DataFrame, staging: Staging) -> DataFrame:
