@@ -1,15 +1,18 @@
 """Connected components by randomised contraction (Boegeholz, Brand and Todor, ICDE 2020).
 
-In each step every node joins whichever of itself and its neighbours has the lowest hash. The
-graph shrinks by a constant factor in expectation, whatever its shape, so even a long chain
-takes a logarithmic number of steps, and finished components cost nothing further. A step is an
-aggregate and two lookups: no task ever holds a hub's neighbours or a whole component.
+In each step every node joins whichever of itself and its neighbours draws lowest. With hashes as
+draws the graph shrinks by a constant factor in expectation, whatever its shape, so even a long
+chain takes a logarithmic number of steps. Every other step draws the IDs themselves, which
+finishes a star around its lowest node at once. Finished components cost nothing further.
+
+A step is an aggregate, which shrinks before its shuffle, and two lookups in which hubs are
+salted, so no task holds a hub's neighbours or a whole component.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimroles.operators.joins import spread_join
+from claimroles.operators.joins import salted_lookup
 from claimroles.sources.scratch import Scratch
 
 
@@ -20,19 +23,25 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     edge to another one. Edges with a null end link nothing.
     """
     edges = scratch.keep(_simple(edges))
-    merges = [_choose_leaders(edges, step=0)]
+    merges = [scratch.keep(_choose_leaders(edges, step=0))]
     while not (edges := scratch.keep(_contract(edges, merges[-1]))).isEmpty():
-        merges.append(_choose_leaders(edges, step=len(merges)))
+        merges.append(scratch.keep(_choose_leaders(edges, step=len(merges))))
 
     leaders = merges.pop()
     while merges:
-        leaders = _follow(merges.pop(), leaders)
-    leaders = scratch.keep(leaders)
+        leaders = scratch.keep(_follow(merges.pop(), leaders))
 
     components = leaders.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
-    return spread_join(leaders, components, "leader").select("node", "component", "size")
+    return salted_lookup(leaders, components, "leader").select("node", "component", "size")
+
+
+def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    """The edges that remain once both ends are replaced by their leaders."""
+    near = salted_lookup(edges, leaders.toDF("node", "near"), "node")
+    both = salted_lookup(near, leaders.toDF("neighbour", "far"), "neighbour", sampled=edges)
+    return _simple(both.select(F.col("near").alias("node"), F.col("far").alias("neighbour")))
 
 
 def _simple(edges: DataFrame) -> DataFrame:
@@ -48,28 +57,21 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, step: int) -> DataFrame:
-    ends = [
-        F.struct(F.xxhash64(F.lit(step), end).alias("draw"), F.col(end).alias("id"))
-        for end in ("node", "neighbour")
-    ]
-    offers = edges.select(
-        F.explode(F.array("node", "neighbour")).alias("member"), F.least(*ends).alias("offer")
-    )
-    return offers.groupBy(F.col("member").alias("node")).agg(F.min("offer")["id"].alias("leader"))
-
-
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    """The edges that remain once both ends are replaced by their leaders."""
-    for _ in range(2):
-        edges = spread_join(edges, leaders, "node").select(
-            F.col("neighbour").alias("node"), F.col("leader").alias("neighbour")
-        )
-    return _simple(edges)
+    members = F.explode(F.array("node", "neighbour")).alias("member")
+    if step % 2:
+        ends = [
+            F.struct(F.xxhash64(F.lit(step), end).alias("draw"), F.col(end).alias("id"))
+            for end in ("node", "neighbour")
+        ]
+        offer, leader = F.least(*ends), F.min("offer")["id"]
+    else:
+        offer, leader = F.least("node", "neighbour"), F.min("offer")
+    offers = edges.select(members, offer.alias("offer"))
+    return offers.groupBy(F.col("member").alias("node")).agg(leader.alias("leader"))
 
 
 def _follow(leaders: DataFrame, later_leaders: DataFrame) -> DataFrame:
     """Point each node at the leader that its own leader ended up with."""
-    onward = later_leaders.select(F.col("node").alias("leader"), F.col("leader").alias("final"))
-    return spread_join(leaders, onward, "leader", "left").select(
+    return salted_lookup(leaders, later_leaders.toDF("leader", "final"), "leader", "left").select(
         "node", F.coalesce("final", "leader").alias("leader")
     )

@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 from claimroles.operators.sizing import input_bytes
 from claimroles.operators.skew import HotKeys, find_hot_keys
 
-_BROADCAST_INPUT_BYTES = 4 * 1024 * 1024
+BROADCAST_BYTES = "spark.claimroles.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 4 * 1024 * 1024
+
 _SPREAD = "_spread"
 
 Keys = str | Sequence[str]
@@ -76,14 +78,42 @@ def left_join_with_repeats(
     )
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: Keys, how: str = "inner", hot: HotKeys | None = None
+) -> DataFrame:
     """Join to a filter or summary of one table that is expected to be small.
 
     It is broadcast if the table's files really are, and otherwise joined like any other.
     """
-    if input_bytes(lookup) <= _BROADCAST_INPUT_BYTES:
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), _as_list(on), how)
-    return spread_join(rows, lookup, on, how)
+    return spread_join(rows, lookup, on, how, hot)
+
+
+def salted_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    sampled: DataFrame | None = None,
+) -> DataFrame:
+    """A ``lookup_join`` that, unless it can broadcast, finds the hot keys itself.
+
+    It samples the rows, or in their place ``sampled``, a stored table that their keys come from.
+    """
+    hot = None if fits_broadcast(lookup) else find_hot_keys(sampled or rows, key)
+    return lookup_join(rows, lookup, key, how, hot)
+
+
+def fits_broadcast(lookup: DataFrame) -> bool:
+    """Whether a filter or summary of one stored table is small enough to send to every task."""
+    limit = lookup.sparkSession.conf.get(BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES))
+    return input_bytes(lookup) <= int(limit)
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Ask for a broadcast where the lookup ``fits_broadcast``; otherwise it will be shuffled."""
+    return F.broadcast(lookup) if fits_broadcast(lookup) else lookup
 
 
 def having_match(

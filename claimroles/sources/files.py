@@ -37,13 +37,18 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> bool:
         """Make a small file appear whole; return false if the name is already taken."""
-        draft, final = self._path_of(self / f".draft-{uuid4().hex}"), self._path_of(self / name)
-        stream = self._files.create(draft, False)
+        draft = self._path_of(self.write_bytes(f".draft-{uuid4().hex}", text.encode()))
+        final = self._path_of(self / name)
+        return not self._files.exists(final) and self._files.rename(draft, final)
+
+    def write_bytes(self, name: str, content: bytes) -> str:
+        """Write a small new file and return its location."""
+        stream = self._files.create(self._path_of(self / name), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
-        return not self._files.exists(final) and self._files.rename(draft, final)
+        return self / name
 
 
 class TemporaryFolder(Folder):
