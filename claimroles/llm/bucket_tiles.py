@@ -1,0 +1,156 @@
+"""Finding every link between different components inside MinHash buckets of any size.
+
+A bucket is dealt into blocks of bounded weight, and a *tile* is a pair of blocks. Only tiles with
+a member from outside the bucket's largest component are needed, so a huge family of near copies
+with a few strangers costs work in proportion to its size. Pairs exist only as cells of an array
+inside a task: what leaves a tile is its suspects, and then a forest of confirmed links.
+"""
+
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from claimroles.llm.odd_sketches import Similarity
+from claimroles.llm.workers import bounds_of
+from claimroles.operators.joins import salted_lookup, spread_join
+from claimroles.sources.scratch import Scratch
+
+BLOCK_MEMBERS = 256
+
+_SHINGLES_PER_MEMBER = 2048
+
+
+def links_across_components(
+    members: DataFrame,
+    sketches: DataFrame,
+    sets: DataFrame,
+    similarity: Similarity,
+    scratch: Scratch,
+) -> DataFrame:
+    """``(node, neighbour)`` edges that join all components with a link inside a shared bucket.
+
+    ``members`` is stored, with ``bucket``, ``node``, ``n_shingles`` and ``component``. Each node
+    has ``bands`` and ``parity`` in ``sketches``, and ``shingles`` in ``sets``.
+    """
+    dealt = _deal_to_tiles(members, scratch.keep(_layouts(members)))
+    sketched = spread_join(dealt, sketches.select("node", "bands", "parity"), "node")
+    suspects = _gather(sketched).mapInArrow(partial(_suspects, similarity), sketched.schema)
+    # Stored, so that the two Python steps never share a task and its memory.
+    suspects = scratch.keep(suspects)
+    label = members.schema["component"].dataType
+    edges = StructType().add("node", label).add("neighbour", label)
+    tiles = _gather(spread_join(suspects, sets, "node"))
+    return tiles.mapInArrow(partial(_confirmed_forest, similarity), edges)
+
+
+def _layouts(members: DataFrame) -> DataFrame:
+    """For buckets with several components: the largest, and how many blocks it and the rest get."""
+    weight = F.greatest("n_shingles", F.lit(_SHINGLES_PER_MEMBER))
+    parts = members.groupBy("bucket", "component").agg(F.sum(weight).alias("weight"))
+
+    def blocks(weight: Column) -> Column:
+        return F.ceil(weight / (BLOCK_MEMBERS * _SHINGLES_PER_MEMBER)).cast("int")
+
+    layouts = parts.groupBy("bucket").agg(
+        F.max(F.struct("weight", "component"))["component"].alias("largest"),
+        blocks(F.max("weight")).alias("inner_blocks"),
+        blocks(F.sum("weight") - F.max("weight")).alias("outer_blocks"),
+    )
+    return layouts.where(F.col("outer_blocks") > 0)
+
+
+def _deal_to_tiles(members: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Outer blocks come first and meet every block; inner ones meet only the outer ones."""
+    inner, outer, draw = F.col("inner_blocks"), F.col("outer_blocks"), F.hash("node")
+    is_inner = F.col("component") == F.col("largest")
+    block = F.when(is_inner, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
+    partners = F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)
+    return salted_lookup(members, layouts, "bucket").select(
+        "bucket", "node", "component", block.alias("block"), F.explode(partners).alias("partner")
+    )
+
+
+def _gather(dealt: DataFrame) -> DataFrame:
+    tiles = dealt.groupBy("bucket", F.least("block", "partner"), F.greatest("block", "partner"))
+    return tiles.agg(F.collect_list(F.struct(*dealt.columns)).alias("members")).select("members")
+
+
+class _Tiles:
+    """A batch of tiles, with each field of their members as one array."""
+
+    def __init__(self, batch: pa.RecordBatch, similarity: Similarity):
+        self.members = pa.RecordBatch.from_struct_array(batch["members"].flatten())
+        self.components = self.members["component"].dictionary_encode()
+        self._bounds = bounds_of(batch["members"].value_lengths().to_numpy())
+        self._most_odd_bits = similarity.most_odd_bits
+
+    def promising_pairs(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Per tile, the members of different components whose odd sketches are close.
+
+        A pair that shares several buckets counts only in the first, and so is confirmed once.
+        """
+        blocks, partners, buckets = (
+            self.members[name].to_numpy() for name in ("block", "partner", "bucket")
+        )
+        parity, bands = (
+            self.members[name].flatten().to_numpy().reshape(len(blocks), -1)
+            for name in ("parity", "bands")
+        )
+        labels = self.components.indices.to_numpy()
+        for start, end in zip(self._bounds, self._bounds[1:]):
+            side = blocks[start:end] - partners[start:end]
+            ones, others = start + np.flatnonzero(side <= 0), start + np.flatnonzero(side >= 0)
+            odd_bits = np.bitwise_count(parity[ones, None] ^ parity[others]).sum(axis=2)
+            apart = (np.not_equal if side[0] else np.less)(labels[ones, None], labels[others])
+            rows, columns = np.nonzero(apart & (odd_bits <= self._most_odd_bits))
+            if len(rows):
+                ones, others = ones[rows], others[columns]
+                first_shared = (bands[ones] == bands[others]).argmax(axis=1)
+                here = bands[ones, first_shared] == buckets[start]
+                yield ones[here], others[here]
+
+
+def _suspects(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The members of each tile that are in a promising pair there."""
+    for batch in batches:
+        tiles = _Tiles(batch, similarity)
+        suspected = np.zeros(len(tiles.members), bool)
+        for ones, others in tiles.promising_pairs():
+            suspected[ones] = suspected[others] = True
+        yield tiles.members.filter(suspected)
+
+
+def _confirmed_forest(
+    similarity: Similarity, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Compare the full sets of promising pairs, skipping those that a tile has already joined."""
+    for batch in batches:
+        tiles, edges = _Tiles(batch, similarity), []
+        sizes = tiles.members["shingles"].value_lengths().to_numpy().astype(np.int64)
+        sets = np.split(tiles.members["shingles"].flatten().to_numpy(), np.cumsum(sizes))
+        labels = tiles.components.indices.to_numpy().copy()
+        for ones, others in tiles.promising_pairs():
+            involved = np.union1d(ones, others)
+            leaders, firsts = np.unique(ones, return_index=True)
+            for one, group in zip(leaders, np.split(others, firsts[1:])):
+                group = group[labels[group] != labels[one]]
+                if len(group):
+                    shared = _overlaps(sets[one], [sets[other] for other in group])
+                    linked = group[similarity.links(shared, sizes[one], sizes[group])]
+                    joined = np.unique(labels[linked])
+                    edges += [(labels[one], label) for label in joined]
+                    labels[involved[np.isin(labels[involved], joined)]] = labels[one]
+        ends = np.array(edges, np.int64).reshape(-1, 2).T
+        yield pa.record_batch(list(map(tiles.components.dictionary.take, ends)), ["node", "neighbour"])
+
+
+def _overlaps(one: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+    """How many values each of the others shares with a sorted set; none of them is empty."""
+    values = np.concatenate(others)
+    found = one.take(np.searchsorted(one, values), mode="clip") == values
+    return np.add.reduceat(found, bounds_of(list(map(len, others)))[:-1], dtype=np.int64)
