@@ -101,7 +101,8 @@ class _Tiles:
             self.members[name].flatten().to_numpy().reshape(len(blocks), -1)
             for name in ("parity", "bands")
         )
-        labels = self.components.indices.to_numpy()
+        # Of a signed number, NumPy would count the bits of its absolute value.
+        parity, labels = parity.view(np.uint64), self.components.indices.to_numpy()
         for start, end in zip(self._bounds, self._bounds[1:]):
             side = blocks[start:end] - partners[start:end]
             ones, others = start + np.flatnonzero(side <= 0), start + np.flatnonzero(side >= 0)
