@@ -15,7 +15,10 @@ from claimroles.llm.workers import as_binaries, bounds_of, from_text, raw_bytes
 
 BUCKETS = 1 << 20
 
-_BYTE_BUCKETS = 0x100
+# The buckets below this one are the bytes, and those above it the hashed words.
+_DOUBLED_WORD = 0x100
+_STEM_CHARS = 5
+_SMOOTHING_WORDS, _SMOOTHING_BYTES = 50, 300
 _FEATURE = np.dtype([("bucket", "<i4"), ("value", "<f4")])
 _GRADING = "score double, expected_grade double, tail_probability double, kept boolean"
 
@@ -97,22 +100,34 @@ def _predict(
 
 
 def _hashed_features(texts: pa.Array) -> pa.Array:
-    """Square roots of the relative frequencies of bytes and of hashed words.
+    """For each text, its filled buckets and their values as one binary of ``_FEATURE`` records."""
+    data, bounds = raw_bytes(texts)
+    spellings = (data[start:end] for start, end in zip(bounds, bounds[1:]))
+    described = list(map(_describe, spellings, word_hashes(texts), word_hashes(texts, _STEM_CHARS)))
+    features = np.concatenate([np.empty(0, np.int64), *(some.view(np.int64) for some in described)])
+    return as_binaries(features, bounds_of(list(map(len, described))))
+
 
-    Both parts have unit length, so the score of a text does not grow with its size. Bytes let the
-    model judge spelling and decoration in words that it has never seen.
+def _describe(spelling: np.ndarray, words: np.ndarray, stems: np.ndarray) -> np.ndarray:
+    """Square roots of the relative frequencies of bytes, doubled words, words and word stems.
+
+    So a score does not grow with the size of the text, and bytes and stems let the model judge
+    words that it has never seen. The frequencies are smoothed, lest the few words of a very short
+    text weigh more than the many of a long one.
     """
-    data, bounds = raw_bytes(texts)
-    buckets, values = [np.empty(0, np.int64)], [np.empty(0)]
-    for hashes, start, end in zip(word_hashes(texts), bounds, bounds[1:]):
-        words, word_counts = np.unique(hashes % (BUCKETS - _BYTE_BUCKETS), return_counts=True)
-        byte_counts = np.bincount(data[start:end], minlength=1)
-        present = np.flatnonzero(byte_counts)
-        buckets.append(np.concatenate([present, words.astype(np.int64) + _BYTE_BUCKETS]))
-        values += [byte_counts[present] / (end - start), word_counts / len(hashes)]
-    features = np.empty(sum(map(len, buckets)), _FEATURE)
-    features["bucket"], features["value"] = np.concatenate(buckets), np.sqrt(np.concatenate(values))
-    return as_binaries(features.view(np.int64), bounds_of([len(some) for some in buckets[1:]]))
+    byte_counts = np.bincount(spelling, minlength=1)
+    present = np.flatnonzero(byte_counts)
+    hashed = np.concatenate([words, ~stems]) % (BUCKETS - _DOUBLED_WORD - 1) + _DOUBLED_WORD + 1
+    hashed[1 : len(words)][words[1:] == words[:-1]] = _DOUBLED_WORD
+    buckets, counts = np.unique(hashed.astype(np.int32), return_counts=True)
+    shares = [
+        byte_counts[present] / (len(spelling) + _SMOOTHING_BYTES),
+        counts / (len(words) + _SMOOTHING_WORDS),
+    ]
+    features = np.empty(len(present) + len(buckets), _FEATURE)
+    features["bucket"] = np.concatenate([present, buckets])
+    features["value"] = np.sqrt(np.concatenate(shares))
+    return features
 
 
 def _as_matrix(features: pa.Array) -> SparseRows:

@@ -8,15 +8,17 @@ import xxhash
 from claimroles.llm.workers import bounds_of
 
 
-def word_hashes(texts: pa.Array) -> list[np.ndarray]:
+def word_hashes(texts: pa.Array, stem_chars: int | None = None) -> list[np.ndarray]:
     """For each text, the 64-bit hashes of its words in order; the same in every process.
 
-    A word is a run of characters other than space, tab, and the ASCII line and page breaks.
+    A word is a run of characters other than space, tab, and the ASCII line and page breaks. With
+    ``stem_chars``, words that begin with the same so many characters hash alike.
     """
     split = pc.ascii_split_whitespace(texts)
     filled = pc.binary_length(split.flatten()).to_numpy() > 0
     words = split.flatten().filter(filled).dictionary_encode()
-    distinct = words.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    stems = pc.utf8_slice_codeunits(words.dictionary, 0, stem_chars) if stem_chars else words.dictionary
+    distinct = stems.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
     hashes, bounds = hashes[words.indices.to_numpy()], bounds_of(filled)[split.offsets.to_numpy()]
     return [hashes[start:end] for start, end in zip(bounds, bounds[1:])]
