@@ -1,8 +1,9 @@
-"""Decision lists learned by sequential covering, as in IREP* (Cohen, 1995).
+"""Decision lists learned by sequential covering, after RIPPER (Cohen, 1995).
 
 One rule at a time is grown on two thirds of the examples, by adding the threshold test of highest
 FOIL gain, and pruned on the other third. The examples that it covers are set aside, and learning
-goes on until a rule is no longer reliable. Rare outcomes get rules; the commonest is the default.
+goes on until a rule is no longer reliable. Each rule is then learned once more from what the others
+leave to it, which undoes greedy thresholds. Rare outcomes get rules; the commonest is the default.
 """
 
 import operator
@@ -93,27 +94,47 @@ def learn_decision_list(
     outcomes = np.asarray(outcomes)
     values, counts = np.unique(outcomes, return_counts=True)
     *rare, default = values[np.argsort(counts, kind="stable")].tolist()
+
+    def learn_rule(outcome: Outcome, others: Sequence[Rule]) -> Rule | None:
+        """A reliable rule for the examples that the other rules leave."""
+        left = ~_covered(others, examples)
+        some, wanted = examples[left], outcomes[left] == outcome
+        held_out = np.where(wanted, np.cumsum(wanted), np.cumsum(~wanted)) % 3 == 0
+        conditions = _grow(some[~held_out], wanted[~held_out], most_conditions)
+        if not conditions:
+            return None
+        rule = _prune(Rule(conditions, outcome), some[held_out], wanted[held_out])
+        covered = _covered([rule], some)
+        trials = (wanted[covered], wanted[covered & held_out])
+        precise = all(right.sum() >= least_precision * len(right) for right in trials)
+        return rule if precise and trials[0].sum() >= least_support else None
+
+    def cost(rules: Sequence[Rule]) -> int:
+        """Errors and conditions together, so a condition must spare errors to be worth it."""
+        decided = np.full(len(outcomes), default, outcomes.dtype)
+        for rule in reversed(rules):
+            decided[_covered([rule], examples)] = rule.outcome
+        return np.sum(decided != outcomes) + sum(len(rule.conditions) for rule in rules)
+
     rules = []
     for outcome in rare:
-        while len(rules) < most_rules and (wanted := outcomes == outcome).any():
-            held_out = np.where(wanted, np.cumsum(wanted), np.cumsum(~wanted)) % 3 == 0
-            conditions = _grow(examples[~held_out], wanted[~held_out], most_conditions)
-            if not conditions:
-                break
-            rule = _prune(Rule(conditions, outcome), examples[held_out], wanted[held_out])
-            covered = rule.holds(examples).to_numpy()
-            trials = (wanted[covered], wanted[covered & held_out])
-            precise = all(right.sum() >= least_precision * len(right) for right in trials)
-            if not precise or trials[0].sum() < least_support:
-                break
+        while len(rules) < most_rules and (rule := learn_rule(outcome, rules)):
             rules.append(rule)
-            examples, outcomes = examples[~covered], outcomes[~covered]
+    for rule in list(rules):
+        before, after = rules[: rules.index(rule)], rules[rules.index(rule) + 1 :]
+        anew = learn_rule(rule.outcome, before + after) or rule
+        rules = min([before + after, [*before, anew, *after], rules], key=cost)
     return DecisionList(tuple(rules), default)
 
 
+def _covered(rules: Sequence[Rule], examples: pd.DataFrame) -> np.ndarray:
+    by_none = np.zeros(len(examples), bool)
+    return np.any([by_none, *(rule.holds(examples) for rule in rules)], axis=0)
+
+
 def _grow(examples: pd.DataFrame, wanted: np.ndarray, most: int) -> tuple[Condition, ...]:
     conditions = []
-    while len(conditions) < most and not wanted.all():
+    while len(conditions) < most and 0 < wanted.sum() < len(wanted):
         offers = (
             _best_test(name, comparison, examples[name].to_numpy(), wanted)
             for name in examples.columns
