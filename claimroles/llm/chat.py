@@ -117,8 +117,8 @@ def audit_records(records: DataFrame) -> DataFrame:
         F.length(formatted).cast("bigint").alias("formatted_chars"),
         "attachment_tokens",
     )
-    newline = F.lit("\n")
-    lines = F.transform("turns", lambda turn: F.concat(turn["role"], newline, turn["text"], newline))
+    end = F.lit("\n")
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], end, turn["text"], end))
     return read.select(
         "conv_id",
         F.size("turns").cast("bigint").alias("n_turns"),

@@ -159,7 +159,7 @@ class Codec:
             best = (ranks << _POSITION_BITS | places[:-1]).min(axis=0, initial=no_merge)
             going = best < no_merge
             yield at[~going], ids.compress(~going, axis=1)
-            at, ids, ranks, best = (part.compress(going, axis=-1) for part in (at, ids, ranks, best))
+            at, ids, ranks, best = (part.compress(going, -1) for part in (at, ids, ranks, best))
 
             place, each = best & (_LONGEST_IN_STEP - 1), np.arange(len(at))
             ids = ids[1:] + (places[:-1] < place) * (ids[:-1] - ids[1:])

@@ -59,7 +59,8 @@ class PartVisitor:
     def visit_image(self, image: Column) -> Column:
         """A token for each patch; the model scales larger images down."""
         across, down = (F.ceil(image[side] / self.patch_pixels) for side in ("width", "height"))
-        return F.when((across > 0) & (down > 0), F.least(across * down, F.lit(self.most_image_tokens)))
+        patches = F.least(across * down, F.lit(self.most_image_tokens))
+        return F.when((across > 0) & (down > 0), patches)
 
     def visit_audio(self, audio: Column) -> Column:
         """A token for each frame that has begun."""

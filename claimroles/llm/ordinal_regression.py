@@ -47,7 +47,8 @@ def fit_cumulative_link(
     slots[columns] = np.arange(len(columns))
     used = np.flatnonzero(slots[features.columns] >= 0)
     slots = slots[features.columns[used]]
-    scaled = SparseRows(features.rows[used], slots, features.values[used] * scales[slots], len(levels))
+    values = features.values[used] * scales[slots]
+    scaled = SparseRows(features.rows[used], slots, values, len(levels))
     width, steps = len(columns), levels.max()
     means = scaled.column_sums(np.full(len(levels), 1 / len(levels)), width)
 

@@ -133,7 +133,8 @@ def _with_positions(rows: DataFrame, bits: int) -> DataFrame:
     else:
         rows = rows.withColumn("position", F.lit(0))
     so_far = Window.partitionBy(*cell).orderBy("draw").rowsBetween(Window.unboundedPreceding, 0)
-    return rows.withColumn("position", F.col("position") + F.sum("size").over(so_far) - rows["size"])
+    in_bucket = F.sum("size").over(so_far) - F.col("size")
+    return rows.withColumn("position", F.col("position") + in_bucket)
 
 
 def _encode(

@@ -35,7 +35,9 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicate_groups(docs, Similarity(shingle_words=2, percent=80))
 
 
-def url_verdicts(spark: SparkSession, folder: str, more_links: DataFrame | None = None) -> DataFrame:
+def url_verdicts(
+    spark: SparkSession, folder: str, more_links: DataFrame | None = None
+) -> DataFrame:
     """Whether each page is allowed, given the links in the pages and any ``more_links``."""
     pages = read_table(spark, folder, "pages")
     links = host_links(pages) if more_links is None else host_links(pages).unionByName(more_links)
@@ -79,7 +81,9 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def chat_records(spark: SparkSession, folder: str, more_turns: DataFrame | None = None) -> DataFrame:
+def chat_records(
+    spark: SparkSession, folder: str, more_turns: DataFrame | None = None
+) -> DataFrame:
     """What can be read back from each formatted conversation, with any ``more_turns``."""
     turns = read_table(spark, folder, "conversations").select("conv_id", "turn", "role", "text")
     turns = turns if more_turns is None else turns.unionByName(more_turns)

@@ -80,8 +80,8 @@ def find_secrets(
 
     Rows have ``doc_id``, ``text_hash``, ``kind``, ``start`` and ``end`` in code points and bytes
     (ends exclusive), ``value_hash``, its corpus-wide ``n_repositories`` and ``n_owners``, and a
-    ``verdict``: ``example`` if ``example_owners`` or more hold it, else ``weak`` if it is a stand-in
-    or too regular, else ``shared`` with several owners, else ``live``.
+    ``verdict``: ``example`` if ``example_owners`` or more hold it, else ``weak`` if it is a
+    stand-in or too regular, else ``shared`` with several owners, else ``live``.
 
     Each detector takes the leftmost matches that do not overlap, over the whole text. A null text
     has none, and a null repository or owner adds to no count. Rows with the same ID and text give
@@ -203,7 +203,10 @@ def _matches(text: Column, number: int, detector: Detector) -> Column:
 
 def _located(sightings: DataFrame) -> DataFrame:
     in_text = Window.partitionBy("doc_id", "text_hash", "detector").orderBy("index")
-    ends = {"end": F.sum("chars_passed").over(in_text), "byte_end": F.sum("bytes_passed").over(in_text)}
+    ends = {
+        "end": F.sum("chars_passed").over(in_text),
+        "byte_end": F.sum("bytes_passed").over(in_text),
+    }
     placed = sightings.drop("repository", "owner").distinct().withColumns(ends)
     return placed.where("long_enough").select(
         "doc_id",

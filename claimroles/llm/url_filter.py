@@ -60,7 +60,7 @@ def path_of(url: Column | str) -> Column:
 
 
 def host_links(pages: DataFrame) -> DataFrame:
-    """A ``(source, target)`` row for each page's ``url`` and each host that its ``html`` links to."""
+    """A ``(source, target)`` row for the host of each ``url`` and each one its ``html`` names."""
     targets = F.transform(F.regexp_extract_all("html", F.lit(_LINKED_HOST), 1), _lower)
     sources = pages.select(host_of("url").alias("source"), "html")
     return sources.select("source", F.explode(F.array_distinct(targets)).alias("target"))

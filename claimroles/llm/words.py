@@ -17,8 +17,10 @@ def word_hashes(texts: pa.Array, stem_chars: int | None = None) -> list[np.ndarr
     split = pc.ascii_split_whitespace(texts)
     filled = pc.binary_length(split.flatten()).to_numpy() > 0
     words = split.flatten().filter(filled).dictionary_encode()
-    stems = pc.utf8_slice_codeunits(words.dictionary, 0, stem_chars) if stem_chars else words.dictionary
-    distinct = stems.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    distinct = words.dictionary
+    if stem_chars is not None:
+        distinct = pc.utf8_slice_codeunits(distinct, 0, stem_chars)
+    distinct = distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
     hashes, bounds = hashes[words.indices.to_numpy()], bounds_of(filled)[split.offsets.to_numpy()]
     return [hashes[start:end] for start, end in zip(bounds, bounds[1:])]
