@@ -57,6 +57,13 @@ def is_supported(tokenizer: TokenizerFile) -> bool:
     )
 
 
+def highest_id(tokenizer: TokenizerFile) -> int:
+    """The highest token ID of a vocabulary that ``is_supported``, without building its tables."""
+    settings = json.loads(tokenizer.content)
+    added = [token["id"] for token in settings["added_tokens"]]
+    return max([*settings["model"]["vocab"].values(), *added])
+
+
 class Codec:
     """The tables of a vocabulary that ``is_supported``."""
 
@@ -86,8 +93,8 @@ class Codec:
 
         self._separator, spell = (b"", _spelt) if settings["decoder"] else (b" ", str.encode)
         spellings = {number: spell(token) for token, number in (ids | self._special).items()}
-        self.size = max(spellings) + 1
-        self._spellings = pa.array(map(spellings.get, range(self.size + 1)), pa.large_binary())
+        self._unknown = max(spellings) + 1
+        self._spellings = pa.array(map(spellings.get, range(self._unknown + 1)), pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The IDs of the texts end to end, and the bounds between the texts."""
@@ -104,7 +111,7 @@ class Codec:
 
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
         """The text of the IDs between each two bounds."""
-        tokens = self._spellings.take(np.minimum(ids, self.size))
+        tokens = self._spellings.take(np.minimum(ids, self._unknown))
         if tokens.null_count:
             known = np.flatnonzero(tokens.is_valid().to_numpy(zero_copy_only=False))
             tokens, bounds = tokens.drop_null(), np.searchsorted(known, bounds)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from claimroles.errors import SettingError
 from claimroles.llm.bpe import require_supported, with_doc_id
-from claimroles.llm.codec import TOKEN_ID, load_codec
+from claimroles.llm.codec import TOKEN_ID, highest_id, load_codec
 from claimroles.llm.columns import whole_text
 from claimroles.llm.round_robin import Schedule
 from claimroles.llm.tokenizer_files import TokenizerFile
@@ -62,7 +62,7 @@ def pack(
     ship_library(docs.sparkSession)
 
     # Two bytes for each ID, where they suffice, halve what is stored and shuffled.
-    stored_id = np.dtype("<u2") if max(load_codec(tokenizer).size, end_id) < 1 << 16 else TOKEN_ID
+    stored_id = np.dtype("<u2") if max(highest_id(tokenizer), end_id) < 1 << 16 else TOKEN_ID
     texts = docs.select("doc_id", F.col("source").cast("string"), whole_text().alias("text"))
     encoded = texts.mapInArrow(
         partial(_encode, tokenizer=tokenizer, end_id=end_id, stored_id=stored_id),
