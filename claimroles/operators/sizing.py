@@ -12,3 +12,8 @@ def input_sizes(rows: DataFrame) -> list[int]:
 def input_bytes(rows: DataFrame) -> int:
     """The largest of the ``input_sizes``."""
     return max(input_sizes(rows))
+
+
+def input_file_count(rows: DataFrame) -> int:
+    """The number of files that a DataFrame reads, without fetching their names."""
+    return len(rows._jdf.inputFiles())

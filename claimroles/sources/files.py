@@ -4,6 +4,7 @@ They go through Hadoop's file system client, so they reach the same stores with
 credentials as Spark's own reads and writes.
 """
 
+import os
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -21,6 +22,13 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.location}/{name}"
 
+    def __contains__(self, name: str) -> bool:
+        return self._files.exists(self._path_of(self / name))
+
+    def absolute_path(self) -> str:
+        """The path from the root of the file system, without scheme or host."""
+        return self._files.makeQualified(self._path).toUri().getPath()
+
     def names(self) -> list[str]:
         """The names of the files and folders directly inside."""
         if not self._files.exists(self._path):
@@ -36,10 +44,23 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> bool:
-        """Make a small file appear whole; return false if the name is already taken."""
-        draft = self._path_of(self.write_bytes(f".draft-{uuid4().hex}", text.encode()))
-        final = self._path_of(self / name)
-        return not self._files.exists(final) and self._files.rename(draft, final)
+        """Make a small file appear whole; return false if the name is already taken.
+
+        Of two writers at once exactly one succeeds, provided that the store can refuse a name in
+        one step: HDFS does when renaming, and a local disk when linking.
+        """
+        draft = f".draft-{uuid4().hex}"
+        draft_path = self._path_of(self.write_bytes(draft, text.encode()))
+        try:
+            if self._files.getUri().getScheme() != "file":
+                final_path = self._path_of(self / name)
+                return name not in self and self._files.rename(draft_path, final_path)
+            os.link(f"{self.absolute_path()}/{draft}", f"{self.absolute_path()}/{name}")
+            return True
+        except FileExistsError:
+            return False
+        finally:
+            self._files.delete(draft_path, False)
 
     def write_bytes(self, name: str, content: bytes) -> str:
         """Write a small new file and return its location."""
@@ -54,7 +75,7 @@ class Folder:
 class TemporaryFolder(Folder):
     """A new, uniquely named folder that goes when the application ends, or on ``remove``.
 
-    This is the only kind of path that the library ever deletes.
+    Apart from its own draft files, this is the only kind of path that the library ever deletes.
     """
 
     def __init__(self, spark: SparkSession, parent: str):

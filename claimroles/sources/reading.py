@@ -5,15 +5,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from claimroles.errors import SchemaError
+from claimroles.operators.sizing import input_file_count
+from claimroles.sources.footers import FileCheck
 from claimroles.sources.schemas import check_schema
 
 CATALOG_PREFIX = "catalog:"
 
 
-def read_declared(spark: SparkSession, table: str, source: str, schema: StructType) -> DataFrame:
+def read_declared(
+    spark: SparkSession, table: str, source: str, schema: StructType, every_file: bool = True
+) -> DataFrame:
     """The declared columns of a Parquet file or folder, or of the table ``catalog:<name>``.
 
-    They are checked first, because Spark alone would fill a missing Parquet column with nulls.
+    Every file is checked first, because Spark alone would fill a missing column with nulls.
+    Files that one job wrote together are alike, so for them ``every_file`` can be switched off.
     """
     in_catalog = source.startswith(CATALOG_PREFIX)
     read = spark.table if in_catalog else spark.read.parquet
@@ -21,5 +26,7 @@ def read_declared(spark: SparkSession, table: str, source: str, schema: StructTy
         found = read(source.removeprefix(CATALOG_PREFIX))
     except AnalysisException as error:
         raise SchemaError(f"table {table}: no data found at {source}") from error
+    if every_file and not in_catalog and input_file_count(found) > 1:
+        FileCheck(spark, table, source, schema).check()
     check_schema(table, found.schema, schema)
     return found.to(schema) if in_catalog else spark.read.schema(schema).parquet(source)

@@ -1,41 +1,82 @@
 """Reading arriving extract files as a stream, and running a batch function over it."""
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Sequence
+from urllib.parse import unquote, urlsplit
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from claimroles.sources.files import Folder
+from claimroles.sources.footers import FileCheck
 from claimroles.sources.reading import read_declared
 from claimroles.sources.schemas import STAGING_SCHEMAS
 
+SOURCE_FILE = "_source_file"
+
 
 def read_arrivals(
     spark: SparkSession, table: str, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that land in a folder, as a stream of one staging table's rows.
 
-    What has already landed is checked against the declared schema.
+    What has already landed is checked against the declared schema. The column ``SOURCE_FILE`` lets
+    ``start_upserts`` do the same for the files of each batch.
     """
     if any(not name.startswith((".", "_")) for name in Folder(spark, folder).names()):
         read_declared(spark, table, folder, STAGING_SCHEMAS[table])
     reader = spark.readStream.schema(STAGING_SCHEMAS[table])
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    file = F.col("_metadata.file_path").alias(SOURCE_FILE, metadata={"landing": [table, folder]})
+    return reader.parquet(folder).select("*", file)
 
 
 def start_upserts(
-    stream: DataFrame, upsert: Callable[[DataFrame, int], None], target: str, every: str | None
+    stream: DataFrame,
+    upsert: Callable[[DataFrame, int], None],
+    target: str,
+    every: str | None,
+    sources: Sequence[DataFrame] = (),
 ) -> StreamingQuery:
     """Call ``upsert`` with each batch and its number, at ``every`` interval or for the backlog.
 
-    The checkpoint lies inside the target, so the two cannot be moved or restored apart.
+    A file that departs from its schema stops the stream before its batch is used. If the stream
+    unites several ``read_arrivals``, name them as ``sources``. The checkpoint lies inside the
+    target, so the two cannot be moved or restored apart.
     """
+    from_files = [rows for rows in sources or [stream] if SOURCE_FILE in rows.columns]
+    landings = [rows.schema[SOURCE_FILE].metadata["landing"] for rows in from_files]
+
+    def check_and_upsert(batch: DataFrame, number: int) -> None:
+        if landings:
+            _check_batch(stream.sparkSession, batch, landings)
+        upsert(batch.drop(SOURCE_FILE), number)
+
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     return (
-        stream.writeStream.foreachBatch(upsert)
+        stream.writeStream.foreachBatch(check_and_upsert)
         .option("checkpointLocation", f"{target}/_checkpoint")
         .trigger(**trigger)
         .start()
     )
+
+
+def _check_batch(spark: SparkSession, batch: DataFrame, landings: Sequence[Sequence[str]]) -> None:
+    def check(uris: Sequence[str]) -> None:
+        for table, folder in landings:
+            inside = f"{Folder(spark, folder).absolute_path()}/"
+            files = [unquote(uri) for uri in uris if unquote(urlsplit(uri).path).startswith(inside)]
+            if files:
+                FileCheck(spark, table, folder, STAGING_SCHEMAS[table]).check(files)
+
+    try:
+        arrived = batch.select(SOURCE_FILE).dropna().distinct().collect()
+    except (Py4JJavaError, PySparkException) as error:
+        # Most wrong types already fail the read, which names the file but not the table.
+        check(re.findall(r"while reading file (\S+)\. ", str(error))[:1])
+        raise
+    check([uri for (uri,) in arrived])
