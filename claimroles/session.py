@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import SparkConf, SparkContext, inheritable_thread_target
@@ -36,12 +37,13 @@ def get_session(app_name: str = "claimroles") -> SparkSession:
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent jobs at once, so that small ones do not leave the cluster idle.
 
-    The jobs inherit the caller's job group and scheduler pool. A failure is raised once the
-    running jobs have ended; those not yet started are cancelled.
+    The jobs inherit the caller's job group, scheduler pool and context. A failure is raised once
+    the running jobs have ended; those not yet started are cancelled.
     """
     pool = ThreadPoolExecutor(CONCURRENT_JOBS)
     try:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        inheriting = map(inheritable_thread_target(spark), jobs)
+        futures = [pool.submit(copy_context().run, job) for job in inheriting]
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)

@@ -1,6 +1,9 @@
 """Intermediate results on shared storage, where they outlive a lost executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import partial
 from pathlib import Path
 from uuid import uuid4
@@ -13,6 +16,8 @@ from claimroles.sources.files import TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_scope: ContextVar["Scratch | None"] = ContextVar("scratch scope", default=None)
+
 
 class Scratch(TemporaryFolder):
     """A job's own folder under ``spark.checkpoint.dir``.
@@ -46,8 +51,19 @@ class Scratch(TemporaryFolder):
 
 
 def keep(rows: DataFrame) -> DataFrame:
-    """``Scratch.keep`` for rows that must stay readable until the application ends."""
-    return Scratch(rows.sparkSession).keep(rows)
+    """``Scratch.keep`` until the caller's ``scratch_scope`` ends, or else the application."""
+    return (_scope.get() or Scratch(rows.sparkSession)).keep(rows)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[Scratch]:
+    """A block at whose end all that ``keep`` stored in it goes. Save results inside the block."""
+    with Scratch(spark) as scratch:
+        outer = _scope.set(scratch)
+        try:
+            yield scratch
+        finally:
+            _scope.reset(outer)
 
 
 def shared_folder(spark: SparkSession) -> str:
