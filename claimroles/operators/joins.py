@@ -19,8 +19,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimroles.operators.sizing import input_bytes
-from claimroles.operators.skew import HotKeys, find_hot_keys
+from claimroles.operators.sizing import input_bytes, input_sizes
+from claimroles.operators.skew import HotKeys, find_hot_keys, is_large
+from claimroles.sources.scratch import keep
 
 BROADCAST_BYTES = "spark.claimroles.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 4 * 1024 * 1024
@@ -31,12 +32,21 @@ Keys = str | Sequence[str]
 
 
 def spread_join(
-    left: DataFrame, right: DataFrame, on: Keys, how: str = "inner", hot: HotKeys | None = None
+    left: DataFrame,
+    right: DataFrame,
+    on: Keys,
+    how: str = "inner",
+    hot: HotKeys | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """Join on same-named keys; ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 
     ``hot`` names key values that crowd the left side. Their right-side rows are copied to every
     slice, so pass it where the right side has few rows per value.
+
+    ``distinct`` drops the right side's repeated rows within the join's own shuffle. Adaptive
+    execution then cannot split a key, so use it only where ``hot`` comes from a sample or no key
+    can be hot, and where a key has few distinct rows.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted")
@@ -53,11 +63,26 @@ def spread_join(
         unmatchable = F.expr(" OR ".join(f"{key} IS NULL" for key in keys))
         left_spread = F.when(unmatchable, F.expr("hash(*)")).otherwise(left_spread)
 
-    joined = left.withColumn(_SPREAD, left_spread).join(
-        right.withColumn(_SPREAD, right_spread), [_SPREAD, *keys], how
-    )
-    added = [name for name in right_types if name not in keys] if how in ("inner", "left") else []
-    return joined.selectExpr(*left_types, *added)
+    right = right.withColumn(_SPREAD, right_spread)
+    values = [name for name in right_types if name not in keys]
+    if distinct:
+        sets = right.groupBy(_SPREAD, *keys).agg(F.collect_set(F.struct(*values)).alias("_rows"))
+        right = sets.select(_SPREAD, *keys, F.inline_outer("_rows"))
+    joined = left.withColumn(_SPREAD, left_spread).join(right, [_SPREAD, *keys], how)
+    return joined.selectExpr(*left_types, *(values if how in ("inner", "left") else []))
+
+
+def with_hot_keys(rows: DataFrame, column: str) -> tuple[DataFrame, HotKeys | None]:
+    """The rows and their own hot keys. Large joined rows are stored, so that no join runs twice."""
+    if is_large(rows) and len(input_sizes(rows)) > 1:
+        rows = keep(rows)
+    return rows, find_hot_keys(rows, column)
+
+
+def salted_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """A ``spread_join`` for rows whose hot keys no staging table can foretell."""
+    left, hot = with_hot_keys(left, key)
+    return spread_join(left, right, key, how, hot)
 
 
 def left_join_with_repeats(
@@ -123,6 +148,14 @@ def having_match(
     return spread_join(rows, _distinct_keys(others, on), on, "left_semi", hot)
 
 
+def narrowed_to(rows: DataFrame, stored: DataFrame, on: Keys) -> DataFrame:
+    """``having_match`` in a stored table. If that is small, the rows are not shuffled."""
+    if fits_broadcast(stored):
+        keys = stored.select(*_as_list(on))
+        return lookup_join(rows, keys, on, "left_semi").select(*rows.columns)
+    return having_match(rows, stored, on)
+
+
 def lacking_match(
     rows: DataFrame, others: DataFrame, on: Keys, hot: HotKeys | None = None
 ) -> DataFrame:

@@ -44,30 +44,40 @@ class HotKeys:
         return F.when(self.is_hot(), self.slices).otherwise(1)
 
 
+def is_large(rows: DataFrame) -> bool:
+    """Whether the rows come from more data than one task could take whole."""
+    return input_bytes(rows) >= _hot_rows(rows) * _BYTES_PER_ROW
+
+
 def find_hot_keys(rows: DataFrame, column: str) -> HotKeys | None:
     """Sample a column for values on more than ``spark.claimroles.hotKeyRows`` rows.
 
-    A table that one task could take whole is not sampled, and a value that is missed is left to
-    adaptive execution.
+    Only a table that ``is_large`` is sampled, and a value that is missed is left to adaptive
+    execution.
     """
-    conf = rows.sparkSession.conf
-    hot_rows = int(conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
-    if input_bytes(rows) < hot_rows * _BYTES_PER_ROW:
-        return None
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
+    return sample_hot_keys(rows, [column])[0]
+
+
+def sample_hot_keys(rows: DataFrame, terms: Sequence[str]) -> list[HotKeys | None]:
+    """``find_hot_keys`` for each of several columns or SQL terms, from one sample."""
+    if not is_large(rows):
+        return [None] * len(terms)
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / _hot_rows(rows))
+    names = [f"term_{position}" for position in range(len(terms))]
+    counted = " OR ".join(f"{name} IS NOT NULL" for name in names)
     heaviest = (
-        rows.select(column)
+        rows.selectExpr(*terms)
+        .toDF(*names)
         .sample(fraction=fraction, seed=0)
-        .groupBy(column)
+        .groupingSets([[name] for name in names], *names)
         .count()
-        .where(F.col(column).isNotNull() & (F.col("count") > hot_rows * fraction))
+        .where(F.expr(counted) & (F.col("count") > _hot_rows(rows) * fraction))
         .orderBy(F.desc("count"))
-        .take(_MOST_SALTED_KEYS)
+        .take(_MOST_SALTED_KEYS * len(terms))
     )
-    if not heaviest:
-        return None
-    slices = _SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions"))
-    return HotKeys(column, tuple(row[column] for row in heaviest), slices)
+    slices = _SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = [tuple(row[name] for row in heaviest if row[name] is not None) for name in names]
+    return [HotKeys(term, values, slices) if values else None for term, values in zip(terms, found)]
 
 
 def thin_out_copies(rows: DataFrame, telling: Sequence[str]) -> DataFrame:
@@ -82,7 +92,12 @@ def thin_out_copies(rows: DataFrame, telling: Sequence[str]) -> DataFrame:
 
 def count_copies(rows: DataFrame, telling: Sequence[str], count: str) -> DataFrame:
     """``thin_out_copies`` where repeats do count: ``count`` says how many rows each stands for."""
-    if _has_many_copies(rows, telling):
+    return collapse_if(_has_many_copies(rows, telling), rows, count)
+
+
+def collapse_if(wanted: bool, rows: DataFrame, count: str) -> DataFrame:
+    """The distinct rows if ``wanted``, otherwise all; ``count`` says how many each stands for."""
+    if wanted:
         return rows.groupBy(*rows.columns).agg(F.count("*").alias(count))
     return rows.withColumn(count, F.lit(1).cast("bigint"))
 
@@ -90,3 +105,7 @@ def count_copies(rows: DataFrame, telling: Sequence[str], count: str) -> DataFra
 def _has_many_copies(rows: DataFrame, telling: Sequence[str]) -> bool:
     digests = rows.selectExpr(f"xxhash64({', '.join(telling)}) AS digest")
     return find_hot_keys(digests, "digest") is not None
+
+
+def _hot_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))

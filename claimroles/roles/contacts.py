@@ -12,7 +12,7 @@ from claimroles.domain import PRODUCTS, Product
 from claimroles.functions.codes import canonical, is_code
 from claimroles.operators.groups import distinct_if
 from claimroles.operators.joins import lookup_join, spread_join
-from claimroles.operators.skew import HotKeys, thin_out_copies
+from claimroles.operators.skew import HotKeys
 from claimroles.sources.staging import Staging
 
 CLAIM_KEY = ("root_case_id", "product")
@@ -33,9 +33,9 @@ def product_contacts(contacts: DataFrame, *products: Product) -> DataFrame:
     )
 
 
-def thinned_contacts(contacts: DataFrame) -> DataFrame:
+def thinned_contacts(contacts: DataFrame, many_copies: bool) -> DataFrame:
     """The ``product_contacts`` that can be placed, for a step that ignores repeated rows."""
-    return thin_out_copies(product_contacts(contacts).dropna(subset=CONTACT_KEY), CONTACT_KEY)
+    return distinct_if(many_copies, product_contacts(contacts).dropna(subset=CONTACT_KEY))
 
 
 def product_claims(staging: Staging, *products: Product) -> DataFrame:
@@ -47,11 +47,12 @@ def claims_with_risks(staging: Staging, *products: Product, distinct: bool = Fal
     """``product_claims`` with one row per selected risk and its ``coverable_type``, if any."""
     selected, units = staging.selected_risks, staging.risk_units
     if distinct:
-        selected, units = thin_out_copies(selected, selected.columns), units.distinct()
+        selected = distinct_if(staging.has_many_copies("selected_risks"), selected)
+        units = units.distinct()
     risks = spread_join(selected, units, ["policy_key", "risk_id"], "left")
-    risks = distinct_if(distinct, risks.select("root_case_id", "coverable_type"))
+    risks = risks.select("root_case_id", "coverable_type")
     claims = distinct_if(distinct, product_claims(staging, *products))
-    return spread_join(claims, risks, "root_case_id", "left")
+    return spread_join(claims, risks, "root_case_id", "left", distinct=distinct)
 
 
 def hot_roots(staging: Staging) -> HotKeys | None:
@@ -86,7 +87,7 @@ def with_own_case(contacts: DataFrame, headers: DataFrame) -> DataFrame:
 def claim_parties(staging: Staging) -> DataFrame:
     """The contacts that have a claim and a claim contact."""
     return attach_to_claims(
-        thinned_contacts(staging.contacts),
+        thinned_contacts(staging.contacts, staging.has_many_copies("contacts")),
         product_claims(staging).distinct(),
         staging.claim_contacts.distinct(),
         hot_roots(staging),

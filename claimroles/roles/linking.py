@@ -6,6 +6,7 @@ are both grants, so a single join against the offers links them all, and the con
 the largest input, are read and placed only once.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from enum import IntEnum
 
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from claimroles.operators.groups import stack
 from claimroles.operators.joins import having_match, spread_join
-from claimroles.operators.skew import HotKeys, find_hot_keys
+from claimroles.operators.skew import HotKeys
 
 HOLDER_COLUMNS = ("product", "claim_id", "claim_contact_id", "header_id", "claim_ref")
 
@@ -99,9 +100,11 @@ def loss_offers(losses: DataFrame) -> DataFrame:
     )
 
 
-def hot_loss_anchors(losses: DataFrame) -> HotKeys | None:
-    """The cases and claims that hold a large share of these losses."""
-    return find_hot_keys(losses.selectExpr(f"{_anchor_by_scope()} AS anchor"), "anchor")
+def hot_anchors(owners: Iterable[tuple[Scope, HotKeys | None]]) -> HotKeys | None:
+    """The join keys of the offers of hot cases and claims, each in a scope."""
+    found = [(scope, hot) for scope, hot in owners if hot is not None]
+    anchors = tuple(f"{scope:d}:{owner}" for scope, hot in found for owner in hot.values)
+    return replace(found[0][1], column="anchor", values=anchors) if found else None
 
 
 def offers_to(offers: Offers, cases: DataFrame, claims: DataFrame) -> Offers:
@@ -160,7 +163,9 @@ def _with_offers(roles: DataFrame, offers: Offers) -> DataFrame:
         anchored = anchored.withColumn("slice", offers.hot_losses.own_slice())
         roles = roles.withColumn("slice", offers.hot_losses.every_slice())
         keys.append("slice")
-    joined = spread_join(roles, anchored, keys, "left", _hot_pick_anchors(offers.hot_cases))
+    # A hot case's one row of picks can be copied to every slice. Its losses may be too many.
+    hot_picks = hot_anchors([(Scope.CASE_PICKS, offers.hot_cases)])
+    joined = spread_join(roles, anchored, keys, "left", hot_picks)
     return joined.where("NOT on_loss OR offer IS NOT NULL")
 
 
@@ -174,14 +179,6 @@ def _anchor_by_scope() -> str:
     return f"CASE scope {branches} END"
 
 
-def _hot_pick_anchors(hot_cases: HotKeys | None) -> HotKeys | None:
-    """A hot case's one row of picks can be copied to every slice. Its losses may be too many."""
-    if hot_cases is None:
-        return None
-    anchors = tuple(f"{Scope.CASE_PICKS:d}:{case_id}" for case_id in hot_cases.values)
-    return replace(hot_cases, column="anchor", values=anchors)
-
-
 def _places(picks: DataFrame) -> str:
     present = picks.columns
     columns = (f"{pick.name.lower()}_id" for pick in Pick)

@@ -21,7 +21,7 @@ from claimroles.functions.classify import (
 from claimroles.functions.codes import is_code
 from claimroles.operators.groups import distinct_if, stack
 from claimroles.operators.joins import spread_join
-from claimroles.operators.skew import find_hot_keys, thin_out_copies
+from claimroles.operators.skew import find_hot_keys
 from claimroles.roles.contacts import claim_parties, with_own_case
 from claimroles.roles.linking import (
     HOLDER_COLUMNS,
@@ -30,10 +30,11 @@ from claimroles.roles.linking import (
     Scope,
     grant,
     granted_roles,
-    hot_loss_anchors,
+    hot_anchors,
     loss_offers,
 )
 from claimroles.roles.policies import OWN_CASE, Policy
+from claimroles.sources.crowding import FIRST_PARTY_CLAIM, THIRD_PARTY_CASE
 from claimroles.sources.staging import Staging
 
 _LOSS = ("product", "scope", "claim_id", "case_id", "exposure_id")
@@ -53,11 +54,14 @@ def mandatory_grants() -> Column:
 
 def claimant_offers(staging: Staging, policy: Policy) -> Offers:
     """The distinct losses, on offer to the claimant grants."""
-    losses = _scoped_losses(staging, policy)
-    return Offers(
-        loss_offers(_referenced_losses(*losses, staging, distinct=True)),
-        hot_losses=hot_loss_anchors(stack(losses)),
+    owners = {Scope.CLAIM_LOSSES: FIRST_PARTY_CLAIM, Scope.CASE_LOSSES: THIRD_PARTY_CASE}
+    hot_losses = hot_anchors(
+        (scope, staging.hot_keys(table, owner))
+        for table in ("exposures_motor", "exposures_household")
+        for scope, owner in owners.items()
     )
+    losses = _referenced_losses(*_scoped_losses(staging, policy), staging, distinct=True)
+    return Offers(loss_offers(losses), hot_losses=hot_losses)
 
 
 def policyholder_roles(staging: Staging) -> DataFrame:
@@ -127,7 +131,7 @@ def _referenced_losses(
     """
     references = staging.claims.select("claim_id", "claim_ref")
     if distinct:
-        household, references = thin_out_copies(household, ["exposure_id"]), references.distinct()
+        household = distinct_if(staging.has_many_copies("exposures_household"), household)
     hot = staging.hot_keys("exposures_household", "claim_id")
-    household = spread_join(household, references, "claim_id", hot=hot)
+    household = spread_join(household, references, "claim_id", hot=hot, distinct=distinct)
     return distinct_if(distinct, motor.unionByName(household))

@@ -24,8 +24,8 @@ from claimroles.functions.classify import (
 )
 from claimroles.functions.codes import is_code
 from claimroles.operators.groups import lowest
-from claimroles.operators.joins import flag_match
-from claimroles.operators.skew import count_copies
+from claimroles.operators.joins import spread_join
+from claimroles.operators.skew import collapse_if
 from claimroles.sources.staging import Staging
 
 CANDIDATE_KEY = ("case_id", "incident_id")
@@ -147,12 +147,13 @@ def _household_candidates(exposures: DataFrame, staging: Staging) -> DataFrame:
     )
     on_case = exposures.where(F.isnotnull("case_id"))
     candidates = on_case.select("case_id", "exposure_id", "incident_id")
-    return flag_match(
-        count_copies(candidates, ["exposure_id"], "exposure_rows"),
-        vehicle_incidents,
+    return spread_join(
+        collapse_if(staging.has_many_copies("exposures_household"), candidates, "exposure_rows"),
+        vehicle_incidents.select("incident_id", F.lit(True).alias("is_vehicle")),
         "incident_id",
-        "is_vehicle",
+        "left",
         staging.hot_keys("exposures_household", "incident_id"),
+        distinct=True,
     )
 
 

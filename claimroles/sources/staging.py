@@ -4,14 +4,16 @@ from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 from itertools import chain
+from threading import Lock
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimroles.operators.groups import stack
-from claimroles.operators.skew import HotKeys, find_hot_keys
+from claimroles.operators.skew import HotKeys
 from claimroles.session import run_together
+from claimroles.sources.crowding import COPIES, crowding
 from claimroles.sources.reading import CATALOG_PREFIX, read_declared
 from claimroles.sources.schemas import STAGING_SCHEMAS, TIMESTAMP
 
@@ -42,7 +44,8 @@ class Staging:
         self.spark = spark
         self._open_table = open_table
         self._tables: dict[str, DataFrame] = {}
-        self._hot_keys: dict[tuple[str, str], HotKeys | None] = {}
+        self._crowding: dict[str, dict[str, HotKeys | None]] = {}
+        self._sampling = {name: Lock() for name in STAGING_SCHEMAS}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in STAGING_SCHEMAS:
@@ -65,10 +68,15 @@ class Staging:
         return stack([self.exposures_motor, self.exposures_household]).select(*columns)
 
     def hot_keys(self, table: str, column: str) -> HotKeys | None:
-        """The values that crowd a column, such as a block claim; looked for once."""
-        if (table, column) not in self._hot_keys:
-            self._hot_keys[table, column] = find_hot_keys(self.table(table), column)
-        return self._hot_keys[table, column]
+        """The values that crowd a column, such as a block claim. A table is sampled only once."""
+        with self._sampling[table]:
+            if table not in self._crowding:
+                self._crowding[table] = crowding(table, self.table(table))
+        return self._crowding[table][column]
+
+    def has_many_copies(self, table: str) -> bool:
+        """Whether one row seems to be repeated so often that it is worth a shuffle to drop them."""
+        return self.hot_keys(table, COPIES) is not None
 
     def fingerprint(self) -> str | None:
         """A value that changes whenever a file of the extract is added, removed or rewritten.

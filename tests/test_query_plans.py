@@ -2,10 +2,12 @@
 
 import inspect
 import re
+from pathlib import Path
 
 import pytest
 
 from claimroles.cli import REPORTS
+from claimroles.operators.skew import HOT_KEY_ROWS
 from claimroles.queries import steps
 from claimroles.roles.assembly import all_roles, contact_roles, role_lookups
 from claimroles.roles.policies import OWN_CASE
@@ -54,6 +56,22 @@ def test_the_load_reads_its_largest_tables_once_and_broadcasts_only_rules(spark,
     assert plan.count("BroadcastExchange") == len(scans_of("role_rules", plan)) == 2
 
 
+def test_the_load_samples_no_table_twice(spark, sample, monkeypatch):
+    frame, sampled = type(spark.range(0)), []
+    take_sample = frame.sample
+
+    def note_the_table(rows, **options):
+        sampled.extend(Path(file).stem for file in rows.inputFiles())
+        return take_sample(rows, **options)
+
+    monkeypatch.setattr(frame, "sample", note_the_table)
+    with settings(spark, NO_BROADCAST | {HOT_KEY_ROWS: "100"}):
+        plan = physical_plan(contact_roles(read_staging(spark, sample.folder)))
+
+    assert len(sampled) == len(set(sampled)) == 5
+    assert plan.count("Exchange hashpartitioning") <= 26
+
+
 @pytest.mark.parametrize("loss_party", ["insured", "third_party"])
 def test_a_claimant_on_very_many_losses_does_not_fill_one_task(spark, example, loss_party):
     losses = spark.range(40_000).selectExpr(
