@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from claimroles.operators.components import connected_components
 from claimroles.operators.groups import stack
-from claimroles.operators.joins import spread_join
+from claimroles.operators.joins import spread_join, with_hot_keys
+from claimroles.operators.skew import find_hot_keys
 from claimroles.sources.scratch import Scratch
 from claimroles.sources.staging import Staging
 
@@ -24,12 +25,13 @@ def linked_claim_groups(loaded: DataFrame, staging: Staging) -> DataFrame:
 
 def _crossing_roles(loaded: DataFrame, claims_of: dict[str, DataFrame]) -> DataFrame:
     """The two ends of each role that touches several claims, with the lowest of those claims."""
-    roles = loaded.select(*claims_of)
+    roles, hot_holders = with_hot_keys(loaded.select(*claims_of).dropna(), "claim_contact_id")
+    hot = {"claim_contact_id": hot_holders, "exposure_id": find_hot_keys(roles, "exposure_id")}
     for end, claims in claims_of.items():
         span = claims.groupBy(end).agg(
             F.min("claim_id").alias(f"{end}_lowest"), F.max("claim_id").alias(f"{end}_highest")
         )
-        roles = spread_join(roles, span, end)
+        roles = spread_join(roles, span, end, hot=hot[end])
     lowest = F.least(*(f"{end}_lowest" for end in claims_of))
     highest = F.greatest(*(f"{end}_highest" for end in claims_of))
     return roles.where(lowest != highest).select(*claims_of, lowest.alias("claim_id")).distinct()

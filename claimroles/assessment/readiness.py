@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimroles.audits.tracing import with_claim_ids
 from claimroles.domain import CLAIMANT, INSURED, REPORTER, ROLE_ID_LENGTH
 from claimroles.functions.codes import is_code
 from claimroles.operators.groups import stack
@@ -34,10 +33,11 @@ def claim_readiness(loaded: DataFrame, staging: Staging) -> DataFrame:
     Facts about roles and exposures are stacked and summed by claim, not joined on it, so a block
     claim is reduced where its rows lie.
     """
+    claim_ids = staging.claim_contacts.select("claim_contact_id", "claim_id").distinct()
     facts = stack(
         [
             product_claims(staging).select("claim_id", F.lit(1).alias("claim_rows")),
-            with_claim_ids(_claim_contact_facts(loaded, staging), staging, distinct=True),
+            spread_join(_claim_contact_facts(loaded, staging), claim_ids, "claim_contact_id"),
             _exposure_facts(loaded, staging),
         ]
     ).drop("claim_contact_id")

@@ -19,13 +19,13 @@ from claimroles.functions.codes import is_code, is_code_if_given
 from claimroles.functions.evidence import describe_incident, evidence
 from claimroles.operators.groups import stack
 from claimroles.operators.joins import (
-    having_match,
     lacking_match,
     left_join_with_repeats,
     spread_join,
+    with_hot_keys,
 )
-from claimroles.operators.lists import summarise_with_lists
-from claimroles.roles.contacts import hot_cases, hot_roots, of_product
+from claimroles.operators.lists import with_list
+from claimroles.roles.contacts import hot_cases, of_product
 from claimroles.sources.staging import Staging
 
 
@@ -41,8 +41,8 @@ def case_detail(staging: Staging, case_id: int | None = None) -> DataFrame:
 
 def case_profile(details: DataFrame) -> DataFrame:
     """Per case of ``case_detail``: its distinct exposures and incidents, counted and listed."""
-    entries = evidence("exposure_id", describe_incident("subtype"))
-    return summarise_with_lists(details, ["case_id"], {"evidence": entries}, _case_counts())
+    counts = [count.alias(name) for name, count in _case_counts().items()]
+    return details.groupBy("case_id").agg(*counts, _case_evidence())
 
 
 def cases_without_exposure(staging: Staging) -> DataFrame:
@@ -120,10 +120,8 @@ def vehicle_situation_list(
     claims = of_product(staging.claims, HOUSEHOLD).select(
         *CLAIM_KEYS, F.col("root_case_id").alias("claim_root")
     )
-    profiles = case_profile(having_match(details, listed, "case_id")).select("case_id", "evidence")
-
-    listed = left_join_with_repeats(listed, claims, "root_case_id", hot_roots(staging))
-    return spread_join(listed, profiles, "case_id", "left", hot_cases(staging)).select(
+    listed, hot_roots = with_hot_keys(listed, "root_case_id")
+    listed = left_join_with_repeats(listed, claims, "root_case_id", hot_roots).select(
         "claim_ref",
         F.col("claim_root").alias("root_case_id"),
         "case_id",
@@ -133,8 +131,13 @@ def vehicle_situation_list(
         "situation",
         "exposure_id",
         "incident_id",
-        "evidence",
     )
+    hot = staging.hot_keys("exposures_household", "case_id")
+    return with_list(listed, details, "case_id", _case_evidence(), hot)
+
+
+def _case_evidence() -> Column:
+    return evidence("exposure_id", describe_incident("subtype")).alias("evidence")
 
 
 def _case_counts() -> dict[str, Column]:

@@ -7,7 +7,6 @@ from claimroles.audits.sharing import in_shared_groups, shared_groups
 from claimroles.audits.tracing import CLAIM_KEYS, with_claim_ids, with_claim_keys
 from claimroles.functions.codes import is_code_if_given
 from claimroles.functions.evidence import sorted_list
-from claimroles.operators.lists import summarise_with_lists
 from claimroles.roles.contacts import hot_claims
 from claimroles.sources.staging import Staging
 
@@ -33,8 +32,8 @@ def role_list(roles: DataFrame, staging: Staging, role: str | None = None) -> Da
         .select(*group, "claim_contact_id", "case_id", "claim_id")
         .distinct()
     )
-    return summarise_with_lists(
-        with_claim_keys(members, staging, hot_claims(staging)),
-        [*CLAIM_KEYS, *group],
-        {"claim_contact_ids": sorted_list("claim_contact_id"), "case_ids": sorted_list("case_id")},
+    on_claims = with_claim_keys(members, staging, hot_claims(staging))
+    return on_claims.groupBy(*CLAIM_KEYS, *group).agg(
+        sorted_list("claim_contact_id").alias("claim_contact_ids"),
+        sorted_list("case_id").alias("case_ids"),
     )

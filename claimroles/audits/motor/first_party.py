@@ -4,7 +4,7 @@ These reports look at the whole claim, as the earlier linking policies do. The o
 links by case, so it can rightly leave a link blank that they count.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimroles.audits.motor.expectations import (
@@ -26,7 +26,7 @@ from claimroles.functions.classify import first_party_kind
 from claimroles.functions.codes import is_code, is_code_if_given, is_yes, known_code, mentions
 from claimroles.functions.evidence import describe_exposure, evidence, sorted_list
 from claimroles.operators.joins import flag_match, having_match, lacking_match, spread_join
-from claimroles.operators.lists import summarise_with_lists
+from claimroles.operators.lists import with_list
 from claimroles.roles.contacts import TYPE_CODES, hot_claims
 from claimroles.sources.staging import Staging
 
@@ -36,11 +36,10 @@ _CLAIM_AND_KIND = ("claim_id", "kind")
 
 def profile(exposures: DataFrame) -> DataFrame:
     """Per claim and kind: its exposure rows, and the one that a claim-level link takes."""
-    return summarise_with_lists(
-        _first_party(exposures),
-        _CLAIM_AND_KIND,
-        {"evidence": evidence(describe_exposure())},
-        {"exposures": F.count("*"), "lowest_exposure_id": F.min("exposure_id")},
+    return (
+        _first_party(exposures)
+        .groupBy(*_CLAIM_AND_KIND)
+        .agg(*_candidate_totals(), evidence(describe_exposure()).alias("evidence"))
     )
 
 
@@ -81,21 +80,11 @@ def missing_list(
 ) -> DataFrame:
     """Each claim and role that lacks one kind, with the first-party exposures it does have."""
     unmet = _unmet(_of_kind(expected, kind).where(is_code_if_given("role", role)), staging)
-    groups = summarise_with_lists(
-        unmet,
-        [*_CLAIM, "kind", "role"],
-        {"header_ids": sorted_list("header_id")},
-        {"contacts": F.count("*")},
-    )
-    others = summarise_with_lists(
-        _exposures_on_claims(unmet, staging),
-        ["claim_id"],
-        {"evidence": evidence(describe_exposure())},
-    )
-    return spread_join(groups, others, "claim_id", "left").select(
-        *groups.columns,
-        F.coalesce("evidence", F.lit("the claim has no first-party exposure")).alias("evidence"),
+    groups = unmet.groupBy(*_CLAIM, "kind", "role").agg(
+        F.count("*").alias("contacts"), sorted_list("header_id").alias("header_ids")
     )
+    listed = _with_evidence(groups, _first_party(staging.exposures_motor), staging)
+    return listed.fillna({"evidence": "the claim has no first-party exposure"})
 
 
 def ambiguous_summary(expected: DataFrame, staging: Staging) -> DataFrame:
@@ -112,7 +101,6 @@ def ambiguous_summary(expected: DataFrame, staging: Staging) -> DataFrame:
 
 def ambiguous_list(expected: DataFrame, staging: Staging, kind: str = OWN_DAMAGE) -> DataFrame:
     """Those claims for one kind: the candidates, the one taken, and the roles affected."""
-    # The rule table bounds a claim's distinct roles, so this list never needs pages.
     affected = (
         _of_kind(expected, kind)
         .select(*_CLAIM, "kind", "role")
@@ -121,10 +109,11 @@ def ambiguous_list(expected: DataFrame, staging: Staging, kind: str = OWN_DAMAGE
         .agg(F.count("*").alias("role_count"), sorted_list("role").alias("roles"))
     )
     exposures = _of_kind(_first_party(staging.exposures_motor), kind).where(F.isnotnull("claim_id"))
-    candidates = profile(exposures).where(F.col("exposures") > 1)
-    return spread_join(affected, candidates, _CLAIM_AND_KIND).select(
-        *_CLAIM, "kind", "exposures", "lowest_exposure_id", "role_count", "roles", "evidence"
+    candidates = exposures.groupBy("claim_id").agg(*_candidate_totals())
+    ambiguous = spread_join(affected, candidates.where(F.col("exposures") > 1), "claim_id").select(
+        *_CLAIM, "kind", "exposures", "lowest_exposure_id", "role_count", "roles"
     )
+    return _with_evidence(ambiguous, exposures, staging)
 
 
 def link_proof(roles: DataFrame, expected: DataFrame, staging: Staging) -> DataFrame:
@@ -188,6 +177,11 @@ def _unmet(expected: DataFrame, staging: Staging) -> DataFrame:
     return lacking_match(expected, available, _CLAIM_AND_KIND, hot_claims(staging))
 
 
-def _exposures_on_claims(claims: DataFrame, staging: Staging) -> DataFrame:
+def _candidate_totals() -> list[Column]:
+    return [F.count("*").alias("exposures"), F.min("exposure_id").alias("lowest_exposure_id")]
+
+
+def _with_evidence(rows: DataFrame, exposures: DataFrame, staging: Staging) -> DataFrame:
+    listing = evidence(describe_exposure()).alias("evidence")
     hot = staging.hot_keys("exposures_motor", "claim_id")
-    return having_match(_first_party(staging.exposures_motor), claims, "claim_id", hot)
+    return with_list(rows, exposures, "claim_id", listing, hot)

@@ -7,7 +7,7 @@ roles count as hire companies is the analyst's choice.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimroles.audits.motor.expectations import contacts_under_rules, motor_rules
@@ -27,8 +27,15 @@ from claimroles.domain import (
 )
 from claimroles.functions.codes import is_code, is_code_if_given
 from claimroles.functions.evidence import describe_incident, evidence, sorted_list
-from claimroles.operators.joins import flag_match, having_match, lacking_match, spread_join
-from claimroles.operators.lists import summarise_with_lists
+from claimroles.operators.joins import (
+    flag_match,
+    having_match,
+    lacking_match,
+    spread_join,
+    with_hot_keys,
+)
+from claimroles.operators.lists import with_list
+from claimroles.operators.skew import find_hot_keys
 from claimroles.roles.contacts import TYPE_CODES, hot_cases, hot_roots, of_product, with_own_case
 from claimroles.sources.staging import Staging
 
@@ -39,14 +46,11 @@ def linked_roles(roles: DataFrame, staging: Staging) -> DataFrame:
     """The distinct roles that point at a hire exposure or hire incident of any case."""
     hire = _of_origin(staging, THIRD_PARTY_HIRE)
     roles = roles.where(F.isnotnull(F.coalesce("exposure_id", "incident_id"))).drop("policy_id")
-    roles = flag_match(roles, hire, "exposure_id", "on_hire_exposure")
-    roles = flag_match(
-        roles,
-        hire,
-        "incident_id",
-        "on_hire_incident",
-        staging.hot_keys("exposures_motor", "incident_id"),
-    )
+    # All roles on a crowded case take the same picks, however rare these are among the exposures.
+    roles, hot_exposures = with_hot_keys(roles, "exposure_id")
+    hot_incidents = find_hot_keys(roles, "incident_id")
+    roles = flag_match(roles, hire, "exposure_id", "on_hire_exposure", hot_exposures)
+    roles = flag_match(roles, hire, "incident_id", "on_hire_incident", hot_incidents)
     return roles.where(F.col("on_hire_exposure") | F.col("on_hire_incident")).distinct()
 
 
@@ -79,14 +83,11 @@ def mislinked_roles(
 ) -> DataFrame:
     """The traced hire-company roles that link to none of their own case's hire exposures."""
     hire = on_case(_of_origin(staging, THIRD_PARTY_HIRE), None)
-    candidates = summarise_with_lists(
-        hire.distinct(), ["case_id"], {"evidence": evidence("exposure_id", describe_incident())}
-    )
     held = roles.where(is_code("role", *hire_roles)).select(*ROLE_DETAIL)
     for link in ("exposure_id", "incident_id"):
         held = lacking_match(held, hire, ["case_id", link], hot_cases(staging))
-    held = spread_join(held, candidates, "case_id", hot=hot_cases(staging))
-    return with_claim_of_contact(held, staging).select(*CLAIM_KEYS, *ROLE_DETAIL, "evidence")
+    candidates = evidence("exposure_id", describe_incident()).alias("evidence")
+    return _listed_with_own_case(held, hire, candidates, staging)
 
 
 def exposures_without_contact(
@@ -132,20 +133,21 @@ def vehicle_roles_on_hire_incident(roles: DataFrame, staging: Staging) -> DataFr
     """The other traced vehicle roles on a hire incident, though their case has a vehicle loss."""
     others = [role for role in MOTOR.vehicle_roles if role != HIRE_COMPANY]
     columns = ("case_id", "role", "claim_contact_id", "incident_id")
-    held = having_match(
-        roles.where(is_code("role", *others)).select(*columns),
-        _of_origin(staging, THIRD_PARTY_HIRE),
-        "incident_id",
-        staging.hot_keys("exposures_motor", "incident_id"),
-    )
-    alternatives = summarise_with_lists(
-        on_case(_of_origin(staging, THIRD_PARTY_VEHICLE), None).distinct(),
-        ["case_id"],
-        {"vehicle_incident_ids": sorted_list("incident_id")},
-    )
-    held = spread_join(held, alternatives, "case_id", hot=hot_cases(staging))
-    listed = with_claim_of_contact(held, staging)
-    return listed.select(*CLAIM_KEYS, *columns, "vehicle_incident_ids")
+    held, hot = with_hot_keys(roles.where(is_code("role", *others)).select(*columns), "incident_id")
+    held = having_match(held, _of_origin(staging, THIRD_PARTY_HIRE), "incident_id", hot)
+    vehicles = on_case(_of_origin(staging, THIRD_PARTY_VEHICLE), None)
+    alternatives = sorted_list("incident_id").alias("vehicle_incident_ids")
+    return _listed_with_own_case(held, vehicles, alternatives, staging)
+
+
+def _listed_with_own_case(
+    roles: DataFrame, exposures: DataFrame, listing: Column, staging: Staging
+) -> DataFrame:
+    """The roles whose own case has such exposures, with their claim and a list of those."""
+    on_such_case = having_match(roles, exposures, "case_id", hot_cases(staging))
+    listed = with_claim_of_contact(on_such_case, staging).select(*CLAIM_KEYS, *roles.columns)
+    hot = staging.hot_keys("exposures_motor", "case_id")
+    return with_list(listed, exposures.distinct(), "case_id", listing, hot)
 
 
 def _of_origin(staging: Staging, origin: str) -> DataFrame:

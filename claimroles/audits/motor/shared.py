@@ -12,7 +12,6 @@ from claimroles.functions.classify import first_party_kind
 from claimroles.functions.codes import is_code
 from claimroles.functions.evidence import sorted_list
 from claimroles.operators.joins import left_join_with_repeats, spread_join
-from claimroles.operators.lists import summarise_with_lists
 from claimroles.roles.contacts import hot_claims
 from claimroles.sources.staging import Staging
 
@@ -39,14 +38,11 @@ def members(roles: DataFrame, staging: Staging) -> DataFrame:
 
 def role_list(roles: DataFrame, staging: Staging, role: str = HIRE_COMPANY) -> DataFrame:
     """The exposures on which one role is shared, with its holders, under their lowest claim."""
-    groups = summarise_with_lists(
-        members(roles.where(is_code("role", role)), staging),
-        _GROUP,
-        {
-            "claim_contact_ids": sorted_list("claim_contact_id"),
-            "header_ids": sorted_list("header_id"),
-        },
-        {"claim_id": F.min("claim_id")},
+    holders = members(roles.where(is_code("role", role)), staging)
+    groups = holders.groupBy(*_GROUP).agg(
+        F.min("claim_id").alias("claim_id"),
+        sorted_list("claim_contact_id").alias("claim_contact_ids"),
+        sorted_list("header_id").alias("header_ids"),
     )
     exposures = staging.exposures_motor.select("exposure_id", "origin", "case_id", "incident_id")
     groups = with_claim_keys(groups, staging, hot_claims(staging))
@@ -72,11 +68,10 @@ def incident_list(
         .select("product", "incident_id", "role", "claim_contact_id")
         .distinct()
     )
-    groups = summarise_with_lists(
-        with_claim_ids(in_shared_groups(holders, "incident_id"), staging),
-        ["incident_id", "role", "claim_contacts"],
-        {"claim_contact_ids": sorted_list("claim_contact_id")},
-        {"claim_id": F.min("claim_id")},
+    sharers = with_claim_ids(in_shared_groups(holders, "incident_id"), staging)
+    groups = sharers.groupBy("incident_id", "role", "claim_contacts").agg(
+        F.min("claim_id").alias("claim_id"),
+        sorted_list("claim_contact_id").alias("claim_contact_ids"),
     )
     types = staging.exposures_motor.groupBy("incident_id").agg(
         F.min("incident_type").alias("incident_type")

@@ -1,6 +1,6 @@
 """Motor roles that need a vehicle incident: where the own case lacks one, why, and the proof."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimroles.audits.motor.expectations import (
@@ -8,7 +8,7 @@ from claimroles.audits.motor.expectations import (
     on_motor_claims,
     thinned_contacts_under_rules,
 )
-from claimroles.audits.motor.exposures import case_counts, case_profile, third_party_exposures
+from claimroles.audits.motor.exposures import case_counts, case_evidence, third_party_exposures
 from claimroles.audits.references import case_records_of_kind, on_case
 from claimroles.audits.tracing import CLAIM_KEYS
 from claimroles.domain import (
@@ -22,10 +22,9 @@ from claimroles.domain import (
 from claimroles.functions.classify import is_on_vehicle_incident, vehicle_situation
 from claimroles.functions.codes import is_code, is_code_if_given, is_yes, known_code
 from claimroles.functions.evidence import sorted_list
-from claimroles.operators.groups import stack
+from claimroles.operators.groups import distinct_if, stack
 from claimroles.operators.joins import flag_match, having_match, lookup_join, spread_join
-from claimroles.operators.lists import summarise_with_lists
-from claimroles.operators.skew import thin_out_copies
+from claimroles.operators.lists import with_list
 from claimroles.roles.contacts import TYPE_CODES, hot_cases, with_own_case
 from claimroles.sources.staging import Staging
 
@@ -77,23 +76,15 @@ def gap_list(
     """Each claim, case and role with one problem: its contacts, and the case's own exposures."""
     problem = known_code("the problem", problem, VEHICLE_PROBLEMS)
     gaps = gaps.where((F.col("problem") == problem) & is_code_if_given("role", role))
-    groups = summarise_with_lists(
-        gaps,
-        [*CLAIM_KEYS, "case_id", "role"],
-        {"header_ids": sorted_list("header_id")},
-        {"contacts": F.count("*")},
-    )
-    exposures = having_match(
-        third_party_exposures(staging.exposures_motor),
-        gaps,
-        "case_id",
-        staging.hot_keys("exposures_motor", "case_id"),
-    )
-    return spread_join(groups, case_profile(exposures), "case_id", "left").select(
-        *groups.columns,
+    groups = gaps.groupBy(*CLAIM_KEYS, "case_id", "role").agg(
+        F.count("*").alias("contacts"),
+        sorted_list("header_id").alias("header_ids"),
         F.lit(problem).alias("problem"),
-        F.coalesce("evidence", F.lit("the case has no exposure")).alias("evidence"),
     )
+    exposures = third_party_exposures(staging.exposures_motor)
+    hot = staging.hot_keys("exposures_motor", "case_id")
+    listed = with_list(groups, exposures, "case_id", case_evidence(), hot)
+    return listed.fillna({"evidence": "the case has no exposure"})
 
 
 def lost_case_funnel(gaps: DataFrame, staging: Staging) -> DataFrame:
@@ -103,8 +94,8 @@ def lost_case_funnel(gaps: DataFrame, staging: Staging) -> DataFrame:
     to flags, so those combinations are never spelled out.
     """
     lost = gaps.where(F.col("problem") == NO_EXPOSURE)
-    records = thin_out_copies(on_case(staging.case_records, None), ["case_id"])
-    records = having_match(records, lost, "case_id")
+    records = distinct_if(staging.has_many_copies("case_records"), staging.case_records)
+    records = having_match(on_case(records, None), lost, "case_id")
     motor_claims = staging.claims.where(is_code("ltrim(product)", MOTOR.name))
     hot_roots = staging.hot_keys("case_records", "root_case_id")
     known_types = (
@@ -143,6 +134,12 @@ def lost_case_funnel(gaps: DataFrame, staging: Staging) -> DataFrame:
     )
 
 
+def loss_stage_legend(spark: SparkSession) -> DataFrame:
+    """What each ``stage`` of the ``lost_case_funnel`` means, in words."""
+    meanings = F.map_from_arrays(F.lit(list(LOSS_STAGES)), F.lit(list(LOSS_STAGES.values())))
+    return spark.range(1, numPartitions=1).select(F.explode(meanings)).toDF("stage", "meaning")
+
+
 def link_proof(roles: DataFrame, staging: Staging) -> DataFrame:
     """Per vehicle role, the traced roles that miss their case's vehicle incident or have another.
 

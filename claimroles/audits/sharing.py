@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimroles.operators.groups import held_by_several
-from claimroles.operators.joins import spread_join
+from claimroles.operators.joins import spread_join, with_hot_keys
 
 
 def shared_groups(roles: DataFrame, link: str = "exposure_id") -> DataFrame:
@@ -18,4 +18,5 @@ def shared_groups(roles: DataFrame, link: str = "exposure_id") -> DataFrame:
 
 def in_shared_groups(roles: DataFrame, link: str = "exposure_id") -> DataFrame:
     """The role rows of the ``shared_groups``, each with its group's ``claim_contacts``."""
-    return spread_join(roles, shared_groups(roles, link), [link, "role", "product"])
+    roles, hot = with_hot_keys(roles.where(F.isnotnull(link)), link)
+    return spread_join(roles, shared_groups(roles, link), [link, "role", "product"], hot=hot)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from claimroles.domain import PRODUCTS, Product
 from claimroles.functions.ids import header_of_role_id, product_of_role_id
-from claimroles.operators.joins import spread_join
+from claimroles.operators.joins import salted_join, spread_join
 from claimroles.operators.skew import HotKeys
 from claimroles.roles.assembly import ASSIGNMENT
 from claimroles.roles.contacts import hot_claims
@@ -33,7 +33,8 @@ def trace_roles(loaded: DataFrame, staging: Staging, *products: Product) -> Data
     """``decode_roles`` with ``header_known`` and the header's ``case_id``."""
     roles = decode_roles(loaded, *products)
     headers = staging.headers.select("header_id", "case_id", F.lit(True).alias("header_known"))
-    return spread_join(roles, headers, "header_id", "left").select(
+    # A claimant on very many losses has as many roles with one header and one claim contact.
+    return salted_join(roles, headers, "header_id", "left").select(
         *roles.columns, F.isnotnull("header_known").alias("header_known"), "case_id"
     )
 
@@ -41,7 +42,7 @@ def trace_roles(loaded: DataFrame, staging: Staging, *products: Product) -> Data
 def with_claim_ids(rows: DataFrame, staging: Staging, distinct: bool = False) -> DataFrame:
     """One row per row and ``claim_contacts`` row of its claim contact, adding ``claim_id``."""
     claim_ids = staging.claim_contacts.select("claim_contact_id", "claim_id")
-    return spread_join(rows, claim_ids.distinct() if distinct else claim_ids, "claim_contact_id")
+    return salted_join(rows, claim_ids.distinct() if distinct else claim_ids, "claim_contact_id")
 
 
 def with_claim_keys(rows: DataFrame, staging: Staging, hot: HotKeys | None) -> DataFrame:

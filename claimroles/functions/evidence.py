@@ -9,10 +9,12 @@ EVIDENCE_SEPARATOR = " | "
 def sorted_list(entry: Column | str, separator: str = ", ") -> Column:
     """Aggregate to the non-null entries, sorted as text with repeats kept; null if none.
 
-    Use it through ``operators.lists.summarise_with_lists``, which bounds the size of a group.
+    A list is one cell, never cut or split, so one task builds it. If it passes that task's memory
+    or Spark's 2 GB for a value, the job fails.
     """
     entries = F.collect_list((F.col(entry) if isinstance(entry, str) else entry).cast("string"))
-    return F.when(F.size(entries) > 0, F.array_join(F.sort_array(entries), separator))
+    # Unlike array_join, concat_ws allocates its result once and at the right size.
+    return F.when(F.size(entries) > 0, F.concat_ws(separator, F.sort_array(entries)))
 
 
 def evidence(*phrases: Column | str) -> Column:

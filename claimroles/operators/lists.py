@@ -1,81 +1,28 @@
-"""Readable lists of a group's members, whole however large the group is.
-
-A list is one text cell, so one task builds it and it cannot exceed 2 GB. A group with more
-than ``spark.claimroles.listPageRows`` rows is therefore dealt into pages of about that size,
-each built by its own task and returned on its own row. No entry is ever dropped.
-"""
-
-from collections.abc import Mapping, Sequence
+"""Giving the rows of a report the readable list that belongs to their case or claim."""
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from claimroles.operators.joins import spread_join
-from claimroles.operators.sizing import input_bytes, input_sizes
+from claimroles.operators.joins import having_match, spread_join
+from claimroles.operators.skew import HotKeys, find_hot_keys
 from claimroles.sources.scratch import keep
 
-LIST_PAGE_ROWS = "spark.claimroles.listPageRows"
-DEFAULT_LIST_PAGE_ROWS = 5_000_000
-
-_FEWEST_BYTES_PER_ROW = 2
+_SLICE = "_slice"
 
 
-def summarise_with_lists(
-    rows: DataFrame,
-    keys: Sequence[str],
-    lists: Mapping[str, Column],
-    totals: Mapping[str, Column] | None = None,
+def with_list(
+    rows: DataFrame, members: DataFrame, key: str, listing: Column, hot: HotKeys | None = None
 ) -> DataFrame:
-    """One row per group with its ``totals`` and ``lists``; null keys form groups too.
+    """Add the named aggregate ``listing`` of the ``members`` with a row's key; null if none.
 
-    ``lists`` are aggregates that collect rows. A group that needs several pages gets a row for
-    each, and every one of them carries the totals of the whole group.
+    A list can be far wider than the rest of a row, so call this last. Only the keys of the rows
+    get a list, and that of a key on very many rows is copied only to tasks that hold some of them.
+    ``hot`` names the keys that crowd the members.
     """
-    totals = totals or {}
-    list_columns = [column.alias(name) for name, column in lists.items()]
-    total_columns = [column.alias(name) for name, column in totals.items()]
-
-    page_rows = int(rows.sparkSession.conf.get(LIST_PAGE_ROWS, str(DEFAULT_LIST_PAGE_ROWS)))
-    if _may_exceed(rows, page_rows) and len(input_sizes(rows)) > 1:
-        # Groups are counted before they are listed, and joins should not run twice for that.
-        rows = keep(rows)
-    page_counts = _page_counts(rows, keys, page_rows)
-    if page_counts is None:
-        return rows.groupBy(*keys).agg(*total_columns, *list_columns)
-
-    grouped = rows.withColumn("_group", F.struct(*keys))
-    pages = _deal_into_pages(grouped, page_counts).groupBy("_group", "_page").agg(*list_columns)
-    if totals:
-        pages = spread_join(pages, grouped.groupBy("_group").agg(*total_columns), "_group")
-    return pages.select("_group.*", *totals, *lists)
-
-
-def _may_exceed(rows: DataFrame, page_rows: int) -> bool:
-    return input_bytes(rows) >= page_rows * _FEWEST_BYTES_PER_ROW
-
-
-def _page_counts(rows: DataFrame, keys: Sequence[str], page_rows: int) -> DataFrame | None:
-    """The groups that need more than one page, or ``None`` if there are none."""
-    if not _may_exceed(rows, page_rows):
-        return None
-    page_counts = (
-        rows.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / page_rows).alias("_pages"))
-        .where(F.col("_pages") > 1)
-        .select(F.struct(*keys).alias("_group"), "_pages")
-    )
-    return None if page_counts.isEmpty() else page_counts
-
-
-def _deal_into_pages(grouped: DataFrame, page_counts: DataFrame) -> DataFrame:
-    """Give each row a ``_page`` by its content. Copies of a row take the pages in turn."""
-    columns = grouped.columns
-    copies, turn, pages = F.col("_copies"), F.col("_turn"), F.coalesce("_pages", F.lit(1))
-    distinct_rows = grouped.groupBy(*columns).agg(F.count("*").alias("_copies"))
-    return (
-        spread_join(distinct_rows, page_counts, "_group", "left")
-        .withColumn("_turn", F.explode(F.sequence(F.lit(1), F.least(copies, pages))))
-        .withColumn("_page", F.pmod(F.hash(*columns) + turn, pages))
-        .repartition("_group", "_page")
-        .withColumn("_copy", F.explode(F.sequence(turn, copies, pages)))
-    )
+    rows = keep(rows)
+    lists = having_match(members, rows, key, hot).groupBy(key).agg(listing)
+    crowded = find_hot_keys(rows, key)
+    if crowded is None:
+        return spread_join(rows, lists, key, "left")
+    sliced = rows.withColumn(_SLICE, crowded.own_slice())
+    copies = spread_join(sliced.select(key, _SLICE).distinct(), lists, key)
+    return spread_join(sliced, copies, [key, _SLICE], "left").drop(_SLICE)

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from claimroles.functions.evidence import sorted_list
 from claimroles.operators.components import connected_components
 from claimroles.operators.joins import left_join_with_repeats, lookup_join, spread_join
-from claimroles.operators.lists import LIST_PAGE_ROWS, summarise_with_lists
+from claimroles.operators.lists import with_list
 from claimroles.operators.skew import (
     HOT_KEY_ROWS,
     HotKeys,
     count_copies,
     find_hot_keys,
+    sample_hot_keys,
     thin_out_copies,
 )
 from claimroles.sources.scratch import Scratch
@@ -116,26 +117,36 @@ def test_only_a_small_table_is_broadcast(spark, skewed):
         assert "Broadcast" not in plan(10**9)
 
 
-def test_an_oversized_list_continues_on_further_rows_with_nothing_lost(spark):
-    groups = {
-        "few": ["b", "a", "b", None],
-        "many": [f"entry{number}" for number in range(1000)],
-        None: ["copy"] * 1000,
-    }
-    entries = [(key, entry) for key in groups for entry in groups[key]]
-    rows = spark.createDataFrame(entries, "key string, entry string")
-
-    with settings(spark, {LIST_PAGE_ROWS: "100"}):
-        pages = summarise_with_lists(
-            rows, ["key"], {"listed": sorted_list("entry")}, {"total": F.count("*")}
-        ).collect()
-
-    assert [tuple(page) for page in pages if page.key == "few"] == [("few", 4, "a, b, b")]
-    for key in ("many", None):
-        lists = [page.listed.split(", ") for page in pages if page.key == key]
-        assert Counter(entry for entries in lists for entry in entries) == Counter(groups[key])
-        assert max(map(len, lists)) < 150
-        assert {page.total for page in pages if page.key == key} == {1000}
+def test_repeats_can_be_dropped_within_the_shuffle_of_the_join(spark, skewed, lookup):
+    repeated = lookup.union(lookup)
+
+    with settings(spark, FIXED_PARTITIONS):
+        joined = spread_join(skewed, repeated, "key", "left", find_hot_keys(skewed, "key"), True)
+
+        assert bag(joined) == bag(skewed.join(lookup, "key", "left").select(*joined.columns))
+        assert physical_plan(joined).count("Exchange") == 2
+
+
+def test_one_sample_answers_for_several_terms(spark, skewed):
+    with settings(spark, FIXED_PARTITIONS):
+        key, unique, parity = sample_hot_keys(skewed, ["key", "id", "string(id % 2)"])
+
+    assert (key.values, unique, set(parity.values)) == ((7,), None, {"0", "1"})
+
+
+def test_only_reported_keys_get_a_list_and_a_hot_one_is_dealt_out(spark, skewed, lookup):
+    rows = skewed.where("key IS NULL OR key < 20")
+    entry = F.when(F.col("value") < 40, F.col("value")).otherwise(F.raise_error("listed in vain"))
+
+    with settings(spark, FIXED_PARTITIONS):
+        listed = with_list(rows, lookup, "key", sorted_list(entry).alias("values"))
+
+        assert bag(listed.drop("id")) == {
+            (None, None): ROWS // 3,
+            (7, "14, 15"): ROWS // 3 + 1,
+            **{(key, f"{2 * key}, {2 * key + 1}"): 1 for key in (1, 4, 10, 13, 16, 19)},
+        }
+        assert largest_task_share(listed) < 0.25
 
 
 def test_components_match_a_flood_fill(spark):
