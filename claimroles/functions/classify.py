@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimroles import domain
@@ -60,6 +60,13 @@ def first_party_kind() -> Column:
     return F.coalesce(*(F.when(is_code("origin", *origins), kind) for kind, origins in kinds))
 
 
+def reaches_whole_claim(exposures: DataFrame) -> Column:
+    """Whether a row of either exposure table can matter to contacts outside its own case."""
+    first_party = is_code("loss_party", domain.FIRST_PARTY_LOSS)
+    is_motor = "origin" in exposures.columns
+    return first_party | first_party_kind().isNotNull() if is_motor else first_party
+
+
 def vehicle_situation(exposures: str, incidents: str, vehicle_incidents: str) -> Column:
     """Class a case by the first of these three count columns that is zero."""
     return (

@@ -2,30 +2,29 @@
 
 A role depends only on its claim contact's own contact rows, cases and claim. So the merge finds
 the claim contacts that a new row touches, works out their roles afresh, and writes only what
-differs from the target. Only added rows can be told by their date: after any other change to the
-extract, such as a corrected rule, load in full.
+differs from the target. Each step stores its keys, so that while these are few, the next step only
+filters a table where it lies and nothing large is shuffled.
+
+Only added rows can be told by their date: after any other change to the extract, such as a
+corrected rule, load in full.
 """
 
 import logging
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimroles.domain import FIRST_PARTY_LOSS
-from claimroles.functions.classify import first_party_kind
-from claimroles.functions.codes import is_code
+from claimroles.functions.classify import reaches_whole_claim
 from claimroles.operators.changes import changed_rows
 from claimroles.operators.groups import stack
-from claimroles.operators.joins import having_match, spread_join
-from claimroles.plans.load import replace_target
-from claimroles.roles.assembly import LOAD_TABLES, all_roles, role_lookups, target_rows
-from claimroles.roles.contacts import hot_cases, hot_claims, hot_roots
-from claimroles.roles.increments import lookups_for
+from claimroles.operators.joins import narrowed_to, salted_join
+from claimroles.roles.assembly import LOAD_TABLES, stored_roles
+from claimroles.roles.contacts import CONTACT_KEY
+from claimroles.roles.increments import are_few, claim_contacts_of, narrowed_staging
 from claimroles.roles.policies import OWN_CASE, Policy
 from claimroles.roles.target import role_table
-from claimroles.sources.publishing import DELETED
+from claimroles.sources.keyed import DELETED
 from claimroles.sources.schemas import CONTACT_ROLES
 from claimroles.sources.scratch import Scratch, keep
 from claimroles.sources.staging import Staging, created_since
@@ -38,7 +37,8 @@ def load_as_of(staging: Staging, target: str, cut_off: datetime, policy: Policy
 
     Neither step checks for duplicate keys; the lowest exposure of a case wins.
     """
-    replace_target(staging.as_of(cut_off), target, policy)
+    roles = stored_roles(staging.as_of(cut_off), policy)
+    role_table(staging.spark, target, policy).replace(roles, in_buckets=True)
 
 
 def merge_delta(
@@ -56,12 +56,10 @@ def merge_delta(
     version = table.version_to_change()
 
     with Scratch(staging.spark) as scratch:
-        touched = scratch.keep(_touched_claim_contacts(staging, since))
-        contacts = scratch.keep(_contacts_of(touched, staging))
-        lookups = lookups_for(contacts, role_lookups(staging, policy), scratch)
-        fresh = all_roles(contacts, replace(lookups, claim_contacts=touched))
-        held = having_match(table.read(version), touched, "claim_contact_id")
-        changes = keep(changed_rows(held, target_rows(fresh), table.key))
+        touched = _touched_claim_contacts(staging, since, scratch)
+        fresh = stored_roles(_extract_for(touched, staging, scratch), policy)
+        held = narrowed_to(table.read(version, near=touched), touched, "claim_contact_id")
+        changes = keep(changed_rows(held, fresh, table.key))
 
     changes = changes.withColumn("row", F.coalesce("new", "old"))
     if changes.isEmpty():
@@ -72,49 +70,37 @@ def merge_delta(
     return _visible_changes(changes)
 
 
-def _touched_claim_contacts(staging: Staging, since: datetime) -> DataFrame:
+def _touched_claim_contacts(staging: Staging, since: datetime, scratch: Scratch) -> DataFrame:
     """All distinct rows of each claim contact whose roles a new contact or exposure may change."""
-    is_new = created_since(since)
+    is_new, claim_contacts = created_since(since), staging.claim_contacts
     exposures = staging.all_exposures("*").where(is_new)
-
-    headers = staging.headers.select("header_id", "case_id")
-    on_changed_case = having_match(
-        staging.contacts.select("contact_id", "root_case_id", "header_id"),
-        having_match(headers, exposures, "case_id", hot_cases(staging)),
-        "header_id",
-    )
-    contacts = stack([staging.contacts.where(is_new), on_changed_case])
-    placed = spread_join(
-        contacts.select("contact_id", "root_case_id"),
-        _claim_roots(staging),
-        "root_case_id",
-        hot=hot_roots(staging),
-    )
-
     # Only a first-party exposure reaches beyond its case, so a block claim is not redone for
     # each third-party case that it gains.
-    claim_wide = exposures.where(
-        is_code("loss_party", FIRST_PARTY_LOSS) | first_party_kind().isNotNull()
-    )
-    claim_contacts = staging.claim_contacts
-    touched = stack(
-        [
-            having_match(claim_contacts, placed, ["contact_id", "claim_id"]),
-            having_match(claim_contacts, claim_wide, "claim_id", hot_claims(staging)),
-        ]
-    )
-    return having_match(claim_contacts, touched, "claim_contact_id").distinct()
-
-
-def _contacts_of(claim_contacts: DataFrame, staging: Staging) -> DataFrame:
-    """The contact rows, old and new, that may be placed on these claim contacts."""
-    rooted = spread_join(claim_contacts, _claim_roots(staging), "claim_id", hot=hot_claims(staging))
+    whole_claim = F.when(reaches_whole_claim(exposures), F.col("claim_id")).alias("claim_id")
+    changed = scratch.keep(exposures.select("case_id", whole_claim))
+
+    headers = scratch.keep(narrowed_to(staging.headers, changed, "case_id").select("header_id"))
+    contacts = staging.contacts.select(*CONTACT_KEY, "header_id", "created_at")
+    contacts = stack([contacts.where(is_new), narrowed_to(contacts, headers, "header_id")])
+    contacts = scratch.keep(contacts.select(*CONTACT_KEY))
+
+    claims = narrowed_to(staging.claims, contacts, "root_case_id")
+    of_contacts = claim_contacts_of(contacts, claims, claim_contacts, scratch)
+    touched = stack([of_contacts, narrowed_to(claim_contacts, changed, "claim_id")])
+    touched = scratch.keep(touched.select("claim_contact_id"))
+    return scratch.keep(narrowed_to(claim_contacts, touched, "claim_contact_id").distinct())
+
+
+def _extract_for(claim_contacts: DataFrame, staging: Staging, scratch: Scratch) -> Staging:
+    """An extract with only these claim contacts and their contact rows, old and new."""
+    claims = staging.claims.select("claim_id", "root_case_id")
+    roots = narrowed_to(claims, claim_contacts, "claim_id").distinct()
+    keys = scratch.keep(salted_join(claim_contacts, roots, "claim_id").select(*CONTACT_KEY))
     contacts = staging.contacts.drop("link_id", "created_at")
-    return having_match(contacts, rooted, ["contact_id", "root_case_id"])
-
-
-def _claim_roots(staging: Staging) -> DataFrame:
-    return staging.claims.select("claim_id", "root_case_id").distinct()
+    contacts = scratch.keep(narrowed_to(contacts, keys, CONTACT_KEY))
+    if are_few(contacts, staging.claim_contacts):
+        staging = narrowed_staging(staging, contacts, claim_contacts, scratch)
+    return staging.replace(contacts=contacts, claim_contacts=claim_contacts)
 
 
 def _visible_changes(changes: DataFrame) -> DataFrame:

@@ -9,10 +9,13 @@ from claimroles.audits.references import on_case
 from claimroles.audits.tracing import trace_roles
 from claimroles.domain import HOUSEHOLD
 from claimroles.plans.packs import Report, SavedPack, save_pack
+from claimroles.sources.publishing import Publication
 from claimroles.sources.schemas import CONTACT_ROLES, check_schema
-from claimroles.sources.scratch import Scratch
+from claimroles.sources.scratch import Scratch, scratch_scope
 from claimroles.sources.staging import Staging
 
+HOUSEHOLD_REPORTS = "household reports"
+
 _TABLES = (
     "claims",
     "claim_contacts",
@@ -44,17 +47,18 @@ def run_household_audit(
     run: str | None = None,
 ) -> SavedPack:
     """Save all household reports in ``output``. Neither the staging tables nor the roles change."""
-    check_schema("loaded roles", loaded.schema, CONTACT_ROLES)
-    staging.open(*_TABLES)
-    with Scratch(staging.spark) as scratch:
-        reports = _reports(staging, loaded, parameters, scratch)
-        return save_pack(staging.spark, reports, output, run)
+    Publication(staging.spark, output).version_to_replace(HOUSEHOLD_REPORTS)
+    with scratch_scope(staging.spark) as scratch:
+        reports = household_reports(staging, loaded, parameters, scratch)
+        return save_pack(staging.spark, HOUSEHOLD_REPORTS, reports, output, run)
 
 
-def _reports(
+def household_reports(
     staging: Staging, loaded: DataFrame, asked: HouseholdParameters, scratch: Scratch
 ) -> dict[str, Report]:
     """The reports by name. What several of them build on is computed here, once."""
+    check_schema("loaded roles", loaded.schema, CONTACT_ROLES)
+    staging.open(*_TABLES)
     roles, details = scratch.keep_all(
         trace_roles(loaded, staging, HOUSEHOLD), cases.case_detail(staging)
     )
@@ -63,48 +67,27 @@ def _reports(
     )
 
     return {
-        "hh_incident_shape_profile": Report(
-            lambda: incidents.shape_profile(staging), ["-exposures"]
-        ),
+        "hh_incident_shape_profile": Report(lambda: incidents.shape_profile(staging)),
         "hh_incident_completeness": Report(
             lambda: incidents.completeness(staging.exposures_household)
         ),
-        "hh_orphan_exposure_summary": Report(
-            lambda: incidents.orphan_exposure_summary(staging), ["-not_found"]
-        ),
-        "hh_orphan_exposure_list": Report(
-            lambda: incidents.orphan_exposure_list(staging), ["loss_party", "claim_ref"]
-        ),
-        "hh_orphan_prefix_profile": Report(
-            lambda: incidents.orphan_prefix_profile(staging), ["-exposures"]
-        ),
+        "hh_orphan_exposure_summary": Report(lambda: incidents.orphan_exposure_summary(staging)),
+        "hh_orphan_exposure_list": Report(lambda: incidents.orphan_exposure_list(staging)),
+        "hh_orphan_prefix_profile": Report(lambda: incidents.orphan_prefix_profile(staging)),
         "hh_incident_sample": Report(
             lambda: incidents.sample(staging.incidents, asked.sample_rows)
         ),
-        "hh_orphan_role_summary": Report(
-            lambda: incidents.orphan_role_summary(orphans), ["-role_rows"]
-        ),
+        "hh_orphan_role_summary": Report(lambda: incidents.orphan_role_summary(orphans)),
         "hh_orphan_propagation": Report(lambda: incidents.orphan_propagation(orphans, staging)),
-        "hh_orphan_role_list": Report(
-            lambda: incidents.orphan_role_list(orphans, staging), ["role", "claim_ref"]
-        ),
-        "hh_cases_without_exposure": Report(
-            lambda: cases.cases_without_exposure(staging), ["case_type", "claim_ref"]
-        ),
-        "hh_vehicle_situation_summary": Report(
-            lambda: cases.vehicle_situation_summary(situations), ["role", "situation"]
-        ),
+        "hh_orphan_role_list": Report(lambda: incidents.orphan_role_list(orphans, staging)),
+        "hh_cases_without_exposure": Report(lambda: cases.cases_without_exposure(staging)),
+        "hh_vehicle_situation_summary": Report(lambda: cases.vehicle_situation_summary(situations)),
         "hh_vehicle_situation_list": Report(
             lambda: cases.vehicle_situation_list(
                 situations, details, staging, asked.role, asked.show_ok
-            ),
-            ["role", "situation", "claim_ref"],
-        ),
-        "hh_case_detail": Report(
-            lambda: on_case(details, asked.case_id), ["case_id", "exposure_id"]
-        ),
-        "hh_shared_role_summary": Report(lambda: shared.role_summary(roles), ["-shared_groups"]),
-        "hh_shared_role_list": Report(
-            lambda: shared.role_list(roles, staging, asked.role), ["role", "claim_ref"]
+            )
         ),
+        "hh_case_detail": Report(lambda: on_case(details, asked.case_id)),
+        "hh_shared_role_summary": Report(lambda: shared.role_summary(roles)),
+        "hh_shared_role_list": Report(lambda: shared.role_list(roles, staging, asked.role)),
     }

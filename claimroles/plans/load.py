@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from claimroles.audits.intake import BLOCKING_KEYS, duplicate_keys
 from claimroles.errors import DuplicateKeysError
+from claimroles.plans.packs import Report, save_pack
 from claimroles.roles.assembly import LOAD_TABLES, contact_roles, stored_roles
 from claimroles.roles.policies import OWN_CASE, Policy
 from claimroles.roles.target import role_table
@@ -21,12 +22,13 @@ def load_roles(staging: Staging, target: str, policy: Policy = OWN_CASE) -> Data
     """Replace the target with the roles of this extract, and return its rows.
 
     Readers see the previous target until the new one is complete, so a stopped load can simply
-    be started again. Raises ``DuplicateKeysError``, having written nothing, if the policy needs
+    be started again. Raises ``DuplicateKeysError``, with the target untouched, if the policy needs
     one exposure on a case that has several.
     """
+    role_table(staging.spark, target).version_to_replace()
     staging.open(*LOAD_TABLES)
     if policy.needs_one_exposure_per_case:
-        refuse_duplicates(duplicate_keys(staging, BLOCKING_KEYS))
+        refuse_duplicates(staging, target)
     return replace_target(staging, target, policy)
 
 
@@ -45,18 +47,25 @@ def load_or_preview(staging: Staging, target: str, policy: Policy = OWN_CASE) ->
     try:
         return load_roles(staging, target, policy)
     except DuplicateKeysError as blocked:
-        log.warning("%s", blocked)
+        log.warning("nothing was loaded: %s", blocked)
         return contact_roles(staging, policy)
 
 
-def refuse_duplicates(keys: DataFrame) -> None:
-    """Raise ``DuplicateKeysError`` if there are any of these blocking ``duplicate_keys``."""
-    examples = keys.orderBy("check_name", "key_value").take(_KEYS_IN_MESSAGE)
-    if not examples:
+def refuse_duplicates(staging: Staging, target: str) -> None:
+    """Raise ``DuplicateKeysError`` if a case has several exposure rows where it may have one.
+
+    All such keys are first saved beside the target, as the report ``blocking_keys``.
+    """
+    keys = duplicate_keys(staging, BLOCKING_KEYS)
+    if keys.isEmpty():
         return
-    lines = [f"  {key.check_name} {key.key_value}: {key.row_count} rows" for key in examples]
-    total = len(examples) if len(examples) < _KEYS_IN_MESSAGE else keys.count()
-    if total > len(examples):
-        lines.append(f"  and {total - len(examples)} more; the duplicate_keys report lists all")
-    heading = f"nothing was loaded: {total} case(s) have more than one exposure row"
-    raise DuplicateKeysError("\n".join([heading, *lines]), keys)
+    output = f"{target.rstrip('/')}.blocked"
+    reports = {"blocking_keys": Report(lambda: keys)}
+    saved = save_pack(staging.spark, "blocking keys", reports, output).report("blocking_keys")
+    examples = saved.orderBy("check_name", "key_value").take(_KEYS_IN_MESSAGE)
+    lines = [
+        f"{saved.count()} case(s) have more than one exposure row, among them:",
+        *(f"  {key.check_name} {key.key_value}: {key.row_count} rows" for key in examples),
+        f"all are saved; see: claimroles export-report blocking_keys --output {output}",
+    ]
+    raise DuplicateKeysError("\n".join(lines), saved)

@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from claimroles.audits.intake import BLOCKING_KEYS, duplicate_keys
 from claimroles.domain import HOUSEHOLD_VEHICLE_INCIDENT_PREFIX
-from claimroles.errors import DuplicateKeysError
 from claimroles.functions.classify import has_vehicle_subtype
 from claimroles.operators.groups import stack
-from claimroles.plans.household_audit import run_household_audit
-from claimroles.plans.load import refuse_duplicates, replace_target
-from claimroles.plans.motor_audit import run_motor_audit
+from claimroles.plans.household_audit import HOUSEHOLD_REPORTS, run_household_audit
+from claimroles.plans.load import replace_target
+from claimroles.plans.motor_audit import MOTOR_REPORTS, run_motor_audit
 from claimroles.plans.packs import Report, SavedPack, current_pack, save_pack
 from claimroles.roles.assembly import contact_roles
 from claimroles.roles.target import read_roles, role_table
@@ -27,6 +26,8 @@ log = logging.getLogger(__name__)
 
 BLOCKING_CHECK = "duplicate_case_keys"
 
+_SIGN_OFF = "sign-off sheet"
+
 
 def run_migration(staging: Staging, target: str, output: str) -> DataFrame:
     """Migrate an extract and return the sign-off sheet.
@@ -40,7 +41,10 @@ def run_migration(staging: Staging, target: str, output: str) -> DataFrame:
     spark = staging.spark
     staging.open(*STAGING_SCHEMAS)
     sign_off_output = f"{output}/sign_off"
-    finished_runs = Publication(spark, sign_off_output).current().number
+    role_table(spark, target).version_to_replace()
+    for product, kind in (("motor", MOTOR_REPORTS), ("household", HOUSEHOLD_REPORTS)):
+        Publication(spark, f"{output}/{product}").version_to_replace(kind)
+    finished_runs = Publication(spark, sign_off_output).version_to_replace(_SIGN_OFF).number
     run = f"{finished_runs + 1}-{staging.fingerprint() or uuid4().hex}"
 
     def audit(product: str, run_audit: Callable[..., SavedPack], loaded: DataFrame) -> SavedPack:
@@ -51,22 +55,20 @@ def run_migration(staging: Staging, target: str, output: str) -> DataFrame:
 
     with Scratch(spark) as scratch:
         blocking = scratch.keep(duplicate_keys(staging, BLOCKING_KEYS))
-        try:
-            refuse_duplicates(blocking)
-        except DuplicateKeysError as blocked:
-            log.warning("%s", blocked)
-            loaded = scratch.keep(contact_roles(staging))
-        else:
+        if blocking.isEmpty():
             loaded = _load_once(staging, target, run)
+        else:
+            log.warning("duplicate keys block the load; %s will list them all", sign_off_output)
+            loaded = scratch.keep(contact_roles(staging))
 
         motor = audit("motor", run_motor_audit, loaded)
         household = audit("household", run_household_audit, loaded)
 
         reports = {
-            "sign_off": Report(lambda: sign_off_sheet(blocking, motor, household), ["check_name"]),
-            "blocking_keys": Report(lambda: blocking, ["check_name", "key_value"]),
+            "sign_off": Report(lambda: sign_off_sheet(blocking, motor, household)),
+            "blocking_keys": Report(lambda: blocking),
         }
-        return save_pack(spark, reports, sign_off_output, run).report("sign_off")
+        return save_pack(spark, _SIGN_OFF, reports, sign_off_output, run).report("sign_off")
 
 
 def sign_off_sheet(blocking_keys: DataFrame, motor: SavedPack, household: SavedPack) -> DataFrame:

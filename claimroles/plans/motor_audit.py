@@ -18,10 +18,13 @@ from claimroles.domain import (
 )
 from claimroles.functions.codes import known_code
 from claimroles.plans.packs import Report, SavedPack, save_pack
+from claimroles.sources.publishing import Publication
 from claimroles.sources.schemas import CONTACT_ROLES, check_schema
-from claimroles.sources.scratch import Scratch
+from claimroles.sources.scratch import Scratch, scratch_scope
 from claimroles.sources.staging import Staging
 
+MOTOR_REPORTS = "motor reports"
+
 _TABLES = (
     "claims",
     "contacts",
@@ -62,103 +65,92 @@ def run_motor_audit(
     run: str | None = None,
 ) -> SavedPack:
     """Save all motor reports in ``output``. Neither the staging tables nor the roles change."""
-    check_schema("loaded roles", loaded.schema, CONTACT_ROLES)
-    staging.open(*_TABLES)
-    with Scratch(staging.spark) as scratch:
-        reports = _reports(staging, loaded, parameters, scratch)
-        return save_pack(staging.spark, reports, output, run)
+    Publication(staging.spark, output).version_to_replace(MOTOR_REPORTS)
+    with scratch_scope(staging.spark) as scratch:
+        reports = motor_reports(staging, loaded, parameters, scratch)
+        return save_pack(staging.spark, MOTOR_REPORTS, reports, output, run)
 
 
-def _reports(
+def motor_reports(
     staging: Staging, loaded: DataFrame, asked: MotorParameters, scratch: Scratch
 ) -> dict[str, Report]:
     """The reports by name. What several of them build on is computed here, once."""
+    check_schema("loaded roles", loaded.schema, CONTACT_ROLES)
+    staging.open(*_TABLES)
     roles, gaps, expected = scratch.keep_all(
         trace_roles(loaded, staging, MOTOR),
         vehicles.gaps(staging),
         first_party.expected_roles(staging),
     )
     on_hire = scratch.keep(hire.linked_roles(roles, staging))
-    by_claim, by_role_and_claim = ["claim_ref"], ["role", "claim_ref"]
 
     return {
         "motor_incident_type_profile": Report(
-            lambda: exposures.incident_type_profile(staging.exposures_motor),
-            ["origin", "incident_type"],
+            lambda: exposures.incident_type_profile(staging.exposures_motor)
         ),
         "motor_untyped_incidents": Report(
-            lambda: exposures.untyped_incidents(staging.exposures_motor), ["origin"]
-        ),
-        "motor_vehicle_gap_summary": Report(
-            lambda: vehicles.gap_summary(gaps), ["problem", "-role_rows"]
+            lambda: exposures.untyped_incidents(staging.exposures_motor)
         ),
+        "motor_vehicle_gap_summary": Report(lambda: vehicles.gap_summary(gaps)),
         "motor_vehicle_gap_list": Report(
-            lambda: vehicles.gap_list(gaps, staging, asked.problem, asked.role), by_role_and_claim
+            lambda: vehicles.gap_list(gaps, staging, asked.problem, asked.role)
         ),
-        "motor_case_detail": Report(
-            lambda: exposures.case_detail(staging, asked.case_id), ["case_id", "exposure_id"]
-        ),
-        "motor_shared_role_summary": Report(lambda: shared.role_summary(roles), ["-shared_groups"]),
+        "motor_case_detail": Report(lambda: exposures.case_detail(staging, asked.case_id)),
+        "motor_shared_role_summary": Report(lambda: shared.role_summary(roles)),
         "motor_shared_role_list": Report(
-            lambda: shared.role_list(roles, staging, asked.shared_role), by_claim
+            lambda: shared.role_list(roles, staging, asked.shared_role)
         ),
         "motor_shared_incident_roles": Report(
-            lambda: shared.incident_list(roles, staging, asked.single_roles), by_role_and_claim
+            lambda: shared.incident_list(roles, staging, asked.single_roles)
         ),
         "motor_non_hire_on_hire_summary": Report(
-            lambda: hire.non_hire_summary(on_hire, asked.hire_roles), ["-role_rows"]
+            lambda: hire.non_hire_summary(on_hire, asked.hire_roles)
         ),
         "motor_non_hire_on_hire_list": Report(
-            lambda: hire.non_hire_list(on_hire, staging, asked.hire_roles, asked.role),
-            by_role_and_claim,
+            lambda: hire.non_hire_list(on_hire, staging, asked.hire_roles, asked.role)
         ),
         "motor_hire_role_mislinked": Report(
-            lambda: hire.mislinked_roles(roles, staging, asked.hire_roles), by_claim
+            lambda: hire.mislinked_roles(roles, staging, asked.hire_roles)
         ),
         "motor_hire_without_contact": Report(
-            lambda: hire.exposures_without_contact(staging, asked.hire_roles), by_claim
+            lambda: hire.exposures_without_contact(staging, asked.hire_roles)
         ),
         "motor_hire_contact_without_exposure": Report(
-            lambda: hire.contacts_without_exposure(staging, asked.hire_roles), by_claim
+            lambda: hire.contacts_without_exposure(staging, asked.hire_roles)
         ),
         "motor_vehicle_role_on_hire_incident": Report(
-            lambda: hire.vehicle_roles_on_hire_incident(roles, staging), by_role_and_claim
+            lambda: hire.vehicle_roles_on_hire_incident(roles, staging)
         ),
         "motor_lost_case_funnel": Report(
-            lambda: vehicles.lost_case_funnel(gaps, staging), ["-cases"], internal=True
+            lambda: vehicles.lost_case_funnel(gaps, staging), internal=True
         ),
         "motor_orphan_incident_summary": Report(
-            lambda: exposures.orphan_incident_summary(staging), ["-not_found"], internal=True
+            lambda: exposures.orphan_incident_summary(staging), internal=True
         ),
         "motor_case_incident_check": Report(
-            lambda: exposures.case_incident_check(staging, asked.case_id),
-            ["case_id", "exposure_id"],
-            internal=True,
+            lambda: exposures.case_incident_check(staging, asked.case_id), internal=True
         ),
         "motor_exposure_rule_listing": Report(
-            lambda: exposures.exposure_rule_listing(staging.code_lists), ["rule_key"]
+            lambda: exposures.exposure_rule_listing(staging.code_lists)
         ),
         "motor_first_party_missing_summary": Report(
-            lambda: first_party.missing_summary(expected, staging), ["kind", "-role_rows"]
+            lambda: first_party.missing_summary(expected, staging)
         ),
         "motor_first_party_missing_list": Report(
-            lambda: first_party.missing_list(expected, staging, asked.kind, asked.role),
-            by_role_and_claim,
+            lambda: first_party.missing_list(expected, staging, asked.kind, asked.role)
         ),
         "motor_first_party_ambiguous_summary": Report(
-            lambda: first_party.ambiguous_summary(expected, staging), ["kind"]
+            lambda: first_party.ambiguous_summary(expected, staging)
         ),
         "motor_first_party_ambiguous_list": Report(
-            lambda: first_party.ambiguous_list(expected, staging, asked.kind), by_claim
+            lambda: first_party.ambiguous_list(expected, staging, asked.kind)
         ),
         "motor_first_party_link_proof": Report(
-            lambda: first_party.link_proof(roles, expected, staging), ["kind", "role"]
-        ),
-        "motor_first_party_incident_rules": Report(
-            lambda: first_party.incident_rules(staging), ["exposure_hint", "role"]
+            lambda: first_party.link_proof(roles, expected, staging)
         ),
+        "motor_first_party_incident_rules": Report(lambda: first_party.incident_rules(staging)),
         "motor_first_party_shared_roles": Report(
-            lambda: shared.first_party_summary(roles, staging), ["-shared_groups"]
+            lambda: shared.first_party_summary(roles, staging)
         ),
-        "motor_vehicle_link_proof": Report(lambda: vehicles.link_proof(roles, staging), ["role"]),
+        "motor_vehicle_link_proof": Report(lambda: vehicles.link_proof(roles, staging)),
     }

@@ -1,7 +1,7 @@
 """Saving a set of reports as one unit, and reading it back."""
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimroles.errors import SchemaError
+from claimroles.plans.report_order import in_reading_order, sort_keys
 from claimroles.session import run_together
 from claimroles.sources.files import Folder
-from claimroles.sources.publishing import Publication
+from claimroles.sources.publishing import Publication, Version
 
 log = logging.getLogger(__name__)
 
@@ -23,8 +24,6 @@ class Report:
     """One report of a pack."""
 
     build: Callable[[], DataFrame]
-    order: Sequence[str] = ()
-    """Columns that each saved file is sorted by; a leading ``-`` sorts downwards."""
     internal: bool = False
     """Whether it is for the migration team only, and so saved apart from the analysts' reports."""
 
@@ -59,29 +58,43 @@ def current_pack(spark: SparkSession, output: str, run: str | None = None) -> Sa
 
 
 def save_pack(
-    spark: SparkSession, reports: Mapping[str, Report], output: str, run: str | None = None
+    spark: SparkSession,
+    kind: str,
+    reports: Mapping[str, Report],
+    output: str,
+    run: str | None = None,
+    across_files: bool = False,
+    verify: Callable[[dict[str, int]], None] | None = None,
 ) -> SavedPack:
-    """Save all reports in full, and only then let them replace the earlier run's."""
+    """Save all reports in full, and only then let them replace an earlier pack of their ``kind``.
+
+    Each file is in its report's declared order; ``across_files`` sorts the whole report, at the
+    cost of a shuffle. ``verify`` is given the saved row counts and may raise to publish nothing.
+    """
     publication = Publication(spark, output)
-    previous = publication.current()
+    previous = publication.version_to_replace(kind)
     subfolder = publication.new_subfolder(previous)
     pack = SavedPack(spark, publication.folder / subfolder)
 
-    row_counts = run_together(spark, [partial(_save, pack, *entry) for entry in reports.items()])
+    saves = [partial(_save, pack, *entry, across_files) for entry in reports.items()]
+    row_counts = run_together(spark, saves)
+    if verify is not None:
+        verify(dict(zip(reports, row_counts)))
     entries = F.map_from_arrays(F.lit(list(reports)), F.lit(row_counts).cast("array<bigint>"))
     contents = spark.range(1, numPartitions=1).select(F.explode(entries))
     contents.toDF("report", "row_count").write.parquet(f"{pack.location}/{_CONTENTS}")
 
-    publication.publish(previous, [subfolder], run, f"{len(reports)} reports")
-    log.info("saved %d reports in %s", len(reports), pack.location)
+    publication.publish(previous, Version(subfolders=[subfolder], run=run, kind=kind, content=kind))
+    log.info("saved the %s in %s", kind, pack.location)
     return pack
 
 
-def _save(pack: SavedPack, name: str, report: Report) -> int:
+def _save(pack: SavedPack, name: str, report: Report, across_files: bool) -> int:
     rows = report.build()
-    if report.order:
-        order = [F.desc(key[1:]) if key.startswith("-") else F.asc(key) for key in report.order]
-        rows = rows.sortWithinPartitions(*order)
+    if across_files:
+        rows = in_reading_order(name, rows)
+    elif keys := sort_keys(name):
+        rows = rows.sortWithinPartitions(*keys)
     location = f"{pack.location}/{_INTERNAL if report.internal else _SHARED}/{name}"
     rows.write.parquet(location)
     return pack.spark.read.schema(rows.schema).parquet(location).count()

@@ -12,7 +12,7 @@ from claimroles.sources.staging import Staging
 
 def or_scratch(spark: SparkSession, location: str | None) -> str:
     """The location, or a new scratch folder for a trial run."""
-    return location or Scratch(spark).location
+    return location or Scratch(spark) / "output"
 
 
 def loaded_roles(staging: Staging, target: str | None) -> DataFrame:

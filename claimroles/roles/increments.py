@@ -4,11 +4,14 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from claimroles.operators.joins import having_match
+from claimroles.functions.classify import reaches_whole_claim
+from claimroles.operators.groups import stack
+from claimroles.operators.joins import narrowed_to, salted_join
 from claimroles.operators.sizing import input_bytes
 from claimroles.roles.assembly import RoleLookups
 from claimroles.roles.linking import offers_to
 from claimroles.sources.scratch import Scratch
+from claimroles.sources.staging import Staging
 
 SMALL_SHARE = 0.05
 
@@ -24,26 +27,85 @@ def kept_lookups(lookups: RoleLookups, scratch: Scratch) -> RoleLookups:
     return replace(lookups, claims=claims, claim_contacts=claim_contacts, offers=offers)
 
 
+def are_few(contacts: DataFrame, claim_contacts: DataFrame) -> bool:
+    """Whether it pays to narrow the lookups to these contacts."""
+    return input_bytes(contacts) <= SMALL_SHARE * input_bytes(claim_contacts)
+
+
 def lookups_for(contacts: DataFrame, lookups: RoleLookups, scratch: Scratch) -> RoleLookups:
-    """``narrowed_lookups`` if the contacts are few enough for that to pay, else all of them."""
-    if input_bytes(contacts) > SMALL_SHARE * input_bytes(lookups.claim_contacts):
-        return lookups
-    return narrowed_lookups(contacts, lookups, scratch)
+    """``narrowed_lookups`` if the contacts ``are_few``, else all of them."""
+    if are_few(contacts, lookups.claim_contacts):
+        return narrowed_lookups(contacts, lookups, scratch)
+    return lookups
 
 
 def narrowed_lookups(contacts: DataFrame, lookups: RoleLookups, scratch: Scratch) -> RoleLookups:
-    """The part of the lookups that these contacts can reach.
+    """The part of the ``kept_lookups`` that these contacts can reach.
 
     An outer join cannot broadcast its left side, so even one contact would shuffle all headers
     and offers. A semi join can broadcast the contacts' keys, and then only scans them.
     """
-    claims = scratch.keep(having_match(lookups.claims, contacts, "root_case_id"))
-    headers = scratch.keep(having_match(lookups.headers, contacts, "header_id"))
-    of_contacts = having_match(lookups.claim_contacts, contacts, "contact_id")
+    claims, headers = scratch.keep_all(
+        narrowed_to(lookups.claims, contacts, "root_case_id"),
+        narrowed_to(lookups.headers, contacts, "header_id"),
+    )
     return replace(
         lookups,
         claims=claims,
-        claim_contacts=having_match(of_contacts, claims, "claim_id"),
+        claim_contacts=claim_contacts_of(contacts, claims, lookups.claim_contacts, scratch),
         headers=headers,
         offers=offers_to(lookups.offers, cases=headers, claims=claims),
     )
+
+
+def claim_contacts_of(
+    contacts: DataFrame, claims: DataFrame, claim_contacts: DataFrame, scratch: Scratch
+) -> DataFrame:
+    """The rows that attach these contacts to their own claims.
+
+    A panel supplier is on very many claims, so the contact alone would be a hot key. Together
+    with the claim it is not.
+    """
+    roots = claims.select("root_case_id", "claim_id").distinct()
+    pairs = salted_join(contacts.select("contact_id", "root_case_id"), roots, "root_case_id")
+    return narrowed_to(claim_contacts, scratch.keep(pairs), ["contact_id", "claim_id"])
+
+
+def narrowed_staging(
+    staging: Staging, contacts: DataFrame, claim_contacts: DataFrame, scratch: Scratch
+) -> Staging:
+    """The part of an extract that decides the roles of stored contacts on their claim contacts.
+
+    Each table is scanned and filtered, so picks, losses and risks are then aggregated only for
+    the cases and claims concerned.
+    """
+    headers, risks = scratch.keep_all(
+        narrowed_to(staging.headers, contacts, "header_id"),
+        narrowed_to(staging.selected_risks, contacts, "root_case_id"),
+    )
+
+    def reachable(exposures: DataFrame) -> DataFrame:
+        """An exposure may be found both ways; the load ignores repeated rows."""
+        claim_wide = exposures.where(reaches_whole_claim(exposures))
+        on_claim = narrowed_to(claim_wide, claim_contacts, "claim_id")
+        return narrowed_to(exposures, headers, "case_id").unionByName(on_claim)
+
+    motor, household, units = scratch.keep_all(
+        reachable(staging.exposures_motor),
+        reachable(staging.exposures_household),
+        narrowed_to(staging.risk_units, risks, ["policy_key", "risk_id"]),
+    )
+    # A household loss takes its reference from its own claim, which may be another one.
+    claims, incidents = scratch.keep_all(
+        narrowed_to(staging.claims, stack([claim_contacts, household]), "claim_id"),
+        narrowed_to(staging.incidents, household, "incident_id"),
+    )
+    return staging.replace(
+        claims=claims,
+        headers=headers,
+        exposures_motor=motor,
+        exposures_household=household,
+        incidents=incidents,
+        selected_risks=risks,
+        risk_units=units,
+    )

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimroles.roles.assembly import ASSIGNMENT_KEY
 from claimroles.roles.policies import OWN_CASE, Policy
-from claimroles.sources.publishing import KeyedTable
+from claimroles.sources.keyed import KeyedTable
 from claimroles.sources.reading import CATALOG_PREFIX, read_declared
 from claimroles.sources.schemas import CONTACT_ROLES, STORED_ROLES
 
 
 def role_table(spark: SparkSession, target: str, policy: Policy = OWN_CASE) -> KeyedTable:
     """The table in a target folder, keyed by assignment. It need not exist yet."""
-    return KeyedTable(spark, target, f"{policy.name} roles", STORED_ROLES, ASSIGNMENT_KEY)
+    return KeyedTable(spark, target, "roles", STORED_ROLES, ASSIGNMENT_KEY, variant=policy.name)
 
 
 def read_roles(spark: SparkSession, target: str) -> DataFrame:

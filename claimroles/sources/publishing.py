@@ -8,22 +8,14 @@ are still running.
 
 import json
 import re
-from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructType
+from pyspark.sql import SparkSession
 
-from claimroles.errors import ConcurrentWriteError, SchemaError, SettingError
+from claimroles.errors import ConcurrentWriteError, SettingError
 from claimroles.sources.files import Folder
-from claimroles.sources.reading import read_declared
-from claimroles.sources.schemas import schema_of
-
-DELETED = "_deleted"
-_VERSION = "_version"
-_MOST_CHANGE_SETS = 16
 
 
 @dataclass(frozen=True)
@@ -34,8 +26,15 @@ class Version:
     subfolders: Sequence[str] = ()
     run: str | None = None
     """The run that published it; a restart of that run can skip the step."""
+    kind: str | None = None
+    """What sort of output it is, such as roles. Only another of its kind may replace it."""
     content: str | None = None
-    """What the data is, in words. Only a job that makes the same may change it."""
+    """What the data is, in words. Only a job that makes the same may change part of it."""
+    copies: int = 1
+    """In a keyed table, the leading subfolders that hold whole rows; the rest hold changes."""
+    buckets: int = 1
+    held: Mapping[str, Sequence[int]] = field(default_factory=dict)
+    """Where there are several buckets, those for which each subfolder is current."""
 
 
 class Publication:
@@ -46,9 +45,22 @@ class Publication:
         self._versions = Folder(spark, self.folder / "_versions")
 
     def current(self) -> Version:
-        """The latest version."""
-        names = [name for name in self._versions.names() if name.endswith(".json")]
-        return Version(**json.loads(self._versions.read_text(max(names)))) if names else Version()
+        """The latest version. Numbers have no gaps, so a few probes find it without a listing."""
+        number, stride = 0, 1
+        while _file_of(number + stride) in self._versions:
+            number, stride = number + stride, 2 * stride
+        while stride := stride // 2:
+            number += stride if _file_of(number + stride) in self._versions else 0
+        if not number:
+            return Version()
+        return Version(**json.loads(self._versions.read_text(_file_of(number))))
+
+    def version_to_replace(self, kind: str) -> Version:
+        """The latest version; raises ``SettingError`` if it is another kind of output."""
+        version = self.current()
+        if version.kind not in (None, kind):
+            raise SettingError(f"{self.folder.location} holds {version.kind}, not {kind}")
+        return version
 
     def new_subfolder(self, after: Version) -> str:
         """An unused name for the next version's data."""
@@ -64,136 +76,13 @@ class Publication:
         past = {match.string for match in numbered if int(match[1]) <= version.number}
         return sorted(past.difference(version.subfolders))
 
-    def publish(
-        self, after: Version, subfolders: Sequence[str], run: str | None, content: str | None
-    ) -> Version:
+    def publish(self, after: Version, state: Version) -> Version:
         """Make fully written subfolders current, unless someone has published since ``after``."""
-        version = Version(after.number + 1, list(subfolders), run, content)
-        name = f"{version.number:012d}.json"
-        if not self._versions.create_text(name, json.dumps(asdict(version))):
+        version = replace(state, number=after.number + 1, subfolders=list(state.subfolders))
+        if not self._versions.create_text(_file_of(version.number), json.dumps(asdict(version))):
             raise ConcurrentWriteError(f"another job has written to {self.folder.location}")
         return version
 
 
-class KeyedTable:
-    """A published Parquet table with one row per key, which can be replaced or changed by key.
-
-    A change is written beside the last full copy, so it costs as much as the change and not as
-    the table. ``read`` lays the changes over that copy, and ``compact`` folds them into a new one.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        content: str,
-        schema: StructType,
-        key: Sequence[str],
-    ):
-        """``key`` holds column names or SQL terms. Nulls in it compare as equal."""
-        self.spark = spark
-        self.location = location
-        self.content = content
-        self.schema = schema
-        self.key = F.expr(f"struct({', '.join(key)})")
-        self._publication = Publication(spark, location)
-
-    def current(self) -> Version:
-        """The latest version; its number is 0 if the table was never written."""
-        return self._publication.current()
-
-    def version_to_change(self) -> Version:
-        """The latest version; raises ``SettingError`` if a different kind of job wrote it."""
-        version = self.current()
-        if version.content not in (None, self.content):
-            raise SettingError(f"{self.location} holds {version.content}, not {self.content}")
-        return version
-
-    def check(self) -> None:
-        """Raise ``SchemaError`` unless the table exists and has the declared columns."""
-        version = self.current()
-        if not version.subfolders:
-            raise SchemaError(f"no table has been published at {self.location}")
-        full_copy = self._publication.folder / version.subfolders[0]
-        read_declared(self.spark, self.location, full_copy, self.schema)
-
-    def read(self, version: Version | None = None) -> DataFrame:
-        """The rows of a version, by default the latest; none if the table was never written."""
-        subfolders = (version or self.current()).subfolders
-        if not subfolders:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        full_copy, *change_sets = (self._publication.folder / name for name in subfolders)
-        rows = self.spark.read.schema(self.schema).parquet(full_copy)
-        return self._overlay(rows, change_sets) if change_sets else rows
-
-    def replace(self, rows: DataFrame, run: str | None = None) -> Version:
-        """Make ``rows`` the whole table."""
-        return self._write_full_copy(rows, self.current(), run, self.content)
-
-    def upsert(
-        self, rows: DataFrame, after: Version | None = None, run: str | None = None
-    ) -> Version:
-        """Insert or replace rows by key; where a ``_deleted`` column is true, remove the key.
-
-        ``rows`` must have one row per key. ``after`` is the version they were worked out from:
-        the change is refused if the table has moved on since.
-        """
-        after = after or self.version_to_change()
-        if DELETED not in rows.columns:
-            rows = rows.withColumn(DELETED, F.lit(False))
-        if not after.subfolders:
-            return self._write_full_copy(rows.where(~F.col(DELETED)), after, run, self.content)
-
-        name = self._publication.new_subfolder(after)
-        stamp = F.lit(after.number + 1).cast("bigint").alias(_VERSION)
-        changes = rows.select(*self.schema.names, DELETED, stamp)
-        changes.write.parquet(self._publication.folder / name)
-        version = self._publication.publish(after, [*after.subfolders, name], run, self.content)
-        return self.compact() if len(version.subfolders) > _MOST_CHANGE_SETS else version
-
-    def absorb(
-        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], run: str | None = None
-    ) -> Version:
-        """Upsert rows, letting ``combine`` reduce each one and the stored row of its key to one.
-
-        ``rows`` must have one row per key and be cheap to read twice. If the latest version is
-        already from ``run``, they have been absorbed and nothing happens.
-        """
-        version = self.version_to_change()
-        if run is not None and version.run == run:
-            return version
-        if version.subfolders:
-            stored = self._match_keys(self.read(version), rows, "left_semi")
-            rows = combine(rows.unionByName(stored))
-        return self.upsert(rows, version, run)
-
-    def compact(self) -> Version:
-        """Fold pending changes into one plain Parquet folder."""
-        version = self.current()
-        if len(version.subfolders) <= 1:
-            return version
-        return self._write_full_copy(self.read(version), version, version.run, version.content)
-
-    def _write_full_copy(
-        self, rows: DataFrame, after: Version, run: str | None, content: str | None
-    ) -> Version:
-        name = self._publication.new_subfolder(after)
-        rows.select(*self.schema.names).write.parquet(self._publication.folder / name)
-        return self._publication.publish(after, [name], run, content)
-
-    def _overlay(self, rows: DataFrame, change_sets: Sequence[str]) -> DataFrame:
-        bookkeeping = schema_of(**{DELETED: BooleanType(), _VERSION: LongType()})
-        reader = self.spark.read.schema(StructType([*self.schema, *bookkeeping]))
-        changes = reader.parquet(*change_sets)
-        latest = (
-            changes.groupBy(F.hash(self.key), self.key)
-            .agg(F.max_by(F.struct(*self.schema.names, DELETED), _VERSION).alias("_row"))
-            .select("_row.*")
-        )
-        untouched = self._match_keys(rows, changes, "left_anti")
-        return untouched.unionByName(latest.where(~F.col(DELETED)).drop(DELETED))
-
-    def _match_keys(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
-        """Keys are unique, so none is hot. The hash only gives the join a number to sort by."""
-        keys = others.select(self.key.alias("_key"))
-        return rows.join(keys, [F.hash(self.key) == F.hash("_key"), self.key == F.col("_key")], how)
+def _file_of(number: int) -> str:
+    return f"{number:012d}.json"

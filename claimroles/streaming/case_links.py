@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType
 
-from claimroles.operators.joins import having_match
+from claimroles.operators.joins import narrowed_to
 from claimroles.roles.picks import (
     CANDIDATE_EXPOSURES,
     CANDIDATE_KEY,
@@ -12,7 +12,7 @@ from claimroles.roles.picks import (
     merge_motor_candidates,
     motor_candidates,
 )
-from claimroles.sources.publishing import KeyedTable
+from claimroles.sources.keyed import KeyedTable
 from claimroles.sources.schemas import BIGINT, TEXT, schema_of
 from claimroles.sources.scratch import Scratch
 from claimroles.streaming.arrivals import start_upserts
@@ -50,6 +50,7 @@ def maintain_case_links(
     """
     spark = exposures.sparkSession
     links = case_link_table(spark, target)
+    links.file_in_buckets()
     candidates = KeyedTable(
         spark, f"{target}/_candidates", "motor link candidates", _CANDIDATES, CANDIDATE_KEY
     )
@@ -57,8 +58,10 @@ def maintain_case_links(
     def upsert(batch: DataFrame, _: int) -> None:
         with Scratch(spark) as scratch:
             arrived = scratch.keep(merge_motor_candidates(motor_candidates(batch)))
-            version = candidates.absorb(arrived, combine=merge_motor_candidates)
-            touched = having_match(candidates.read(version), arrived, "case_id")
+            version = candidates.version_to_change()
+            earlier = narrowed_to(candidates.read(version, near=arrived), arrived, "case_id")
+            touched = scratch.keep(merge_motor_candidates(arrived.unionByName(earlier)))
+            candidates.upsert(touched, version)
             links.upsert(choose_motor_links(touched))
 
     return start_upserts(exposures, upsert, target, every)

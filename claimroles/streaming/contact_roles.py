@@ -26,8 +26,9 @@ def maintain_contact_roles(
     it, whatever the order of arrival. The target is the only state.
     """
     staging.open(*LOOKUP_TABLES)
-    lookups = kept_lookups(role_lookups(staging, policy), Scratch(staging.spark))
     table = role_table(staging.spark, target, policy)
+    table.file_in_buckets()
+    lookups = kept_lookups(role_lookups(staging, policy), Scratch(staging.spark))
 
     def upsert(batch: DataFrame, _: int) -> None:
         with Scratch(staging.spark) as scratch:

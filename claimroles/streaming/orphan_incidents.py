@@ -7,12 +7,11 @@ from pyspark.sql.types import DateType
 
 from claimroles.domain import HOUSEHOLD, MOTOR
 from claimroles.operators.groups import stack
-from claimroles.operators.joins import spread_join
-from claimroles.operators.skew import find_hot_keys
-from claimroles.sources.publishing import KeyedTable
+from claimroles.operators.joins import flag_match, narrowed_to
+from claimroles.sources.keyed import KeyedTable
 from claimroles.sources.schemas import BIGINT, TEXT, schema_of
 from claimroles.sources.scratch import Scratch, keep
-from claimroles.streaming.arrivals import start_upserts
+from claimroles.streaming.arrivals import SOURCE_FILE, start_upserts
 
 DAILY_COUNTS = schema_of(
     product=TEXT, created_on=DateType(), exposures=BIGINT, without_incident=BIGINT, not_found=BIGINT
@@ -21,8 +20,8 @@ _DAY = ("product", "created_on")
 
 
 def daily_count_table(spark: SparkSession, target: str) -> KeyedTable:
-    """The table of counts per product and day."""
-    return KeyedTable(spark, target, "daily incident counts", DAILY_COUNTS, _DAY)
+    """The table of counts per product and day, which is too small to be worth buckets."""
+    return KeyedTable(spark, target, "daily incident counts", DAILY_COUNTS, _DAY, buckets=1)
 
 
 def maintain_daily_counts(
@@ -38,30 +37,40 @@ def maintain_daily_counts(
     in the same step, so a replayed batch is not added twice.
     """
     spark = incidents.sparkSession
-    known = keep(incidents.select("incident_id", F.lit(True).alias("found")).distinct())
     table = daily_count_table(spark, target)
+    table.version_to_change()
+    known = keep(incidents.select("incident_id").distinct())
     exposures = stack(
         rows.withColumn("product", F.lit(product.name))
         for product, rows in ((MOTOR, motor), (HOUSEHOLD, household))
-    ).select("product", "exposure_id", "incident_id", "created_at")
+    )
+    needed = ("product", "incident_id", "created_at", SOURCE_FILE)
+    exposures = exposures.select(*(column for column in needed if column in exposures.columns))
 
     def upsert(batch: DataFrame, number: int) -> None:
         with Scratch(spark) as scratch:
-            table.absorb(scratch.keep(_count(batch, known)), _add_up, run=f"batch {number}")
+            counts = count_batch(scratch.keep(references_in(batch)), known)
+            table.absorb(scratch.keep(counts), _add_up, run=f"batch {number}")
+
+    return start_upserts(exposures, upsert, target, every, [motor, household])
+
 
-    return start_upserts(exposures, upsert, target, every)
+def references_in(exposures: DataFrame) -> DataFrame:
+    """How often each incident is named on each day. A placeholder ID shrinks to one row a day."""
+    dated = exposures.withColumn("created_on", F.col("created_at").cast("date"))
+    return dated.groupBy(*_DAY, "incident_id").agg(F.count("*").alias("uses"))
 
 
-def _count(exposures: DataFrame, known: DataFrame) -> DataFrame:
-    placeholders = find_hot_keys(exposures, "incident_id")
+def count_batch(references: DataFrame, incidents: DataFrame) -> DataFrame:
+    """The daily counts of stored ``references_in`` a batch; only incidents named there move."""
+    named = narrowed_to(incidents, references, "incident_id")
     return (
-        spread_join(exposures, known, "incident_id", "left", placeholders)
-        .withColumn("created_on", F.col("created_at").cast("date"))
+        flag_match(references, named, "incident_id", "found")
         .groupBy(*_DAY)
         .agg(
-            F.count("*").alias("exposures"),
-            F.count_if(F.isnull("incident_id")).alias("without_incident"),
-            F.count_if(F.isnotnull("incident_id") & F.isnull("found")).alias("not_found"),
+            F.expr("sum(uses) AS exposures"),
+            F.expr("sum(if(incident_id IS NULL, uses, 0)) AS without_incident"),
+            F.expr("sum(if(incident_id IS NULL OR found, 0, uses)) AS not_found"),
         )
     )
 

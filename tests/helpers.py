@@ -85,6 +85,21 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def steps_above(table: str, rows: DataFrame) -> list[list[str]]:
+    """For each scan of a table, the names of the plan's steps that its rows pass, in order."""
+
+    def walk(step, above: list[str]) -> Iterator[list[str]]:
+        name, children = step.nodeName(), step.children()
+        if name.startswith("Scan") and f"/{table}.parquet" in step.simpleString(100):
+            yield above
+        for position in range(children.size()):
+            yield from walk(children.apply(position), [name, *above])
+
+    with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}):
+        plan = rows._jdf.queryExecution().executedPlan()
+        return list(walk(plan.initialPlan() if "Adaptive" in plan.nodeName() else plan, []))
+
+
 def largest_task_share(rows: DataFrame) -> float:
     """The share of the rows that the busiest task of the last stage produces."""
     per_task = Counter(row[0] for row in rows.select(F.spark_partition_id()).collect())

@@ -8,7 +8,8 @@ import pytest
 from claimroles.errors import SchemaError, SettingError
 from claimroles.plans.delta import load_as_of, merge_delta
 from claimroles.queries.jobs import DEFAULT_CUT_OFF, merge_delta_roles
-from claimroles.roles.assembly import all_roles, role_lookups
+from claimroles.roles import increments
+from claimroles.roles.assembly import LOAD_TABLES, all_roles, role_lookups
 from claimroles.roles.increments import narrowed_lookups
 from claimroles.roles.policies import CLAIM_FALLBACK, OWN_CASE
 from claimroles.roles.target import read_roles, role_table
@@ -16,7 +17,7 @@ from claimroles.sources.publishing import Publication
 from claimroles.sources.scratch import Scratch
 from claimroles.sources.staging import read_staging
 from tests.extracts import worked_example
-from tests.helpers import Stopped, bag, defined_rows, stop
+from tests.helpers import NO_BROADCAST, Stopped, bag, defined_rows, settings, steps_above, stop
 
 LATER = datetime(2024, 11, 5)
 
@@ -104,3 +105,28 @@ def test_narrowed_lookups_give_a_few_contacts_the_same_roles(spark, sample):
 
         assert narrowed.offers.anchored.count() < whole.offers.anchored.count() / 4
         assert bag(all_roles(contacts, narrowed)) == bag(all_roles(contacts, whole))
+
+
+def test_a_small_delta_filters_every_table_before_any_aggregate_or_shuffle(
+    spark, sample, tmp_path, monkeypatch
+):
+    staging, target = read_staging(spark, sample.folder), str(tmp_path)
+    since = datetime(2024, 12, 28)
+    load_as_of(staging, target, since)
+    keep, scans = Scratch.keep, {table: [] for table in LOAD_TABLES if table != "role_rules"}
+
+    def note_the_plan(scratch, rows):
+        for table, found in scans.items():
+            found += steps_above(table, rows)
+        return keep(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "keep", note_the_plan)
+    monkeypatch.setattr(increments, "SMALL_SHARE", 0.5)
+    with settings(spark, NO_BROADCAST):
+        assert not merge_delta(staging, target, since).isEmpty()
+
+    assert all(scans.values())
+    for steps in (steps for found in scans.values() for steps in found):
+        heavy = [step for step in steps if step.endswith(("Aggregate", "Exchange", "Join"))]
+        assert heavy[:1] in ([], ["BroadcastHashJoin"])
+    assert bag(read_roles(spark, target)) == bag(read_roles(spark, sample.target))

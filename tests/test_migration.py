@@ -4,11 +4,14 @@ from pathlib import Path
 
 import pytest
 
+from claimroles.errors import SettingError
 from claimroles.plans import migration
 from claimroles.plans.household_audit import HouseholdParameters, run_household_audit
+from claimroles.plans.load import load_roles
 from claimroles.plans.migration import run_migration
-from claimroles.plans.motor_audit import MotorParameters, run_motor_audit
+from claimroles.plans.motor_audit import MOTOR_REPORTS, MotorParameters, run_motor_audit
 from claimroles.plans.packs import Report, current_pack, save_pack
+from claimroles.plans.report_order import REPORT_ORDER
 from claimroles.roles.target import read_roles, role_table
 from claimroles.sources.staging import read_staging
 from tests.extracts import worked_example
@@ -124,19 +127,37 @@ def test_household_parameters_reach_their_reports(spark, example, tmp_path):
     assert row_counts["hh_vehicle_situation_list"] == 0
 
 
-def test_a_pack_replaces_the_earlier_one_whole_or_not_at_all(spark, tmp_path):
+def test_a_pack_replaces_the_earlier_one_whole_or_not_at_all(spark, tmp_path, monkeypatch):
     def numbers(count):
-        return Report(lambda: spark.range(count, numPartitions=1), order=["-id"])
+        return Report(lambda: spark.range(count, numPartitions=1))
 
+    monkeypatch.setitem(REPORT_ORDER, "kept", ["-id"])
     output = str(tmp_path)
-    save_pack(spark, {"kept": numbers(1), "dropped": numbers(1)}, output)
+    save_pack(spark, "numbers", {"kept": numbers(1), "dropped": numbers(1)}, output)
     with pytest.raises(Stopped):
-        save_pack(spark, {"kept": numbers(2), "broken": Report(stop)}, output)
+        save_pack(spark, "numbers", {"kept": numbers(2), "broken": Report(stop)}, output)
     assert dict(current_pack(spark, output).contents().collect()) == {"kept": 1, "dropped": 1}
 
-    save_pack(spark, {"kept": numbers(3), "empty": numbers(0)}, output)
+    save_pack(spark, "numbers", {"kept": numbers(3), "empty": numbers(0)}, output)
 
     pack = current_pack(spark, output)
     assert dict(pack.contents().collect()) == {"kept": 3, "empty": 0}
     assert [row.id for row in pack.report("kept").collect()] == [2, 1, 0]
     assert pack.report("empty").columns == ["id"]
+
+
+def test_no_job_publishes_over_another_kind_of_output(spark, example, tmp_path):
+    staging, loaded = read_staging(spark, example.folder), read_roles(spark, example.target)
+    reports = str(tmp_path)
+    save_pack(spark, MOTOR_REPORTS, {"any": Report(lambda: spark.range(1))}, reports)
+    before = files_in(example.target), files_in(reports)
+
+    with pytest.raises(SettingError, match="holds roles, not motor reports"):
+        run_motor_audit(staging, loaded, example.target)
+    with pytest.raises(SettingError, match="holds motor reports, not household reports"):
+        run_household_audit(staging, loaded, reports)
+    with pytest.raises(SettingError, match="holds motor reports, not roles"):
+        load_roles(staging, reports)
+    with pytest.raises(SettingError, match="holds motor reports, not roles"):
+        run_migration(staging, reports, f"{reports}/output")
+    assert (files_in(example.target), files_in(reports)) == before

@@ -1,6 +1,7 @@
 """Reading staging tables, publishing tables, and scratch space."""
 
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,9 +12,14 @@ from pyspark.sql import functions as F
 
 from claimroles.audits.intake import REFERENCES, column_completeness, dangling_references
 from claimroles.errors import ConcurrentWriteError, SchemaError, SettingError
-from claimroles.sources.publishing import DELETED, KeyedTable, Publication
+from claimroles.plans.load import load_roles
+from claimroles.session import run_together
+from claimroles.sources import keyed
+from claimroles.sources.files import Folder
+from claimroles.sources.keyed import DELETED, KeyedTable
+from claimroles.sources.publishing import Publication
 from claimroles.sources.schemas import BIGINT, STAGING_SCHEMAS, TEXT, schema_of
-from claimroles.sources.scratch import Scratch, shared_folder
+from claimroles.sources.scratch import Scratch, keep, scratch_scope, shared_folder
 from claimroles.sources.staging import read_staging
 from tests.extracts import Extract, worked_example, write_table
 from tests.helpers import Stopped, bag, files_in, stop
@@ -33,6 +39,51 @@ def test_a_faulty_table_is_refused_with_every_fault_named(spark, tmp_path):
         staging.open("claims")
 
 
+def in_two_files(folder: Path, spoil) -> str:
+    """The worked example with its contacts in two files, the last one changed on purpose."""
+    extract = worked_example()
+    contacts, parts = extract.rows.pop("contacts"), folder / "contacts.parquet"
+    write_table(parts / "0.parquet", "contacts", contacts[:4])
+    write_table(parts / "1.parquet", "contacts", contacts[4:])
+    pq.write_table(spoil(pq.read_table(parts / "1.parquet")), parts / "1.parquet")
+    return extract.write(folder)
+
+
+def retyped(table: pa.Table, column: str, to: pa.DataType) -> pa.Table:
+    return table.drop([column]).append_column(column, table[column].cast(to))
+
+
+@pytest.mark.parametrize(
+    ("spoil", "fault"),
+    [
+        (lambda table: table.drop(["root_case_id"]), "root_case_id is missing"),
+        (lambda table: table.drop(["claim_ref"]), "claim_ref is missing"),
+        (lambda table: table.drop(["link_type_code"]), "link_type_code is missing"),
+        (lambda table: table.drop(["created_at"]), "created_at is missing"),
+        (lambda table: retyped(table, "header_id", pa.string()), "header_id is string"),
+        (lambda table: retyped(table, "header_id", pa.int32()), "header_id is int"),
+    ],
+)
+def test_a_fault_in_the_last_file_stops_the_intake_and_the_load(spark, tmp_path, spoil, fault):
+    staging = read_staging(spark, in_two_files(tmp_path / "an extract", spoil))
+    message = f"table contacts: column {fault}.*1.parquet"
+
+    with pytest.raises(SchemaError, match=message):
+        column_completeness(staging)
+    with pytest.raises(SchemaError, match=message):
+        load_roles(staging, f"{tmp_path}/roles")
+    assert not (tmp_path / "roles").exists()
+
+
+def test_files_may_differ_in_ways_that_the_schema_allows(spark, tmp_path):
+    def harmless(table):
+        extreme = pa.array([-(2**63)] * len(table))
+        table = retyped(table, "created_at", pa.timestamp("us", "UTC")).drop(["link_id"])
+        return table.append_column("link_id", extreme).append_column("extra", extreme)
+
+    assert read_staging(spark, in_two_files(tmp_path, harmless)).contacts.count() == 8
+
+
 def test_extra_columns_and_utc_timestamps_are_accepted(spark, example, tmp_path):
     table = pq.read_table(f"{example.folder}/exposures_household.parquet").drop(["created_at"])
     stamps = pa.array([datetime(2024, 3, 1, 23)] * len(table), pa.timestamp("us", "UTC"))
@@ -78,9 +129,14 @@ def test_the_fingerprint_follows_the_files(spark, tmp_path):
     assert read_staging(spark, folder).fingerprint() not in (before, None)
 
 
-@pytest.fixture
-def table(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path), "scores", schema_of(name=TEXT, score=BIGINT), ["name"])
+def score_table(spark, folder, buckets):
+    schema = schema_of(name=TEXT, score=BIGINT)
+    return KeyedTable(spark, str(folder), "scores", schema, ["name"], buckets=buckets)
+
+
+@pytest.fixture(params=[1, 4], ids=["plain", "in buckets"])
+def table(spark, tmp_path, request):
+    return score_table(spark, tmp_path, request.param)
 
 
 @pytest.fixture
@@ -112,6 +168,25 @@ def test_changes_do_not_pile_up(table, scores):
     assert list(bag(table.read())) == [("a", 19)]
 
 
+def test_a_one_key_change_reads_and_rewrites_only_its_bucket(spark, scores, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "MOST_CHANGE_SETS", 2)
+    table, change = score_table(spark, tmp_path, buckets=16), scores("('7', 1)")
+    rows = spark.range(1600).selectExpr("string(id) AS name", "0L AS score")
+    [full_copy] = table.replace(rows, in_buckets=True).subfolders
+
+    def add_up(both):
+        read.update(Path(file).parent.name for file in both.inputFiles())
+        return both.groupBy("name").agg(F.sum("score").alias("score"))
+
+    read = set()
+    *_, version = (table.absorb(change, add_up) for _ in range(3))
+
+    [folded] = set(version.subfolders) - {full_copy}
+    assert read == {path.name for path in Path(tmp_path, folded).glob("*=*")} and len(read) == 1
+    assert spark.read.parquet(f"{tmp_path}/{folded}").count() < 150
+    assert bag(table.read().groupBy("score").count()) == {(0, 1599): 1, (3, 1): 1}
+
+
 def test_a_run_is_absorbed_once_even_across_compaction(table, scores):
     def add_up(rows):
         return rows.groupBy("name").agg(F.sum("score").alias("score"))
@@ -150,6 +225,23 @@ def test_a_change_based_on_an_outdated_version_is_refused(table, scores):
     assert list(bag(table.read())) == [("a", 2)]
 
 
+def test_of_writers_at_the_same_moment_exactly_one_succeeds(spark, tmp_path):
+    folder = Folder(spark, str(tmp_path))
+
+    for name in map(str, range(20)):
+        won = run_together(spark, [partial(folder.create_text, name, str(n)) for n in range(8)])
+        assert won.count(True) == 1 and folder.read_text(name) == str(won.index(True))
+
+
+def test_a_scope_removes_what_was_kept_in_it_on_any_thread(spark):
+    with scratch_scope(spark) as scratch:
+        [inside] = run_together(spark, [lambda: keep(spark.range(3))])
+        assert all(scratch.location in file for file in inside.inputFiles())
+
+    assert not Path(scratch.location).exists()
+    assert keep(spark.range(3)).count() == 3
+
+
 def test_scratch_lies_in_the_checkpoint_folder_and_removes_only_itself(spark):
     root = Path(spark.conf.get("spark.checkpoint.dir"))
     (root / "not ours").write_text("")

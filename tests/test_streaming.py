@@ -2,8 +2,10 @@
 
 from collections import Counter
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -11,13 +13,19 @@ from claimroles.errors import SchemaError
 from claimroles.plans.load import load_roles
 from claimroles.roles.target import read_roles
 from claimroles.sources.publishing import Publication
+from claimroles.sources.scratch import keep
 from claimroles.sources.staging import read_staging
 from claimroles.streaming.arrivals import read_arrivals
 from claimroles.streaming.case_links import case_link_table, maintain_case_links
 from claimroles.streaming.contact_roles import maintain_contact_roles
-from claimroles.streaming.orphan_incidents import daily_count_table, maintain_daily_counts
+from claimroles.streaming.orphan_incidents import (
+    count_batch,
+    daily_count_table,
+    maintain_daily_counts,
+    references_in,
+)
 from tests.extracts import Extract, messy_extract, worked_example, write_table
-from tests.helpers import Stopped, bag, defined_rows
+from tests.helpers import NO_BROADCAST, Stopped, bag, defined_rows, settings, steps_above
 
 
 def arrive(spark, folder: Path, table: str, *files: list[dict]):
@@ -137,3 +145,41 @@ def test_files_of_another_table_are_refused(spark, tmp_path):
 
     with pytest.raises(SchemaError, match="table contacts: column contact_id is missing"):
         read_arrivals(spark, "contacts", str(tmp_path))
+
+
+@pytest.mark.parametrize(
+    ("column", "fault"), [("unknown", "incident_id is missing"), ("case_id", "case_id is string")]
+)
+def test_a_faulty_late_file_stops_each_stream_before_it_is_used(
+    spark, example, tmp_path, column, fault
+):
+    rows, staging = worked_example().rows, read_staging(spark, example.folder)
+    motor, household = (
+        arrive(spark, tmp_path / "landing zone", table, rows[table])
+        for table in ("exposures_motor", "exposures_household")
+    )
+    streams = {
+        f"{tmp_path}/links": partial(maintain_case_links, motor),
+        f"{tmp_path}/counts": partial(maintain_daily_counts, motor, household, staging.incidents),
+    }
+    # The late file is corrupted on purpose: its incidents are under another name.
+    landing = tmp_path / "landing zone" / "exposures_motor"
+    table = pq.read_table(landing / "0.parquet")
+    spoilt = table.drop({"incident_id", column} & {*table.column_names})
+    pq.write_table(spoilt.append_column(column, table["incident_id"]), landing / "1.parquet")
+
+    for target, start in streams.items():
+        with pytest.raises(StreamingQueryException, match=f"table exposures_motor: column {fault}"):
+            start(target).awaitTermination()
+        assert Publication(spark, target).current().number == 1
+
+
+def test_a_batch_filters_the_incidents_before_any_shuffle(spark, sample):
+    staging = read_staging(spark, sample.folder)
+    batch = staging.exposures_motor.where("case_id % 100 = 0").selectExpr("*", "'motor' AS product")
+
+    with settings(spark, NO_BROADCAST):
+        counts = count_batch(keep(references_in(batch)), staging.incidents)
+        [steps] = steps_above("incidents", counts)
+
+    assert steps.index("BroadcastHashJoin") < steps.index("Exchange")
