@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from claimroles.roles import increments
 from claimroles.session import DEFAULT_SETTINGS
-from tests.extracts import messy_extract, worked_example
+from tests.extracts import messy_extract, troubled_example, worked_example
 from tests.helpers import Loaded
 
 
@@ -40,6 +40,8 @@ def with_and_without_narrowing(request, monkeypatch):
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the sample extracts sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -61,3 +63,10 @@ def example(spark, tmp_path_factory) -> Loaded:
     """Two claims that are small enough to work by hand, and their loaded roles."""
     folder = worked_example().write(tmp_path_factory.mktemp("example"))
     return Loaded.of(spark, folder, tmp_path_factory.mktemp("example_roles"))
+
+
+@pytest.fixture(scope="session")
+def troubled(spark, tmp_path_factory) -> Loaded:
+    """Four claims with one of each fault that the reports look for, and their loaded roles."""
+    folder = troubled_example().write(tmp_path_factory.mktemp("troubled"))
+    return Loaded.of(spark, folder, tmp_path_factory.mktemp("troubled_roles"))

@@ -159,6 +159,71 @@ def worked_example() -> Extract:
     )
 
 
+def troubled_example() -> Extract:
+    """Four claims with one of each fault that a report looks for, small enough to work by hand."""
+    extract = with_usual_rules().rule("motor", 72, "engineer", "incident", OWN_DAMAGE)
+
+    def on_case(case: int, header_type: int, *headers: int) -> None:
+        for header in headers:
+            extract.contact(header, header_type, case)
+
+    def records(kind: str, *cases: int, **columns) -> None:
+        for case in cases:
+            extract.add("case_records", case_id=case, record_kind=kind, **columns)
+
+    # Hire wins the vehicle pick on case 11 and loses it on 12; 13 and 14 have no vehicle incident.
+    extract.claim(1, "motor", "Car").contact(10, 44, case=1)
+    extract.exposure("tp_hm11", 11, "TP_HIRE", "veh_HM11", vehicle=True)
+    extract.exposure("tp_veh11", 11, "TP_VEH", "veh_tp11", vehicle=True).contact(110, 55, case=11)
+    on_case(11, 60, 111, 99)
+    on_case(11, 61, 112, 113)
+    extract.exposure("tp_hm12", 12, "TP_HIRE", "veh_z12", vehicle=True, staged=False)
+    extract.exposure("tp_veh12", 12, "TP_VEH", "veh_a12", vehicle=True).contact(120, 61, case=12)
+    extract.exposure("tp_hm13", 13, "TP_HIRE").contact(130, 55, case=13)
+    extract.exposure("tp_inj14", 14, "TP_INJ", "inj14", incident_type=None)
+    on_case(14, 61, 140, 98)
+    extract.exposure("ad15", 15, "AD").exposure("ad16", 16, "AD").contact(170, 71, case=17)
+    on_case(15, 70, 150, 151)
+    records("motor_tp", 11, 12, 13, 14, root_case_id=1)
+
+    # Repairers without own damage, and a lawyer who is attached twice and works on claim 1.
+    extract.claim(2, "motor", "Trailer").contact(20, 44, case=2)
+    extract.exposure("pap21", 21, "PA_PLUS").contact(210, 71, case=21).contact(230, 64, case=14)
+    extract.add("claim_contacts", claim_contact_id="cc230b", contact_id="con230", claim_id="clm2")
+    on_case(22, 70, 220, 97)
+
+    # Case 3n is lost at stage n of the funnel, and case 34 at stage 5 as well.
+    extract.claim(3, "motor").contact(300, 99, case=3).contact(301, 55, None, attached=False)
+    extract.contact(302, 55, None, attached=False, root_case_id=404)
+    extract.contact(303, 55, None, attached=False, product="travel")
+    for case in range(32, 38):
+        extract.contact(10 * case, 55, case)
+    records("motor_tp", 32, root_case_id=999)
+    records("motor_tp", 33, 34, 35, 36, 37, root_case_id=3)
+    records("summary", 34, tp_type_code=9)
+    records("summary", 34, 35, 36, 37, tp_type_code=1)
+    records("case", 36, 37)
+    records("status", 36, 37)
+    records("status", 37, current_flag="X")
+
+    # Case 42 is sound, 43 has no incident, 44 a misspelt one, 45 and 47 no exposure.
+    extract.claim(4, "household").contact(40, 113, case=4)
+    extract.exposure("b41", 41, incident="dw41").exposure("c46", 46)
+    extract.exposure("tp42", 42, incident="veh42", vehicle=True).contact(420, 127, case=42)
+    on_case(42, 130, 421, 96)
+    extract.exposure("tp43", 43).contact(430, 127, case=43).contact(450, 130, case=45)
+    extract.exposure("tp44", 44, incident="inj44", incident_id="mig:hh-inj44")
+    extract.contact(440, 127, case=44).contact(441, 131, case=44)
+    records("household_tp", 42, 43, 44, 46, 47, root_case_id=4, case_type="TP")
+    records("household_tp", 45, root_case_id=4, case_type="REC")
+
+    extract.add("incidents", incident_id="mig:HH_dw41", subtype="InjuryIncident")
+    extract.add("code_lists", list_name="tp_type", type_code=1)
+    for key, flow in (("TP_HIRE", "GW MOTOR TP"), ("AD", "OWN DAMAGE")):
+        extract.add("code_lists", list_name="exposure_rule", rule_key=key, case_flow=flow)
+    return extract
+
+
 def messy_extract(seed: int = 3) -> Extract:
     """Random rows over very few values, corrupted on purpose so that every oddity meets another.
 
