@@ -10,19 +10,24 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimroles.errors import MigrationError, SchemaError, SettingError
+from claimroles.audits.motor.vehicles import LOSS_STAGES
+from claimroles.errors import DuplicateKeysError, MigrationError, SchemaError, SettingError
 from claimroles.plans.delta import load_as_of, merge_delta
+from claimroles.plans.export import export_reports
 from claimroles.plans.household_audit import HouseholdParameters, run_household_audit
-from claimroles.plans.load import load_roles
+from claimroles.plans.load import load_roles, refuse_duplicates
 from claimroles.plans.migration import BLOCKING_CHECK, run_migration
 from claimroles.plans.motor_audit import MotorParameters, run_motor_audit
 from claimroles.plans.packs import current_pack
+from claimroles.plans.release import release_roles
+from claimroles.plans.report_order import in_reading_order
 from claimroles.queries import checks, household, motor, steps
 from claimroles.roles.policies import OWN_CASE, POLICIES
 from claimroles.roles.target import read_roles, role_table
 from claimroles.session import get_session
 from claimroles.sources.publishing import Publication
 from claimroles.sources.reading import CATALOG_PREFIX
+from claimroles.sources.scratch import scratch_scope
 from claimroles.sources.staging import read_staging
 from claimroles.streaming.arrivals import read_arrivals
 from claimroles.streaming.case_links import case_link_table, maintain_case_links
@@ -65,7 +70,7 @@ OPTIONS = {
     "save_to": {"help": "write all rows to this new folder instead of printing the first ones"},
     "save_as": {"help": "write all rows to this new catalog table"},
     "format": {"default": "parquet", "help": "the format to save in, such as csv"},
-    "order_by": {"nargs": "+", "help": "the columns to sort by"},
+    "order_by": {"nargs": "+", "help": "the columns to sort by, in place of the usual order"},
     **REPORT_OPTIONS,
 }
 
@@ -81,6 +86,11 @@ def load(spark: SparkSession, args: Namespace) -> None:
         load_roles(staging, args.target, policy)
     else:
         load_as_of(staging, args.target, args.as_of, policy)
+        try:
+            if policy.needs_one_exposure_per_case:
+                refuse_duplicates(staging.as_of(args.as_of), args.target)
+        except DuplicateKeysError as found:
+            print(f"warning: the lowest exposure was taken, but {found}", file=sys.stderr)
     print(f"{args.target} holds {read_roles(spark, args.target).count()} roles")
 
 
@@ -114,6 +124,18 @@ def migrate(spark: SparkSession, args: Namespace) -> None:
         raise MigrationError(f"duplicate keys blocked the load; see {args.output}/sign_off")
 
 
+def export_audits(spark: SparkSession, args: Namespace) -> None:
+    """Save the reports of both audits for the analysts, each in order across all its files."""
+    staging, loaded = read_staging(spark, args.input), read_roles(spark, args.target)
+    _show(export_reports(staging, loaded, args.output).contents())
+
+
+def release(spark: SparkSession, args: Namespace) -> None:
+    """Split the loaded roles into a handover of clean claims and a quarantine with reasons."""
+    staging, loaded = read_staging(spark, args.input), read_roles(spark, args.target)
+    _show(release_roles(staging, loaded, args.output).contents())
+
+
 def stream_roles(spark: SparkSession, args: Namespace) -> None:
     """Upsert the roles of arriving contacts into the target."""
     contacts = read_arrivals(spark, "contacts", args.arrivals, args.files_per_batch)
@@ -143,7 +165,8 @@ def report(spark: SparkSession, args: Namespace) -> None:
     query, parameters = REPORTS[args.name], _given(args, ["target", *REPORT_OPTIONS])
     if unknown := set(parameters).difference(inspect.signature(query).parameters):
         raise SettingError(f"{args.name} does not take {', '.join(map(_flag, sorted(unknown)))}")
-    _deliver(query(spark, args.input, **parameters), args)
+    with scratch_scope(spark):
+        _deliver_report(query(spark, args.input, **parameters), args)
 
 
 def export(spark: SparkSession, args: Namespace) -> None:
@@ -161,7 +184,7 @@ def export_report(spark: SparkSession, args: Namespace) -> None:
     pack = current_pack(spark, args.output)
     if pack is None:
         raise SchemaError(f"no reports have been published at {args.output}")
-    _deliver(pack.report(args.name), args)
+    _deliver_report(pack.report(args.name), args)
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
@@ -201,6 +224,8 @@ def build_parser() -> ArgumentParser:
     command(audit_motor, audited, *inspect.signature(MotorParameters).parameters)
     command(audit_household, audited, *inspect.signature(HouseholdParameters).parameters)
     command(migrate, audited)
+    command(export_audits, audited)
+    command(release, audited)
     command(stream_roles, ["input", "arrivals", "target"], "policy", *_STREAM_OPTIONS)
     command(stream_links, ["arrivals", "target"], *_STREAM_OPTIONS)
     command(
@@ -240,6 +265,12 @@ def _given(args: Namespace, options: Iterable[str]) -> dict[str, object]:
     return {option: value for option, value in values.items() if value is not None}
 
 
+def _deliver_report(rows: DataFrame, args: Namespace) -> None:
+    _deliver(rows if args.order_by else in_reading_order(args.name, rows), args)
+    if args.name == motor.motor_lost_case_funnel.__name__:
+        print("\n".join(f"stage {stage}: {meaning}" for stage, meaning in LOSS_STAGES.items()))
+
+
 def _deliver(rows: DataFrame, args: Namespace) -> None:
     if args.order_by:
         rows = rows.orderBy(*args.order_by)

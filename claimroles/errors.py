@@ -19,6 +19,10 @@ class ConcurrentWriteError(MigrationError):
     """Another job published to the same folder while this one was writing."""
 
 
+class ReconciliationError(MigrationError):
+    """What a job wrote does not add up to what it read, so it was not published."""
+
+
 class DuplicateKeysError(MigrationError):
     """Cases have several exposure rows where the load needs one; ``keys`` holds them all."""
 

@@ -1,4 +1,6 @@
-"""Minting and decoding of role IDs, and the shape of an ID."""
+"""Minting and decoding of role IDs, and the shape and plain form of an ID."""
+
+import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -46,3 +48,9 @@ def header_of_role_id() -> Column:
 def id_shape(identifier: Column | str) -> Column:
     """The text before the first digit, or the whole ID if it has none."""
     return F.regexp_extract(identifier, "^[^0-9]*", 0)
+
+
+def plain_form(identifier: Column | str) -> Column:
+    """An ID without outer spaces, with A to Z in lower case and one ``_`` for any separators."""
+    lower = F.translate(F.trim(identifier), string.ascii_uppercase, string.ascii_lowercase)
+    return F.regexp_replace(lower, "[_: -]+", "_")

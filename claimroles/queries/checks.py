@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimroles.assessment import claim_groups, coverage, readiness, volumes
+from claimroles.assessment import claim_groups, coverage, misspellings, readiness, volumes
 from claimroles.assessment.policy_comparison import compare_policies
 from claimroles.assessment.subtypes import predict_subtypes
 from claimroles.audits import intake
@@ -87,3 +87,11 @@ def approx_claim_size_quantiles(
 ) -> DataFrame:
     """The spread of loaded roles per claim reference, for sizing downstream batches."""
     return volumes.claim_size_quantiles(loaded_roles(read_staging(spark, folder), target))
+
+
+def match_misspelt_incidents(
+    spark: SparkSession, folder: str, *, target: str | None = None
+) -> DataFrame:
+    """For each missing incident ID, the staged incident that is only spelt differently, if any."""
+    staging = read_staging(spark, folder)
+    return misspellings.match_misspelt_incidents(loaded_roles(staging, target), staging)

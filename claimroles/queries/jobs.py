@@ -1,16 +1,21 @@
-"""The loads, the delta merge, the audit packs and the whole migration."""
+"""The loads, the delta merge, the audit packs, the whole migration and the handovers."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimroles.assessment.acceptance import with_faults, with_status
+from claimroles.audits.intake import BLOCKING_KEYS, duplicate_keys
 from claimroles.plans.delta import load_as_of, merge_delta
+from claimroles.plans.export import export_reports, reading_index
 from claimroles.plans.household_audit import run_household_audit
 from claimroles.plans.load import load_or_preview
 from claimroles.plans.migration import run_migration
 from claimroles.plans.motor_audit import run_motor_audit
-from claimroles.queries.inputs import loaded_roles, or_scratch
+from claimroles.plans.release import release_record, release_roles
+from claimroles.queries.inputs import loaded_roles, or_scratch, rereadable_roles
 from claimroles.roles.policies import CLAIM_FALLBACK, NO_FALLBACK, OWN_CASE, VEHICLE_FALLBACK
+from claimroles.sources.scratch import keep, scratch_scope
 from claimroles.sources.staging import read_staging
 
 DEFAULT_CUT_OFF = datetime(2024, 10, 1)
@@ -77,3 +82,26 @@ def migration_run(
     """Check, load and audit both products, and return the sign-off sheet."""
     staging = read_staging(spark, folder)
     return run_migration(staging, or_scratch(spark, target), or_scratch(spark, output))
+
+
+def release_contact_roles(
+    spark: SparkSession, folder: str, *, target: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Hand over clean units of work and quarantine the rest; a preview if the load is blocked."""
+    staging = read_staging(spark, folder)
+    if target is None and not duplicate_keys(staging, BLOCKING_KEYS).isEmpty():
+        return with_status(keep(with_faults(rereadable_roles(staging, None), staging.incidents)))
+    with scratch_scope(spark):
+        loaded = rereadable_roles(staging, target)
+        return release_record(release_roles(staging, loaded, or_scratch(spark, output)))
+
+
+def export_ordered_reports(
+    spark: SparkSession, folder: str, *, target: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Save both audits in reading order, and return where each row of the lists stands."""
+    staging = read_staging(spark, folder)
+    with scratch_scope(spark):
+        loaded = rereadable_roles(staging, target)
+        export = export_reports(staging, loaded, or_scratch(spark, output))
+    return reading_index(export)

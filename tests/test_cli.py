@@ -3,12 +3,14 @@
 import csv
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from claimroles.cli import REPORTS, main
+from claimroles.plans.packs import Report, save_pack
 from claimroles.roles.target import read_roles
 from tests.extracts import worked_example, write_table
-from tests.helpers import bag, defined_rows
+from tests.helpers import FIXED_PARTITIONS, bag, defined_rows, settings
 
 
 @pytest.fixture
@@ -53,6 +55,45 @@ def test_a_blocked_load_names_the_keys_and_fails(run, tmp_path):
     assert not (tmp_path / "roles").exists()
 
 
+def test_a_blocked_load_saves_all_keys_and_a_dated_one_warns(spark, run, tmp_path):
+    extract = worked_example()
+    for case in [*range(100, 130)] * 2:
+        extract.exposure(f"tp{case}", case)
+    line = f"load --input {extract.write(tmp_path)} --target {tmp_path}/roles"
+
+    advice = run(line)[1].rpartition("see: claimroles ")[2]
+
+    assert run(f"{advice} --save-to {tmp_path}/keys")[0] == 0
+    saved = spark.read.parquet(f"{tmp_path}/keys").collect()
+    assert [row.key_value for row in saved] == [str(case) for case in range(100, 130)]
+    status, printed = run(f"{line} --as-of 2100-01-01")
+    assert status == 0 and "warning: the lowest exposure was taken, but 30 case(s)" in printed
+
+
+def test_reports_come_in_their_declared_order_across_files(spark, run, sample, tmp_path):
+    def claims_in(folder):
+        parts = sorted(Path(tmp_path, folder).glob("*.parquet"))
+        assert len(parts) > 1
+        rows = [row for part in parts for row in pq.read_table(part).to_pylist()]
+        return [(row["loss_party"] or "", row["claim_ref"] or "") for row in rows]
+
+    name = "hh_orphan_exposure_list"
+    scattered = Report(lambda: REPORTS[name](spark, sample.folder).repartition(4))
+    save_pack(spark, "reports", {name: scattered}, f"{tmp_path}/pack")
+    with settings(spark, FIXED_PARTITIONS):
+        run(f"report {name} --input {sample.folder} --save-to {tmp_path}/run")
+        run(f"export-report {name} --output {tmp_path}/pack --save-to {tmp_path}/saved")
+
+    assert claims_in("run") == claims_in("saved") == sorted(claims_in("run"))
+
+
+def test_the_funnel_is_printed_with_its_legend(run, troubled):
+    printed = run(f"report motor_lost_case_funnel --input {troubled.folder}")[1]
+
+    assert printed.splitlines()[3] == "|5    |2    |"
+    assert "stage 5: the case is not in the case register" in printed
+
+
 def test_bulk_load_merge_and_compact(spark, run, sample, tmp_path):
     places = f"--input {sample.folder} --target {tmp_path}"
 
