@@ -21,13 +21,15 @@ import pyarrow.compute as pc
 
 from claimroles.llm.pretokens import Splitter
 from claimroles.llm.tokenizer_files import TokenizerFile
-from claimroles.llm.workers import as_binaries, bounds_of, raw_bytes
+from claimroles.llm.workers import as_binaries, bounds_of, raw_bytes, slices_by_size
 
 TOKEN_ID = np.dtype("<u4")
 
 _POSITION_BITS = 6
 _LONGEST_IN_STEP = 1 << _POSITION_BITS
 _GONE = -1
+_PASSAGE_CHARS = 1 << 18
+_END_OF_WORD = re.compile(r"\S(?=[ \n])")
 
 # Byte-level vocabularies spell these bytes as themselves, and the others as U+0100 onwards.
 _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -98,16 +100,12 @@ class Codec:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The IDs of the texts end to end, and the bounds between the texts."""
-        parts = [self._at_special.split(text) for text in texts.to_pylist()]
-        words = self._splitter.split([stretch for text in parts for stretch in text[::2]])
-        word_ids = as_binaries(*self._encode_words(words.data, words.ends))
-        data, word_bounds = raw_bytes(word_ids.take(words.codes))
-        ids, stretch_bounds = data.view(TOKEN_ID), word_bounds[words.bounds] // TOKEN_ID.itemsize
-
-        firsts = bounds_of([len(text) // 2 + 1 for text in parts])
-        if special := [self._special[token] for text in parts for token in text[1::2]]:
-            ids = np.insert(ids, np.delete(stretch_bounds, firsts), special)
-        return ids, stretch_bounds[firsts] + firsts - np.arange(len(firsts))
+        by_text = list(map(_passages, texts.to_pylist()))
+        passages = list(chain.from_iterable(by_text))
+        groups = slices_by_size(list(map(len, passages)))
+        ids, counts = zip(*(self._encode_passages(passages[group]) for group in groups))
+        text_bounds = bounds_of(list(map(len, by_text)))
+        return np.concatenate(ids), bounds_of(np.concatenate(counts))[text_bounds]
 
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
         """The text of the IDs between each two bounds."""
@@ -126,6 +124,20 @@ class Codec:
         is_cut[word_bounds] = True
         return np.flatnonzero(is_cut)
 
+    def _encode_passages(self, passages: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The IDs of the passages end to end, and how many each has."""
+        parts = [self._at_special.split(passage) for passage in passages]
+        words = self._splitter.split([stretch for some in parts for stretch in some[::2]])
+        word_ids = as_binaries(*self._encode_words(words.data, words.ends))
+        data, word_bounds = raw_bytes(word_ids.take(words.codes))
+        ids, stretch_bounds = data.view(TOKEN_ID), word_bounds[words.bounds] // TOKEN_ID.itemsize
+
+        n_special = np.array([len(some) // 2 for some in parts], np.int64)
+        firsts = bounds_of(n_special + 1)
+        if special := [self._special[token] for some in parts for token in some[1::2]]:
+            ids = np.insert(ids, np.delete(stretch_bounds, firsts), special)
+        return ids, np.diff(stretch_bounds[firsts]) + n_special
+
     def _encode_words(self, data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each fragment's tokens are written from where it starts, which concatenates them."""
         symbols = self._inner_ids.take(data)
@@ -207,6 +219,14 @@ def load_codec(tokenizer: TokenizerFile) -> Codec:
     return Codec(tokenizer)
 
 
+def _passages(text: str) -> list[str]:
+    """Cut a long text where white space follows a word, so that memory does not grow with it."""
+    cuts = [0]
+    while word_end := _END_OF_WORD.search(text, cuts[-1] + _PASSAGE_CHARS):
+        cuts.append(word_end.end())
+    return [text[start:end] for start, end in pairwise([*cuts, len(text)])]
+
+
 def _spelt(token: str) -> bytes:
     """The bytes that a token stands for."""
     if all(symbol in _BYTE_OF_SYMBOL for symbol in token):

@@ -2,7 +2,7 @@
 
 import io
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
 from weakref import WeakSet
 
@@ -36,9 +36,13 @@ def ship_library(spark: SparkSession) -> None:
 
 def slices(values: pa.Array) -> Iterator[slice]:
     """Consecutive row ranges of about ``SLICE_BYTES`` of text or binary; no value is split."""
-    sizes = pc.binary_length(values).fill_null(0).to_numpy().astype(np.int64)
-    changes = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // SLICE_BYTES)) + 1
-    bounds = [0, *changes.tolist(), len(values)]
+    return slices_by_size(pc.binary_length(values).fill_null(0).to_numpy())
+
+
+def slices_by_size(sizes: Sequence[int]) -> Iterator[slice]:
+    """``slices`` for values of these sizes."""
+    changes = np.flatnonzero(np.diff(bounds_of(sizes)[:-1] // SLICE_BYTES)) + 1
+    bounds = [0, *changes.tolist(), len(sizes)]
     return map(slice, bounds, bounds[1:])
 
 
@@ -68,6 +72,6 @@ def as_binaries(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
 
 
-def bounds_of(sizes: np.ndarray) -> np.ndarray:
+def bounds_of(sizes: Sequence[int]) -> np.ndarray:
     """Where stretches of these sizes begin when laid end to end, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

@@ -1,6 +1,7 @@
 """Forced-boundary encoding gives exactly the IDs of the tokenizers library."""
 
 import json
+import random
 from functools import cache
 
 import numpy as np
@@ -47,6 +48,20 @@ def test_any_texts_encode_and_decode_as_in_the_library(name, texts):
     assert codec.decode(ids, bounds).to_pylist() == decoded
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_a_long_text_is_encoded_in_passages_without_a_trace(name, monkeypatch):
+    monkeypatch.setattr("claimroles.llm.codec._PASSAGE_CHARS", 1)
+    monkeypatch.setattr("claimroles.llm.workers.SLICE_BYTES", 1000)
+    codec, library = both(name)
+    texts = ["".join(random.Random(seed).choices(SCRAPS, k=5000)) for seed in range(2)]
+
+    ids, bounds = codec.encode(pa.array(texts))
+
+    assert [some.tolist() for some in np.split(ids, bounds[1:-1])] == [
+        encoding.ids for encoding in library.encode_batch(texts)
+    ]
+
+
 def test_cuts_fall_only_between_bytes_that_no_token_joins():
     codec, library = both("byte_bpe_50k.json")
     word = "自然语言处理jqxthe"
