@@ -17,7 +17,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from claimroles.errors import SettingError
-from claimroles.llm.words import scramble, sorted_set, word_hashes
+from claimroles.llm.words import run_hashes, scramble, sorted_set, word_hashes
 from claimroles.llm.workers import bounds_of
 
 SKETCH = "n_shingles bigint, digest binary, bands array<bigint>, parity array<bigint>"
@@ -115,11 +115,7 @@ class Similarity:
 
     def _sets(self, texts: pa.Array) -> Iterator[np.ndarray]:
         for words in word_hashes(pc.ascii_lower(texts)):
-            width = min(self.shingle_words, len(words))
-            shingles = words[: len(words) - width + 1]
-            for position in range(1, width):
-                shingles = scramble(shingles) + words[position : position + len(shingles)]
-            yield sorted_set(scramble(shingles).view(np.int64))
+            yield sorted_set(run_hashes(words, min(self.shingle_words, len(words))).view(np.int64))
 
 
 def _as_lists(matrix: np.ndarray) -> pa.Array:

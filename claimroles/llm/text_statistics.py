@@ -1,13 +1,14 @@
 """Counts over whole texts, and the readable measures that quality rules are made of."""
 
 import string
-from collections import Counter
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from claimroles.llm.words import run_hashes, sorted_set, word_hashes
 from claimroles.llm.workers import from_text
 
 # Characters that are typical of markup, tables and decoration.
@@ -61,16 +62,15 @@ def measures(counts: Column) -> dict[str, Column]:
 
 def _count_all(texts: pa.Array) -> pa.Array:
     fields = pa.struct([(name, pa.int64()) for name in Counts._fields])
-    return pa.array([_count(text) for text in texts.to_pylist()], fields)
+    return pa.array(list(map(_count, texts.to_pylist(), word_hashes(texts))), fields)
 
 
-def _count(text: str) -> Counts:
+def _count(text: str, words: np.ndarray) -> Counts:
     data = text.encode()
 
     def occurrences(characters: str) -> int:
         return len(data) - len(data.translate(None, characters.encode()))
 
-    words = data.split()
     lines = [line for line in data.split(b"\n") if line.strip()]
     return Counts(
         n_words=len(words),
@@ -79,17 +79,18 @@ def _count(text: str) -> Counts:
         n_dup_lines=len(lines) - len(set(lines)),
         n_repeat_words=_words_in_repeats(words),
         n_lines=len(lines),
-        n_distinct_words=len(set(words)),
+        n_distinct_words=len(sorted_set(words)),
         n_capitals=occurrences(string.ascii_uppercase),
         n_digits=occurrences(string.digits),
         n_punctuation=occurrences(string.punctuation),
     )
 
 
-def _words_in_repeats(words: list[bytes]) -> int:
-    runs = list(zip(words, words[1:], words[2:]))
-    seen = Counter(runs)
-    if len(seen) == len(runs):
-        return 0
-    starts = [start for start, run in enumerate(runs) if seen[run] > 1]
-    return 3 + sum(min(later - earlier, 3) for earlier, later in zip(starts, starts[1:]))
+def _words_in_repeats(words: np.ndarray) -> int:
+    runs = run_hashes(words, 3)
+    order = np.argsort(runs)
+    like_next = np.flatnonzero(np.diff(runs[order]) == 0)
+    starts = np.concatenate([order[like_next], order[like_next + 1]])
+    covered = np.zeros(len(words), bool)
+    covered[starts] = covered[starts + 1] = covered[starts + 2] = True
+    return int(covered.sum())

@@ -26,6 +26,14 @@ def word_hashes(texts: pa.Array, stem_chars: int | None = None) -> list[np.ndarr
     return [hashes[start:end] for start, end in zip(bounds, bounds[1:])]
 
 
+def run_hashes(words: np.ndarray, width: int) -> np.ndarray:
+    """A hash for each run of ``width`` neighbours among a text's ``word_hashes``."""
+    runs = words[: max(len(words) - width + 1, 0)]
+    for position in range(1, width):
+        runs = scramble(runs) + words[position : position + len(runs)]
+    return scramble(runs)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Mix the bits of 64-bit numbers, one to one, with the SplitMix64 finaliser."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
