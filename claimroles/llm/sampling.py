@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimroles.sources.scratch import keep
+
 
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, label: str, features: Column, most_rows: int
@@ -12,9 +14,12 @@ def labelled_sample(
     Documents are chosen by a hash of ``doc_id``. A null label or ID labels nothing, and of
     several labels for one ID the lowest counts.
     """
-    draw = F.xxhash64("doc_id")
     known = labels.where(F.isnotnull(label)).groupBy("doc_id").agg(F.min(label).alias("label"))
-    chosen = known.join(docs.select("doc_id"), "doc_id", "semi").orderBy(draw).limit(most_rows)
+    known = keep(known.join(docs.select("doc_id"), "doc_id", "semi"))
+    # Only draws that can be among the lowest are ranked; else each task would send ``most_rows``.
+    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    contenders = known.where(draw * known.count() <= 2 * most_rows + 100)
+    chosen = contenders.orderBy(draw).limit(most_rows)
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     described = sample.select(F.xxhash64("doc_id", "text").alias("draw"), "label", features)
     return described.orderBy("draw").limit(most_rows).drop("draw").toDF("label", "features")
