@@ -16,7 +16,7 @@ from claimroles.functions.classify import (
     vehicle_situation,
 )
 from claimroles.functions.codes import is_code, is_code_if_given
-from claimroles.functions.evidence import describe_incident, evidence
+from claimroles.functions.evidence import Listing, describe_incident, evidence
 from claimroles.operators.groups import stack
 from claimroles.operators.joins import (
     lacking_match,
@@ -24,7 +24,7 @@ from claimroles.operators.joins import (
     spread_join,
     with_hot_keys,
 )
-from claimroles.operators.lists import with_list
+from claimroles.operators.lists import summarise_with_lists, with_list
 from claimroles.roles.contacts import hot_cases, of_product
 from claimroles.sources.staging import Staging
 
@@ -42,7 +42,7 @@ def case_detail(staging: Staging, case_id: int | None = None) -> DataFrame:
 def case_profile(details: DataFrame) -> DataFrame:
     """Per case of ``case_detail``: its distinct exposures and incidents, counted and listed."""
     counts = [count.alias(name) for name, count in _case_counts().items()]
-    return details.groupBy("case_id").agg(*counts, _case_evidence())
+    return summarise_with_lists(details, ["case_id"], counts, _case_evidence())
 
 
 def cases_without_exposure(staging: Staging) -> DataFrame:
@@ -136,8 +136,8 @@ def vehicle_situation_list(
     return with_list(listed, details, "case_id", _case_evidence(), hot)
 
 
-def _case_evidence() -> Column:
-    return evidence("exposure_id", describe_incident("subtype")).alias("evidence")
+def _case_evidence() -> Listing:
+    return evidence("exposure_id", describe_incident("subtype"))
 
 
 def _case_counts() -> dict[str, Column]:

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from claimroles.audits.sharing import in_shared_groups, shared_groups
 from claimroles.audits.tracing import CLAIM_KEYS, with_claim_ids, with_claim_keys
 from claimroles.functions.codes import is_code_if_given
-from claimroles.functions.evidence import sorted_list
+from claimroles.functions.evidence import id_list
+from claimroles.operators.lists import summarise_with_lists
 from claimroles.roles.contacts import hot_claims
 from claimroles.sources.staging import Staging
 
@@ -33,7 +34,6 @@ def role_list(roles: DataFrame, staging: Staging, role: str | None = None) -> Da
         .distinct()
     )
     on_claims = with_claim_keys(members, staging, hot_claims(staging))
-    return on_claims.groupBy(*CLAIM_KEYS, *group).agg(
-        sorted_list("claim_contact_id").alias("claim_contact_ids"),
-        sorted_list("case_id").alias("case_ids"),
+    return summarise_with_lists(
+        on_claims, [*CLAIM_KEYS, *group], [], id_list("claim_contact_id"), id_list("case_id")
     )

@@ -7,9 +7,10 @@ from claimroles.audits.references import case_records_of_kind, incident_referenc
 from claimroles.domain import MOTOR_THIRD_PARTY_CASE, MOTOR_THIRD_PARTY_FLOW
 from claimroles.functions.classify import is_motor_third_party_exposure, is_on_vehicle_incident
 from claimroles.functions.codes import is_blank, is_code
-from claimroles.functions.evidence import describe_exposure, describe_incident, evidence
+from claimroles.functions.evidence import Listing, describe_exposure, describe_incident, evidence
 from claimroles.operators.groups import lowest, stack
 from claimroles.operators.joins import having_match, lacking_match, left_join_with_repeats
+from claimroles.operators.lists import summarise_with_lists
 from claimroles.sources.staging import Staging
 
 _DETAIL = ("case_id", "exposure_id", "origin", "incident_id", "incident_type")
@@ -47,15 +48,17 @@ def case_counts() -> dict[str, Column]:
     }
 
 
-def case_evidence() -> Column:
-    """The aggregate that names each of a case's exposure rows, with its incident."""
-    return evidence(describe_exposure(), describe_incident("incident_type")).alias("evidence")
+def case_evidence() -> Listing:
+    """The list that names each of a case's exposure rows, with its incident."""
+    return evidence(describe_exposure(), describe_incident("incident_type"))
 
 
 def case_profile(exposures: DataFrame) -> DataFrame:
     """Per third-party case, ``case_counts`` and its own exposures as readable evidence."""
     counts = [count.alias(name) for name, count in case_counts().items()]
-    return third_party_exposures(exposures).groupBy("case_id").agg(*counts, case_evidence())
+    return summarise_with_lists(
+        third_party_exposures(exposures), ["case_id"], counts, case_evidence()
+    )
 
 
 def case_detail(staging: Staging, case_id: int | None = None) -> DataFrame:

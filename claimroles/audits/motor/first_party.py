@@ -24,9 +24,9 @@ from claimroles.domain import (
 )
 from claimroles.functions.classify import first_party_kind
 from claimroles.functions.codes import is_code, is_code_if_given, is_yes, known_code, mentions
-from claimroles.functions.evidence import describe_exposure, evidence, sorted_list
+from claimroles.functions.evidence import describe_exposure, evidence, id_list, sorted_list
 from claimroles.operators.joins import flag_match, having_match, lacking_match, spread_join
-from claimroles.operators.lists import with_list
+from claimroles.operators.lists import summarise_with_lists, with_list
 from claimroles.roles.contacts import TYPE_CODES, hot_claims
 from claimroles.sources.staging import Staging
 
@@ -36,10 +36,8 @@ _CLAIM_AND_KIND = ("claim_id", "kind")
 
 def profile(exposures: DataFrame) -> DataFrame:
     """Per claim and kind: its exposure rows, and the one that a claim-level link takes."""
-    return (
-        _first_party(exposures)
-        .groupBy(*_CLAIM_AND_KIND)
-        .agg(*_candidate_totals(), evidence(describe_exposure()).alias("evidence"))
+    return summarise_with_lists(
+        _first_party(exposures), _CLAIM_AND_KIND, _candidate_totals(), evidence(describe_exposure())
     )
 
 
@@ -80,8 +78,8 @@ def missing_list(
 ) -> DataFrame:
     """Each claim and role that lacks one kind, with the first-party exposures it does have."""
     unmet = _unmet(_of_kind(expected, kind).where(is_code_if_given("role", role)), staging)
-    groups = unmet.groupBy(*_CLAIM, "kind", "role").agg(
-        F.count("*").alias("contacts"), sorted_list("header_id").alias("header_ids")
+    groups = summarise_with_lists(
+        unmet, [*_CLAIM, "kind", "role"], [F.count("*").alias("contacts")], id_list("header_id")
     )
     listed = _with_evidence(groups, _first_party(staging.exposures_motor), staging)
     return listed.fillna({"evidence": "the claim has no first-party exposure"})
@@ -182,6 +180,5 @@ def _candidate_totals() -> list[Column]:
 
 
 def _with_evidence(rows: DataFrame, exposures: DataFrame, staging: Staging) -> DataFrame:
-    listing = evidence(describe_exposure()).alias("evidence")
     hot = staging.hot_keys("exposures_motor", "claim_id")
-    return with_list(rows, exposures, "claim_id", listing, hot)
+    return with_list(rows, exposures, "claim_id", evidence(describe_exposure()), hot)

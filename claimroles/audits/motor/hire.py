@@ -7,7 +7,7 @@ roles count as hire companies is the analyst's choice.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimroles.audits.motor.expectations import contacts_under_rules, motor_rules
@@ -26,7 +26,7 @@ from claimroles.domain import (
     THIRD_PARTY_VEHICLE,
 )
 from claimroles.functions.codes import is_code, is_code_if_given
-from claimroles.functions.evidence import describe_incident, evidence, sorted_list
+from claimroles.functions.evidence import Listing, describe_incident, evidence, id_list
 from claimroles.operators.joins import (
     flag_match,
     having_match,
@@ -86,7 +86,7 @@ def mislinked_roles(
     held = roles.where(is_code("role", *hire_roles)).select(*ROLE_DETAIL)
     for link in ("exposure_id", "incident_id"):
         held = lacking_match(held, hire, ["case_id", link], hot_cases(staging))
-    candidates = evidence("exposure_id", describe_incident()).alias("evidence")
+    candidates = evidence("exposure_id", describe_incident())
     return _listed_with_own_case(held, hire, candidates, staging)
 
 
@@ -136,12 +136,12 @@ def vehicle_roles_on_hire_incident(roles: DataFrame, staging: Staging) -> DataFr
     held, hot = with_hot_keys(roles.where(is_code("role", *others)).select(*columns), "incident_id")
     held = having_match(held, _of_origin(staging, THIRD_PARTY_HIRE), "incident_id", hot)
     vehicles = on_case(_of_origin(staging, THIRD_PARTY_VEHICLE), None)
-    alternatives = sorted_list("incident_id").alias("vehicle_incident_ids")
+    alternatives = id_list("incident_id", "vehicle_incident_ids")
     return _listed_with_own_case(held, vehicles, alternatives, staging)
 
 
 def _listed_with_own_case(
-    roles: DataFrame, exposures: DataFrame, listing: Column, staging: Staging
+    roles: DataFrame, exposures: DataFrame, listing: Listing, staging: Staging
 ) -> DataFrame:
     """The roles whose own case has such exposures, with their claim and a list of those."""
     on_such_case = having_match(roles, exposures, "case_id", hot_cases(staging))

@@ -10,8 +10,9 @@ from claimroles.audits.tracing import CLAIM_KEYS, with_claim_ids, with_claim_key
 from claimroles.domain import HIRE_COMPANY, ONCE_PER_INCIDENT_ROLES
 from claimroles.functions.classify import first_party_kind
 from claimroles.functions.codes import is_code
-from claimroles.functions.evidence import sorted_list
+from claimroles.functions.evidence import id_list
 from claimroles.operators.joins import left_join_with_repeats, spread_join
+from claimroles.operators.lists import summarise_with_lists
 from claimroles.roles.contacts import hot_claims
 from claimroles.sources.staging import Staging
 
@@ -38,11 +39,12 @@ def members(roles: DataFrame, staging: Staging) -> DataFrame:
 
 def role_list(roles: DataFrame, staging: Staging, role: str = HIRE_COMPANY) -> DataFrame:
     """The exposures on which one role is shared, with its holders, under their lowest claim."""
-    holders = members(roles.where(is_code("role", role)), staging)
-    groups = holders.groupBy(*_GROUP).agg(
-        F.min("claim_id").alias("claim_id"),
-        sorted_list("claim_contact_id").alias("claim_contact_ids"),
-        sorted_list("header_id").alias("header_ids"),
+    groups = summarise_with_lists(
+        members(roles.where(is_code("role", role)), staging),
+        _GROUP,
+        [F.min("claim_id").alias("claim_id")],
+        id_list("claim_contact_id"),
+        id_list("header_id"),
     )
     exposures = staging.exposures_motor.select("exposure_id", "origin", "case_id", "incident_id")
     groups = with_claim_keys(groups, staging, hot_claims(staging))
@@ -68,10 +70,11 @@ def incident_list(
         .select("product", "incident_id", "role", "claim_contact_id")
         .distinct()
     )
-    sharers = with_claim_ids(in_shared_groups(holders, "incident_id"), staging)
-    groups = sharers.groupBy("incident_id", "role", "claim_contacts").agg(
-        F.min("claim_id").alias("claim_id"),
-        sorted_list("claim_contact_id").alias("claim_contact_ids"),
+    groups = summarise_with_lists(
+        with_claim_ids(in_shared_groups(holders, "incident_id"), staging),
+        ["incident_id", "role", "claim_contacts"],
+        [F.min("claim_id").alias("claim_id")],
+        id_list("claim_contact_id"),
     )
     types = staging.exposures_motor.groupBy("incident_id").agg(
         F.min("incident_type").alias("incident_type")

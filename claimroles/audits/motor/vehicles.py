@@ -21,10 +21,10 @@ from claimroles.domain import (
 )
 from claimroles.functions.classify import is_on_vehicle_incident, vehicle_situation
 from claimroles.functions.codes import is_code, is_code_if_given, is_yes, known_code
-from claimroles.functions.evidence import sorted_list
+from claimroles.functions.evidence import id_list
 from claimroles.operators.groups import distinct_if, stack
 from claimroles.operators.joins import flag_match, having_match, lookup_join, spread_join
-from claimroles.operators.lists import with_list
+from claimroles.operators.lists import summarise_with_lists, with_list
 from claimroles.roles.contacts import TYPE_CODES, hot_cases, with_own_case
 from claimroles.sources.staging import Staging
 
@@ -76,11 +76,12 @@ def gap_list(
     """Each claim, case and role with one problem: its contacts, and the case's own exposures."""
     problem = known_code("the problem", problem, VEHICLE_PROBLEMS)
     gaps = gaps.where((F.col("problem") == problem) & is_code_if_given("role", role))
-    groups = gaps.groupBy(*CLAIM_KEYS, "case_id", "role").agg(
-        F.count("*").alias("contacts"),
-        sorted_list("header_id").alias("header_ids"),
-        F.lit(problem).alias("problem"),
-    )
+    groups = summarise_with_lists(
+        gaps,
+        [*CLAIM_KEYS, "case_id", "role"],
+        [F.count("*").alias("contacts")],
+        id_list("header_id"),
+    ).withColumn("problem", F.lit(problem))
     exposures = third_party_exposures(staging.exposures_motor)
     hot = staging.hot_keys("exposures_motor", "case_id")
     listed = with_list(groups, exposures, "case_id", case_evidence(), hot)

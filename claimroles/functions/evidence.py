@@ -1,25 +1,40 @@
 """The readable lists that reports give analysts as evidence."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+ID_SEPARATOR = ", "
 EVIDENCE_SEPARATOR = " | "
 
 
-def sorted_list(entry: Column | str, separator: str = ", ") -> Column:
+class Listing(NamedTuple):
+    """A list column of a report, with one ``entry`` for each row of a group."""
+
+    name: str
+    entry: Column
+    separator: str
+
+
+def sorted_list(entry: Column | str, separator: str = ID_SEPARATOR) -> Column:
     """Aggregate to the non-null entries, sorted as text with repeats kept; null if none.
 
-    A list is one cell, never cut or split, so one task builds it. If it passes that task's memory
-    or Spark's 2 GB for a value, the job fails.
+    Where a group can be very large, use ``operators.lists`` instead.
     """
     entries = F.collect_list((F.col(entry) if isinstance(entry, str) else entry).cast("string"))
     # Unlike array_join, concat_ws allocates its result once and at the right size.
     return F.when(F.size(entries) > 0, F.concat_ws(separator, F.sort_array(entries)))
 
 
-def evidence(*phrases: Column | str) -> Column:
-    """A ``sorted_list`` with one entry per row, made of these phrases."""
-    return sorted_list(F.concat_ws(" ", *phrases), EVIDENCE_SEPARATOR)
+def id_list(column: str, name: str | None = None) -> Listing:
+    """The list of a column's values, by default named for their plural."""
+    return Listing(name or f"{column}s", F.col(column).cast("string"), ID_SEPARATOR)
+
+
+def evidence(*phrases: Column | str) -> Listing:
+    """The list ``evidence``, whose entries are made of these phrases."""
+    return Listing("evidence", F.concat_ws(" ", *phrases), EVIDENCE_SEPARATOR)
 
 
 def describe_exposure() -> Column:

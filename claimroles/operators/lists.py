@@ -1,28 +1,74 @@
-"""Giving the rows of a report the readable list that belongs to their case or claim."""
+"""Readable lists of a group's members: sorted, whole and in one cell, however large the group.
+
+One task must put a cell together. For a very large group, other tasks first sort and join ranges
+of its entries, so that the last one handles a few strings and not millions; the result is the
+same. If even so a list passes that task's memory, or Spark's 2 GB for a value, the job fails.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from claimroles.operators.joins import having_match, spread_join
+from claimroles.functions.evidence import Listing, sorted_list
+from claimroles.operators.groups import stack
+from claimroles.operators.joins import having_match, spread_join, with_hot_keys
 from claimroles.operators.skew import HotKeys, find_hot_keys
 from claimroles.sources.scratch import keep
 
-_SLICE = "_slice"
+_GROUP, _SLICE = "_group", "_slice"
+_RANGES = 128
+
+
+def summarise_with_lists(
+    rows: DataFrame, keys: Sequence[str], totals: Sequence[Column], *lists: Listing
+) -> DataFrame:
+    """One row per group: its keys, the named aggregates ``totals``, and its ``lists``."""
+    rows, hot = with_hot_keys(rows.withColumn(_GROUP, F.xxhash64(*keys)), _GROUP)
+    ordinary = rows if hot is None else rows.where(~hot.is_hot())
+    listed = [sorted_list(entry, separator).alias(name) for name, entry, separator in lists]
+    summaries = ordinary.groupBy(*keys).agg(*totals, *listed)
+    if hot is None:
+        return summaries
+
+    large = rows.where(hot.is_hot()).withColumn(_GROUP, F.struct(*keys))
+    heads = large.groupBy(_GROUP, *keys).agg(F.struct(*keys, *totals).alias("head"))
+    ranges = stack(_joined_ranges(large, listing) for listing in lists)
+    # There is one head for each hot key, and the sample returns a bounded number of those.
+    groups = ranges.join(F.broadcast(heads), _GROUP).groupBy("head")
+    whole = groups.agg(*map(_from_ranges, lists))
+    return summaries.union(whole.select("head.*", *(listing.name for listing in lists)))
 
 
 def with_list(
-    rows: DataFrame, members: DataFrame, key: str, listing: Column, hot: HotKeys | None = None
+    rows: DataFrame, members: DataFrame, key: str, listing: Listing, hot: HotKeys | None = None
 ) -> DataFrame:
-    """Add the named aggregate ``listing`` of the ``members`` with a row's key; null if none.
+    """Add the ``listing`` of the ``members`` with a row's key; null if none.
 
     A list can be far wider than the rest of a row, so call this last. Only the keys of the rows
     get a list, and that of a key on very many rows is copied only to tasks that hold some of them.
     ``hot`` names the keys that crowd the members.
     """
     rows = keep(rows)
-    lists = having_match(members, rows, key, hot).groupBy(key).agg(listing)
+    lists = summarise_with_lists(having_match(members, rows, key, hot), [key], [], listing)
     crowded = find_hot_keys(rows, key)
     if crowded is None:
         return spread_join(rows, lists, key, "left")
     sliced = rows.withColumn(_SLICE, crowded.own_slice())
     copies = spread_join(sliced.select(key, _SLICE).distinct(), lists, key)
     return spread_join(sliced, copies, [key, _SLICE], "left").drop(_SLICE)
+
+
+def _joined_ranges(rows: DataFrame, listing: Listing) -> DataFrame:
+    """Each group's entries, joined within ranges that some entries drawn by their hash divide."""
+    entries = rows.select(_GROUP, listing.entry.alias("entry"))
+    dividers = [row.entry for row in entries.orderBy(F.hash("entry")).take(_RANGES - 1)]
+    passed = F.filter(F.lit(dividers).cast("array<string>"), lambda start: start <= F.col("entry"))
+    ranges = entries.withColumn("range", F.size(passed)).groupBy(_GROUP, "range")
+    joined = F.struct("range", sorted_list("entry", listing.separator).alias("text"))
+    return ranges.agg(joined.alias(listing.name))
+
+
+def _from_ranges(listing: Listing) -> Column:
+    texts = F.array_compact(F.sort_array(F.collect_list(listing.name))["text"])
+    return F.when(F.size(texts) > 0, F.concat_ws(listing.separator, texts)).alias(listing.name)

@@ -6,10 +6,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from claimroles.functions.evidence import sorted_list
+from claimroles.functions.evidence import Listing, id_list
 from claimroles.operators.components import connected_components
 from claimroles.operators.joins import left_join_with_repeats, lookup_join, spread_join
-from claimroles.operators.lists import with_list
+from claimroles.operators.lists import summarise_with_lists, with_list
 from claimroles.operators.skew import (
     HOT_KEY_ROWS,
     HotKeys,
@@ -134,12 +134,33 @@ def test_one_sample_answers_for_several_terms(spark, skewed):
     assert (key.values, unique, set(parity.values)) == ((7,), None, {"0", "1"})
 
 
+@pytest.mark.parametrize("hot_rows", ["100", "100000"], ids=["in ranges", "at once"])
+def test_a_list_is_the_same_however_it_is_built(spark, hot_rows):
+    groups = {
+        "few": ["b", "a", "b", None],
+        "many": [f"é{number}{end}" for number in range(1000) for end in ("", " ", ",")] + [""],
+        "empty": [None] * 1000,
+        None: ["copy"] * 1000,
+    }
+    entries = [(key, entry) for key in groups for entry in groups[key]]
+    rows = spark.createDataFrame(entries, "key string, entry string")
+
+    with settings(spark, {HOT_KEY_ROWS: hot_rows}):
+        listed = summarise_with_lists(rows, ["key"], [F.count("*").alias("rows")], id_list("entry"))
+
+    assert ("Union" in physical_plan(listed)) == (hot_rows == "100")
+    assert bag(listed) == {
+        (key, len(some), ", ".join(sorted(e for e in some if e is not None)) or None): 1
+        for key, some in groups.items()
+    }
+
+
 def test_only_reported_keys_get_a_list_and_a_hot_one_is_dealt_out(spark, skewed, lookup):
     rows = skewed.where("key IS NULL OR key < 20")
     entry = F.when(F.col("value") < 40, F.col("value")).otherwise(F.raise_error("listed in vain"))
 
     with settings(spark, FIXED_PARTITIONS):
-        listed = with_list(rows, lookup, "key", sorted_list(entry).alias("values"))
+        listed = with_list(rows, lookup, "key", Listing("values", entry.cast("string"), ", "))
 
         assert bag(listed.drop("id")) == {
             (None, None): ROWS // 3,
