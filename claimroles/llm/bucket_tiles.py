@@ -11,7 +11,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -40,26 +40,24 @@ def links_across_components(
     dealt = _deal_to_tiles(members, scratch.keep(_layouts(members)))
     sketched = spread_join(dealt, sketches.select("node", "bands", "parity"), "node")
     suspects = _gather(sketched).mapInArrow(partial(_suspects, similarity), sketched.schema)
-    # Stored, so that the two Python steps never share a task and its memory.
-    suspects = scratch.keep(suspects)
     label = members.schema["component"].dataType
     edges = StructType().add("node", label).add("neighbour", label)
-    tiles = _gather(spread_join(suspects, sets, "node"))
-    return tiles.mapInArrow(partial(_confirmed_forest, similarity), edges)
+    tiles = _gather(spread_join(scratch.keep(suspects), sets, "node"))
+    return scratch.keep(tiles.mapInArrow(partial(_confirmed_forest, similarity), edges))
 
 
 def _layouts(members: DataFrame) -> DataFrame:
     """For buckets with several components: the largest, and how many blocks it and the rest get."""
     weight = F.greatest("n_shingles", F.lit(_SHINGLES_PER_MEMBER))
     parts = members.groupBy("bucket", "component").agg(F.sum(weight).alias("weight"))
-
-    def blocks(weight: Column) -> Column:
-        return F.ceil(weight / (BLOCK_MEMBERS * _SHINGLES_PER_MEMBER)).cast("int")
-
+    inner, outer = F.max("weight"), F.sum("weight") - F.max("weight")
+    full = BLOCK_MEMBERS * _SHINGLES_PER_MEMBER
+    # A few strangers are cheap to copy, so against them small blocks spread the work more evenly.
+    inner_block = F.least(F.greatest(outer, F.lit(full / 16)), F.lit(full))
     layouts = parts.groupBy("bucket").agg(
         F.max(F.struct("weight", "component"))["component"].alias("largest"),
-        blocks(F.max("weight")).alias("inner_blocks"),
-        blocks(F.sum("weight") - F.max("weight")).alias("outer_blocks"),
+        F.ceil(inner / inner_block).cast("int").alias("inner_blocks"),
+        F.ceil(outer / full).cast("int").alias("outer_blocks"),
     )
     return layouts.where(F.col("outer_blocks") > 0)
 
@@ -116,7 +114,9 @@ class _Tiles:
                 yield ones[here], others[here]
 
 
-def _suspects(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _suspects(
+    similarity: Similarity, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """The members of each tile that are in a promising pair there."""
     for batch in batches:
         tiles = _Tiles(batch, similarity)
@@ -146,8 +146,8 @@ def _confirmed_forest(
                     joined = np.unique(labels[linked])
                     edges += [(labels[one], label) for label in joined]
                     labels[involved[np.isin(labels[involved], joined)]] = labels[one]
-        ends = np.array(edges, np.int64).reshape(-1, 2).T
-        yield pa.record_batch(list(map(tiles.components.dictionary.take, ends)), ["node", "neighbour"])
+        ends = map(tiles.components.dictionary.take, np.array(edges, np.int64).reshape(-1, 2).T)
+        yield pa.record_batch(list(ends), ["node", "neighbour"])
 
 
 def _overlaps(one: np.ndarray, others: list[np.ndarray]) -> np.ndarray:

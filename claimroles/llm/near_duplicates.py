@@ -3,8 +3,8 @@
 1. Documents with equal shingle sets collapse to one *node* before anything is compared.
 2. Nodes that agree on a whole band of MinHash samples share a bucket.
 3. Odd sketches verify the candidates, and the full sets confirm those that pass. First each node
-   tries just one partner, the nearest of its buckets' lowest nodes. That settles most buckets,
-   however large, with one comparison per node.
+   tries just one partner, the nearest of its buckets' most central nodes. That settles most
+   buckets, however large, with one comparison per node.
 4. Buckets that still hold several components are searched completely, in bounded tiles.
 
 No bucket is capped. The only loss is MinHash's own: about one link in 100,000 at the threshold,
@@ -79,8 +79,7 @@ def _near_links(
 ) -> DataFrame:
     """Edges that connect the nodes just as all their links would."""
     banded = nodes.select(F.explode("bands").alias("bucket"), "node", "n_shingles")
-    buckets = banded.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
-    shared = scratch.keep(buckets.where(F.col("size") > 1).drop("size"))
+    shared = scratch.keep(banded.groupBy("bucket").count().where(F.col("count") > 1))
     members = scratch.keep(salted_lookup(banded, shared, "bucket"))
 
     candidates = scratch.keep(members.select(F.col("node").alias("doc_id")).distinct())
@@ -88,20 +87,32 @@ def _near_links(
     needed = texts.join(broadcast_if_small(candidates), "doc_id", "semi")
     sets, nearest = scratch.keep_all(
         needed.select(F.col("doc_id").alias("node"), shingles.alias("shingles")),
-        _nearest_pivots(members, nodes, similarity),
+        _nearest(scratch.keep(_pivot_offers(members)), nodes, similarity),
     )
 
     stars = connected_components(_confirmed(nearest, sets, similarity), scratch)
     stars = scratch.keep(stars.select("node", "component"))
-    labelled = salted_lookup(members.drop("pivot"), stars, "node", "left")
+    labelled = salted_lookup(members.drop("count"), stars, "node", "left")
     labelled = scratch.keep(labelled.withColumn("component", F.coalesce("component", "node")))
     across = links_across_components(labelled, nodes, sets, similarity, scratch)
     return stars.toDF("node", "neighbour").unionByName(across)
 
 
-def _nearest_pivots(members: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    offered = members.where(F.col("node") != F.col("pivot")).select("node", "pivot")
-    pairs = _with_both(offered.distinct(), nodes.select("node", "parity"), sampled=offered)
+def _pivot_offers(members: DataFrame) -> DataFrame:
+    """Each node with the ``pivot`` of each of its buckets: the member whose buckets are fullest.
+
+    In a family of edited copies that is the original, or else a copy with few edits.
+    """
+    reach = members.groupBy("node").agg(F.sum("count").alias("reach"))
+    central = F.max(F.struct("reach", "node"))["node"].alias("pivot")
+    placed = members.select("bucket", "node")
+    pivots = placed.join(reach, "node").groupBy("bucket").agg(central)
+    offers = salted_lookup(placed, pivots, "bucket").where(F.col("node") != F.col("pivot"))
+    return offers.select("node", "pivot").distinct()
+
+
+def _nearest(offers: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    pairs = _with_both(offers, nodes.select("node", "parity"))
     measured = pairs.withColumn("odd_bits", similarity.odd_bits(F.col("own"), F.col("other")))
     close = measured.where(F.col("odd_bits") <= similarity.most_odd_bits)
     return close.groupBy("node").agg(F.min(F.struct("odd_bits", "pivot"))["pivot"].alias("pivot"))
@@ -110,10 +121,10 @@ def _nearest_pivots(members: DataFrame, nodes: DataFrame, similarity: Similarity
 def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     parts = (F.array_intersect("own", "other"), "own", "other")
     linked = similarity.links(*(F.size(part).cast("bigint") for part in parts))
-    return _with_both(pairs, sets, pairs).where(linked).selectExpr("node", "pivot AS neighbour")
+    return _with_both(pairs, sets).where(linked).selectExpr("node", "pivot AS neighbour")
 
 
-def _with_both(pairs: DataFrame, values: DataFrame, sampled: DataFrame) -> DataFrame:
+def _with_both(pairs: DataFrame, values: DataFrame) -> DataFrame:
     """Add the node's value as ``own``, and that of the pivot, which may be hot, as ``other``."""
-    own = salted_lookup(pairs, values.toDF("node", "own"), "node", sampled=sampled)
-    return salted_lookup(own, values.toDF("pivot", "other"), "pivot", sampled=sampled)
+    own = salted_lookup(pairs, values.toDF("node", "own"), "node")
+    return salted_lookup(own, values.toDF("pivot", "other"), "pivot", sampled=pairs)
