@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimroles.operators.joins import lookup_join, spread_join
+from claimroles.operators.sizing import input_bytes
 from claimroles.operators.skew import find_hot_keys
 from claimroles.sources.scratch import Scratch, keep
 
 _WALKER = ["host", "trusted"]
+_GRAPH_BYTES_PER_FILE = 16 * 1024 * 1024
 
 
 def host_reputation(
@@ -32,6 +34,8 @@ def host_reputation(
         seeds = scratch.keep(seeds.groupBy("host").agg(F.min("trusted").alias("trusted")))
         steps = scratch.keep(_steps(links, scratch))
         hubs = find_hot_keys(steps, "host")
+        # The host graph is far smaller than the pages that the session's partitions are sized for.
+        files = 1 + (input_bytes(steps) + input_bytes(seeds)) // _GRAPH_BYTES_PER_FILE
 
         scores = restart = seeds.withColumn("score", F.lit(1 - damping))
         for _ in range(0 if steps.isEmpty() else iterations):
@@ -41,7 +45,7 @@ def host_reputation(
                 (damping * F.col("share") * F.col("score")).alias("score"),
             )
             arrived = passed_on.unionByName(restart).groupBy(*_WALKER)
-            scores = scratch.keep(arrived.agg(F.sum("score").alias("score")))
+            scores = scratch.keep(arrived.agg(F.sum("score").alias("score")).coalesce(files))
 
         # Rounding hides the order of summation, so that a rerun draws the same line.
         totals = [
