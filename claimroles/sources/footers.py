@@ -35,6 +35,9 @@ class FileCheck:
 
     def check(self, files: Sequence[str] = ()) -> None:
         """Raise ``SchemaError`` if one of these files, by default of all, breaks the schema."""
+        if len(files) == 1:
+            self._check_file(files[0])
+            return
         paths = list(files) or [self._folder]
         self._check_types(paths)
         for (suspect,) in self._giving_stand_ins(paths).collect():
