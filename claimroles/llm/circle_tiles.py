@@ -1,7 +1,7 @@
-"""Finding every link between different components inside MinHash buckets of any size.
+"""Finding every link between different components inside circles of candidates of any size.
 
-A bucket is dealt into blocks of bounded weight, and a *tile* is a pair of blocks. Only tiles with
-a member from outside the bucket's largest component are needed, so a huge family of near copies
+A circle is dealt into blocks of bounded weight, and a *tile* is a pair of blocks. Only tiles with
+a member from outside the circle's largest component are needed, so a huge family of near copies
 with a few strangers costs work in proportion to its size. Pairs exist only as cells of an array
 inside a task: what leaves a tile is its suspects, and then a forest of confirmed links.
 """
@@ -32,13 +32,13 @@ def links_across_components(
     similarity: Similarity,
     scratch: Scratch,
 ) -> DataFrame:
-    """``(node, neighbour)`` edges that join all components with a link inside a shared bucket.
+    """``(node, neighbour)`` edges that join all components with a link inside a circle.
 
-    ``members`` is stored, with ``bucket``, ``node``, ``n_shingles`` and ``component``. Each node
-    has ``bands`` and ``parity`` in ``sketches``, and ``shingles`` in ``sets``.
+    ``members`` is stored, with ``pivot``, ``node``, ``n_shingles`` and ``component``. Each node
+    has ``parity`` in ``sketches``, and ``shingles`` in ``sets``.
     """
     dealt = _deal_to_tiles(members, scratch.keep(_layouts(members)))
-    sketched = spread_join(dealt, sketches.select("node", "bands", "parity"), "node")
+    sketched = spread_join(dealt, sketches.select("node", "parity"), "node")
     suspects = _gather(sketched).mapInArrow(partial(_suspects, similarity), sketched.schema)
     label = members.schema["component"].dataType
     edges = StructType().add("node", label).add("neighbour", label)
@@ -47,14 +47,14 @@ def links_across_components(
 
 
 def _layouts(members: DataFrame) -> DataFrame:
-    """For buckets with several components: the largest, and how many blocks it and the rest get."""
+    """For circles with several components: the largest, and how many blocks it and the rest get."""
     weight = F.greatest("n_shingles", F.lit(_SHINGLES_PER_MEMBER))
-    parts = members.groupBy("bucket", "component").agg(F.sum(weight).alias("weight"))
+    parts = members.groupBy("pivot", "component").agg(F.sum(weight).alias("weight"))
     inner, outer = F.max("weight"), F.sum("weight") - F.max("weight")
     full = BLOCK_MEMBERS * _SHINGLES_PER_MEMBER
     # A few strangers are cheap to copy, so against them small blocks spread the work more evenly.
     inner_block = F.least(F.greatest(outer, F.lit(full / 16)), F.lit(full))
-    layouts = parts.groupBy("bucket").agg(
+    layouts = parts.groupBy("pivot").agg(
         F.max(F.struct("weight", "component"))["component"].alias("largest"),
         F.ceil(inner / inner_block).cast("int").alias("inner_blocks"),
         F.ceil(outer / full).cast("int").alias("outer_blocks"),
@@ -68,13 +68,13 @@ def _deal_to_tiles(members: DataFrame, layouts: DataFrame) -> DataFrame:
     is_inner = F.col("component") == F.col("largest")
     block = F.when(is_inner, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
     partners = F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)
-    return salted_lookup(members, layouts, "bucket").select(
-        "bucket", "node", "component", block.alias("block"), F.explode(partners).alias("partner")
+    return salted_lookup(members, layouts, "pivot").select(
+        "pivot", "node", "component", block.alias("block"), F.explode(partners).alias("partner")
     )
 
 
 def _gather(dealt: DataFrame) -> DataFrame:
-    tiles = dealt.groupBy("bucket", F.least("block", "partner"), F.greatest("block", "partner"))
+    tiles = dealt.groupBy("pivot", F.least("block", "partner"), F.greatest("block", "partner"))
     return tiles.agg(F.collect_list(F.struct(*dealt.columns)).alias("members")).select("members")
 
 
@@ -88,30 +88,19 @@ class _Tiles:
         self._most_odd_bits = similarity.most_odd_bits
 
     def promising_pairs(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Per tile, the members of different components whose odd sketches are close.
-
-        A pair that shares several buckets counts only in the first, and so is confirmed once.
-        """
-        blocks, partners, buckets = (
-            self.members[name].to_numpy() for name in ("block", "partner", "bucket")
-        )
-        parity, bands = (
-            self.members[name].flatten().to_numpy().reshape(len(blocks), -1)
-            for name in ("parity", "bands")
-        )
+        """Per tile, the members of different components whose odd sketches are close."""
+        sides = self.members["block"].to_numpy() - self.members["partner"].to_numpy()
+        labels = self.components.indices.to_numpy()
         # Of a signed number, NumPy would count the bits of its absolute value.
-        parity, labels = parity.view(np.uint64), self.components.indices.to_numpy()
+        parity = self.members["parity"].flatten().to_numpy().view(np.uint64).reshape(len(sides), -1)
         for start, end in zip(self._bounds, self._bounds[1:]):
-            side = blocks[start:end] - partners[start:end]
+            side = sides[start:end]
             ones, others = start + np.flatnonzero(side <= 0), start + np.flatnonzero(side >= 0)
             odd_bits = np.bitwise_count(parity[ones, None] ^ parity[others]).sum(axis=2)
             apart = (np.not_equal if side[0] else np.less)(labels[ones, None], labels[others])
             rows, columns = np.nonzero(apart & (odd_bits <= self._most_odd_bits))
             if len(rows):
-                ones, others = ones[rows], others[columns]
-                first_shared = (bands[ones] == bands[others]).argmax(axis=1)
-                here = bands[ones, first_shared] == buckets[start]
-                yield ones[here], others[here]
+                yield ones[rows], others[columns]
 
 
 def _suspects(

@@ -1,11 +1,12 @@
 """Grouping near-duplicate documents with banded MinHash and odd sketches.
 
 1. Documents with equal shingle sets collapse to one *node* before anything is compared.
-2. Nodes that agree on a whole band of MinHash samples share a bucket.
+2. Nodes that agree on a whole band of MinHash samples share a bucket. Its most central node is its
+   *pivot*, and the buckets of one pivot, which largely overlap, merge into a *circle*.
 3. Odd sketches verify the candidates, and the full sets confirm those that pass. First each node
-   tries just one partner, the nearest of its buckets' most central nodes. That settles most
-   buckets, however large, with one comparison per node.
-4. Buckets that still hold several components are searched completely, in bounded tiles.
+   tries just its nearest pivot. That settles most circles, however large, with one comparison for
+   each node.
+4. Circles that still hold several components are searched completely, in bounded tiles.
 
 No bucket is capped. The only loss is MinHash's own: about one link in 100,000 at the threshold,
 and far fewer above it.
@@ -14,7 +15,7 @@ and far fewer above it.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimroles.llm.bucket_tiles import links_across_components
+from claimroles.llm.circle_tiles import links_across_components
 from claimroles.llm.columns import spare_name, with_fields
 from claimroles.llm.odd_sketches import SKETCH, Similarity
 from claimroles.llm.workers import from_text
@@ -80,38 +81,37 @@ def _near_links(
     """Edges that connect the nodes just as all their links would."""
     banded = nodes.select(F.explode("bands").alias("bucket"), "node", "n_shingles")
     shared = scratch.keep(banded.groupBy("bucket").count().where(F.col("count") > 1))
-    members = scratch.keep(salted_lookup(banded, shared, "bucket"))
+    members = scratch.keep(_circles(scratch.keep(salted_lookup(banded, shared, "bucket"))))
 
     candidates = scratch.keep(members.select(F.col("node").alias("doc_id")).distinct())
     shingles = from_text(texts.sparkSession, similarity.shingle_sets, "array<bigint>")
     needed = texts.join(broadcast_if_small(candidates), "doc_id", "semi")
     sets, nearest = scratch.keep_all(
         needed.select(F.col("doc_id").alias("node"), shingles.alias("shingles")),
-        _nearest(scratch.keep(_pivot_offers(members)), nodes, similarity),
+        _nearest_pivots(members, nodes, similarity),
     )
 
     stars = connected_components(_confirmed(nearest, sets, similarity), scratch)
     stars = scratch.keep(stars.select("node", "component"))
-    labelled = salted_lookup(members.drop("count"), stars, "node", "left")
+    labelled = salted_lookup(members, stars, "node", "left")
     labelled = scratch.keep(labelled.withColumn("component", F.coalesce("component", "node")))
     across = links_across_components(labelled, nodes, sets, similarity, scratch)
     return stars.toDF("node", "neighbour").unionByName(across)
 
 
-def _pivot_offers(members: DataFrame) -> DataFrame:
-    """Each node with the ``pivot`` of each of its buckets: the member whose buckets are fullest.
+def _circles(in_buckets: DataFrame) -> DataFrame:
+    """Each node once with each ``pivot`` of its buckets: the member whose own buckets are fullest.
 
     In a family of edited copies that is the original, or else a copy with few edits.
     """
-    reach = members.groupBy("node").agg(F.sum("count").alias("reach"))
+    reach = in_buckets.groupBy("node").agg(F.sum("count").alias("reach"))
     central = F.max(F.struct("reach", "node"))["node"].alias("pivot")
-    placed = members.select("bucket", "node")
-    pivots = placed.join(reach, "node").groupBy("bucket").agg(central)
-    offers = salted_lookup(placed, pivots, "bucket").where(F.col("node") != F.col("pivot"))
-    return offers.select("node", "pivot").distinct()
+    pivots = in_buckets.join(reach, "node").groupBy("bucket").agg(central)
+    return salted_lookup(in_buckets.drop("count"), pivots, "bucket").drop("bucket").distinct()
 
 
-def _nearest(offers: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+def _nearest_pivots(members: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    offers = members.where(F.col("node") != F.col("pivot")).select("node", "pivot")
     pairs = _with_both(offers, nodes.select("node", "parity"))
     measured = pairs.withColumn("odd_bits", similarity.odd_bits(F.col("own"), F.col("other")))
     close = measured.where(F.col("odd_bits") <= similarity.most_odd_bits)

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from claimroles.llm import bucket_tiles, near_duplicates
+from claimroles.llm import circle_tiles, near_duplicates
 from claimroles.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from claimroles.llm.odd_sketches import Similarity
 from tests.helpers import bag, settings
@@ -64,8 +64,8 @@ def test_chains_stars_and_near_misses(documents, hard_rows):
     assert bag(groups) == all_pairs_groups(hard_rows, 2)
 
 
-def test_buckets_of_many_tiles_with_shuffled_joins(spark, documents, hard_rows, monkeypatch):
-    monkeypatch.setattr(bucket_tiles, "BLOCK_MEMBERS", 8)
+def test_circles_of_many_tiles_with_shuffled_joins(spark, documents, hard_rows, monkeypatch):
+    monkeypatch.setattr(circle_tiles, "BLOCK_MEMBERS", 8)
 
     with settings(spark, SHUFFLED_AND_SALTED):
         groups = bag(near_duplicate_groups(documents(hard_rows), PAIRS))
