@@ -5,11 +5,13 @@ All grades share one weight vector, and ordered thresholds divide its score into
 """
 
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
+FEATURE = np.dtype([("column", "<i4"), ("value", "<f4")])
+
 
 class SparseRows(NamedTuple):
     """A matrix of ``count`` rows that is zero except for ``values`` at ``rows`` and ``columns``."""
@@ -19,6 +21,13 @@ class SparseRows(NamedTuple):
     values: np.ndarray
     count: int
 
+    @classmethod
+    def of(cls, examples: Sequence[np.ndarray]) -> "SparseRows":
+        """A row for each array of ``FEATURE`` records."""
+        entries = np.concatenate([np.empty(0, FEATURE), *examples])
+        rows = np.repeat(np.arange(len(examples)), list(map(len, examples)))
+        return cls(rows, entries["column"], entries["value"], len(examples))
+
     def times(self, weights: np.ndarray) -> np.ndarray:
         """The product with a weight per column."""
         return np.bincount(self.rows, self.values * weights[self.columns], self.count)
@@ -34,21 +43,19 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
 
 
 def fit_cumulative_link(
-    features: SparseRows, levels: np.ndarray, most_weights: int, penalty: float
+    examples: Sequence[np.ndarray], levels: np.ndarray, most_weights: int, penalty: float
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The columns used, their weights and the thresholds, for ``levels`` 0, 1, ... that all occur.
 
-    A sample has far fewer rows than a vocabulary has words. So only the ``most_weights`` columns
-    that correlate best with a step between two grades get a weight, and the ridge ``penalty`` on
-    each is the harder the weaker that correlation is.
+    Each example is an array of ``FEATURE`` records with distinct columns. A sample has far fewer
+    rows than a vocabulary has words. So only the ``most_weights`` columns that correlate best with
+    a step between two grades get a weight, and the ridge ``penalty`` on each is the harder the
+    weaker that correlation is.
     """
-    columns, scales = _screen(features, levels, most_weights)
-    slots = np.full(features.columns.max(initial=0) + 1, -1)
-    slots[columns] = np.arange(len(columns))
-    used = np.flatnonzero(slots[features.columns] >= 0)
-    slots = slots[features.columns[used]]
-    values = features.values[used] * scales[slots]
-    scaled = SparseRows(features.rows[used], slots, values, len(levels))
+    columns, scales = _screen(examples, levels, most_weights)
+    used = SparseRows.of([some[np.isin(some["column"], columns, True)] for some in examples])
+    slots = np.searchsorted(columns, used.columns)
+    scaled = used._replace(columns=slots, values=used.values * scales[slots])
     width, steps = len(columns), levels.max()
     means = scaled.column_sums(np.full(len(levels), 1 / len(levels)), width)
 
@@ -78,25 +85,28 @@ def fit_cumulative_link(
     return columns, fitted[:width] * scales, thresholds_of(fitted) + means @ fitted[:width]
 
 
-def _screen(features: SparseRows, levels: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """The best columns, and for each its squared correlation over its standard deviation."""
-    width = features.columns.max(initial=0) + 1
-    squares = features._replace(values=np.square(features.values, dtype=np.float64))
+def _screen(
+    examples: Sequence[np.ndarray], levels: np.ndarray, most: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The best columns in order, and for each its squared correlation over its deviation.
 
-    def variance(weights: np.ndarray) -> np.ndarray:
-        spread = squares.column_sums(weights, width) - features.column_sums(weights, width) ** 2
-        return np.maximum(spread, 1e-12)
-
-    relevance = np.zeros(width)
-    for level in range(levels.max()):
-        weights, passed = (levels >= level) / np.sum(levels >= level), levels > level
-        rate = weights @ passed
-        covariance = features.column_sums(weights * (passed - rate), width)
-        relevance = np.maximum(relevance, covariance**2 / variance(weights) / (rate * (1 - rate)))
-    columns = np.argsort(-relevance, kind="stable")[:most]
+    Going down from the top grade, each step compares a grade with all those above it.
+    """
+    width = 1 + max(some["column"].max(initial=0) for some in examples)
+    (sums, squares, relevance), count = np.zeros((3, width)), 0
+    for level in range(levels.max(), -1, -1):
+        mean_above, above = sums / max(count, 1), count
+        for row in np.flatnonzero(levels == level):
+            columns, values = examples[row]["column"], examples[row]["value"].astype(np.float64)
+            sums[columns] += values
+            squares[columns] += values**2
+            count += 1
+        variance = np.maximum(squares / count - (sums / count) ** 2, 1e-12)
+        correlation = (mean_above - sums / count) ** 2 / variance * above / (count - above)
+        np.maximum(relevance, correlation, out=relevance)
+    columns = np.sort(np.argsort(-relevance, kind="stable")[:most])
     columns = columns[relevance[columns] > 0]
-    deviation = np.sqrt(variance(np.full(len(levels), 1 / len(levels))))
-    return columns, relevance[columns] / deviation[columns]
+    return columns, relevance[columns] / np.sqrt(variance[columns])
 
 
 def _minimise(

@@ -8,10 +8,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from claimroles.llm.columns import spare_name, where_field, with_fields
-from claimroles.llm.ordinal_regression import SparseRows, fit_cumulative_link, sigmoid
+from claimroles.llm.ordinal_regression import FEATURE, SparseRows, fit_cumulative_link, sigmoid
 from claimroles.llm.sampling import labelled_sample
 from claimroles.llm.words import word_hashes
-from claimroles.llm.workers import as_binaries, bounds_of, from_text, raw_bytes
+from claimroles.llm.workers import from_text, raw_bytes
 
 BUCKETS = 1 << 20
 
@@ -19,7 +19,6 @@ BUCKETS = 1 << 20
 _DOUBLED_WORD = 0x100
 _STEM_CHARS = 5
 _SMOOTHING_WORDS, _SMOOTHING_BYTES = 50, 300
-_FEATURE = np.dtype([("bucket", "<i4"), ("value", "<f4")])
 _GRADING = "score double, expected_grade double, tail_probability double, kept boolean"
 
 
@@ -44,13 +43,13 @@ def fit_grade_model(
 
     Null grades are left out. With only one grade among the ratings, the model always gives it.
     """
-    features = from_text(docs.sparkSession, _hashed_features, "binary")
-    sample = labelled_sample(docs, ratings, "grade", features, most_rows).collect()
+    features = from_text(docs.sparkSession, _packed_features, "binary")
+    sample = labelled_sample(docs, ratings, "grade", features, most_rows)
     grades, levels = np.unique([float(row.label) for row in sample], return_inverse=True)
     if len(grades) < 2:
         return GradeModel(tuple(grades.tolist()))
-    matrix = _as_matrix(pa.array([row.features for row in sample], pa.large_binary()))
-    fitted = fit_cumulative_link(matrix, levels, most_weights, penalty)
+    examples = [np.frombuffer(row.features, FEATURE) for row in sample]
+    fitted = fit_cumulative_link(examples, levels, most_weights, penalty)
     return GradeModel(*(tuple(part.tolist()) for part in (grades, *fitted)))
 
 
@@ -86,7 +85,7 @@ def _predict(
 ) -> pa.Array:
     weights = np.zeros(BUCKETS)
     weights[list(model.buckets)] = model.weights
-    scores = _as_matrix(_hashed_features(texts)).times(weights).astype(np.float64)
+    scores = SparseRows.of(_hashed_features(texts)).times(weights).astype(np.float64)
     if model.grades:
         at_least = sigmoid(scores[:, None] - [-np.inf, *model.thresholds, np.inf])
         expected = pa.array(-np.diff(at_least, axis=1) @ model.grades)
@@ -99,13 +98,14 @@ def _predict(
     )
 
 
-def _hashed_features(texts: pa.Array) -> pa.Array:
-    """For each text, its filled buckets and their values as one binary of ``_FEATURE`` records."""
+def _packed_features(texts: pa.Array) -> pa.Array:
+    return pa.array([features.tobytes() for features in _hashed_features(texts)], pa.binary())
+
+
+def _hashed_features(texts: pa.Array) -> list[np.ndarray]:
     data, bounds = raw_bytes(texts)
     spellings = (data[start:end] for start, end in zip(bounds, bounds[1:]))
-    described = list(map(_describe, spellings, word_hashes(texts), word_hashes(texts, _STEM_CHARS)))
-    features = np.concatenate([np.empty(0, np.int64), *(some.view(np.int64) for some in described)])
-    return as_binaries(features, bounds_of(list(map(len, described))))
+    return list(map(_describe, spellings, word_hashes(texts), word_hashes(texts, _STEM_CHARS)))
 
 
 def _describe(spelling: np.ndarray, words: np.ndarray, stems: np.ndarray) -> np.ndarray:
@@ -124,14 +124,7 @@ def _describe(spelling: np.ndarray, words: np.ndarray, stems: np.ndarray) -> np.
         byte_counts[present] / (len(spelling) + _SMOOTHING_BYTES),
         counts / (len(words) + _SMOOTHING_WORDS),
     ]
-    features = np.empty(len(present) + len(buckets), _FEATURE)
-    features["bucket"] = np.concatenate([present, buckets])
+    features = np.empty(len(present) + len(buckets), FEATURE)
+    features["column"] = np.concatenate([present, buckets])
     features["value"] = np.sqrt(np.concatenate(shares))
     return features
-
-
-def _as_matrix(features: pa.Array) -> SparseRows:
-    data, bounds = raw_bytes(features)
-    rows = np.repeat(np.arange(len(features)), np.diff(bounds) // _FEATURE.itemsize)
-    entries = data.view(_FEATURE)
-    return SparseRows(rows, entries["bucket"], entries["value"], len(features))

@@ -22,7 +22,7 @@ def learn_quality_rules(
     are left out, and without any label the list keeps everything.
     """
     features = once(text_counts(docs.sparkSession), lambda c: F.array(*measures(c).values()))
-    sample = labelled_sample(docs, labels, "good", features, most_rows).collect()
+    sample = labelled_sample(docs, labels, "good", features, most_rows)
     if not sample:
         return DecisionList((), default=True)
     examples = pd.DataFrame([row.features for row in sample], columns=MEASURES)

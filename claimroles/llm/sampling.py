@@ -1,25 +1,27 @@
 """Drawing the bounded sample of labelled documents that a model is fitted on."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from claimroles.sources.scratch import keep
+from claimroles.sources.scratch import Scratch
 
 
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, label: str, features: Column, most_rows: int
-) -> DataFrame:
+) -> list[Row]:
     """The ``label`` and ``features`` of at most ``most_rows`` documents, in a repeatable order.
 
-    Documents are chosen by a hash of ``doc_id``. A null label or ID labels nothing, and of
-    several labels for one ID the lowest counts.
+    Documents are chosen by a hash of ``doc_id``. A null label or ID labels nothing. An ID that
+    repeats counts once, with its lowest label and features.
     """
-    known = labels.where(F.isnotnull(label)).groupBy("doc_id").agg(F.min(label).alias("label"))
-    known = keep(known.join(docs.select("doc_id"), "doc_id", "semi"))
-    # Only draws that can be among the lowest are ranked; else each task would send ``most_rows``.
     draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
-    contenders = known.where(draw * known.count() <= 2 * most_rows + 100)
-    chosen = contenders.orderBy(draw).limit(most_rows)
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    described = sample.select(F.xxhash64("doc_id", "text").alias("draw"), "label", features)
-    return described.orderBy("draw").limit(most_rows).drop("draw").toDF("label", "features")
+    known = labels.where(F.isnotnull(label)).groupBy("doc_id").agg(F.min(label).alias("label"))
+    with Scratch(docs.sparkSession) as scratch:
+        known = scratch.keep(known.join(docs.select("doc_id"), "doc_id", "semi"))
+        # Only draws that can be among the lowest are ranked, or each task would send ``most_rows``.
+        contenders = known.where(draw * known.count() <= 2 * most_rows + 100)
+        chosen = F.broadcast(contenders.orderBy(draw).limit(most_rows))
+        described = docs.select("doc_id", "text").join(chosen, "doc_id")
+        described = described.select(draw.alias("draw"), "label", features.alias("features"))
+        sample = described.groupBy("draw", "label").agg(F.min("features").alias("features"))
+        return sorted(sample.toLocalIterator())

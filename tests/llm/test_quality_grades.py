@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from claimroles.llm.ordinal_regression import SparseRows, fit_cumulative_link
+from claimroles.llm.ordinal_regression import FEATURE, fit_cumulative_link
 from claimroles.llm.quality_grades import GradeModel, drop_low_grades, fit_grade_model, grade
 from tests.llm.helpers import prose, with_clashing_columns
 
@@ -16,7 +16,7 @@ def test_the_fit_recovers_the_parameters_of_its_own_model():
     rng = np.random.default_rng(0)
     features, weights, thresholds = rng.normal(1, 1, (20_000, 3)), [2, -1, 0], [-1, 0.5, 3]
     levels = np.searchsorted(thresholds, features @ weights + rng.logistic(size=len(features)))
-    rows = SparseRows(*np.nonzero(features), features.ravel(), len(features))
+    rows = [np.array(list(enumerate(row)), FEATURE) for row in features]
 
     columns, found, cuts = fit_cumulative_link(rows, levels, most_weights=3, penalty=0.001)
 

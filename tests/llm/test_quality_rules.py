@@ -93,7 +93,7 @@ def test_the_sample_is_bounded_and_does_not_depend_on_partitions(spark, document
     labels = spark.range(1000).selectExpr("id AS doc_id", "true AS good")
 
     def sample(rows):
-        return labelled_sample(rows, labels, "good", F.col("text"), most_rows=10).collect()
+        return labelled_sample(rows, labels, "good", F.col("text"), most_rows=10)
 
     assert len(sample(docs)) == 10
     assert sample(docs) == sample(docs.repartition(5))
