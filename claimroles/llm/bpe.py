@@ -16,7 +16,7 @@ from claimroles.errors import SettingError
 from claimroles.llm.codec import TOKEN_ID, is_supported, load_codec
 from claimroles.llm.columns import whole_text
 from claimroles.llm.tokenizer_files import TokenizerFile
-from claimroles.llm.workers import as_binaries, raw_bytes, ship_library, slices
+from claimroles.llm.workers import as_binaries, prepare_workers, raw_bytes, slices
 
 
 def encode(docs: DataFrame, tokenizer: TokenizerFile, and_decode: bool = False) -> DataFrame:
@@ -29,7 +29,7 @@ def encode(docs: DataFrame, tokenizer: TokenizerFile, and_decode: bool = False)
     Other columns are ignored.
     """
     require_supported(tokenizer)
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = load_codec(tokenizer)
@@ -56,7 +56,7 @@ def decode(encoded: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
     vocabulary without a decoder gives its tokens with spaces between. Null IDs give an empty text.
     """
     require_supported(tokenizer)
-    ship_library(encoded.sparkSession)
+    prepare_workers(encoded.sparkSession)
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = load_codec(tokenizer)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from claimroles.errors import SettingError
 from claimroles.llm.one_bit_codes import Quantiser
-from claimroles.llm.workers import as_binaries, raw_bytes, ship_library
+from claimroles.llm.workers import as_binaries, prepare_workers, raw_bytes
 from claimroles.sources.scratch import keep
 
 BLOCK_BITS = 1 << 22
@@ -42,7 +42,7 @@ def build_index(vectors: DataFrame, least_bits: int = 256, seed: int = 0) -> Vec
     component, takes no part. Shorter vectors count as padded with zeros. Of rows that share an ID
     the lowest vector counts. Other columns are ignored.
     """
-    ship_library(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     usable = _usable(vectors)
     by_dimension = usable.select(F.posexplode("embedding")).groupBy("pos")
     # Single precision hides the order of summation, so that a rerun gives the same codes.

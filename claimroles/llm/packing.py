@@ -21,7 +21,7 @@ from claimroles.llm.codec import TOKEN_ID, highest_id, load_codec
 from claimroles.llm.columns import whole_text
 from claimroles.llm.round_robin import Schedule
 from claimroles.llm.tokenizer_files import TokenizerFile
-from claimroles.llm.workers import as_binaries, bounds_of, raw_bytes, ship_library, slices
+from claimroles.llm.workers import as_binaries, bounds_of, prepare_workers, raw_bytes, slices
 from claimroles.sources.scratch import keep
 
 _PIECE = (
@@ -59,7 +59,7 @@ def pack(
     if window < 1 or min(shares.values(), default=0) < 0 or sum(shares.values()) > 1 + 1e-9:
         raise SettingError("the window must be positive, and shares fractions of one whole")
     require_supported(tokenizer)
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     # Two bytes for each ID, where they suffice, halve what is stored and shuffled.
     stored_id = np.dtype("<u2") if max(highest_id(tokenizer), end_id) < 1 << 16 else TOKEN_ID

@@ -15,14 +15,25 @@ from pyspark.sql import functions as F
 from claimroles.llm.columns import whole_text
 from claimroles.sources.scratch import Scratch
 
-SLICE_BYTES = 4 * 1024 * 1024
+SLICE_BYTES = 2 * 1024 * 1024
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).parents[1]
 _supplied_contexts: WeakSet = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Let the workers import this library. Loaded from an archive, it is already with them."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the workers this library and, unless the session says otherwise, small batches.
+
+    Spark's own batches of long texts are held several times over, outside the heap that it manages.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, SLICE_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
+    """Loaded from an archive, the library is already with the workers."""
     context = spark.sparkContext
     if context in _supplied_contexts or not _PACKAGE.is_dir():
         return
@@ -50,7 +61,7 @@ def from_text(
     spark: SparkSession, compute: Callable[[pa.Array], pa.Array], result_type: str
 ) -> Column:
     """The column that ``compute`` makes from slices of ``text``, one value for each text."""
-    ship_library(spark)
+    prepare_workers(spark)
 
     def compute_in_slices(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[rows]) for rows in slices(texts)])
