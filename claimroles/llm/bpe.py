@@ -26,7 +26,7 @@ def encode(docs: DataFrame, tokenizer: TokenizerFile, and_decode: bool = False)
     token's string inside a text becomes that token. ``and_decode`` adds ``decoded``, the text that
     the IDs give back, in the same pass. A null or empty text has no IDs, and a text of any length
     is encoded whole. Rows are independent, so null and repeated ``doc_id`` values pass through.
-    Other columns are ignored.
+    Other columns are ignored, and an empty table gives no rows.
     """
     require_supported(tokenizer)
     prepare_workers(docs.sparkSession)

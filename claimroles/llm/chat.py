@@ -38,7 +38,7 @@ def format_conversations(
 
     Turns with a null number come last; ties go by role and then content, and repeated rows are
     repeated turns. Null roles and contents are empty. Rows with a null ``conv_id`` are one
-    conversation. Other columns are ignored.
+    conversation. No text is cut, other columns are ignored, and an empty table gives no records.
     """
     segment = F.floor(F.col("turn") / turns_per_segment) if turns_per_segment else F.lit(0)
     flat = turns.select(

@@ -31,7 +31,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     ``component_id`` is the lowest ID that a chain of links reaches, and that document is kept.
     Texts of any length are compared whole. A row with no words or a null ID is linked with nothing
     and kept. Rows that share an ID are one document, linked through any of its texts; each gives
-    a result row. Other columns are ignored.
+    a result row. Other columns are ignored, and an empty table gives no rows.
     """
     spark, texts = docs.sparkSession, docs.select("doc_id", "text")
     with Scratch(spark) as scratch:

@@ -40,7 +40,7 @@ def build_index(vectors: DataFrame, least_bits: int = 256, seed: int = 0) -> Vec
 
     A row with a null ID, or with a vector that is null, zero, or has a null or non-finite
     component, takes no part. Shorter vectors count as padded with zeros. Of rows that share an ID
-    the lowest vector counts. Other columns are ignored.
+    the lowest vector counts. Other columns are ignored. An empty index finds nothing.
     """
     prepare_workers(vectors.sparkSession)
     usable = _usable(vectors)

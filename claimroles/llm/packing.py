@@ -52,8 +52,8 @@ def pack(
     its place. Beyond the ``most_queues`` largest, unnamed sources share one queue with null.
 
     A null or empty text is just ``end_id``; a long one spans many windows. Repeated rows are each
-    packed, a null ``doc_id`` passes through, and other columns are ignored. The result depends on
-    ``seed`` but not on the order or partitioning of the input.
+    packed, a null ``doc_id`` passes through, other columns are ignored, and an empty table gives
+    no pieces. The result depends on ``seed`` but not on the order or partitioning of the input.
     """
     shares = dict(shares or {})
     if window < 1 or min(shares.values(), default=0) < 0 or sum(shares.values()) > 1 + 1e-9:

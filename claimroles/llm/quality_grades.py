@@ -61,7 +61,7 @@ def grade(
     The tail probability is that of ``least_grade`` or better, and a row is kept where it reaches
     ``least_probability``. Texts are scored whole, each row on its own; a null or empty one scores
     0. A model that saw no ratings expects no grade and keeps every row. The results replace
-    columns of the same names.
+    columns of the same names. Repeated rows are graded alike, and an empty table stays empty.
     """
     return with_fields(*_graded(docs, model, least_grade, least_probability))
 

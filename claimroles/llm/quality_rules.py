@@ -35,6 +35,7 @@ def apply_quality_rules(docs: DataFrame, rules: DecisionList) -> DataFrame:
     A text fails the base checks, whatever the list says, with under ``FEWEST_WORDS`` words or with
     over ``MOST_REPEATED_PERCENT`` of them in repeats; so null and empty texts fail. Texts are
     measured whole, each row on its own, and the results replace columns of the same names.
+    Repeated rows are judged alike, and an empty table stays empty.
     """
     judged, verdict = _judge(docs, rules)
     return with_fields(judged, verdict)

@@ -85,7 +85,7 @@ def find_secrets(
 
     Each detector takes the leftmost matches that do not overlap, over the whole text. A null text
     has none, and a null repository or owner adds to no count. Rows with the same ID and text give
-    their secrets once. Other columns are ignored.
+    their secrets once. Other columns are ignored, and an empty table gives no rows.
     """
     sightings = keep(_sightings(docs, repository, owner, detectors))
     # Two aggregates, so that a value on millions of rows is first reduced owner by owner.

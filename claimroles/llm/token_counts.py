@@ -38,8 +38,9 @@ def count_tokens(
     is appended to the cache. Sizes and counts are those of the text after ``normalise``, with no
     special tokens added and nothing truncated.
 
-    A null text counts as empty. Every input row gives one result row, also with a null or
-    repeated ``doc_id``. Other columns are ignored.
+    A null text counts as empty, and a long one whole. Every input row gives one result row, also
+    with a null or repeated ``doc_id``; an empty table gives none and leaves the cache as it was.
+    Other columns are ignored.
     """
     spark = docs.sparkSession
     stored = CountCache(spark, cache, tokenizer)

@@ -95,7 +95,7 @@ def judge_urls(
     reaches ``least_distrust`` and exceeds ``distrust_per_trust`` times its trust.
 
     A null ``url``, or one without ``://``, has an empty host and path and is allowed. Repeated
-    rows and null IDs pass through, and other columns are ignored.
+    rows and null IDs pass through, other columns are ignored, and an empty table gives no rows.
     """
     urls = pages.select("page_id", host_of("url").alias("host"), path_of("url").alias("path"))
     known = reputation.select("host", "trust", "distrust", "seed")
