@@ -15,10 +15,12 @@ output exactly. That reads every column of the left side: select what you need b
 """
 
 from collections.abc import Sequence
+from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimroles.operators.sieves import Sieve
 from claimroles.operators.sizing import input_bytes, input_sizes
 from claimroles.operators.skew import HotKeys, find_hot_keys, is_large
 from claimroles.sources.scratch import keep
@@ -149,13 +151,46 @@ def having_match(
 
 
 def narrowed_to(rows: DataFrame, stored: DataFrame, on: Keys) -> DataFrame:
-    """``having_match`` in a stored table. If that is small, the rows are not shuffled."""
+    """``having_match`` in a stored table.
+
+    If that is small, no row is shuffled; if it fits a ``Sieve``, only those that pass are.
+    """
+    keys = stored.select(*_as_list(on))
     if fits_broadcast(stored):
-        keys = stored.select(*_as_list(on))
         return lookup_join(rows, keys, on, "left_semi").select(*rows.columns)
+    if sieve := Sieve.of(keys):
+        rows, _ = sieve.split(rows, *keys.columns)
     return having_match(rows, stored, on)
 
 
+def join_wide_rows(rows: DataFrame, key: Column, stored: DataFrame, how: str) -> DataFrame:
+    """Join rows that are costly to move to a stored table whose first column matches ``key``.
+
+    ``how`` is ``left``, ``left_semi`` or ``left_anti``. The rows keep their columns, under any
+    names, and a left join adds the table's other ones. A small table is broadcast. If it fits a
+    ``Sieve``, the rows that cannot match go round the shuffle, at the price of a second scan.
+    """
+    if how not in ("left", "left_semi", "left_anti"):
+        raise ValueError(f"a {how} join cannot be sieved")
+    name = f"_{uuid4().hex}"
+    stored = stored.toDF(name, *stored.columns[1:])
+
+    def joined(some: DataFrame, table: DataFrame) -> DataFrame:
+        return some.join(table, key == F.col(name), how).drop(name)
+
+    if fits_broadcast(stored):
+        return joined(rows, F.broadcast(stored))
+    sieve = Sieve.of(stored.select(name))
+    if sieve is None:
+        return joined(rows, stored)
+    passed, stopped = sieve.split(rows, key)
+    if how == "left_semi":
+        return joined(passed, stored)
+    absent = stored.schema[1:] if how == "left" else []
+    nulls = (F.lit(None).cast(field.dataType) for field in absent)
+    return joined(passed, stored).union(stopped.select("*", *nulls))
+
+
 def lacking_match(
     rows: DataFrame, others: DataFrame, on: Keys, hot: HotKeys | None = None
 ) -> DataFrame:
