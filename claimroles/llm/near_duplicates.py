@@ -16,12 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimroles.llm.circle_tiles import links_across_components
-from claimroles.llm.columns import spare_name, with_fields
+from claimroles.llm.columns import with_fields
 from claimroles.llm.odd_sketches import SKETCH, Similarity
 from claimroles.llm.workers import from_text
 from claimroles.operators.components import connected_components
 from claimroles.operators.groups import stack
-from claimroles.operators.joins import broadcast_if_small, salted_lookup
+from claimroles.operators.joins import join_wide_rows, salted_lookup
 from claimroles.sources.scratch import Scratch, keep
 
 
@@ -63,16 +63,12 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     counted = groups.groupBy("doc_id", "kept").count()
     surplus = keep(counted.where(~F.col("kept") | (F.col("count") > 1)))
 
-    def matching(ids: DataFrame, how: str) -> DataFrame:
-        name = spare_name()
-        ids = broadcast_if_small(ids.select(F.col("doc_id").alias(name)))
-        return docs.join(ids, F.col("doc_id") == F.col(name), how)
-
-    single = matching(surplus, "anti")
+    single = join_wide_rows(docs, F.col("doc_id"), surplus, "left_anti")
     if (repeated := surplus.where("kept")).isEmpty():
         return single
     first = F.min_by(F.struct("*"), F.struct("text")).alias("row")
-    return single.union(matching(repeated, "semi").groupBy("doc_id").agg(first).select("row.*"))
+    several = join_wide_rows(docs, F.col("doc_id"), repeated, "left_semi")
+    return single.union(several.groupBy("doc_id").agg(first).select("row.*"))
 
 
 def _near_links(
@@ -83,9 +79,9 @@ def _near_links(
     shared = scratch.keep(banded.groupBy("bucket").count().where(F.col("count") > 1))
     members = scratch.keep(_circles(scratch.keep(salted_lookup(banded, shared, "bucket"))))
 
-    candidates = scratch.keep(members.select(F.col("node").alias("doc_id")).distinct())
+    candidates = scratch.keep(members.select("node").distinct())
     shingles = from_text(texts.sparkSession, similarity.shingle_sets, "array<bigint>")
-    needed = texts.join(broadcast_if_small(candidates), "doc_id", "semi")
+    needed = join_wide_rows(texts, F.col("doc_id"), candidates, "left_semi")
     sets, nearest = scratch.keep_all(
         needed.select(F.col("doc_id").alias("node"), shingles.alias("shingles")),
         _nearest_pivots(members, nodes, similarity),

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimroles.llm.columns import excerpts, once, spare_name, whole_text
-from claimroles.operators.joins import broadcast_if_small, spread_join
+from claimroles.operators.joins import join_wide_rows, spread_join
 from claimroles.operators.skew import find_hot_keys
 from claimroles.sources.scratch import keep
 
@@ -128,19 +128,19 @@ def redact(docs: DataFrame, secrets: DataFrame, mask: str = "<SECRET>") -> DataF
         F.coalesce("covered", F.lit(0)).alias("byte_start"), F.col("byte_start").alias("byte_end")
     )
     is_new = F.isnull("covered") | (F.col("byte_start") > F.col("covered"))
-    key, gaps, last_end = spare_name(), spare_name(), spare_name()
+    gaps, last_end = spare_name(), spare_name()
     plans = stretches.groupBy(_found_in()).agg(
         F.sort_array(F.collect_list(F.when(is_new, gap))), F.max("byte_end")
     )
-    plans = broadcast_if_small(keep(plans.toDF(key, gaps, last_end)))
+    plans = keep(plans.toDF("document", gaps, last_end))
 
     text = whole_text()
     size = F.octet_length(text).cast("bigint")
     tail = F.struct(F.col(last_end).alias("byte_start"), size.alias("byte_end"))
     redacted = F.array_join(excerpts(text, F.array_append(gaps, tail)), mask)
-    joined = docs.join(plans, _document() == F.col(key), "left")
-    cleaned = F.when(F.isnull(key), F.col("text")).otherwise(redacted)
-    return joined.withColumn("text", cleaned).drop(key, gaps, last_end)
+    joined = join_wide_rows(docs, _document(), plans, "left")
+    cleaned = F.when(F.isnull(last_end), F.col("text")).otherwise(redacted)
+    return joined.withColumn("text", cleaned).drop(gaps, last_end)
 
 
 def _document() -> Column:
