@@ -1,9 +1,10 @@
 """Nearest neighbours by inner product over one-bit codes, with exact reranking.
 
 The index and the queries are each dealt into blocks of bounded size, and every pair of blocks is
-a tile that one task works through. There the codes estimate all scores, and only vectors whose
-upper error bound reaches the k-th best exact score so far are scored exactly. Neither side is
-broadcast, and a tile returns no more than k rows for each query.
+a tile that one task works through, a few thousand codes at a time. The codes estimate all scores,
+and only vectors whose upper error bound reaches the k-th best exact score so far are scored
+exactly. That bar rises as the tile goes on. Neither side is broadcast, and a tile returns no more
+than k rows for each query.
 """
 
 import math
@@ -21,7 +22,8 @@ from claimroles.llm.one_bit_codes import Quantiser
 from claimroles.llm.workers import as_binaries, prepare_workers, raw_bytes
 from claimroles.sources.scratch import keep
 
-BLOCK_BITS = 1 << 22
+BLOCK_BYTES = 64 * 1024 * 1024
+BITS_AT_ONCE = 1 << 21
 
 _QUERIES_AT_ONCE = 64
 _FOUND = "query_id bigint, vec_id bigint, score double"
@@ -71,13 +73,17 @@ def search(
         raise SettingError("k must be at least 1")
     queries = keep(_one_per_id(_usable(queries)))
     quantiser = index.quantiser
-    block_rows = max(BLOCK_BITS // quantiser.bits, 1)
-    index_blocks = max(math.ceil(index.rows.count() / block_rows), 1)
+    # A vector in double precision, with its code or with the IDs and scores of its best matches.
+    row_bytes = 8 * len(quantiser.centroid) + max(quantiser.bits // 8, 16 * k)
     cores = queries.sparkSession.sparkContext.defaultParallelism
-    query_blocks = math.ceil(max(queries.count() / block_rows, cores / index_blocks))
+    block_rows = max(BLOCK_BYTES // row_bytes, 1)
+    query_blocks, index_blocks = tile_grid(queries.count(), index.rows.count(), block_rows, cores)
+    codes_at_once = max(BITS_AT_ONCE // quantiser.bits, 1)
 
     def search_tile(asked: pa.Table, coded: pa.Table) -> pa.Table:
-        return _search_tile(asked, coded, quantiser, k, standard_errors, skip_own_id)
+        parts = coded.combine_chunks().to_batches(codes_at_once)
+        wanted = min(k, len(coded))
+        return _search_tile(asked, parts, quantiser, wanted, standard_errors, skip_own_id)
 
     asked = _deal(queries, "query_block", query_blocks, "index_block", index_blocks)
     coded = _deal(index.rows, "index_block", index_blocks, "query_block", query_blocks)
@@ -87,6 +93,16 @@ def search(
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def tile_grid(n_queries: int, n_indexed: int, block_rows: int, cores: int) -> tuple[int, int]:
+    """How many blocks the queries and the index get, so that each core has a tile.
+
+    Each side is copied once for every block of the other, and square tiles copy least.
+    """
+    square = min(math.sqrt(cores * n_indexed / max(n_queries, 1)), cores)
+    index_blocks = math.ceil(max(n_indexed / block_rows, square, 1))
+    return math.ceil(max(n_queries / block_rows, cores / index_blocks)), index_blocks
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
     directed = F.exists("embedding", lambda value: value != 0)
@@ -123,42 +139,67 @@ def _matrix(embeddings: pa.Array, quantiser: Quantiser) -> np.ndarray:
 
 
 def _search_tile(
-    asked: pa.Table, coded: pa.Table, quantiser: Quantiser, k: int, errors: float, skip_own: bool
+    asked: pa.Table,
+    coded: list[pa.RecordBatch],
+    quantiser: Quantiser,
+    k: int,
+    errors: float,
+    skip_own: bool,
 ) -> pa.Table:
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    if len(asked) and len(coded):
-        queries = _matrix(asked["embedding"].combine_chunks(), quantiser)
-        vectors = _matrix(coded["embedding"].combine_chunks(), quantiser)
-        query_ids, ids = asked["vec_id"].to_numpy(), coded["vec_id"].to_numpy()
-        codes = raw_bytes(coded["code"].combine_chunks())[0].reshape(len(ids), -1)
-        directions = quantiser.directions(codes)
-        scalars = (coded["radius"].to_numpy(), coded["alignment"].to_numpy())
-        bounds = quantiser.error_bounds(*scalars, errors)
-
-        for start in range(0, len(queries), _QUERIES_AT_ONCE):
-            some = slice(start, start + _QUERIES_AT_ONCE)
-            estimates = quantiser.estimates(queries[some], directions, *scalars)
-            for query_id, query, estimate in zip(query_ids[some], queries[some], estimates):
-                ceilings = estimate + np.linalg.norm(query) * bounds
-                ceilings[skip_own & (ids == query_id)] = -np.inf
-                rows, scores = rerank(query, vectors, ceilings, k)
-                best = np.lexsort((ids[rows], -scores))[:k]
-                found.append((np.full(len(best), query_id), ids[rows[best]], scores[best]))
-    return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
+    if not len(asked) or not k:
+        return _found(np.empty(0, np.int64), np.empty((0, k), np.int64), np.empty((0, k)))
+    queries = _matrix(asked["embedding"].combine_chunks(), quantiser)
+    query_ids = asked["vec_id"].to_numpy()
+    best_ids, best_scores = np.zeros((len(asked), k), np.int64), np.full((len(asked), k), -np.inf)
+
+    for part in coded:
+        vectors, ids = _matrix(part["embedding"], quantiser), part["vec_id"].to_numpy()
+        for query, ceilings in enumerate(_ceilings(queries, part, quantiser, errors)):
+            if skip_own:
+                ceilings[ids == query_ids[query]] = -np.inf
+            rows, scores = rerank(queries[query], vectors, ceilings, k, best_scores[query, -1])
+            rivals = np.concatenate([best_ids[query], ids[rows]])
+            scores = np.concatenate([best_scores[query], scores])
+            order = np.lexsort((rivals, -scores))[:k]
+            best_ids[query], best_scores[query] = rivals[order], scores[order]
+    return _found(query_ids, best_ids, best_scores)
+
+
+def _ceilings(
+    queries: np.ndarray, coded: pa.RecordBatch, quantiser: Quantiser, errors: float
+) -> Iterator[np.ndarray]:
+    """For each query in turn, the upper bounds of its scores, from codes and scalars alone."""
+    directions = quantiser.directions(raw_bytes(coded["code"])[0].reshape(len(coded), -1))
+    scalars = (coded["radius"].to_numpy(), coded["alignment"].to_numpy())
+    bounds = quantiser.error_bounds(*scalars, errors)
+    for start in range(0, len(queries), _QUERIES_AT_ONCE):
+        some = queries[start : start + _QUERIES_AT_ONCE]
+        estimates = quantiser.estimates(some, directions, *scalars)
+        for length, estimate in zip(np.linalg.norm(some, axis=1), estimates):
+            yield estimate + length * bounds
+
+
+def _found(query_ids: np.ndarray, best_ids: np.ndarray, best_scores: np.ndarray) -> pa.Table:
+    filled = best_scores > -np.inf
+    columns = [query_ids.repeat(filled.sum(axis=1)), best_ids[filled], best_scores[filled]]
+    return pa.table(columns, ["query_id", "vec_id", "score"])
 
 
 def rerank(
-    query: np.ndarray, vectors: np.ndarray, ceilings: np.ndarray, k: int
+    query: np.ndarray, vectors: np.ndarray, ceilings: np.ndarray, k: int, bar: float = -np.inf
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The rows whose upper bound lets them be among the best ``k``, and their exact scores."""
+    """The rows whose upper bound lets them be among the best ``k``, and their exact scores.
+
+    ``bar`` is a score that ``k`` other vectors are already known to reach.
+    """
 
     def scores_of(rows: np.ndarray) -> np.ndarray:
         # Unlike a matrix product, this sums every row in the same order, so equal vectors tie.
         return (vectors[rows] * query).sum(axis=1)
 
-    rows = np.flatnonzero(ceilings > -np.inf)
+    rows = np.flatnonzero((ceilings >= bar) & (ceilings > -np.inf))
     if len(rows) > 2 * k:
-        likeliest = np.argpartition(ceilings, -2 * k)[-2 * k :]
+        likeliest = rows[np.argpartition(ceilings[rows], -2 * k)[-2 * k :]]
         reached = np.sort(scores_of(likeliest))[-k]
-        rows = np.flatnonzero(ceilings >= min(reached, ceilings[likeliest].min()))
+        rows = rows[ceilings[rows] >= min(reached, ceilings[likeliest].min())]
     return rows, scores_of(rows)

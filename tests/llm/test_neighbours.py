@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from claimroles.llm import neighbours
-from claimroles.llm.neighbours import build_index, rerank, search
+from claimroles.llm.neighbours import build_index, rerank, search, tile_grid
 from claimroles.llm.one_bit_codes import Quantiser
 from tests.helpers import bag
 from tests.llm.helpers import with_clashing_columns
@@ -28,7 +28,8 @@ def test_recall_over_several_tiles_with_uneven_lengths_and_copies(spark, monkeyp
     vectors = (rng.normal(0.3, 1, (3000, 48)) * rng.uniform(0.5, 2, (3000, 1))).astype(np.float32)
     vectors[::3] = vectors[0]
     rows = spark.createDataFrame(enumerate(vectors.tolist()), SCHEMA)
-    monkeypatch.setattr(neighbours, "BLOCK_BITS", 256 * 1000)
+    monkeypatch.setattr(neighbours, "BLOCK_BYTES", 60_000)
+    monkeypatch.setattr(neighbours, "BITS_AT_ONCE", 256 * 40)
 
     found = set(bag(search(build_index(rows), rows.where("vec_id % 20 = 0"), k=10)))
 
@@ -54,6 +55,27 @@ def test_error_bounds_hold_and_spare_most_exact_scores():
     assert len(reranked) < 0.1 * len(vectors)
 
 
+def test_a_known_bar_spares_the_vectors_that_cannot_reach_it():
+    vectors = np.arange(10.0)[:, None]
+
+    rows, scores = rerank(np.ones(1), vectors, vectors[:, 0] + 1, k=5, bar=9.0)
+
+    assert (rows.tolist(), scores.tolist()) == ([8, 9], [8.0, 9.0])
+
+
+@pytest.mark.parametrize(
+    ("n_queries", "n_indexed", "cores", "grid"),
+    [
+        (50, 1000, 8, (1, 8)),
+        (1000, 1000, 100, (10, 10)),
+        (5000, 100_000, 8, (5, 100)),
+        (0, 0, 8, (8, 1)),
+    ],
+)
+def test_the_grid_fills_the_cores_with_few_copies(n_queries, n_indexed, cores, grid):
+    assert tile_grid(n_queries, n_indexed, block_rows=1000, cores=cores) == grid
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     rows = [(1, [1.0, 0.0]), (2, [2.0, 1.0]), (2, [2.0, 1.0]), (3, [2.0]), (4, [-1.0, 5.0])]
