@@ -17,8 +17,8 @@ from claimroles.llm.codec import is_supported, load_codec
 from claimroles.llm.columns import whole_text
 from claimroles.llm.tokenizer_files import TokenizerFile
 from claimroles.llm.workers import from_text
-from claimroles.operators.joins import broadcast_if_small, spread_join
-from claimroles.operators.skew import find_hot_keys
+from claimroles.operators.joins import narrowed_to, salted_lookup
+from claimroles.operators.sieves import Sieve
 from claimroles.sources.files import Folder
 from claimroles.sources.scratch import Scratch, keep
 
@@ -49,20 +49,18 @@ def count_tokens(
     n_bytes = F.octet_length("text").cast("bigint").alias("n_bytes")
     digests = keep(texts.select("doc_id", n_bytes, "digest"))
 
-    counts = stored.read().withColumn("was_cached", F.lit(True))
+    # The cache can be far larger than the batch, and two jobs may have appended the same content.
+    hits = keep(narrowed_to(stored.read(), digests, "digest").dropDuplicates(["digest"]))
+    counts = hits.withColumn("was_cached", F.lit(True))
     with Scratch(spark) as scratch:
-        misses = scratch.keep(digests.select("digest").distinct().join(counts, "digest", "anti"))
+        misses = scratch.keep(digests.select("digest").distinct().join(hits, "digest", "anti"))
         if not misses.isEmpty():
-            # Copies collapse before the shuffle, and a few misses filter the texts before that.
-            distinct = texts.groupBy("digest").agg(F.any_value("text").alias("text"))
-            missed = distinct.join(broadcast_if_small(misses), "digest", "semi")
             n_tokens = from_text(spark, lambda some: _counter(tokenizer)(some), "bigint")
+            missed = _one_text_each(texts) if hits.isEmpty() else _missed_texts(texts, misses)
             added = stored.append(missed.select("digest", n_tokens.alias("n_tokens")))
             counts = counts.unionByName(added.withColumn("was_cached", F.lit(False)))
 
-    # Two jobs may have appended the same content at the same time.
-    counts = counts.dropDuplicates(["digest"])
-    counted = spread_join(digests, counts, "digest", hot=find_hot_keys(digests, "digest"))
+    counted = salted_lookup(digests, counts, "digest")
     return counted.select("doc_id", "n_bytes", "n_tokens", "was_cached")
 
 
@@ -102,6 +100,18 @@ class CountCache:
         return self._spark.read.schema(_ENTRY).parquet(location)
 
 
+def _missed_texts(texts: DataFrame, misses: DataFrame) -> DataFrame:
+    """One text for each missed digest. Known texts are filtered out before the one shuffle."""
+    if sieve := Sieve.of(misses):
+        texts, _ = sieve.split(texts, "digest")
+    # Being an inner join, this stays above the aggregate and shares its partitioning.
+    return _one_text_each(texts).join(misses, "digest")
+
+
+def _one_text_each(texts: DataFrame) -> DataFrame:
+    return texts.groupBy("digest").agg(F.any_value("text").alias("text"))
+
+
 @lru_cache(maxsize=1)
 def _counter(tokenizer: TokenizerFile) -> Callable[[pa.Array], pa.Array]:
     """A worker's way to count: the faster codec where it applies, else the file's own library."""
