@@ -21,8 +21,9 @@ from claimroles.llm.packing import assemble_windows
 from claimroles.llm.quality_grades import drop_low_grades
 from claimroles.llm.quality_rules import drop_by_quality_rules
 from claimroles.llm.secret_scan import EXAMPLE, redact
+from claimroles.llm.stages import resume
 from claimroles.session import get_session
-from claimroles.sources.scratch import Scratch
+from claimroles.sources.scratch import Scratch, scratch_scope
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,12 +65,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the ``STAGES`` to the folder's documents and return the packed pieces.
 
     Each result is written as Parquet to the shared scratch folder and read from there, so a lost
-    executor repeats part of one stage only. It is removed once the next one has been written.
+    executor repeats part of one stage only. It is removed once the next one has been written,
+    and what a stage stored for its own use goes when that stage ends.
     """
     docs, previous = corpus.read_table(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
         scratch = Scratch(spark)
-        docs = scratch.keep(stage(spark, docs, sf_dir))
+        with scratch_scope(spark):
+            docs = scratch.keep(stage(spark, docs, sf_dir))
         if previous is not None:
             previous.remove()
         previous = scratch
@@ -81,8 +84,13 @@ def main(arguments: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Filter, deduplicate, redact and pack a corpus.")
     parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="new folder for the training windows")
+    parser.add_argument("--work", help="folder that keeps each stage's result for a restart")
     options = parser.parse_args(arguments)
-    pieces = run(get_session("corpus_pipeline"), options.corpus)
+    spark = get_session("corpus_pipeline")
+    if options.work:
+        pieces = resume(spark, STAGES, options.corpus, options.work)
+    else:
+        pieces = run(spark, options.corpus)
     assemble_windows(pieces, corpus.WINDOW_TOKENS).write.parquet(options.output)
 
 
