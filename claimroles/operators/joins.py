@@ -138,11 +138,6 @@ def fits_broadcast(lookup: DataFrame) -> bool:
     return input_bytes(lookup) <= int(limit)
 
 
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Ask for a broadcast where the lookup ``fits_broadcast``; otherwise it will be shuffled."""
-    return F.broadcast(lookup) if fits_broadcast(lookup) else lookup
-
-
 def having_match(
     rows: DataFrame, others: DataFrame, on: Keys, hot: HotKeys | None = None
 ) -> DataFrame:
