@@ -27,7 +27,9 @@ def host_reputation(
     boolean ``trusted``, which comes back as ``seed``; a host listed both ways is blocked.
 
     Every seed feeds in one unit, so scores do not shrink as the graph grows. What reaches a host
-    with no onward link stays there. Both walks advance in the same join and aggregate.
+    with no onward link stays there. Both walks advance in the same join and aggregate. They follow
+    paths of up to ``iterations`` links, which leaves less than ``damping ** iterations`` of each
+    unit unassigned.
     """
     seeds = seeds.where(F.isnotnull("host") & F.isnotnull("trusted"))
     with Scratch(links.sparkSession) as scratch:
