@@ -5,8 +5,16 @@ from pyspark.sql import functions as F
 
 from claimroles.operators.joins import BROADCAST_BYTES, join_wide_rows, narrowed_to
 from claimroles.operators.sieves import SIEVE_BYTES, Sieve
-from claimroles.sources.scratch import keep
-from tests.helpers import NO_BROADCAST, bag, settings, steps_above
+from claimroles.plans.delta import load_as_of, merge_delta
+from claimroles.queries.jobs import DEFAULT_CUT_OFF
+from claimroles.roles import increments
+from claimroles.roles.target import read_roles
+from claimroles.sources.files import Folder
+from claimroles.sources.scratch import keep, shared_folder
+from claimroles.sources.staging import read_staging
+from claimroles.streaming.arrivals import read_arrivals
+from claimroles.streaming.case_links import case_link_table, maintain_case_links
+from tests.helpers import NO_BROADCAST, bag, defined_rows, settings, steps_above
 
 SIEVED = {**NO_BROADCAST, BROADCAST_BYTES: "0"}
 ROUTES = {"broadcast": {}, "sieved": SIEVED, "shuffled": {**SIEVED, SIEVE_BYTES: "0"}}
@@ -65,3 +73,29 @@ def test_rows_are_sieved_before_they_are_shuffled(spark, tmp_path):
 
         assert bag(narrowed) == {(8, "1"): 1}
     assert steps.index("BroadcastHashJoin") < steps.index("Exchange")
+
+
+def test_a_sieved_merge_equals_a_full_load(spark, messy, tmp_path, monkeypatch):
+    staging, target = read_staging(spark, messy.folder), str(tmp_path)
+    load_as_of(staging, target, DEFAULT_CUT_OFF)
+    monkeypatch.setattr(increments, "SMALL_SHARE", float("inf"))
+
+    with settings(spark, SIEVED):
+        merge_delta(staging, target, DEFAULT_CUT_OFF)
+
+    assert bag(read_roles(spark, target)) == defined_rows(messy.folder, "load_contact_roles")
+
+
+def test_sieved_stream_batches_leave_no_scratch_files(spark, messy, tmp_path):
+    landing, target = str(tmp_path / "landing"), str(tmp_path / "links")
+    read_staging(spark, messy.folder).exposures_motor.repartition(2).write.parquet(landing)
+    arrivals = read_arrivals(spark, "exposures_motor", landing, files_per_batch=1)
+    shared = Folder(spark, shared_folder(spark))
+    before = set(shared.names())
+
+    with settings(spark, SIEVED):
+        maintain_case_links(arrivals, target).awaitTermination()
+
+    links = case_link_table(spark, target).read()
+    assert bag(links) == defined_rows(messy.folder, "pick_motor_case_links")
+    assert set(shared.names()) == before
