@@ -15,7 +15,7 @@ from tests.helpers import Loaded
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[4]")
         .config(map=DEFAULT_SETTINGS)
         .config("spark.driver.memory", "4g")
         .config("spark.ui.showConsoleProgress", "false")

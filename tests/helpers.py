@@ -1,10 +1,11 @@
 """Comparing results, and steering the session onto the paths that large data takes."""
 
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
@@ -101,11 +102,45 @@ def steps_above(table: str, rows: DataFrame) -> list[list[str]]:
 
 
 def largest_task_share(rows: DataFrame) -> float:
-    """The share of the rows that the busiest task of the last stage produces."""
-    per_task = Counter(row[0] for row in rows.select(F.spark_partition_id()).collect())
+    """The share of the rows that the busiest task of the last stage produces.
+
+    Every column is read, or Spark would drop the very joins that are to be measured.
+    """
+    tasks = rows.select(F.spark_partition_id(), F.hash("*"))
+    per_task = Counter(task for task, _ in tasks.collect())
     return max(per_task.values()) / per_task.total()
 
 
+def broadcast_rows(rows: DataFrame) -> list[int]:
+    """Compute the rows, and return the number of rows in each broadcast that this took."""
+
+    def walk(step) -> Iterator[int]:
+        name, children = step.nodeName(), step.children()
+        if name == "BroadcastExchange":
+            yield step.metrics().apply("numOutputRows").value()
+        if name == "AdaptiveSparkPlan":
+            yield from walk(step.executedPlan())
+        if name.endswith("QueryStage"):
+            yield from walk(step.plan())
+        for position in range(children.size()):
+            yield from walk(children.apply(position))
+
+    rows.collect()
+    return list(walk(rows._jdf.queryExecution().executedPlan()))
+
+
+@contextmanager
+def counting_jobs(spark: SparkSession) -> Iterator[Callable[[], int]]:
+    """Yields a function that tells, after the block, how many Spark jobs the block started."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield lambda: len(context.statusTracker().getJobIdsForGroup(group))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+
+
 def files_in(folder: Path | str) -> dict[Path, bytes]:
     """Every file under a folder with its content, to show that nothing changed."""
     return {path: path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
