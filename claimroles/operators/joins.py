@@ -21,14 +21,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimroles.operators.sieves import Sieve
-from claimroles.operators.sizing import input_bytes, input_sizes
+from claimroles.operators.sizing import input_sizes, only_looks_small, reads_at_most
 from claimroles.operators.skew import HotKeys, find_hot_keys, is_large
 from claimroles.sources.scratch import keep
 
 BROADCAST_BYTES = "spark.claimroles.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 4 * 1024 * 1024
+BROADCAST_ROWS = "spark.claimroles.broadcastRows"
+DEFAULT_BROADCAST_ROWS = 500_000
 
 _SPREAD = "_spread"
+# Spark's estimate for a few columns of a table can be this much below the table's size.
+_MOST_PRUNED = 16
 
 Keys = str | Sequence[str]
 
@@ -70,6 +74,8 @@ def spread_join(
     if distinct:
         sets = right.groupBy(_SPREAD, *keys).agg(F.collect_set(F.struct(*values)).alias("_rows"))
         right = sets.select(_SPREAD, *keys, F.inline_outer("_rows"))
+    if _misleads_planner(right) or (how == "inner" and _misleads_planner(left)):
+        right = right.hint("merge")
     joined = left.withColumn(_SPREAD, left_spread).join(right, [_SPREAD, *keys], how)
     return joined.selectExpr(*left_types, *(values if how in ("inner", "left") else []))
 
@@ -110,7 +116,7 @@ def lookup_join(
 ) -> DataFrame:
     """Join to a filter or summary of one table that is expected to be small.
 
-    It is broadcast if the table's files really are, and otherwise joined like any other.
+    It is broadcast if the table really is, and otherwise joined like any other.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), _as_list(on), how)
@@ -133,9 +139,12 @@ def salted_lookup(
 
 
 def fits_broadcast(lookup: DataFrame) -> bool:
-    """Whether a filter or summary of one stored table is small enough to send to every task."""
-    limit = lookup.sparkSession.conf.get(BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES))
-    return input_bytes(lookup) <= int(limit)
+    """Whether a filter or summary of one stored table is small enough to send to every task.
+
+    The table must have both few bytes and few rows.
+    """
+    most_bytes = lookup.sparkSession.conf.get(BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES))
+    return reads_at_most(lookup, int(most_bytes), _broadcast_rows(lookup))
 
 
 def having_match(
@@ -146,16 +155,20 @@ def having_match(
 
 
 def narrowed_to(rows: DataFrame, stored: DataFrame, on: Keys) -> DataFrame:
-    """``having_match`` in a stored table.
+    """``having_match`` in a stored table, however often its keys repeat.
 
-    If that is small, no row is shuffled; if it fits a ``Sieve``, only those that pass are.
+    If the distinct keys are few, no row is shuffled; if they fit a ``Sieve``, only the rows that
+    pass it are.
     """
     keys = stored.select(*_as_list(on))
-    if fits_broadcast(stored):
-        return lookup_join(rows, keys, on, "left_semi").select(*rows.columns)
-    if sieve := Sieve.of(keys):
+    if fits_broadcast(keys):
+        # One task can take a table of this size, which spares the shuffle.
+        keys = keys.coalesce(1).distinct()
+    else:
+        keys = keep(keys.dropna().distinct())
+    if not fits_broadcast(keys) and (sieve := Sieve.of(keys)):
         rows, _ = sieve.split(rows, *keys.columns)
-    return having_match(rows, stored, on)
+    return lookup_join(rows, keys, on, "left_semi").select(*rows.columns)
 
 
 def join_wide_rows(rows: DataFrame, key: Column, stored: DataFrame, how: str) -> DataFrame:
@@ -201,6 +214,16 @@ def flag_match(
     return spread_join(rows, marked, on, "left", hot).withColumn(flag, F.isnotnull(flag))
 
 
+def _misleads_planner(side: DataFrame) -> bool:
+    """Whether Spark, which goes by bytes alone, might broadcast far too many rows."""
+    threshold = side.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return threshold > 0 and only_looks_small(side, _MOST_PRUNED * threshold, _broadcast_rows(side))
+
+
+def _broadcast_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_ROWS, str(DEFAULT_BROADCAST_ROWS)))
+
+
 def _distinct_keys(rows: DataFrame, on: Keys) -> DataFrame:
     return rows.select(*_as_list(on)).distinct()
 

@@ -16,6 +16,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimroles.operators.sizing import row_count
 from claimroles.sources.scratch import keep
 
 SIEVE_BYTES = "spark.claimroles.sieveBytes"
@@ -39,7 +40,7 @@ class Sieve:
     def of(cls, keys: DataFrame) -> "Sieve | None":
         """The sieve for stored rows of key columns, or None if it would stop too little."""
         most_bits = 8 * int(keys.sparkSession.conf.get(SIEVE_BYTES, str(DEFAULT_SIEVE_BYTES)))
-        n_keys = max(keys.count(), 1)
+        n_keys = max(row_count(keys), 1)
         ample = math.ceil(n_keys * _AMPLE_BITS_PER_KEY / _BLOCK_BITS)
         n_blocks = min(ample, most_bits // _BLOCK_BITS)
         if n_blocks * _BLOCK_BITS < n_keys * _FEWEST_BITS_PER_KEY:

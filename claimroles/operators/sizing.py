@@ -1,12 +1,56 @@
-"""Size checks that cost no Spark job. They read the statistics that ``explain("cost")`` prints."""
+"""How much a DataFrame reads, in stored bytes and in rows.
 
+Bytes come from the statistics that ``explain("cost")`` prints. Alone they mislead, since forty
+million copies of a key are 150 KB of Parquet. So a table that is small in bytes has its rows
+counted too: once, from its footers, and not at all if this library has just written it.
+"""
+
+from collections import OrderedDict
+from threading import Lock
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 
+_REMEMBERED_TABLES = 4096
+_FEWEST_BYTES_PER_ROW = 4
+
+_row_counts: OrderedDict[tuple[int, int], int] = OrderedDict()
+_remembering = Lock()
+
+
+class _Table:
+    """One of the tables that a DataFrame reads."""
+
+    def __init__(self, reader: DataFrame, plan: JavaObject):
+        self._spark, self._plan = reader.sparkSession, plan
+        self.bytes = int(plan.stats().sizeInBytes())
+
+    def rows(self) -> int:
+        count = _row_counts.get(self._identity())
+        if count is None:
+            datasets = getattr(self._spark._jvm, "org.apache.spark.sql.classic.Dataset")
+            self.remember(count := datasets.ofRows(self._spark._jsparkSession, self._plan).count())
+        return count
+
+    def remember(self, count: int) -> None:
+        with _remembering:
+            _row_counts[self._identity()] = count
+            if len(_row_counts) > _REMEMBERED_TABLES:
+                _row_counts.popitem(last=False)
+
+    def bucket_columns(self) -> list[str]:
+        if self._plan.nodeName() != "LogicalRelation" or self._plan.catalogTable().isEmpty():
+            return []
+        buckets = self._plan.catalogTable().get().bucketSpec()
+        return [] if buckets.isEmpty() else buckets.get().bucketColumnNames().mkString(" ").split()
+
+    def _identity(self) -> tuple[int, int]:
+        return self._plan.semanticHash(), self.bytes
+
 
 def input_sizes(rows: DataFrame) -> list[int]:
     """The stored bytes of each table that a DataFrame reads; huge where that is unknown."""
-    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return [int(tables.apply(index).stats().sizeInBytes()) for index in range(tables.size())]
+    return [table.bytes for table in _tables(rows)]
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -17,3 +61,40 @@ def input_bytes(rows: DataFrame) -> int:
 def input_file_count(rows: DataFrame) -> int:
     """The number of files that a DataFrame reads, without fetching their names."""
     return len(rows._jdf.inputFiles())
+
+
+def reads_at_most(rows: DataFrame, most_bytes: int, most_rows: int) -> bool:
+    """Whether every table that a DataFrame reads is within both limits."""
+    tables = _tables(rows)
+    return all(table.bytes <= most_bytes for table in tables) and all(
+        table.rows() <= most_rows for table in tables
+    )
+
+
+def only_looks_small(rows: DataFrame, most_bytes: int, most_rows: int) -> bool:
+    """Whether it reads a table that is within ``most_bytes`` only because its many rows repeat."""
+    small = (table for table in _tables(rows) if table.bytes <= most_bytes)
+    return any(t.rows() > max(most_rows, t.bytes // _FEWEST_BYTES_PER_ROW) for t in small)
+
+
+def row_count(rows: DataFrame) -> int:
+    """``rows.count()``, without a job if they are a table whose count is known."""
+    plan = rows._jdf.queryExecution().analyzed()
+    return _Table(rows, plan).rows() if plan.nodeName() == "LogicalRelation" else rows.count()
+
+
+def note_row_count(stored: DataFrame, count: int) -> None:
+    """Tell the size checks how many rows were written to a table."""
+    [table] = _tables(stored)
+    table.remember(count)
+
+
+def bucket_columns(rows: DataFrame) -> list[str]:
+    """What the only table that a DataFrame reads is bucketed by; nothing if it reads several."""
+    first, *others = _tables(rows)
+    return [] if others else first.bucket_columns()
+
+
+def _tables(rows: DataFrame) -> list[_Table]:
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return [_Table(rows, leaves.apply(index)) for index in range(leaves.size())]

@@ -9,14 +9,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimroles.operators.sizing import input_bytes
+from claimroles.operators.sizing import reads_at_most
 
 HOT_KEY_ROWS = "spark.claimroles.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 _MOST_SALTED_KEYS = 256
-_BYTES_PER_ROW = 100
+_BYTES_PER_ROW = 20
+_HOT_KEYS_PER_TASK = 5
 _SLICES_PER_PARTITION = 4
 
 
@@ -28,9 +29,9 @@ class HotKeys:
     values: tuple[str | int, ...]
     slices: int
 
-    def own_slice(self) -> Column:
-        """The slice that a row's content deals it to; 0 unless its key is hot."""
-        return F.pmod(F.expr("hash(*)"), self._slices_of_row())
+    def own_slice(self, draw: Column | None = None) -> Column:
+        """The slice that a row's ``draw`` or content deals it to; 0 unless its key is hot."""
+        return F.pmod(F.expr("hash(*)") if draw is None else draw, self._slices_of_row())
 
     def every_slice(self) -> Column:
         """A generator that copies a row to all the slices of its key."""
@@ -45,8 +46,9 @@ class HotKeys:
 
 
 def is_large(rows: DataFrame) -> bool:
-    """Whether the rows come from more data than one task could take whole."""
-    return input_bytes(rows) >= _hot_rows(rows) * _BYTES_PER_ROW
+    """Whether the rows come from more data than one task could take whole, by bytes or by rows."""
+    task_rows = _HOT_KEYS_PER_TASK * _hot_rows(rows)
+    return not reads_at_most(rows, task_rows * _BYTES_PER_ROW, task_rows)
 
 
 def find_hot_keys(rows: DataFrame, column: str) -> HotKeys | None:

@@ -8,7 +8,9 @@ from claimroles.functions.classify import reaches_whole_claim
 from claimroles.operators.groups import stack
 from claimroles.operators.joins import narrowed_to, salted_join
 from claimroles.operators.sizing import input_bytes
+from claimroles.operators.skew import thin_out_copies
 from claimroles.roles.assembly import RoleLookups
+from claimroles.roles.contacts import CONTACT_KEY
 from claimroles.roles.linking import offers_to
 from claimroles.sources.scratch import Scratch
 from claimroles.sources.staging import Staging
@@ -67,7 +69,8 @@ def claim_contacts_of(
     with the claim it is not.
     """
     roots = claims.select("root_case_id", "claim_id").distinct()
-    pairs = salted_join(contacts.select("contact_id", "root_case_id"), roots, "root_case_id")
+    named = thin_out_copies(contacts.select(*CONTACT_KEY), CONTACT_KEY)
+    pairs = salted_join(named, roots, "root_case_id")
     return narrowed_to(claim_contacts, scratch.keep(pairs), ["contact_id", "claim_id"])
 
 

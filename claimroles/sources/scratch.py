@@ -11,8 +11,10 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from claimroles.errors import SettingError
+from claimroles.operators.sizing import note_row_count
 from claimroles.session import run_together
 from claimroles.sources.files import TemporaryFolder
+from claimroles.sources.writing import write_counted
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -39,11 +41,13 @@ class Scratch(TemporaryFolder):
         """Compute rows once and return them as a Parquet table.
 
         Unlike a cache, the table cuts lineage, gives the optimiser a true size, and lets each
-        reader prune columns and push filters.
+        reader prune columns and push filters. Its ``row_count`` is known from the write.
         """
         location = self / uuid4().hex
-        rows.write.parquet(location)
-        return rows.sparkSession.read.schema(rows.schema).parquet(location)
+        count = write_counted(rows, location)
+        stored = rows.sparkSession.read.schema(rows.schema).parquet(location)
+        note_row_count(stored, count)
+        return stored
 
     def keep_all(self, *datasets: DataFrame) -> list[DataFrame]:
         """``keep`` for datasets that do not depend on each other, computed side by side."""
