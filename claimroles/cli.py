@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from claimroles.audits.motor.vehicles import LOSS_STAGES
 from claimroles.errors import DuplicateKeysError, MigrationError, SchemaError, SettingError
+from claimroles.operators.ordering import totally_ordered
 from claimroles.plans.delta import load_as_of, merge_delta
 from claimroles.plans.export import export_reports
 from claimroles.plans.household_audit import HouseholdParameters, run_household_audit
@@ -27,7 +28,7 @@ from claimroles.roles.target import read_roles, role_table
 from claimroles.session import get_session
 from claimroles.sources.publishing import Publication
 from claimroles.sources.reading import CATALOG_PREFIX
-from claimroles.sources.scratch import scratch_scope
+from claimroles.sources.scratch import keep, scratch_scope
 from claimroles.sources.staging import read_staging
 from claimroles.streaming.arrivals import read_arrivals
 from claimroles.streaming.case_links import case_link_table, maintain_case_links
@@ -273,7 +274,7 @@ def _deliver_report(rows: DataFrame, args: Namespace) -> None:
 
 def _deliver(rows: DataFrame, args: Namespace) -> None:
     if args.order_by:
-        rows = rows.orderBy(*args.order_by)
+        rows = totally_ordered(keep(rows), *args.order_by)
     if args.save_to or args.save_as:
         _save(rows, args)
     else:

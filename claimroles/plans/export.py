@@ -1,18 +1,18 @@
 """Handing both audits to the analysts, every report in reading order across all its files."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimroles.audits.motor.vehicles import loss_stage_legend
 from claimroles.operators.groups import stack
-from claimroles.operators.joins import lookup_join
+from claimroles.operators.ordering import with_places, with_positions
 from claimroles.plans.household_audit import HouseholdParameters, household_reports
 from claimroles.plans.motor_audit import MotorParameters, motor_reports
 from claimroles.plans.packs import Report, SavedPack, save_pack
 from claimroles.plans.report_order import LIST_ORDER
 from claimroles.session import run_together
 from claimroles.sources.publishing import Publication
-from claimroles.sources.scratch import keep, scratch_scope
+from claimroles.sources.scratch import scratch_scope
 from claimroles.sources.staging import Staging
 
 FUNNEL_LEGEND = "motor_lost_case_funnel_legend"
@@ -47,27 +47,18 @@ def export_reports(
 
 
 def reading_index(export: SavedPack) -> DataFrame:
-    """For each row of the exported lists: its ``position`` from 1, and what it is sorted by.
-
-    Positions are read off the files: a row's place in its own, plus the rows of those before it.
-    So only one count for each file is ever summed in order, and never a whole list.
-    """
-    rows = stack(_sorted_values(export, report) for report in LIST_ORDER)
-    file = ["report", "file"]
-    so_far = F.sum("count").over(Window.partitionBy("report").orderBy("file"))
-    starts = rows.groupBy(*file).count().select(*file, (so_far - F.col("count")).alias("before"))
-    position = (F.col("before") + F.col("row_index") + 1).alias("position")
-    placed = lookup_join(rows, keep(starts), file)
-    return placed.select("report", position, "section", "situation", "claim_ref")
+    """For each row of the exported lists: its ``position`` from 1, and what it is sorted by."""
+    rows = with_positions(stack(_sorted_values(export, report) for report in LIST_ORDER), "report")
+    position = (F.col("position") + 1).alias("position")
+    return rows.select("report", position, "section", "situation", "claim_ref")
 
 
 def _sorted_values(export: SavedPack, report: str) -> DataFrame:
     section, situation, *_ = (*LIST_ORDER[report][:-1], "NULL", "NULL")
-    return export.report(report).selectExpr(
-        f"'{report}' AS report",
-        "_metadata.file_name AS file",
-        "_metadata.row_index",
-        f"string({section}) AS section",
-        f"string({situation}) AS situation",
+    return with_places(
+        export.report(report),
+        F.lit(report).alias("report"),
+        F.expr(f"string({section}) AS section"),
+        F.expr(f"string({situation}) AS situation"),
         "claim_ref",
     )

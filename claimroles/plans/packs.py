@@ -13,6 +13,7 @@ from claimroles.plans.report_order import in_reading_order, sort_keys
 from claimroles.session import run_together
 from claimroles.sources.files import Folder
 from claimroles.sources.publishing import Publication, Version
+from claimroles.sources.writing import write_counted
 
 log = logging.getLogger(__name__)
 
@@ -64,12 +65,12 @@ def save_pack(
     output: str,
     run: str | None = None,
     across_files: bool = False,
-    verify: Callable[[dict[str, int]], None] | None = None,
+    verify: Callable[[SavedPack], None] | None = None,
 ) -> SavedPack:
     """Save all reports in full, and only then let them replace an earlier pack of their ``kind``.
 
     Each file is in its report's declared order; ``across_files`` sorts the whole report, at the
-    cost of a shuffle. ``verify`` is given the saved row counts and may raise to publish nothing.
+    cost of a shuffle. ``verify`` is given the saved reports and may raise to publish nothing.
     """
     publication = Publication(spark, output)
     previous = publication.version_to_replace(kind)
@@ -79,7 +80,7 @@ def save_pack(
     saves = [partial(_save, pack, *entry, across_files) for entry in reports.items()]
     row_counts = run_together(spark, saves)
     if verify is not None:
-        verify(dict(zip(reports, row_counts)))
+        verify(pack)
     entries = F.map_from_arrays(F.lit(list(reports)), F.lit(row_counts).cast("array<bigint>"))
     contents = spark.range(1, numPartitions=1).select(F.explode(entries))
     contents.toDF("report", "row_count").write.parquet(f"{pack.location}/{_CONTENTS}")
@@ -95,6 +96,5 @@ def _save(pack: SavedPack, name: str, report: Report, across_files: bool) -> int
         rows = in_reading_order(name, rows)
     elif keys := sort_keys(name):
         rows = rows.sortWithinPartitions(*keys)
-    location = f"{pack.location}/{_INTERNAL if report.internal else _SHARED}/{name}"
-    rows.write.parquet(location)
-    return pack.spark.read.schema(rows.schema).parquet(location).count()
+    section = _INTERNAL if report.internal else _SHARED
+    return write_counted(rows, f"{pack.location}/{section}/{name}")

@@ -26,7 +26,8 @@ def release_roles(staging: Staging, loaded: DataFrame, output: str) -> SavedPack
     check_schema("loaded roles", loaded.schema, CONTACT_ROLES)
     Publication(staging.spark, output).version_to_replace(_KIND)
 
-    def reconcile(saved: dict[str, int]) -> None:
+    def reconcile(pack: SavedPack) -> None:
+        saved = {name: pack.report(name).count() for name in (HANDOVER, QUARANTINE)}
         if sum(saved.values()) != (expected := loaded.count()):
             raise ReconciliationError(f"{expected} roles were loaded, but {saved} were written")
 

@@ -3,6 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimroles.operators.ordering import totally_ordered
+from claimroles.sources.scratch import keep
+
 _BY_CLAIM = ("claim_ref",)
 _BY_ROLE_AND_CLAIM = ("role", "claim_ref")
 _BY_CASE = ("case_id", "exposure_id")
@@ -63,5 +66,8 @@ def sort_keys(report: str) -> list[Column]:
 
 
 def in_reading_order(report: str, rows: DataFrame) -> DataFrame:
-    """A report's rows in its declared order, across all partitions."""
-    return rows.orderBy(*keys) if (keys := sort_keys(report)) else rows
+    """A report's rows in its declared order, across partitions of about equal size.
+
+    They are stored first, so that sampling the ranges of the sort does not run the report again.
+    """
+    return totally_ordered(keep(rows), *keys) if (keys := sort_keys(report)) else rows
