@@ -6,13 +6,17 @@ chain takes a logarithmic number of steps. Every other step draws the IDs themse
 finishes a star around its lowest node at once. Finished components cost nothing further.
 
 A step is an aggregate, which shrinks before its shuffle, and two lookups in which hubs are
-salted, so no task holds a hub's neighbours or a whole component.
+salted, so no task holds a hub's neighbours or a whole component. Once the graph is small enough to
+broadcast, its steps need no shuffle at all.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimroles.operators.joins import salted_lookup
+from claimroles.operators.joins import fits_broadcast, salted_lookup
+from claimroles.operators.sizing import row_count
 from claimroles.sources.scratch import Scratch
 
 
@@ -22,12 +26,16 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     Returns ``node``, ``component`` (its lowest node) and ``size`` for every node that has an
     edge to another one. Edges with a null end link nothing.
     """
-    edges = scratch.keep(_simple(edges))
-    merges = [scratch.keep(_choose_leaders(edges, step=0))]
-    while not (edges := scratch.keep(_contract(edges, merges[-1]))).isEmpty():
+    edges, merges = scratch.keep(_simple(edges)), []
+    while not merges or row_count(edges):
+        edges = edges.coalesce(1) if fits_broadcast(edges) else edges
         merges.append(scratch.keep(_choose_leaders(edges, step=len(merges))))
+        edges = scratch.keep(_contract(edges, merges[-1]))
 
-    leaders = merges.pop()
+    small = []
+    while len(merges) > 1 and fits_broadcast(merges[-1]):
+        small.insert(0, merges.pop())
+    leaders = scratch.keep(reduce(_follow, small, merges.pop())) if small else merges.pop()
     while merges:
         leaders = scratch.keep(_follow(merges.pop(), leaders))
 

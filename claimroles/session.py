@@ -12,6 +12,9 @@ Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 8
 
+CHECKPOINT_DIR = "spark.checkpoint.dir"
+ROLE_CACHE = "spark.claimroles.roleCache"
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording each expression's Python call site doubles the time it takes to build a plan.
@@ -25,13 +28,19 @@ DEFAULT_SETTINGS = {
 
 
 def get_session(app_name: str = "claimroles") -> SparkSession:
-    """Return a session with ``DEFAULT_SETTINGS`` wherever the deployment sets nothing else."""
+    """Return a session with ``DEFAULT_SETTINGS`` wherever the deployment sets nothing else.
+
+    Where it names a shared folder, the role cache lies there too.
+    """
     # A SparkConf sees what spark-submit was given only once the JVM is attached.
     SparkContext._ensure_initialized()
     conf = SparkConf().setAppName(app_name)
     for key, value in DEFAULT_SETTINGS.items():
         conf.setIfMissing(key, value)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    spark = SparkSession.builder.config(conf=conf).getOrCreate()
+    if (shared := conf.get(CHECKPOINT_DIR)) and spark.conf.get(ROLE_CACHE, None) is None:
+        spark.conf.set(ROLE_CACHE, f"{shared.rstrip('/')}/role-cache")
+    return spark
 
 
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:

@@ -8,15 +8,14 @@ from functools import partial
 from pathlib import Path
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimroles.errors import SettingError
 from claimroles.operators.sizing import note_row_count
-from claimroles.session import run_together
+from claimroles.session import CHECKPOINT_DIR, run_together
 from claimroles.sources.files import TemporaryFolder
-from claimroles.sources.writing import write_counted
-
-CHECKPOINT_DIR = "spark.checkpoint.dir"
+from claimroles.sources.writing import write_measured
 
 _scope: ContextVar["Scratch | None"] = ContextVar("scratch scope", default=None)
 
@@ -43,11 +42,15 @@ class Scratch(TemporaryFolder):
         Unlike a cache, the table cuts lineage, gives the optimiser a true size, and lets each
         reader prune columns and push filters. Its ``row_count`` is known from the write.
         """
+        return self.keep_measured(rows)[0]
+
+    def keep_measured(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+        """``keep``, and these aggregates of the rows without another job."""
         location = self / uuid4().hex
-        count = write_counted(rows, location)
+        measured = write_measured(rows, location, rows_kept=F.count("*"), **measures)
         stored = rows.sparkSession.read.schema(rows.schema).parquet(location)
-        note_row_count(stored, count)
-        return stored
+        note_row_count(stored, measured.pop("rows_kept"))
+        return stored, measured
 
     def keep_all(self, *datasets: DataFrame) -> list[DataFrame]:
         """``keep`` for datasets that do not depend on each other, computed side by side."""

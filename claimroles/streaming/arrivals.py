@@ -14,6 +14,7 @@ from claimroles.sources.files import Folder
 from claimroles.sources.footers import FileCheck
 from claimroles.sources.reading import read_declared
 from claimroles.sources.schemas import STAGING_SCHEMAS
+from claimroles.sources.scratch import Scratch, scratch_scope
 
 SOURCE_FILE = "_source_file"
 
@@ -41,20 +42,31 @@ def start_upserts(
     target: str,
     every: str | None,
     sources: Sequence[DataFrame] = (),
+    summarise: Callable[..., DataFrame] | None = None,
 ) -> StreamingQuery:
     """Call ``upsert`` with each batch and its number, at ``every`` interval or for the backlog.
 
     A file that departs from its schema stops the stream before its batch is used. If the stream
     unites several ``read_arrivals``, name them as ``sources``. The checkpoint lies inside the
     target, so the two cannot be moved or restored apart.
+
+    With ``summarise(batch, *more_keys)``, an aggregate, ``upsert`` gets that stored summary
+    instead, and the batch itself is read only once.
     """
     from_files = [rows for rows in sources or [stream] if SOURCE_FILE in rows.columns]
     landings = [rows.schema[SOURCE_FILE].metadata["landing"] for rows in from_files]
 
     def check_and_upsert(batch: DataFrame, number: int) -> None:
-        if landings:
-            _check_batch(stream.sparkSession, batch, landings)
-        upsert(batch.drop(SOURCE_FILE), number)
+        with scratch_scope(stream.sparkSession) as scratch:
+            try:
+                rows, files = _with_files(batch, summarise, scratch)
+            except (Py4JJavaError, PySparkException) as error:
+                # Most wrong types already fail the read, which names the file but not the table.
+                faulty = re.findall(r"while reading file (\S+)\. ", str(error))[:1]
+                _check_files(stream.sparkSession, faulty, landings)
+                raise
+            _check_files(stream.sparkSession, files, landings)
+            upsert(rows.drop(SOURCE_FILE), number)
 
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     return (
@@ -65,18 +77,24 @@ def start_upserts(
     )
 
 
-def _check_batch(spark: SparkSession, batch: DataFrame, landings: Sequence[Sequence[str]]) -> None:
-    def check(uris: Sequence[str]) -> None:
-        for table, folder in landings:
-            inside = f"{Folder(spark, folder).absolute_path()}/"
-            files = [unquote(uri) for uri in uris if unquote(urlsplit(uri).path).startswith(inside)]
-            if files:
-                FileCheck(spark, table, folder, STAGING_SCHEMAS[table]).check(files)
-
-    try:
-        arrived = batch.select(SOURCE_FILE).dropna().distinct().collect()
-    except (Py4JJavaError, PySparkException) as error:
-        # Most wrong types already fail the read, which names the file but not the table.
-        check(re.findall(r"while reading file (\S+)\. ", str(error))[:1])
-        raise
-    check([uri for (uri,) in arrived])
+def _with_files(
+    batch: DataFrame, summarise: Callable[..., DataFrame] | None, scratch: Scratch
+) -> tuple[DataFrame, list[str]]:
+    """The batch or its stored summary, and the files that it came from."""
+    if SOURCE_FILE not in batch.columns:
+        return (batch if summarise is None else scratch.keep(summarise(batch))), []
+    if summarise is None:
+        return batch, [uri for (uri,) in batch.select(SOURCE_FILE).dropna().distinct().collect()]
+    by_file = summarise(batch, SOURCE_FILE)
+    summary, measured = scratch.keep_measured(by_file, files=F.collect_set(SOURCE_FILE))
+    return summary, measured["files"]
+
+
+def _check_files(
+    spark: SparkSession, uris: Sequence[str], landings: Sequence[Sequence[str]]
+) -> None:
+    for table, folder in landings:
+        inside = f"{Folder(spark, folder).absolute_path()}/"
+        files = [unquote(uri) for uri in uris if unquote(urlsplit(uri).path).startswith(inside)]
+        if files:
+            FileCheck(spark, table, folder, STAGING_SCHEMAS[table]).check(files)

@@ -10,7 +10,7 @@ from claimroles.operators.groups import stack
 from claimroles.operators.joins import flag_match, narrowed_to
 from claimroles.sources.keyed import KeyedTable
 from claimroles.sources.schemas import BIGINT, TEXT, schema_of
-from claimroles.sources.scratch import keep, scratch_scope
+from claimroles.sources.scratch import keep
 from claimroles.streaming.arrivals import SOURCE_FILE, start_upserts
 
 DAILY_COUNTS = schema_of(
@@ -47,18 +47,16 @@ def maintain_daily_counts(
     needed = ("product", "incident_id", "created_at", SOURCE_FILE)
     exposures = exposures.select(*(column for column in needed if column in exposures.columns))
 
-    def upsert(batch: DataFrame, number: int) -> None:
-        with scratch_scope(spark) as scratch:
-            counts = count_batch(scratch.keep(references_in(batch)), known)
-            table.absorb(scratch.keep(counts), _add_up, run=f"batch {number}")
+    def upsert(references: DataFrame, number: int) -> None:
+        table.absorb(keep(count_batch(references, known)), _add_up, run=f"batch {number}")
 
-    return start_upserts(exposures, upsert, target, every, [motor, household])
+    return start_upserts(exposures, upsert, target, every, [motor, household], references_in)
 
 
-def references_in(exposures: DataFrame) -> DataFrame:
+def references_in(exposures: DataFrame, *more_keys: str) -> DataFrame:
     """How often each incident is named on each day. A placeholder ID shrinks to one row a day."""
     dated = exposures.withColumn("created_on", F.col("created_at").cast("date"))
-    return dated.groupBy(*_DAY, "incident_id").agg(F.count("*").alias("uses"))
+    return dated.groupBy(*_DAY, "incident_id", *more_keys).agg(F.count("*").alias("uses"))
 
 
 def count_batch(references: DataFrame, incidents: DataFrame) -> DataFrame:
