@@ -9,8 +9,7 @@ from claimroles.errors import DuplicateKeysError
 from claimroles.plans.packs import Report, save_pack
 from claimroles.roles.assembly import LOAD_TABLES, contact_roles, stored_roles
 from claimroles.roles.policies import OWN_CASE, Policy
-from claimroles.roles.target import role_table
-from claimroles.sources.schemas import CONTACT_ROLES
+from claimroles.roles.target import open_target
 from claimroles.sources.staging import Staging
 
 log = logging.getLogger(__name__)
@@ -21,11 +20,11 @@ _KEYS_IN_MESSAGE = 20
 def load_roles(staging: Staging, target: str, policy: Policy = OWN_CASE) -> DataFrame:
     """Replace the target with the roles of this extract, and return its rows.
 
-    Readers see the previous target until the new one is complete, so a stopped load can simply
-    be started again. Raises ``DuplicateKeysError``, with the target untouched, if the policy needs
-    one exposure on a case that has several.
+    ``target`` is a folder or ``catalog:<table>``. Readers see the previous rows until the new ones
+    are complete, so a stopped load can simply be started again. Raises ``DuplicateKeysError``, with
+    the target untouched, if the policy needs one exposure on a case that has several.
     """
-    role_table(staging.spark, target).version_to_replace()
+    open_target(staging.spark, target)
     staging.open(*LOAD_TABLES)
     if policy.needs_one_exposure_per_case:
         refuse_duplicates(staging, target)
@@ -36,10 +35,9 @@ def replace_target(
     staging: Staging, target: str, policy: Policy = OWN_CASE, run: str | None = None
 ) -> DataFrame:
     """``load_roles`` without the check for duplicate keys."""
-    table = role_table(staging.spark, target, policy)
-    version = table.replace(stored_roles(staging, policy), run)
-    log.info("loaded version %d of %s under %s", version.number, target, policy.name)
-    return table.read(version).select(*CONTACT_ROLES.names)
+    loaded = open_target(staging.spark, target, policy).replace(stored_roles(staging, policy), run)
+    log.info("loaded %s under %s", target, policy.name)
+    return loaded
 
 
 def load_or_preview(staging: Staging, target: str, policy: Policy = OWN_CASE) -> DataFrame:
@@ -59,7 +57,7 @@ def refuse_duplicates(staging: Staging, target: str) -> None:
     keys = duplicate_keys(staging, BLOCKING_KEYS)
     if keys.isEmpty():
         return
-    output = f"{target.rstrip('/')}.blocked"
+    output = open_target(staging.spark, target).blocked_keys_folder
     reports = {"blocking_keys": Report(lambda: keys)}
     saved = save_pack(staging.spark, "blocking keys", reports, output).report("blocking_keys")
     examples = saved.orderBy("check_name", "key_value").take(_KEYS_IN_MESSAGE)

@@ -16,7 +16,7 @@ from claimroles.plans.load import replace_target
 from claimroles.plans.motor_audit import MOTOR_REPORTS, run_motor_audit
 from claimroles.plans.packs import Report, SavedPack, current_pack, save_pack
 from claimroles.roles.assembly import contact_roles
-from claimroles.roles.target import read_roles, role_table
+from claimroles.roles.target import open_target, read_roles
 from claimroles.sources.publishing import Publication
 from claimroles.sources.schemas import STAGING_SCHEMAS
 from claimroles.sources.scratch import Scratch
@@ -41,7 +41,7 @@ def run_migration(staging: Staging, target: str, output: str) -> DataFrame:
     spark = staging.spark
     staging.open(*STAGING_SCHEMAS)
     sign_off_output = f"{output}/sign_off"
-    role_table(spark, target).version_to_replace()
+    open_target(spark, target)
     for product, kind in (("motor", MOTOR_REPORTS), ("household", HOUSEHOLD_REPORTS)):
         Publication(spark, f"{output}/{product}").version_to_replace(kind)
     finished_runs = Publication(spark, sign_off_output).version_to_replace(_SIGN_OFF).number
@@ -106,7 +106,7 @@ def sign_off_sheet(blocking_keys: DataFrame, motor: SavedPack, household: SavedP
 
 
 def _load_once(staging: Staging, target: str, run: str) -> DataFrame:
-    if role_table(staging.spark, target).current().run == run:
+    if open_target(staging.spark, target).is_from(run):
         log.info("the roles of run %s are already loaded", run)
         return read_roles(staging.spark, target)
     return replace_target(staging, target, run=run)

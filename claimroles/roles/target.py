@@ -1,9 +1,11 @@
-"""The target table of loaded roles, which the load, the delta merge and the stream all share."""
+"""The target of loaded roles: a folder that loads, merges and streams share, or a catalog table."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimroles.errors import SettingError
 from claimroles.roles.assembly import ASSIGNMENT_KEY
 from claimroles.roles.policies import OWN_CASE, Policy
+from claimroles.sources.catalog import CatalogTable
 from claimroles.sources.keyed import KeyedTable
 from claimroles.sources.reading import CATALOG_PREFIX, read_declared
 from claimroles.sources.schemas import CONTACT_ROLES, STORED_ROLES
@@ -11,6 +13,8 @@ from claimroles.sources.schemas import CONTACT_ROLES, STORED_ROLES
 
 def role_table(spark: SparkSession, target: str, policy: Policy = OWN_CASE) -> KeyedTable:
     """The table in a target folder, keyed by assignment. It need not exist yet."""
+    if target.startswith(CATALOG_PREFIX):
+        raise SettingError(f"{target} can only be loaded whole; change a folder and export that")
     return KeyedTable(spark, target, "roles", STORED_ROLES, ASSIGNMENT_KEY, variant=policy.name)
 
 
@@ -18,10 +22,55 @@ def read_roles(spark: SparkSession, target: str) -> DataFrame:
     """The current rows of a loaded target; raises ``SchemaError`` if it is absent or different.
 
     Roles that were exported, or loaded by another system, can be read and audited too: ``target``
-    may also be plain Parquet or ``catalog:<table>``.
+    may also be plain Parquet or any ``catalog:<table>``.
     """
     if target.startswith(CATALOG_PREFIX) or not role_table(spark, target).current().subfolders:
         return read_declared(spark, "contact_roles", target, CONTACT_ROLES)
     table = role_table(spark, target)
     table.check()
     return table.read().select(*CONTACT_ROLES.names)
+
+
+class FolderTarget:
+    """A full load's view of a target folder."""
+
+    def __init__(self, spark: SparkSession, folder: str, policy: Policy):
+        self._table = role_table(spark, folder, policy)
+        self._table.version_to_replace()
+        self.blocked_keys_folder = f"{folder.rstrip('/')}.blocked"
+
+    def replace(self, stored_roles: DataFrame, run: str | None) -> DataFrame:
+        """Make these rows the whole target, and return what readers then see."""
+        version = self._table.replace(stored_roles, run)
+        return self._table.read(version).select(*CONTACT_ROLES.names)
+
+    def is_from(self, run: str) -> bool:
+        """Whether that run wrote the current rows."""
+        return self._table.current().run == run
+
+
+class CatalogTarget:
+    """A full load's view of a catalog table, which has only the published columns."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self._table = CatalogTable(spark, name)
+        self._table.check_replaceable(CONTACT_ROLES)
+        self.blocked_keys_folder = f"{self._table.home}.blocked"
+
+    def replace(self, stored_roles: DataFrame, run: str | None) -> DataFrame:
+        """Make these rows the whole target, and return what readers then see."""
+        self._table.replace(stored_roles.select(*CONTACT_ROLES.names), run)
+        return self._table.read()
+
+    def is_from(self, run: str) -> bool:
+        """Whether that run wrote the current rows."""
+        return self._table.is_from(run)
+
+
+def open_target(
+    spark: SparkSession, target: str, policy: Policy = OWN_CASE
+) -> FolderTarget | CatalogTarget:
+    """The folder or ``catalog:<table>`` to load; raises ``SettingError`` if it holds other data."""
+    if target.startswith(CATALOG_PREFIX):
+        return CatalogTarget(spark, target.removeprefix(CATALOG_PREFIX))
+    return FolderTarget(spark, target, policy)

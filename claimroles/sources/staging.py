@@ -1,6 +1,7 @@
 """The twelve staging tables of one extract, each checked against its declared schema."""
 
-from collections.abc import Callable
+import hashlib
+from collections.abc import Callable, Collection
 from datetime import datetime
 from functools import partial
 from itertools import chain
@@ -11,10 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimroles.operators.groups import stack
+from claimroles.operators.sizing import input_sizes
 from claimroles.operators.skew import HotKeys
 from claimroles.session import run_together
 from claimroles.sources.crowding import COPIES, crowding
-from claimroles.sources.reading import CATALOG_PREFIX, read_declared
+from claimroles.sources.locations import Locations
+from claimroles.sources.reading import read_declared
 from claimroles.sources.schemas import STAGING_SCHEMAS, TIMESTAMP
 
 DATED_TABLES = ("contacts", "exposures_motor", "exposures_household")
@@ -78,17 +81,21 @@ class Staging:
         """Whether one row seems to be repeated so often that it is worth a shuffle to drop them."""
         return self.hot_keys(table, COPIES) is not None
 
-    def fingerprint(self) -> str | None:
-        """A value that changes whenever a file of the extract is added, removed or rewritten.
+    def fingerprint(self, names: Collection[str] = tuple(STAGING_SCHEMAS)) -> str | None:
+        """A value that changes whenever a file of these tables is added, removed or rewritten.
 
-        It is ``None`` if a table is not made of files, so that a change cannot be seen.
+        It also changes with the way they are read, such as the definition of a view. It is ``None``
+        if a table is not one set of files, so that a change might not be seen.
         """
-        paths = [self.table(name).inputFiles() for name in STAGING_SCHEMAS]
-        if not all(paths):
+        self.open(*names)
+        tables = [self.table(name) for name in names]
+        paths = [table.inputFiles() for table in tables]
+        if not all(paths) or any(len(input_sizes(table)) > 1 for table in tables):
             return None
         files = self.spark.read.load([unquote(path) for path in chain(*paths)], "binaryFile")
-        digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-        return files.agg(F.hex(digest)).first()[0]
+        state = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+        plans = [t._jdf.queryExecution().optimizedPlan().canonicalized().toString() for t in tables]
+        return hashlib.sha256(repr([state, plans]).encode()).hexdigest()[:24]
 
     def replace(self, **tables: DataFrame) -> "Staging":
         """The same extract with some tables swapped."""
@@ -107,16 +114,16 @@ def created_since(cut_off: datetime) -> Column:
     return F.col("created_at") >= F.lit(cut_off.isoformat()).cast(TIMESTAMP)
 
 
-def read_staging(spark: SparkSession, location: str) -> Staging:
+def read_staging(spark: SparkSession, location: str | Locations) -> Staging:
     """The extract in a folder that holds one ``<table>.parquet`` file or folder per table.
 
-    The location ``catalog:<database>`` reads the tables of that database instead.
+    The location ``catalog:<database>`` reads the tables of that database instead, and ``Locations``
+    gives each table its own folder or database.
     """
-    location = str(location)
+    locations = location if isinstance(location, Locations) else Locations(str(location))
+    sources = locations.sources(spark)
 
     def open_table(name: str) -> DataFrame:
-        in_catalog = location.startswith(CATALOG_PREFIX)
-        source = f"{location}.{name}" if in_catalog else f"{location}/{name}.parquet"
-        return read_declared(spark, name, source, STAGING_SCHEMAS[name])
+        return read_declared(spark, name, sources[name], STAGING_SCHEMAS[name])
 
     return Staging(spark, open_table)
