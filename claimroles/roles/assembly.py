@@ -7,19 +7,13 @@ from pyspark.sql import functions as F
 
 from claimroles.functions.ids import mint_role_id
 from claimroles.operators.groups import lowest_per_key, stack
-from claimroles.roles.contacts import (
-    attach_to_claims,
-    claims_with_risks,
-    thinned_contacts,
-    with_own_case,
-)
+from claimroles.roles.contacts import claims_with_risks, placed_contacts
 from claimroles.roles.linking import Offers, granted_roles, link
 from claimroles.roles.mandatory import claimant_offers, mandatory_grants
 from claimroles.roles.policies import OWN_CASE, Policy
 from claimroles.roles.rule_roles import pick_offers, rule_grants
 from claimroles.roles.rules import with_rules
 from claimroles.session import run_together
-from claimroles.sources.crowding import COPIES, crowding
 from claimroles.sources.schemas import CONTACT_ROLES, STORED_ROLES
 from claimroles.sources.staging import Staging
 
@@ -97,10 +91,7 @@ def all_roles(contacts: DataFrame, lookups: RoleLookups) -> DataFrame:
 
 def place(contacts: DataFrame, lookups: RoleLookups) -> DataFrame:
     """Give contacts their claim, claim contact, kinds of risk and own case."""
-    hot = crowding("contacts", contacts)
-    thinned = thinned_contacts(contacts, many_copies=hot[COPIES] is not None)
-    parties = attach_to_claims(thinned, lookups.claims, lookups.claim_contacts, hot["root_case_id"])
-    return with_own_case(parties.drop("contact_id", "root_case_id"), lookups.headers)
+    return placed_contacts(contacts, lookups.claims, lookups.claim_contacts, lookups.headers)
 
 
 def roles_of_parties(parties: DataFrame, lookups: RoleLookups) -> DataFrame:

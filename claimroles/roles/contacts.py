@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from claimroles.domain import PRODUCTS, Product
 from claimroles.functions.codes import canonical, is_code
+from claimroles.operators.buckets import bucket_join
 from claimroles.operators.groups import distinct_if
 from claimroles.operators.joins import lookup_join, spread_join
 from claimroles.operators.skew import HotKeys
+from claimroles.sources.crowding import COPIES, crowding
 from claimroles.sources.staging import Staging
 
 CLAIM_KEY = ("root_case_id", "product")
@@ -52,7 +54,7 @@ def claims_with_risks(staging: Staging, *products: Product, distinct: bool = Fal
     risks = spread_join(selected, units, ["policy_key", "risk_id"], "left")
     risks = risks.select("root_case_id", "coverable_type")
     claims = distinct_if(distinct, product_claims(staging, *products))
-    return spread_join(claims, risks, "root_case_id", "left", distinct=distinct)
+    return bucket_join(claims, risks, ["root_case_id"], "left", distinct=distinct)
 
 
 def hot_roots(staging: Staging) -> HotKeys | None:
@@ -75,7 +77,7 @@ def attach_to_claims(
 ) -> DataFrame:
     """Add the claim's columns and ``claim_contact_id``; a contact lacking either drops out."""
     # Shuffling here spreads all later steps over the cluster, however few files the contacts fill.
-    on_claim = spread_join(contacts, claims.hint("merge"), CLAIM_KEY, hot=hot)
+    on_claim = bucket_join(contacts, claims.hint("merge"), CLAIM_KEY, hot=hot)
     return spread_join(on_claim, claim_contacts, ["contact_id", "claim_id"])
 
 
@@ -84,6 +86,26 @@ def with_own_case(contacts: DataFrame, headers: DataFrame) -> DataFrame:
     return spread_join(contacts, headers.select("header_id", "case_id"), "header_id", "left")
 
 
+def placed_contacts(
+    contacts: DataFrame, claims: DataFrame, claim_contacts: DataFrame, headers: DataFrame
+) -> DataFrame:
+    """``attach_to_claims`` and ``with_own_case`` for a step that ignores repeated rows.
+
+    One sample of the contacts shows every key that can be hot in these joins, so they can leave
+    bucketed tables where they lie.
+    """
+    hot = crowding("contacts", contacts)
+    thinned = thinned_contacts(contacts, many_copies=hot[COPIES] is not None)
+    on_claim = bucket_join(thinned, claims.hint("merge"), CLAIM_KEY, hot=hot["root_case_id"])
+    # Only adaptive execution can split one contact's very many headers on one claim.
+    attach = bucket_join if hot[COPIES] is None else spread_join
+    parties = attach(on_claim, claim_contacts, ["contact_id", "claim_id"]).drop(*CONTACT_KEY)
+    own_cases = headers.select("header_id", "case_id")
+    if hot["header_id"] is not None:
+        return spread_join(parties, own_cases, "header_id", "left", hot["header_id"])
+    return bucket_join(parties, own_cases, ["header_id"], "left")
+
+
 def claim_parties(staging: Staging) -> DataFrame:
     """The contacts that have a claim and a claim contact."""
     return attach_to_claims(

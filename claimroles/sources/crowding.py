@@ -24,7 +24,7 @@ _EXPOSURES = _terms("case_id", "claim_id", "incident_id") | {
 # A contact that lacks either key is never placed, so it is not counted as anyone's copy.
 _PLACED_CONTACT = "string(root_case_id) || ':' || contact_id"
 _TERMS = {
-    "contacts": _terms("root_case_id", copies=_PLACED_CONTACT),
+    "contacts": _terms("root_case_id", "header_id", copies=_PLACED_CONTACT),
     "claim_contacts": _terms("claim_id"),
     "headers": _terms("case_id"),
     "exposures_motor": _EXPOSURES,
