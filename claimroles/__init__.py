@@ -3,3 +3,5 @@
 ``plans`` holds the batch jobs and ``streaming`` the continuous ones; ``queries`` offers every
 job and report as a single call on an extract folder.
 """
+
+__version__ = "0.3.0"

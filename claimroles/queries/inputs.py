@@ -1,11 +1,15 @@
 """Defaults for the locations that a query is not given."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 from claimroles.audits.tracing import decode_roles, trace_roles
 from claimroles.domain import Product
+from claimroles.plans.reuse import cached_roles
 from claimroles.roles.assembly import contact_roles
 from claimroles.roles.target import read_roles
+from claimroles.sources.catalog import create_database
 from claimroles.sources.scratch import Scratch, keep
 from claimroles.sources.staging import Staging
 
@@ -15,14 +19,21 @@ def or_scratch(spark: SparkSession, location: str | None) -> str:
     return location or Scratch(spark) / "output"
 
 
+def scratch_database(spark: SparkSession, purpose: str) -> str:
+    """The name of a new database in the scratch folder, for a trial run."""
+    name = f"{purpose}_{uuid4().hex[:12]}"
+    create_database(spark, name, Scratch(spark) / name)
+    return name
+
+
 def loaded_roles(staging: Staging, target: str | None) -> DataFrame:
     """The target's rows, or those that the own-case load would give."""
-    return read_roles(staging.spark, target) if target else contact_roles(staging)
+    return _roles_on_disk(staging, target) or contact_roles(staging)
 
 
 def rereadable_roles(staging: Staging, target: str | None) -> DataFrame:
     """``loaded_roles`` for a report that reads them more than once."""
-    return read_roles(staging.spark, target) if target else keep(contact_roles(staging))
+    return _roles_on_disk(staging, target) or keep(contact_roles(staging))
 
 
 def decoded_roles(staging: Staging, target: str | None, *products: Product) -> DataFrame:
@@ -33,3 +44,7 @@ def decoded_roles(staging: Staging, target: str | None, *products: Product) -> D
 def traced_roles(staging: Staging, target: str | None, *products: Product) -> DataFrame:
     """``loaded_roles`` of these products, with their headers and own cases."""
     return trace_roles(loaded_roles(staging, target), staging, *products)
+
+
+def _roles_on_disk(staging: Staging, target: str | None) -> DataFrame | None:
+    return read_roles(staging.spark, target) if target else cached_roles(staging)
