@@ -30,13 +30,16 @@ BLOCKING_KEYS = (
     UniqueKey("motor_ad_case", "exposures_motor", "case_id", lambda: is_code("origin", OWN_DAMAGE)),
     UniqueKey("motor_pa_case", "exposures_motor", "case_id", lambda: is_code("origin", OWN_INJURY)),
 )
+EXPOSURE_ID_KEYS = (
+    UniqueKey("motor_exposure", "exposures_motor", "exposure_id"),
+    UniqueKey("household_exposure", "exposures_household", "exposure_id"),
+)
 UNIQUE_KEYS = (
     *BLOCKING_KEYS,
     UniqueKey("claim", "claims", "claim_id"),
     UniqueKey("claim_root", "claims", "root_case_id"),
     UniqueKey("claim_contact", "claim_contacts", "claim_contact_id"),
-    UniqueKey("motor_exposure", "exposures_motor", "exposure_id"),
-    UniqueKey("household_exposure", "exposures_household", "exposure_id"),
+    *EXPOSURE_ID_KEYS,
     UniqueKey("incident", "incidents", "incident_id"),
 )
 
