@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimroles.assessment import claim_groups, coverage, misspellings, readiness, volumes
 from claimroles.assessment.policy_comparison import compare_policies
 from claimroles.assessment.subtypes import predict_subtypes
+from claimroles.assessment.unfilled_links import unfilled_links
 from claimroles.audits import intake
 from claimroles.audits.sharing import shared_groups
 from claimroles.queries.inputs import decoded_roles, loaded_roles, rereadable_roles, traced_roles
@@ -36,6 +37,11 @@ def role_rule_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return coverage.rule_coverage(read_staging(spark, folder))
 
 
+def unfilled_role_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Every link that a rule asks for but the own-case load leaves blank, with its cause."""
+    return unfilled_links(read_staging(spark, folder))
+
+
 def linking_policy_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Per role, how each earlier linking policy's load differs from the own-case load."""
     return compare_policies(read_staging(spark, folder))

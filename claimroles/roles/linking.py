@@ -155,6 +155,14 @@ def link(roles: DataFrame, offers: Offers) -> DataFrame:
     )
 
 
+def with_case_picks(parties: DataFrame, offers: Offers) -> DataFrame:
+    """Add ``offer``: the picks of a party's own case, each at its ``Pick``; null if it has none."""
+    anchored = parties.withColumn("anchor", F.expr(_anchor(Scope.CASE_PICKS)))
+    return _with_offers(anchored.withColumn("on_loss", F.lit(False)), offers).select(
+        *parties.columns, "offer"
+    )
+
+
 def _with_offers(roles: DataFrame, offers: Offers) -> DataFrame:
     """Each role with each ``offer`` at its anchor; only a role on picks stays without any."""
     anchored, keys = offers.anchored, ["anchor", "product"]
