@@ -2,7 +2,8 @@
 
 One task must put a cell together. For a very large group, other tasks first sort and join ranges
 of its entries, so that the last one handles a few strings and not millions; the result is the
-same. If even so a list passes that task's memory, or Spark's 2 GB for a value, the job fails.
+same. If even so a list passes that task's memory, or Spark's 2 GB for a value, the job fails;
+``long_lists_aside`` is the way to hand over such a list.
 """
 
 from collections.abc import Sequence
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from claimroles.functions.evidence import Listing, sorted_list
 from claimroles.operators.groups import stack
 from claimroles.operators.joins import having_match, spread_join, with_hot_keys
+from claimroles.operators.long_lists import current_long_lists
 from claimroles.operators.skew import HotKeys, find_hot_keys
 from claimroles.sources.scratch import keep
 
@@ -24,20 +26,11 @@ def summarise_with_lists(
     rows: DataFrame, keys: Sequence[str], totals: Sequence[Column], *lists: Listing
 ) -> DataFrame:
     """One row per group: its keys, the named aggregates ``totals``, and its ``lists``."""
-    rows, hot = with_hot_keys(rows.withColumn(_GROUP, F.xxhash64(*keys)), _GROUP)
-    ordinary = rows if hot is None else rows.where(~hot.is_hot())
-    listed = [sorted_list(entry, separator).alias(name) for name, entry, separator in lists]
-    summaries = ordinary.groupBy(*keys).agg(*totals, *listed)
-    if hot is None:
-        return summaries
-
-    large = rows.where(hot.is_hot()).withColumn(_GROUP, F.struct(*keys))
-    heads = large.groupBy(_GROUP, *keys).agg(F.struct(*keys, *totals).alias("head"))
-    ranges = stack(_joined_ranges(large, listing) for listing in lists)
-    # There is one head for each hot key, and the sample returns a bounded number of those.
-    groups = ranges.join(F.broadcast(heads), _GROUP).groupBy("head")
-    whole = groups.agg(*map(_from_ranges, lists))
-    return summaries.union(whole.select("head.*", *(listing.name for listing in lists)))
+    if (long_lists := current_long_lists()) is None:
+        return _in_cells(rows, keys, totals, lists)
+    fitting, set_aside = long_lists.take_out(rows, keys, totals, lists)
+    summaries = _in_cells(fitting, keys, totals, lists)
+    return summaries if set_aside is None else summaries.unionByName(set_aside)
 
 
 def with_list(
@@ -59,6 +52,25 @@ def with_list(
     return spread_join(sliced, copies, [key, _SLICE], "left").drop(_SLICE)
 
 
+def _in_cells(
+    rows: DataFrame, keys: Sequence[str], totals: Sequence[Column], lists: Sequence[Listing]
+) -> DataFrame:
+    rows, hot = with_hot_keys(rows.withColumn(_GROUP, F.xxhash64(*keys)), _GROUP)
+    ordinary = rows if hot is None else rows.where(~hot.is_hot())
+    listed = [sorted_list(entry, separator).alias(name) for name, entry, separator in lists]
+    summaries = ordinary.groupBy(*keys).agg(*totals, *listed)
+    if hot is None:
+        return summaries
+
+    large = rows.where(hot.is_hot()).withColumn(_GROUP, F.struct(*keys))
+    heads = large.groupBy(_GROUP, *keys).agg(F.struct(*keys, *totals).alias("head"))
+    ranges = stack(_joined_ranges(large, listing) for listing in lists)
+    # There is one head for each hot key, and the sample returns a bounded number of those.
+    groups = ranges.join(F.broadcast(heads), _GROUP).groupBy("head")
+    whole = groups.agg(*map(_from_ranges, lists))
+    return summaries.union(whole.select("head.*", *(listing.name for listing in lists)))
+
+
 def _joined_ranges(rows: DataFrame, listing: Listing) -> DataFrame:
     """Each group's entries, joined within ranges that some entries drawn by their hash divide."""
     entries = rows.select(_GROUP, listing.entry.alias("entry"))

@@ -9,7 +9,7 @@ from claimroles.operators.ordering import with_places, with_positions
 from claimroles.plans.household_audit import HouseholdParameters, household_reports
 from claimroles.plans.motor_audit import MotorParameters, motor_reports
 from claimroles.plans.packs import Report, SavedPack, save_pack
-from claimroles.plans.report_order import LIST_ORDER
+from claimroles.plans.report_order import ENTRIES_SUFFIX, LIST_ORDER
 from claimroles.session import run_together
 from claimroles.sources.publishing import Publication
 from claimroles.sources.scratch import scratch_scope
@@ -26,11 +26,14 @@ def export_reports(
     output: str,
     motor: MotorParameters = MotorParameters(),
     household: HouseholdParameters = HouseholdParameters(),
+    cell_chars: int | None = None,
 ) -> SavedPack:
     """Save all 41 reports so that their files, read in name order, give the declared order.
 
     The internal reports, and the legend of the funnel among them, lie apart from the analysts'.
     A rerun replaces the export as a whole. Neither the staging tables nor the roles change.
+
+    With ``cell_chars``, longer lists go to side tables, and a group may then be of any size.
     """
     spark = staging.spark
     Publication(spark, output).version_to_replace(_KIND)
@@ -43,7 +46,20 @@ def export_reports(
             ],
         )
         legend = {FUNNEL_LEGEND: Report(lambda: loss_stage_legend(spark), internal=True)}
-        return save_pack(spark, _KIND, of_motor | legend | of_household, output, across_files=True)
+        reports = of_motor | legend | of_household
+        return save_pack(spark, _KIND, reports, output, across_files=True, cell_chars=cell_chars)
+
+
+def side_entries(export: SavedPack) -> DataFrame:
+    """The ``report``, ``list_id`` and ``entry`` of all lists that an export has set aside."""
+    names = [row.report for row in export.contents().collect()]
+    tables = [
+        export.report(name).withColumn("report", F.lit(name.removesuffix(ENTRIES_SUFFIX)))
+        for name in names
+        if name.endswith(ENTRIES_SUFFIX)
+    ]
+    columns = export.spark.createDataFrame([], "report string, list_id string, entry string")
+    return stack([columns.limit(0), *tables])
 
 
 def reading_index(export: SavedPack) -> DataFrame:

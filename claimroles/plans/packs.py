@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimroles.errors import SchemaError
-from claimroles.plans.report_order import in_reading_order, sort_keys
+from claimroles.operators.long_lists import long_lists_aside
+from claimroles.plans.report_order import ENTRIES_SUFFIX, in_reading_order, sort_keys
 from claimroles.session import run_together
 from claimroles.sources.files import Folder
 from claimroles.sources.publishing import Publication, Version
@@ -66,22 +67,26 @@ def save_pack(
     run: str | None = None,
     across_files: bool = False,
     verify: Callable[[SavedPack], None] | None = None,
+    cell_chars: int | None = None,
 ) -> SavedPack:
     """Save all reports in full, and only then let them replace an earlier pack of their ``kind``.
 
     Each file is in its report's declared order; ``across_files`` sorts the whole report, at the
     cost of a shuffle. ``verify`` is given the saved reports and may raise to publish nothing.
+
+    With ``cell_chars``, a longer list goes to the side table ``<report>_entries``, one entry to a
+    row, and its cell gives the ``list_id`` to look for there.
     """
     publication = Publication(spark, output)
     previous = publication.version_to_replace(kind)
     subfolder = publication.new_subfolder(previous)
     pack = SavedPack(spark, publication.folder / subfolder)
 
-    saves = [partial(_save, pack, *entry, across_files) for entry in reports.items()]
-    row_counts = run_together(spark, saves)
+    saves = [partial(_save, pack, *entry, across_files, cell_chars) for entry in reports.items()]
+    names, row_counts = zip(*(saved for some in run_together(spark, saves) for saved in some))
     if verify is not None:
         verify(pack)
-    entries = F.map_from_arrays(F.lit(list(reports)), F.lit(row_counts).cast("array<bigint>"))
+    entries = F.map_from_arrays(F.lit(list(names)), F.lit(list(row_counts)).cast("array<bigint>"))
     contents = spark.range(1, numPartitions=1).select(F.explode(entries))
     contents.toDF("report", "row_count").write.parquet(f"{pack.location}/{_CONTENTS}")
 
@@ -90,11 +95,21 @@ def save_pack(
     return pack
 
 
-def _save(pack: SavedPack, name: str, report: Report, across_files: bool) -> int:
-    rows = report.build()
-    if across_files:
-        rows = in_reading_order(name, rows)
-    elif keys := sort_keys(name):
-        rows = rows.sortWithinPartitions(*keys)
-    section = _INTERNAL if report.internal else _SHARED
-    return write_counted(rows, f"{pack.location}/{section}/{name}")
+def _save(
+    pack: SavedPack, name: str, report: Report, across_files: bool, cell_chars: int | None
+) -> list[tuple[str, int]]:
+    """The name and row count of the saved report, and those of its side table if it needs one."""
+    section = f"{pack.location}/{_INTERNAL if report.internal else _SHARED}"
+
+    def save(table: str, rows: DataFrame) -> tuple[str, int]:
+        if across_files:
+            rows = in_reading_order(table, rows)
+        elif keys := sort_keys(table):
+            rows = rows.sortWithinPartitions(*keys)
+        return table, write_counted(rows, f"{section}/{table}")
+
+    if cell_chars is None:
+        return [save(name, report.build())]
+    with long_lists_aside(cell_chars) as long_lists:
+        tables = {name: report.build(), name + ENTRIES_SUFFIX: long_lists.entries()}
+    return [save(table, rows) for table, rows in tables.items() if rows is not None]

@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from claimroles.operators.ordering import totally_ordered
 from claimroles.sources.scratch import keep
 
+ENTRIES_SUFFIX = "_entries"
+
+_BY_LIST = ("list_id", "entry")
 _BY_CLAIM = ("claim_ref",)
 _BY_ROLE_AND_CLAIM = ("role", "claim_ref")
 _BY_CASE = ("case_id", "exposure_id")
@@ -61,7 +64,7 @@ REPORT_ORDER = LIST_ORDER | {
 
 def sort_keys(report: str) -> list[Column]:
     """What a report is sorted by; nothing if it has no declared order."""
-    keys = REPORT_ORDER.get(report, ())
+    keys = _BY_LIST if report.endswith(ENTRIES_SUFFIX) else REPORT_ORDER.get(report, ())
     return [F.desc(key[1:]) if key.startswith("-") else F.asc(key) for key in keys]
 
 

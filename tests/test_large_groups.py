@@ -1,5 +1,9 @@
-"""Very large groups: lists stay whole on one row, and hot keys do not fill one task."""
+"""Very large groups: lists stay whole, and hot keys do not fill one task."""
 
+import re
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,8 +14,13 @@ from claimroles.audits.motor import exposures, first_party, hire, shared, vehicl
 from claimroles.audits.sharing import in_shared_groups
 from claimroles.audits.tracing import decode_roles, trace_roles, with_claim_ids
 from claimroles.domain import HOUSEHOLD, MOTOR
+from claimroles.functions.evidence import id_list
 from claimroles.operators import components
 from claimroles.operators.joins import BROADCAST_BYTES
+from claimroles.operators.lists import summarise_with_lists
+from claimroles.operators.long_lists import long_lists_aside
+from claimroles.operators.skew import HOT_KEY_ROWS
+from claimroles.plans.packs import Report, save_pack
 from claimroles.roles.assembly import contact_roles
 from claimroles.roles.increments import claim_contacts_of
 from claimroles.sources.schemas import CONTACT_ROLES
@@ -23,6 +32,7 @@ from tests.helpers import FIXED_PARTITIONS, bag, largest_task_share, settings
 MEMBERS = 4000
 ROWS = 40_000
 NOTHING_BROADCAST = FIXED_PARTITIONS | {BROADCAST_BYTES: "0"}
+UNSALTED = NOTHING_BROADCAST | {HOT_KEY_ROWS: str(10 * ROWS)}
 
 
 @pytest.fixture(scope="module")
@@ -94,6 +104,47 @@ def test_a_large_group_is_one_row_with_whole_lists(spark, crowded, name):
         assert len(entries) == MEMBERS and entries == sorted(entries)
 
 
+def test_a_list_beyond_a_cell_is_written_by_many_tasks_in_order(spark, crowded, tmp_path):
+    staging, _ = crowded
+    reports = {"profile": Report(lambda: exposures.case_profile(staging.exposures_motor))}
+
+    with settings(spark, NOTHING_BROADCAST):
+        pack = save_pack(spark, "lists", reports, str(tmp_path), across_files=True, cell_chars=999)
+
+    parts = sorted(Path(pack.location, "reports", "profile_entries").glob("*.parquet"))
+    files = [pq.read_table(part).to_pylist() for part in parts]
+    assert max(map(len, files)) < MEMBERS / 2
+
+    def whole(cell):
+        pointer = re.fullmatch(r"\[(\d+) entries in list (.+)]", cell)
+        if not pointer:
+            return cell
+        entries = [row["entry"] for rows in files for row in rows if row["list_id"] == pointer[2]]
+        assert len(entries) == int(pointer[1])
+        return " | ".join(entries)
+
+    saved = pack.report("profile").collect()
+    assert max(len(row.evidence) for row in saved) < 100
+    assert {(*row[:-1], whole(row.evidence)): 1 for row in saved} == bag(reports["profile"].build())
+
+
+def test_a_list_that_just_fits_stays_in_its_cell(spark):
+    entries = [("fits", "ab"), ("fits", "cd"), (None, "ab"), (None, "cde"), (None, None)]
+    rows = spark.createDataFrame(entries, "key string, id string")
+    rows = rows.withColumn("other", F.lit(None).cast("string"))
+
+    with long_lists_aside(len("ab, cd")) as aside:
+        lists = id_list("id"), id_list("other")
+        summaries = summarise_with_lists(rows, ["key"], [F.count("*").alias("n")], *lists)
+
+    [(list_id,)] = bag(aside.entries().select("list_id"))
+    assert bag(aside.entries()) == {(list_id, "ab"): 1, (list_id, "cde"): 1}
+    assert bag(summaries) == {
+        ("fits", 2, "ab, cd", None): 1,
+        (None, 3, f"[2 entries in list {list_id}]", None): 1,
+    }
+
+
 def loaded_roles(spark, **columns):
     """``ROWS`` stored roles that differ only in the columns that are not given."""
     distinct = {
@@ -113,6 +164,8 @@ def test_a_claimant_on_very_many_losses(spark, example):
         traced = trace_roles(loaded, staging)
         for rows in (traced, with_claim_ids(traced, staging)):
             assert rows.count() == ROWS and largest_task_share(rows) < 0.3
+    with settings(spark, UNSALTED):
+        assert largest_task_share(trace_roles(loaded, staging)) == 1
 
 
 def test_the_shared_exposure_of_a_hot_case(spark, example):
@@ -125,6 +178,8 @@ def test_the_shared_exposure_of_a_hot_case(spark, example):
         judged = with_faults(loaded, staging.incidents)
         for rows in (in_shared_groups(roles), judged, with_status(keep(judged))):
             assert rows.count() == ROWS and largest_task_share(rows) < 0.3
+    with settings(spark, UNSALTED):
+        assert largest_task_share(in_shared_groups(roles)) == 1
 
 
 def test_a_panel_supplier_on_very_many_claims(spark):
