@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from claimroles.audits.motor.vehicles import LOSS_STAGES
 from claimroles.errors import DuplicateKeysError, MigrationError, SchemaError, SettingError
 from claimroles.operators.ordering import totally_ordered
+from claimroles.plans.cleaning import EXPOSURE_TABLES, clean_exposures
+from claimroles.plans.databases import bucket_extract
 from claimroles.plans.delta import load_as_of, merge_delta
 from claimroles.plans.export import export_reports
 from claimroles.plans.household_audit import HouseholdParameters, run_household_audit
@@ -25,11 +27,13 @@ from claimroles.plans.report_order import in_reading_order
 from claimroles.queries import checks, household, motor, steps
 from claimroles.roles.policies import OWN_CASE, POLICIES
 from claimroles.roles.target import read_roles, role_table
-from claimroles.session import get_session
+from claimroles.session import ROLE_CACHE, get_session
+from claimroles.sources.catalog import CatalogTable, Layout
+from claimroles.sources.locations import RAW_TABLES, Locations
 from claimroles.sources.publishing import Publication
 from claimroles.sources.reading import CATALOG_PREFIX
 from claimroles.sources.scratch import keep, scratch_scope
-from claimroles.sources.staging import read_staging
+from claimroles.sources.staging import Staging, read_staging
 from claimroles.streaming.arrivals import read_arrivals
 from claimroles.streaming.case_links import case_link_table, maintain_case_links
 from claimroles.streaming.contact_roles import maintain_contact_roles
@@ -57,7 +61,18 @@ REPORT_OPTIONS = {
 }
 OPTIONS = {
     "input": {"help": f"the extract's folder, or {CATALOG_PREFIX}DATABASE"},
-    "target": {"help": "the table's folder"},
+    "raw_input": {"help": f"the folder or database of {', '.join(RAW_TABLES)}, if it is another"},
+    "cleaned": {"help": "take both exposure tables from this output of the clean command"},
+    "source": {
+        "action": "append",
+        "metavar": "TABLE=LOCATION",
+        "help": "take one table from another folder or database; may be repeated",
+    },
+    "target": {"help": f"the table's folder, or {CATALOG_PREFIX}DATABASE.TABLE"},
+    "database": {"help": "the database of the catalog to fill"},
+    "buckets": {"type": int, "help": "the buckets of each table, and so the tasks of each join"},
+    "role_cache": {"help": "a folder that keeps each extract's roles for reports without a target"},
+    "cell_chars": {"type": int, "help": "save longer lists in side tables, one entry to a row"},
     "output": {"help": "the folder for the reports"},
     "policy": {"choices": POLICIES, "default": OWN_CASE.name, "help": "the linking policy"},
     "as_of": {"type": datetime.fromisoformat, "help": "leave out rows created from this time on"},
@@ -69,20 +84,33 @@ OPTIONS = {
     "files_per_batch": {"type": int, "help": "the most files to take in one batch"},
     "table": {"choices": TABLES, "default": "roles", "help": "what the target holds"},
     "save_to": {"help": "write all rows to this new folder instead of printing the first ones"},
-    "save_as": {"help": "write all rows to this new catalog table"},
+    "save_as": {"help": "make all rows the content of this catalog table"},
     "format": {"default": "parquet", "help": "the format to save in, such as csv"},
     "order_by": {"nargs": "+", "help": "the columns to sort by, in place of the usual order"},
     **REPORT_OPTIONS,
 }
 
-_PRINTED_ROWS = 50
+_PRINTED_ROWS = 60
+_INPUT_OPTIONS = ("raw_input", "cleaned", "source")
 _STREAM_OPTIONS = ("every", "files_per_batch")
 _RESULT_OPTIONS = ("save_to", "save_as", "format", "order_by")
 
 
+def clean(spark: SparkSession, args: Namespace) -> None:
+    """Write exposure tables without repeats or conflicts, and quarantine the conflicting rows."""
+    cleaned = clean_exposures(_staging(spark, args), args.output)
+    _show(cleaned.account())
+    print(f"the tables are in {cleaned.location}; load them with --cleaned {args.output}")
+
+
+def bucket(spark: SparkSession, args: Namespace) -> None:
+    """Copy the extract to a database, filed by its join keys, so that loads shuffle less."""
+    print(f"load with --input {bucket_extract(_staging(spark, args), args.database, args.buckets)}")
+
+
 def load(spark: SparkSession, args: Namespace) -> None:
     """Work out all roles and replace the target."""
-    staging, policy = read_staging(spark, args.input), POLICIES[args.policy]
+    staging, policy = _staging(spark, args), POLICIES[args.policy]
     if args.as_of is None:
         load_roles(staging, args.target, policy)
     else:
@@ -97,7 +125,7 @@ def load(spark: SparkSession, args: Namespace) -> None:
 
 def merge(spark: SparkSession, args: Namespace) -> None:
     """Bring the target up to date with the contacts and exposures created since a time."""
-    staging, policy = read_staging(spark, args.input), POLICIES[args.policy]
+    staging, policy = _staging(spark, args), POLICIES[args.policy]
     changes = merge_delta(staging, args.target, args.since, policy)
     _show(changes.groupBy("change").count())
     _save(changes, args)
@@ -105,21 +133,21 @@ def merge(spark: SparkSession, args: Namespace) -> None:
 
 def audit_motor(spark: SparkSession, args: Namespace) -> None:
     """Save the 26 motor reports."""
-    staging, loaded = read_staging(spark, args.input), read_roles(spark, args.target)
+    staging, loaded = _staging(spark, args), read_roles(spark, args.target)
     parameters = MotorParameters(**_given(args, REPORT_OPTIONS))
     _show(run_motor_audit(staging, loaded, args.output, parameters).contents())
 
 
 def audit_household(spark: SparkSession, args: Namespace) -> None:
     """Save the 15 household reports."""
-    staging, loaded = read_staging(spark, args.input), read_roles(spark, args.target)
+    staging, loaded = _staging(spark, args), read_roles(spark, args.target)
     parameters = HouseholdParameters(**_given(args, REPORT_OPTIONS))
     _show(run_household_audit(staging, loaded, args.output, parameters).contents())
 
 
 def migrate(spark: SparkSession, args: Namespace) -> None:
     """Check, load, audit and sign off. After a stop, the same command finishes the run."""
-    sheet = run_migration(read_staging(spark, args.input), args.target, args.output)
+    sheet = run_migration(_staging(spark, args), args.target, args.output)
     _show(sheet)
     if not sheet.where(F.col("check_name") == BLOCKING_CHECK).first().passed:
         raise MigrationError(f"duplicate keys blocked the load; see {args.output}/sign_off")
@@ -127,20 +155,20 @@ def migrate(spark: SparkSession, args: Namespace) -> None:
 
 def export_audits(spark: SparkSession, args: Namespace) -> None:
     """Save the reports of both audits for the analysts, each in order across all its files."""
-    staging, loaded = read_staging(spark, args.input), read_roles(spark, args.target)
-    _show(export_reports(staging, loaded, args.output).contents())
+    staging, loaded = _staging(spark, args), read_roles(spark, args.target)
+    _show(export_reports(staging, loaded, args.output, cell_chars=args.cell_chars).contents())
 
 
 def release(spark: SparkSession, args: Namespace) -> None:
     """Split the loaded roles into a handover of clean claims and a quarantine with reasons."""
-    staging, loaded = read_staging(spark, args.input), read_roles(spark, args.target)
+    staging, loaded = _staging(spark, args), read_roles(spark, args.target)
     _show(release_roles(staging, loaded, args.output).contents())
 
 
 def stream_roles(spark: SparkSession, args: Namespace) -> None:
     """Upsert the roles of arriving contacts into the target."""
     contacts = read_arrivals(spark, "contacts", args.arrivals, args.files_per_batch)
-    staging, policy = read_staging(spark, args.input), POLICIES[args.policy]
+    staging, policy = _staging(spark, args), POLICIES[args.policy]
     maintain_contact_roles(contacts, staging, args.target, policy, args.every).awaitTermination()
 
 
@@ -155,7 +183,7 @@ def stream_orphans(spark: SparkSession, args: Namespace) -> None:
     maintain_daily_counts(
         read_arrivals(spark, "exposures_motor", args.motor_arrivals, args.files_per_batch),
         read_arrivals(spark, "exposures_household", args.household_arrivals, args.files_per_batch),
-        read_staging(spark, args.input).incidents,
+        _staging(spark, args).incidents,
         args.target,
         args.every,
     ).awaitTermination()
@@ -166,8 +194,10 @@ def report(spark: SparkSession, args: Namespace) -> None:
     query, parameters = REPORTS[args.name], _given(args, ["target", *REPORT_OPTIONS])
     if unknown := set(parameters).difference(inspect.signature(query).parameters):
         raise SettingError(f"{args.name} does not take {', '.join(map(_flag, sorted(unknown)))}")
+    if args.role_cache is not None:
+        spark.conf.set(ROLE_CACHE, args.role_cache)
     with scratch_scope(spark):
-        _deliver_report(query(spark, args.input, **parameters), args)
+        _deliver_report(query(spark, _locations(args), **parameters), args)
 
 
 def export(spark: SparkSession, args: Namespace) -> None:
@@ -197,6 +227,11 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 
 def status(spark: SparkSession, args: Namespace) -> None:
     """Say which subfolders of a target or report folder are current, and which may be deleted."""
+    if args.target.startswith(CATALOG_PREFIX):
+        folders = CatalogTable(spark, args.target.removeprefix(CATALOG_PREFIX)).folders()
+        for folder, is_current in folders.items():
+            print("current" if is_current else "unused", folder)
+        return
     publication = Publication(spark, args.target)
     version = publication.current()
     print(f"version {version.number}: {version.content or 'nothing published'}")
@@ -215,17 +250,19 @@ def build_parser() -> ArgumentParser:
         name = run.__name__.replace("_", "-")
         subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         subparser.set_defaults(run=run)
-        for option in (*required, *optional):
+        for option in (*required, *(_INPUT_OPTIONS if "input" in required else ()), *optional):
             subparser.add_argument(_flag(option), required=option in required, **OPTIONS[option])
         return subparser
 
     audited = ["input", "target", "output"]
+    command(clean, ["input", "output"])
+    command(bucket, ["input", "database"], "buckets")
     command(load, ["input", "target"], "policy", "as_of")
     command(merge, ["input", "target", "since"], "policy", "save_to", "save_as", "format")
     command(audit_motor, audited, *inspect.signature(MotorParameters).parameters)
     command(audit_household, audited, *inspect.signature(HouseholdParameters).parameters)
     command(migrate, audited)
-    command(export_audits, audited)
+    command(export_audits, audited, "cell_chars")
     command(release, audited)
     command(stream_roles, ["input", "arrivals", "target"], "policy", *_STREAM_OPTIONS)
     command(stream_links, ["arrivals", "target"], *_STREAM_OPTIONS)
@@ -234,9 +271,8 @@ def build_parser() -> ArgumentParser:
         ["input", "motor_arrivals", "household_arrivals", "target"],
         *_STREAM_OPTIONS,
     )
-    command(report, ["input"], "target", *REPORT_OPTIONS, *_RESULT_OPTIONS).add_argument(
-        "name", choices=sorted(REPORTS), metavar="NAME", help="one of: %(choices)s"
-    )
+    single = command(report, ["input"], "target", "role_cache", *REPORT_OPTIONS, *_RESULT_OPTIONS)
+    single.add_argument("name", choices=sorted(REPORTS), metavar="NAME", help="one of: %(choices)s")
     command(export, ["target"], "table", *_RESULT_OPTIONS)
     command(export_report, ["output"], *_RESULT_OPTIONS).add_argument("name", metavar="NAME")
     command(compact, ["target"], "table")
@@ -261,6 +297,24 @@ def _flag(option: str) -> str:
     return f"--{option.replace('_', '-')}"
 
 
+def _staging(spark: SparkSession, args: Namespace) -> Staging:
+    return read_staging(spark, _locations(args))
+
+
+def _locations(args: Namespace) -> Locations:
+    locations = Locations(args.input)
+    if args.raw_input:
+        locations = locations.with_tables(args.raw_input, *RAW_TABLES)
+    if args.cleaned:
+        locations = locations.with_tables(args.cleaned, *EXPOSURE_TABLES)
+    for source in args.source or ():
+        table, _, location = source.partition("=")
+        if not location:
+            raise SettingError(f"--source takes TABLE=LOCATION, not {source}")
+        locations = locations.with_tables(location, table)
+    return locations
+
+
 def _given(args: Namespace, options: Iterable[str]) -> dict[str, object]:
     values = {option: getattr(args, option, None) for option in options}
     return {option: value for option, value in values.items() if value is not None}
@@ -285,7 +339,7 @@ def _save(rows: DataFrame, args: Namespace) -> None:
     if args.save_to:
         rows.write.save(args.save_to, args.format, header=True)
     if args.save_as:
-        rows.write.saveAsTable(args.save_as, args.format)
+        CatalogTable(rows.sparkSession, args.save_as, Layout(args.format.lower())).replace(rows)
 
 
 def _show(rows: DataFrame) -> None:

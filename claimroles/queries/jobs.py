@@ -1,24 +1,35 @@
 """The loads, the delta merge, the audit packs, the whole migration and the handovers."""
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimroles.assessment.acceptance import with_faults, with_status
 from claimroles.audits.intake import BLOCKING_KEYS, duplicate_keys
+from claimroles.errors import DuplicateKeysError
+from claimroles.plans.cleaning import VERSIONS, clean_exposures
+from claimroles.plans.databases import bucket_extract, register_tables
 from claimroles.plans.delta import load_as_of, merge_delta
-from claimroles.plans.export import export_reports, reading_index
+from claimroles.plans.export import export_reports, reading_index, side_entries
 from claimroles.plans.household_audit import run_household_audit
-from claimroles.plans.load import load_or_preview
+from claimroles.plans.load import load_or_preview, load_roles
 from claimroles.plans.migration import run_migration
 from claimroles.plans.motor_audit import run_motor_audit
 from claimroles.plans.release import release_record, release_roles
-from claimroles.queries.inputs import loaded_roles, or_scratch, rereadable_roles
+from claimroles.queries.inputs import loaded_roles, or_scratch, rereadable_roles, scratch_database
+from claimroles.roles.assembly import LOAD_TABLES
 from claimroles.roles.policies import CLAIM_FALLBACK, NO_FALLBACK, OWN_CASE, VEHICLE_FALLBACK
+from claimroles.sources.locations import RAW_TABLES, Locations
+from claimroles.sources.reading import CATALOG_PREFIX
 from claimroles.sources.scratch import keep, scratch_scope
 from claimroles.sources.staging import read_staging
 
+log = logging.getLogger(__name__)
+
 DEFAULT_CUT_OFF = datetime(2024, 10, 1)
+# The widest column that a spreadsheet shows.
+DEFAULT_CELL_CHARS = 255
 
 
 def load_contact_roles(spark: SparkSession, folder: str, *, target: str | None = None) -> DataFrame:
@@ -45,6 +56,44 @@ def load_no_fallback(spark: SparkSession, folder: str, *, target: str | None = N
     return load_or_preview(read_staging(spark, folder), or_scratch(spark, target), NO_FALLBACK)
 
 
+def load_from_bucketed_tables(
+    spark: SparkSession, folder: str, *, target: str | None = None, database: str | None = None
+) -> DataFrame:
+    """File the extract by its join keys in a database, and load from there with fewer shuffles."""
+    database = database or scratch_database(spark, "bucketed")
+    bucketed = bucket_extract(read_staging(spark, folder), database)
+    return load_contact_roles(spark, bucketed, target=target)
+
+
+def refresh_catalog_target(spark: SparkSession, folder: str) -> DataFrame:
+    """Rehearse the switch to own-case links between a raw and an intermediate database.
+
+    The extract is offered in two new databases, and one catalog table is loaded under the earliest
+    policy and then under the current one. Returns what a plain reader of that table then sees: the
+    own-case roles, or still the earlier ones if duplicate keys have the second load refused.
+    """
+    raw, intermediate = (scratch_database(spark, name) for name in ("raw", "intermediate"))
+    derived = [table for table in LOAD_TABLES if table not in RAW_TABLES]
+    locations = Locations(register_tables(spark, folder, intermediate, derived))
+    locations = locations.with_tables(register_tables(spark, folder, raw, RAW_TABLES), *RAW_TABLES)
+    staging, table = read_staging(spark, locations), f"{intermediate}.contact_roles"
+
+    load_roles(staging, CATALOG_PREFIX + table, CLAIM_FALLBACK)
+    try:
+        load_roles(staging, CATALOG_PREFIX + table, OWN_CASE)
+    except DuplicateKeysError as refusal:
+        log.warning("%s keeps its rows: %s", table, refusal)
+    return spark.table(table)
+
+
+def quarantine_exposure_conflicts(
+    spark: SparkSession, folder: str, *, output: str | None = None
+) -> DataFrame:
+    """Write exposure tables that pass the key check; return each version of a row and its fate."""
+    cleaned = clean_exposures(read_staging(spark, folder), or_scratch(spark, output))
+    return cleaned.table(VERSIONS).drop("created_at")
+
+
 def merge_delta_roles(
     spark: SparkSession,
     folder: str,
@@ -105,3 +154,19 @@ def export_ordered_reports(
         loaded = rereadable_roles(staging, target)
         export = export_reports(staging, loaded, or_scratch(spark, output))
     return reading_index(export)
+
+
+def export_long_lists(
+    spark: SparkSession,
+    folder: str,
+    *,
+    target: str | None = None,
+    output: str | None = None,
+    cell_chars: int = DEFAULT_CELL_CHARS,
+) -> DataFrame:
+    """Save both audits with cells that stay readable; return the entries of the longer lists."""
+    staging = read_staging(spark, folder)
+    with scratch_scope(spark):
+        loaded = rereadable_roles(staging, target)
+        export = export_reports(staging, loaded, or_scratch(spark, output), cell_chars=cell_chars)
+    return side_entries(export)

@@ -6,8 +6,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from claimroles.cli import main
 from claimroles.roles import increments
-from claimroles.session import DEFAULT_SETTINGS
+from claimroles.session import DEFAULT_SETTINGS, ROLE_CACHE
 from tests.extracts import messy_extract, troubled_example, worked_example
 from tests.helpers import Loaded
 
@@ -31,6 +32,19 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def run(spark, capsys):
+    """Run a command line; return its exit status and all that it printed."""
+
+    def run_line(line: str) -> tuple[int, str]:
+        status = main(line.split())
+        printed = capsys.readouterr()
+        return status, printed.out + printed.err
+
+    yield run_line
+    spark.conf.unset(ROLE_CACHE)
+
+
 @pytest.fixture(params=[0, float("inf")], ids=["whole lookups", "narrowed lookups"])
 def with_and_without_narrowing(request, monkeypatch):
     """Treat every increment of contacts as large, and then as small."""

@@ -4,27 +4,14 @@ import csv
 from pathlib import Path
 
 import pyarrow.parquet as pq
-import pytest
 
-from claimroles.cli import REPORTS, main
+from claimroles.cli import REPORTS
 from claimroles.plans.packs import Report, save_pack
 from claimroles.roles.target import read_roles
 from tests.extracts import worked_example, write_table
 from tests.helpers import FIXED_PARTITIONS, bag, defined_rows, settings
 
 
-@pytest.fixture
-def run(spark, capsys):
-    """Run a command line; return its exit status and all that it printed."""
-
-    def run_line(line: str) -> tuple[int, str]:
-        status = main(line.split())
-        printed = capsys.readouterr()
-        return status, printed.out + printed.err
-
-    return run_line
-
-
 def test_every_report_is_documented():
     catalogue = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
 
@@ -38,6 +25,7 @@ def test_load_under_a_policy_then_export(spark, run, example, tmp_path):
     assert (status, printed) == (0, f"{tmp_path}/roles holds 19 roles\n")
     assert run(f"status {target}")[1].startswith("version 1: claim_fallback roles")
 
+    assert run(f"export --target {example.target} --save-as exported_roles")[0] == 0
     assert run(f"export {target} --save-to {tmp_path}/plain --save-as exported_roles")[0] == 0
     exported = bag(spark.read.parquet(f"{tmp_path}/plain"))
     assert exported == bag(read_roles(spark, f"{tmp_path}/plain"))

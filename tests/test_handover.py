@@ -1,6 +1,6 @@
 """What leaves the migration: released roles for the receiving system, reports for analysts."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,7 +12,7 @@ from claimroles.plans import release
 from claimroles.plans.export import FUNNEL_LEGEND
 from claimroles.plans.packs import current_pack
 from claimroles.plans.report_order import LIST_ORDER
-from claimroles.queries.jobs import export_ordered_reports, release_contact_roles
+from claimroles.queries.jobs import export_long_lists, export_ordered_reports, release_contact_roles
 from claimroles.sources.schemas import CONTACT_ROLES
 from tests.helpers import AS_IF_LARGE, bag, defined_rows, files_in, settings
 from tests.test_migration import INTERNAL
@@ -86,3 +86,24 @@ def test_the_export_is_whole_and_in_order_across_its_files(spark, sample, tmp_pa
         FUNNEL_LEGEND,
     }
     assert dict(export.report(FUNNEL_LEGEND).collect()) == LOSS_STAGES
+
+
+def test_side_tables_hold_exactly_what_the_cells_leave_out(spark, troubled, tmp_path):
+    places = {"target": troubled.target, "output": str(tmp_path)}
+
+    entries = export_long_lists(spark, troubled.folder, **places, cell_chars=6).collect()
+
+    lists, export = defaultdict(list), current_pack(spark, str(tmp_path))
+    for report, list_id, entry in sorted(entries):
+        lists[report, list_id].append(entry)
+    cells = {
+        (report, f"[{len(some)} entries in list {list_id}]"): separator.join(some)
+        for (report, list_id), some in lists.items()
+        for separator in [" | " if " " in some[0] else ", "]
+    }
+    reports = {report for report, _ in lists}
+    assert len(reports) == 9
+    for report in reports:
+        rows = export.report(report).collect()
+        whole = Counter(tuple(cells.get((report, cell), cell) for cell in row) for row in rows)
+        assert whole == defined_rows(troubled.folder, report) != Counter(map(tuple, rows))
