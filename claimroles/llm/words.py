@@ -8,21 +8,29 @@ import xxhash
 from claimroles.llm.workers import bounds_of
 
 
-def word_hashes(texts: pa.Array, stem_chars: int | None = None) -> list[np.ndarray]:
-    """For each text, the 64-bit hashes of its words in order; the same in every process.
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts end to end, and the bounds between the texts.
 
-    A word is a run of characters other than space, tab, and the ASCII line and page breaks. With
-    ``stem_chars``, words that begin with the same so many characters hash alike.
+    A word is a run of characters other than space, tab, and the ASCII line and page breaks.
     """
     split = pc.ascii_split_whitespace(texts)
     filled = pc.binary_length(split.flatten()).to_numpy() > 0
-    words = split.flatten().filter(filled).dictionary_encode()
+    return split.flatten().filter(filled), bounds_of(filled)[split.offsets.to_numpy()]
+
+
+def word_hashes(texts: pa.Array, stem_chars: int | None = None) -> list[np.ndarray]:
+    """For each text, the 64-bit hashes of its words in order; the same in every process.
+
+    With ``stem_chars``, words that begin with the same so many characters hash alike.
+    """
+    words, bounds = split_words(texts)
+    words = words.dictionary_encode()
     distinct = words.dictionary
     if stem_chars is not None:
         distinct = pc.utf8_slice_codeunits(distinct, 0, stem_chars)
     distinct = distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-    hashes, bounds = hashes[words.indices.to_numpy()], bounds_of(filled)[split.offsets.to_numpy()]
+    hashes = hashes[words.indices.to_numpy()]
     return [hashes[start:end] for start, end in zip(bounds, bounds[1:])]
 
 
