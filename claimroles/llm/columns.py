@@ -6,6 +6,9 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+WHITE_SPACE = " \t\n\v\f\r"
+WORD = r"[^\x20\x09-\x0D]+"
+
 
 def whole_text(column: Column | str = "text") -> Column:
     """A text as every operator reads it: never null, and valid UTF-8."""
