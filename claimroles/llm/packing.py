@@ -2,8 +2,8 @@
 
 Every source is a queue of tokens: its documents end to end, in a seeded random order. Deficit
 round-robin merges the queues into one stream, and the windows are consecutive slices of it. Spark
-gives each document its position in its queue with a distributed running total; from that and the
-small ``Schedule`` any task can cut the document and place the pieces.
+gives each document its position in its queue with a distributed running total. From that, its
+source's ``Ways`` and the small ``Schedule``, any task can cut the document and place the pieces.
 """
 
 import math
@@ -19,9 +19,11 @@ from claimroles.errors import SettingError
 from claimroles.llm.bpe import require_supported, with_doc_id
 from claimroles.llm.codec import TOKEN_ID, highest_id, load_codec
 from claimroles.llm.columns import whole_text
-from claimroles.llm.round_robin import Schedule
+from claimroles.llm.round_robin import Schedule, Ways
 from claimroles.llm.tokenizer_files import TokenizerFile
 from claimroles.llm.workers import as_binaries, bounds_of, prepare_workers, raw_bytes, slices
+from claimroles.operators.joins import salted_lookup
+from claimroles.operators.sizing import row_count
 from claimroles.sources.scratch import keep
 
 _PIECE = (
@@ -30,6 +32,8 @@ _PIECE = (
 )
 _DOCS_PER_BUCKET = 256
 _BITS_PER_LEVEL = 12
+_TREE_LEVELS = 62
+_CELLS_AT_ONCE = 1 << 18
 
 
 def pack(
@@ -38,7 +42,6 @@ def pack(
     end_id: int,
     window: int = 4096,
     shares: Mapping[str, float] | None = None,
-    most_queues: int = 256,
     seed: int = 0,
 ) -> DataFrame:
     """Cut each row's ``text``, encoded and followed by ``end_id``, into pieces of full windows.
@@ -49,7 +52,8 @@ def pack(
 
     ``shares`` gives sources their fraction of each window. The others divide what is left by their
     sizes, so by default every window mirrors the corpus. Once a source is used up, the rest fill
-    its place. Beyond the ``most_queues`` largest, unnamed sources share one queue with null.
+    its place. Every source, the null one too, has its own queue and deficit. There may be any
+    number of them, but each one that is named adds to the work for every piece.
 
     A null or empty text is just ``end_id``; a long one spans many windows. Repeated rows are each
     packed, a null ``doc_id`` passes through, other columns are ignored, and an empty table gives
@@ -69,14 +73,20 @@ def pack(
         with_doc_id(texts, "source string, size bigint, ids binary"),
     )
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "source", "ids"), 1)
-    encoded = keep(encoded.withColumn("draw", draw))
-
-    n_docs, n_tokens = encoded.agg(F.count("*"), F.sum("size")).first()
-    sizes = _own_queues(encoded, list(shares), most_queues)
-    schedule = _plan({None: (n_tokens or 0) - sum(sizes.values())} | sizes, shares, window)
-    queue = F.array_position(F.lit(list(sizes)).cast("array<string>"), F.col("source"))
-    queued = encoded.withColumn("queue", F.coalesce(queue, F.lit(0)))
-    placed = _with_positions(queued, bits=math.ceil(math.log2(max(n_docs / _DOCS_PER_BUCKET, 1))))
+    leaf = F.shiftrightunsigned(F.xxhash64("source"), 64 - _TREE_LEVELS) + (1 << _TREE_LEVELS)
+    encoded = keep(encoded.withColumns({"draw": draw, "queue": leaf}))
+
+    # The schedule's first lane is the pool of all unnamed sources.
+    names = F.lit(sorted(shares)).cast("array<string>")
+    lane = F.coalesce(F.array_position(names, F.col("source")), F.lit(0)).alias("lane")
+    queues = keep(encoded.groupBy("queue", lane).agg(F.sum("size").alias("size")))
+    sizes = dict(queues.groupBy("lane").sum("size").collect())
+    wanted = [round(1 - sum(shares.values()), 8), *map(shares.get, sorted(shares))]
+    schedule = Schedule.plan([sizes.get(n, 0) for n in range(len(wanted))], wanted, window)
+
+    bits = math.ceil(math.log2(max(row_count(encoded) / _DOCS_PER_BUCKET, 2)))
+    ways = keep(_ways(queues.where(F.col("lane") == 0)))
+    placed = _with_positions(encoded, bits, ways).select("*", lane)
     return placed.mapInArrow(
         partial(_cut, schedule=schedule, window=window, stored_id=stored_id),
         with_doc_id(placed, _PIECE),
@@ -86,7 +96,8 @@ def pack(
 def assemble_windows(pieces: DataFrame, window: int = 4096, pad_id: int = 0) -> DataFrame:
     """A row per ``sequence_id``: its ``token_ids``, ``n_tokens`` and the ``pieces`` inside it.
 
-    A short window is padded to full length, unless its length is already a power of two.
+    A short window is padded to full length, unless its length is already a power of two. The pieces
+    are those of ``pack``; other columns are ignored, and an empty table gives no windows.
     """
     described = ("offset", "length", "doc_id", "start")
     ordered = F.sort_array(F.collect_list(F.struct(*described, "token_ids")))
@@ -104,32 +115,37 @@ def assemble_windows(pieces: DataFrame, window: int = 4096, pad_id: int = 0) ->
     )
 
 
-def _own_queues(encoded: DataFrame, named: list[str], most_queues: int) -> dict[str, int]:
-    """The token counts of the named and of the largest other sources, by name."""
-    totals = encoded.where(F.isnotnull("source")).groupBy("source").agg(F.sum("size").alias("size"))
-    ranked = totals.orderBy(F.col("source").isin(named).desc(), F.desc("size"), "source")
-    return dict(sorted(ranked.take(len(named) + most_queues)))
-
-
-def _plan(sizes: Mapping[str | None, int], shares: Mapping[str, float], window: int) -> Schedule:
-    unnamed_tokens = sum(size for source, size in sizes.items() if source not in shares)
-    share_per_token = round(1 - sum(shares.values()), 8) / max(unnamed_tokens, 1)
-    wanted = [shares.get(source, size * share_per_token) for source, size in sizes.items()]
-    return Schedule.plan(list(sizes.values()), wanted, window)
+def _ways(queues: DataFrame) -> DataFrame:
+    """Each queue's ``forks`` from the top of the tree that the bits of the queues' numbers span."""
+    below = queues.select("*", F.explode(F.sequence(F.lit(1), F.lit(_TREE_LEVELS))).alias("height"))
+    below = below.withColumns(
+        {"fork": F.expr("queue >> height"), "second": F.expr("queue >> (height - 1) & 1")}
+    )
+    total, of_second = F.col("total"), F.col("of_second")
+    forks = below.groupBy("fork").agg(
+        F.sum("size").alias("total"), F.sum(F.col("size") * F.col("second")).alias("of_second")
+    )
+    passed = salted_lookup(below, forks.where((of_second > 0) & (of_second < total)), "fork")
+    own = F.when(F.col("second") == 1, of_second).otherwise(total - of_second).alias("own")
+    way = F.sort_array(F.collect_list(F.struct("fork", own, "total", "second")))
+    return passed.groupBy("queue").agg(way.alias("forks"))
 
 
-def _with_positions(rows: DataFrame, bits: int) -> DataFrame:
+def _with_positions(rows: DataFrame, bits: int, by_queue: DataFrame | None = None) -> DataFrame:
     """Add ``position``: the total ``size`` of the rows of the same ``queue`` with a lower ``draw``.
 
     The leading ``bits`` of the draw split a queue into buckets. Their starts are the same problem
-    with fewer bits, so no task sums a whole queue, however large a share of the corpus it is.
+    with fewer bits, so no task sums a whole queue, however large a share of the corpus it is. The
+    columns of ``by_queue`` ride along with the starts, which spares the rows a second shuffle.
     """
     cell = ["queue", f"bucket_{bits}"]
     rows = rows.withColumn(cell[1], F.shiftright("draw", 63 - bits))
     if bits:
         buckets = rows.groupBy(*cell).agg(F.sum("size").alias("size"), F.min("draw").alias("draw"))
-        starts = _with_positions(buckets, max(bits - _BITS_PER_LEVEL, 0))
-        rows = rows.join(starts.select(*cell, "position"), cell)
+        starts = _with_positions(buckets, max(bits - _BITS_PER_LEVEL, 0)).select(*cell, "position")
+        if by_queue is not None:
+            starts = salted_lookup(starts, by_queue, "queue", "left", sampled=rows)
+        rows = rows.join(starts, cell)
     else:
         rows = rows.withColumn("position", F.lit(0))
     so_far = Window.partitionBy(*cell).orderBy("draw").rowsBetween(Window.unboundedPreceding, 0)
@@ -158,19 +174,9 @@ def _encode(
 def _cut(
     batches: Iterator[pa.RecordBatch], schedule: Schedule, window: int, stored_id: np.dtype
 ) -> Iterator[pa.RecordBatch]:
-    """A piece ends with its document, with its queue's turn, or with its window."""
     for docs in (batch[rows] for batch in batches for rows in slices(batch["ids"])):
-        queues, positions, sizes = (docs[name].to_numpy() for name in ("queue", "position", "size"))
-        rows, starts, pieces = np.arange(len(docs)), np.zeros_like(sizes), []
-        while len(rows):
-            places, left_in_turn = schedule.locate(queues[rows], positions[rows] + starts)
-            lengths = np.min([sizes[rows] - starts, left_in_turn, window - places % window], axis=0)
-            pieces.append(np.stack([rows, starts, lengths, places]))
-            unfinished = starts + lengths < sizes[rows]
-            rows, starts = rows[unfinished], (starts + lengths)[unfinished]
-
-        pieces = np.hstack(pieces)
-        rows, starts, lengths, places = pieces[:, np.argsort(pieces[0], kind="stable")]
+        sizes, pieces = docs["size"].to_numpy(), np.hstack(list(_pieces(docs, schedule, window)))
+        rows, starts, lengths, places = pieces[:, np.lexsort(pieces[1::-1])]
         ids = raw_bytes(docs["ids"])[0].view(stored_id).astype(TOKEN_ID)
         yield pa.record_batch(
             {
@@ -184,3 +190,35 @@ def _cut(
                 "token_ids": as_binaries(ids, bounds_of(lengths)),
             }
         )
+
+
+def _pieces(docs: pa.RecordBatch, schedule: Schedule, window: int) -> Iterator[np.ndarray]:
+    """The row, start, length and place of pieces, which end with a document, a turn or a window.
+
+    Each uncut stretch gives the piece around its middle, so even a document in very many pieces is
+    done after a few passes.
+    """
+    lanes, positions, sizes = (docs[name].to_numpy() for name in ("lane", "position", "size"))
+    forks = _padded_forks(docs["forks"])
+    at_once = max(_CELLS_AT_ONCE // (len(schedule.sizes) + forks.shape[1]), 1)
+    uncut = np.stack([np.arange(len(docs)), positions, positions + sizes])
+    while uncut.size:
+        (rows, firsts, ends), uncut = uncut[:, -at_once:], uncut[:, :-at_once]
+        ways, middles = Ways(*forks[:, :, rows]), (firsts + ends) // 2
+        turns = ways.parts_of(schedule.turns(lanes[rows], ways.in_pool(middles)))
+        window_starts = middles - (turns.place + middles - turns.first) % window
+        lows = np.max([firsts, turns.first, window_starts], axis=0)
+        highs = np.min([ends, turns.end, window_starts + window], axis=0)
+        places = turns.place + lows - turns.first
+        yield np.stack([rows, lows - positions[rows], highs - lows, places])
+        sides = np.hstack([[rows, firsts, lows], [rows, highs, ends]])
+        uncut = np.hstack([uncut, sides[:, sides[1] < sides[2]]])
+
+
+def _padded_forks(forks: pa.Array) -> np.ndarray:
+    """The fields of the rows' ``Ways``, all of one length."""
+    lengths = forks.value_lengths().fill_null(0).to_numpy()
+    padded = np.ones((len(Ways._fields), len(forks), lengths.max(initial=0)), np.int64)
+    for field, name in zip(padded, Ways._fields):
+        field[np.arange(padded.shape[2]) < lengths[:, None]] = forks.flatten().field(name)
+    return padded.transpose(0, 2, 1)

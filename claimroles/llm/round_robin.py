@@ -7,10 +7,16 @@ round. When a queue runs dry, the others divide its share from the next round on
 Between two such events the credit of a queue grows by the same amount each round. So a task can
 work out the deficits at any round without replaying the rounds before it, and the schedule is the
 same wherever partitions begin and end.
+
+Sources that are served in proportion to their sizes all run dry together, so they can be nested in
+one queue, the *pool*. Its turns are passed down a binary tree of round-robins with two queues each.
+A source then needs to know only the sizes at the forks on its own way, however many others there
+are, and at each fork its deficit stays below one token.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -43,11 +49,8 @@ class Schedule:
             earned = np.minimum(earned + rounds * quantum, needed)
         return cls(sizes, np.array(credits), np.array(quanta))
 
-    def locate(self, queues: np.ndarray, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where the token at a position of a queue is sent, and how many more go in that turn.
-
-        The place counts all tokens sent before it; the second number includes the token itself.
-        """
+    def turns(self, queues: np.ndarray, positions: np.ndarray) -> "Turns":
+        """The turns in which the tokens at these positions of these queues are sent."""
         price, each = (positions + 1) * CREDIT_PER_TOKEN, np.arange(len(queues))
         phases = (self.credits[:, queues] < price).sum(axis=0) - 1
         credits, quanta = self.credits[phases], self.quanta[phases]
@@ -58,4 +61,48 @@ class Schedule:
         after = np.minimum((earned + quanta) // CREDIT_PER_TOKEN, self.sizes)
         had_turn = np.arange(len(self.sizes)) < queues[:, None]
         turn_start = np.where(had_turn, after, before).sum(axis=1)
-        return turn_start + positions - before[each, queues], after[each, queues] - positions
+        return Turns(turn_start, before[each, queues], after[each, queues])
+
+
+class Turns(NamedTuple):
+    """After ``place`` tokens of all queues, one sends those from position ``first`` to ``end``."""
+
+    place: np.ndarray
+    first: np.ndarray
+    end: np.ndarray
+
+
+class Ways(NamedTuple):
+    """The ways from the pool down to some sources: a row for each fork, and a column for each way.
+
+    A fork has ``total`` tokens, of which ``own`` lie on the way's side. That side is served first,
+    or ``second``. A fork whose own tokens are its total changes nothing, and pads a short way.
+    """
+
+    own: np.ndarray
+    total: np.ndarray
+    second: np.ndarray
+
+    def in_pool(self, positions: np.ndarray) -> np.ndarray:
+        """For tokens at these positions of their sources, a pool position in the same turn."""
+        for own, total, second in reversed(list(zip(*self))):
+            positions = _scaled(positions, total, own, np.where(second, 0, total - 1))
+        return positions
+
+    def parts_of(self, turns: Turns) -> Turns:
+        """The sources' own parts of turns of the pool."""
+        place, first, end = turns
+        for own, total, second in zip(*self):
+            whole, rounding = end - first, np.where(second, total - 1, 0)
+            first, end = (_scaled(sent, own, total, rounding) for sent in (first, end))
+            place = place + second * (whole - (end - first))
+        return Turns(place, first, end)
+
+
+def _scaled(
+    values: np.ndarray, times: np.ndarray, over: np.ndarray, plus: np.ndarray
+) -> np.ndarray:
+    """``(values * times + plus) // over``, even where the product does not fit 64 bits."""
+    guess = (values * (times / over)).astype(np.int64)
+    # The remainder is small, so it comes out right although both products wrap around.
+    return guess + (values * times + plus - guess * over) // over

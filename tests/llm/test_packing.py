@@ -5,15 +5,14 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from claimroles.errors import SettingError
 from claimroles.llm import packing
 from claimroles.llm.packing import assemble_windows, pack
-from claimroles.llm.round_robin import CREDIT_PER_TOKEN, Schedule
-from tests.helpers import bag
-from tests.llm.helpers import prose, unpack, with_clashing_columns
+from claimroles.llm.round_robin import CREDIT_PER_TOKEN, Schedule, Turns, Ways
+from tests.helpers import bag, settings
+from tests.llm.helpers import SHUFFLED_AND_SALTED, prose, unpack, with_clashing_columns
 
 END, WINDOW = 2, 100
 SCHEMA = "doc_id bigint, source string, text string"
@@ -42,8 +41,9 @@ def test_the_schedule_is_that_of_sequential_round_robin(seed):
     queues = np.repeat(np.arange(len(sizes)), sizes)
     positions = np.concatenate([np.arange(size) for size in sizes])
 
-    places, _ = Schedule.plan(sizes, shares, 64).locate(queues, positions)
+    turns = Schedule.plan(sizes, shares, 64).turns(queues, positions)
 
+    places = turns.place + positions - turns.first
     assert sorted(places) == list(range(sum(sizes)))
     assert queues[np.argsort(places)].tolist() == round_by_round(sizes, shares, 64)
 
@@ -115,13 +115,37 @@ def test_shares_hold_until_a_source_runs_out_and_fractions_carry_over(spark, row
     assert_gapless(pieces)
 
 
-def test_sources_beyond_the_largest_share_a_queue(spark, rows, word_tokenizer):
-    docs = spark.createDataFrame(rows, SCHEMA).withColumn("source", F.col("doc_id")).coalesce(2)
+@pytest.mark.parametrize(("n_sources", "plan"), [(300, SHUFFLED_AND_SALTED), (5000, {})])
+def test_each_of_very_many_sources_keeps_its_share_of_any_run_of_windows(
+    spark, word_tokenizer, n_sources, plan
+):
+    docs = spark.range(7500, numPartitions=2).selectExpr(
+        "id AS doc_id",
+        f"if(id < 5000, string(id % {n_sources}), NULL) AS source",
+        "repeat('word ', int(5 + id % 11)) AS text",
+    )
 
-    pieces = pack(docs, word_tokenizer, END, WINDOW, most_queues=2).collect()
+    with settings(spark, plan):
+        pieces = pack(docs, word_tokenizer, END, WINDOW).drop("token_ids").collect()
 
-    assert {piece.doc_id for piece in pieces} == set(range(len(rows)))
     assert_gapless(pieces)
+    sent = np.zeros((n_sources + 1, max(piece.sequence_id for piece in pieces) + 1))
+    for piece in pieces:
+        sent[int(piece.source or n_sources), piece.sequence_id] += piece.length
+    so_far = np.cumsum(sent, axis=1)
+    ahead = so_far - np.outer(so_far[:, -1] / sent.sum(), so_far.sum(axis=0))
+    *of_small_sources, of_hot_source = np.ptp(ahead, axis=1)
+    assert max(of_small_sources) < 4 and of_hot_source < np.log2(n_sources)
+
+
+def test_forks_are_exact_for_trillions_of_tokens():
+    own, total, position = 10**13 + 7, 3 * 10**13 + 1, 9 * 10**12 + 12_345
+    ways = Ways(*np.array([own, total, 0]).reshape(3, 1, 1))
+
+    in_pool = ways.in_pool(np.array([position]))
+
+    assert in_pool == -(-(position + 1) * total // own) - 1
+    assert ways.parts_of(Turns(0, in_pool, in_pool + 1)) == (0, position, position + 1)
 
 
 @pytest.mark.parametrize(("n_words", "last_length"), [(12, 10), (13, 4)])
@@ -142,6 +166,8 @@ def test_the_last_window_is_padded_unless_it_is_a_power_of_two(
 def test_an_empty_table_and_impossible_shares(spark, word_tokenizer):
     docs = spark.createDataFrame([], SCHEMA).coalesce(1)
 
-    assert pack(docs, word_tokenizer, END).collect() == []
+    pieces = pack(docs, word_tokenizer, END)
+
+    assert pieces.collect() == assemble_windows(pieces).collect() == []
     with pytest.raises(SettingError, match="shares"):
         pack(docs, word_tokenizer, END, shares={"web": 0.7, "books": 0.7})
