@@ -8,7 +8,7 @@ Everything here is built from DataFrame functions. Texts are not shuffled for th
 secret is stored or returned: only positions and hashes are.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,16 +26,25 @@ EXAMPLE, WEAK, SHARED, LIVE = "example", "weak", "shared", "live"
 class Detector:
     """The value is a ``group`` that ends the pattern; a shorter one than ``least_chars`` is none.
 
-    A ``tentative`` detector's values are reported only where the corpus shows them to be live.
+    Nor is one that fails the test ``plausible``. A ``tentative`` detector knows no more of a value
+    than that it looks like a key, so it reports no examples and no stand-ins.
     """
 
     kind: str
     pattern: str
     group: int = 0
     least_chars: int = 1
+    plausible: Callable[[Column], Column] = F.isnotnull
     tentative: bool = False
 
 
+def _is_no_name(value: Column) -> Column:
+    """Whether a word has no more separators and long runs of small letters than chance gives."""
+    length = F.length(value)
+    few_separators = F.regexp_count(value, F.lit("[+/-]")) <= F.greatest(length / 12, F.lit(3))
+    return few_separators & (F.regexp_count(value, F.lit("[a-z]{8}")) <= length / 64)
+
+
 BASE_DETECTORS = (
     Detector(
         "assign",
@@ -53,19 +62,21 @@ DETECTORS = (
     Detector(
         "vendor",
         r"\b(?:gh[opsur]_|github_pat_|glpat-|xox[abprs]-|[rs]k_live_|AIza)[A-Za-z0-9_-]{20,}",
-        tentative=True,
     ),
-    # A word of key length with digits in three places, capitals, and no long run of small letters.
+    # A word of key length or more, in both cases and with digits in three places. Each word is
+    # tried only at its start, so the scan stays linear.
     Detector(
         "random",
-        r"(?<![\w+/-])(?=[\w+/-]{24,128}+(?![\w+/-]))(?=(?:[A-Za-z_+/-]*+\d++){3})"
-        r"(?=[\w+/-]*?[A-Z][a-z])(?![\w+/-]*?[a-z]{8})(?!(?:\w*+[+/-]){4})[\w+/-]++",
+        r"(?<![\w+/-])(?=[\w+/-]{24})(?=(?:[A-Za-z_+/-]*+\d++){3})"
+        r"(?=[\w+/-]*?[A-Z][a-z])[\w+/-]++",
+        plausible=_is_no_name,
         tentative=True,
     ),
 )
 
 # Words with which people mark a value as a stand-in.
 _PLACEHOLDER = r"(?i)changeme|dummy|example|placeholder|sample|your|xxxx"
+_CHARS_PER_CHANCE_WORD = 256
 _LEAST_BITS_PER_CHAR = 3.0
 
 
@@ -103,12 +114,16 @@ def find_secrets(
     )
     hot = find_hot_keys(sightings, "value_hash")
     judged = spread_join(_located(sightings), spread, "value_hash", hot=hot)
-    reported = judged.withColumn("verdict", verdict).where(~F.col("tentative") | (verdict == LIVE))
-    return reported.drop("looks_live", "tentative")
+    is_reported = ~F.col("tentative") | verdict.isin(SHARED, LIVE)
+    return judged.withColumn("verdict", verdict).where(is_reported).drop("looks_live", "tentative")
 
 
 def secrets_by_document(docs: DataFrame, secrets: DataFrame) -> DataFrame:
-    """``doc_id`` and an array of its ``secrets`` for every row, by start and then detector."""
+    """``doc_id`` and an array of its ``secrets`` for every row, by start and then detector.
+
+    A row without any, such as one with a null text, has an empty array. Repeated rows and null IDs
+    each get their secrets, other columns are ignored, and an empty table gives no rows.
+    """
     secret = F.struct("start", "detector", "end", "kind", "verdict")
     listed = secrets.groupBy(_found_in()).agg(F.sort_array(F.collect_list(secret)).alias("secrets"))
     rows = docs.select("doc_id", _document().alias("document")).join(listed, "document", "left")
@@ -165,11 +180,13 @@ def _sightings(
     )
     matches = F.concat(*(_matches(F.col("text"), *numbered) for numbered in enumerate(detectors)))
     value = F.col("value")
+    by_chance = F.length(value) / _CHARS_PER_CHANCE_WORD
+    is_stand_in = F.regexp_count(value, F.lit(_PLACEHOLDER)) > by_chance
     described = {
         "value_hash": F.sha2(value, 256),
         "value_chars": F.length(value),
         "value_bytes": F.octet_length(value),
-        "looks_live": ~value.rlike(_PLACEHOLDER) & (_entropy(value) >= _LEAST_BITS_PER_CHAR),
+        "looks_live": ~is_stand_in & (_entropy(value) >= _LEAST_BITS_PER_CHAR),
     }
     return texts.select("*", F.inline(matches)).withColumns(described).drop("text", "value")
 
@@ -188,7 +205,7 @@ def _matches(text: Column, number: int, detector: Detector) -> Column:
             index.alias("index"),
             F.length(passed).alias("chars_passed"),
             F.octet_length(passed).alias("bytes_passed"),
-            (F.length(value) >= detector.least_chars).alias("long_enough"),
+            ((F.length(value) >= detector.least_chars) & detector.plausible(value)).alias("counts"),
             value.alias("value"),
         )
 
@@ -208,7 +225,7 @@ def _located(sightings: DataFrame) -> DataFrame:
         "byte_end": F.sum("bytes_passed").over(in_text),
     }
     placed = sightings.drop("repository", "owner").distinct().withColumns(ends)
-    return placed.where("long_enough").select(
+    return placed.where("counts").select(
         "doc_id",
         "text_hash",
         "detector",

@@ -2,7 +2,8 @@
 
 import random
 import re
-from collections import Counter
+import string
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -100,6 +101,37 @@ def test_redacting_odd_rows(spark, plan):
     assert rows == Counter((key, text, "extra") for key, _, text in expected)
 
 
+def test_random_keys_of_any_length_are_masked_and_long_names_are_not(spark):
+    rng, alphabet = random.Random(1), string.ascii_letters + string.digits + "+/"
+    keys = ["".join(rng.choices(alphabet, k=length)) for length in (128, 129, 5000, 300_000)]
+    names = ["Ab1" + "c" * 500_000, "Some_1/longer_2/pathname_3/" * 20_000]
+    rows = [(n, "one", f"see {word}.") for n, word in enumerate(keys + names)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+
+    redacted = redact(docs, secrets_in(docs).where("kind = 'random'"))
+
+    assert [row.doc_id for row in redacted.collect() if row.text == "see <SECRET>."] == [0, 1, 2, 3]
+
+
+def test_verdicts_are_those_of_a_plain_count_of_owners(spark):
+    rng, holders, rows = random.Random(2), defaultdict(set), []
+    for doc_id in range(300):
+        token = f"ghp_MadeUpForThisTestOnly{rng.randrange(80):02}"
+        source = f"owner{rng.randrange(9)}/repository{rng.randrange(2)}"
+        holders[token].add(source)
+        rows.append((doc_id, source, token))
+
+    found = secrets_in(spark.createDataFrame(rows, SCHEMA))
+
+    expected = Counter()
+    for doc_id, _, token in rows:
+        n_owners = len({source.partition("/")[0] for source in holders[token]})
+        verdict = "live" if n_owners == 1 else "shared" if n_owners < 5 else "example"
+        expected[doc_id, len(holders[token]), n_owners, verdict] += 1
+    assert bag(found.select("doc_id", "n_repositories", "n_owners", "verdict")) == expected
+    assert len({verdict for *_, verdict in expected}) == 3
+
+
 def test_an_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     secrets = secrets_in(docs)
