@@ -6,7 +6,9 @@
 3. Odd sketches verify the candidates, and the full sets confirm those that pass. First each node
    tries just its nearest pivot. That settles most circles, however large, with one comparison for
    each node.
-4. Circles that still hold several components are searched completely, in bounded tiles.
+4. Circles that are still crowded with strangers, such as pages from one template, are regrouped by
+   their rarest shingles, and their nodes try the new pivots.
+5. Circles that still hold several components are searched completely, in bounded tiles.
 
 No bucket is capped. The only loss is MinHash's own: about one link in 100,000 at the threshold,
 and far fewer above it.
@@ -18,10 +20,12 @@ from pyspark.sql import functions as F
 from claimroles.llm.circle_tiles import links_across_components
 from claimroles.llm.columns import with_fields
 from claimroles.llm.odd_sketches import SKETCH, Similarity
+from claimroles.llm.prefix_filter import circles_by_prefix, crowded_circles
 from claimroles.llm.workers import from_text
 from claimroles.operators.components import connected_components
 from claimroles.operators.groups import stack
-from claimroles.operators.joins import join_wide_rows, salted_lookup
+from claimroles.operators.joins import join_wide_rows, lookup_join, salted_lookup
+from claimroles.operators.sizing import row_count
 from claimroles.sources.scratch import Scratch, keep
 
 
@@ -87,12 +91,24 @@ def _near_links(
         _nearest_pivots(members, nodes, similarity),
     )
 
-    stars = connected_components(_confirmed(nearest, sets, similarity), scratch)
-    stars = scratch.keep(stars.select("node", "component"))
+    stars, labelled = _settle(_confirmed(nearest, sets, similarity), members, scratch)
+    if row_count(crowded := scratch.keep(crowded_circles(labelled))):
+        crowd = salted_lookup(labelled, crowded, "pivot", "left_semi").select("node", "component")
+        own_sets = lookup_join(sets, scratch.keep(crowd.distinct()), "node").distinct()
+        regrouped = scratch.keep(circles_by_prefix(scratch.keep(own_sets), similarity, scratch))
+        nearest = scratch.keep(_nearest_pivots(regrouped, nodes, similarity))
+        members = stack([salted_lookup(members, crowded, "pivot", "left_anti"), regrouped])
+        edges = stack([stars, _confirmed(nearest, sets, similarity)])
+        stars, labelled = _settle(edges, members.distinct(), scratch)
+    return stack([stars, links_across_components(labelled, nodes, sets, similarity, scratch)])
+
+
+def _settle(edges: DataFrame, members: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The edges as stars around each lowest node, and the members with their ``component``."""
+    stars = scratch.keep(connected_components(edges, scratch).select("node", "component"))
     labelled = salted_lookup(members, stars, "node", "left")
-    labelled = scratch.keep(labelled.withColumn("component", F.coalesce("component", "node")))
-    across = links_across_components(labelled, nodes, sets, similarity, scratch)
-    return stars.toDF("node", "neighbour").unionByName(across)
+    labelled = labelled.withColumn("component", F.coalesce("component", "node"))
+    return stars.toDF("node", "neighbour"), scratch.keep(labelled)
 
 
 def _circles(in_buckets: DataFrame) -> DataFrame:

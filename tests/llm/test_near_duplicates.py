@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from claimroles.llm import circle_tiles, near_duplicates
+from claimroles.llm import circle_tiles, near_duplicates, prefix_filter
 from claimroles.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from claimroles.llm.odd_sketches import Similarity
 from tests.helpers import bag, settings
@@ -64,7 +64,11 @@ def test_chains_stars_and_near_misses(documents, hard_rows):
     assert bag(groups) == all_pairs_groups(hard_rows, 2)
 
 
-def test_circles_of_many_tiles_with_shuffled_joins(spark, documents, hard_rows, monkeypatch):
+@pytest.mark.parametrize("strangers", [0, 10**6], ids=["all regrouped", "none regrouped"])
+def test_circles_of_many_tiles_with_shuffled_joins(
+    spark, documents, hard_rows, monkeypatch, strangers
+):
+    monkeypatch.setattr(prefix_filter, "MOST_STRANGERS", strangers)
     monkeypatch.setattr(circle_tiles, "BLOCK_MEMBERS", 8)
 
     with settings(spark, SHUFFLED_AND_SALTED):
@@ -89,6 +93,24 @@ def test_a_large_family_of_close_copies_needs_no_tiles(documents, monkeypatch):
     assert edges == [0]
 
 
+@pytest.mark.parametrize("width", [2, 5])
+def test_pages_from_one_template_are_not_compared_in_pairs(documents, monkeypatch, width):
+    rng, strangers = random.Random(6), []
+    template, search = prose(rng, 160), near_duplicates.links_across_components
+    rows = list(enumerate(f"{template} {prose(rng, rng.randint(14, 45))}" for _ in range(400)))
+
+    def counted(members, *others):
+        parts = members.groupBy("pivot", "component").count().groupBy("pivot")
+        strangers.extend(row[1] for row in parts.agg(F.sum("count") - F.max("count")).collect())
+        return search(members, *others)
+
+    monkeypatch.setattr(near_duplicates, "links_across_components", counted)
+    groups = bag(near_duplicate_groups(documents(rows), Similarity(shingle_words=width)))
+
+    assert groups == all_pairs_groups(rows, width)
+    assert 200 < sum(kept for *_, kept in groups) < 300 and sum(strangers) < 40
+
+
 def test_odd_rows(documents):
     long = prose(random.Random(3), 60_000)
     rows = [(1, None), (2, None), (3, ""), (4, " \t\n"), (5, "One"), (6, " oNE\x0b"), (7, "É")]
