@@ -17,8 +17,8 @@ from claimroles.llm.codec import is_supported, load_codec
 from claimroles.llm.columns import whole_text
 from claimroles.llm.tokenizer_files import TokenizerFile
 from claimroles.llm.workers import from_text
-from claimroles.operators.joins import narrowed_to, salted_lookup
-from claimroles.operators.sieves import Sieve
+from claimroles.operators.joins import join_wide_rows, narrowed_to, salted_lookup
+from claimroles.operators.sizing import row_count
 from claimroles.sources.files import Folder
 from claimroles.sources.scratch import Scratch, keep
 
@@ -53,10 +53,10 @@ def count_tokens(
     hits = keep(narrowed_to(stored.read(), digests, "digest").dropDuplicates(["digest"]))
     counts = hits.withColumn("was_cached", F.lit(True))
     with Scratch(spark) as scratch:
-        misses = scratch.keep(digests.select("digest").distinct().join(hits, "digest", "anti"))
-        if not misses.isEmpty():
+        misses = scratch.keep(digests.groupBy("digest").count().join(hits, "digest", "anti"))
+        if row_count(misses):
             n_tokens = from_text(spark, lambda some: _counter(tokenizer)(some), "bigint")
-            missed = _one_text_each(texts) if hits.isEmpty() else _missed_texts(texts, misses)
+            missed = _missed_texts(texts, misses, hits, scratch)
             added = stored.append(missed.select("digest", n_tokens.alias("n_tokens")))
             counts = counts.unionByName(added.withColumn("was_cached", F.lit(False)))
 
@@ -100,16 +100,19 @@ class CountCache:
         return self._spark.read.schema(_ENTRY).parquet(location)
 
 
-def _missed_texts(texts: DataFrame, misses: DataFrame) -> DataFrame:
-    """One text for each missed digest. Known texts are filtered out before the one shuffle."""
-    if sieve := Sieve.of(misses):
-        texts, _ = sieve.split(texts, "digest")
-    # Being an inner join, this stays above the aggregate and shares its partitioning.
-    return _one_text_each(texts).join(misses, "digest")
-
-
-def _one_text_each(texts: DataFrame) -> DataFrame:
-    return texts.groupBy("digest").agg(F.any_value("text").alias("text"))
+def _missed_texts(
+    texts: DataFrame, misses: DataFrame, hits: DataFrame, scratch: Scratch
+) -> DataFrame:
+    """One text for each missed digest. Only those that repeat have to be brought together."""
+    digest, is_single = F.col("digest"), F.col("count") == 1
+    repeated = scratch.keep(misses.where(~is_single).select("digest"))
+    if row_count(hits) + 2 * row_count(repeated) < row_count(misses):
+        others = scratch.keep(hits.select("digest").union(repeated))
+        singles = join_wide_rows(texts, digest, others, "left_anti")
+    else:
+        singles = join_wide_rows(texts, digest, scratch.keep(misses.where(is_single)), "left_semi")
+    copies = join_wide_rows(texts, digest, repeated, "left_semi").groupBy("digest")
+    return singles.select("digest", "text").union(copies.agg(F.any_value("text")))
 
 
 @lru_cache(maxsize=1)
