@@ -1,59 +1,39 @@
 """Nearest neighbours by inner product over one-bit codes, with exact reranking.
 
-The index and the queries are each dealt into blocks of bounded size, and every pair of blocks is
-a tile that one task works through, a few thousand codes at a time. The codes estimate all scores,
-and only vectors whose upper error bound reaches the k-th best exact score so far are scored
-exactly. That bar rises as the tile goes on. Neither side is broadcast, and a tile returns no more
-than k rows for each query.
+A search makes two passes. In the first, a query meets only its most promising clusters, and the
+exact scores of the best estimates there give it a *bar* that k vectors are known to reach. In the
+second, it meets the clusters whose extent could reach that bar, and of their vectors only those
+whose upper error bound does are scored exactly.
+
+In each pass the codes are dealt to cells of bounded size, without their vectors, and the queries
+stream past the cells that they need. What leaves a cell is lists of IDs, which meet the vectors in
+a stage of their own. So a row of the index is never copied, and nothing is broadcast.
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import chain
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimroles.errors import SettingError
-from claimroles.llm.one_bit_codes import Quantiser
-from claimroles.llm.workers import as_binaries, prepare_workers, raw_bytes
+from claimroles.llm.vector_cells import Router, rerank, shortlist
+from claimroles.llm.vector_index import VectorIndex, usable_vectors
+from claimroles.llm.workers import bounds_of
+from claimroles.operators.joins import lookup_join
 from claimroles.sources.scratch import keep
 
-BLOCK_BYTES = 64 * 1024 * 1024
-BITS_AT_ONCE = 1 << 21
+CELL_BYTES = 64 * 1024 * 1024
 
-_QUERIES_AT_ONCE = 64
+_FEWEST_CELL_ROWS = 1024
+_SCALAR_BYTES = 64
+_PROBED_SHARE = 1 / 16
 _FOUND = "query_id bigint, vec_id bigint, score double"
 
-
-@dataclass(frozen=True)
-class VectorIndex:
-    """``rows`` has ``vec_id``, ``embedding``, ``code``, ``radius`` and ``alignment``."""
-
-    rows: DataFrame
-    quantiser: Quantiser
-
-
-def build_index(vectors: DataFrame, least_bits: int = 256, seed: int = 0) -> VectorIndex:
-    """Encode every usable ``(vec_id, embedding)``; more bits mean fewer vectors to rerank.
-
-    A row with a null ID, or with a vector that is null, zero, or has a null or non-finite
-    component, takes no part. Shorter vectors count as padded with zeros. Of rows that share an ID
-    the lowest vector counts. Other columns are ignored. An empty index finds nothing.
-    """
-    prepare_workers(vectors.sparkSession)
-    usable = _usable(vectors)
-    by_dimension = usable.select(F.posexplode("embedding")).groupBy("pos")
-    # Single precision hides the order of summation, so that a rerun gives the same codes.
-    means = by_dimension.agg(F.avg("col").cast("float")).collect()
-    quantiser = Quantiser.around(np.array([mean for _, mean in sorted(means)]), least_bits, seed)
-
-    rows = _one_per_id(usable)
-    schema = f"{rows.schema.toDDL()}, code binary, radius double, alignment double"
-    return VectorIndex(keep(rows.mapInArrow(partial(_encode, quantiser), schema)), quantiser)
+Work = Callable[[pa.RecordBatch, Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
 def search(
@@ -65,141 +45,89 @@ def search(
 ) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and exact ``score`` of each query's ``k`` best matches.
 
-    ``queries`` are ``(vec_id, embedding)`` rows, usable as in ``build_index``. Ties go to the
-    lower ID, and a query with fewer than ``k`` candidates gets them all. A true neighbour is missed
-    only if its estimate is more than ``standard_errors`` too low.
+    The queries are the ``usable_vectors`` among these rows, of any length; the shorter of two
+    vectors counts as padded with zeros. Ties go to the lower ID, a query with fewer than ``k``
+    candidates gets them all, and an empty table gives no rows. A true neighbour is missed only if
+    its estimate is more than ``standard_errors`` too low.
     """
     if k < 1:
         raise SettingError("k must be at least 1")
-    queries = keep(_one_per_id(_usable(queries)))
-    quantiser = index.quantiser
-    # A vector in double precision, with its code or with the IDs and scores of its best matches.
-    row_bytes = 8 * len(quantiser.centroid) + max(quantiser.bits // 8, 16 * k)
-    cores = queries.sparkSession.sparkContext.defaultParallelism
-    block_rows = max(BLOCK_BYTES // row_bytes, 1)
-    query_blocks, index_blocks = tile_grid(queries.count(), index.rows.count(), block_rows, cores)
-    codes_at_once = max(BITS_AT_ONCE // quantiser.bits, 1)
-
-    def search_tile(asked: pa.Table, coded: pa.Table) -> pa.Table:
-        parts = coded.combine_chunks().to_batches(codes_at_once)
-        wanted = min(k, len(coded))
-        return _search_tile(asked, parts, quantiser, wanted, standard_errors, skip_own_id)
-
-    asked = _deal(queries, "query_block", query_blocks, "index_block", index_blocks)
-    coded = _deal(index.rows, "index_block", index_blocks, "query_block", query_blocks)
-    tile = ("query_block", "index_block")
-    found = asked.groupBy(*tile).cogroup(coded.groupBy(*tile)).applyInArrow(search_tile, _FOUND)
+    queries = keep(usable_vectors(queries).toDF("query_id", "embedding"))
+    needed = k + skip_own_id
+    best_for = partial(_best_vectors, index, needed, standard_errors)
+
+    first = keep(best_for(queries))
+    bars = first.where(F.col("rank") == needed).select("query_id", F.col("score").alias("bar"))
+    barred = lookup_join(queries, bars, "query_id", "left").fillna({"bar": -math.inf})
+
+    found = _with_copies(best_for(barred), index.copies, needed)
+    return _ranked(found.where(F.col("vec_id") != F.col("query_id")) if skip_own_id else found, k)
+
+
+def _best_vectors(index: VectorIndex, k: int, errors: float, queries: DataFrame) -> DataFrame:
+    """One pass: each query's ``k`` best of the distinct vectors that the codes shortlist."""
+    quantiser, n_rows = index.quantiser, max(int(index.sizes.sum()), 1)
+    code_bytes, vector_bytes = quantiser.bits // 8 + _SCALAR_BYTES, 8 * quantiser.width
+    rows_per_core = math.ceil(n_rows / queries.sparkSession.sparkContext.defaultParallelism)
+    cell_rows = min(max(rows_per_core, _FEWEST_CELL_ROWS), math.ceil(CELL_BYTES / code_bytes))
+    n_cells = math.ceil(n_rows / cell_rows)
+    blocks = math.ceil(cell_rows * vector_bytes / CELL_BYTES)
+    probed_rows = max(math.ceil(n_rows * _PROBED_SHARE), 4 * k)
+    router = Router(quantiser, index.sizes, index.radii, index.tails, cell_rows, probed_rows)
+
+    cell = _cell_of_row(index, cell_rows)
+    block = cell * blocks + F.pmod(F.hash("vec_id"), F.lit(blocks))
+    codes = index.rows.withColumns({"cell": cell, "block": block}).drop("embedding")
+    routed = queries.mapInArrow(router.route, f"{queries.schema.toDDL()}, cells array<bigint>")
+    requests = _stream_past(
+        codes,
+        routed.withColumn("cell", F.explode("cells")).drop("cells"),
+        n_cells,
+        partial(shortlist, router, errors, 2 * k),
+        f"{queries.schema[:2].toDDL()}, cell bigint, vec_ids array<bigint>",
+    )
+    vectors = index.rows.select(block.alias("cell"), "vec_id", F.col("embedding").alias("vector"))
+    score = partial(rerank, quantiser.width, k)
+    return _ranked(_stream_past(vectors, requests, n_cells * blocks, score, _FOUND), k)
+
+
+def _cell_of_row(index: VectorIndex, cell_rows: int) -> Column:
+    """Small clusters share a cell, and a large one is dealt over as many as it needs."""
+    start = F.lit(bounds_of(index.sizes).tolist())[F.col("cluster")]
+    size = F.lit(index.sizes.tolist())[F.col("cluster")]
+    return F.floor((start + F.pmod(F.xxhash64("vec_id"), size)) / cell_rows)
+
+
+def _stream_past(
+    held: DataFrame, passing: DataFrame, cells: int, work: Work, schema: str
+) -> DataFrame:
+    """Give ``work`` all ``held`` rows of one ``cell``, and its ``passing`` rows batch by batch."""
+    held_columns, passing_columns = held.columns, passing.columns
+
+    def work_on_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = []
+        for batch in batches:
+            n_held = batch["query_id"].null_count
+            parts.append(batch[:n_held].select(held_columns))
+            if n_held < len(batch) and any(map(len, parts)):
+                rest = (some.select(passing_columns) for some in chain([batch[n_held:]], batches))
+                yield from work(pa.concat_batches(parts), rest)
+
+    both = held.unionByName(passing, allowMissingColumns=True)
+    dealt = both.repartitionById(cells, F.col("cell").cast("int"))
+    return dealt.sortWithinPartitions("query_id").mapInArrow(work_on_cell, schema)
+
+
+def _with_copies(found: DataFrame, copies: DataFrame, k: int) -> DataFrame:
+    """Let each vector also stand for the other IDs that have it; only the lowest ``k`` count."""
+    place = F.row_number().over(Window.partitionBy("first_id").orderBy("vec_id"))
+    lowest = copies.withColumn("place", place).where(F.col("place") < k)
+    listed = lowest.groupBy("first_id").agg(F.collect_list("vec_id")).toDF("vec_id", "others")
+    holders = F.explode(F.array_append(F.coalesce("others", F.array()), F.col("vec_id")))
+    joined = lookup_join(found, listed, "vec_id", "left")
+    return joined.select("query_id", holders.alias("vec_id"), "score")
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
-
-
-def tile_grid(n_queries: int, n_indexed: int, block_rows: int, cores: int) -> tuple[int, int]:
-    """How many blocks the queries and the index get, so that each core has a tile.
-
-    Each side is copied once for every block of the other, and square tiles copy least.
-    """
-    square = min(math.sqrt(cores * n_indexed / max(n_queries, 1)), cores)
-    index_blocks = math.ceil(max(n_indexed / block_rows, square, 1))
-    return math.ceil(max(n_queries / block_rows, cores / index_blocks)), index_blocks
-
-
-def _usable(vectors: DataFrame) -> DataFrame:
-    finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
-    directed = F.exists("embedding", lambda value: value != 0)
-    rows = vectors.select(F.col("vec_id").cast("bigint"), "embedding")
-    return rows.where(F.isnotnull("vec_id") & finite & directed)
-
-
-def _one_per_id(vectors: DataFrame) -> DataFrame:
-    return vectors.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
-
-
-def _deal(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
-    block = F.pmod(F.xxhash64("vec_id"), F.lit(own_blocks)).cast("int")
-    partners = F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1)))
-    return rows.select("*", block.alias(own), partners.alias(other))
-
-
-def _encode(quantiser: Quantiser, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        codes, radii, alignments = quantiser.encode(_matrix(batch["embedding"], quantiser))
-        packed = as_binaries(codes.ravel(), np.arange(len(codes) + 1) * codes.shape[1])
-        yield pa.record_batch(
-            [*batch.columns, packed, pa.array(radii), pa.array(alignments)],
-            [*batch.schema.names, "code", "radius", "alignment"],
-        )
-
-
-def _matrix(embeddings: pa.Array, quantiser: Quantiser) -> np.ndarray:
-    """Doubles in the index's dimensions; components beyond them could only meet zeros."""
-    lengths, width = embeddings.value_lengths().to_numpy(), len(quantiser.centroid)
-    matrix = np.zeros((len(lengths), lengths.max(initial=width)))
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = embeddings.flatten().to_numpy()
-    return matrix[:, :width]
-
-
-def _search_tile(
-    asked: pa.Table,
-    coded: list[pa.RecordBatch],
-    quantiser: Quantiser,
-    k: int,
-    errors: float,
-    skip_own: bool,
-) -> pa.Table:
-    if not len(asked) or not k:
-        return _found(np.empty(0, np.int64), np.empty((0, k), np.int64), np.empty((0, k)))
-    queries = _matrix(asked["embedding"].combine_chunks(), quantiser)
-    query_ids = asked["vec_id"].to_numpy()
-    best_ids, best_scores = np.zeros((len(asked), k), np.int64), np.full((len(asked), k), -np.inf)
-
-    for part in coded:
-        vectors, ids = _matrix(part["embedding"], quantiser), part["vec_id"].to_numpy()
-        for query, ceilings in enumerate(_ceilings(queries, part, quantiser, errors)):
-            if skip_own:
-                ceilings[ids == query_ids[query]] = -np.inf
-            rows, scores = rerank(queries[query], vectors, ceilings, k, best_scores[query, -1])
-            rivals = np.concatenate([best_ids[query], ids[rows]])
-            scores = np.concatenate([best_scores[query], scores])
-            order = np.lexsort((rivals, -scores))[:k]
-            best_ids[query], best_scores[query] = rivals[order], scores[order]
-    return _found(query_ids, best_ids, best_scores)
-
-
-def _ceilings(
-    queries: np.ndarray, coded: pa.RecordBatch, quantiser: Quantiser, errors: float
-) -> Iterator[np.ndarray]:
-    """For each query in turn, the upper bounds of its scores, from codes and scalars alone."""
-    directions = quantiser.directions(raw_bytes(coded["code"])[0].reshape(len(coded), -1))
-    scalars = (coded["radius"].to_numpy(), coded["alignment"].to_numpy())
-    bounds = quantiser.error_bounds(*scalars, errors)
-    for start in range(0, len(queries), _QUERIES_AT_ONCE):
-        some = queries[start : start + _QUERIES_AT_ONCE]
-        estimates = quantiser.estimates(some, directions, *scalars)
-        for length, estimate in zip(np.linalg.norm(some, axis=1), estimates):
-            yield estimate + length * bounds
-
-
-def _found(query_ids: np.ndarray, best_ids: np.ndarray, best_scores: np.ndarray) -> pa.Table:
-    filled = best_scores > -np.inf
-    columns = [query_ids.repeat(filled.sum(axis=1)), best_ids[filled], best_scores[filled]]
-    return pa.table(columns, ["query_id", "vec_id", "score"])
-
-
-def rerank(
-    query: np.ndarray, vectors: np.ndarray, ceilings: np.ndarray, k: int, bar: float = -np.inf
-) -> tuple[np.ndarray, np.ndarray]:
-    """The rows whose upper bound lets them be among the best ``k``, and their exact scores.
-
-    ``bar`` is a score that ``k`` other vectors are already known to reach.
-    """
-
-    def scores_of(rows: np.ndarray) -> np.ndarray:
-        # Unlike a matrix product, this sums every row in the same order, so equal vectors tie.
-        return (vectors[rows] * query).sum(axis=1)
-
-    rows = np.flatnonzero((ceilings >= bar) & (ceilings > -np.inf))
-    if len(rows) > 2 * k:
-        likeliest = rows[np.argpartition(ceilings[rows], -2 * k)[-2 * k :]]
-        reached = np.sort(scores_of(likeliest))[-k]
-        rows = rows[ceilings[rows] >= min(reached, ceilings[likeliest].min())]
-    return rows, scores_of(rows)

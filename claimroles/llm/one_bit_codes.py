@@ -1,66 +1,126 @@
 """Randomly rotated one-bit codes with an error bound (RaBitQ; Gao and Long, SIGMOD 2024).
 
-A vector is the centroid plus ``radius`` times a unit direction. The code is the signs of that
-direction after a random rotation into ``bits`` dimensions, and ``alignment`` is the cosine between
-the two. The inner product of a query with the code, divided by the alignment, estimates the one
-with the direction without bias, and its standard error is known for each vector.
+A vector is its cluster's centroid plus a residual. The code is the signs of that residual after
+a random rotation into ``bits`` dimensions. The inner product of a query with the code, times the
+vector's ``scale``, estimates the one with the residual without bias, and its standard error is
+known for each vector. That product is read off the packed bytes with one small table for each byte.
+
+The estimate for the centroid itself is wrong by a known amount, the ``correction``. So only the
+part of a query across the centroid is subject to error, and near copies can still be told apart.
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
 _ROUNDING = 1e-5
+_KMEANS_ROUNDS = 8
+_ROWS_AT_ONCE = 2048
+
+
+class Codes(NamedTuple):
+    """For each of some vectors, its packed code and its scalars."""
+
+    code: np.ndarray
+    scale: np.ndarray
+    correction: np.ndarray
+    error: np.ndarray
+    """The standard error of an estimate, for a query of length one across the centroid."""
+    radius: np.ndarray
+
+
+class Tables(NamedTuple):
+    """Some queries, and by place, value and query what a byte of a code adds, in ``units``."""
+
+    queries: np.ndarray
+    by_byte: np.ndarray
+    units: np.ndarray
+
+    def of(self, some: np.ndarray) -> "Tables":
+        """Those of the queries with these numbers, in ascending order."""
+        if len(some) == len(self.units):
+            return self
+        return Tables(self.queries[some], self.by_byte.take(some, axis=2), self.units[some])
 
 
 @dataclass(frozen=True)
 class Quantiser:
-    """A centroid, and a rotation with one orthonormal row for each dimension of the vectors."""
+    """Centroids, and a rotation with one orthonormal row for each dimension of the vectors."""
 
-    centroid: np.ndarray
+    centroids: np.ndarray
     rotation: np.ndarray
 
     @classmethod
-    def around(cls, centroid: np.ndarray, least_bits: int, seed: int) -> "Quantiser":
-        """Codes get a bit per dimension, or ``least_bits`` if that is more, in whole words."""
-        bits = -(-max(len(centroid), least_bits) // 64) * 64
-        gaussian = np.random.default_rng(seed).standard_normal((bits, len(centroid)))
-        return cls(centroid, np.linalg.qr(gaussian)[0].T.astype(np.float32))
+    def fit(cls, sample: np.ndarray, clusters: int, least_bits: int, seed: int) -> "Quantiser":
+        """Cluster a shuffled sample by k-means. Codes get a bit per dimension or ``least_bits``."""
+        width = sample.shape[1]
+        centroids = sample[:clusters].copy() if len(sample) else np.zeros((1, width))
+        for _ in range(_KMEANS_ROUNDS):
+            nearest = _nearest(sample, centroids)
+            for cluster in np.unique(nearest):
+                centroids[cluster] = sample[nearest == cluster].mean(axis=0)
+        bits = -(-max(width, least_bits) // 64) * 64
+        gaussian = np.random.default_rng(seed).standard_normal((bits, width))
+        return cls(centroids, np.linalg.qr(gaussian)[0].T.astype(np.float32))
+
+    @property
+    def width(self) -> int:
+        """The number of dimensions that are coded."""
+        return self.rotation.shape[0]
 
     @property
     def bits(self) -> int:
         """The length of a code."""
         return self.rotation.shape[1]
 
-    def encode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The packed codes, and the two correction scalars: radius and alignment."""
-        rotated, radii = self._rotate(vectors - self.centroid)
-        alignments = np.abs(rotated).sum(axis=1, dtype=np.float64) / np.sqrt(self.bits)
-        return np.packbits(rotated > 0, axis=1), radii, np.where(radii > 0, alignments, 1)
-
-    def directions(self, codes: np.ndarray) -> np.ndarray:
-        """The unit vectors that packed codes stand for."""
-        signs = np.array([-1, 1], np.float32) / np.float32(np.sqrt(self.bits))
-        by_byte = signs[np.unpackbits(np.arange(0x100, dtype=np.uint8)[:, None], axis=1)]
-        return by_byte[codes].reshape(len(codes), self.bits)
-
-    def estimates(
-        self, queries: np.ndarray, directions: np.ndarray, radii: np.ndarray, alignments: np.ndarray
-    ) -> np.ndarray:
-        """Estimated inner products, with a row for each query and a column for each code."""
+    def encode(self, vectors: np.ndarray) -> tuple[np.ndarray, Codes]:
+        """Each vector's cluster, and its code there."""
+        clusters = _nearest(vectors, self.centroids)
+        centroids = self.centroids[clusters]
+        rotated, radii = self._rotate(vectors - centroids)
+        overlaps = np.where(radii > 0, np.abs(rotated).sum(axis=1, dtype=np.float64), 1)
+        decoded = np.where(rotated > 0, 1.0, -1.0) @ self.rotation.T * (radii / overlaps)[:, None]
+        corrections = ((vectors - centroids - decoded) * centroids).sum(axis=1)
+        errors = radii * np.sqrt(np.maximum(self.bits / overlaps**2 - 1, 0) / (self.bits - 1))
+        packed = np.packbits(rotated > 0, axis=1, bitorder="little")
+        return clusters, Codes(packed, radii / overlaps, corrections, errors, radii)
+
+    def tables(self, queries: np.ndarray) -> Tables:
+        """Rotate queries, and round them so that a sum over a whole code fits 16 bits."""
         rotated, lengths = self._rotate(queries)
-        estimates = (rotated @ directions.T) * (radii / alignments)
-        estimates *= lengths[:, None]
-        estimates += (queries @ self.centroid)[:, None]
-        return estimates
+        steps = np.maximum(np.abs(rotated).sum(axis=1), 1) / (0x7FFF - self.bits // 2)
+        rounded = np.rint(rotated / steps[:, None]).astype(np.int16)
+        by_bit = np.ascontiguousarray(rounded.T).reshape(self.bits // 8, 8, 1, len(queries))
+        by_byte = np.zeros_like(by_bit[:, 0])
+        for bit in range(8):
+            by_byte = np.concatenate([by_byte - by_bit[:, bit], by_byte + by_bit[:, bit]], axis=1)
+        return Tables(queries, by_byte, steps * lengths)
 
-    def error_bounds(self, radii: np.ndarray, alignments: np.ndarray, errors: float) -> np.ndarray:
-        """So many standard ``errors`` of each code's estimate for a query of length one."""
-        tangents = np.sqrt(np.maximum(1 / alignments**2 - 1, 0))
-        rounding = _ROUNDING * (radii + np.linalg.norm(self.centroid))
-        return radii * tangents * errors / np.sqrt(self.bits - 1) + rounding
+    def ceilings(self, tables: Tables, cluster: int, codes: Codes, errors: float) -> np.ndarray:
+        """Estimated inner products plus so many standard ``errors``, by code and query."""
+        sums = np.zeros((len(codes.code), len(tables.units)), np.int16)
+        for table, byte in zip(tables.by_byte, codes.code.T):
+            sums += table.take(byte, axis=0)
+
+        queries, centroid = tables.queries, self.centroids[cluster]
+        along = queries @ centroid / (centroid @ centroid or 1)
+        across = np.linalg.norm(queries - along[:, None] * centroid, axis=1)
+        rounding = _ROUNDING * np.linalg.norm(queries, axis=1)
+        base = queries @ centroid + rounding * np.linalg.norm(centroid)
+        of_codes = np.stack([np.ones(len(sums)), codes.correction, codes.error, codes.radius], 1)
+        ceilings = sums * tables.units
+        ceilings *= codes.scale[:, None]
+        ceilings += of_codes @ np.stack([base, along, errors * across, rounding])
+        return ceilings
 
     def _rotate(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         lengths = np.linalg.norm(vectors, axis=1)
         units = vectors / np.where(lengths > 0, lengths, 1)[:, None]
         return units.astype(np.float32) @ self.rotation, lengths
+
+
+def _nearest(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    halves = (centroids**2).sum(axis=1) / 2
+    parts = np.array_split(vectors, len(vectors) // _ROWS_AT_ONCE + 1)
+    return np.concatenate([(part @ centroids.T - halves).argmax(axis=1) for part in parts])

@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 
 from claimroles.llm import neighbours
-from claimroles.llm.neighbours import build_index, rerank, search, tile_grid
+from claimroles.llm.neighbours import search
 from claimroles.llm.one_bit_codes import Quantiser
+from claimroles.llm.vector_index import build_index
 from tests.helpers import bag
 from tests.llm.helpers import with_clashing_columns
 
@@ -23,13 +24,12 @@ def exact_neighbours(vectors, query_ids, k):
     return found
 
 
-def test_recall_over_several_tiles_with_uneven_lengths_and_copies(spark, monkeypatch):
+def test_recall_over_several_cells_with_uneven_lengths_and_copies(spark, monkeypatch):
     rng = np.random.default_rng(0)
     vectors = (rng.normal(0.3, 1, (3000, 48)) * rng.uniform(0.5, 2, (3000, 1))).astype(np.float32)
     vectors[::3] = vectors[0]
     rows = spark.createDataFrame(enumerate(vectors.tolist()), SCHEMA)
-    monkeypatch.setattr(neighbours, "BLOCK_BYTES", 60_000)
-    monkeypatch.setattr(neighbours, "BITS_AT_ONCE", 256 * 40)
+    monkeypatch.setattr(neighbours, "CELL_BYTES", 40_000)
 
     found = set(bag(search(build_index(rows), rows.where("vec_id % 20 = 0"), k=10)))
 
@@ -41,39 +41,53 @@ def test_recall_over_several_tiles_with_uneven_lengths_and_copies(spark, monkeyp
 def test_error_bounds_hold_and_spare_most_exact_scores():
     rng = np.random.default_rng(1)
     vectors, queries = rng.normal(0.5, 1, (20_000, 64)), rng.normal(0, 3, (20, 64))
-    quantiser = Quantiser.around(vectors.mean(axis=0), least_bits=256, seed=0)
-    codes, *scalars = quantiser.encode(vectors)
+    quantiser = Quantiser.fit(vectors, clusters=1, least_bits=256, seed=0)
+    _, codes = quantiser.encode(vectors)
 
-    estimates = quantiser.estimates(queries, quantiser.directions(codes), *scalars)
+    tables, scores = quantiser.tables(queries), vectors @ queries.T
+    estimates, ceilings = (quantiser.ceilings(tables, 0, codes, errors) for errors in (0, 3))
 
-    errors = np.linalg.norm(queries, axis=1)[:, None] * quantiser.error_bounds(*scalars, 1)
-    deviations = (estimates - queries @ vectors.T) / errors
-    assert codes.shape == (20_000, 32)
+    deviations = 3 * (estimates - scores) / (ceilings - estimates)
+    assert codes.code.shape == (20_000, 32)
     assert abs(deviations.mean()) < 0.02 and 0.8 < deviations.std() < 1.1
-    reranked, _ = rerank(queries[0], vectors, estimates[0] + 3 * errors[0], k=20)
-    assert set(np.argsort(-vectors @ queries[0])[:20]) <= set(reranked)
-    assert len(reranked) < 0.1 * len(vectors)
+    bars = np.sort(scores, axis=0)[-20]
+    assert (ceilings >= bars)[scores >= bars].all() and (ceilings >= bars).mean() < 0.1
 
 
-def test_a_known_bar_spares_the_vectors_that_cannot_reach_it():
-    vectors = np.arange(10.0)[:, None]
+def test_queries_meet_few_cells_and_few_near_copies_and_codes_travel_alone(spark, monkeypatch):
+    rng, stages, stream_past = np.random.default_rng(2), [], neighbours._stream_past
+    centres = rng.normal(0, 1, (6, 32))[np.maximum(rng.integers(-2, 6, 6000), 0)]
+    vectors = centres + rng.normal(0, 0.02, centres.shape)
+    vectors = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
+    rows = spark.createDataFrame(enumerate(vectors.tolist()), SCHEMA)
+
+    def noted(held, passing, cells, *others):
+        stages.append((held, passing, cells))
+        return stream_past(held, passing, cells, *others)
+
+    monkeypatch.setattr(neighbours, "CELL_BYTES", 64_000)
+    monkeypatch.setattr(neighbours, "_stream_past", noted)
+    found = set(bag(search(build_index(rows), rows.where("vec_id % 60 = 0"), k=10)))
+
+    assert len(found & exact_neighbours(vectors, range(0, 6000, 60), 10)) >= 990
+    (codes, routed, cells), (_, requests, _) = stages[-2:]
+    assert not any(kind.startswith("array") for _, kind in codes.dtypes)
+    assert routed.count() < 100 * cells / 2
+    assert requests.selectExpr("sum(size(vec_ids))").first()[0] < 100 * 200
 
-    rows, scores = rerank(np.ones(1), vectors, vectors[:, 0] + 1, k=5, bar=9.0)
 
-    assert (rows.tolist(), scores.tolist()) == ([8, 9], [8.0, 9.0])
+def test_very_long_vectors_are_scored_whole_and_cost_the_others_nothing(spark):
+    padded = np.zeros((40, 50_000), np.float32)
+    padded[:, :8] = np.random.default_rng(3).integers(-3, 4, (40, 8))
+    padded[[0, 7], -1], padded[9, 20] = 100, 5
+    rows = [(n, np.trim_zeros(vector, "b").tolist()) for n, vector in enumerate(padded)]
+    rows = spark.createDataFrame(rows, SCHEMA)
 
+    index = build_index(rows)
 
-@pytest.mark.parametrize(
-    ("n_queries", "n_indexed", "cores", "grid"),
-    [
-        (50, 1000, 8, (1, 8)),
-        (1000, 1000, 100, (10, 10)),
-        (5000, 100_000, 8, (5, 100)),
-        (0, 0, 8, (8, 1)),
-    ],
-)
-def test_the_grid_fills_the_cores_with_few_copies(n_queries, n_indexed, cores, grid):
-    assert tile_grid(n_queries, n_indexed, block_rows=1000, cores=cores) == grid
+    assert (index.quantiser.width, index.quantiser.bits) == (8, 512)
+    found = search(index, rows, k=5, standard_errors=6)
+    assert set(bag(found)) == exact_neighbours(padded, range(40), 5)
 
 
 def test_odd_rows(spark):
