@@ -8,59 +8,83 @@ Raj, 2006): who links to a bad site is suspect, while being linked by one does n
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimroles.operators.joins import lookup_join, spread_join
-from claimroles.operators.sizing import input_bytes
-from claimroles.operators.skew import find_hot_keys
+from claimroles.errors import SettingError
+from claimroles.operators.groups import stack
+from claimroles.operators.joins import fits_broadcast, spread_join
+from claimroles.operators.sizing import row_count
+from claimroles.operators.skew import HotKeys, find_hot_keys
 from claimroles.sources.scratch import Scratch, keep
 
 _WALKER = ["host", "trusted"]
-_GRAPH_BYTES_PER_FILE = 16 * 1024 * 1024
+_STEPS_PER_WRITE = 6
 
 
 def host_reputation(
-    links: DataFrame, seeds: DataFrame, damping: float = 0.85, iterations: int = 20
+    links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-4
 ) -> DataFrame:
     """``host``, ``trust``, ``distrust`` and ``seed`` of every host that either walk reaches.
 
     ``links`` has a ``(source, target)`` row of hosts for each link, so repeats add weight. Links
-    within a host, or with a null or empty end, count for nothing. ``seeds`` has ``host`` and
-    boolean ``trusted``, which comes back as ``seed``; a host listed both ways is blocked.
+    within a host, or with a null or empty end, count for nothing. ``seeds`` has ``host``, a
+    positive ``weight``, and boolean ``trusted``, which comes back as ``seed``. A seed with a null
+    is left out, a host listed both ways is blocked, and without seeds the result is empty.
 
-    Every seed feeds in one unit, so scores do not shrink as the graph grows. What reaches a host
-    with no onward link stays there. Both walks advance in the same join and aggregate. They follow
-    paths of up to ``iterations`` links, which leaves less than ``damping ** iterations`` of each
-    unit unassigned.
+    Each walk starts with one unit for every host of the graph, shared among its seeds by weight. So
+    a score of 1 is an average host's, however large the graph. The walks go on until less than
+    ``tolerance`` of that amount is still moving, which bounds the sum of all errors.
     """
-    seeds = seeds.where(F.isnotnull("host") & F.isnotnull("trusted"))
+    if not 0 <= damping < 1 or tolerance <= 0:
+        raise SettingError("damping must be from 0 up to 1, and the tolerance positive")
+    seeds = seeds.dropna(subset=_WALKER).where(F.col("weight") > 0).groupBy("host")
     with Scratch(links.sparkSession) as scratch:
-        seeds = scratch.keep(seeds.groupBy("host").agg(F.min("trusted").alias("trusted")))
-        steps = scratch.keep(_steps(links, scratch))
+        seeds, edges = scratch.keep_all(
+            seeds.agg(F.min("trusted").alias("trusted"), F.max("weight").alias("weight")),
+            _edges(links),
+        )
+        hosts = scratch.keep(stack(rows.select("host") for rows in (seeds, edges)).distinct())
+        steps, units = scratch.keep(_steps(edges, hosts)), row_count(hosts)
         hubs = find_hot_keys(steps, "host")
-        # The host graph is far smaller than the pages that the session's partitions are sized for.
-        files = 1 + (input_bytes(steps) + input_bytes(seeds)) // _GRAPH_BYTES_PER_FILE
-
-        scores = restart = seeds.withColumn("score", F.lit(1 - damping))
-        for _ in range(0 if steps.isEmpty() else iterations):
-            passed_on = lookup_join(steps, scores, _WALKER, hot=hubs).select(
-                F.col("next").alias("host"),
-                "trusted",
-                (damping * F.col("share") * F.col("score")).alias("score"),
-            )
-            arrived = passed_on.unionByName(restart).groupBy(*_WALKER)
-            scores = scratch.keep(arrived.agg(F.sum("score").alias("score")).coalesce(files))
+
+        totals = F.broadcast(seeds.groupBy("trusted").agg(F.sum("weight").alias("total")))
+        moving = (units * F.col("weight") / F.col("total")).alias("moving")
+        walks = seeds.join(totals, "trusted").select(*_WALKER, F.lit(0.0).alias("score"), moving)
+        while True:
+            walks, left = scratch.keep_measured(walks, moving=F.sum("moving"))
+            if (left["moving"] or 0) <= tolerance * units:
+                break
+            for _ in range(_STEPS_PER_WRITE):
+                walks = _advance(walks, steps, hubs, damping)
 
         # Rounding hides the order of summation, so that a rerun draws the same line.
-        totals = [
-            F.round(F.sum(F.when(F.col("trusted") == kind, F.col("score")).otherwise(0.0)), 12)
+        scores = [
+            F.round(F.sum(F.when(F.col("trusted") == kind, F.col("score")).otherwise(0.0)), 9)
             for kind in (True, False)
         ]
-        known = scores.unionByName(seeds.toDF("host", "seed"), allowMissingColumns=True)
-        by_host = known.groupBy("host").agg(*totals, F.min("seed"))
+        known = stack([walks, seeds.select("host", F.col("trusted").alias("seed"))])
+        by_host = known.groupBy("host").agg(*scores, F.min("seed"))
         return keep(by_host.toDF("host", "trust", "distrust", "seed"))
 
 
-def _steps(links: DataFrame, scratch: Scratch) -> DataFrame:
-    """For both walks, the ``share`` of a ``host``'s score that goes to each ``next`` host."""
+def _advance(walks: DataFrame, steps: DataFrame, hubs: HotKeys | None, damping: float) -> DataFrame:
+    """One step of both walks: each host keeps a part of what is ``moving``, and passes on the rest.
+
+    A graph that is small enough to broadcast is walked by one task, without any shuffle.
+    """
+    if fits_broadcast(steps):
+        taken = walks.coalesce(1).join(F.broadcast(steps), _WALKER)
+    else:
+        taken = spread_join(steps, walks, _WALKER, hot=hubs)
+    arriving = taken.selectExpr(
+        "next AS host",
+        "trusted",
+        f"if(next = host, score + (1 - {damping}D) * moving, 0) AS score",
+        f"{damping}D * share * moving AS moving",
+    )
+    return arriving.groupBy(*_WALKER).sum("score", "moving").toDF(*arriving.columns)
+
+
+def _edges(links: DataFrame) -> DataFrame:
+    """For both walks, the ``weight`` of the way from a ``host`` to a ``next`` one."""
     source, target = F.col("source"), F.col("target")
     between_hosts = links.where((source != target) & (source != "") & (target != ""))
     directions = [
@@ -68,7 +92,12 @@ def _steps(links: DataFrame, scratch: Scratch) -> DataFrame:
         for trusted, start, end in ((True, source, target), (False, target, source))
     ]
     weighted = between_hosts.groupBy("source", "target").agg(F.count("*").alias("weight"))
-    edges = scratch.keep(weighted.select(F.inline(F.array(*directions)), "weight"))
+    return weighted.select(F.inline(F.array(*directions)), "weight")
+
+
+def _steps(edges: DataFrame, hosts: DataFrame) -> DataFrame:
+    """The ``share`` that goes along each edge, and for each host a loop that carries its score."""
     totals = edges.groupBy(*_WALKER).agg(F.sum("weight").alias("total"))
     shared_out = spread_join(edges, totals, _WALKER, hot=find_hot_keys(edges, "host"))
-    return shared_out.select(*_WALKER, "next", (F.col("weight") / F.col("total")).alias("share"))
+    loops = hosts.selectExpr("host", "explode(array(true, false))", "host AS next", "0D")
+    return shared_out.selectExpr(*_WALKER, "next", "weight / total AS share").union(loops)

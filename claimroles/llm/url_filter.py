@@ -11,24 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimroles.operators.joins import salted_lookup
+from claimroles.sources.scratch import keep
 
 ALLOW, BLOCK = "allow", "block"
 
-# Words in a host name that mark gambling, adult, pharmacy and spam sites.
-BLOCKED_HOST_WORDS = (
-    "adult",
-    "bets",
-    "betting",
-    "casino",
-    "escort",
-    "pills",
-    "poker",
-    "porn",
-    "spam",
-    "viagra",
-    "xxx",
-)
-
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*=\s*["']?(?:https?:)?//([^/?#"'\s<>]+)"""
 
@@ -60,25 +46,33 @@ def path_of(url: Column | str) -> Column:
 
 
 def host_links(pages: DataFrame) -> DataFrame:
-    """A ``(source, target)`` row for the host of each ``url`` and each one its ``html`` names."""
+    """A ``(source, target)`` row for the host of each ``url`` and each one its ``html`` names.
+
+    A page of any length is read whole, and names each host once. Null HTML has no links, a null URL
+    has the empty host, and repeated pages repeat their links. Other columns are ignored.
+    """
     targets = F.transform(F.regexp_extract_all("html", F.lit(_LINKED_HOST), 1), _lower)
     sources = pages.select(host_of("url").alias("source"), "html")
     return sources.select("source", F.explode(F.array_distinct(targets)).alias("target"))
 
 
-def seed_hosts(
-    pages: DataFrame, rules: Sequence[UrlRule], blocked_words: Sequence[str] = BLOCKED_HOST_WORDS
-) -> DataFrame:
-    """``(host, trusted)`` seeds for those who have no curated lists.
+def seed_hosts(hosts: DataFrame, domains: DataFrame) -> DataFrame:
+    """``(host, trusted, weight)`` for each ``host`` at or below a curated ``domain``.
 
-    A host is blocked if a word of its name is one of ``blocked_words``. Otherwise it follows the
-    rule for its front page, and without such a rule it is no seed.
+    The longest domain counts, and one that is listed both as ``trusted`` and not is blocked. Its
+    hosts share a weight of one, so minting more of them buys no trust. Rows with nulls are left
+    out, repeats change nothing, other columns are ignored, and an empty table gives no seeds.
     """
-    hosts = pages.select(host_of("url").alias("host")).distinct()
-    words = F.lit(list(blocked_words)).cast("array<string>")
-    by_rule = _longest_rule(rules, F.col("host"), F.lit("/"))["verdict"] == ALLOW
-    trusted = F.when(F.arrays_overlap(F.split("host", "[^a-z]+"), words), False).otherwise(by_rule)
-    return hosts.withColumn("trusted", trusted).where(F.isnotnull("trusted"))
+    listed = domains.dropna(subset=["domain", "trusted"]).groupBy(_lower("domain").alias("domain"))
+    listed = keep(listed.agg(F.min("trusted").alias("trusted")))
+    most_labels = listed.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
+    endings = [F.substring_index("host", ".", -labels) for labels in range(1, most_labels + 1)]
+    below = hosts.select("host").distinct().withColumn("domain", F.explode(F.array(*endings)))
+    longest = F.max_by(F.struct("domain", "trusted"), F.length("domain")).alias("listing")
+    seeds = salted_lookup(below, listed, "domain").groupBy("host").agg(longest)
+    seeds = keep(seeds.select("host", "listing.*"))
+    weights = seeds.groupBy("domain").agg((1 / F.count("*")).alias("weight"))
+    return salted_lookup(seeds, weights, "domain").drop("domain")
 
 
 def judge_urls(
@@ -88,11 +82,12 @@ def judge_urls(
     least_distrust: float = 0.01,
     distrust_per_trust: float = 1.0,
 ) -> DataFrame:
-    """``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``trust`` and ``distrust`` per row.
+    """Per row: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, and the grounds for it.
 
     The longest fitting rule decides, the earlier one on a tie. Without one, the
     ``host_reputation`` does. A seed keeps its status. Any other host is blocked if its distrust
     reaches ``least_distrust`` and exceeds ``distrust_per_trust`` times its trust.
+    ``decided_by`` says which it was: ``rule``, ``seed`` or ``links``.
 
     A null ``url``, or one without ``://``, has an empty host and path and is allowed. Repeated
     rows and null IDs pass through, other columns are ignored, and an empty table gives no rows.
@@ -104,6 +99,7 @@ def judge_urls(
     suspect = (distrust >= least_distrust) & (distrust > distrust_per_trust * trust)
     by_links = F.when(F.coalesce(~F.col("seed"), suspect), BLOCK).otherwise(ALLOW)
     rule = _longest_rule(rules, F.col("host"), F.col("path"))
+    decided_by = F.when(F.isnotnull("fitting"), "rule").when(F.isnotnull("seed"), "seed")
     return rated.withColumn("fitting", rule).select(
         "page_id",
         "host",
@@ -112,6 +108,7 @@ def judge_urls(
         F.coalesce("fitting.verdict", by_links).alias("verdict"),
         "trust",
         "distrust",
+        decided_by.otherwise("links").alias("decided_by"),
     )
 
 
@@ -123,5 +120,5 @@ def _longest_rule(rules: Sequence[UrlRule], host: Column, path: Column) -> Colum
     return chosen
 
 
-def _lower(text: Column) -> Column:
+def _lower(text: Column | str) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

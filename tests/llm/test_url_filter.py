@@ -7,16 +7,26 @@ import pytest
 
 from claimroles.llm.corpus import URL_RULES
 from claimroles.llm.link_graph import host_reputation
-from claimroles.llm.url_filter import host_links, judge_urls, seed_hosts
+from claimroles.llm.queries import url_verdicts
+from claimroles.llm.url_filter import host_links, host_of, judge_urls, seed_hosts
 from tests.helpers import bag, settings
 from tests.llm.helpers import SHUFFLED_AND_SALTED, with_clashing_columns
 
 PAGES = "page_id bigint, url string, html string"
+DOMAINS = "domain string, trusted boolean"
 
 
 def verdicts(pages):
-    reputation = host_reputation(host_links(pages), seed_hosts(pages, URL_RULES), iterations=4)
-    return judge_urls(pages, URL_RULES, reputation)
+    domains = pages.sparkSession.createDataFrame([("casino.test", False)], DOMAINS)
+    seeds = seed_hosts(pages.select(host_of("url").alias("host")), domains)
+    return judge_urls(pages, URL_RULES, host_reputation(host_links(pages), seeds))
+
+
+def solved_scores(weights, restarts):
+    """The limit of a walk over a dense matrix of link counts, from its linear system."""
+    steps = weights / np.maximum(weights.sum(axis=1, keepdims=True), 1)
+    start = len(weights) * np.array(restarts) / sum(restarts)
+    return np.linalg.solve(np.eye(len(weights)) - 0.85 * steps.T, 0.15 * start)
 
 
 def test_hosts_paths_and_the_longest_rule(spark):
@@ -38,7 +48,7 @@ def test_hosts_paths_and_the_longest_rule(spark):
     rows = [(number, url, None) for number, url in enumerate(expected)] + [(None, "", "")] * 2
     pages = with_clashing_columns(spark.createDataFrame(rows, PAGES), "host", "rule", "source")
 
-    judged = bag(verdicts(pages).drop("trust", "distrust"))
+    judged = bag(verdicts(pages).drop("trust", "distrust", "decided_by"))
 
     wanted = {(number, *row): 1 for number, row in enumerate(expected.values())}
     assert judged == wanted | {(None, "", "", None, "allow"): 2}
@@ -47,57 +57,79 @@ def test_hosts_paths_and_the_longest_rule(spark):
 def test_links_are_read_from_anchors_only(spark):
     html = """<A class="x" HREF='HTTPS://One.test/a'> <a href=//two.test> <a href="/own">
         <a href="http://one.test#b"> <img src="http://image.test"> <a data-href="http://no.test">"""
-    pages = spark.createDataFrame([(1, "http://from.test/", html)], PAGES)
+    pages = spark.createDataFrame([(1, "http://from.test/", "<a b> text " * 300_000 + html)], PAGES)
 
     assert bag(host_links(pages)) == {("from.test", "one.test"): 1, ("from.test", "two.test"): 1}
 
 
-def test_a_link_farm_is_blocked_but_not_its_victim(spark):
+def test_the_hosts_of_a_domain_share_its_weight(spark):
+    names = ["news.test", "a.news.test", "b.a.news.test", "ads.news.test", "fakenews.test"]
+    names += [None, "", "x." * 50_000 + "news.test", "news.test", "both.test"]
+    domains = [("News.test", True), ("ads.news.test", False), (None, True), ("test", None)]
+    domains += [("both.test", True), ("both.test", False)]
+    hosts = with_clashing_columns(spark.createDataFrame(zip(names), "host string"), "domain")
+
+    seeds = seed_hosts(hosts, spark.createDataFrame(domains, DOMAINS))
+
+    trusted = {(name, True, 0.25): 1 for name in (*names[:3], names[7])}
+    assert bag(seeds) == trusted | {("ads.news.test", False, 1): 1, ("both.test", False, 1): 1}
+
+
+def test_links_block_a_farm_that_no_throwaway_host_can_clear(spark, tmp_path):
+    farm = [f"farm{n}.test" for n in range(10)]
     links = {
-        "news.com": ["blog.test"],
-        "blog.test": ["casino-7.test", "news.com"],
-        "farm.test": ["casino-7.test"],
-        "feeder.test": ["farm.test"],
-        "casino-7.test": ["victim.test"],
+        "news.test": ["blog.test", "adult-education.test"],
+        "blog.test": ["www.casino.test", "news.test"],
+        **{host: ["www.casino.test", *farm] for host in farm},
+        "feeder.test": farm,
+        **{f"throwaway{n}.com": farm[:1] for n in range(5)},
+        "www.casino.test": ["victim.test"],
         "victim.test": [],
-        "alphabets.test": [],
+        "adult-education.test": [],
     }
     rows = [
         (number, f"http://{host}/", "".join(f'<a href="http://{to}/">' for to in targets))
         for number, (host, targets) in enumerate(links.items())
     ]
-
-    judged = verdicts(spark.createDataFrame(rows, PAGES)).collect()
-
-    blocked = {row.host for row in judged if row.verdict == "block"}
-    assert blocked == {"casino-7.test", "farm.test", "feeder.test"}
-
-
-@pytest.mark.parametrize("plan", [{}, SHUFFLED_AND_SALTED], ids=["broadcast", "shuffled"])
-def test_scores_are_those_of_matrix_iteration(spark, plan):
+    spark.createDataFrame(rows, PAGES).write.parquet(f"{tmp_path}/pages.parquet")
+    domains = spark.createDataFrame([("news.test", True), ("casino.test", False)], DOMAINS)
+    domains.write.parquet(f"{tmp_path}/seed_domains.parquet")
+
+    judged = url_verdicts(spark, str(tmp_path)).orderBy("page_id").collect()
+
+    weights = np.array([[to in links[host] and to != host for to in links] for host in links])
+    trust = solved_scores(weights, [host == "news.test" for host in links])
+    distrust = solved_scores(weights.T, [host == "www.casino.test" for host in links])
+    for row, *scores in zip(judged, trust, distrust):
+        assert [row.trust, row.distrust] == pytest.approx(scores, abs=1e-4 * len(links))
+        if row.decided_by == "links":
+            assert (row.verdict == "block") == (scores[1] > max(scores[0], 0.01))
+    blocked = {row.host: row.decided_by for row in judged if row.verdict == "block"}
+    assert blocked == {"www.casino.test": "seed"} | dict.fromkeys([*farm, "feeder.test"], "links")
+
+
+@pytest.mark.parametrize(
+    ("plan", "tolerance"), [({}, 1e-8), (SHUFFLED_AND_SALTED, 0.05)], ids=["broadcast", "shuffled"]
+)
+def test_scores_are_within_the_tolerance_of_the_exact_ones(spark, plan, tolerance):
     rng = random.Random(0)
     links = [(rng.choice([0, rng.randrange(25)]), rng.randrange(30)) for _ in range(150)]
     weights = np.zeros((30, 30))
     for source, target in links:
         weights[source, target] += source != target
-
-    def walk(matrix, seeds):
-        steps = matrix / np.maximum(matrix.sum(axis=1, keepdims=True), 1)
-        scores = restart = 0.15 * np.isin(np.arange(30), seeds)
-        for _ in range(5):
-            scores = restart + 0.85 * scores @ steps
-        return scores
-
     links = spark.createDataFrame([*links, (None, 1), ("", 2)], "source string, target string")
-    seeds = [(0, True), (0, True), (1, True), (2, True), (2, False), (3, None), (None, True)]
-    seeds = spark.createDataFrame(seeds, "host string, trusted boolean")
+    seeds = [(0, True, 3), (0, True, 3), (1, True, 1), (2, True, 1), (2, False, 1)]
+    seeds += [(3, None, 1), (None, True, 1), (4, True, None)]
+    seeds = spark.createDataFrame(seeds, "host string, trusted boolean, weight int")
+
     with settings(spark, plan):
-        reputation = host_reputation(links, seeds, iterations=5).collect()
+        reputation = host_reputation(links, seeds, tolerance=tolerance).collect()
 
-    found = np.zeros((2, 30))
+    at = np.eye(30)
+    missing = np.array([solved_scores(weights, 3 * at[0] + at[1]), solved_scores(weights.T, at[2])])
     for row in reputation:
-        found[:, int(row.host)] = row.trust, row.distrust
-    assert found == pytest.approx(np.array([walk(weights, [0, 1]), walk(weights.T, [2])]), abs=1e-9)
+        missing[:, int(row.host)] -= row.trust, row.distrust
+    assert missing.min() > -1e-9 and missing.sum() < 30 * tolerance
 
 
 def test_an_empty_table(spark):
