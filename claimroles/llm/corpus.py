@@ -10,11 +10,13 @@ from claimroles.llm.quality_rules import learn_quality_rules
 from claimroles.llm.secret_scan import find_secrets
 from claimroles.llm.tokenizer_files import TokenizerFile
 from claimroles.llm.url_filter import ALLOW, BLOCK, UrlRule
+from claimroles.sources.files import Folder
 
 TRAINING_TOKENIZER = "word_bpe_49k.json"
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 END_OF_DOCUMENT_ID = 2
 WINDOW_TOKENS = 4096
+SOURCE_WEIGHTS = (1, 2, 3)
 
 JUNK, OFFENSIVE, CLEAN = range(3)
 
@@ -32,11 +34,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def learned_rules(spark: SparkSession, folder: str) -> DecisionList:
-    """The decision list that the corpus's quality labels teach."""
+def seed_domains(spark: SparkSession, folder: str) -> DataFrame:
+    """The corpus's curated ``(domain, trusted)`` rows; none if it has no such table."""
+    if "seed_domains.parquet" in Folder(spark, folder):
+        return read_table(spark, folder, "seed_domains")
+    return spark.range(0).selectExpr("string(NULL) AS domain", "true AS trusted")
+
+
+def learned_rules(spark: SparkSession, folder: str, **bounds: int) -> DecisionList:
+    """The decision list that the corpus's labels teach, within ``learn_quality_rules``' bounds."""
     labels = read_table(spark, folder, "labels")
     good = labels.select("doc_id", (F.col("quality") > 0).alias("good"))
-    return learn_quality_rules(read_table(spark, folder, "documents"), good)
+    return learn_quality_rules(read_table(spark, folder, "documents"), good, **bounds)
 
 
 def ratings(labels: DataFrame) -> DataFrame:
@@ -47,10 +56,10 @@ def ratings(labels: DataFrame) -> DataFrame:
     return labels.select("doc_id", grade.alias("grade"))
 
 
-def learned_grades(spark: SparkSession, folder: str) -> GradeModel:
-    """The ordinal model that the corpus's ``ratings`` teach."""
+def learned_grades(spark: SparkSession, folder: str, **bounds: int) -> GradeModel:
+    """The model that the corpus's ``ratings`` teach, within ``fit_grade_model``'s bounds."""
     rated = ratings(read_table(spark, folder, "labels"))
-    return fit_grade_model(read_table(spark, folder, "documents"), rated)
+    return fit_grade_model(read_table(spark, folder, "documents"), rated, **bounds)
 
 
 def secrets_in(docs: DataFrame) -> DataFrame:

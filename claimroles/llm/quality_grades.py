@@ -41,7 +41,8 @@ def fit_grade_model(
 ) -> GradeModel:
     """Fit on at most ``most_rows`` documents with ``ratings`` (``doc_id``, numeric ``grade``).
 
-    Null grades are left out. With only one grade among the ratings, the model always gives it.
+    Null grades are left out. With only one grade among the ratings, the model always gives it. It
+    keeps the ``most_weights`` hashed features that tell the grades apart best.
     """
     features = from_text(docs.sparkSession, _packed_features, "binary")
     sample = labelled_sample(docs, ratings, "grade", features, most_rows)

@@ -1,5 +1,7 @@
 """Judging documents by two fixed checks and a decision list learned from labelled ones."""
 
+import logging
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,24 +11,36 @@ from claimroles.llm.decision_lists import DecisionList, learn_decision_list
 from claimroles.llm.sampling import labelled_sample
 from claimroles.llm.text_statistics import MEASURES, Counts, measures, text_counts
 
+log = logging.getLogger(__name__)
+
 FEWEST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 
 
 def learn_quality_rules(
-    docs: DataFrame, labels: DataFrame, most_rows: int = 20_000
+    docs: DataFrame,
+    labels: DataFrame,
+    most_rows: int = 20_000,
+    most_rules: int = 16,
+    most_conditions: int = 4,
 ) -> DecisionList:
     """Learn whether to keep a text from ``labels`` (``doc_id``, boolean ``good``).
 
     The list is fitted on the measures of at most ``most_rows`` labelled documents. Null labels
-    are left out, and without any label the list keeps everything.
+    are left out, and without any label the list keeps everything. To stay readable it has at most
+    ``most_rules`` rules of ``most_conditions`` each; a list that reaches either bound is logged.
     """
     features = once(text_counts(docs.sparkSession), lambda c: F.array(*measures(c).values()))
     sample = labelled_sample(docs, labels, "good", features, most_rows)
     if not sample:
         return DecisionList((), default=True)
     examples = pd.DataFrame([row.features for row in sample], columns=MEASURES)
-    return learn_decision_list(examples, [bool(row.label) for row in sample])
+    good = [bool(row.label) for row in sample]
+    learned = learn_decision_list(examples, good, most_rules, most_conditions)
+    lengths = [len(rule.conditions) for rule in learned.rules]
+    if len(lengths) == most_rules or most_conditions in lengths:
+        log.warning("the rules have reached their bounds; larger ones may fit better:\n%s", learned)
+    return learned
 
 
 def apply_quality_rules(docs: DataFrame, rules: DecisionList) -> DataFrame:

@@ -7,17 +7,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimroles.llm import bpe, chat, corpus, neighbours
+from claimroles.llm.conversation_repair import COUNTS, repair_conversations, surviving
 from claimroles.llm.corpus import read_table
 from claimroles.llm.link_graph import host_reputation
+from claimroles.llm.mixing import plan_mixture, repeating_weights
 from claimroles.llm.near_duplicates import near_duplicate_groups
 from claimroles.llm.odd_sketches import Similarity
+from claimroles.llm.periodic_runs import find_runs
 from claimroles.llm.quality_grades import grade
 from claimroles.llm.quality_rules import apply_quality_rules
 from claimroles.llm.secret_scan import BASE_DETECTORS, EXAMPLE, LIVE, secrets_by_document
 from claimroles.llm.token_counts import count_tokens
 from claimroles.llm.tokenizer_files import TokenizerFile
-from claimroles.llm.url_filter import host_links, judge_urls, seed_hosts
-from claimroles.sources.scratch import Scratch
+from claimroles.llm.url_filter import host_links, host_of, judge_urls, seed_hosts
+from claimroles.llm.vector_index import build_index
+from claimroles.operators.groups import stack
+from claimroles.sources.scratch import Scratch, keep
 
 
 def nearest_neighbours(
@@ -26,7 +31,7 @@ def nearest_neighbours(
     """The ``k`` nearest of all embeddings, for each one whose ID ``query_every`` divides."""
     vectors = read_table(spark, folder, "embeddings")
     asked = vectors.where(F.col("vec_id") % query_every == 0)
-    return neighbours.search(neighbours.build_index(vectors), asked, k)
+    return neighbours.search(build_index(vectors), asked, k)
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,13 +41,21 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_verdicts(
-    spark: SparkSession, folder: str, more_links: DataFrame | None = None
+    spark: SparkSession,
+    folder: str,
+    more_links: DataFrame | None = None,
+    seed_domains: DataFrame | None = None,
 ) -> DataFrame:
-    """Whether each page is allowed, given the links in the pages and any ``more_links``."""
+    """Whether each page is allowed, given the links in the pages and any ``more_links``.
+
+    Trust and distrust start from the ``seed_domains``, by default from the corpus's own table.
+    """
     pages = read_table(spark, folder, "pages")
-    links = host_links(pages) if more_links is None else host_links(pages).unionByName(more_links)
-    reputation = host_reputation(links, seed_hosts(pages, corpus.URL_RULES))
-    return judge_urls(pages, corpus.URL_RULES, reputation)
+    links = keep(stack([host_links(pages), *filter(None, [more_links])]))
+    linked = links.select(F.explode(F.array("source", "target")).alias("host"))
+    hosts = stack([pages.select(host_of("url").alias("host")), linked])
+    seeds = seed_hosts(hosts, seed_domains or corpus.seed_domains(spark, folder))
+    return judge_urls(pages, corpus.URL_RULES, host_reputation(links, seeds))
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,16 +72,16 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def quality_grades(spark: SparkSession, folder: str) -> DataFrame:
+def quality_grades(spark: SparkSession, folder: str, **bounds: int) -> DataFrame:
     """Each document's expected grade, and whether it is more likely clean than not."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return grade(docs, corpus.learned_grades(spark, folder), corpus.CLEAN).drop("text")
+    return grade(docs, corpus.learned_grades(spark, folder, **bounds), corpus.CLEAN).drop("text")
 
 
-def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+def quality_verdicts(spark: SparkSession, folder: str, **bounds: int) -> DataFrame:
     """Each document's counts, whether the quality rules keep it, and the rule that decided."""
     docs = read_table(spark, folder, "documents")
-    return apply_quality_rules(docs, corpus.learned_rules(spark, folder)).select(
+    return apply_quality_rules(docs, corpus.learned_rules(spark, folder, **bounds)).select(
         "doc_id",
         "n_words",
         "word_chars",
@@ -135,3 +148,71 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
         count("verdict", LIVE),
         count("verdict", EXAMPLE),
     )
+
+
+def periodic_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``run_report`` of all documents."""
+    return run_report(read_table(spark, folder, "documents"))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Each document's number of runs, its longest, and digests of all and of the collapsed text."""
+
+    def longest_first(run: Column) -> Column:
+        return F.struct(-run["length"], run["start"], run["period"], run.alias("run"))
+
+    def line(run: Column) -> Column:
+        return F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"])
+
+    longest = F.array_min(F.transform("runs", longest_first))["run"]
+    found = find_runs(docs.select("doc_id", "text")).withColumn("longest", longest)
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "longest.*",
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+        "n_words",
+        "n_dropped",
+    )
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mix as large as the corpus takes."""
+    docs = read_table(spark, folder, "documents")
+    return plan_mixture(docs, repeating_weights(*corpus.SOURCE_WEIGHTS)).allocation()
+
+
+def conversation_repairs(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``repair_report`` of all conversations."""
+    return repair_report(read_table(spark, folder, "conversations"))
+
+
+def repair_report(turns: DataFrame, expected: DataFrame | None = None) -> DataFrame:
+    """Each conversation's faults, the cost and letters of its repair, and a digest of the result.
+
+    A ``conv_id`` of ``expected`` that has no turns is reported as an empty conversation. A number
+    of gaps that no bigint holds is null.
+    """
+    lines = F.transform(surviving("edits"), lambda row: F.concat_ws(":", row["role"], row["text"]))
+    whole = F.col("n_segments") == 1
+    # Only the texts of a conversation in several segments have to be shuffled again.
+    part = F.struct(
+        "segment",
+        F.array_join("edits.edit", "").alias("audit"),
+        F.when(whole, F.sha2(F.array_join(lines, "\n"), 256)).alias("digest"),
+        F.when(~whole, lines).alias("lines"),
+    )
+    totals = (*COUNTS, "cost")
+    segments = repair_conversations(turns).select("conv_id", *totals, part.alias("part"))
+    if expected is not None:
+        segments = segments.unionByName(expected.select("conv_id"), allowMissingColumns=True)
+
+    parts = F.sort_array(F.collect_list("part"))
+    of_all_lines = F.sha2(F.array_join(F.flatten(parts["lines"]), "\n"), 256)
+    return segments.groupBy("conv_id").agg(
+        *(F.coalesce(F.sum(name), F.lit(0)).try_cast("bigint").alias(name) for name in totals),
+        F.array_join(parts["audit"], "").alias("audit"),
+        F.coalesce(F.get(parts["digest"], 0), of_all_lines).alias("repaired_sha256"),
+    )

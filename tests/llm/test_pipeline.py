@@ -10,6 +10,8 @@ import corpus_pipeline
 from claimroles.llm.corpus import read_table
 from claimroles.sources.scratch import keep
 from tests.llm.helpers import prose, unpack, with_clashing_columns
+from tests.llm.test_near_duplicates import all_pairs_groups
+from tests.llm.test_secret_scan import RANDOM_KEY
 
 SCHEMA = "doc_id bigint, text string, lang string, source string"
 SPOILERS = {
@@ -70,6 +72,28 @@ def test_each_stage_acts_on_its_own_cases_and_on_odd_rows(spark, folder):
     assert {piece.doc_id for piece in pieces} == {None, 5, 8, 9}
 
 
+@pytest.mark.parametrize("spare_examples", [False, True])
+def test_mirrored_credentials_are_masked(spark, folder, spare_examples):
+    access_key, asset_name = "AKIA" + "MADEUP7FOR3TESTS", RANDOM_KEY[::-1]
+    n_sources = {"ghp_" + "MadeUpForThisTestOnly": 2, RANDOM_KEY: 4, access_key: 5, asset_name: 5}
+    rows = [(word, None, f"site{n}") for word, count in n_sources.items() for n in range(count)]
+    docs = table(spark, [(doc_id, *row) for doc_id, row in enumerate(rows)])
+
+    redacted = corpus_pipeline.redact_secrets(spark, docs, folder, spare_examples).collect()
+
+    in_clear = {asset_name, access_key} if spare_examples else {asset_name}
+    assert {row.text for row in redacted} == in_clear | {"<SECRET>"}
+
+
+def test_deduplication_keeps_what_a_comparison_of_all_pairs_does(spark, sample_corpus):
+    docs = read_table(spark, sample_corpus, "documents")
+
+    left = corpus_pipeline.deduplicate(spark, docs, sample_corpus).collect()
+
+    groups = all_pairs_groups(docs.select("doc_id", "text").collect(), 5)
+    assert sorted(row.doc_id for row in left) == sorted(key for key, *_, kept in groups if kept)
+
+
 def test_an_empty_table_passes_through_every_stage(spark, folder):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, table(spark, []), folder).collect() == []
