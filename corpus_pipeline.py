@@ -27,28 +27,50 @@ from claimroles.sources.scratch import Scratch, scratch_scope
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop null, short and repetitive texts, and those that the learned rules call junk."""
+    """Drop null, short and repetitive texts, and those that the learned rules call junk.
+
+    A text of any length is measured whole, and repeated rows all stay or all go.
+    """
     return drop_by_quality_rules(docs, corpus.learned_rules(spark, sf_dir))
 
 
 def filter_by_grade(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are more likely junk or offensive than clean; null is graded as empty."""
+    """Drop texts that are more likely junk or offensive than clean; null is graded as empty.
+
+    A text of any length is graded whole, and repeated rows all stay or all go.
+    """
     return drop_low_grades(docs, corpus.learned_grades(spark, sf_dir), corpus.CLEAN)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the lowest ID, of each group of near copies and of each repeated ID."""
+    """Keep one row, with the lowest ID, of each group of near copies and of each repeated ID.
+
+    Shingles of five words ask for long shared passages before a document is dropped for good. Texts
+    of any length are compared whole. Rows with a null ID or without words are linked with nothing.
+    """
     return drop_near_duplicates(docs, Similarity(shingle_words=5, percent=80))
 
 
-def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every secret except widely copied examples. All rows stay; ``n_chars`` is renewed."""
-    secrets = corpus.secrets_in(docs).where(F.col("verdict") != EXAMPLE)
+def redact_secrets(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, spare_examples: bool = False
+) -> DataFrame:
+    """Mask every recognised credential, and every key-like word that only few owners hold.
+
+    A leaked key that is mirrored looks just like a documented example, so only pass
+    ``spare_examples`` if ``source`` names true owners. All rows stay, repeated ones too. Texts of
+    any length are scanned whole, null ones stay null, and ``n_chars`` is renewed.
+    """
+    secrets = corpus.secrets_in(docs)
+    if spare_examples:
+        secrets = secrets.where(F.col("verdict") != EXAMPLE)
     return redact(docs, secrets).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every row's text into pieces of windows, each with its token IDs and their checksum."""
+    """Cut every row's text into pieces of windows, each with its token IDs and their checksum.
+
+    A null text is only its end token, a long one spans many windows, and repeats are each packed.
+    """
     return corpus.training_pieces(docs).withColumn("ids_crc32", F.crc32("token_ids"))
 
 
