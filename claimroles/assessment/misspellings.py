@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from claimroles.functions.ids import plain_form
 from claimroles.operators.groups import stack
-from claimroles.operators.joins import spread_join
+from claimroles.operators.joins import salted_join
 from claimroles.sources.staging import Staging
 
 
@@ -32,7 +32,7 @@ def match_misspelt_incidents(loaded: DataFrame, staging: Staging) -> DataFrame:
     staged = staging.incidents.groupBy(plain).agg(
         F.count_distinct("incident_id").alias("candidates"), F.min("incident_id").alias("lowest")
     )
-    matched = spread_join(missing.select("*", plain), staged, "plain", "left")
+    matched = salted_join(missing.select("*", plain), staged, "plain", "left")
     candidates = F.coalesce("candidates", F.lit(0))
     status = F.when(candidates == 0, "not_staged").when(candidates == 1, "misspelt")
     return matched.select(

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from claimroles.domain import CLAIMANT, INSURED, REPORTER, ROLE_ID_LENGTH
 from claimroles.functions.codes import is_code
 from claimroles.operators.groups import stack
-from claimroles.operators.joins import flag_match, lacking_match, spread_join
+from claimroles.operators.joins import flag_match, lacking_match, salted_join, spread_join
+from claimroles.operators.skew import find_hot_keys
 from claimroles.roles.contacts import product_claims
 from claimroles.sources.staging import Staging
 
@@ -24,7 +25,7 @@ def role_id_defects(loaded: DataFrame) -> DataFrame:
         "role_id", "claim_contact_id", "role", "policy_id", "exposure_id", "incident_id"
     )
     missing = rows.where(F.isnull("role_id")).withColumn("defect", F.lit("missing"))
-    return stack([missing, spread_join(rows, suspect_ids, "role_id")])
+    return stack([missing, salted_join(rows, suspect_ids, "role_id")])
 
 
 def claim_readiness(loaded: DataFrame, staging: Staging) -> DataFrame:
@@ -67,7 +68,7 @@ def _claim_contact_facts(loaded: DataFrame, staging: Staging) -> DataFrame:
         loaded.where(F.isnotnull("incident_id")).select("claim_contact_id", "incident_id"),
         staging.incidents,
         "incident_id",
-        staging.hot_keys("exposures_motor", "incident_id"),
+        find_hot_keys(loaded, "incident_id"),
     )
     return (
         stack([loaded.select("claim_contact_id", "role"), orphans])

@@ -37,7 +37,7 @@ def role_volumes(staging: Staging) -> DataFrame:
         F.when(F.isnotnull("contact_id"), F.xxhash64("contact_id")).alias("contact_id"),
     )
     sketches = (
-        with_own_case(count_copies(contacts, CONTACT_KEY, "contact_rows"), staging.headers)
+        with_own_case(count_copies(contacts, CONTACT_KEY, "contact_rows"), staging)
         .groupBy(*RULE_KEY)
         .agg(
             F.sum("contact_rows").alias("contact_rows"),

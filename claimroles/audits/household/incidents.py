@@ -15,6 +15,7 @@ from claimroles.operators.joins import (
     lacking_match,
     left_join_with_repeats,
     spread_join,
+    with_hot_keys,
 )
 from claimroles.operators.skew import HotKeys
 from claimroles.sources.staging import Staging
@@ -83,7 +84,9 @@ def orphan_prefix_profile(staging: Staging) -> DataFrame:
 
 def orphan_roles(roles: DataFrame, staging: Staging) -> DataFrame:
     """The loaded roles that are orphans."""
-    return _orphans(roles, staging)
+    # All roles on a crowded case take the same incident, however rare it is among the exposures.
+    linked, hot = with_hot_keys(roles.where(F.isnotnull("incident_id")), "incident_id")
+    return lacking_match(linked, staging.incidents, "incident_id", hot)
 
 
 def orphan_role_summary(orphans: DataFrame) -> DataFrame:
@@ -95,16 +98,10 @@ def orphan_role_summary(orphans: DataFrame) -> DataFrame:
 
 def orphan_propagation(orphans: DataFrame, staging: Staging) -> DataFrame:
     """One row: the ``orphan_roles`` that inherit their incident from an exposure, and all."""
-    explained = flag_match(
-        orphans.select("claim_contact_id", "incident_id"),
-        staging.exposures_household,
-        "incident_id",
-        "explained",
-        _hot_incidents(staging),
-    )
-    return explained.agg(
-        F.sum(F.col("explained").cast("int")).alias("explained_rows"),
-        F.count("*").alias("orphan_rows"),
+    missed = orphans.groupBy("incident_id").agg(F.count("*").alias("roles"))
+    return flag_match(missed, staging.exposures_household, "incident_id", "explained").agg(
+        F.expr("sum(if(explained, roles, 0)) AS explained_rows"),
+        F.expr("ifnull(sum(roles), 0) AS orphan_rows"),
     )
 
 
@@ -115,16 +112,13 @@ def orphan_role_list(orphans: DataFrame, staging: Staging) -> DataFrame:
 
 
 def _orphan_exposures(staging: Staging) -> DataFrame:
-    return _orphans(staging.exposures_household.select("claim_id", *_EXPOSURE), staging)
-
-
-def _orphans(rows: DataFrame, staging: Staging) -> DataFrame:
-    references = rows.where(F.isnotnull("incident_id"))
-    return lacking_match(references, staging.incidents, "incident_id", _hot_incidents(staging))
-
-
-def _hot_incidents(staging: Staging) -> HotKeys | None:
-    return staging.hot_keys("exposures_household", "incident_id")
+    references = staging.exposures_household.where(F.isnotnull("incident_id"))
+    return lacking_match(
+        references.select("claim_id", *_EXPOSURE),
+        staging.incidents,
+        "incident_id",
+        staging.hot_keys("exposures_household", "incident_id"),
+    )
 
 
 def _hot_claims(staging: Staging) -> HotKeys | None:

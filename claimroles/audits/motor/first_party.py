@@ -25,7 +25,13 @@ from claimroles.domain import (
 from claimroles.functions.classify import first_party_kind
 from claimroles.functions.codes import is_code, is_code_if_given, is_yes, known_code, mentions
 from claimroles.functions.evidence import describe_exposure, evidence, id_list, sorted_list
-from claimroles.operators.joins import flag_match, having_match, lacking_match, spread_join
+from claimroles.operators.joins import (
+    flag_match,
+    having_match,
+    lacking_match,
+    spread_join,
+    with_hot_keys,
+)
 from claimroles.operators.lists import summarise_with_lists, with_list
 from claimroles.roles.contacts import TYPE_CODES, hot_claims
 from claimroles.sources.staging import Staging
@@ -118,7 +124,8 @@ def link_proof(roles: DataFrame, expected: DataFrame, staging: Staging) -> DataF
     """Per kind and role, the loaded links left blank or made to an exposure of another kind.
 
     A role counts once per expected row and exposure row that it matches. Both are reduced to
-    counts and multiplied, so repeated rows are never paired up.
+    counts and multiplied, so repeated rows are never paired up, and all the roles on one exposure
+    are summed before they meet it.
     """
     expectations = (
         flag_match(
@@ -136,10 +143,14 @@ def link_proof(roles: DataFrame, expected: DataFrame, staging: Staging) -> DataF
         F.count_if(first_party_kind() == OWN_DAMAGE).alias("ad_rows"),
         F.count_if(first_party_kind() == OWN_INJURY).alias("pa_rows"),
     )
-    pairs = spread_join(
-        roles.select("header_id", "role", "exposure_id"), expectations, ["header_id", "role"]
+    held = roles.select("header_id", "role", "claim_contact_id", "exposure_id")
+    held, hot_headers = with_hot_keys(held, "header_id")
+    links = (
+        spread_join(held, expectations, ["header_id", "role"], hot=hot_headers)
+        .groupBy("kind", "role", "exposure_id")
+        .agg(*(F.sum(count).alias(count) for count in ("expected", "available")))
     )
-    pairs = spread_join(pairs, exposure_rows, "exposure_id", "left").fillna(
+    pairs = spread_join(links, exposure_rows, "exposure_id", "left").fillna(
         {"all_rows": 1, "ad_rows": 0, "pa_rows": 0}
     )
 

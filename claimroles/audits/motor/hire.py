@@ -116,7 +116,7 @@ def contacts_without_exposure(
 ) -> DataFrame:
     """The hire-company contacts on third-party cases that have no hire exposure."""
     rules = motor_rules(staging, is_code("role", *hire_roles)).select(*TYPE_CODES, "role")
-    companies = with_own_case(contacts_under_rules(staging, rules), staging.headers)
+    companies = with_own_case(contacts_under_rules(staging, rules), staging)
     cases = lacking_match(
         case_records_of_kind(staging, MOTOR_THIRD_PARTY_CASE).select("case_id"),
         _of_origin(staging, THIRD_PARTY_HIRE),

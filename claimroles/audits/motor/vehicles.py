@@ -25,7 +25,7 @@ from claimroles.functions.evidence import id_list
 from claimroles.operators.groups import distinct_if, stack
 from claimroles.operators.joins import flag_match, having_match, lookup_join, spread_join
 from claimroles.operators.lists import summarise_with_lists, with_list
-from claimroles.roles.contacts import TYPE_CODES, hot_cases, with_own_case
+from claimroles.roles.contacts import TYPE_CODES, hot_cases, hot_headers, with_own_case
 from claimroles.sources.staging import Staging
 
 LOSS_STAGES = {
@@ -42,7 +42,7 @@ _EXPECTED = ("claim_id", *CLAIM_KEYS, "case_id", "header_id", *TYPE_CODES, "role
 
 def expected_roles(staging: Staging) -> DataFrame:
     """The distinct contacts whose rule gives a vehicle role and asks for its incident."""
-    contacts = with_own_case(_vehicle_contacts(staging), staging.headers)
+    contacts = with_own_case(_vehicle_contacts(staging), staging)
     return on_motor_claims(contacts, staging).select(*_EXPECTED).distinct()
 
 
@@ -57,7 +57,8 @@ def gaps(staging: Staging) -> DataFrame:
         "case_id",
         hot=hot_cases(staging),
     )
-    contacts = spread_join(_vehicle_contacts(staging), headers, "header_id")
+    contacts = _vehicle_contacts(staging)
+    contacts = spread_join(contacts, headers, "header_id", hot=hot_headers(staging))
     return on_motor_claims(contacts, staging).select(*_EXPECTED, "problem").distinct()
 
 

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from claimroles.domain import PRODUCTS, Product
 from claimroles.functions.ids import header_of_role_id, product_of_role_id
-from claimroles.operators.joins import salted_join, spread_join
+from claimroles.operators.joins import salted_join, spread_join, with_hot_keys
 from claimroles.operators.skew import HotKeys
 from claimroles.roles.assembly import ASSIGNMENT
-from claimroles.roles.contacts import hot_claims
+from claimroles.roles.contacts import hot_claims, with_headers
 from claimroles.sources.staging import Staging
 
 CLAIM_KEYS = ("claim_ref", "root_case_id")
@@ -31,10 +31,10 @@ def decode_roles(loaded: DataFrame, *products: Product) -> DataFrame:
 
 def trace_roles(loaded: DataFrame, staging: Staging, *products: Product) -> DataFrame:
     """``decode_roles`` with ``header_known`` and the header's ``case_id``."""
-    roles = decode_roles(loaded, *products)
-    headers = staging.headers.select("header_id", "case_id", F.lit(True).alias("header_known"))
     # A claimant on very many losses has as many roles with one header and one claim contact.
-    return salted_join(roles, headers, "header_id", "left").select(
+    roles, hot = with_hot_keys(decode_roles(loaded, *products), "header_id")
+    headers = staging.headers.select("header_id", "case_id", F.lit(True).alias("header_known"))
+    return with_headers(roles, headers, hot).select(
         *roles.columns, F.isnotnull("header_known").alias("header_known"), "case_id"
     )
 

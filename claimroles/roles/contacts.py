@@ -72,6 +72,11 @@ def hot_cases(staging: Staging) -> HotKeys | None:
     return staging.hot_keys("headers", "case_id")
 
 
+def hot_headers(staging: Staging) -> HotKeys | None:
+    """The headers, such as a placeholder, that a large share of all contacts name."""
+    return staging.hot_keys("contacts", "header_id")
+
+
 def attach_to_claims(
     contacts: DataFrame, claims: DataFrame, claim_contacts: DataFrame, hot: HotKeys | None
 ) -> DataFrame:
@@ -81,9 +86,20 @@ def attach_to_claims(
     return spread_join(on_claim, claim_contacts, ["contact_id", "claim_id"])
 
 
-def with_own_case(contacts: DataFrame, headers: DataFrame) -> DataFrame:
+def with_headers(rows: DataFrame, headers: DataFrame, hot: HotKeys | None) -> DataFrame:
+    """Add the columns of each row's header, where known. ``hot`` must come from a sample.
+
+    Bucketed headers stay where they lie, unless one is hot: splitting the rows into hot and
+    ordinary ones would repeat all the joins that they come from.
+    """
+    join = bucket_join if hot is None else spread_join
+    return join(rows, headers, ["header_id"], "left", hot)
+
+
+def with_own_case(contacts: DataFrame, staging: Staging) -> DataFrame:
     """Add ``case_id``, the case that the contact's header is filed on, where known."""
-    return spread_join(contacts, headers.select("header_id", "case_id"), "header_id", "left")
+    own_cases = staging.headers.select("header_id", "case_id")
+    return with_headers(contacts, own_cases, hot_headers(staging))
 
 
 def placed_contacts(
@@ -100,10 +116,7 @@ def placed_contacts(
     # Only adaptive execution can split one contact's very many headers on one claim.
     attach = bucket_join if hot[COPIES] is None else spread_join
     parties = attach(on_claim, claim_contacts, ["contact_id", "claim_id"]).drop(*CONTACT_KEY)
-    own_cases = headers.select("header_id", "case_id")
-    if hot["header_id"] is not None:
-        return spread_join(parties, own_cases, "header_id", "left", hot["header_id"])
-    return bucket_join(parties, own_cases, ["header_id"], "left")
+    return with_headers(parties, headers.select("header_id", "case_id"), hot["header_id"])
 
 
 def claim_parties(staging: Staging) -> DataFrame:
@@ -132,8 +145,8 @@ def contact_base(staging: Staging) -> DataFrame:
     The header label describes the header's own type, which may differ from the contact's.
     """
     headers = _with_label(staging.headers, staging, "header_type", "header_label")
-    parties = spread_join(
-        parties_by_risk(staging), headers.drop("header_type_code"), "header_id", "left"
+    parties = with_headers(
+        parties_by_risk(staging), headers.drop("header_type_code"), hot_headers(staging)
     )
     return _with_label(parties, staging, "link_type", "link_label").select(
         "product",

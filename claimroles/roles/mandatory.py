@@ -84,8 +84,7 @@ def third_party_claimants(staging: Staging, policy: Policy = OWN_CASE) -> DataFr
     The claims are not compared, so a case rebooked to another claim keeps its claimant.
     """
     parties = claim_parties(staging).where(is_third_party()).select("product", *_PARTY).distinct()
-    parties = with_own_case(parties, staging.headers)
-    return _claimants(parties, Scope.CASE_LOSSES, staging, policy)
+    return _claimants(with_own_case(parties, staging), Scope.CASE_LOSSES, staging, policy)
 
 
 def _insured_and_reporter() -> list[Column]:

@@ -63,6 +63,6 @@ def linked_rule_roles(staging: Staging, linking: Linking) -> DataFrame:
     """One product's rule-derived roles, with repeats and contacts without a role left in."""
     parties = parties_by_risk(staging, linking.product).drop("contact_id", "root_case_id")
     parties = with_rules(
-        with_own_case(parties, staging.headers), rule_grants(staging.role_rules, linking), "grant"
+        with_own_case(parties, staging), rule_grants(staging.role_rules, linking), "grant"
     )
     return link(granted_roles(parties, F.col("matches")), pick_offers(staging, linking))

@@ -26,7 +26,7 @@ def matched_rules(staging: Staging) -> DataFrame:
     stored = F.struct("role", "link_policy", "link_exposure", "link_incident", "exposure_hint")
     rules = of_product(staging.role_rules).withColumn("rule", stored)
     parties = parties_by_risk(staging).drop("contact_id", "root_case_id")
-    return with_rules(with_own_case(parties, staging.headers), rules, "rule").select(
+    return with_rules(with_own_case(parties, staging), rules, "rule").select(
         "product",
         "claim_id",
         "claim_contact_id",

@@ -1,14 +1,17 @@
 """Very large groups: lists stay whole, and hot keys do not fill one task."""
 
 import re
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from claimroles.assessment import readiness
 from claimroles.assessment.acceptance import with_faults, with_status
-from claimroles.audits.household import cases
+from claimroles.assessment.misspellings import match_misspelt_incidents
+from claimroles.audits.household import cases, incidents
 from claimroles.audits.household import shared as household_shared
 from claimroles.audits.motor import exposures, first_party, hire, shared, vehicles
 from claimroles.audits.sharing import in_shared_groups
@@ -22,8 +25,9 @@ from claimroles.operators.long_lists import long_lists_aside
 from claimroles.operators.skew import HOT_KEY_ROWS
 from claimroles.plans.packs import Report, save_pack
 from claimroles.roles.assembly import contact_roles
+from claimroles.roles.contacts import contact_base
 from claimroles.roles.increments import claim_contacts_of
-from claimroles.sources.schemas import CONTACT_ROLES
+from claimroles.sources.schemas import CONTACT_ROLES, STAGING_SCHEMAS
 from claimroles.sources.scratch import Scratch, keep
 from claimroles.sources.staging import read_staging
 from tests.extracts import with_usual_rules
@@ -147,13 +151,90 @@ def test_a_list_that_just_fits_stays_in_its_cell(spark):
 
 def loaded_roles(spark, **columns):
     """``ROWS`` stored roles that differ only in the columns that are not given."""
-    distinct = {
+    usual = {
         "role_id": "'mig:motorccr' || id || '_x'",
         "claim_contact_id": "'cc' || id",
         "exposure_id": "'e' || id",
+        "role": "'attorney'",
     }
-    terms = [f"{term} AS {name}" for name, term in (distinct | columns).items()]
-    return keep(spark.range(ROWS).selectExpr(*terms, "'attorney' AS role").to(CONTACT_ROLES))
+    return stored_rows(spark, CONTACT_ROLES, **usual | columns)
+
+
+def stored_rows(spark, schema, **columns):
+    """``ROWS`` rows of these SQL terms over their number ``id``; the other columns are null."""
+    terms = [f"{term} AS {name}" for name, term in columns.items()]
+    return keep(spark.range(ROWS).selectExpr(*terms).to(schema))
+
+
+@pytest.fixture
+def worst_join(spark, monkeypatch):
+    """Of a report's joins that shuffle many rows, the largest share that one task must take in."""
+    frame = type(spark.range(0))
+    join, shares = frame.join, []
+
+    def measured(left, right, on, how="inner"):
+        hinted = right._jdf.queryExecution().analyzed().simpleString(1)
+        if "broadcast" not in hinted and left.count() >= ROWS / 2:
+            shares.append(largest_task_share(left.repartition(*on)))
+        return join(left, right, on, how)
+
+    def of(report, hot_rows=1000):
+        shares.clear()
+        chosen = FIXED_PARTITIONS | {HOT_KEY_ROWS: str(hot_rows)}
+        with settings(spark, chosen), monkeypatch.context() as patch:
+            patch.setattr(frame, "join", measured)
+            report()
+        return max(shares)
+
+    return of
+
+
+# The columns that all roles share, and a report that joins on one of them.
+ON_ONE_KEY = {
+    "shared ID": ({"role_id": "'mig:motorccr1_x'"}, lambda r, _: readiness.role_id_defects(r)),
+    "readiness": ({"incident_id": "'pending'"}, readiness.claim_readiness),
+    "orphans": (
+        {"incident_id": "'pending'"},
+        lambda r, s: incidents.orphan_propagation(incidents.orphan_roles(r, s), s),
+    ),
+    "first party": (
+        {"role_id": "'mig:motorccr1_x'", "exposure_id": "'e'"},
+        lambda r, s: first_party.link_proof(decode_roles(r), first_party.expected_roles(s), s),
+    ),
+}
+
+
+@pytest.mark.parametrize("name", ON_ONE_KEY)
+def test_roles_that_share_a_key_which_is_rare_in_staging(spark, example, worst_join, name):
+    columns, report = ON_ONE_KEY[name]
+    report = partial(report, loaded_roles(spark, **columns), read_staging(spark, example.folder))
+
+    assert worst_join(report) < 0.3
+    assert worst_join(report, hot_rows=10 * ROWS) == 1
+
+
+@pytest.mark.parametrize("report", [contact_base, vehicles.expected_roles, vehicles.gaps])
+def test_a_placeholder_header_on_very_many_contacts(spark, example, worst_join, report):
+    own = {"root_case_id": "id", "product": "'motor'", "header_type_code": 55, "link_type_code": 1}
+    own |= dict.fromkeys(("claim_id", "contact_id", "claim_contact_id"), "string(id)")
+    tables = {
+        name: stored_rows(spark, STAGING_SCHEMAS[name], header_id="0L", **own)
+        for name in ("contacts", "claims", "claim_contacts")
+    }
+    report = partial(report, read_staging(spark, example.folder).replace(**tables))
+
+    assert worst_join(report) < 0.3
+    assert worst_join(report, hot_rows=10 * ROWS) == 1
+
+
+def test_very_many_spellings_of_one_incident(spark, example, worst_join):
+    spelling = "'no' || translate(bin(id), '01', '_-') || 'incident'"
+    misspelt = stored_rows(spark, STAGING_SCHEMAS["exposures_motor"], incident_id=spelling)
+    staging = read_staging(spark, example.folder).replace(exposures_motor=misspelt)
+    report = partial(match_misspelt_incidents, loaded_roles(spark), staging)
+
+    assert worst_join(report) < 0.3
+    assert worst_join(report, hot_rows=10 * ROWS) > 0.99
 
 
 def test_a_claimant_on_very_many_losses(spark, example):
