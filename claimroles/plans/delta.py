@@ -19,11 +19,12 @@ from claimroles.functions.classify import reaches_whole_claim
 from claimroles.operators.changes import changed_rows
 from claimroles.operators.groups import stack
 from claimroles.operators.joins import narrowed_to, salted_join
-from claimroles.roles.assembly import LOAD_TABLES, stored_roles
+from claimroles.operators.sizing import row_count
+from claimroles.roles.assembly import LOAD_TABLES, assignment_key, stored_roles
 from claimroles.roles.contacts import CONTACT_KEY
 from claimroles.roles.increments import are_few, claim_contacts_of, narrowed_staging
 from claimroles.roles.policies import OWN_CASE, Policy
-from claimroles.roles.target import role_table
+from claimroles.roles.target import open_target
 from claimroles.sources.keyed import DELETED
 from claimroles.sources.schemas import CONTACT_ROLES
 from claimroles.sources.scratch import Scratch, keep
@@ -37,8 +38,8 @@ def load_as_of(staging: Staging, target: str, cut_off: datetime, policy: Policy
 
     Neither step checks for duplicate keys; the lowest exposure of a case wins.
     """
-    roles = stored_roles(staging.as_of(cut_off), policy)
-    role_table(staging.spark, target, policy).replace(roles, in_buckets=True)
+    table = open_target(staging.spark, target, policy)
+    table.replace(stored_roles(staging.as_of(cut_off), policy), for_merges=True)
 
 
 def merge_delta(
@@ -46,27 +47,24 @@ def merge_delta(
 ) -> DataFrame:
     """Make a target loaded as of ``since`` equal a full load; return the changes made.
 
-    Each row has ``change`` (insert, update or delete) and the new role, or the deleted one. The
-    changes are published together, so a stopped merge leaves no trace and a repeated one finds
-    nothing to do.
+    ``target`` is a folder or ``catalog:<table>``. Each row has ``change`` (insert, update or
+    delete) and the new role, or the deleted one. The changes are published together, so a stopped
+    merge leaves no trace and a repeated one finds nothing to do.
     """
     staging.open(*LOAD_TABLES)
-    table = role_table(staging.spark, target, policy)
-    table.check()
-    version = table.version_to_change()
+    table = open_target(staging.spark, target, policy)
+    table.check_mergeable()
 
     with Scratch(staging.spark) as scratch:
         touched = _touched_claim_contacts(staging, since, scratch)
         fresh = stored_roles(_extract_for(touched, staging, scratch), policy)
-        held = narrowed_to(table.read(version, near=touched), touched, "claim_contact_id")
-        changes = keep(changed_rows(held, fresh, table.key))
-
-    changes = changes.withColumn("row", F.coalesce("new", "old"))
-    if changes.isEmpty():
-        log.info("%s is already up to date", target)
-    else:
-        version = table.upsert(changes.select("row.*", F.isnull("new").alias(DELETED)), version)
-        log.info("merged version %d of %s", version.number, target)
+        held = narrowed_to(table.roles_near(touched), touched, "claim_contact_id")
+        pairs = keep(changed_rows(held, fresh, assignment_key()))
+
+    changes = pairs.withColumn("row", F.coalesce("new", "old"))
+    if n_changes := row_count(pairs):
+        table.merge(changes.select("row.*", F.isnull("new").alias(DELETED)))
+    log.info("merged %d changes into %s", n_changes, target)
     return _visible_changes(changes)
 
 

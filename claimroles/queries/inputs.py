@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimroles.audits.tracing import decode_roles, trace_roles
 from claimroles.domain import Product
+from claimroles.plans.databases import register_tables
 from claimroles.plans.reuse import cached_roles
-from claimroles.roles.assembly import contact_roles
+from claimroles.roles.assembly import LOAD_TABLES, contact_roles
 from claimroles.roles.target import read_roles
 from claimroles.sources.catalog import create_database
+from claimroles.sources.locations import RAW_TABLES, Locations
 from claimroles.sources.scratch import Scratch, keep
-from claimroles.sources.staging import Staging
+from claimroles.sources.staging import Staging, read_staging
 
 
 def or_scratch(spark: SparkSession, location: str | None) -> str:
@@ -26,6 +28,15 @@ def scratch_database(spark: SparkSession, purpose: str) -> str:
     return name
 
 
+def between_databases(spark: SparkSession, folder: str) -> tuple[Staging, str]:
+    """An extract offered in a new raw and a new intermediate database, and a target name there."""
+    raw, intermediate = (scratch_database(spark, name) for name in ("raw", "intermediate"))
+    derived = [table for table in LOAD_TABLES if table not in RAW_TABLES]
+    locations = Locations(register_tables(spark, folder, intermediate, derived))
+    locations = locations.with_tables(register_tables(spark, folder, raw, RAW_TABLES), *RAW_TABLES)
+    return read_staging(spark, locations), f"{intermediate}.contact_roles"
+
+
 def loaded_roles(staging: Staging, target: str | None) -> DataFrame:
     """The target's rows, or those that the own-case load would give."""
     return _roles_on_disk(staging, target) or contact_roles(staging)

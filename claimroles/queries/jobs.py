@@ -9,7 +9,7 @@ from claimroles.assessment.acceptance import with_faults, with_status
 from claimroles.audits.intake import BLOCKING_KEYS, duplicate_keys
 from claimroles.errors import DuplicateKeysError
 from claimroles.plans.cleaning import VERSIONS, clean_exposures
-from claimroles.plans.databases import bucket_extract, register_tables
+from claimroles.plans.databases import bucket_extract
 from claimroles.plans.delta import load_as_of, merge_delta
 from claimroles.plans.export import export_reports, reading_index, side_entries
 from claimroles.plans.household_audit import run_household_audit
@@ -17,10 +17,14 @@ from claimroles.plans.load import load_or_preview, load_roles
 from claimroles.plans.migration import run_migration
 from claimroles.plans.motor_audit import run_motor_audit
 from claimroles.plans.release import release_record, release_roles
-from claimroles.queries.inputs import loaded_roles, or_scratch, rereadable_roles, scratch_database
-from claimroles.roles.assembly import LOAD_TABLES
+from claimroles.queries.inputs import (
+    between_databases,
+    loaded_roles,
+    or_scratch,
+    rereadable_roles,
+    scratch_database,
+)
 from claimroles.roles.policies import CLAIM_FALLBACK, NO_FALLBACK, OWN_CASE, VEHICLE_FALLBACK
-from claimroles.sources.locations import RAW_TABLES, Locations
 from claimroles.sources.reading import CATALOG_PREFIX
 from claimroles.sources.scratch import keep, scratch_scope
 from claimroles.sources.staging import read_staging
@@ -72,12 +76,7 @@ def refresh_catalog_target(spark: SparkSession, folder: str) -> DataFrame:
     policy and then under the current one. Returns what a plain reader of that table then sees: the
     own-case roles, or still the earlier ones if duplicate keys have the second load refused.
     """
-    raw, intermediate = (scratch_database(spark, name) for name in ("raw", "intermediate"))
-    derived = [table for table in LOAD_TABLES if table not in RAW_TABLES]
-    locations = Locations(register_tables(spark, folder, intermediate, derived))
-    locations = locations.with_tables(register_tables(spark, folder, raw, RAW_TABLES), *RAW_TABLES)
-    staging, table = read_staging(spark, locations), f"{intermediate}.contact_roles"
-
+    staging, table = between_databases(spark, folder)
     load_roles(staging, CATALOG_PREFIX + table, CLAIM_FALLBACK)
     try:
         load_roles(staging, CATALOG_PREFIX + table, OWN_CASE)
@@ -86,6 +85,20 @@ def refresh_catalog_target(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(table)
 
 
+def merge_catalog_target(
+    spark: SparkSession, folder: str, *, cut_off: datetime = DEFAULT_CUT_OFF
+) -> DataFrame:
+    """Rehearse the cut-over between two databases: the bulk as of the cut-off, then the delta.
+
+    Returns what a plain reader of the catalog table then sees, which is a full own-case load.
+    """
+    staging, table = between_databases(spark, folder)
+    load_as_of(staging, CATALOG_PREFIX + table, cut_off)
+    with scratch_scope(spark):
+        merge_delta(staging, CATALOG_PREFIX + table, cut_off)
+    return spark.table(table)
+
+
 def quarantine_exposure_conflicts(
     spark: SparkSession, folder: str, *, output: str | None = None
 ) -> DataFrame:

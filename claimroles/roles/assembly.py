@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimroles.functions.ids import mint_role_id
@@ -48,6 +48,11 @@ class RoleLookups:
     offers: Offers
 
 
+def assignment_key() -> Column:
+    """The ``ASSIGNMENT_KEY`` as one value."""
+    return F.struct(*map(F.expr, ASSIGNMENT_KEY))
+
+
 def contact_roles(staging: Staging, policy: Policy = OWN_CASE) -> DataFrame:
     """The rows of the target table, computed lazily and without the check for duplicate keys."""
     return stored_roles(staging, policy).select(*CONTACT_ROLES.names)

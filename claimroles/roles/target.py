@@ -1,12 +1,14 @@
 """The target of loaded roles: a folder that loads, merges and streams share, or a catalog table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from claimroles.errors import SettingError
-from claimroles.roles.assembly import ASSIGNMENT_KEY
+from claimroles.errors import SchemaError, SettingError
+from claimroles.operators.joins import join_wide_rows
+from claimroles.roles.assembly import ASSIGNMENT_KEY, assignment_key
 from claimroles.roles.policies import OWN_CASE, Policy
 from claimroles.sources.catalog import CatalogTable
-from claimroles.sources.keyed import KeyedTable
+from claimroles.sources.keyed import DELETED, KeyedTable
 from claimroles.sources.reading import CATALOG_PREFIX, read_declared
 from claimroles.sources.schemas import CONTACT_ROLES, STORED_ROLES
 
@@ -14,7 +16,7 @@ from claimroles.sources.schemas import CONTACT_ROLES, STORED_ROLES
 def role_table(spark: SparkSession, target: str, policy: Policy = OWN_CASE) -> KeyedTable:
     """The table in a target folder, keyed by assignment. It need not exist yet."""
     if target.startswith(CATALOG_PREFIX):
-        raise SettingError(f"{target} can only be loaded whole; change a folder and export that")
+        raise SettingError(f"{target} takes only loads and merges; use a folder and export that")
     return KeyedTable(spark, target, "roles", STORED_ROLES, ASSIGNMENT_KEY, variant=policy.name)
 
 
@@ -32,45 +34,86 @@ def read_roles(spark: SparkSession, target: str) -> DataFrame:
 
 
 class FolderTarget:
-    """A full load's view of a target folder."""
+    """A batch job's view of a target folder. A merge writes only the rows that change."""
 
     def __init__(self, spark: SparkSession, folder: str, policy: Policy):
         self._table = role_table(spark, folder, policy)
-        self._table.version_to_replace()
+        self._as_opened = self._table.version_to_replace()
         self.blocked_keys_folder = f"{folder.rstrip('/')}.blocked"
 
-    def replace(self, stored_roles: DataFrame, run: str | None) -> DataFrame:
+    def replace(
+        self, stored_roles: DataFrame, run: str | None = None, for_merges: bool = False
+    ) -> DataFrame:
         """Make these rows the whole target, and return what readers then see."""
-        version = self._table.replace(stored_roles, run)
+        version = self._table.replace(stored_roles, run, in_buckets=for_merges)
         return self._table.read(version).select(*CONTACT_ROLES.names)
 
     def is_from(self, run: str) -> bool:
         """Whether that run wrote the current rows."""
         return self._table.current().run == run
 
+    def check_mergeable(self) -> None:
+        """Raise unless the target exists, and no other policy is known to have loaded it."""
+        self._table.check()
+        self._table.version_to_change()
+
+    def roles_near(self, claim_contacts: DataFrame) -> DataFrame:
+        """Stored rows, among which are all those of these claim contacts."""
+        return self._table.read(self._as_opened, near=claim_contacts)
+
+    def merge(self, changes: DataFrame) -> None:
+        """Apply stored rows by assignment, unless the target has changed since it was opened."""
+        self._table.upsert(changes, self._as_opened)
+
 
 class CatalogTarget:
-    """A full load's view of a catalog table, which has only the published columns."""
+    """The same for a catalog table, which has only the published columns.
+
+    Plain readers know nothing of change sets, so a merge copies the other rows to a new folder.
+    It neither works them out again nor, while the changed keys fit a sieve, shuffles them.
+    """
 
-    def __init__(self, spark: SparkSession, name: str):
-        self._table = CatalogTable(spark, name)
+    def __init__(self, spark: SparkSession, name: str, policy: Policy):
+        self._table, self._policy = CatalogTable(spark, name), policy.name
         self._table.check_replaceable(CONTACT_ROLES)
+        self._as_opened = self._table.state()
         self.blocked_keys_folder = f"{self._table.home}.blocked"
 
-    def replace(self, stored_roles: DataFrame, run: str | None) -> DataFrame:
-        """Make these rows the whole target, and return what readers then see."""
-        self._table.replace(stored_roles.select(*CONTACT_ROLES.names), run)
+    def replace(
+        self, stored_roles: DataFrame, run: str | None = None, for_merges: bool = False
+    ) -> DataFrame:
+        """Make these rows the whole target, in one layout for all uses, and return the table."""
+        self._table.replace(stored_roles.select(*CONTACT_ROLES.names), run, self._policy)
         return self._table.read()
 
     def is_from(self, run: str) -> bool:
         """Whether that run wrote the current rows."""
         return self._table.is_from(run)
 
+    def check_mergeable(self) -> None:
+        """Raise unless the target exists, and no other policy is known to have loaded it."""
+        name, loaded_under = self._table.name, self._table.variant()
+        if not self._as_opened:
+            raise SchemaError(f"there is no table {name} to merge into")
+        if loaded_under not in (None, self._policy):
+            raise SettingError(f"{name} holds {loaded_under} roles, not {self._policy} roles")
+
+    def roles_near(self, claim_contacts: DataFrame) -> DataFrame:
+        """All stored rows, since the table is not filed by claim contact."""
+        return self._table.read()
+
+    def merge(self, changes: DataFrame) -> None:
+        """Apply stored rows by assignment, unless the target has changed since it was opened."""
+        key = assignment_key()
+        untouched = join_wide_rows(self._table.read(), key, changes.select(key), "left_anti")
+        rows = untouched.unionByName(changes.where(~F.col(DELETED)).drop(DELETED))
+        self._table.replace(rows, variant=self._policy, after=self._as_opened)
+
 
 def open_target(
     spark: SparkSession, target: str, policy: Policy = OWN_CASE
 ) -> FolderTarget | CatalogTarget:
     """The folder or ``catalog:<table>`` to load; raises ``SettingError`` if it holds other data."""
     if target.startswith(CATALOG_PREFIX):
-        return CatalogTarget(spark, target.removeprefix(CATALOG_PREFIX))
+        return CatalogTarget(spark, target.removeprefix(CATALOG_PREFIX), policy)
     return FolderTarget(spark, target, policy)

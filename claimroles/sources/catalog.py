@@ -62,26 +62,40 @@ class CatalogTable:
         if layout != self._layout or entry.get("partition_columns"):
             raise SettingError(f"{self.name} is partitioned or not stored as {self._layout}")
 
-    def replace(self, rows: DataFrame, run: str | None = None) -> None:
-        """Create the table, or replace all rows of the table or view; ``run`` marks the folder.
-
-        Raises ``ConcurrentWriteError`` if another job has refreshed it in the meantime.
+    def replace(
+        self, rows: DataFrame, run: str | None = None, variant: str = "", after: str | None = None
+    ) -> None:
+        """Create the table, or replace all rows of the table or view, even with ones made from it.
+
+        ``run`` and ``variant`` go into the folder's name, and so change together with the rows.
+        Raises ``ConcurrentWriteError`` if another job has refreshed the table in the meantime, or
+        since it was in the ``state`` given as ``after``.
         """
         self.check_replaceable(rows.schema)
-        before = self._points_at()
-        location = self._versions / f"v{uuid4().hex[:12]}{_mark(run)}"
+        after = self.state() if after is None else after
+        location = self._versions / f"v{uuid4().hex[:12]}{variant and '_' + variant}{_mark(run)}"
         self._write(rows, location)
-        if self._points_at() != before:
+        if self.state() != after:
             raise ConcurrentWriteError(f"another job has refreshed {self.name}")
         self._switch_to(location, rows)
 
+    def state(self) -> str:
+        """What the name points at, which every refresh changes; empty if the name is free."""
+        entry = self._entry()
+        return entry.get("view_text") or entry.get("location", "")
+
+    def variant(self) -> str | None:
+        """The one that the current rows were written with, if any."""
+        named = re.search(r"\.versions/v[0-9a-f]{12}_(\w+)", self.state())
+        return named and named[1]
+
     def is_from(self, run: str) -> bool:
         """Whether that run wrote the current rows."""
-        return _mark(run) in self._points_at()
+        return _mark(run) in self.state()
 
     def folders(self) -> dict[str, bool]:
         """Each folder that a refresh has written, and whether it is the current one."""
-        current = self._points_at()
+        current = self.state()
         return {self._versions / name: name in current for name in sorted(self._versions.names())}
 
     def _write(self, rows: DataFrame, location: str) -> None:
@@ -118,10 +132,6 @@ class CatalogTable:
     def _columns(self) -> list:
         return self._spark.catalog.listColumns(self.name)
 
-    def _points_at(self) -> str:
-        entry = self._entry()
-        return entry.get("view_text") or entry.get("location", "")
-
     def _entry(self) -> dict:
         if not self._spark.catalog.tableExists(self.name):
             return {}

@@ -6,16 +6,29 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import functions as F
 
-from claimroles.errors import ConcurrentWriteError, SettingError
+from claimroles.audits.tracing import trace_roles
+from claimroles.errors import ConcurrentWriteError, SchemaError, SettingError
 from claimroles.operators.buckets import bucket_join
+from claimroles.operators.joins import BROADCAST_BYTES
+from claimroles.operators.sieves import SIEVE_BYTES
 from claimroles.operators.skew import HOT_KEY_ROWS, find_hot_keys
 from claimroles.plans.databases import BUCKET_KEYS, bucket_extract, register_tables
+from claimroles.plans.delta import load_as_of, merge_delta
 from claimroles.queries import inputs
-from claimroles.queries.jobs import load_from_bucketed_tables, refresh_catalog_target
+from claimroles.queries.jobs import (
+    DEFAULT_CUT_OFF,
+    load_from_bucketed_tables,
+    merge_catalog_target,
+    refresh_catalog_target,
+)
 from claimroles.roles.assembly import contact_roles
+from claimroles.roles.policies import CLAIM_FALLBACK
+from claimroles.roles.target import open_target, read_roles
 from claimroles.sources.catalog import CatalogTable, Layout, create_database
+from claimroles.sources.keyed import DELETED
 from claimroles.sources.locations import RAW_TABLES
 from claimroles.sources.schemas import CONTACT_ROLES, STAGING_SCHEMAS
+from claimroles.sources.scratch import keep
 from claimroles.sources.staging import read_staging
 from tests.extracts import worked_example
 from tests.helpers import (
@@ -31,6 +44,7 @@ from tests.helpers import (
     settings,
     stop,
 )
+from tests.test_delta import expected_changes
 
 
 @pytest.fixture
@@ -121,6 +135,76 @@ def test_a_refused_switch_leaves_the_earlier_roles(spark, messy):
     assert roles == defined_rows(messy.folder, "load_claim_fallback")
 
 
+def test_the_cut_over_ends_with_a_full_load(spark, sample):
+    roles = merge_catalog_target(spark, sample.folder)
+
+    assert roles.schema == CONTACT_ROLES
+    assert bag(roles) == defined_rows(sample.folder, "merge_catalog_target")
+
+
+def test_a_merge_by_name_survives_a_stop_and_a_repeat(spark, messy, database, monkeypatch):
+    staging, target = read_staging(spark, messy.folder), f"catalog:{database}.roles"
+    table = CatalogTable(spark, f"{database}.roles")
+    load_as_of(staging, target, DEFAULT_CUT_OFF)
+    old = bag(table.read())
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(CatalogTable, "_switch_to", stop)
+        merge_delta(staging, target, DEFAULT_CUT_OFF)
+    assert bag(table.read()) == old
+
+    changes = merge_delta(staging, target, DEFAULT_CUT_OFF)
+    assert bag(changes) == expected_changes(messy.folder, "load_contact_roles")
+    assert bag(table.read()) == defined_rows(messy.folder, "load_contact_roles")
+
+    merged = table.state()
+    assert merge_delta(staging, target, DEFAULT_CUT_OFF).isEmpty()
+    assert (table.state(), table.variant()) == (merged, "own_case")
+
+
+@pytest.mark.parametrize(
+    "limits",
+    [{}, {BROADCAST_BYTES: "0"}, {BROADCAST_BYTES: "0", SIEVE_BYTES: "0"}],
+    ids=["broadcast", "sieved", "shuffled"],
+)
+def test_changes_reach_a_table_that_another_system_loaded(spark, database, limits):
+    name, columns = f"{database}.roles", CONTACT_ROLES.names[::-1]
+    roles = spark.range(4).selectExpr("string(id) AS claim_contact_id", "'driver' AS role")
+    roles = roles.to(CONTACT_ROLES)
+    roles.where("claim_contact_id < 3").select(*columns).write.saveAsTable(name)
+    changes = roles.where("claim_contact_id > 0").withColumns(
+        {"exposure_id": F.lit(""), DELETED: F.col("claim_contact_id") == "1"}
+    )
+
+    with settings(spark, NO_BROADCAST | limits):
+        target = open_target(spark, f"catalog:{name}")
+        target.check_mergeable()
+        target.merge(keep(changes))
+
+    merged = spark.table(name)
+    assert merged.columns == columns
+    assert bag(merged.select("claim_contact_id", "exposure_id")) == dict.fromkeys(
+        [("0", None), ("2", ""), ("3", "")], 1
+    )
+
+
+def test_a_merge_needs_its_own_policy_and_an_unchanged_table(spark, example, database):
+    staging, target = read_staging(spark, example.folder), f"catalog:{database}.roles"
+    roles = read_roles(spark, example.target)
+
+    with pytest.raises(SchemaError, match="there is no table"):
+        merge_delta(staging, target, DEFAULT_CUT_OFF)
+    open_target(spark, target, CLAIM_FALLBACK).replace(roles, run="7")
+    with pytest.raises(SettingError, match="holds claim_fallback roles, not own_case roles"):
+        merge_delta(staging, target, DEFAULT_CUT_OFF)
+
+    overtaken = open_target(spark, target, CLAIM_FALLBACK)
+    open_target(spark, target, CLAIM_FALLBACK).replace(roles)
+    with pytest.raises(ConcurrentWriteError):
+        overtaken.merge(roles.withColumn(DELETED, F.lit(True)))
+    assert bag(read_roles(spark, target)) == bag(roles)
+
+
 def test_migrating_between_two_databases(spark, run, example, database, tmp_path, monkeypatch):
     before = files_in(example.folder)
     raw = register_tables(spark, example.folder, f"{database}_raw", RAW_TABLES)
@@ -141,7 +225,7 @@ def test_migrating_between_two_databases(spark, run, example, database, tmp_path
     monkeypatch.setattr(inputs, "contact_roles", stop)
     assert run(f"report hh_shared_role_summary {places}")[0] == 0
     assert re.fullmatch(r"current .*/roles.versions/v.*\n", run(f"status {target}")[1])
-    assert "can only be loaded whole" in run(f"merge {places} --since 2024-01-01")[1]
+    assert "takes only loads and merges" in run(f"compact {target}")[1]
     assert files_in(example.folder) == before
 
 
@@ -186,6 +270,18 @@ def test_a_load_from_buckets_shuffles_less(spark, sample, database):
     )
 
 
+def test_the_audits_trace_roles_without_moving_bucketed_headers(spark, sample, database):
+    staging, loaded = read_staging(spark, sample.folder), read_roles(spark, sample.target)
+    headers = CatalogTable(spark, f"{database}.headers", Layout("parquet", ("header_id",), 8))
+    headers.replace(staging.headers)
+
+    with settings(spark, NO_BROADCAST):
+        traced = trace_roles(loaded, staging.replace(headers=headers.read()))
+
+        assert physical_plan(traced).count("Exchange") == 1
+        assert bag(traced) == defined_rows(sample.folder, "decode_role_headers")
+
+
 @pytest.mark.parametrize("plan", [{}, AS_IF_LARGE], ids=["no hot keys", "many hot keys"])
 def test_buckets_change_no_role_of_a_messy_extract(spark, messy, plan):
     with settings(spark, plan):
