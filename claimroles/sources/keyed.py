@@ -88,10 +88,19 @@ class KeyedTable:
         touched = near.select(self._bucket(version.buckets)).distinct().collect()
         return self._read(version, {bucket for (bucket,) in touched})
 
-    def replace(self, rows: DataFrame, run: str | None = None, in_buckets: bool = False) -> Version:
-        """Make ``rows`` the whole table. Filing it ``in_buckets`` costs one more shuffle."""
-        buckets = self._buckets if in_buckets else 1
-        return self._write_full_copy(rows, self.version_to_replace(), run, self.content, buckets)
+    def replace(
+        self,
+        rows: DataFrame,
+        run: str | None = None,
+        in_buckets: bool = False,
+        after: Version | None = None,
+    ) -> Version:
+        """Make ``rows`` the whole table, unless it has moved on ``after`` that version.
+
+        Filing it ``in_buckets`` costs one more shuffle.
+        """
+        after, buckets = after or self.version_to_replace(), self._buckets if in_buckets else 1
+        return self._write_full_copy(rows, after, run, self.content, buckets)
 
     def upsert(
         self, rows: DataFrame, after: Version | None = None, run: str | None = None

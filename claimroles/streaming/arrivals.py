@@ -24,11 +24,12 @@ def read_arrivals(
 ) -> DataFrame:
     """The Parquet files that land in a folder, as a stream of one staging table's rows.
 
-    What has already landed is checked against the declared schema. The column ``SOURCE_FILE`` lets
-    ``start_upserts`` do the same for the files of each batch.
+    One file that has already landed is checked against the declared schema, so that a wrong folder
+    is refused at once. The column ``SOURCE_FILE`` lets ``start_upserts`` check every file with its
+    batch, and a restart need not open all that earlier runs have taken.
     """
     if any(not name.startswith((".", "_")) for name in Folder(spark, folder).names()):
-        read_declared(spark, table, folder, STAGING_SCHEMAS[table])
+        read_declared(spark, table, folder, STAGING_SCHEMAS[table], every_file=False)
     reader = spark.readStream.schema(STAGING_SCHEMAS[table])
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -10,7 +10,6 @@ from claimroles.operators.groups import stack
 from claimroles.operators.joins import flag_match, narrowed_to
 from claimroles.sources.keyed import KeyedTable
 from claimroles.sources.schemas import BIGINT, TEXT, schema_of
-from claimroles.sources.scratch import keep
 from claimroles.streaming.arrivals import SOURCE_FILE, start_upserts
 
 DAILY_COUNTS = schema_of(
@@ -33,13 +32,12 @@ def maintain_daily_counts(
 ) -> StreamingQuery:
     """Keep ``daily_count_table`` current for the two streams of exposures.
 
-    Each batch is counted and added to the days it touches. The table records the batch's number
-    in the same step, so a replayed batch is not added twice.
+    Each batch is added to the counts so far, and the table, a row for each day, is written anew.
+    It records the batch's number in the same step, so a replayed batch is not added twice.
     """
     spark = incidents.sparkSession
     table = daily_count_table(spark, target)
     table.version_to_change()
-    known = keep(incidents.select("incident_id").distinct())
     exposures = stack(
         rows.withColumn("product", F.lit(product.name))
         for product, rows in ((MOTOR, motor), (HOUSEHOLD, household))
@@ -48,7 +46,10 @@ def maintain_daily_counts(
     exposures = exposures.select(*(column for column in needed if column in exposures.columns))
 
     def upsert(references: DataFrame, number: int) -> None:
-        table.absorb(keep(count_batch(references, known)), _add_up, run=f"batch {number}")
+        version, run = table.version_to_change(), f"batch {number}"
+        if version.run != run:
+            counts = table.read(version).unionByName(count_batch(references, incidents))
+            table.replace(_add_up(counts), run, after=version)
 
     return start_upserts(exposures, upsert, target, every, [motor, household], references_in)
 
@@ -60,16 +61,13 @@ def references_in(exposures: DataFrame, *more_keys: str) -> DataFrame:
 
 
 def count_batch(references: DataFrame, incidents: DataFrame) -> DataFrame:
-    """The daily counts of stored ``references_in`` a batch; only incidents named there move."""
-    named = narrowed_to(incidents, references, "incident_id")
-    return (
-        flag_match(references, named, "incident_id", "found")
-        .groupBy(*_DAY)
-        .agg(
-            F.expr("sum(uses) AS exposures"),
-            F.expr("sum(if(incident_id IS NULL, uses, 0)) AS without_incident"),
-            F.expr("sum(if(incident_id IS NULL OR found, 0, uses)) AS not_found"),
-        )
+    """What the stored ``references_in`` a batch add to their days; only named incidents move."""
+    named = narrowed_to(incidents.select("incident_id"), references, "incident_id")
+    return flag_match(references, named, "incident_id", "found").selectExpr(
+        *_DAY,
+        "uses AS exposures",
+        "if(incident_id IS NULL, uses, 0) AS without_incident",
+        "if(incident_id IS NULL OR found, 0, uses) AS not_found",
     )
 
 
