@@ -7,7 +7,7 @@ finishes a star around its lowest node at once. Finished components cost nothing
 
 A step is an aggregate, which shrinks before its shuffle, and two lookups in which hubs are
 salted, so no task holds a hub's neighbours or a whole component. Once the graph is small enough to
-broadcast, its steps need no shuffle at all.
+broadcast, a step is one write and needs no shuffle at all.
 """
 
 from functools import reduce
@@ -28,8 +28,10 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """
     edges, merges = scratch.keep(_simple(edges)), []
     while not merges or row_count(edges):
-        edges = edges.coalesce(1) if fits_broadcast(edges) else edges
-        merges.append(scratch.keep(_choose_leaders(edges, step=len(merges))))
+        is_small = fits_broadcast(edges)
+        edges = edges.coalesce(1) if is_small else edges
+        leaders = _choose_leaders(edges, step=len(merges))
+        merges.append(leaders if is_small else scratch.keep(leaders))
         edges = scratch.keep(_contract(edges, merges[-1]))
 
     small = []
