@@ -5,15 +5,24 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from claimroles.llm.words import run_hashes, sorted_set, word_hashes
-from claimroles.llm.workers import from_text
+from claimroles.llm.words import run_hashes, sorted_set, split_words
+from claimroles.llm.workers import bounds_of, from_text, raw_bytes
 
 # Characters that are typical of markup, tables and decoration.
 SYMBOLS = "#*$%&|<>"
 
+_CHARACTER_CLASSES = {
+    "n_symbols": SYMBOLS,
+    "n_capitals": string.ascii_uppercase,
+    "n_digits": string.digits,
+    "n_punctuation": string.punctuation,
+}
+_PIECE_BITS = 32
+
 
 class Counts(NamedTuple):
     """A word is a run of characters other than ASCII white space."""
@@ -61,36 +70,54 @@ def measures(counts: Column) -> dict[str, Column]:
 
 
 def _count_all(texts: pa.Array) -> pa.Array:
-    fields = pa.struct([(name, pa.int64()) for name in Counts._fields])
-    return pa.array(list(map(_count, texts.to_pylist(), word_hashes(texts))), fields)
-
-
-def _count(text: str, words: np.ndarray) -> Counts:
-    data = text.encode()
-
-    def occurrences(characters: str) -> int:
-        return len(data) - len(data.translate(None, characters.encode()))
-
-    lines = [line for line in data.split(b"\n") if line.strip()]
-    return Counts(
-        n_words=len(words),
-        word_chars=len(text) - occurrences(string.whitespace),
-        n_symbols=occurrences(SYMBOLS),
-        n_dup_lines=len(lines) - len(set(lines)),
-        n_repeat_words=_words_in_repeats(words),
-        n_lines=len(lines),
-        n_distinct_words=len(sorted_set(words)),
-        n_capitals=occurrences(string.ascii_uppercase),
-        n_digits=occurrences(string.digits),
-        n_punctuation=occurrences(string.punctuation),
+    (words, word_bounds), (lines, line_bounds) = split_words(texts), _lines_with_words(texts)
+    own_words, n_lines = _numbered_by_text(words, word_bounds), np.diff(line_bounds)
+
+    def summed(of_words: np.ndarray) -> np.ndarray:
+        return np.diff(bounds_of(of_words)[word_bounds])
+
+    def distinct(numbers: np.ndarray) -> np.ndarray:
+        return np.bincount(sorted_set(numbers) >> _PIECE_BITS, minlength=len(texts))
+
+    counts = Counts(
+        n_words=np.diff(word_bounds),
+        word_chars=summed(pc.utf8_length(words).to_numpy()),
+        n_dup_lines=n_lines - distinct(_numbered_by_text(lines, line_bounds)),
+        n_repeat_words=summed(_in_repeated_triples(own_words)),
+        n_lines=n_lines,
+        n_distinct_words=distinct(own_words),
+        **_character_counts(texts),
     )
+    return pa.StructArray.from_arrays(counts, Counts._fields)
+
+
+def _lines_with_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    split = pc.split_pattern(texts, "\n")
+    filled = pc.binary_length(pc.ascii_ltrim_whitespace(split.flatten())).to_numpy() > 0
+    return split.flatten().filter(filled), bounds_of(filled)[split.offsets.to_numpy()]
 
 
-def _words_in_repeats(words: np.ndarray) -> int:
-    runs = run_hashes(words, 3)
-    order = np.argsort(runs)
-    like_next = np.flatnonzero(np.diff(runs[order]) == 0)
+def _numbered_by_text(pieces: pa.Array, bounds: np.ndarray) -> np.ndarray:
+    """Numbers that are equal just for equal pieces of one text, whose own number leads them."""
+    owners = np.arange(len(bounds) - 1).repeat(np.diff(bounds))
+    return owners << _PIECE_BITS | pieces.dictionary_encode().indices.to_numpy()
+
+
+def _in_repeated_triples(words: np.ndarray) -> np.ndarray:
+    """A triple that spans two texts is the only one with its mix of them, and so never repeats."""
+    triples = run_hashes(words.view(np.uint64), 3)
+    order = np.argsort(triples)
+    like_next = np.flatnonzero(np.diff(triples[order]) == 0)
     starts = np.concatenate([order[like_next], order[like_next + 1]])
     covered = np.zeros(len(words), bool)
     covered[starts] = covered[starts + 1] = covered[starts + 2] = True
-    return int(covered.sum())
+    return covered
+
+
+def _character_counts(texts: pa.Array) -> dict[str, np.ndarray]:
+    data, bounds = raw_bytes(texts)
+    content, counts = data.tobytes(), {}
+    for name, characters in _CHARACTER_CLASSES.items():
+        marks = content.translate(bytes(chr(byte) in characters for byte in range(256)))
+        counts[name] = np.diff(np.searchsorted(np.flatnonzero(np.frombuffer(marks, bool)), bounds))
+    return counts

@@ -1,6 +1,7 @@
 """Each report on the sample corpus, against SQL, a brute-force version or held-out labels."""
 
 import hashlib
+import random
 import re
 import string
 import zlib
@@ -17,7 +18,7 @@ from claimroles.llm import corpus, queries, statements
 from claimroles.llm.corpus import read_table
 from claimroles.llm.quality_grades import BUCKETS, fit_grade_model, grade
 from claimroles.llm.quality_rules import apply_quality_rules, learn_quality_rules
-from claimroles.llm.text_statistics import RATIOS
+from claimroles.llm.text_statistics import RATIOS, text_counts
 from claimroles.llm.url_filter import host_of
 from tests.helpers import bag
 from tests.llm.helpers import runs_python, stated_rows
@@ -162,6 +163,18 @@ def test_quality_verdicts(spark, sample_corpus, texts):
         assert row.kept == (not row.base_failed and (rule.outcome if rule else learned.default))
 
 
+def test_texts_that_are_counted_together_do_not_affect_each_other(spark, documents):
+    # Made up from so few characters that neighbouring texts share words, triples and lines.
+    rng = random.Random(0)
+    texts = ["".join(rng.choices("aaaAé1#   \n\n\x0b", k=rng.randrange(60))) for _ in range(2000)]
+
+    counted = documents(texts).select("text", text_counts(spark)).collect()
+
+    assert {text: counts.asDict() for text, counts in counted} == {
+        text: plain_counts(text) for text in texts
+    }
+
+
 def test_the_bounds_of_the_rules_can_be_set_and_are_reported(spark, sample_corpus, caplog):
     [rule] = corpus.learned_rules(spark, sample_corpus, most_rules=1, most_conditions=1).rules
 
