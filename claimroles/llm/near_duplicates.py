@@ -93,8 +93,9 @@ def _near_links(
 
     stars, labelled = _settle(_confirmed(nearest, sets, similarity), members, scratch)
     if row_count(crowded := scratch.keep(crowded_circles(labelled))):
-        crowd = salted_lookup(labelled, crowded, "pivot", "left_semi").select("node", "component")
-        own_sets = lookup_join(sets, scratch.keep(crowd.distinct()), "node").distinct()
+        template = F.max(F.struct("strangers", "pivot"))["pivot"].alias("template")
+        crowd = salted_lookup(labelled, crowded, "pivot").groupBy("node", "component").agg(template)
+        own_sets = lookup_join(sets, scratch.keep(crowd), "node").distinct()
         regrouped = scratch.keep(circles_by_prefix(scratch.keep(own_sets), similarity, scratch))
         nearest = scratch.keep(_nearest_pivots(regrouped, nodes, similarity))
         members = stack([salted_lookup(members, crowded, "pivot", "left_anti"), regrouped])

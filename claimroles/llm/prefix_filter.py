@@ -6,15 +6,18 @@ two sets overlap at most from their first common shingle on. That shingle must t
 in both, which a template's shingles do not. No link is lost by this.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimroles.llm.odd_sketches import Similarity
+from claimroles.operators.groups import stack
 from claimroles.operators.joins import salted_lookup
 from claimroles.sources.scratch import Scratch
 
 MOST_STRANGERS = 32
 
+_DESCRIPTION = ("node", "component", "n_shingles")
+
 
 def crowded_circles(members: DataFrame) -> DataFrame:
     """The pivots whose circles have over ``MOST_STRANGERS`` outside their largest component."""
@@ -26,8 +29,9 @@ def crowded_circles(members: DataFrame) -> DataFrame:
 def circles_by_prefix(sets: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
     """``(pivot, node, n_shingles)`` circles in which all linked nodes of different components meet.
 
-    ``sets`` is stored, with distinct rows of ``node``, ``component`` and ``shingles``. A bucket's
-    pivot is its member with the least of its own, which is the likeliest to link to the others.
+    ``sets`` is stored, with distinct rows of ``node``, ``component``, ``shingles`` and a similar
+    node as ``template``, whose choice affects only the work. A bucket's pivot is its member with
+    the least of its own, which is the likeliest to link to the others.
     """
     prefixes = scratch.keep(_shared_prefixes(sets, similarity.percent, scratch))
     buckets = prefixes.groupBy("shingle").agg(
@@ -47,20 +51,60 @@ def _shared_prefixes(sets: DataFrame, percent: int, scratch: Scratch) -> DataFra
 
     ``largest_partner`` is the size up to which that other set can then be.
     """
-    shingles = sets.select(
-        "node",
-        "component",
-        F.xxhash64("shingles").alias("version"),
-        F.size("shingles").cast("bigint").alias("n_shingles"),
-        "shingles",
-    ).select("node", "component", "version", "n_shingles", F.explode("shingles").alias("shingle"))
-    shared = scratch.keep(shingles.groupBy("shingle").count().where(F.col("count") > 1))
-    # A shingle that no other set has comes first and meets nothing, so only the others are ranked.
-    commonest_first = Window.partitionBy("node", "version").orderBy(F.desc("count"), "shingle")
-    rest = F.row_number().over(commonest_first).cast("bigint")
-    ranked = salted_lookup(shingles, shared, "shingle").withColumn("rest", rest)
     own_share = percent * F.col("n_shingles")
-    largest_partner = F.floor(((100 + percent) * F.col("rest") - own_share) / percent)
-    return ranked.where(100 * F.col("rest") >= own_share).select(
-        "shingle", "node", "component", "n_shingles", largest_partner.alias("largest_partner")
+    length = F.greatest(F.size("shared") - F.ceil(own_share / 100) + 1, F.lit(0)).cast("int")
+    prefixes = _shared_shingles(sets, scratch).select(
+        *_DESCRIPTION,
+        F.size("shared").cast("bigint").alias("n_shared"),
+        F.posexplode(F.slice(F.sort_array("shared"), 1, length)).alias("place", "shingle"),
+    )
+    rest = F.col("n_shared") - F.col("place")
+    largest_partner = F.floor(((100 + percent) * rest - own_share) / percent)
+    return prefixes.select("shingle", *_DESCRIPTION, largest_partner.alias("largest_partner"))
+
+
+def _shared_shingles(sets: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each set's ``shared`` shingles, under names that sort from the rarest to the commonest.
+
+    One that no other set has would come first and meet nothing. A set is taken as its template with
+    a few changes, so what a whole crowd has in common is counted and looked up only once.
+    """
+    sets = sets.withColumns(
+        {"version": F.xxhash64("shingles"), "n_shingles": F.size("shingles").cast("bigint")}
+    )
+    common, changes = _templates_and_changes(sets, scratch)
+    counts = stack([common, changes]).groupBy("shingle").agg(F.sum("holders").alias("n_sets"))
+    name = F.format_string("%016x%016x", "n_sets", "shingle").alias("name")
+    names = scratch.keep(counts.where(F.col("n_sets") > 1).select("shingle", name))
+
+    by_template = salted_lookup(common, names, "shingle").groupBy("template")
+    inherited = scratch.keep(by_template.agg(F.collect_list("name").alias("inherited")))
+    by_set = stack([sets.drop("shingles"), salted_lookup(changes, names, "shingle")])
+    edited = by_set.groupBy("node", "version").agg(
+        *(F.max(column).alias(column) for column in ("component", "n_shingles", "template")),
+        F.collect_list(F.when(F.col("holders") > 0, F.col("name"))).alias("added"),
+        F.collect_list(F.when(F.col("holders") < 0, F.col("name"))).alias("removed"),
+    )
+    shared = F.concat(F.array_except(F.coalesce("inherited", F.array()), "removed"), "added")
+    with_template = salted_lookup(edited, inherited, "template", "left", sampled=sets)
+    return with_template.select(*_DESCRIPTION, shared.alias("shared"))
+
+
+def _templates_and_changes(sets: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The shingles of templates, and those that sets add or remove, whose ``holders`` add up."""
+    own_first = F.struct(F.col("node") != F.col("template"), "node", "version")
+    templates = sets.groupBy("template").agg(
+        F.min_by("shingles", own_first).alias("base"), F.count("*").alias("holders")
+    )
+    templates = scratch.keep(templates)
+
+    def signed(shingles: Column, sign: int) -> Column:
+        holders = F.lit(sign).cast("bigint").alias("holders")
+        return F.transform(shingles, lambda shingle: F.struct(shingle.alias("shingle"), holders))
+
+    added, removed = F.array_except("shingles", "base"), F.array_except("base", "shingles")
+    changes = salted_lookup(sets, templates.drop("holders"), "template").select(
+        "node", "version", F.inline(F.concat(signed(added, 1), signed(removed, -1)))
     )
+    common = templates.select("template", "holders", F.explode("base").alias("shingle"))
+    return common, scratch.keep(changes)

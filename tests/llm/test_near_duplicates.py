@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from claimroles.llm import circle_tiles, near_duplicates, prefix_filter
 from claimroles.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from claimroles.llm.odd_sketches import Similarity
+from claimroles.sources.scratch import Scratch
 from tests.helpers import bag, settings
 from tests.llm.helpers import SHUFFLED_AND_SALTED, VOCABULARY, prose, with_clashing_columns
 
@@ -111,6 +112,24 @@ def test_pages_from_one_template_are_not_compared_in_pairs(documents, monkeypatc
     assert 200 < sum(kept for *_, kept in groups) < 300 and sum(strangers) < 40
 
 
+def test_prefixes_are_those_of_a_plain_count_whatever_the_templates(spark):
+    rng = random.Random(7)
+    sets = [(n // 2, rng.sample(range(-9, 30), rng.randint(0, 39)) + [99 + n]) for n in range(80)]
+    counts, expected = Counter(shingle for _, some in sets for shingle in some), Counter()
+    for node, some in sets:
+        ordered = sorted((counts[shingle], shingle % 2**64) for shingle in some)
+        for rest, (count, shingle) in enumerate(reversed(ordered), 1):
+            if count > 1 and 5 * rest >= 4 * len(some):
+                expected[node, shingle, (9 * rest - 4 * len(some)) // 4] += 1
+    rows = [(node, node, node % 7 * 9, some) for node, some in sets]
+    rows = spark.createDataFrame(rows, ["node", "component", "template", "shingles"])
+
+    with Scratch(spark) as scratch:
+        found = prefix_filter._shared_prefixes(scratch.keep(rows), 80, scratch).collect()
+
+    assert Counter((r.node, int(r.shingle[16:], 16), r.largest_partner) for r in found) == expected
+
+
 def test_odd_rows(documents):
     long = prose(random.Random(3), 60_000)
     rows = [(1, None), (2, None), (3, ""), (4, " \t\n"), (5, "One"), (6, " oNE\x0b"), (7, "É")]
