@@ -17,7 +17,7 @@ from claimroles.operators.joins import (
     spread_join,
     with_hot_keys,
 )
-from claimroles.operators.skew import HotKeys
+from claimroles.operators.skew import HotKeys, collapse_if, joined_once
 from claimroles.sources.staging import Staging
 
 SAMPLE_ROWS = 20
@@ -67,18 +67,25 @@ def orphan_exposure_summary(staging: Staging) -> DataFrame:
 
 def orphan_exposure_list(staging: Staging) -> DataFrame:
     """The orphan exposures, with their claim where it is known."""
-    orphans, claims = _orphan_exposures(staging), staging.claims.select("claim_id", *CLAIM_KEYS)
-    listed = left_join_with_repeats(orphans, claims, "claim_id", _hot_claims(staging))
+    claims = staging.claims.select("claim_id", *CLAIM_KEYS)
+
+    def with_claims(references: DataFrame, *_: str) -> DataFrame:
+        orphans = _orphans_among(references, staging)
+        return left_join_with_repeats(orphans, claims, "claim_id", _hot_claims(staging))
+
+    listed = joined_once(_has_many_copies(staging), _references(staging), with_claims)
     return listed.select(*CLAIM_KEYS, *_EXPOSURE)
 
 
 def orphan_prefix_profile(staging: Staging) -> DataFrame:
     """The rows of ``orphan_exposure_list`` counted by how their incident ID begins."""
     copies = staging.claims.groupBy("claim_id").agg(F.count("*").alias("copies"))
+    references = collapse_if(_has_many_copies(staging), _references(staging), "uses")
+    orphans = _orphans_among(references, staging)
     return (
-        spread_join(_orphan_exposures(staging), copies, "claim_id", "left", _hot_claims(staging))
+        spread_join(orphans, copies, "claim_id", "left", _hot_claims(staging))
         .groupBy(id_shape(F.rtrim("incident_id")).alias("id_prefix"), "loss_party")
-        .agg(F.sum(F.coalesce("copies", F.lit(1))).alias("exposures"))
+        .agg(F.sum(F.col("uses") * F.coalesce("copies", F.lit(1))).alias("exposures"))
     )
 
 
@@ -111,14 +118,18 @@ def orphan_role_list(orphans: DataFrame, staging: Staging) -> DataFrame:
     return listed.select(*CLAIM_KEYS, *ROLE_DETAIL)
 
 
-def _orphan_exposures(staging: Staging) -> DataFrame:
-    references = staging.exposures_household.where(F.isnotnull("incident_id"))
-    return lacking_match(
-        references.select("claim_id", *_EXPOSURE),
-        staging.incidents,
-        "incident_id",
-        staging.hot_keys("exposures_household", "incident_id"),
-    )
+def _references(staging: Staging) -> DataFrame:
+    exposures = staging.exposures_household.select("claim_id", *_EXPOSURE)
+    return exposures.where(F.isnotnull("incident_id"))
+
+
+def _orphans_among(references: DataFrame, staging: Staging) -> DataFrame:
+    hot = staging.hot_keys("exposures_household", "incident_id")
+    return lacking_match(references, staging.incidents, "incident_id", hot)
+
+
+def _has_many_copies(staging: Staging) -> bool:
+    return staging.has_many_copies("exposures_household")
 
 
 def _hot_claims(staging: Staging) -> HotKeys | None:

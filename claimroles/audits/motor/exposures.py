@@ -11,6 +11,7 @@ from claimroles.functions.evidence import Listing, describe_exposure, describe_i
 from claimroles.operators.groups import lowest, stack
 from claimroles.operators.joins import having_match, lacking_match, left_join_with_repeats
 from claimroles.operators.lists import summarise_with_lists
+from claimroles.operators.skew import joined_once
 from claimroles.sources.staging import Staging
 
 _DETAIL = ("case_id", "exposure_id", "origin", "incident_id", "incident_type")
@@ -75,7 +76,11 @@ def case_detail(staging: Staging, case_id: int | None = None) -> DataFrame:
 
     gap = F.when(F.isnull("incident_id"), "no_incident").when(F.isnull("incident_type"), "no_type")
     hot = staging.hot_keys("exposures_motor", "case_id")
-    present = having_match(exposures, cases, "case_id", hot).withColumn("gap", gap)
+    present = joined_once(
+        staging.has_many_copies("exposures_motor"),
+        exposures,
+        lambda rows, *_: having_match(rows, cases, "case_id", hot).withColumn("gap", gap),
+    )
     absent = lacking_match(cases, exposures, "case_id").withColumn("gap", F.lit("no_exposure"))
     return stack([present, absent])
 
@@ -91,9 +96,12 @@ def case_incident_check(staging: Staging, case_id: int | None = None) -> DataFra
     incidents = staging.incidents.select("incident_id", F.lit("found").alias("status"))
     hot = staging.hot_keys("exposures_motor", "incident_id")
     unmatched = F.when(F.isnull("incident_id"), "no_incident").otherwise("not_found")
-    return left_join_with_repeats(exposures, incidents, "incident_id", hot).select(
-        *_DETAIL, F.coalesce("status", unmatched).alias("status")
+    checked = joined_once(
+        staging.has_many_copies("exposures_motor"),
+        exposures,
+        lambda rows, *_: left_join_with_repeats(rows, incidents, "incident_id", hot),
     )
+    return checked.select(*_DETAIL, F.coalesce("status", unmatched).alias("status"))
 
 
 def exposure_rule_listing(code_lists: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ from claimroles.operators.joins import (
     with_hot_keys,
 )
 from claimroles.operators.lists import with_list
-from claimroles.operators.skew import find_hot_keys
+from claimroles.operators.skew import find_hot_keys, joined_once
 from claimroles.roles.contacts import TYPE_CODES, hot_cases, hot_roots, of_product, with_own_case
 from claimroles.sources.staging import Staging
 
@@ -116,15 +116,20 @@ def contacts_without_exposure(
 ) -> DataFrame:
     """The hire-company contacts on third-party cases that have no hire exposure."""
     rules = motor_rules(staging, is_code("role", *hire_roles)).select(*TYPE_CODES, "role")
-    companies = with_own_case(contacts_under_rules(staging, rules), staging)
     cases = lacking_match(
         case_records_of_kind(staging, MOTOR_THIRD_PARTY_CASE).select("case_id"),
         _of_origin(staging, THIRD_PARTY_HIRE),
         "case_id",
     )
-    companies = spread_join(companies, cases, "case_id", hot=hot_cases(staging))
     claims = of_product(staging.claims, MOTOR).select(*CLAIM_KEYS)
-    return spread_join(companies, claims, "root_case_id", hot=hot_roots(staging)).select(
+
+    def on_such_cases(contacts: DataFrame, *_: str) -> DataFrame:
+        contacts = with_own_case(contacts, staging)
+        contacts = spread_join(contacts, cases, "case_id", hot=hot_cases(staging))
+        return spread_join(contacts, claims, "root_case_id", hot=hot_roots(staging))
+
+    companies = contacts_under_rules(staging, rules)
+    return joined_once(staging.has_many_copies("contacts"), companies, on_such_cases).select(
         *CLAIM_KEYS, "case_id", "role", "header_id", "contact_id"
     )
 

@@ -3,7 +3,7 @@
 What a sample finds only steers rows to tasks and never changes a result.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +19,7 @@ _MOST_SALTED_KEYS = 256
 _BYTES_PER_ROW = 20
 _HOT_KEYS_PER_TASK = 5
 _SLICES_PER_PARTITION = 4
+_COPIES, _COPY = "_copies", "_copy"
 
 
 @dataclass(frozen=True)
@@ -77,7 +78,7 @@ def sample_hot_keys(rows: DataFrame, terms: Sequence[str]) -> list[HotKeys | Non
         .orderBy(F.desc("count"))
         .take(_MOST_SALTED_KEYS * len(terms))
     )
-    slices = _SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = _SLICES_PER_PARTITION * _shuffle_partitions(rows)
     found = [tuple(row[name] for row in heaviest if row[name] is not None) for name in names]
     return [HotKeys(term, values, slices) if values else None for term, values in zip(terms, found)]
 
@@ -104,10 +105,29 @@ def collapse_if(wanted: bool, rows: DataFrame, count: str) -> DataFrame:
     return rows.withColumn(count, F.lit(1).cast("bigint"))
 
 
+def joined_once(many_copies: bool, rows: DataFrame, joins: Callable[..., DataFrame]) -> DataFrame:
+    """``joins(rows, *carried)``, for joins that treat each row on its own and keep its repeats.
+
+    With ``many_copies``, those of a row pass the joins as one, with their number in the ``carried``
+    column. They are then made again in portions, each by another task, for two more shuffles.
+    """
+    if not many_copies:
+        return joins(rows)
+    joined, portion = joins(collapse_if(True, rows, _COPIES), _COPIES), _hot_rows(rows)
+    firsts = joined.withColumn(_COPY, F.explode(F.sequence(F.lit(1), _COPIES, F.lit(portion))))
+    dealt = firsts.repartition(_shuffle_partitions(rows), *firsts.columns)
+    last = F.least(F.col(_COPY) + portion - 1, F.col(_COPIES))
+    return dealt.withColumn(_COPY, F.explode(F.sequence(_COPY, last))).drop(_COPY, _COPIES)
+
+
 def _has_many_copies(rows: DataFrame, telling: Sequence[str]) -> bool:
     digests = rows.selectExpr(f"xxhash64({', '.join(telling)}) AS digest")
     return find_hot_keys(digests, "digest") is not None
 
 
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _hot_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))

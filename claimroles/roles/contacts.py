@@ -5,6 +5,8 @@ that is what an analyst is looking for. The load passes ``distinct=True`` so tha
 cannot multiply.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from claimroles.functions.codes import canonical, is_code
 from claimroles.operators.buckets import bucket_join
 from claimroles.operators.groups import distinct_if
 from claimroles.operators.joins import lookup_join, spread_join
-from claimroles.operators.skew import HotKeys
+from claimroles.operators.skew import HotKeys, joined_once
 from claimroles.sources.crowding import COPIES, crowding
 from claimroles.sources.staging import Staging
 
@@ -129,14 +131,20 @@ def claim_parties(staging: Staging) -> DataFrame:
     )
 
 
-def parties_by_risk(staging: Staging, *products: Product) -> DataFrame:
-    """One row per combination of contact, claim, claim contact and selected risk."""
-    return attach_to_claims(
-        product_contacts(staging.contacts, *products),
-        claims_with_risks(staging, *products),
-        staging.claim_contacts,
-        hot_roots(staging),
-    )
+def parties_by_risk(
+    staging: Staging, more_joins: Callable[..., DataFrame], *products: Product
+) -> DataFrame:
+    """One row per combination of contact, claim, claim contact and selected risk.
+
+    They pass ``more_joins`` as in ``joined_once``, so no task gets all copies of a contact row.
+    """
+    claims, hot = claims_with_risks(staging, *products), hot_roots(staging)
+
+    def joins(contacts: DataFrame, *carried: str) -> DataFrame:
+        return more_joins(attach_to_claims(contacts, claims, staging.claim_contacts, hot), *carried)
+
+    contacts = product_contacts(staging.contacts, *products)
+    return joined_once(staging.has_many_copies("contacts"), contacts, joins)
 
 
 def contact_base(staging: Staging) -> DataFrame:
@@ -145,9 +153,8 @@ def contact_base(staging: Staging) -> DataFrame:
     The header label describes the header's own type, which may differ from the contact's.
     """
     headers = _with_label(staging.headers, staging, "header_type", "header_label")
-    parties = with_headers(
-        parties_by_risk(staging), headers.drop("header_type_code"), hot_headers(staging)
-    )
+    headers, hot = headers.drop("header_type_code"), hot_headers(staging)
+    parties = parties_by_risk(staging, lambda parties, *_: with_headers(parties, headers, hot))
     return _with_label(parties, staging, "link_type", "link_label").select(
         "product",
         "claim_id",

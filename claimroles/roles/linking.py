@@ -126,11 +126,15 @@ def granted_roles(parties: DataFrame, grants: Column) -> DataFrame:
     return roles.withColumn("policy_id", F.expr("if(links_policy, claim_id, NULL)"))
 
 
-def link(roles: DataFrame, offers: Offers) -> DataFrame:
-    """The ``granted_roles`` of parties with a ``case_id``, with all three links."""
+def link(roles: DataFrame, offers: Offers, *carried: str) -> DataFrame:
+    """The ``granted_roles`` of parties with a ``case_id``, with all three links.
+
+    Of the parties' columns, the ``HOLDER_COLUMNS`` and the ``carried`` ones stay.
+    """
+    holder = (*HOLDER_COLUMNS, *carried)
     wants_link = "exposure_pick IS NOT NULL OR incident_pick IS NOT NULL"
     roles = roles.selectExpr(
-        *HOLDER_COLUMNS,
+        *holder,
         "role",
         "policy_id",
         "exposure_pick",
@@ -151,7 +155,7 @@ def link(roles: DataFrame, offers: Offers) -> DataFrame:
 
     roles = roles.withColumn("claim_ref", F.expr("if(on_loss, loss_claim_ref, claim_ref)"))
     return roles.selectExpr(
-        *HOLDER_COLUMNS, "role", first_offered("exposure"), first_offered("incident"), "policy_id"
+        *holder, "role", first_offered("exposure"), first_offered("incident"), "policy_id"
     )
 
 

@@ -21,7 +21,7 @@ from claimroles.functions.classify import (
 from claimroles.functions.codes import is_code
 from claimroles.operators.groups import distinct_if, stack
 from claimroles.operators.joins import spread_join
-from claimroles.operators.skew import find_hot_keys
+from claimroles.operators.skew import find_hot_keys, joined_once
 from claimroles.roles.contacts import claim_parties, with_own_case
 from claimroles.roles.linking import (
     HOLDER_COLUMNS,
@@ -37,6 +37,7 @@ from claimroles.roles.policies import OWN_CASE, Policy
 from claimroles.sources.crowding import FIRST_PARTY_CLAIM, THIRD_PARTY_CASE
 from claimroles.sources.staging import Staging
 
+_EXPOSURE_TABLES = ("exposures_motor", "exposures_household")
 _LOSS = ("product", "scope", "claim_id", "case_id", "exposure_id")
 _PARTY = ("claim_contact_id", "contact_id", "header_id")
 
@@ -57,7 +58,7 @@ def claimant_offers(staging: Staging, policy: Policy) -> Offers:
     owners = {Scope.CLAIM_LOSSES: FIRST_PARTY_CLAIM, Scope.CASE_LOSSES: THIRD_PARTY_CASE}
     hot_losses = hot_anchors(
         (scope, staging.hot_keys(table, owner))
-        for table in ("exposures_motor", "exposures_household")
+        for table in _EXPOSURE_TABLES
         for scope, owner in owners.items()
     )
     losses = _referenced_losses(*_scoped_losses(staging, policy), staging, distinct=True)
@@ -99,7 +100,11 @@ def _claimants(parties: DataFrame, scope: Scope, staging: Staging, policy: Polic
     in_scope = [rows.where(F.col("scope") == scope) for rows in _scoped_losses(staging, policy)]
     hot = find_hot_keys(stack(in_scope), scope.owner)
     losses = _referenced_losses(*in_scope, staging)
-    pairs = spread_join(losses, parties, [scope.owner, "product"], hot=hot)
+    pairs = joined_once(
+        any(map(staging.has_many_copies, _EXPOSURE_TABLES)),
+        losses,
+        lambda rows, *_: spread_join(rows, parties, [scope.owner, "product"], hot=hot),
+    )
     return pairs.select(
         "product", "claim_id", *_PARTY, "claim_ref", F.lit(CLAIMANT).alias("role"), "exposure_id"
     )
@@ -129,8 +134,12 @@ def _referenced_losses(
     Household exposures carry none, so one whose claim is unknown is left out.
     """
     references = staging.claims.select("claim_id", "claim_ref")
-    if distinct:
-        household = distinct_if(staging.has_many_copies("exposures_household"), household)
+    many_copies = staging.has_many_copies("exposures_household")
     hot = staging.hot_keys("exposures_household", "claim_id")
-    household = spread_join(household, references, "claim_id", hot=hot, distinct=distinct)
-    return distinct_if(distinct, motor.unionByName(household))
+
+    def referenced(rows: DataFrame, *_: str) -> DataFrame:
+        return spread_join(rows, references, "claim_id", hot=hot, distinct=distinct)
+
+    if distinct:
+        return motor.unionByName(referenced(distinct_if(many_copies, household))).distinct()
+    return motor.unionByName(joined_once(many_copies, household, referenced))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from claimroles.functions.codes import is_yes
 from claimroles.operators.groups import stack
 from claimroles.roles.contacts import (
+    CONTACT_KEY,
     hot_cases,
     hot_claims,
     of_product,
@@ -61,8 +62,10 @@ def pick_offers(staging: Staging, *linkings: Linking) -> Offers:
 
 def linked_rule_roles(staging: Staging, linking: Linking) -> DataFrame:
     """One product's rule-derived roles, with repeats and contacts without a role left in."""
-    parties = parties_by_risk(staging, linking.product).drop("contact_id", "root_case_id")
-    parties = with_rules(
-        with_own_case(parties, staging), rule_grants(staging.role_rules, linking), "grant"
-    )
-    return link(granted_roles(parties, F.col("matches")), pick_offers(staging, linking))
+    rules, offers = rule_grants(staging.role_rules, linking), pick_offers(staging, linking)
+
+    def linked(parties: DataFrame, *carried: str) -> DataFrame:
+        parties = with_rules(with_own_case(parties.drop(*CONTACT_KEY), staging), rules, "grant")
+        return link(granted_roles(parties, F.col("matches")), offers, *carried)
+
+    return parties_by_risk(staging, linked, linking.product)

@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimroles.operators.lookups import lookup_with_defaults
-from claimroles.roles.contacts import TYPE_CODES, of_product, parties_by_risk, with_own_case
+from claimroles.roles.contacts import (
+    CONTACT_KEY,
+    TYPE_CODES,
+    of_product,
+    parties_by_risk,
+    with_own_case,
+)
 from claimroles.sources.staging import Staging
 
 RULE_KEY = ("product", *TYPE_CODES)
@@ -25,8 +31,11 @@ def matched_rules(staging: Staging) -> DataFrame:
     """Every placed contact beside each rule it takes, with flags and hint as stored."""
     stored = F.struct("role", "link_policy", "link_exposure", "link_incident", "exposure_hint")
     rules = of_product(staging.role_rules).withColumn("rule", stored)
-    parties = parties_by_risk(staging).drop("contact_id", "root_case_id")
-    return with_rules(with_own_case(parties, staging), rules, "rule").select(
+
+    def on_own_case(parties: DataFrame, *_: str) -> DataFrame:
+        return with_own_case(parties.drop(*CONTACT_KEY), staging)
+
+    return with_rules(parties_by_risk(staging, on_own_case), rules, "rule").select(
         "product",
         "claim_id",
         "claim_contact_id",

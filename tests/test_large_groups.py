@@ -27,6 +27,9 @@ from claimroles.plans.packs import Report, save_pack
 from claimroles.roles.assembly import contact_roles
 from claimroles.roles.contacts import contact_base
 from claimroles.roles.increments import claim_contacts_of
+from claimroles.roles.mandatory import third_party_claimants
+from claimroles.roles.policies import OWN_CASE
+from claimroles.roles.rule_roles import linked_rule_roles
 from claimroles.sources.schemas import CONTACT_ROLES, STAGING_SCHEMAS
 from claimroles.sources.scratch import Scratch, keep
 from claimroles.sources.staging import read_staging
@@ -221,10 +224,39 @@ def test_a_placeholder_header_on_very_many_contacts(spark, example, worst_join,
         name: stored_rows(spark, STAGING_SCHEMAS[name], header_id="0L", **own)
         for name in ("contacts", "claims", "claim_contacts")
     }
-    report = partial(report, read_staging(spark, example.folder).replace(**tables))
 
-    assert worst_join(report) < 0.3
-    assert worst_join(report, hot_rows=10 * ROWS) == 1
+    def sampled_anew():
+        return report(read_staging(spark, example.folder).replace(**tables))
+
+    assert worst_join(sampled_anew) < 0.3
+    assert worst_join(sampled_anew, hot_rows=10 * ROWS) == 1
+
+
+@pytest.mark.parametrize(
+    ("table", "row", "report"),
+    [
+        ("contacts", "header_id = 141", partial(linked_rule_roles, linking=OWN_CASE.motor)),
+        ("exposures_motor", "exposure_id = 'mig:motor_tp_hm14'", exposures.case_incident_check),
+        ("exposures_household", "exposure_id = 'mig:hhtp23'", third_party_claimants),
+    ],
+)
+def test_very_many_copies_of_a_row_all_stay_and_are_shared_out(spark, example, table, row, report):
+    staging = read_staging(spark, example.folder)
+    copies = F.expr(f"explode(sequence(1, if({row}, {4 * ROWS + 1}, 1)))")
+    copied = staging.table(table).withColumn("copy", copies).drop("copy")
+    copied = {table: keep(copied)}
+
+    with settings(spark, FIXED_PARTITIONS):
+        shared_out = keep(report(staging.replace(**copied)))
+    with settings(spark, FIXED_PARTITIONS | {HOT_KEY_ROWS: str(10 * ROWS)}):
+        plain = keep(report(staging.replace(**copied)))
+
+    def counted(rows, *columns):
+        return {tuple(key): count for *key, count in rows.groupBy(*columns).count().collect()}
+
+    assert counted(shared_out, *plain.columns) == counted(plain, *plain.columns)
+    largest = [max(counted(rows, "_metadata.file_name").values()) for rows in (shared_out, plain)]
+    assert largest[0] < 0.3 * largest[1]
 
 
 def test_very_many_spellings_of_one_incident(spark, example, worst_join):
