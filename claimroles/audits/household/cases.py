@@ -25,6 +25,7 @@ from claimroles.operators.joins import (
     with_hot_keys,
 )
 from claimroles.operators.lists import summarise_with_lists, with_list
+from claimroles.operators.skew import joined_once
 from claimroles.roles.contacts import hot_cases, of_product
 from claimroles.sources.staging import Staging
 
@@ -47,11 +48,16 @@ def case_profile(details: DataFrame) -> DataFrame:
 
 def cases_without_exposure(staging: Staging) -> DataFrame:
     """The third-party cases that got no exposure; for recovery cases that is by design."""
-    cases = lacking_match(_third_party_cases(staging), staging.exposures_household, "case_id")
     claims = of_product(staging.claims, HOUSEHOLD).select(*CLAIM_KEYS)
     hot = staging.hot_keys("case_records", "root_case_id")
     reason = F.when(is_code("case_type", "REC"), "by_design").otherwise("not_created")
-    return spread_join(cases, claims, "root_case_id", hot=hot).select(
+
+    def unexposed(cases: DataFrame, *_: str) -> DataFrame:
+        cases = lacking_match(cases, staging.exposures_household, "case_id")
+        return spread_join(cases, claims, "root_case_id", hot=hot)
+
+    many_copies = staging.has_many_copies("case_records")
+    return joined_once(many_copies, _third_party_cases(staging), unexposed).select(
         *CLAIM_KEYS, "case_id", "case_type", reason.alias("reason")
     )
 

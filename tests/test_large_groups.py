@@ -238,10 +238,13 @@ def test_a_placeholder_header_on_very_many_contacts(spark, example, worst_join,
         ("contacts", "header_id = 141", partial(linked_rule_roles, linking=OWN_CASE.motor)),
         ("exposures_motor", "exposure_id = 'mig:motor_tp_hm14'", exposures.case_incident_check),
         ("exposures_household", "exposure_id = 'mig:hhtp23'", third_party_claimants),
+        ("case_records", "case_id = 47", cases.cases_without_exposure),
     ],
 )
-def test_very_many_copies_of_a_row_all_stay_and_are_shared_out(spark, example, table, row, report):
-    staging = read_staging(spark, example.folder)
+def test_very_many_copies_of_a_row_all_stay_and_are_shared_out(
+    spark, example, troubled, table, row, report
+):
+    staging = read_staging(spark, (troubled if table == "case_records" else example).folder)
     copies = F.expr(f"explode(sequence(1, if({row}, {4 * ROWS + 1}, 1)))")
     copied = staging.table(table).withColumn("copy", copies).drop("copy")
     copied = {table: keep(copied)}
