@@ -34,6 +34,7 @@ from claimroles.sources.publishing import Publication
 from claimroles.sources.reading import CATALOG_PREFIX
 from claimroles.sources.scratch import keep, scratch_scope
 from claimroles.sources.staging import Staging, read_staging
+from claimroles.sources.views import folder_behind
 from claimroles.streaming.arrivals import read_arrivals
 from claimroles.streaming.case_links import case_link_table, maintain_case_links
 from claimroles.streaming.contact_roles import maintain_contact_roles
@@ -69,6 +70,7 @@ OPTIONS = {
         "help": "take one table from another folder or database; may be repeated",
     },
     "target": {"help": f"the table's folder, or {CATALOG_PREFIX}DATABASE.TABLE"},
+    "view": {"help": "the name to read the target by, as DATABASE.VIEW"},
     "database": {"help": "the database of the catalog to fill"},
     "buckets": {"type": int, "help": "the buckets of each table, and so the tasks of each join"},
     "role_cache": {"help": "a folder that keeps each extract's roles for reports without a target"},
@@ -218,21 +220,30 @@ def export_report(spark: SparkSession, args: Namespace) -> None:
     _deliver_report(pack.report(args.name), args)
 
 
+def expose(spark: SparkSession, args: Namespace) -> None:
+    """Add a catalog view of the target, which then follows every load, merge and stream batch."""
+    table = TABLES[args.table](spark, args.target)
+    table.check()
+    table.expose(args.view)
+    print(f"{CATALOG_PREFIX}{args.view} follows {table.location}")
+
+
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Fold the target's pending changes into one plain Parquet folder."""
     table = TABLES[args.table](spark, args.target)
     table.check()
-    print(f"{args.target}/{table.compact().subfolders[0]}")
+    print(f"{table.location}/{table.compact().subfolders[0]}")
 
 
 def status(spark: SparkSession, args: Namespace) -> None:
     """Say which subfolders of a target or report folder are current, and which may be deleted."""
-    if args.target.startswith(CATALOG_PREFIX):
+    location = folder_behind(spark, args.target)
+    if location is None:
         folders = CatalogTable(spark, args.target.removeprefix(CATALOG_PREFIX)).folders()
         for folder, is_current in folders.items():
             print("current" if is_current else "unused", folder)
         return
-    publication = Publication(spark, args.target)
+    publication = Publication(spark, location)
     version = publication.current()
     print(f"version {version.number}: {version.content or 'nothing published'}")
     for name in version.subfolders:
@@ -275,6 +286,7 @@ def build_parser() -> ArgumentParser:
     single.add_argument("name", choices=sorted(REPORTS), metavar="NAME", help="one of: %(choices)s")
     command(export, ["target"], "table", *_RESULT_OPTIONS)
     command(export_report, ["output"], *_RESULT_OPTIONS).add_argument("name", metavar="NAME")
+    command(expose, ["target", "view"], "table")
     command(compact, ["target"], "table")
     command(status, ["target"])
     return parser

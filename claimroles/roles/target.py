@@ -8,16 +8,17 @@ from claimroles.operators.joins import join_wide_rows
 from claimroles.roles.assembly import ASSIGNMENT_KEY, assignment_key
 from claimroles.roles.policies import OWN_CASE, Policy
 from claimroles.sources.catalog import CatalogTable
-from claimroles.sources.keyed import DELETED, KeyedTable
+from claimroles.sources.keyed import DELETED
 from claimroles.sources.reading import CATALOG_PREFIX, read_declared
 from claimroles.sources.schemas import CONTACT_ROLES, STORED_ROLES
+from claimroles.sources.views import FollowedTable, folder_behind
 
 
-def role_table(spark: SparkSession, target: str, policy: Policy = OWN_CASE) -> KeyedTable:
-    """The table in a target folder, keyed by assignment. It need not exist yet."""
-    if target.startswith(CATALOG_PREFIX):
-        raise SettingError(f"{target} takes only loads and merges; use a folder and export that")
-    return KeyedTable(spark, target, "roles", STORED_ROLES, ASSIGNMENT_KEY, variant=policy.name)
+def role_table(spark: SparkSession, target: str, policy: Policy = OWN_CASE) -> FollowedTable:
+    """The table in a folder or behind a view, keyed by assignment. It need not exist yet."""
+    return FollowedTable(
+        spark, target, "roles", STORED_ROLES, ASSIGNMENT_KEY, CONTACT_ROLES, variant=policy.name
+    )
 
 
 def read_roles(spark: SparkSession, target: str) -> DataFrame:
@@ -53,9 +54,13 @@ class FolderTarget:
         return self._table.current().run == run
 
     def check_mergeable(self) -> None:
-        """Raise unless the target exists, and no other policy is known to have loaded it."""
+        """Raise unless the target exists, and no other policy is known to have loaded it.
+
+        Its views catch up now, since the repeat of a stopped merge may have nothing to publish.
+        """
         self._table.check()
         self._table.version_to_change()
+        self._table.update_views()
 
     def roles_near(self, claim_contacts: DataFrame) -> DataFrame:
         """Stored rows, among which are all those of these claim contacts."""
@@ -114,6 +119,6 @@ def open_target(
     spark: SparkSession, target: str, policy: Policy = OWN_CASE
 ) -> FolderTarget | CatalogTarget:
     """The folder or ``catalog:<table>`` to load; raises ``SettingError`` if it holds other data."""
-    if target.startswith(CATALOG_PREFIX):
-        return CatalogTarget(spark, target.removeprefix(CATALOG_PREFIX), policy)
-    return FolderTarget(spark, target, policy)
+    if folder := folder_behind(spark, target):
+        return FolderTarget(spark, folder, policy)
+    return CatalogTarget(spark, target.removeprefix(CATALOG_PREFIX), policy)

@@ -19,6 +19,8 @@ from pyspark.sql.types import StructType
 from claimroles.errors import ConcurrentWriteError, SettingError
 from claimroles.sources.files import Folder
 
+_FOLLOWS = "claimroles.follows"
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -51,6 +53,8 @@ class CatalogTable:
         entry = self._entry()
         if not entry:
             return
+        if folder := _followed_by(entry):
+            raise SettingError(f"{self.name} follows {folder}, and changes only with that")
         found = [(column.name, column.dataType) for column in self._columns()]
         if sorted(found) != sorted((f.name, f.dataType.simpleString()) for f in schema):
             raise SettingError(f"{self.name} has other columns than {schema.simpleString()}")
@@ -98,6 +102,19 @@ class CatalogTable:
         current = self.state()
         return {self._versions / name: name in current for name in sorted(self._versions.names())}
 
+    def followed_folder(self) -> str | None:
+        """The folder that was last given to ``follow``, if this is such a view."""
+        return _followed_by(self._entry())
+
+    def follow(self, folder: str, definition: str) -> None:
+        """Create or redefine the view as this SQL over a folder."""
+        if self._spark.catalog.tableExists(self.name):
+            self._spark.sql(f"ALTER VIEW {self.name} AS {definition}")
+        else:
+            # In hex, since Spark will not give back a property that has a word such as "token".
+            marked = f"TBLPROPERTIES ('{_FOLLOWS}' = '{folder.encode().hex()}')"
+            self._spark.sql(f"CREATE VIEW {self.name} {marked} AS {definition}")
+
     def _write(self, rows: DataFrame, location: str) -> None:
         layout = self._layout
         if not layout.bucket_by:
@@ -115,14 +132,14 @@ class CatalogTable:
     def _switch_to(self, location: str, rows: DataFrame) -> None:
         entry, layout = self._entry(), self._layout
         if entry.get("type") == "VIEW":
-            columns = _listed([column.name for column in self._columns()])
-            files = f"parquet.{_listed([location])}"
+            columns = listed([column.name for column in self._columns()])
+            files = f"parquet.{listed([location])}"
             self._spark.sql(f"ALTER VIEW {self.name} AS SELECT {columns} FROM {files}")
         elif entry:
             self._spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_literal(location)}")
         else:
-            columns = ", ".join(f"{_listed([name])} {kind}" for name, kind in rows.dtypes)
-            keys = _listed(layout.bucket_by)
+            columns = ", ".join(f"{listed([name])} {kind}" for name, kind in rows.dtypes)
+            keys = listed(layout.bucket_by)
             bucketing = f"CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {layout.buckets} BUCKETS"
             self._spark.sql(
                 f"CREATE TABLE {self.name} ({columns}) USING {_checked_name(layout.file_format)} "
@@ -145,6 +162,11 @@ def create_database(spark: SparkSession, name: str, location: str | None = None)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_checked_name(name)} {place}")
 
 
+def listed(identifiers: Sequence[str]) -> str:
+    """Names or paths, quoted for SQL and separated by commas."""
+    return ", ".join("`" + identifier.replace("`", "``") + "`" for identifier in identifiers)
+
+
 def _checked_name(name: str) -> str:
     if not re.fullmatch(r"\w+(\.\w+)*", name, re.ASCII):
         raise SettingError(f"{name!r} is no name made of letters, digits, underscores and dots")
@@ -155,8 +177,8 @@ def _mark(run: str | None) -> str:
     return f"-{run}-run" if run else ""
 
 
-def _listed(identifiers: Sequence[str]) -> str:
-    return ", ".join("`" + identifier.replace("`", "``") + "`" for identifier in identifiers)
+def _followed_by(entry: dict) -> str | None:
+    return bytes.fromhex(entry.get("table_properties", {}).get(_FOLLOWS, "")).decode() or None
 
 
 def _literal(text: str) -> str:

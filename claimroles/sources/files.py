@@ -29,6 +29,10 @@ class Folder:
         """The path from the root of the file system, without scheme or host."""
         return self._files.makeQualified(self._path).toUri().getPath()
 
+    def qualified(self) -> str:
+        """The location with its scheme and host, which means the same in any session."""
+        return self._files.makeQualified(self._path).toString()
+
     def names(self) -> list[str]:
         """The names of the files and folders directly inside."""
         if not self._files.exists(self._path):

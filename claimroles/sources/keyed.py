@@ -15,12 +15,9 @@ from claimroles.sources.reading import read_declared
 from claimroles.sources.schemas import schema_of
 
 TARGET_BUCKETS = "spark.claimroles.targetBuckets"
-DELETED = "_deleted"
+DELETED, VERSION, BUCKET = "_deleted", "_version", "key_bucket"
 MOST_CHANGE_SETS = 15
 
-_VERSION = "_version"
-_BUCKET = "key_bucket"
-
 
 class KeyedTable:
     """A Parquet table with one row per key, which can be replaced or changed by key.
@@ -117,7 +114,7 @@ class KeyedTable:
             rows = rows.where(~F.col(DELETED))
             return self._write_full_copy(rows, after, run, self.content, self._buckets)
 
-        stamp = F.lit(after.number + 1).cast("bigint").alias(_VERSION)
+        stamp = F.lit(after.number + 1).cast("bigint").alias(VERSION)
         name, held = self._write(rows.select(*self.schema.names, DELETED, stamp), after)
         changed = replace(after, subfolders=[*after.subfolders, name], held=after.held | held)
         return self._fold_piles(self._publication.publish(after, replace(changed, run=run)))
@@ -155,7 +152,7 @@ class KeyedTable:
 
     def _fold_piles(self, version: Version) -> Version:
         """Give each bucket with more than ``MOST_CHANGE_SETS`` a new full copy."""
-        copies, change_sets = _split(version)
+        copies, change_sets = split(version)
         if version.buckets == 1:
             return self.compact() if len(change_sets) > MOST_CHANGE_SETS else version
         depths = Counter(bucket for name in change_sets for bucket in version.held[name])
@@ -185,10 +182,10 @@ class KeyedTable:
         if after.buckets == 1:
             rows.write.parquet(folder.location)
             return name, {}
-        filed = rows.withColumn(_BUCKET, self._bucket(after.buckets)).hint("rebalance", _BUCKET)
-        filed.write.partitionBy(_BUCKET).parquet(folder.location)
+        filed = rows.withColumn(BUCKET, self._bucket(after.buckets)).hint("rebalance", BUCKET)
+        filed.write.partitionBy(BUCKET).parquet(folder.location)
         found = [entry.partition("=") for entry in folder.names()]
-        return name, {name: sorted(int(number) for column, _, number in found if column == _BUCKET)}
+        return name, {name: sorted(int(number) for column, _, number in found if column == BUCKET)}
 
     def _bucket(self, buckets: int) -> Column:
         return F.pmod(F.xxhash64(self._filed_by), F.lit(buckets))
@@ -199,14 +196,14 @@ class KeyedTable:
         if version.buckets == 1:
             return [self._publication.folder / name for name in names]
         return [
-            self._publication.folder / f"{name}/{_BUCKET}={bucket}"
+            self._publication.folder / f"{name}/{BUCKET}={bucket}"
             for name in names
             for bucket in version.held[name]
             if wanted is None or bucket in wanted
         ]
 
     def _read(self, version: Version, buckets: Collection[int] | None = None) -> DataFrame:
-        copies, change_sets = (self._paths(version, names, buckets) for names in _split(version))
+        copies, change_sets = (self._paths(version, names, buckets) for names in split(version))
         if copies:
             rows = self.spark.read.schema(self.schema).parquet(*copies)
         else:
@@ -214,12 +211,12 @@ class KeyedTable:
         return self._overlay(rows, change_sets) if change_sets else rows
 
     def _overlay(self, rows: DataFrame, change_sets: Sequence[str]) -> DataFrame:
-        bookkeeping = schema_of(**{DELETED: BooleanType(), _VERSION: LongType()})
+        bookkeeping = schema_of(**{DELETED: BooleanType(), VERSION: LongType()})
         reader = self.spark.read.schema(StructType([*self.schema, *bookkeeping]))
         changes = reader.parquet(*change_sets)
         latest = (
             changes.groupBy(F.hash(self.key), self.key)
-            .agg(F.max_by(F.struct(*self.schema.names, DELETED), _VERSION).alias("_row"))
+            .agg(F.max_by(F.struct(*self.schema.names, DELETED), VERSION).alias("_row"))
             .select("_row.*")
         )
         untouched = self._match_keys(rows, changes, "left_anti")
@@ -231,5 +228,6 @@ class KeyedTable:
         return rows.join(keys, [F.hash(self.key) == F.hash("_key"), self.key == F.col("_key")], how)
 
 
-def _split(version: Version) -> tuple[Sequence[str], Sequence[str]]:
+def split(version: Version) -> tuple[Sequence[str], Sequence[str]]:
+    """The subfolders with whole rows, and those with changes."""
     return version.subfolders[: version.copies], version.subfolders[version.copies :]

@@ -8,7 +8,7 @@ are still running.
 
 import json
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
@@ -40,8 +40,11 @@ class Version:
 class Publication:
     """A folder whose content is replaced all at once or not at all."""
 
-    def __init__(self, spark: SparkSession, location: str):
-        self.folder = Folder(spark, location)
+    def __init__(
+        self, spark: SparkSession, location: str, afterwards: Callable[[], None] = lambda: None
+    ):
+        """``afterwards`` is called whenever this job has published a version."""
+        self.folder, self._afterwards = Folder(spark, location), afterwards
         self._versions = Folder(spark, self.folder / "_versions")
 
     def current(self) -> Version:
@@ -81,6 +84,7 @@ class Publication:
         version = replace(state, number=after.number + 1, subfolders=list(state.subfolders))
         if not self._versions.create_text(_file_of(version.number), json.dumps(asdict(version))):
             raise ConcurrentWriteError(f"another job has written to {self.folder.location}")
+        self._afterwards()
         return version
 
 

@@ -15,6 +15,7 @@ from claimroles.roles.picks import (
 from claimroles.sources.keyed import KeyedTable
 from claimroles.sources.schemas import BIGINT, TEXT, schema_of
 from claimroles.sources.scratch import scratch_scope
+from claimroles.sources.views import FollowedTable
 from claimroles.streaming.arrivals import start_upserts
 
 CASE_LINKS = schema_of(
@@ -34,9 +35,9 @@ _CANDIDATES = schema_of(
 )
 
 
-def case_link_table(spark: SparkSession, target: str) -> KeyedTable:
+def case_link_table(spark: SparkSession, target: str) -> FollowedTable:
     """The table of one current row of picks per case."""
-    return KeyedTable(spark, target, "motor case links", CASE_LINKS, ["case_id"])
+    return FollowedTable(spark, target, "motor case links", CASE_LINKS, ["case_id"])
 
 
 def maintain_case_links(
@@ -51,8 +52,9 @@ def maintain_case_links(
     spark = exposures.sparkSession
     links = case_link_table(spark, target)
     links.file_in_buckets()
+    links.update_views()
     candidates = KeyedTable(
-        spark, f"{target}/_candidates", "motor link candidates", _CANDIDATES, CANDIDATE_KEY
+        spark, f"{links.location}/_candidates", "motor link candidates", _CANDIDATES, CANDIDATE_KEY
     )
 
     def upsert(batch: DataFrame, _: int) -> None:
@@ -64,4 +66,4 @@ def maintain_case_links(
             candidates.upsert(touched, version)
             links.upsert(choose_motor_links(touched))
 
-    return start_upserts(exposures, upsert, target, every)
+    return start_upserts(exposures, upsert, links.location, every)

@@ -23,11 +23,12 @@ def maintain_contact_roles(
 
     The other staging tables are read once, at the start. An arriving role competes with the
     stored one under the load's own tie order, so the target ends up as a full load would leave
-    it, whatever the order of arrival. The target is the only state.
+    it, whatever the order of arrival. The target, a folder or ``catalog:<view>``, is the only state.
     """
     staging.open(*LOOKUP_TABLES)
     table = role_table(staging.spark, target, policy)
     table.file_in_buckets()
+    table.update_views()
     lookups = kept_lookups(role_lookups(staging, policy), Scratch(staging.spark))
 
     def upsert(batch: DataFrame, _: int) -> None:
@@ -35,4 +36,4 @@ def maintain_contact_roles(
             roles = all_roles(batch, lookups_for(batch, lookups, scratch))
             table.absorb(scratch.keep(target_rows(roles)), combine=target_rows)
 
-    return start_upserts(contacts, upsert, target, every)
+    return start_upserts(contacts, upsert, table.location, every)

@@ -8,8 +8,8 @@ from pyspark.sql.types import DateType
 from claimroles.domain import HOUSEHOLD, MOTOR
 from claimroles.operators.groups import stack
 from claimroles.operators.joins import flag_match, narrowed_to
-from claimroles.sources.keyed import KeyedTable
 from claimroles.sources.schemas import BIGINT, TEXT, schema_of
+from claimroles.sources.views import FollowedTable
 from claimroles.streaming.arrivals import SOURCE_FILE, start_upserts
 
 DAILY_COUNTS = schema_of(
@@ -18,9 +18,9 @@ DAILY_COUNTS = schema_of(
 _DAY = ("product", "created_on")
 
 
-def daily_count_table(spark: SparkSession, target: str) -> KeyedTable:
+def daily_count_table(spark: SparkSession, target: str) -> FollowedTable:
     """The table of counts per product and day, which is too small to be worth buckets."""
-    return KeyedTable(spark, target, "daily incident counts", DAILY_COUNTS, _DAY, buckets=1)
+    return FollowedTable(spark, target, "daily incident counts", DAILY_COUNTS, _DAY, buckets=1)
 
 
 def maintain_daily_counts(
@@ -38,6 +38,7 @@ def maintain_daily_counts(
     spark = incidents.sparkSession
     table = daily_count_table(spark, target)
     table.version_to_change()
+    table.update_views()
     exposures = stack(
         rows.withColumn("product", F.lit(product.name))
         for product, rows in ((MOTOR, motor), (HOUSEHOLD, household))
@@ -51,7 +52,7 @@ def maintain_daily_counts(
             counts = table.read(version).unionByName(count_batch(references, incidents))
             table.replace(_add_up(counts), run, after=version)
 
-    return start_upserts(exposures, upsert, target, every, [motor, household], references_in)
+    return start_upserts(exposures, upsert, table.location, every, [motor, household], references_in)
 
 
 def references_in(exposures: DataFrame, *more_keys: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import os
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import SparkSession
 from claimroles.cli import main
 from claimroles.roles import increments
 from claimroles.session import DEFAULT_SETTINGS, ROLE_CACHE
+from claimroles.sources.catalog import create_database
 from tests.extracts import messy_extract, troubled_example, worked_example
 from tests.helpers import Loaded
 
@@ -45,6 +47,14 @@ def run(spark, capsys):
     spark.conf.unset(ROLE_CACHE)
 
 
+@pytest.fixture
+def database(spark, tmp_path):
+    """A new database, whose location needs quoting."""
+    name = f"db_{uuid4().hex}"
+    create_database(spark, name, str(tmp_path / "the team's data"))
+    return name
+
+
 @pytest.fixture(params=[0, float("inf")], ids=["whole lookups", "narrowed lookups"])
 def with_and_without_narrowing(request, monkeypatch):
     """Treat every increment of contacts as large, and then as small."""
