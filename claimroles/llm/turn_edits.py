@@ -8,6 +8,7 @@ go, the arcs that keep to that cost are *optimal*, and ``LeastPaths`` ranks the
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache, reduce
 
 import numpy as np
 
@@ -27,6 +28,9 @@ _EXPECTED_ROLE = np.array([0, 1, 2, 1])
 _NEXT_STATE = np.array([_FIRST_USER, _ASSISTANT, _USER, _ASSISTANT])
 # In place of a state: where a conversation begins or ends.
 FREE = len(_STATES)
+# By state and edit, the state that follows; and by edit, whether it uses up a row.
+_STATE_AFTER = np.array([[s if e == DELETE else _NEXT_STATE[s] for e in EDITS] for s in _STATES])
+_ADVANCES = np.array(EDITS) != INSERT
 
 
 @dataclass(frozen=True)
@@ -63,23 +67,11 @@ class EditGraph:
     """
 
     def __init__(self, kinds: np.ndarray, bounds: np.ndarray, exits: np.ndarray, costs: Costs):
-        numbers = np.arange(len(exits))
-        self._firsts, lasts = bounds[:-1] + numbers, bounds[1:] + numbers
-        arcs = costs.of_arcs()[np.insert(kinds, bounds[1:], np.where(exits == FREE, _END, _PAUSE))]
-        edits, states = np.array(EDITS), np.array(_STATES)[:, None]
-        steps = FREE * (edits != INSERT) + np.where(edits == DELETE, states, _NEXT_STATE[states])
-        heads = FREE * np.arange(len(arcs))[:, None, None] + steps
-
-        to_go = np.full((len(arcs) + 1, FREE), np.inf)
-        to_go[lasts, np.where(exits == FREE, _USER, exits)] = 0
-        layers, firsts = lasts, self._firsts
-        while len(layers):
-            own_arcs, own_heads = arcs[layers], heads[layers]
-            # Insertions stay within a layer, and a third in a row would only undo the second.
-            for _ in range(3):
-                through_arcs = (own_arcs + to_go.take(own_heads)).min(axis=2)
-                to_go[layers] = np.minimum(to_go[layers], through_arcs)
-            layers, firsts = layers[layers > firsts] - 1, firsts[layers > firsts]
+        self._firsts = bounds[:-1] + np.arange(len(exits))
+        layers = np.insert(kinds, bounds[1:], np.where(exits == FREE, _END, _PAUSE + exits))
+        arcs = costs.of_arcs()[np.minimum(layers, _PAUSE)]
+        heads = FREE * (np.arange(len(arcs))[:, None, None] + _ADVANCES) + _STATE_AFTER
+        to_go = _costs_to_go(_layer_costs(costs).take(layers, axis=2))[:FREE].T.copy()
 
         own = to_go[:-1, :, None]
         optimal = np.isfinite(own) & (arcs + to_go.take(heads) == own)
@@ -106,6 +98,44 @@ class EditGraph:
         return self.costs[each, entries].astype(np.int64), edits, bounds
 
 
+@cache
+def _layer_costs(costs: Costs) -> np.ndarray:
+    """The cheapest way over one row or end, by state before, state after and kind.
+
+    An end is ``_END``, or ``_PAUSE`` plus a state. It leads only to ``FREE``, which passes all
+    later layers for nothing, so stretches can lie end to end without touching each other.
+    """
+    arcs = costs.of_arcs()[np.minimum(np.arange(_PAUSE + FREE), _PAUSE)]
+    across, within = np.full((2, FREE + 1, FREE + 1, len(arcs)), np.inf)
+    for (state, edit), after in np.ndenumerate(_STATE_AFTER):
+        table = across if _ADVANCES[edit] else within
+        table[state, after] = np.minimum(table[state, after], arcs[:, state, edit])
+    within[np.diag_indices(FREE + 1)] = across[FREE, FREE] = across[_USER, FREE, _END] = 0
+    across[_STATES, FREE, _PAUSE + np.array(_STATES)] = 0
+    # Insertions come first. After three in a row, a state would be met for the second time.
+    return reduce(_chained, [within, within, within, across])
+
+
+def _chained(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The cheapest ways over two layers, one after the other."""
+    return reduce(np.minimum, (first[:, via, None] + second[via] for via in range(FREE + 1)))
+
+
+def _costs_to_go(layers: np.ndarray) -> np.ndarray:
+    """By state, the cost of finishing from before each layer and from after the last.
+
+    Neighbours are chained and solved as half as many layers, so the steps are logarithmically few.
+    """
+    count, odd = layers.shape[2], layers.shape[2] % 2
+    to_go = np.full((FREE + 1, count + 1), np.inf)
+    to_go[FREE] = 0
+    if count:
+        pairs = _chained(layers[..., odd::2].copy(), layers[..., odd + 1 :: 2].copy())
+        to_go[:, odd::2] = _costs_to_go(pairs)
+        to_go[:, 1 - odd :: 2] = (layers[..., 1 - odd :: 2] + to_go[:, 2 - odd :: 2]).min(axis=1)
+    return to_go
+
+
 def crossings(kinds: np.ndarray, costs: Costs) -> np.ndarray:
     """All that the rest of a conversation needs to know of one segment.
 

@@ -22,7 +22,7 @@ from tests.test_large_groups import NOTHING_BROADCAST
 SCHEMA = "conv_id bigint, turn bigint, role string, text string"
 
 
-def searched_edits(rows):
+def searched_edits(rows, costs=Costs(delete=4, insert=3, rerole=3, truncated=3)):
     """The least ``(cost, audit, repaired)`` for ``(role, text, fault)`` rows, best first."""
     queue, seen = [(0, "", (), 0)], set()
     while True:
@@ -33,13 +33,14 @@ def searched_edits(rows):
         if not re.fullmatch("s?(ua)*u?", initials) or (done, initials[-1:]) in seen:
             continue
         seen.add((done, initials[-1:]))
-        options = [("I", 3, [(role, "")]) for role in ("user", "assistant")]
+        options = [("I", costs.insert, [(role, "")]) for role in ("user", "assistant")]
         for role, text, fault in rows[done : done + 1]:
-            options.append(("D", 4, []))
+            options.append(("D", costs.delete, []))
             if fault in (None, "truncated"):
-                extra = 3 * (fault == "truncated")
+                extra = costs.truncated * (fault == "truncated")
                 options.append(("K", extra, [(role, text)]))
-                options += [("R", 3 + extra, [(new, text)]) for new in ("user", "assistant")]
+                for new in ("user", "assistant"):
+                    options.append(("R", costs.rerole + extra, [(new, text)]))
         for edit, price, turns in options:
             step = (cost + price, audit + edit, (*repaired, *turns), done + (edit != "I"))
             heapq.heappush(queue, step)
@@ -85,7 +86,12 @@ def found_repairs(repairs):
     }
 
 
-def test_every_short_sequence_of_roles_and_faults():
+@pytest.mark.parametrize(
+    "prices",
+    [Costs(), Costs(delete=9, insert=1, rerole=7), Costs(delete=1, insert=5, truncated=0)],
+    ids=["usual", "cheap insertions", "cheap deletions"],
+)
+def test_every_short_sequence_of_roles_and_faults(prices):
     faults = {0: None, turn_edits.TRUNCATED: "truncated"}
     rows = {
         number + offset: (role, "", fault)
@@ -96,12 +102,12 @@ def test_every_short_sequence_of_roles_and_faults():
     free = np.full(len(sequences), FREE)
     kinds = np.array([kind for some in sequences for kind in some])
 
-    graph = EditGraph(kinds, bounds_of(list(map(len, sequences))), free, Costs())
+    graph = EditGraph(kinds, bounds_of(list(map(len, sequences))), free, prices)
     costs, edits, bounds = graph.least_edits(free)
 
     audits = ["".join(edits["edit"][start:end]) for start, end in pairwise(bounds)]
     assert list(zip(costs, audits)) == [
-        searched_edits([rows[kind] for kind in some])[:2] for some in sequences
+        searched_edits([rows[kind] for kind in some], prices)[:2] for some in sequences
     ]
 
 
