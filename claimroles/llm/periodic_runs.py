@@ -4,6 +4,7 @@ Generated text that has got stuck, and pages with a widget pasted many times, re
 length. Each text is searched where it lies, so nothing is shuffled and no key can be hot.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -13,10 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimroles.errors import SettingError
-from claimroles.llm.columns import spare_name, with_fields
+from claimroles.llm.columns import WHITE_SPACE, spare_name, with_fields
 from claimroles.llm.square_catchers import SquareCatchers
 from claimroles.llm.words import split_words
-from claimroles.llm.workers import bounds_of, from_text
+from claimroles.llm.workers import as_binaries, bounds_of, from_text, raw_bytes
 
 LEAST_RUN_WORDS = 12
 
@@ -25,6 +26,7 @@ _FINDINGS = (
     "n_dropped bigint, collapsed string"
 )
 _WORDS_AT_ONCE = 1 << 15
+_IS_SPACE = np.isin(np.arange(256), list(WHITE_SPACE.encode()))
 
 
 def find_runs(docs: DataFrame, least_words: int = LEAST_RUN_WORDS) -> DataFrame:
@@ -39,35 +41,31 @@ def find_runs(docs: DataFrame, least_words: int = LEAST_RUN_WORDS) -> DataFrame:
     searched whole, each row on its own, so repeated rows get the same result. The results replace
     columns of the same names, and an empty table stays empty.
     """
-    name = spare_name()
-    return with_fields(docs.withColumn(name, _findings(docs, least_words)), name)
+    name, findings = spare_name(), _of_texts(docs, _search, least_words, _FINDINGS)
+    return with_fields(docs.withColumn(name, findings), name)
 
 
 def collapse_runs(docs: DataFrame, least_words: int = LEAST_RUN_WORDS) -> DataFrame:
-    """All rows, with the ``collapsed`` text of ``find_runs`` in place of each that has a run.
+    """All rows, with the words that ``find_runs`` drops cut out of each ``text``.
 
-    Other texts, null ones included, keep their white space, and no other column changes.
+    A word goes with the white space before it, so the lines, paragraphs and indents around a run
+    stay as they were. Texts without a run, null ones included, and all other columns are untouched.
     """
-    name = spare_name()
-    found = F.col(name)
-    text = F.when(found["n_dropped"] > 0, found["collapsed"]).otherwise(F.col("text"))
-    return docs.withColumn(name, _findings(docs, least_words)).withColumn("text", text).drop(name)
+    shortened = _of_texts(docs, _cut_out, least_words, "string")
+    return docs.withColumn("text", F.coalesce(shortened, "text"))
 
 
-def _findings(docs: DataFrame, least_words: int) -> Column:
+def _of_texts(docs: DataFrame, compute: Callable, least_words: int, result_type: str) -> Column:
     if least_words < 2:
         raise SettingError("a run has at least two words")
-    return from_text(docs.sparkSession, partial(_search, least_words=least_words), _FINDINGS)
+    return from_text(docs.sparkSession, partial(compute, least_words=least_words), result_type)
 
 
 def _search(texts: pa.Array, least_words: int) -> pa.Array:
     words, bounds = split_words(texts)
-    ids = words.dictionary_encode().indices.to_numpy()
-    owners, starts, periods, ends = _runs(ids, bounds, least_words)
+    owners, starts, periods, ends = _runs(words, bounds, least_words)
 
-    size = len(ids) + 1
-    depth = np.bincount(starts + periods, minlength=size) - np.bincount(ends, minlength=size)
-    kept = np.cumsum(depth)[:-1] == 0
+    kept = _outside(starts + periods, ends, len(words))
     kept_bounds = bounds_of(kept)[bounds]
     kept_words = pa.LargeListArray.from_arrays(kept_bounds, words.filter(kept))
 
@@ -86,13 +84,38 @@ def _search(texts: pa.Array, least_words: int) -> pa.Array:
     )
 
 
-def _runs(ids: np.ndarray, bounds: np.ndarray, least_words: int) -> tuple[np.ndarray, ...]:
+def _cut_out(texts: pa.Array, least_words: int) -> pa.Array:
+    """Each text without its dropped words, or null if it has none."""
+    words, bounds = split_words(texts)
+    _, starts, periods, ends = _runs(words, bounds, least_words)
+
+    data, byte_bounds = raw_bytes(texts)
+    is_space = _IS_SPACE[data]
+    is_break = np.append(is_space, True)
+    is_break[byte_bounds] = True
+    word_ends = np.flatnonzero(~is_space & is_break[1:]) + 1
+    # A piece reaches from one word's end to the next. First words are never dropped, so neither is
+    # a piece that crosses into another text.
+    sizes = np.diff(word_ends, prepend=0, append=len(data))
+    kept = _outside(starts + periods, ends, len(sizes))
+    lost = bounds_of(sizes * ~kept)[bounds]
+    shortened = as_binaries(data[kept.repeat(sizes)], byte_bounds - lost).cast(pa.string())
+    return pc.if_else(np.diff(lost) > 0, shortened, None)
+
+
+def _outside(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """Whether each of so many places lies in none of the ranges, which may overlap."""
+    depth = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
+    return np.cumsum(depth)[:-1] == 0
+
+
+def _runs(words: pa.Array, bounds: np.ndarray, least_words: int) -> tuple[np.ndarray, ...]:
     """The text, start, period and end of each run, with places counted over all the words.
 
     The texts pass the catchers as one sequence. Each ends with a word that occurs nowhere else,
     and so cannot be in a run.
     """
-    numbers = np.arange(len(bounds))
+    ids, numbers = words.dictionary_encode().indices.to_numpy(), np.arange(len(bounds))
     sequence = np.insert(ids, bounds[1:], -numbers[1:])
     catchers = SquareCatchers(least_words, longest_period=np.diff(bounds).max(initial=0) // 2)
     for start in range(0, len(sequence), _WORDS_AT_ONCE):

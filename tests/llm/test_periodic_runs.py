@@ -130,6 +130,27 @@ def test_collapsing_touches_only_texts_with_a_run(documents):
     assert bag(collapsed.select("text")) == Counter([(None,), ("left  as\nit is",), ("so on",)])
 
 
+def test_collapsing_keeps_the_layout_around_a_run(documents):
+    page = "# Title\n\n" + "  - buy now\n" * 9 + "\n\tThe end.\n"
+
+    assert collapse_runs(documents([page])).first().text == "# Title\n\n  - buy now\n\n\tThe end.\n"
+
+
+def test_collapsing_against_cutting_word_by_word(documents):
+    rng, texts, expected = random.Random(3), [], Counter()
+    for doc_id in range(300):
+        units = (rng.choices(["a", "é", "😀\xa0"], k=rng.randrange(4)) for _ in range(3))
+        words = [word for unit in units for word in unit * rng.randrange(5)]
+        pieces = [rng.choice([" ", "\r\n", "\t\x0b "]) + word for word in words]
+        runs, ending, trim = plain_runs(words, 4), rng.choice(["", "\n"]), rng.choice(["", " "])
+        dropped = {place for start, period, end in runs for place in range(start + period, end)}
+        kept = (piece for place, piece in enumerate(pieces) if place not in dropped)
+        texts.append("".join(pieces).lstrip(trim) + ending)
+        expected[doc_id, "".join(kept).lstrip(trim) + ending] += 1
+
+    assert bag(collapse_runs(documents(texts), least_words=4)) == expected
+
+
 def test_an_empty_table_and_an_impossible_length(documents):
     assert find_runs(documents([])).collect() == collapse_runs(documents([])).collect() == []
     with pytest.raises(SettingError):
