@@ -9,6 +9,7 @@ mix is a plain filter. A smaller budget's mix is always part of a larger one's.
 Everything here is built from DataFrame functions, and only a few totals reach the driver.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -42,6 +43,8 @@ def named_weights(weights: Mapping[str, float], others: float = 0.0) -> Weightin
 
 def repeating_weights(*weights: float) -> Weighting:
     """These weights over and over, for the sources in code point order with the null one last."""
+    if not weights:
+        raise SettingError("there must be a weight to repeat")
     weight = F.lit([float(weight) for weight in weights])[F.col("position") % len(weights)]
     order = (F.isnull("source"), "source")
     return lambda sources: numbered(sources, *order).withColumn("weight", weight)
@@ -68,6 +71,18 @@ class Mixture:
             "source",
         )
 
+    def by_source(self, budget: float = 1.0) -> DataFrame:
+        """For each source: its target, what the mix takes, and the difference as ``excess``.
+
+        Read this before writing a mix: a source of a few long documents can be far off its target.
+        """
+        sources = self.allocation(budget).groupBy("source", "source_size", "target")
+        return sources.agg(
+            F.sum("taken").alias("taken"),
+            F.count_if(F.col("copies") > 0).alias("documents"),
+            F.max("copies").alias("most_copies"),
+        ).withColumn("excess", F.col("taken") - F.col("target"))
+
     def select(self, docs: DataFrame, budget: float = 1.0) -> DataFrame:
         """The planned documents as often as the mix takes them, with their ``epoch`` from 0.
 
@@ -110,10 +125,11 @@ def plan_mixture(
     A null text or size counts 0, and a long text counts whole. The null source is a source, and one
     without a positive weight gets nothing. Rows with the same ID, null included, and the same text
     are taken together. Other columns are ignored, and an empty table gives an empty mix. The plan
-    depends on ``seed``, but not on the order or partitioning of the rows.
+    depends on ``seed``, but not on the order or partitioning of the rows. A weight or budget that
+    is infinite or not a number raises ``SettingError``.
     """
-    if not budgets or min(budgets) < 0 or most_epochs < 1:
-        raise SettingError("there must be a budget, none negative, and at least one epoch")
+    if not budgets or not all(0 <= budget < math.inf for budget in budgets) or most_epochs < 1:
+        raise SettingError("there must be a budget, each finite and not negative, and an epoch")
     size = F.regexp_count(whole_text(), F.lit(WORD)) if size is None else size
     size = F.greatest(size, F.lit(0)).cast("bigint").alias("size")
     sized = keep(docs.select("doc_id", _pool(), size, _draw(seed)))
@@ -154,6 +170,8 @@ def _targets(sources: DataFrame, budget: float, most_epochs: int) -> DataFrame:
         total, given, open_weight, count = sources.agg(
             F.sum(size), F.sum(F.when(full, most)), F.sum(F.when(~full, weight)), F.count_if(full)
         ).first()
+        if not math.isfinite(open_weight or 0):
+            raise SettingError("every weight must be a finite number")
         if count <= n_full or not open_weight:
             break
         share, n_full = (budget * total - (given or 0)) * weight / open_weight, count

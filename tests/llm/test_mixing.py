@@ -1,5 +1,6 @@
 """Thresholds from histograms against sorting each source by its hashes."""
 
+import math
 import random
 from collections import Counter, defaultdict
 from fractions import Fraction
@@ -115,5 +116,26 @@ def test_an_empty_table_and_impossible_budgets(spark):
     assert mixture.allocation().collect() == mixture.select(docs).collect() == []
     with pytest.raises(SettingError):
         mixture.allocation(0.5)
+    for budget in (-1, math.nan, math.inf):
+        with pytest.raises(SettingError):
+            plan_mixture(docs, named_weights({}), [1, budget])
+
+
+def test_impossible_weights(spark):
+    docs = spark.createDataFrame([(1, "a", "one"), (2, "b", "two")], SCHEMA)
+
+    for weight in (math.nan, math.inf):
+        with pytest.raises(SettingError, match="finite"):
+            plan_mixture(docs, named_weights({"a": weight}, others=1))
     with pytest.raises(SettingError):
-        plan_mixture(docs, named_weights({}), [-1])
+        repeating_weights()
+
+
+def test_the_summary_shows_a_source_that_cannot_meet_its_target(spark):
+    rows = [(0, "book", "word " * 100), *((n, None, "word") for n in range(1, 101))]
+    mixture = plan_mixture(spark.createDataFrame(rows, SCHEMA), named_weights({"book": 1}, 3))
+
+    assert bag(mixture.by_source()) == {
+        ("book", 100, 50.0, 100, 1, 1, 50.0): 1,
+        (None, 100, 150.0, 150, 100, 2, 0.0): 1,
+    }
