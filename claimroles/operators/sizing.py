@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 _REMEMBERED_TABLES = 4096
 _FEWEST_BYTES_PER_ROW = 4
+_WITH_REFERENCE, _CONSTANT_ROW = "CTERelationRef", "OneRowRelation"
 
 _row_counts: OrderedDict[tuple[int, int], int] = OrderedDict()
 _remembering = Lock()
@@ -44,6 +45,13 @@ class _Table:
         buckets = self._plan.catalogTable().get().bucketSpec()
         return [] if buckets.isEmpty() else buckets.get().bucketColumnNames().mkString(" ").split()
 
+    def files(self) -> list[str] | None:
+        if self._plan.nodeName() != "LogicalRelation":
+            return None
+        relation = self._plan.relation()
+        in_files = relation.getClass().getSimpleName() == "HadoopFsRelation"
+        return sorted(relation.inputFiles()) if in_files else None
+
     def _identity(self) -> tuple[int, int]:
         return self._plan.semanticHash(), self.bytes
 
@@ -63,6 +71,21 @@ def input_file_count(rows: DataFrame) -> int:
     return len(rows._jdf.inputFiles())
 
 
+def deciding_files(rows: DataFrame) -> list[list[str]] | None:
+    """The files of each table that a DataFrame reads, those that only its subqueries read included.
+
+    It is ``None`` if anything else decides the rows, such as another database or a random number.
+    """
+    plan = rows._jdf.queryExecution().analyzed()
+    files = [
+        _Table(rows, leaf).files()
+        for query in (plan, *_items(plan.subqueriesAll()))
+        for leaf in _items(query.collectLeaves())
+        if leaf.nodeName() not in (_WITH_REFERENCE, _CONSTANT_ROW)
+    ]
+    return files if plan.deterministic() and None not in files else None
+
+
 def reads_at_most(rows: DataFrame, most_bytes: int, most_rows: int) -> bool:
     """Whether every table that a DataFrame reads is within both limits."""
     tables = _tables(rows)
@@ -96,5 +119,10 @@ def bucket_columns(rows: DataFrame) -> list[str]:
 
 
 def _tables(rows: DataFrame) -> list[_Table]:
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return [_Table(rows, leaves.apply(index)) for index in range(leaves.size())]
+    """A reference to a ``WITH`` clause is no table; what that clause reads is among the others."""
+    leaves = _items(rows._jdf.queryExecution().analyzed().collectLeaves())
+    return [_Table(rows, leaf) for leaf in leaves if leaf.nodeName() != _WITH_REFERENCE]
+
+
+def _items(sequence: JavaObject) -> list[JavaObject]:
+    return [sequence.apply(index) for index in range(sequence.size())]

@@ -4,7 +4,6 @@ import hashlib
 from collections.abc import Callable, Collection
 from datetime import datetime
 from functools import partial
-from itertools import chain
 from threading import Lock
 from urllib.parse import unquote
 
@@ -12,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimroles.operators.groups import stack
-from claimroles.operators.sizing import input_sizes
+from claimroles.operators.sizing import deciding_files
 from claimroles.operators.skew import HotKeys
 from claimroles.session import run_together
 from claimroles.sources.crowding import COPIES, crowding
@@ -85,17 +84,18 @@ class Staging:
         """A value that changes whenever a file of these tables is added, removed or rewritten.
 
         It also changes with the way they are read, such as the definition of a view. It is ``None``
-        if a table is not one set of files, so that a change might not be seen.
+        if a table depends on anything but files, so that a change might not be seen.
         """
         self.open(*names)
         tables = [self.table(name) for name in names]
-        paths = [table.inputFiles() for table in tables]
-        if not all(paths) or any(len(input_sizes(table)) > 1 for table in tables):
+        scans = [deciding_files(table) for table in tables]
+        if None in scans:
             return None
-        files = self.spark.read.load([unquote(path) for path in chain(*paths)], "binaryFile")
+        paths = {unquote(path) for of_table in scans for scan in of_table for path in scan}
+        files = self.spark.read.load(sorted(paths), "binaryFile")
         state = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
         plans = [t._jdf.queryExecution().optimizedPlan().canonicalized().toString() for t in tables]
-        return hashlib.sha256(repr([state, plans]).encode()).hexdigest()[:24]
+        return hashlib.sha256(repr([state, scans, plans]).encode()).hexdigest()[:24]
 
     def replace(self, **tables: DataFrame) -> "Staging":
         """The same extract with some tables swapped."""
