@@ -78,10 +78,11 @@ OPTIONS = {
     "output": {"help": "the folder for the reports"},
     "policy": {"choices": POLICIES, "default": OWN_CASE.name, "help": "the linking policy"},
     "as_of": {"type": datetime.fromisoformat, "help": "leave out rows created from this time on"},
+    "if_changed": {"action": "store_true", "help": "skip a load that would change nothing"},
     "since": {"type": datetime.fromisoformat, "help": "the time that the target was loaded as of"},
-    "arrivals": {"help": "the folder in which Parquet files arrive"},
-    "motor_arrivals": {"help": "the folder in which motor exposures arrive"},
-    "household_arrivals": {"help": "the folder in which household exposures arrive"},
+    "arrivals": {"help": f"the folder or {CATALOG_PREFIX}TABLE in which Parquet files arrive"},
+    "motor_arrivals": {"help": "the folder or table in which motor exposures arrive"},
+    "household_arrivals": {"help": "the folder or table in which household exposures arrive"},
     "every": {"help": "keep running at this interval, such as '10 minutes'"},
     "files_per_batch": {"type": int, "help": "the most files to take in one batch"},
     "table": {"choices": TABLES, "default": "roles", "help": "what the target holds"},
@@ -114,7 +115,9 @@ def load(spark: SparkSession, args: Namespace) -> None:
     """Work out all roles and replace the target."""
     staging, policy = _staging(spark, args), POLICIES[args.policy]
     if args.as_of is None:
-        load_roles(staging, args.target, policy)
+        load_roles(staging, args.target, policy, args.if_changed)
+    elif args.if_changed:
+        raise SettingError("--if-changed is for full loads, and does not go with --as-of")
     else:
         load_as_of(staging, args.target, args.as_of, policy)
         try:
@@ -268,7 +271,7 @@ def build_parser() -> ArgumentParser:
     audited = ["input", "target", "output"]
     command(clean, ["input", "output"])
     command(bucket, ["input", "database"], "buckets")
-    command(load, ["input", "target"], "policy", "as_of")
+    command(load, ["input", "target"], "policy", "as_of", "if_changed")
     command(merge, ["input", "target", "since"], "policy", "save_to", "save_as", "format")
     command(audit_motor, audited, *inspect.signature(MotorParameters).parameters)
     command(audit_household, audited, *inspect.signature(HouseholdParameters).parameters)

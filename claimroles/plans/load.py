@@ -4,12 +4,13 @@ import logging
 
 from pyspark.sql import DataFrame
 
+from claimroles import __version__
 from claimroles.audits.intake import BLOCKING_KEYS, duplicate_keys
 from claimroles.errors import DuplicateKeysError
 from claimroles.plans.packs import Report, save_pack
 from claimroles.roles.assembly import LOAD_TABLES, contact_roles, stored_roles
 from claimroles.roles.policies import OWN_CASE, Policy
-from claimroles.roles.target import open_target
+from claimroles.roles.target import open_target, read_roles
 from claimroles.sources.staging import Staging
 
 log = logging.getLogger(__name__)
@@ -17,18 +18,33 @@ log = logging.getLogger(__name__)
 _KEYS_IN_MESSAGE = 20
 
 
-def load_roles(staging: Staging, target: str, policy: Policy = OWN_CASE) -> DataFrame:
+def load_roles(
+    staging: Staging, target: str, policy: Policy = OWN_CASE, if_changed: bool = False
+) -> DataFrame:
     """Replace the target with the roles of this extract, and return its rows.
 
     ``target`` is a folder or ``catalog:<table>``. Readers see the previous rows until the new ones
     are complete, so a stopped load can simply be started again. Raises ``DuplicateKeysError``, with
     the target untouched, if the policy needs one exposure on a case that has several.
+
+    With ``if_changed``, nothing is done if the target's last change was such a load, from the same
+    files and under the same policy. Rows that another program writes to the target go unnoticed.
     """
-    open_target(staging.spark, target)
+    table = open_target(staging.spark, target)
     staging.open(*LOAD_TABLES)
+    run = load_signature(staging, policy) if if_changed else None
+    if run and table.is_from(run):
+        log.info("%s already holds the roles of this extract", target)
+        return read_roles(staging.spark, target)
     if policy.needs_one_exposure_per_case:
         refuse_duplicates(staging, target)
-    return replace_target(staging, target, policy)
+    return replace_target(staging, target, policy, run)
+
+
+def load_signature(staging: Staging, policy: Policy = OWN_CASE) -> str | None:
+    """A name that two loads share only if they give the same rows; ``None`` if that is unknown."""
+    fingerprint = staging.fingerprint(LOAD_TABLES)
+    return fingerprint and f"{__version__}-{policy.name}-{fingerprint}"
 
 
 def replace_target(

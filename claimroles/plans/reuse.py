@@ -10,10 +10,8 @@ from contextlib import suppress
 
 from pyspark.sql import DataFrame
 
-from claimroles import __version__
 from claimroles.errors import ConcurrentWriteError
-from claimroles.plans.load import replace_target
-from claimroles.roles.assembly import LOAD_TABLES
+from claimroles.plans.load import load_signature, replace_target
 from claimroles.roles.target import read_roles, role_table
 from claimroles.session import ROLE_CACHE
 from claimroles.sources.staging import Staging
@@ -28,10 +26,10 @@ def cached_roles(staging: Staging) -> DataFrame | None:
     """
     spark = staging.spark
     cache = spark.conf.get(ROLE_CACHE, None)
-    fingerprint = cache and staging.fingerprint(LOAD_TABLES)
-    if not fingerprint:
+    signature = cache and load_signature(staging)
+    if not signature:
         return None
-    target = f"{cache.rstrip('/')}/{__version__}-{fingerprint}"
+    target = f"{cache.rstrip('/')}/{signature}"
     if role_table(spark, target).current().subfolders:
         log.info("reusing the roles in %s", target)
     else:

@@ -50,7 +50,8 @@ class FolderTarget:
         return self._table.read(version).select(*CONTACT_ROLES.names)
 
     def is_from(self, run: str) -> bool:
-        """Whether that run wrote the current rows."""
+        """Whether that run wrote the current rows. Views catch up, in case it was then stopped."""
+        self._table.update_views()
         return self._table.current().run == run
 
     def check_mergeable(self) -> None:
