@@ -102,6 +102,15 @@ class CatalogTable:
         current = self.state()
         return {self._versions / name: name in current for name in sorted(self._versions.names())}
 
+    def landing_folder(self) -> str:
+        """The folder to which inserts add Parquet files; raises ``SettingError`` without one."""
+        entry = self._entry()
+        if entry.get("provider", "").lower() != "parquet" or entry.get("partition_columns"):
+            raise SettingError(f"{self.name} is no Parquet table without partitions")
+        if any(self.folders().values()):
+            raise SettingError(f"{self.name} moves with each refresh, so no stream can follow it")
+        return entry["location"]
+
     def followed_folder(self) -> str | None:
         """The folder that was last given to ``follow``, if this is such a view."""
         return _followed_by(self._entry())

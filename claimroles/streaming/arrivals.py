@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from claimroles.sources.catalog import CatalogTable
 from claimroles.sources.files import Folder
 from claimroles.sources.footers import FileCheck
-from claimroles.sources.reading import read_declared
+from claimroles.sources.reading import CATALOG_PREFIX, read_declared
 from claimroles.sources.schemas import STAGING_SCHEMAS
 from claimroles.sources.scratch import Scratch, scratch_scope
 
@@ -27,7 +28,12 @@ def read_arrivals(
     One file that has already landed is checked against the declared schema, so that a wrong folder
     is refused at once. The column ``SOURCE_FILE`` lets ``start_upserts`` check every file with its
     batch, and a restart need not open all that earlier runs have taken.
+
+    ``catalog:<table>`` stands for the folder of a table that other jobs only insert into.
     """
+    if folder.startswith(CATALOG_PREFIX):
+        read_declared(spark, table, folder, STAGING_SCHEMAS[table])
+        folder = CatalogTable(spark, folder.removeprefix(CATALOG_PREFIX)).landing_folder()
     if any(not name.startswith((".", "_")) for name in Folder(spark, folder).names()):
         read_declared(spark, table, folder, STAGING_SCHEMAS[table], every_file=False)
     reader = spark.readStream.schema(STAGING_SCHEMAS[table])

@@ -23,7 +23,7 @@ def maintain_contact_roles(
 
     The other staging tables are read once, at the start. An arriving role competes with the
     stored one under the load's own tie order, so the target ends up as a full load would leave
-    it, whatever the order of arrival. The target, a folder or ``catalog:<view>``, is the only state.
+    it, whatever the order of arrival. It is the only state, and a folder or ``catalog:<view>``.
     """
     staging.open(*LOOKUP_TABLES)
     table = role_table(staging.spark, target, policy)

@@ -52,7 +52,8 @@ def maintain_daily_counts(
             counts = table.read(version).unionByName(count_batch(references, incidents))
             table.replace(_add_up(counts), run, after=version)
 
-    return start_upserts(exposures, upsert, table.location, every, [motor, household], references_in)
+    sources = [motor, household]
+    return start_upserts(exposures, upsert, table.location, every, sources, references_in)
 
 
 def references_in(exposures: DataFrame, *more_keys: str) -> DataFrame:

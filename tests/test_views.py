@@ -5,8 +5,10 @@ import random
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from claimroles.errors import SettingError
+from claimroles.errors import SchemaError, SettingError
+from claimroles.operators.joins import fits_broadcast
 from claimroles.plans.delta import load_as_of, merge_delta
+from claimroles.queries.household import hh_orphan_role_summary
 from claimroles.queries.jobs import DEFAULT_CUT_OFF
 from claimroles.roles.target import role_table
 from claimroles.sources import keyed
@@ -14,6 +16,7 @@ from claimroles.sources.catalog import CatalogTable
 from claimroles.sources.schemas import BIGINT, CONTACT_ROLES, schema_of
 from claimroles.sources.staging import read_staging
 from claimroles.sources.views import FollowedTable
+from claimroles.streaming.arrivals import read_arrivals
 from claimroles.streaming.case_links import maintain_case_links
 from claimroles.streaming.contact_roles import maintain_contact_roles
 from claimroles.streaming.orphan_incidents import daily_count_table, maintain_daily_counts
@@ -111,6 +114,9 @@ def test_a_merge_by_name_writes_only_changes(spark, run, messy, database, tmp_pa
     assert seen_in(spark, name) == defined_rows(messy.folder, "load_contact_roles") != old
     assert old_files.items() <= files_in(folder).items()
     assert len(role_table(spark, target).current().subfolders) == 2
+    assert fits_broadcast(spark.table(name))
+    audited = hh_orphan_role_summary(spark, messy.folder, target=target)
+    assert bag(audited) == defined_rows(messy.folder, "hh_orphan_role_summary")
     assert run(f"compact --target {target}")[0] == 0
     assert run(f"status --target {target}")[1].count("unused") == 2
     assert seen_in(spark, name) == defined_rows(messy.folder, "load_contact_roles")
@@ -148,3 +154,30 @@ def test_a_view_gets_a_batch_that_a_restart_skips(spark, example, database, tmp_
 
     assert counts.current().number == 1 and seen_in(spark, name) == bag(counts.read())
     assert sum(row[2] for row in seen_in(spark, name)) == sum(len(rows[table]) for table in tables)
+
+
+def test_a_stream_from_a_table_to_a_view(spark, run, example, database):
+    exposures, landing = read_staging(spark, example.folder).exposures_motor, f"{database}.landing"
+    spark.catalog.createTable(landing, source="parquet", schema=exposures.schema)
+    command = f"stream-links --arrivals catalog:{landing} --target catalog:{database}.picks"
+
+    assert run(command)[0] == 0 and not seen_in(spark, f"{database}.picks")
+    for half in range(2):
+        exposures.where(f"pmod(hash(exposure_id), 2) = {half}").write.insertInto(landing)
+        assert run(command)[0] == 0
+
+    picks = defined_rows(example.folder, "pick_motor_case_links")
+    assert seen_in(spark, f"{database}.picks") == picks
+
+
+def test_tables_whose_inserts_a_stream_would_miss_are_refused(spark, example, database):
+    contacts = read_staging(spark, example.folder).contacts
+    contacts.write.partitionBy("product").saveAsTable(f"{database}.partitioned")
+    CatalogTable(spark, f"{database}.refreshed").replace(contacts)
+    spark.sql(f"CREATE VIEW {database}.viewed AS SELECT * FROM {database}.refreshed")
+
+    for name in ("partitioned", "refreshed", "viewed"):
+        with pytest.raises(SettingError, match=name):
+            read_arrivals(spark, "contacts", f"catalog:{database}.{name}")
+    with pytest.raises(SchemaError):
+        read_arrivals(spark, "contacts", f"catalog:{database}.absent")
