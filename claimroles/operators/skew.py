@@ -93,6 +93,14 @@ def thin_out_copies(rows: DataFrame, telling: Sequence[str]) -> DataFrame:
     return rows.distinct() if _has_many_copies(rows, telling) else rows
 
 
+def distinct_if_large(rows: DataFrame) -> DataFrame:
+    """``thin_out_copies`` for a few rows picked from a table, where sampling would scan it again.
+
+    Only what was picked is shuffled, and all later steps are then spared the repeats.
+    """
+    return rows.distinct() if is_large(rows) else rows
+
+
 def count_copies(rows: DataFrame, telling: Sequence[str], count: str) -> DataFrame:
     """``thin_out_copies`` where repeats do count: ``count`` says how many rows each stands for."""
     return collapse_if(_has_many_copies(rows, telling), rows, count)

@@ -20,6 +20,7 @@ from claimroles.operators.changes import changed_rows
 from claimroles.operators.groups import stack
 from claimroles.operators.joins import narrowed_to, salted_join
 from claimroles.operators.sizing import row_count
+from claimroles.operators.skew import distinct_if_large
 from claimroles.roles.assembly import LOAD_TABLES, assignment_key, stored_roles
 from claimroles.roles.contacts import CONTACT_KEY
 from claimroles.roles.increments import are_few, claim_contacts_of, narrowed_staging
@@ -75,12 +76,12 @@ def _touched_claim_contacts(staging: Staging, since: datetime, scratch: Scratch)
     # Only a first-party exposure reaches beyond its case, so a block claim is not redone for
     # each third-party case that it gains.
     whole_claim = F.when(reaches_whole_claim(exposures), F.col("claim_id")).alias("claim_id")
-    changed = scratch.keep(exposures.select("case_id", whole_claim))
+    changed = scratch.keep(distinct_if_large(exposures.select("case_id", whole_claim)))
 
     headers = scratch.keep(narrowed_to(staging.headers, changed, "case_id").select("header_id"))
     contacts = staging.contacts.select(*CONTACT_KEY, "header_id", "created_at")
     contacts = stack([contacts.where(is_new), narrowed_to(contacts, headers, "header_id")])
-    contacts = scratch.keep(contacts.select(*CONTACT_KEY))
+    contacts = scratch.keep(distinct_if_large(contacts.select(*CONTACT_KEY)))
 
     claims = narrowed_to(staging.claims, contacts, "root_case_id")
     of_contacts = claim_contacts_of(contacts, claims, claim_contacts, scratch)
@@ -95,7 +96,7 @@ def _extract_for(claim_contacts: DataFrame, staging: Staging, scratch: Scratch)
     roots = narrowed_to(claims, claim_contacts, "claim_id").distinct()
     keys = scratch.keep(salted_join(claim_contacts, roots, "claim_id").select(*CONTACT_KEY))
     contacts = staging.contacts.drop("link_id", "created_at")
-    contacts = scratch.keep(narrowed_to(contacts, keys, CONTACT_KEY))
+    contacts = scratch.keep(distinct_if_large(narrowed_to(contacts, keys, CONTACT_KEY)))
     if are_few(contacts, staging.claim_contacts):
         staging = narrowed_staging(staging, contacts, claim_contacts, scratch)
     return staging.replace(contacts=contacts, claim_contacts=claim_contacts)

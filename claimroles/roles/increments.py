@@ -8,7 +8,7 @@ from claimroles.functions.classify import reaches_whole_claim
 from claimroles.operators.groups import stack
 from claimroles.operators.joins import narrowed_to, salted_join
 from claimroles.operators.sizing import input_bytes
-from claimroles.operators.skew import thin_out_copies
+from claimroles.operators.skew import distinct_if_large, thin_out_copies
 from claimroles.roles.assembly import RoleLookups
 from claimroles.roles.contacts import CONTACT_KEY
 from claimroles.roles.linking import offers_to
@@ -91,7 +91,7 @@ def narrowed_staging(
         """An exposure may be found both ways; the load ignores repeated rows."""
         claim_wide = exposures.where(reaches_whole_claim(exposures))
         on_claim = narrowed_to(claim_wide, claim_contacts, "claim_id")
-        return narrowed_to(exposures, headers, "case_id").unionByName(on_claim)
+        return distinct_if_large(narrowed_to(exposures, headers, "case_id").unionByName(on_claim))
 
     motor, household, units = scratch.keep_all(
         reachable(staging.exposures_motor),

@@ -102,12 +102,18 @@ def repetitive(spark, example, tmp_path, monkeypatch):
         yield staging
 
 
-def test_the_merge_of_a_delta_full_of_repeats(spark, example, repetitive, tmp_path):
-    target = str(tmp_path / "roles")
+def test_the_merge_of_a_delta_full_of_repeats(spark, example, repetitive, tmp_path, monkeypatch):
+    target, store, stored_rows = str(tmp_path / "roles"), Scratch.keep, []
     load_as_of(repetitive, target, DEFAULT_CUT_OFF)
 
+    def store_and_count(scratch, rows):
+        stored_rows.append(row_count(stored := store(scratch, rows)))
+        return stored
+
+    monkeypatch.setattr(Scratch, "keep", store_and_count)
     merge_delta(repetitive, target, DEFAULT_CUT_OFF)
 
+    assert max(stored_rows) < 1000
     assert bag(read_roles(spark, target)) == bag(read_roles(spark, example.target))
 
 
