@@ -25,7 +25,7 @@ from claimroles.operators.joins import (
     with_hot_keys,
 )
 from claimroles.operators.lists import summarise_with_lists, with_list
-from claimroles.operators.skew import joined_once
+from claimroles.operators.skew import copied_out, copy_counts, joined_once
 from claimroles.roles.contacts import hot_cases, of_product
 from claimroles.sources.staging import Staging
 
@@ -48,7 +48,7 @@ def case_profile(details: DataFrame) -> DataFrame:
 
 def cases_without_exposure(staging: Staging) -> DataFrame:
     """The third-party cases that got no exposure; for recovery cases that is by design."""
-    claims = of_product(staging.claims, HOUSEHOLD).select(*CLAIM_KEYS)
+    claims = staging.counted("claims", of_product(staging.claims, HOUSEHOLD).select(*CLAIM_KEYS))
     hot = staging.hot_keys("case_records", "root_case_id")
     reason = F.when(is_code("case_type", "REC"), "by_design").otherwise("not_created")
 
@@ -94,8 +94,9 @@ def vehicle_situations(roles: DataFrame, details: DataFrame, staging: Staging) -
 
     hot = hot_cases(staging)
     held = spread_join(held.select(*columns), per_case, "case_id", "left", hot)
+    registered = staging.counted("case_records", _third_party_cases(staging))
     return (
-        left_join_with_repeats(held, _third_party_cases(staging), "case_id", hot)
+        copied_out(left_join_with_repeats(held, registered, "case_id", hot))
         .fillna(0, list(counts))
         .select(*columns, "root_case_id", "case_type", *counts)
         .withColumn("situation", vehicle_situation(*counts))
@@ -126,8 +127,11 @@ def vehicle_situation_list(
     claims = of_product(staging.claims, HOUSEHOLD).select(
         *CLAIM_KEYS, F.col("root_case_id").alias("claim_root")
     )
-    listed, hot_roots = with_hot_keys(listed, "root_case_id")
-    listed = left_join_with_repeats(listed, claims, "root_case_id", hot_roots).select(
+    claims = staging.counted("claims", claims)
+    # The situations have a row for each copy of a case record.
+    listed, hot_roots = with_hot_keys(staging.counted("case_records", listed), "root_case_id")
+    listed = left_join_with_repeats(listed, claims, "root_case_id", hot_roots)
+    listed = listed.select(
         "claim_ref",
         F.col("claim_root").alias("root_case_id"),
         "case_id",
@@ -137,9 +141,10 @@ def vehicle_situation_list(
         "situation",
         "exposure_id",
         "incident_id",
+        *copy_counts(listed),
     )
     hot = staging.hot_keys("exposures_household", "case_id")
-    return with_list(listed, details, "case_id", _case_evidence(), hot)
+    return copied_out(with_list(listed, details, "case_id", _case_evidence(), hot))
 
 
 def _case_evidence() -> Listing:

@@ -17,7 +17,7 @@ from claimroles.operators.joins import (
     spread_join,
     with_hot_keys,
 )
-from claimroles.operators.skew import HotKeys, collapse_if, joined_once
+from claimroles.operators.skew import HotKeys, collapse_if, copied_out, joined_once
 from claimroles.sources.staging import Staging
 
 SAMPLE_ROWS = 20
@@ -67,7 +67,7 @@ def orphan_exposure_summary(staging: Staging) -> DataFrame:
 
 def orphan_exposure_list(staging: Staging) -> DataFrame:
     """The orphan exposures, with their claim where it is known."""
-    claims = staging.claims.select("claim_id", *CLAIM_KEYS)
+    claims = staging.counted("claims", staging.claims.select("claim_id", *CLAIM_KEYS))
 
     def with_claims(references: DataFrame, *_: str) -> DataFrame:
         orphans = _orphans_among(references, staging)
@@ -115,7 +115,7 @@ def orphan_propagation(orphans: DataFrame, staging: Staging) -> DataFrame:
 def orphan_role_list(orphans: DataFrame, staging: Staging) -> DataFrame:
     """The traced ``orphan_roles`` with their claim."""
     listed = with_claim_of_contact(orphans.select(*ROLE_DETAIL), staging)
-    return listed.select(*CLAIM_KEYS, *ROLE_DETAIL)
+    return copied_out(listed).select(*CLAIM_KEYS, *ROLE_DETAIL)
 
 
 def _references(staging: Staging) -> DataFrame:

@@ -8,6 +8,7 @@ from claimroles.audits.tracing import CLAIM_KEYS, with_claim_ids, with_claim_key
 from claimroles.functions.codes import is_code_if_given
 from claimroles.functions.evidence import id_list
 from claimroles.operators.lists import summarise_with_lists
+from claimroles.operators.skew import copied_out
 from claimroles.roles.contacts import hot_claims
 from claimroles.sources.staging import Staging
 
@@ -33,7 +34,7 @@ def role_list(roles: DataFrame, staging: Staging, role: str | None = None) -> Da
         .select(*group, "claim_contact_id", "case_id", "claim_id")
         .distinct()
     )
-    on_claims = with_claim_keys(members, staging, hot_claims(staging))
+    on_claims = copied_out(with_claim_keys(members, staging, hot_claims(staging)))
     return summarise_with_lists(
         on_claims, [*CLAIM_KEYS, *group], [], id_list("claim_contact_id"), id_list("case_id")
     )

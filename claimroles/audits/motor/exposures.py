@@ -94,6 +94,7 @@ def case_incident_check(staging: Staging, case_id: int | None = None) -> DataFra
     """The third-party exposures of one case or all, labelled by whether their incident exists."""
     exposures = on_case(third_party_exposures(staging.exposures_motor), case_id)
     incidents = staging.incidents.select("incident_id", F.lit("found").alias("status"))
+    incidents = staging.counted("incidents", incidents)
     hot = staging.hot_keys("exposures_motor", "incident_id")
     unmatched = F.when(F.isnull("incident_id"), "no_incident").otherwise("not_found")
     checked = joined_once(

@@ -35,7 +35,7 @@ from claimroles.operators.joins import (
     with_hot_keys,
 )
 from claimroles.operators.lists import with_list
-from claimroles.operators.skew import find_hot_keys, joined_once
+from claimroles.operators.skew import copied_out, copy_counts, find_hot_keys, joined_once
 from claimroles.roles.contacts import TYPE_CODES, hot_cases, hot_roots, of_product, with_own_case
 from claimroles.sources.staging import Staging
 
@@ -75,7 +75,7 @@ def non_hire_list(
 ) -> DataFrame:
     """The traced ``linked_roles`` that are not a hire company's, with their claim."""
     listed = linked.where(~is_code("role", *hire_roles) & is_code_if_given("role", role))
-    return with_claim_of_contact(listed, staging).select(*CLAIM_KEYS, *ROLE_DETAIL)
+    return copied_out(with_claim_of_contact(listed, staging)).select(*CLAIM_KEYS, *ROLE_DETAIL)
 
 
 def mislinked_roles(
@@ -104,11 +104,12 @@ def exposures_without_contact(
         staging.hot_keys("exposures_motor", "case_id"),
     )
     claim_ids = staging.exposures_motor.select("exposure_id", "claim_id")
-    return with_claim_keys(
-        spread_join(unserved, claim_ids, "exposure_id"),
+    on_claims = with_claim_keys(
+        spread_join(unserved, staging.counted("exposures_motor", claim_ids), "exposure_id"),
         staging,
         staging.hot_keys("exposures_motor", "claim_id"),
-    ).select(*CLAIM_KEYS, "case_id", "exposure_id", "incident_id")
+    )
+    return copied_out(on_claims).select(*CLAIM_KEYS, "case_id", "exposure_id", "incident_id")
 
 
 def contacts_without_exposure(
@@ -116,12 +117,13 @@ def contacts_without_exposure(
 ) -> DataFrame:
     """The hire-company contacts on third-party cases that have no hire exposure."""
     rules = motor_rules(staging, is_code("role", *hire_roles)).select(*TYPE_CODES, "role")
+    registered = case_records_of_kind(staging, MOTOR_THIRD_PARTY_CASE).select("case_id")
     cases = lacking_match(
-        case_records_of_kind(staging, MOTOR_THIRD_PARTY_CASE).select("case_id"),
+        staging.counted("case_records", registered),
         _of_origin(staging, THIRD_PARTY_HIRE),
         "case_id",
     )
-    claims = of_product(staging.claims, MOTOR).select(*CLAIM_KEYS)
+    claims = staging.counted("claims", of_product(staging.claims, MOTOR).select(*CLAIM_KEYS))
 
     def on_such_cases(contacts: DataFrame, *_: str) -> DataFrame:
         contacts = with_own_case(contacts, staging)
@@ -150,9 +152,10 @@ def _listed_with_own_case(
 ) -> DataFrame:
     """The roles whose own case has such exposures, with their claim and a list of those."""
     on_such_case = having_match(roles, exposures, "case_id", hot_cases(staging))
-    listed = with_claim_of_contact(on_such_case, staging).select(*CLAIM_KEYS, *roles.columns)
+    listed = with_claim_of_contact(on_such_case, staging)
+    listed = listed.select(*CLAIM_KEYS, *roles.columns, *copy_counts(listed))
     hot = staging.hot_keys("exposures_motor", "case_id")
-    return with_list(listed, exposures.distinct(), "case_id", listing, hot)
+    return copied_out(with_list(listed, exposures.distinct(), "case_id", listing, hot))
 
 
 def _of_origin(staging: Staging, origin: str) -> DataFrame:

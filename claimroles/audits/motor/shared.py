@@ -13,6 +13,7 @@ from claimroles.functions.codes import is_code
 from claimroles.functions.evidence import id_list
 from claimroles.operators.joins import left_join_with_repeats, spread_join
 from claimroles.operators.lists import summarise_with_lists
+from claimroles.operators.skew import copied_out
 from claimroles.roles.contacts import hot_claims
 from claimroles.sources.staging import Staging
 
@@ -47,8 +48,9 @@ def role_list(roles: DataFrame, staging: Staging, role: str = HIRE_COMPANY) -> D
         id_list("header_id"),
     )
     exposures = staging.exposures_motor.select("exposure_id", "origin", "case_id", "incident_id")
+    exposures = staging.counted("exposures_motor", exposures)
     groups = with_claim_keys(groups, staging, hot_claims(staging))
-    return left_join_with_repeats(groups, exposures, "exposure_id").select(
+    return copied_out(left_join_with_repeats(groups, exposures, "exposure_id")).select(
         *CLAIM_KEYS,
         "origin",
         "case_id",
@@ -71,7 +73,7 @@ def incident_list(
         .distinct()
     )
     groups = summarise_with_lists(
-        with_claim_ids(in_shared_groups(holders, "incident_id"), staging),
+        copied_out(with_claim_ids(in_shared_groups(holders, "incident_id"), staging)),
         ["incident_id", "role", "claim_contacts"],
         [F.min("claim_id").alias("claim_id")],
         id_list("claim_contact_id"),
@@ -80,7 +82,7 @@ def incident_list(
         F.min("incident_type").alias("incident_type")
     )
     groups = spread_join(groups, types, "incident_id", "left")
-    return with_claim_keys(groups, staging, hot_claims(staging)).select(
+    return copied_out(with_claim_keys(groups, staging, hot_claims(staging))).select(
         *CLAIM_KEYS, "incident_id", "incident_type", "role", "claim_contacts", "claim_contact_ids"
     )
 

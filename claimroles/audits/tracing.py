@@ -2,6 +2,9 @@
 
 Audits trust only what the target system will see, so they decode the role ID rather than use
 anything that the load knew.
+
+The joins to claims give *counted* rows, so that very many copies of one claim or claim contact
+cannot fill a task. A report restores them with ``copied_out`` after its last join.
 """
 
 from pyspark.sql import DataFrame
@@ -40,14 +43,16 @@ def trace_roles(loaded: DataFrame, staging: Staging, *products: Product) -> Data
 
 
 def with_claim_ids(rows: DataFrame, staging: Staging, distinct: bool = False) -> DataFrame:
-    """One row per row and ``claim_contacts`` row of its claim contact, adding ``claim_id``."""
+    """Add ``claim_id`` from each ``claim_contacts`` row; counted, unless ``distinct``."""
     claim_ids = staging.claim_contacts.select("claim_contact_id", "claim_id")
-    return salted_join(rows, claim_ids.distinct() if distinct else claim_ids, "claim_contact_id")
+    claim_ids = claim_ids.distinct() if distinct else staging.counted("claim_contacts", claim_ids)
+    return salted_join(rows, claim_ids, "claim_contact_id")
 
 
 def with_claim_keys(rows: DataFrame, staging: Staging, hot: HotKeys | None) -> DataFrame:
-    """One row per row and ``claims`` row of its ``claim_id``, adding what analysts search by."""
-    return spread_join(rows, staging.claims.select("claim_id", *CLAIM_KEYS), "claim_id", hot=hot)
+    """Add what analysts search by from each ``claims`` row of the ``claim_id``; counted."""
+    claims = staging.counted("claims", staging.claims.select("claim_id", *CLAIM_KEYS))
+    return spread_join(rows, claims, "claim_id", hot=hot)
 
 
 def with_claim_of_contact(rows: DataFrame, staging: Staging) -> DataFrame:

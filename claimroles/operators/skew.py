@@ -5,6 +5,7 @@ What a sample finds only steers rows to tasks and never changes a result.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from math import prod
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -113,21 +114,45 @@ def collapse_if(wanted: bool, rows: DataFrame, count: str) -> DataFrame:
     return rows.withColumn(count, F.lit(1).cast("bigint"))
 
 
-def joined_once(many_copies: bool, rows: DataFrame, joins: Callable[..., DataFrame]) -> DataFrame:
-    """``joins(rows, *carried)``, for joins that treat each row on its own and keep its repeats.
+def counted_if(many_copies: bool, rows: DataFrame, name: str = "rows") -> DataFrame:
+    """With ``many_copies``, each distinct row once and *counted*, for ``copied_out`` to restore.
 
-    With ``many_copies``, those of a row pass the joins as one, with their number in the ``carried``
-    column. They are then made again in portions, each by another task, for two more shuffles.
+    Counted tables of different ``name`` may be joined to each other, in inner and left joins.
+    """
+    return collapse_if(True, rows, f"{_COPIES}_of_{name}") if many_copies else rows
+
+
+def copy_counts(rows: DataFrame) -> list[str]:
+    """The columns that ``counted_if`` has added, which every step must pass on."""
+    return [column for column in rows.columns if column.startswith(f"{_COPIES}_of_")]
+
+
+def copied_out(rows: DataFrame) -> DataFrame:
+    """Each row as often as the joins would have given it if no table had been counted.
+
+    The copies are made in portions, each by another task, for one more shuffle.
     """
-    if not many_copies:
-        return joins(rows)
-    joined, portion = joins(collapse_if(True, rows, _COPIES), _COPIES), _hot_rows(rows)
-    firsts = joined.withColumn(_COPY, F.explode(F.sequence(F.lit(1), _COPIES, F.lit(portion))))
+    counts, portion = copy_counts(rows), _hot_rows(rows)
+    if not counts:
+        return rows
+    total = prod(F.coalesce(count, F.lit(1)) for count in counts)
+    firsts = rows.withColumn(_COPIES, total).drop(*counts)
+    firsts = firsts.withColumn(_COPY, F.explode(F.sequence(F.lit(1), _COPIES, F.lit(portion))))
     dealt = firsts.repartition(_shuffle_partitions(rows), *firsts.columns)
     last = F.least(F.col(_COPY) + portion - 1, F.col(_COPIES))
     return dealt.withColumn(_COPY, F.explode(F.sequence(_COPY, last))).drop(_COPY, _COPIES)
 
 
+def joined_once(many_copies: bool, rows: DataFrame, joins: Callable[..., DataFrame]) -> DataFrame:
+    """``joins(rows, *carried)``, for joins that treat each row on its own and keep its repeats.
+
+    With ``many_copies``, those of a row pass the joins as one, with their number in the ``carried``
+    column. They are then ``copied_out``, together with those of any counted table that was joined.
+    """
+    rows = counted_if(many_copies, rows)
+    return copied_out(joins(rows, *copy_counts(rows)))
+
+
 def _has_many_copies(rows: DataFrame, telling: Sequence[str]) -> bool:
     digests = rows.selectExpr(f"xxhash64({', '.join(telling)}) AS digest")
     return find_hot_keys(digests, "digest") is not None

@@ -15,7 +15,7 @@ from claimroles.functions.codes import canonical, is_code
 from claimroles.operators.buckets import bucket_join
 from claimroles.operators.groups import distinct_if
 from claimroles.operators.joins import lookup_join, spread_join
-from claimroles.operators.skew import HotKeys, joined_once
+from claimroles.operators.skew import HotKeys, copy_counts, joined_once
 from claimroles.sources.crowding import COPIES, crowding
 from claimroles.sources.staging import Staging
 
@@ -48,14 +48,20 @@ def product_claims(staging: Staging, *products: Product) -> DataFrame:
 
 
 def claims_with_risks(staging: Staging, *products: Product, distinct: bool = False) -> DataFrame:
-    """``product_claims`` with one row per selected risk and its ``coverable_type``, if any."""
+    """``product_claims`` with one row per selected risk and its ``coverable_type``, if any.
+
+    Unless ``distinct``, the rows are counted; see ``Staging.counted``.
+    """
     selected, units = staging.selected_risks, staging.risk_units
+    claims = product_claims(staging, *products)
     if distinct:
         selected = distinct_if(staging.has_many_copies("selected_risks"), selected)
-        units = units.distinct()
+        claims, units = claims.distinct(), units.distinct()
+    else:
+        selected = staging.counted("selected_risks", selected)
+        claims, units = staging.counted("claims", claims), staging.counted("risk_units", units)
     risks = spread_join(selected, units, ["policy_key", "risk_id"], "left")
-    risks = risks.select("root_case_id", "coverable_type")
-    claims = distinct_if(distinct, product_claims(staging, *products))
+    risks = risks.select("root_case_id", "coverable_type", *copy_counts(risks))
     return bucket_join(claims, risks, ["root_case_id"], "left", distinct=distinct)
 
 
@@ -136,12 +142,14 @@ def parties_by_risk(
 ) -> DataFrame:
     """One row per combination of contact, claim, claim contact and selected risk.
 
-    They pass ``more_joins`` as in ``joined_once``, so no task gets all copies of a contact row.
+    They pass ``more_joins`` as in ``joined_once``, so no task gets all copies of any one row.
     """
     claims, hot = claims_with_risks(staging, *products), hot_roots(staging)
+    claim_contacts = staging.counted("claim_contacts", staging.claim_contacts)
 
-    def joins(contacts: DataFrame, *carried: str) -> DataFrame:
-        return more_joins(attach_to_claims(contacts, claims, staging.claim_contacts, hot), *carried)
+    def joins(contacts: DataFrame, *_: str) -> DataFrame:
+        parties = attach_to_claims(contacts, claims, claim_contacts, hot)
+        return more_joins(parties, *copy_counts(parties))
 
     contacts = product_contacts(staging.contacts, *products)
     return joined_once(staging.has_many_copies("contacts"), contacts, joins)

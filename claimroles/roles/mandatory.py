@@ -101,7 +101,7 @@ def _claimants(parties: DataFrame, scope: Scope, staging: Staging, policy: Polic
     hot = find_hot_keys(stack(in_scope), scope.owner)
     losses = _referenced_losses(*in_scope, staging)
     pairs = joined_once(
-        any(map(staging.has_many_copies, _EXPOSURE_TABLES)),
+        any(map(staging.has_many_copies, (*_EXPOSURE_TABLES, "claims"))),
         losses,
         lambda rows, *_: spread_join(rows, parties, [scope.owner, "product"], hot=hot),
     )
@@ -134,6 +134,7 @@ def _referenced_losses(
     Household exposures carry none, so one whose claim is unknown is left out.
     """
     references = staging.claims.select("claim_id", "claim_ref")
+    references = references if distinct else staging.counted("claims", references)
     many_copies = staging.has_many_copies("exposures_household")
     hot = staging.hot_keys("exposures_household", "claim_id")
 

@@ -25,11 +25,14 @@ _EXPOSURES = _terms("case_id", "claim_id", "incident_id") | {
 _PLACED_CONTACT = "string(root_case_id) || ':' || contact_id"
 _TERMS = {
     "contacts": _terms("root_case_id", "header_id", copies=_PLACED_CONTACT),
-    "claim_contacts": _terms("claim_id"),
+    "claims": _terms(copies="xxhash64(claim_ref, root_case_id)"),
+    "claim_contacts": _terms("claim_id", copies="claim_contact_id"),
     "headers": _terms("case_id"),
     "exposures_motor": _EXPOSURES,
     "exposures_household": _EXPOSURES,
+    "incidents": _terms(copies="incident_id"),
     "selected_risks": _terms(copies="xxhash64(root_case_id, policy_key, risk_id)"),
+    "risk_units": _terms(copies="xxhash64(policy_key, risk_id)"),
     "case_records": _terms("root_case_id", copies="case_id"),
 }
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from claimroles.operators.groups import stack
 from claimroles.operators.sizing import deciding_files
-from claimroles.operators.skew import HotKeys
+from claimroles.operators.skew import HotKeys, counted_if
 from claimroles.session import run_together
 from claimroles.sources.crowding import COPIES, crowding
 from claimroles.sources.locations import Locations
@@ -80,6 +80,10 @@ class Staging:
         """Whether one row seems to be repeated so often that it is worth a shuffle to drop them."""
         return self.hot_keys(table, COPIES) is not None
 
+    def counted(self, table: str, rows: DataFrame) -> DataFrame:
+        """Rows taken from a table, ``counted_if`` it has many copies. End with ``copied_out``."""
+        return counted_if(self.has_many_copies(table), rows, table)
+
     def fingerprint(self, names: Collection[str] = tuple(STAGING_SCHEMAS)) -> str | None:
         """A value that changes whenever a file of these tables is added, removed or rewritten.
 
