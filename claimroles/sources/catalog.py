@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from claimroles.errors import ConcurrentWriteError, SettingError
 from claimroles.sources.files import Folder
+from claimroles.sources.table_files import TableFiles
 
 _FOLLOWS = "claimroles.follows"
 
@@ -102,14 +103,17 @@ class CatalogTable:
         current = self.state()
         return {self._versions / name: name in current for name in sorted(self._versions.names())}
 
-    def landing_folder(self) -> str:
-        """The folder to which inserts add Parquet files; raises ``SettingError`` without one."""
-        entry = self._entry()
-        if entry.get("provider", "").lower() != "parquet" or entry.get("partition_columns"):
-            raise SettingError(f"{self.name} is no Parquet table without partitions")
+    def landing(self) -> TableFiles:
+        """Where inserts add Parquet files; raises ``SettingError`` unless that is one folder."""
+        self._spark.catalog.refreshTable(self.name)
+        files = TableFiles.of(self.read())
+        if files is None or self._entry()["type"] == "VIEW":
+            raise SettingError(f"{self.name} is no Parquet table")
         if any(self.folders().values()):
             raise SettingError(f"{self.name} moves with each refresh, so no stream can follow it")
-        return entry["location"]
+        if not files.lie_together():
+            raise SettingError(f"{self.name} has partitions outside {files.location}")
+        return files
 
     def followed_folder(self) -> str | None:
         """The folder that was last given to ``follow``, if this is such a view."""

@@ -28,17 +28,23 @@ _STAND_INS = {
 
 
 class FileCheck:
-    """The check of one table, whose files lie in or below ``folder``."""
+    """The check of one table, whose files lie in or below ``folder``.
 
-    def __init__(self, spark: SparkSession, table: str, folder: str, schema: StructType):
+    Without a ``folder`` they may lie anywhere, and no column is taken from a folder's name.
+    """
+
+    def __init__(self, spark: SparkSession, table: str, folder: str | None, schema: StructType):
         self._spark, self._table, self._folder, self._schema = spark, table, folder, schema
 
     def check(self, files: Sequence[str] = ()) -> None:
         """Raise ``SchemaError`` if one of these files, by default of all, breaks the schema."""
         if len(files) == 1:
             self._check_file(files[0])
-            return
-        paths = list(files) or [self._folder]
+        else:
+            self.check_within(list(files) or [self._folder])
+
+    def check_within(self, paths: Sequence[str]) -> None:
+        """``check`` for all the files at or below these paths."""
         self._check_types(paths)
         for (suspect,) in self._giving_stand_ins(paths).collect():
             self._check_file(unquote(suspect))
@@ -82,4 +88,6 @@ class FileCheck:
             raise SchemaError(f"table {self._table}: {file} cannot be read as Parquet") from error
 
     def _reader(self) -> DataFrameReader:
+        if self._folder is None:
+            return self._spark.read.option("recursiveFileLookup", True)
         return self._spark.read.option("basePath", self._folder)

@@ -1,5 +1,7 @@
 """Reading a table against its declared schema."""
 
+from urllib.parse import unquote
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -8,6 +10,7 @@ from claimroles.errors import SchemaError
 from claimroles.operators.sizing import input_file_count
 from claimroles.sources.footers import FileCheck
 from claimroles.sources.schemas import check_schema
+from claimroles.sources.table_files import TableFiles
 
 CATALOG_PREFIX = "catalog:"
 
@@ -17,7 +20,7 @@ def read_declared(
 ) -> DataFrame:
     """The declared columns of a Parquet file or folder, or of the table ``catalog:<name>``.
 
-    Every file is checked first, because Spark alone would fill a missing column with nulls.
+    Every Parquet file is checked first, because Spark alone would fill a missing column with nulls.
     Files that one job wrote together are alike, so for them ``every_file`` can be switched off.
     """
     in_catalog = source.startswith(CATALOG_PREFIX)
@@ -29,4 +32,16 @@ def read_declared(
     if every_file and not in_catalog and input_file_count(found) > 1:
         FileCheck(spark, table, source, schema).check()
     check_schema(table, found.schema, schema)
+    if every_file and in_catalog and (files := TableFiles.of(found)):
+        _check_table_files(table, files, schema)
     return found.to(schema) if in_catalog else spark.read.schema(schema).parquet(source)
+
+
+def _check_table_files(table: str, files: TableFiles, schema: StructType) -> None:
+    """The catalog only claims a schema. It takes any file that is put in a table's folder."""
+    check = FileCheck(files.table.sparkSession, table, None, files.stored(schema))
+    count = input_file_count(files.table)
+    if count == 1:
+        check.check([unquote(file) for file in files.table.inputFiles()])
+    elif count:
+        check.check_within(files.paths())

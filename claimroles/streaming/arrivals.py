@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from claimroles.sources.catalog import CatalogTable
 from claimroles.sources.files import Folder
@@ -29,18 +30,25 @@ def read_arrivals(
     is refused at once. The column ``SOURCE_FILE`` lets ``start_upserts`` check every file with its
     batch, and a restart need not open all that earlier runs have taken.
 
-    ``catalog:<table>`` stands for the folder of a table that other jobs only insert into.
+    ``catalog:<table>`` stands for the folder of a table that other jobs only insert into. It may be
+    partitioned by declared columns, or by others such as the day of delivery; partitions that are
+    added below its location while the stream runs are taken too.
     """
+    declared = schema = stored = STAGING_SCHEMAS[table]
     if folder.startswith(CATALOG_PREFIX):
-        read_declared(spark, table, folder, STAGING_SCHEMAS[table])
-        folder = CatalogTable(spark, folder.removeprefix(CATALOG_PREFIX)).landing_folder()
-    if any(not name.startswith((".", "_")) for name in Folder(spark, folder).names()):
-        read_declared(spark, table, folder, STAGING_SCHEMAS[table], every_file=False)
-    reader = spark.readStream.schema(STAGING_SCHEMAS[table])
+        read_declared(spark, table, folder, declared, every_file=False)
+        files = CatalogTable(spark, folder.removeprefix(CATALOG_PREFIX)).landing()
+        folder, stored = files.location, files.stored(declared)
+        # A batch has its partition columns last, and must match a stream that began without files.
+        schema = StructType([*stored, *files.partitioning])
+    elif any(not name.startswith((".", "_")) for name in Folder(spark, folder).names()):
+        read_declared(spark, table, folder, declared, every_file=False)
+    reader = spark.readStream.schema(schema)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    file = F.col("_metadata.file_path").alias(SOURCE_FILE, metadata={"landing": [table, folder]})
-    return reader.parquet(folder).select("*", file)
+    landing = {"landing": [table, folder, *stored.names]}
+    file = F.col("_metadata.file_path").alias(SOURCE_FILE, metadata=landing)
+    return reader.parquet(folder).select(*declared.names, file)
 
 
 def start_upserts(
@@ -100,8 +108,9 @@ def _with_files(
 def _check_files(
     spark: SparkSession, uris: Sequence[str], landings: Sequence[Sequence[str]]
 ) -> None:
-    for table, folder in landings:
+    for table, folder, *columns in landings:
         inside = f"{Folder(spark, folder).absolute_path()}/"
         files = [unquote(uri) for uri in uris if unquote(urlsplit(uri).path).startswith(inside)]
         if files:
-            FileCheck(spark, table, folder, STAGING_SCHEMAS[table]).check(files)
+            stored = StructType([STAGING_SCHEMAS[table][column] for column in columns])
+            FileCheck(spark, table, folder, stored).check(files)

@@ -170,13 +170,16 @@ def test_a_stream_from_a_table_to_a_view(spark, run, example, database):
     assert seen_in(spark, f"{database}.picks") == picks
 
 
-def test_tables_whose_inserts_a_stream_would_miss_are_refused(spark, example, database):
+def test_tables_whose_inserts_a_stream_would_miss_are_refused(spark, example, database, tmp_path):
     contacts = read_staging(spark, example.folder).contacts
-    contacts.write.partitionBy("product").saveAsTable(f"{database}.partitioned")
+    contacts.write.partitionBy("product").saveAsTable(f"{database}.scattered")
+    contacts.drop("product").write.parquet(elsewhere := str(tmp_path / "elsewhere"))
+    spark.sql(f"ALTER TABLE {database}.scattered ADD PARTITION (product=0) LOCATION '{elsewhere}'")
+    contacts.write.saveAsTable(f"{database}.in_orc", "orc")
     CatalogTable(spark, f"{database}.refreshed").replace(contacts)
     spark.sql(f"CREATE VIEW {database}.viewed AS SELECT * FROM {database}.refreshed")
 
-    for name in ("partitioned", "refreshed", "viewed"):
+    for name in ("scattered", "in_orc", "refreshed", "viewed"):
         with pytest.raises(SettingError, match=name):
             read_arrivals(spark, "contacts", f"catalog:{database}.{name}")
     with pytest.raises(SchemaError):
