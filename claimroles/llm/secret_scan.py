@@ -92,7 +92,8 @@ def find_secrets(
     Rows have ``doc_id``, ``text_hash``, ``kind``, ``start`` and ``end`` in code points and bytes
     (ends exclusive), ``value_hash``, its corpus-wide ``n_repositories`` and ``n_owners``, and a
     ``verdict``: ``example`` if ``example_owners`` or more hold it, else ``weak`` if it is a
-    stand-in or too regular, else ``shared`` with several owners, else ``live``.
+    stand-in or too regular, else ``shared`` with several owners, else ``live``. Those positions are
+    the value's; the whole match, with the name that it is assigned to, begins at ``match_start``.
 
     Each detector takes the leftmost matches that do not overlap, over the whole text. A null text
     has none, and a null repository or owner adds to no count. Rows with the same ID and text give
@@ -124,7 +125,7 @@ def secrets_by_document(docs: DataFrame, secrets: DataFrame) -> DataFrame:
     A row without any, such as one with a null text, has an empty array. Repeated rows and null IDs
     each get their secrets, other columns are ignored, and an empty table gives no rows.
     """
-    secret = F.struct("start", "detector", "end", "kind", "verdict")
+    secret = F.struct("start", "detector", "end", "kind", "verdict", "match_start")
     listed = secrets.groupBy(_found_in()).agg(F.sort_array(F.collect_list(secret)).alias("secrets"))
     rows = docs.select("doc_id", _document().alias("document")).join(listed, "document", "left")
     return rows.select("doc_id", F.coalesce("secrets", F.array()).alias("secrets"))
@@ -203,6 +204,7 @@ def _matches(text: Column, number: int, detector: Detector) -> Column:
             F.lit(detector.kind).alias("kind"),
             F.lit(detector.tentative).alias("tentative"),
             index.alias("index"),
+            F.length(found["match"]).alias("match_chars"),
             F.length(passed).alias("chars_passed"),
             F.octet_length(passed).alias("bytes_passed"),
             ((F.length(value) >= detector.least_chars) & detector.plausible(value)).alias("counts"),
@@ -234,6 +236,7 @@ def _located(sightings: DataFrame) -> DataFrame:
         "end",
         (F.col("byte_end") - F.col("value_bytes")).alias("byte_start"),
         "byte_end",
+        (F.col("end") - F.col("match_chars")).alias("match_start"),
         "value_hash",
         "looks_live",
         "tentative",

@@ -260,7 +260,7 @@ def test_secret_findings(spark, sample_corpus, texts):
 
     assert len(findings) == len(texts) and any(row.spans for row in findings)
     for row in findings:
-        spans = plain_spans(texts[row.doc_id])
+        spans = plain_spans(texts[row.doc_id], whole_matches=True)
         listed = [":".join(map(str, span)) for span in spans]
         kinds = Counter(kind for kind, *_ in spans)
         assert row[1:4] == (kinds["assign"], kinds["access"], kinds["hex"])
