@@ -1,6 +1,6 @@
 """Joins that leave a bucketed table where it lies.
 
-A ``spread_join`` matches on a hash column too, and so always shuffles both sides. Where a table is
+A ``spread_join`` matches on a salt column too, and so always shuffles both sides. Where a table is
 already filed by its join key, that shuffle is wasted. The price of saving it is that adaptive
 execution can no longer split a bucket, so hot keys must be known beforehand.
 """

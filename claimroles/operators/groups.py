@@ -16,9 +16,7 @@ def lowest(*columns: str, where: Column | None = None) -> Column:
 
 def lowest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the keys, and the ``order`` columns of the row that sorts first."""
-    # Spark sorts to take the minimum of a struct, and a leading number makes that sort cheap.
-    groups = rows.groupBy(F.expr(f"hash({', '.join(keys)})"), *keys)
-    firsts = groups.agg(lowest(*order).alias("_first"))
+    firsts = rows.groupBy(*keys).agg(lowest(*order).alias("_first"))
     return firsts.selectExpr(*keys, *(f"_first.{column}" for column in order))
 
 

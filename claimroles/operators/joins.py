@@ -1,14 +1,16 @@
 """Equi-joins that do not send a hot key to one task.
 
 Every join here returns the rows that ``DataFrame.join`` would. It also matches on a *spread*
-column, a hash of the keys and a salt, which does three things:
+column, a salt that is 0 on ordinary rows, which does two things:
 
 * Rows with a known hot key, or with a null key that an outer join must keep, get different
   salts and so reach different tasks.
 * Both sides get a shuffle of their own. Adaptive execution splits a skewed partition only in
   that shape, not when a side is an aggregate by the join key, so keys that nobody expected to
   be hot are split too.
-* The join sorts on a number first. Text IDs share long prefixes and are slow to compare.
+
+A column of zeros costs a shuffle next to nothing, and the rows leave the join in key order, in
+which they compress well in the next shuffle or file. A hash in its place would undo both.
 
 Salts come from the row's content, never from a random number, so a retried task repeats its
 output exactly. That reads every column of the left side: select what you need beforehand.
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 
 from claimroles.operators.sieves import Sieve
 from claimroles.operators.sizing import input_sizes, only_looks_small, reads_at_most
-from claimroles.operators.skew import HotKeys, find_hot_keys, is_large
+from claimroles.operators.skew import HotKeys, any_slice, find_hot_keys, is_large
 from claimroles.sources.scratch import keep
 
 BROADCAST_BYTES = "spark.claimroles.broadcastBytes"
@@ -61,22 +63,22 @@ def spread_join(
     if any(left_types[key] != right_types[key] for key in keys):
         raise TypeError(f"the keys {keys} must have the same types on both sides to hash alike")
 
-    left_spread = right_spread = key_hash = F.expr(f"hash({', '.join(keys)})")
+    # Always 0, but the optimiser would drop a literal from the join.
+    left_spread = right_spread = F.expr(f"pmod(hash({', '.join(keys)}), 1)")
     if hot is not None:
-        right = right.withColumn(_SPREAD, hot.every_slice())
-        left_spread, right_spread = F.hash(key_hash, hot.own_slice()), F.hash(key_hash, _SPREAD)
+        left_spread, right_spread = hot.own_slice(), hot.every_slice()
     if how in ("left", "left_anti"):
         unmatchable = F.expr(" OR ".join(f"{key} IS NULL" for key in keys))
-        left_spread = F.when(unmatchable, F.expr("hash(*)")).otherwise(left_spread)
+        left_spread = F.when(unmatchable, any_slice(left)).otherwise(left_spread)
 
     right = right.withColumn(_SPREAD, right_spread)
     values = [name for name in right_types if name not in keys]
     if distinct:
-        sets = right.groupBy(_SPREAD, *keys).agg(F.collect_set(F.struct(*values)).alias("_rows"))
+        sets = right.groupBy(*keys, _SPREAD).agg(F.collect_set(F.struct(*values)).alias("_rows"))
         right = sets.select(_SPREAD, *keys, F.inline_outer("_rows"))
     if _misleads_planner(right) or (how == "inner" and _misleads_planner(left)):
         right = right.hint("merge")
-    joined = left.withColumn(_SPREAD, left_spread).join(right, [_SPREAD, *keys], how)
+    joined = left.withColumn(_SPREAD, left_spread).join(right, [*keys, _SPREAD], how)
     return joined.selectExpr(*left_types, *(values if how in ("inner", "left") else []))
 
 

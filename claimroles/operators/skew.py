@@ -20,6 +20,7 @@ _MOST_SALTED_KEYS = 256
 _BYTES_PER_ROW = 20
 _HOT_KEYS_PER_TASK = 5
 _SLICES_PER_PARTITION = 4
+_FREE_SLICES_PER_PARTITION = 64
 _COPIES, _COPY = "_copies", "_copy"
 
 
@@ -47,6 +48,11 @@ class HotKeys:
         return F.when(self.is_hot(), self.slices).otherwise(1)
 
 
+def any_slice(rows: DataFrame) -> Column:
+    """A small salt from a row's content, for rows that may go to any task."""
+    return F.pmod(F.expr("hash(*)"), _FREE_SLICES_PER_PARTITION * _shuffle_partitions(rows))
+
+
 def is_large(rows: DataFrame) -> bool:
     """Whether the rows come from more data than one task could take whole, by bytes or by rows."""
     task_rows = _HOT_KEYS_PER_TASK * _hot_rows(rows)

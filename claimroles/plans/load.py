@@ -11,6 +11,7 @@ from claimroles.plans.packs import Report, save_pack
 from claimroles.roles.assembly import LOAD_TABLES, contact_roles, stored_roles
 from claimroles.roles.policies import OWN_CASE, Policy
 from claimroles.roles.target import open_target, read_roles
+from claimroles.session import freeing_shuffles
 from claimroles.sources.staging import Staging
 
 log = logging.getLogger(__name__)
@@ -51,7 +52,9 @@ def replace_target(
     staging: Staging, target: str, policy: Policy = OWN_CASE, run: str | None = None
 ) -> DataFrame:
     """``load_roles`` without the check for duplicate keys."""
-    loaded = open_target(staging.spark, target, policy).replace(stored_roles(staging, policy), run)
+    table, roles = open_target(staging.spark, target, policy), stored_roles(staging, policy)
+    with freeing_shuffles(staging.spark):
+        loaded = table.replace(roles, run)
     log.info("loaded %s under %s", target, policy.name)
     return loaded
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from claimroles.functions.ids import mint_role_id
 from claimroles.operators.groups import lowest_per_key, stack
 from claimroles.roles.contacts import claims_with_risks, placed_contacts
-from claimroles.roles.linking import Offers, granted_roles, link
-from claimroles.roles.mandatory import claimant_offers, mandatory_grants
+from claimroles.roles.linking import Offers, grant_and_link, usable_fallback, with_fallback
+from claimroles.roles.mandatory import claimant_offers, granted_scopes, mandatory_grants
 from claimroles.roles.policies import OWN_CASE, Policy
 from claimroles.roles.rule_roles import pick_offers, rule_grants
 from claimroles.roles.rules import with_rules
@@ -39,7 +39,10 @@ LOAD_TABLES = ("contacts", *LOOKUP_TABLES)
 
 @dataclass(frozen=True)
 class RoleLookups:
-    """All that a contact row is looked up in, free of repeats, under one linking policy."""
+    """All that a contact row is looked up in, under one linking policy.
+
+    Only the claim contacts may hold repeats; their join drops them within its own shuffle.
+    """
 
     claims: DataFrame
     claim_contacts: DataFrame
@@ -82,7 +85,7 @@ def role_lookups(staging: Staging, policy: Policy) -> RoleLookups:
     anchored = stack([picks.anchored, losses.anchored])
     return RoleLookups(
         claims=claims,
-        claim_contacts=staging.claim_contacts.distinct(),
+        claim_contacts=staging.claim_contacts,
         headers=staging.headers,
         rules=rules,
         offers=replace(picks, anchored=anchored, hot_losses=losses.hot_losses),
@@ -95,15 +98,32 @@ def all_roles(contacts: DataFrame, lookups: RoleLookups) -> DataFrame:
 
 
 def place(contacts: DataFrame, lookups: RoleLookups) -> DataFrame:
-    """Give contacts their claim, claim contact, kinds of risk and own case."""
-    return placed_contacts(contacts, lookups.claims, lookups.claim_contacts, lookups.headers)
+    """Give contacts their claim, claim contact, kinds of risk, own case and any fallback picks.
+
+    Those picks are joined to the claims, which are far fewer than the roles, and travel on only
+    with the contacts that have a use for them.
+    """
+
+    def lighten(on_claim: DataFrame) -> DataFrame:
+        if lookups.offers.fallback is None:
+            return on_claim
+        matched = with_rules(on_claim, lookups.rules, "grant", distinct=True)
+        return matched.withColumn("fallback", usable_fallback("matches")).drop("matches")
+
+    claims = with_fallback(lookups.claims, lookups.offers)
+    return placed_contacts(contacts, claims, lookups.claim_contacts, lookups.headers, lighten)
+
+
+def roles_of_parties(parties: DataFrame, lookups: RoleLookups, *carried: str) -> DataFrame:
+    """Grant placed contacts their roles and link them; keep ``carried`` columns too."""
 
+    def with_grants(offered: DataFrame) -> DataFrame:
+        grants = F.concat(F.coalesce("matches", F.array()), mandatory_grants())
+        matched = with_rules(offered, lookups.rules, "grant", distinct=True)
+        return matched.withColumn("grants", grants)
 
-def roles_of_parties(parties: DataFrame, lookups: RoleLookups) -> DataFrame:
-    """Grant placed contacts their roles and link them."""
-    grants = F.concat(F.coalesce("matches", F.array()), mandatory_grants())
-    roles = granted_roles(with_rules(parties, lookups.rules, "grant", distinct=True), grants)
-    return link(roles.where(F.isnotnull("role")), lookups.offers).select(*ASSIGNMENT, *TIE_ORDER)
+    roles = grant_and_link(parties, granted_scopes(), with_grants, lookups.offers, *carried)
+    return roles.select(*ASSIGNMENT, *TIE_ORDER, *carried)
 
 
 def deduplicate(roles: DataFrame) -> DataFrame:
@@ -114,7 +134,9 @@ def deduplicate(roles: DataFrame) -> DataFrame:
     comparable = roles.selectExpr(
         *ASSIGNMENT_KEY, *TIE_ORDER, *(f"{name} IS NULL AS no_{name}" for name in LINKS)
     )
-    kept = lowest_per_key(comparable, ASSIGNMENT, [*TIE_ORDER, *(f"no_{name}" for name in LINKS)])
+    # The groups are sorted by their keys, and rows of one role look alike and compress well.
+    by_role = ("role", "claim_contact_id", *LINKS)
+    kept = lowest_per_key(comparable, by_role, [*TIE_ORDER, *(f"no_{name}" for name in LINKS)])
     links = (f"if(no_{name}, NULL, {name}) AS {name}" for name in LINKS)
     return kept.selectExpr("claim_contact_id", "role", *links, *TIE_ORDER)
 

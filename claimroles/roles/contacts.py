@@ -111,20 +111,29 @@ def with_own_case(contacts: DataFrame, staging: Staging) -> DataFrame:
 
 
 def placed_contacts(
-    contacts: DataFrame, claims: DataFrame, claim_contacts: DataFrame, headers: DataFrame
+    contacts: DataFrame,
+    claims: DataFrame,
+    claim_contacts: DataFrame,
+    headers: DataFrame,
+    lighten: Callable[[DataFrame], DataFrame] = lambda on_claim: on_claim,
 ) -> DataFrame:
     """``attach_to_claims`` and ``with_own_case`` for a step that ignores repeated rows.
 
     One sample of the contacts shows every key that can be hot in these joins, so they can leave
-    bucketed tables where they lie.
+    bucketed tables where they lie. ``lighten`` may clear values of the claim that a contact does
+    not need, before the later shuffles carry them.
     """
     hot = crowding("contacts", contacts)
     thinned = thinned_contacts(contacts, many_copies=hot[COPIES] is not None)
     on_claim = bucket_join(thinned, claims.hint("merge"), CLAIM_KEY, hot=hot["root_case_id"])
-    # Only adaptive execution can split one contact's very many headers on one claim.
-    attach = bucket_join if hot[COPIES] is None else spread_join
-    parties = attach(on_claim, claim_contacts, ["contact_id", "claim_id"]).drop(*CONTACT_KEY)
-    return with_headers(parties, headers.select("header_id", "case_id"), hot["header_id"])
+    on_claim, keys = lighten(on_claim), ["claim_id", "contact_id"]
+    if hot[COPIES] is None:
+        parties = bucket_join(on_claim, claim_contacts, keys, distinct=True)
+    else:
+        # Only adaptive execution can split one contact's very many headers on one claim.
+        parties = spread_join(on_claim, claim_contacts.distinct(), keys)
+    own_cases = headers.select("header_id", "case_id")
+    return with_headers(parties.drop(*CONTACT_KEY), own_cases, hot["header_id"])
 
 
 def claim_parties(staging: Staging) -> DataFrame:

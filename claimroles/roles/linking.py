@@ -6,7 +6,7 @@ are both grants, so a single join against the offers links them all, and the con
 the largest input, are read and placed only once.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 from enum import IntEnum
 
@@ -131,10 +131,10 @@ def link(roles: DataFrame, offers: Offers, *carried: str) -> DataFrame:
 
     Of the parties' columns, the ``HOLDER_COLUMNS`` and the ``carried`` ones stay.
     """
-    holder = (*HOLDER_COLUMNS, *carried)
     wants_link = "exposure_pick IS NOT NULL OR incident_pick IS NOT NULL"
     roles = roles.selectExpr(
-        *holder,
+        *HOLDER_COLUMNS,
+        *carried,
         "role",
         "policy_id",
         "exposure_pick",
@@ -142,21 +142,43 @@ def link(roles: DataFrame, offers: Offers, *carried: str) -> DataFrame:
         f"(scope <> {Scope.CASE_PICKS:d}) IS TRUE AS on_loss",
         f"if({wants_link}, {_anchor_by_scope()}, NULL) AS anchor",
     )
-    roles, sources = _with_offers(roles, offers), ["offer"]
-    if offers.fallback is not None:
-        sources.append("fallback")
-        roles = spread_join(
-            roles, offers.fallback, ["claim_id", "product"], "left", offers.hot_claims
-        )
+    return _with_links(_with_offers(with_fallback(roles, offers), offers), *carried)
 
-    def first_offered(kind: str) -> str:
-        offered = ", ".join(f"get({source}, {kind}_pick)" for source in sources)
-        return f"coalesce({offered}) AS {kind}_id"
 
-    roles = roles.withColumn("claim_ref", F.expr("if(on_loss, loss_claim_ref, claim_ref)"))
-    return roles.selectExpr(
-        *holder, "role", first_offered("exposure"), first_offered("incident"), "policy_id"
-    )
+def grant_and_link(
+    parties: DataFrame,
+    scopes: Column,
+    with_grants: Callable[[DataFrame], DataFrame],
+    offers: Offers,
+    *carried: str,
+) -> DataFrame:
+    """``granted_roles`` and ``link`` in one, which shuffles a party per scope and not per role.
+
+    ``with_grants`` adds the array ``grants`` to parties that have met their offers, and ``scopes``
+    lists the scopes of those grants beforehand. A role on a loss cannot link to the policy.
+    """
+    on_loss = F.col("scope") != Scope.CASE_PICKS
+    asking = with_fallback(parties, offers).withColumn("scope", F.explode(F.array_distinct(scopes)))
+    asking = asking.withColumns({"on_loss": on_loss, "anchor": F.expr(_anchor_by_scope())})
+    unused = [name for name in ("claim_id", "claim_ref", "fallback") if name in asking.columns]
+    asking = asking.withColumns({name: F.when(~on_loss, F.col(name)) for name in unused})
+
+    offered = with_grants(_with_offers(asking.withColumnRenamed("scope", "asked"), offers))
+    in_scope = F.filter("grants", lambda granted: granted["scope"] == F.col("asked"))
+    return _with_links(granted_roles(offered, in_scope).where(F.isnotnull("role")), *carried)
+
+
+def with_fallback(rows: DataFrame, offers: Offers) -> DataFrame:
+    """Add ``fallback``, the picks of each row's claim, if any are on offer and the rows lack it."""
+    if offers.fallback is None or "fallback" in rows.columns:
+        return rows
+    return spread_join(rows, offers.fallback, ["claim_id", "product"], "left", offers.hot_claims)
+
+
+def usable_fallback(grants: str) -> Column:
+    """A party's ``fallback``, or null if none in its array of ``grants`` takes a pick from it."""
+    taken = "coalesce(get(fallback, g.exposure_pick), get(fallback, g.incident_pick))"
+    return F.expr(f"if(exists({grants}, g -> {taken} IS NOT NULL), fallback, NULL)")
 
 
 def with_case_picks(parties: DataFrame, offers: Offers) -> DataFrame:
@@ -181,6 +203,19 @@ def _with_offers(roles: DataFrame, offers: Offers) -> DataFrame:
     return joined.where("NOT on_loss OR offer IS NOT NULL")
 
 
+def _with_links(roles: DataFrame, *carried: str) -> DataFrame:
+    """Roles that have met their offers, with the links that they pick from them."""
+    sources = [source for source in ("offer", "fallback") if source in roles.columns]
+
+    def first_offered(kind: str) -> str:
+        offered = ", ".join(f"get({source}, {kind}_pick)" for source in sources)
+        return f"coalesce({offered}) AS {kind}_id"
+
+    roles = roles.withColumn("claim_ref", F.expr("if(on_loss, loss_claim_ref, claim_ref)"))
+    links = first_offered("exposure"), first_offered("incident"), "policy_id"
+    return roles.selectExpr(*HOLDER_COLUMNS, *carried, "role", *links)
+
+
 def _anchor(scope: Scope) -> str:
     """SQL for the join key of grants and offers: null, matching nothing, if its ID is."""
     return f"'{scope:d}:' || string({scope.owner})"

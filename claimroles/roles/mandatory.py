@@ -53,6 +53,11 @@ def mandatory_grants() -> Column:
     )
 
 
+def granted_scopes() -> Column:
+    """The array of scopes in which a contact row can have grants, by rule or mandatory."""
+    return F.array_append(mandatory_grants()["scope"], F.lit(Scope.CASE_PICKS))
+
+
 def claimant_offers(staging: Staging, policy: Policy) -> Offers:
     """The distinct losses, on offer to the claimant grants."""
     owners = {Scope.CLAIM_LOSSES: FIRST_PARTY_CLAIM, Scope.CASE_LOSSES: THIRD_PARTY_CASE}

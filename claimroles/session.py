@@ -1,7 +1,8 @@
 """The Spark session of the command line, and running independent Spark jobs side by side."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -14,6 +15,7 @@ CONCURRENT_JOBS = 8
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 ROLE_CACHE = "spark.claimroles.roleCache"
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -43,6 +45,23 @@ def get_session(app_name: str = "claimroles") -> SparkSession:
     return spark
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """A block in which Spark drops the shuffle files of each write as soon as it is done.
+
+    They otherwise stay on disk until the driver happens to collect its garbage. A session that has
+    its own setting for this keeps it.
+    """
+    if spark.conf.get(SHUFFLE_CLEANUP, None) is not None:
+        yield
+        return
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(SHUFFLE_CLEANUP)
+
+
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent jobs at once, so that small ones do not leave the cluster idle.
 

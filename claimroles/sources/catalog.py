@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from claimroles.errors import ConcurrentWriteError, SettingError
 from claimroles.sources.files import Folder
 from claimroles.sources.table_files import TableFiles
+from claimroles.sources.writing import parquet_writer
 
 _FOLLOWS = "claimroles.follows"
 
@@ -131,7 +132,8 @@ class CatalogTable:
     def _write(self, rows: DataFrame, location: str) -> None:
         layout = self._layout
         if not layout.bucket_by:
-            rows.write.save(location, layout.file_format)
+            writer = parquet_writer(rows) if layout.file_format == "parquet" else rows.write
+            writer.save(location, layout.file_format)
             return
         # Rebalancing gives a bucket one file, but lets several tasks share that of a hot key.
         bucket = F.pmod(F.hash(*layout.bucket_by), F.lit(layout.buckets))

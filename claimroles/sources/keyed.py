@@ -13,6 +13,7 @@ from claimroles.sources.files import Folder
 from claimroles.sources.publishing import Publication, Version
 from claimroles.sources.reading import read_declared
 from claimroles.sources.schemas import schema_of
+from claimroles.sources.writing import parquet_writer
 
 TARGET_BUCKETS = "spark.claimroles.targetBuckets"
 DELETED, VERSION, BUCKET = "_deleted", "_version", "key_bucket"
@@ -180,10 +181,10 @@ class KeyedTable:
         name = self._publication.new_subfolder(after)
         folder = Folder(self.spark, self._publication.folder / name)
         if after.buckets == 1:
-            rows.write.parquet(folder.location)
+            parquet_writer(rows).parquet(folder.location)
             return name, {}
         filed = rows.withColumn(BUCKET, self._bucket(after.buckets)).hint("rebalance", BUCKET)
-        filed.write.partitionBy(BUCKET).parquet(folder.location)
+        parquet_writer(filed).partitionBy(BUCKET).parquet(folder.location)
         found = [entry.partition("=") for entry in folder.names()]
         return name, {name: sorted(int(number) for column, _, number in found if column == BUCKET)}
 

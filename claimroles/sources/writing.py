@@ -1,13 +1,21 @@
-"""Writing rows and measuring them in the same pass."""
+"""Writing rows compactly, and measuring them in the same pass."""
 
 import time
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation
 from pyspark.sql import functions as F
 
+PARQUET_CODEC = "spark.sql.parquet.compression.codec"
+
 _PATIENCE_SECONDS = 60
 
 
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """``rows.write`` with Zstandard, which suits text IDs, unless the session names a codec."""
+    codec = rows.sparkSession.conf.get(PARQUET_CODEC, None) or "zstd"
+    return rows.write.option("compression", codec)
+
+
 def write_measured(rows: DataFrame, location: str, **measures: Column) -> dict[str, object]:
     """Write a new Parquet folder, and return these aggregates of its rows without another job.
 
@@ -16,7 +24,7 @@ def write_measured(rows: DataFrame, location: str, **measures: Column) -> dict[s
     """
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
-    rows.observe(observation, *named).write.parquet(location)
+    parquet_writer(rows.observe(observation, *named)).parquet(location)
     if _arrives(observation):
         return observation.get
     written = rows.sparkSession.read.schema(rows.schema).parquet(location)

@@ -113,11 +113,21 @@ def largest_task_share(rows: DataFrame) -> float:
 
 def broadcast_rows(rows: DataFrame) -> list[int]:
     """Compute the rows, and return the number of rows in each broadcast that this took."""
+    return step_metrics(rows, "BroadcastExchange", "numOutputRows")
+
+
+def shuffled_rows(rows: DataFrame) -> list[int]:
+    """Compute the rows, and return the number of rows in each shuffle that this took."""
+    return step_metrics(rows, "Exchange", "shuffleRecordsWritten")
+
+
+def step_metrics(rows: DataFrame, step_name: str, metric: str) -> list[int]:
+    """Compute the rows, and return a metric of each step of the plan that has this name."""
 
     def walk(step) -> Iterator[int]:
         name, children = step.nodeName(), step.children()
-        if name == "BroadcastExchange":
-            yield step.metrics().apply("numOutputRows").value()
+        if name == step_name:
+            yield step.metrics().apply(metric).value()
         if name == "AdaptiveSparkPlan":
             yield from walk(step.executedPlan())
         if name.endswith("QueryStage"):

@@ -254,7 +254,7 @@ def test_a_load_from_buckets_shuffles_less(spark, sample, database):
     with_block_claim = planned(bucketed, "1000")
     shuffles = [plan.count("Exchange hashpartitioning") for plan in (plain, even, with_block_claim)]
 
-    assert shuffles == [26, 19, 25]
+    assert shuffles == [25, 19, 25]
     assert even.count("Bucketed: true") >= len(BUCKET_KEYS)
     assert bag(contact_roles(read_staging(spark, bucketed))) == defined_rows(
         sample.folder, "load_contact_roles"
