@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
 from claimroles.errors import SchemaError, SettingError
+from claimroles.operators.joins import join_wide_rows
+from claimroles.operators.sieves import Sieve
+from claimroles.operators.skew import is_large
 from claimroles.sources.files import Folder
 from claimroles.sources.publishing import Publication, Version
 from claimroles.sources.reading import read_declared
 from claimroles.sources.schemas import schema_of
+from claimroles.sources.scratch import keep
 from claimroles.sources.writing import parquet_writer
 
 TARGET_BUCKETS = "spark.claimroles.targetBuckets"
@@ -81,10 +85,7 @@ class KeyedTable:
         With ``near``, only the buckets of those rows' first key column are read.
         """
         version = version or self.current()
-        if near is None or version.buckets == 1:
-            return self._read(version)
-        touched = near.select(self._bucket(version.buckets)).distinct().collect()
-        return self._read(version, {bucket for (bucket,) in touched})
+        return self._read(version, self._buckets_of(near, version))
 
     def replace(
         self,
@@ -126,14 +127,14 @@ class KeyedTable:
         """Upsert rows, letting ``combine`` reduce each one and the stored row of its key to one.
 
         ``rows`` must have one row per key and be cheap to read again. If the latest version is
-        already from ``run``, they have been absorbed and nothing happens.
+        already from ``run``, they have been absorbed and nothing happens. A row with a new key may
+        be stored as it is, so ``combine`` must leave a lone row unchanged.
         """
         version = self.version_to_change()
         if run is not None and version.run == run:
             return version
         if version.subfolders:
-            stored = self._match_keys(self.read(version, near=rows), rows, "left_semi")
-            rows = combine(rows.unionByName(stored))
+            rows = self._combined(rows, combine, version)
         return self.upsert(rows, version, run)
 
     def compact(self) -> Version:
@@ -151,6 +152,32 @@ class KeyedTable:
         rows = self.read(version)
         return self._write_full_copy(rows, version, version.run, version.content, self._buckets)
 
+    def _combined(
+        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], version: Version
+    ) -> DataFrame:
+        """What ``absorb`` stores. Of a large table and the rows, only shared keys are shuffled."""
+
+        def with_stored(some: DataFrame, stored: DataFrame) -> DataFrame:
+            return combine(some.unionByName(self._match_keys(stored, some, "left_semi")))
+
+        buckets, key = self._buckets_of(rows, version), self.key.alias("_key")
+        stored = self._read(version, buckets)
+        sieve = Sieve.of(rows.select(key)) if is_large(stored) else None
+        if sieve is None:
+            return with_stored(rows, stored)
+        stored = keep(self._read(version, buckets, sieve))
+        known, new = (
+            join_wide_rows(rows, self.key, stored.select(key), how)
+            for how in ("left_semi", "left_anti")
+        )
+        return with_stored(known, stored).unionByName(new)
+
+    def _buckets_of(self, rows: DataFrame | None, version: Version) -> set[int] | None:
+        if rows is None or version.buckets == 1:
+            return None
+        touched = rows.select(self._bucket(version.buckets)).distinct().collect()
+        return {bucket for (bucket,) in touched}
+
     def _fold_piles(self, version: Version) -> Version:
         """Give each bucket with more than ``MOST_CHANGE_SETS`` a new full copy."""
         copies, change_sets = split(version)
@@ -203,18 +230,26 @@ class KeyedTable:
             if wanted is None or bucket in wanted
         ]
 
-    def _read(self, version: Version, buckets: Collection[int] | None = None) -> DataFrame:
+    def _read(
+        self, version: Version, buckets: Collection[int] | None = None, sieve: Sieve | None = None
+    ) -> DataFrame:
         copies, change_sets = (self._paths(version, names, buckets) for names in split(version))
         if copies:
             rows = self.spark.read.schema(self.schema).parquet(*copies)
         else:
             rows = self.spark.createDataFrame([], self.schema).limit(0)
-        return self._overlay(rows, change_sets) if change_sets else rows
+        rows = self._sieved(rows, sieve)
+        return self._overlay(rows, change_sets, sieve) if change_sets else rows
+
+    def _sieved(self, rows: DataFrame, sieve: Sieve | None) -> DataFrame:
+        return rows if sieve is None else sieve.split(rows, self.key)[0]
 
-    def _overlay(self, rows: DataFrame, change_sets: Sequence[str]) -> DataFrame:
+    def _overlay(
+        self, rows: DataFrame, change_sets: Sequence[str], sieve: Sieve | None
+    ) -> DataFrame:
         bookkeeping = schema_of(**{DELETED: BooleanType(), VERSION: LongType()})
         reader = self.spark.read.schema(StructType([*self.schema, *bookkeeping]))
-        changes = reader.parquet(*change_sets)
+        changes = self._sieved(reader.parquet(*change_sets), sieve)
         latest = (
             changes.groupBy(F.hash(self.key), self.key)
             .agg(F.max_by(F.struct(*self.schema.names, DELETED), VERSION).alias("_row"))
