@@ -7,7 +7,7 @@ from claimroles.domain import MOTOR, ONCE_PER_INCIDENT_ROLES
 from claimroles.functions.classify import has_vehicle_subtype
 from claimroles.functions.codes import canonical, is_code
 from claimroles.operators.groups import stack
-from claimroles.operators.joins import flag_match, spread_join
+from claimroles.operators.joins import flag_rare_match, spread_join
 from claimroles.operators.skew import find_hot_keys, sample_hot_keys
 from claimroles.sources.schemas import CONTACT_ROLES
 
@@ -18,10 +18,10 @@ def with_faults(loaded: DataFrame, incidents: DataFrame) -> DataFrame:
     """Stored roles with the first ``fault`` for which the receiving system would reject each."""
     hot_ids, hot_incidents = sample_hot_keys(loaded, ["role_id", "incident_id"])
     repeated_ids = loaded.groupBy("role_id").count().where(F.col("count") > 1)
-    roles = flag_match(loaded, repeated_ids, "role_id", "id_repeats", hot_ids)
-    roles = spread_join(
-        roles, _incident_facts(loaded, incidents), "incident_id", "left", hot_incidents
-    )
+    roles = flag_rare_match(loaded, repeated_ids, "role_id", "id_repeats", hot_ids)
+    linked, facts = F.isnotnull("incident_id"), _incident_facts(loaded, incidents)
+    on_incidents = spread_join(roles.where(linked), facts, "incident_id", "left", hot_incidents)
+    roles = stack([on_incidents, roles.where(~linked)])
     fault = (
         F.when(F.isnull("claim_ref"), "no_unit")
         .when(F.isnull("role_id") | F.col("id_repeats"), "bad_id")
@@ -36,7 +36,7 @@ def with_status(judged: DataFrame) -> DataFrame:
     """Add ``status`` to stored ``with_faults`` rows. A ``claim_ref`` goes or stays as a whole."""
     faulty = judged.where(F.isnotnull("fault"))
     block_claims = find_hot_keys(judged, "claim_ref")
-    roles = flag_match(judged, faulty, "claim_ref", "unit_failed", block_claims)
+    roles = flag_rare_match(judged, faulty, "claim_ref", "unit_failed", block_claims)
     status = F.when(F.isnotnull("fault"), REJECTED).when(F.col("unit_failed"), HELD)
     return roles.select(*judged.columns, status.otherwise(RELEASED).alias("status"))
 

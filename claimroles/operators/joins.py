@@ -216,6 +216,25 @@ def flag_match(
     return spread_join(rows, marked, on, "left", hot).withColumn(flag, F.isnotnull(flag))
 
 
+def flag_rare_match(
+    stored: DataFrame, others: DataFrame, on: Keys, flag: str, hot: HotKeys | None = None
+) -> DataFrame:
+    """``flag_match`` for wide stored rows of which few match.
+
+    If the keys fit a ``Sieve``, the other rows go round the shuffle, at the price of a second scan.
+    """
+    if not is_large(stored):
+        return flag_match(stored, others, on, flag, hot)
+    keys = keep(_distinct_keys(others, on).dropna())
+    if (sieve := Sieve.of(keys)) is None:
+        return flag_match(stored, keys, on, flag, hot)
+    flagged = sieve.flag(stored, flag, *keys.columns)
+    # Rows of a hot key compress so well that one task may read them all, so they are dealt out.
+    moves = F.col(flag) if hot is None else F.col(flag) | hot.is_hot()
+    checked = flag_match(flagged.where(moves).drop(flag), keys, on, flag, hot)
+    return checked.unionByName(flagged.where(~moves))
+
+
 def _misleads_planner(side: DataFrame) -> bool:
     """Whether Spark, which goes by bytes alone, might broadcast far too many rows."""
     threshold = side.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -54,6 +54,16 @@ class Sieve:
 
     def split(self, rows: DataFrame, *keys: Column | str) -> tuple[DataFrame, DataFrame]:
         """The rows whose ``keys`` may be in the set, and those whose keys are certainly not."""
+        placed, passes, names = self._tested(rows, *keys)
+        return placed.where(passes).drop(*names), placed.where(~passes).drop(*names)
+
+    def flag(self, rows: DataFrame, flag: str, *keys: Column | str) -> DataFrame:
+        """All rows, with a boolean ``flag`` saying if their ``keys`` may be in the set."""
+        placed, passes, names = self._tested(rows, *keys)
+        return placed.withColumn(flag, passes).drop(*names)
+
+    def _tested(self, rows: DataFrame, *keys: Column | str) -> tuple[DataFrame, Column, list[str]]:
+        """The rows with working columns, the condition that a row passes, and those columns."""
         if _type_of(rows.select(*keys)) != self.key_type:
             raise TypeError(f"the keys must be of type {self.key_type} to hash alike")
         draw, block, *words = names = [f"_{uuid4().hex}" for _ in range(2 + _WORDS)]
@@ -63,7 +73,7 @@ class Sieve:
         placed = drawn.join(blocks, _block(F.col(draw), self.n_blocks) == F.col(block), "left")
         bits = [F.col(name).bitwiseAND(_bit(F.col(draw), word)) for word, name in enumerate(words)]
         passes = reduce(and_, (F.coalesce(bit, F.lit(0)) != 0 for bit in bits))
-        return placed.where(passes).drop(*names), placed.where(~passes).drop(*names)
+        return placed, passes, names
 
 
 def _block(draw: Column, n_blocks: int) -> Column:
