@@ -1,26 +1,32 @@
 """What would change if the roles were loaded under another linking policy."""
 
-from functools import partial
+from collections import defaultdict
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimroles.domain import HOUSEHOLD, MOTOR
+from claimroles.domain import HOUSEHOLD, MOTOR, Product
 from claimroles.operators.groups import stack
 from claimroles.roles.assembly import (
     ASSIGNMENT,
     ASSIGNMENT_KEY,
     LOAD_TABLES,
+    RoleLookups,
     place,
     role_lookups,
     roles_of_parties,
 )
+from claimroles.roles.contacts import hot_claims, of_product
+from claimroles.roles.linking import in_slot, side_by_side
+from claimroles.roles.mandatory import claimant_offers
 from claimroles.roles.policies import EARLIER_POLICIES, OWN_CASE, POLICIES, Policy
-from claimroles.session import run_together
-from claimroles.sources.scratch import keep
+from claimroles.roles.rule_roles import pick_offers, rule_grants
 from claimroles.sources.staging import Staging
 
 _BITS = {policy: 1 << position for position, policy in enumerate(POLICIES.values())}
+_ALL = sum(_BITS.values())
+_MARKS = ("granted_by", "offered_by")
 
 
 def compare_policies(staging: Staging) -> DataFrame:
@@ -48,20 +54,50 @@ def compare_policies(staging: Staging) -> DataFrame:
 def _assignments(staging: Staging) -> DataFrame:
     """Every assignment that some policy makes, with a bit set in ``policies`` for each that does.
 
-    Contacts are placed once for all policies, and motor roles are linked once for all policies
-    that treat motor alike.
+    The lookups of all policies lie side by side, so the contacts pass each join only once.
     """
     staging.open(*LOAD_TABLES)
-    planned = run_together(staging.spark, [partial(role_lookups, staging, p) for p in _BITS])
-    lookups = dict(zip(_BITS, planned))
-    parties = keep(place(staging.contacts, lookups[OWN_CASE]))
-
-    parts = []
-    for policy, bit in _BITS.items():
-        motor_alike = [other for other in _BITS if other.motor == policy.motor]
-        products = [HOUSEHOLD.name, MOTOR.name] if policy == motor_alike[0] else [HOUSEHOLD.name]
-        roles = roles_of_parties(parties.where(F.col("product").isin(products)), lookups[policy])
-        motor_bits = sum(_BITS[other] for other in motor_alike)
-        bits = F.when(F.col("product") == MOTOR.name, motor_bits).otherwise(bit)
-        parts.append(roles.withColumn("policies", bits).selectExpr(*ASSIGNMENT_KEY, "policies"))
-    return stack(parts).groupBy(*ASSIGNMENT).agg(F.bit_or("policies").alias("policies"))
+    lookups = _lookups_of_all_policies(staging)
+    roles = roles_of_parties(place(staging.contacts, lookups), lookups, *_MARKS)
+    granted, offered = (F.coalesce(mark, F.lit(_ALL)) for mark in _MARKS)
+    roles = roles.withColumn("policies", granted.bitwiseAND(offered))
+    assignments = roles.selectExpr(*ASSIGNMENT_KEY, "policies").groupBy(*ASSIGNMENT)
+    return assignments.agg(F.bit_or("policies").alias("policies"))
+
+
+def _lookups_of_all_policies(staging: Staging) -> RoleLookups:
+    """Rules are marked with the policies they are ``granted_by``, and losses ``offered_by``."""
+    own = role_lookups(staging, OWN_CASE)
+    rules, by_case, by_claim = [], [], []
+    for product in ("motor", "household"):
+        for slot, (policy, bits) in enumerate(_alike_in(product)):
+            linking = getattr(policy, product)
+            granted = of_product(rule_grants(staging.role_rules, linking), linking.product)
+            rules.append(granted.withColumn("grant", in_slot(F.col("grant"), slot, bits)))
+            picks = pick_offers(staging, linking)
+            by_case.append((slot, picks.anchored))
+            if picks.fallback is not None:
+                by_claim.append((slot, picks.fallback))
+
+    def losses(policy: Policy, product: Product, bits: int) -> DataFrame:
+        offered = claimant_offers(staging, policy).anchored.where(F.col("product") == product.name)
+        return offered.withColumn("offered_by", F.lit(bits))
+
+    anchored = [side_by_side(by_case, "anchor", "offer"), losses(OWN_CASE, MOTOR, _ALL)]
+    for policy, bits in _alike_in("tells_household_cases_apart"):
+        anchored.append(losses(policy, HOUSEHOLD, bits))
+    offers = replace(
+        own.offers,
+        anchored=stack(anchored),
+        fallback=side_by_side(by_claim, "claim_id", "fallback"),
+        hot_claims=hot_claims(staging),
+    )
+    return replace(own, rules=stack(rules), offers=offers)
+
+
+def _alike_in(setting: str) -> list[tuple[Policy, int]]:
+    """One policy for each value of a setting, with the bits of all that share the value."""
+    groups = defaultdict(list)
+    for policy in _BITS:
+        groups[getattr(policy, setting)].append(policy)
+    return [(alike[0], sum(map(_BITS.get, alike))) for alike in groups.values()]

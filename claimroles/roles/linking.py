@@ -6,7 +6,7 @@ are both grants, so a single join against the offers links them all, and the con
 the largest input, are read and placed only once.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 from enum import IntEnum
 
@@ -20,7 +20,8 @@ from claimroles.operators.skew import HotKeys
 HOLDER_COLUMNS = ("product", "claim_id", "claim_contact_id", "header_id", "claim_ref")
 
 _GRANT_TYPE = (
-    "struct<role string, links_policy boolean, exposure_pick int, incident_pick int, scope int>"
+    "struct<role string, links_policy boolean, exposure_pick int, incident_pick int, scope int, "
+    "granted_by int>"
 )
 
 
@@ -71,8 +72,29 @@ def grant(
     incident: Column | Pick | None = None,
     scope: Scope = Scope.CASE_PICKS,
 ) -> Column:
-    """A role, whether it links to the policy, and the ``Pick`` that each other link takes."""
-    return F.struct(*map(F.lit, (role, links_policy, exposure, incident, scope))).cast(_GRANT_TYPE)
+    """A role, whether it links to the policy, and the ``Pick`` that each other link takes.
+
+    Its ``granted_by`` is null unless it is put ``in_slot``.
+    """
+    fields = (role, links_policy, exposure, incident, scope, None)
+    return F.struct(*map(F.lit, fields)).cast(_GRANT_TYPE)
+
+
+def in_slot(granted: Column, slot: int, granted_by: int) -> Column:
+    """The grant with a mark of its origin, picking from one slot of picks ``side_by_side``."""
+    moved = granted.withField("granted_by", F.lit(granted_by))
+    for pick in ("exposure_pick", "incident_pick"):
+        moved = moved.withField(pick, granted[pick] + slot * len(Pick))
+    return moved
+
+
+def side_by_side(slots: Sequence[tuple[int, DataFrame]], owner: str, places: str) -> DataFrame:
+    """One row of picks per ``owner`` and product, with each table's ``places`` in its slot."""
+    picks = stack(rows.withColumn("slot", F.lit(slot)) for slot, rows in slots)
+    n_slots = 1 + max(slot for slot, _ in slots)
+    filled = (F.max(F.when(F.col("slot") == slot, F.col(places))) for slot in range(n_slots))
+    together = F.array(*(F.get(slot, int(pick)) for slot in filled for pick in Pick))
+    return picks.groupBy("product", owner).agg(together.alias(places))
 
 
 def case_pick_offers(picks: DataFrame) -> DataFrame:
