@@ -31,6 +31,7 @@ from claimroles.operators.joins import (
     flag_match,
     having_match,
     lacking_match,
+    possibly_matching,
     spread_join,
     with_hot_keys,
 )
@@ -42,12 +43,18 @@ from claimroles.sources.staging import Staging
 HIRE_ROLES = (HIRE_COMPANY,)
 
 
+def possibly_linked(roles: DataFrame, staging: Staging) -> DataFrame:
+    """Roles among which are all that point at hire; most others go before any shuffle."""
+    hire = _of_origin(staging, THIRD_PARTY_HIRE)
+    return possibly_matching(roles, hire, "exposure_id", "incident_id")
+
+
 def linked_roles(roles: DataFrame, staging: Staging) -> DataFrame:
     """The distinct roles that point at a hire exposure or hire incident of any case."""
     hire = _of_origin(staging, THIRD_PARTY_HIRE)
     roles = roles.where(F.isnotnull(F.coalesce("exposure_id", "incident_id"))).drop("policy_id")
     # All roles on a crowded case take the same picks, however rare these are among the exposures.
-    roles, hot_exposures = with_hot_keys(roles, "exposure_id")
+    roles, hot_exposures = with_hot_keys(possibly_linked(roles, staging), "exposure_id")
     hot_incidents = find_hot_keys(roles, "incident_id")
     roles = flag_match(roles, hire, "exposure_id", "on_hire_exposure", hot_exposures)
     roles = flag_match(roles, hire, "incident_id", "on_hire_incident", hot_incidents)

@@ -173,6 +173,23 @@ def narrowed_to(rows: DataFrame, stored: DataFrame, on: Keys) -> DataFrame:
     return lookup_join(rows, keys, on, "left_semi").select(*rows.columns)
 
 
+def possibly_matching(rows: DataFrame, others: DataFrame, *alternatives: Keys) -> DataFrame:
+    """The rows that match ``others`` on any of the alternative keys, and perhaps some more.
+
+    It reads the rows once and shuffles none, so put it before exact joins that few of them pass.
+    ``others`` must be cheap to read again. Few rows all stay, as do all without a ``Sieve``.
+    """
+    if not is_large(rows):
+        return rows
+    flagged, flags = rows, [f"_{uuid4().hex}" for _ in alternatives]
+    for flag, keys in zip(flags, map(_as_list, alternatives)):
+        sieve = Sieve.of(others.select(*keys).dropna())
+        if sieve is None:
+            return rows
+        flagged = sieve.flag(flagged, flag, *keys)
+    return flagged.where(" OR ".join(flags)).drop(*flags)
+
+
 def join_wide_rows(rows: DataFrame, key: Column, stored: DataFrame, how: str) -> DataFrame:
     """Join rows that are costly to move to a stored table whose first column matches ``key``.
 

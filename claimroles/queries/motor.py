@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimroles.audits.motor import exposures, first_party, hire, shared, vehicles
 from claimroles.audits.motor.hire import HIRE_ROLES
+from claimroles.audits.tracing import trace_roles
 from claimroles.domain import (
     HIRE_COMPANY,
     MOTOR,
@@ -14,7 +15,7 @@ from claimroles.domain import (
     OWN_DAMAGE,
 )
 from claimroles.functions.codes import is_code
-from claimroles.queries.inputs import decoded_roles, traced_roles
+from claimroles.queries.inputs import decoded_roles, loaded_roles, traced_roles
 from claimroles.sources.scratch import keep
 from claimroles.sources.staging import read_staging
 
@@ -164,7 +165,8 @@ def motor_non_hire_on_hire_list(
 ) -> DataFrame:
     """The roles that point at hire without being a hire company's, with claim and own case."""
     staging = read_staging(spark, folder)
-    linked = hire.linked_roles(traced_roles(staging, target, MOTOR), staging)
+    near_hire = hire.possibly_linked(loaded_roles(staging, target), staging)
+    linked = hire.linked_roles(trace_roles(near_hire, staging, MOTOR), staging)
     return hire.non_hire_list(linked, staging, hire_roles, role)
 
 
