@@ -29,11 +29,14 @@ from claimroles.operators.joins import (
     flag_match,
     having_match,
     lacking_match,
+    possibly_matching,
     spread_join,
     with_hot_keys,
 )
 from claimroles.operators.lists import summarise_with_lists, with_list
+from claimroles.operators.skew import is_large
 from claimroles.roles.contacts import TYPE_CODES, hot_claims
+from claimroles.sources.scratch import keep
 from claimroles.sources.staging import Staging
 
 _CLAIM = ("claim_id", *CLAIM_KEYS)
@@ -144,6 +147,9 @@ def link_proof(roles: DataFrame, expected: DataFrame, staging: Staging) -> DataF
         F.count_if(first_party_kind() == OWN_INJURY).alias("pa_rows"),
     )
     held = roles.select("header_id", "role", "claim_contact_id", "exposure_id")
+    if is_large(expected):
+        expectations = keep(expectations)
+        held = possibly_matching(held, expectations, ["header_id", "role"])
     held, hot_headers = with_hot_keys(held, "header_id")
     links = (
         spread_join(held, expectations, ["header_id", "role"], hot=hot_headers)
