@@ -7,7 +7,7 @@ could need under any kind of risk.
 from pyspark.sql import Column, DataFrame
 
 from claimroles.domain import MOTOR
-from claimroles.operators.joins import having_match, lookup_join, spread_join
+from claimroles.operators.joins import having_match, lookup_join, spread_join, within_reach
 from claimroles.operators.skew import thin_out_copies
 from claimroles.roles.contacts import CONTACT_KEY, TYPE_CODES, hot_roots, of_product
 from claimroles.sources.staging import Staging
@@ -36,4 +36,5 @@ def on_motor_claims(contacts: DataFrame, staging: Staging) -> DataFrame:
     """The contacts attached to a motor claim, with that claim's ID and reference."""
     claims = of_product(staging.claims, MOTOR).select("root_case_id", "claim_id", "claim_ref")
     on_claim = spread_join(contacts, claims.distinct(), "root_case_id", hot=hot_roots(staging))
-    return having_match(on_claim, staging.claim_contacts, ["contact_id", "claim_id"])
+    keys = ["contact_id", "claim_id"]
+    return having_match(*within_reach(on_claim, staging.claim_contacts, keys), keys)

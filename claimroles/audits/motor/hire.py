@@ -34,10 +34,18 @@ from claimroles.operators.joins import (
     possibly_matching,
     spread_join,
     with_hot_keys,
+    within_reach,
 )
 from claimroles.operators.lists import with_list
 from claimroles.operators.skew import copied_out, copy_counts, find_hot_keys, joined_once
-from claimroles.roles.contacts import TYPE_CODES, hot_cases, hot_roots, of_product, with_own_case
+from claimroles.roles.contacts import (
+    TYPE_CODES,
+    hot_cases,
+    hot_headers,
+    hot_roots,
+    of_product,
+    with_headers,
+)
 from claimroles.sources.staging import Staging
 
 HIRE_ROLES = (HIRE_COMPANY,)
@@ -103,7 +111,7 @@ def exposures_without_contact(
     """The hire exposures whose case has no contact that a rule makes a hire company."""
     hire_types = motor_rules(staging, is_code("role", *hire_roles)).select(*TYPE_CODES).distinct()
     companies = contacts_under_rules(staging, hire_types)
-    served = having_match(staging.headers.select("header_id", "case_id"), companies, "header_id")
+    served = having_match(_own_cases_of(companies, staging), companies, "header_id")
     unserved = lacking_match(
         _of_origin(staging, THIRD_PARTY_HIRE).distinct(),
         served,
@@ -111,6 +119,7 @@ def exposures_without_contact(
         staging.hot_keys("exposures_motor", "case_id"),
     )
     claim_ids = staging.exposures_motor.select("exposure_id", "claim_id")
+    unserved, claim_ids = within_reach(unserved, claim_ids, "exposure_id")
     on_claims = with_claim_keys(
         spread_join(unserved, staging.counted("exposures_motor", claim_ids), "exposure_id"),
         staging,
@@ -131,13 +140,14 @@ def contacts_without_exposure(
         "case_id",
     )
     claims = staging.counted("claims", of_product(staging.claims, MOTOR).select(*CLAIM_KEYS))
+    companies = contacts_under_rules(staging, rules)
+    own_cases = _own_cases_of(companies, staging)
 
     def on_such_cases(contacts: DataFrame, *_: str) -> DataFrame:
-        contacts = with_own_case(contacts, staging)
+        contacts = with_headers(contacts, own_cases, hot_headers(staging))
         contacts = spread_join(contacts, cases, "case_id", hot=hot_cases(staging))
         return spread_join(contacts, claims, "root_case_id", hot=hot_roots(staging))
 
-    companies = contacts_under_rules(staging, rules)
     return joined_once(staging.has_many_copies("contacts"), companies, on_such_cases).select(
         *CLAIM_KEYS, "case_id", "role", "header_id", "contact_id"
     )
@@ -165,6 +175,11 @@ def _listed_with_own_case(
     return copied_out(with_list(listed, exposures.distinct(), "case_id", listing, hot))
 
 
+def _own_cases_of(contacts: DataFrame, staging: Staging) -> DataFrame:
+    """Headers with their cases, among which are all those that these contacts name."""
+    return possibly_matching(staging.headers.select("header_id", "case_id"), contacts, "header_id")
+
+
 def _of_origin(staging: Staging, origin: str) -> DataFrame:
     exposures = staging.exposures_motor.where(is_code("origin", origin))
     return exposures.select("case_id", "exposure_id", "incident_id")

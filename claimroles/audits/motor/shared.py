@@ -11,7 +11,7 @@ from claimroles.domain import HIRE_COMPANY, ONCE_PER_INCIDENT_ROLES
 from claimroles.functions.classify import first_party_kind
 from claimroles.functions.codes import is_code
 from claimroles.functions.evidence import id_list
-from claimroles.operators.joins import left_join_with_repeats, spread_join
+from claimroles.operators.joins import left_join_with_repeats, spread_join, within_reach
 from claimroles.operators.lists import summarise_with_lists
 from claimroles.operators.skew import copied_out
 from claimroles.roles.contacts import hot_claims
@@ -48,8 +48,9 @@ def role_list(roles: DataFrame, staging: Staging, role: str = HIRE_COMPANY) -> D
         id_list("header_id"),
     )
     exposures = staging.exposures_motor.select("exposure_id", "origin", "case_id", "incident_id")
-    exposures = staging.counted("exposures_motor", exposures)
     groups = with_claim_keys(groups, staging, hot_claims(staging))
+    groups, exposures = within_reach(groups, exposures, "exposure_id")
+    exposures = staging.counted("exposures_motor", exposures)
     return copied_out(left_join_with_repeats(groups, exposures, "exposure_id")).select(
         *CLAIM_KEYS,
         "origin",
@@ -78,9 +79,8 @@ def incident_list(
         [F.min("claim_id").alias("claim_id")],
         id_list("claim_contact_id"),
     )
-    types = staging.exposures_motor.groupBy("incident_id").agg(
-        F.min("incident_type").alias("incident_type")
-    )
+    groups, exposures = within_reach(groups, staging.exposures_motor, "incident_id")
+    types = exposures.groupBy("incident_id").agg(F.min("incident_type").alias("incident_type"))
     groups = spread_join(groups, types, "incident_id", "left")
     return copied_out(with_claim_keys(groups, staging, hot_claims(staging))).select(
         *CLAIM_KEYS, "incident_id", "incident_type", "role", "claim_contacts", "claim_contact_ids"

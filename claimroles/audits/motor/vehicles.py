@@ -23,7 +23,13 @@ from claimroles.functions.classify import is_on_vehicle_incident, vehicle_situat
 from claimroles.functions.codes import is_code, is_code_if_given, is_yes, known_code
 from claimroles.functions.evidence import id_list
 from claimroles.operators.groups import distinct_if, stack
-from claimroles.operators.joins import flag_match, having_match, lookup_join, spread_join
+from claimroles.operators.joins import (
+    flag_match,
+    having_match,
+    lookup_join,
+    spread_join,
+    within_reach,
+)
 from claimroles.operators.lists import summarise_with_lists, with_list
 from claimroles.roles.contacts import TYPE_CODES, hot_cases, hot_headers, with_own_case
 from claimroles.sources.staging import Staging
@@ -51,12 +57,9 @@ def gaps(staging: Staging) -> DataFrame:
 
     Few cases have a problem, so contacts are narrowed to them before the claim joins.
     """
-    headers = spread_join(
-        staging.headers.select("header_id", "case_id"),
-        _problem_cases(staging),
-        "case_id",
-        hot=hot_cases(staging),
-    )
+    headers = staging.headers.select("header_id", "case_id")
+    cases, headers = within_reach(_problem_cases(staging), headers, "case_id")
+    headers = spread_join(headers, cases, "case_id", hot=hot_cases(staging))
     contacts = _vehicle_contacts(staging)
     contacts = spread_join(contacts, headers, "header_id", hot=hot_headers(staging))
     return on_motor_claims(contacts, staging).select(*_EXPECTED, "problem").distinct()
@@ -96,7 +99,8 @@ def lost_case_funnel(gaps: DataFrame, staging: Staging) -> DataFrame:
     to flags, so those combinations are never spelled out.
     """
     lost = gaps.where(F.col("problem") == NO_EXPOSURE)
-    records = distinct_if(staging.has_many_copies("case_records"), staging.case_records)
+    lost, records = within_reach(lost, staging.case_records, "case_id")
+    records = distinct_if(staging.has_many_copies("case_records"), records)
     records = having_match(on_case(records, None), lost, "case_id")
     motor_claims = staging.claims.where(is_code("ltrim(product)", MOTOR.name))
     hot_roots = staging.hot_keys("case_records", "root_case_id")

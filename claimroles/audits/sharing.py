@@ -4,7 +4,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimroles.operators.groups import held_by_several
-from claimroles.operators.joins import spread_join, with_hot_keys
+from claimroles.operators.joins import possibly_matching, spread_join, with_hot_keys
+from claimroles.operators.skew import is_large
+from claimroles.sources.scratch import keep
+
+
+def possibly_shared(stored: DataFrame, link: str = "exposure_id") -> DataFrame:
+    """Stored roles, among which are all those of the ``shared_groups``; most others go.
+
+    Only a hash of each group is shuffled to find those with several rows. Groups that collide pass
+    too, and every group passes whole or not at all, so exact steps give the same results after it.
+    """
+    linked = stored.where(F.isnotnull(link))
+    if not is_large(linked):
+        return linked
+    hashed = linked.withColumn("_group", F.xxhash64("product", link, "role"))
+    repeated = keep(hashed.groupBy("_group").count().where("count > 1").select("_group"))
+    return possibly_matching(hashed, repeated, "_group").drop("_group")
 
 
 def shared_groups(roles: DataFrame, link: str = "exposure_id") -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from claimroles.domain import PRODUCTS, Product
 from claimroles.functions.ids import header_of_role_id, product_of_role_id
-from claimroles.operators.joins import salted_join, spread_join, with_hot_keys
+from claimroles.operators.joins import salted_join, spread_join, with_hot_keys, within_reach
 from claimroles.operators.skew import HotKeys
 from claimroles.roles.assembly import ASSIGNMENT
 from claimroles.roles.contacts import hot_claims, with_headers
@@ -34,17 +34,18 @@ def decode_roles(loaded: DataFrame, *products: Product) -> DataFrame:
 
 def trace_roles(loaded: DataFrame, staging: Staging, *products: Product) -> DataFrame:
     """``decode_roles`` with ``header_known`` and the header's ``case_id``."""
-    # A claimant on very many losses has as many roles with one header and one claim contact.
-    roles, hot = with_hot_keys(decode_roles(loaded, *products), "header_id")
-    headers = staging.headers.select("header_id", "case_id", F.lit(True).alias("header_known"))
-    return with_headers(roles, headers, hot).select(
-        *roles.columns, F.isnotnull("header_known").alias("header_known"), "case_id"
-    )
+    return _with_own_cases(decode_roles(loaded, *products), staging.headers)
+
+
+def trace_few(decoded: DataFrame, staging: Staging) -> DataFrame:
+    """``trace_roles`` for a selection of the ``decode_roles``, which moves only their headers."""
+    return _with_own_cases(*within_reach(decoded, staging.headers, "header_id"))
 
 
 def with_claim_ids(rows: DataFrame, staging: Staging, distinct: bool = False) -> DataFrame:
     """Add ``claim_id`` from each ``claim_contacts`` row; counted, unless ``distinct``."""
     claim_ids = staging.claim_contacts.select("claim_contact_id", "claim_id")
+    rows, claim_ids = within_reach(rows, claim_ids, "claim_contact_id")
     claim_ids = claim_ids.distinct() if distinct else staging.counted("claim_contacts", claim_ids)
     return salted_join(rows, claim_ids, "claim_contact_id")
 
@@ -58,3 +59,12 @@ def with_claim_keys(rows: DataFrame, staging: Staging, hot: HotKeys | None) -> D
 def with_claim_of_contact(rows: DataFrame, staging: Staging) -> DataFrame:
     """``with_claim_keys`` for rows that name a claim contact."""
     return with_claim_keys(with_claim_ids(rows, staging), staging, hot_claims(staging))
+
+
+def _with_own_cases(decoded: DataFrame, headers: DataFrame) -> DataFrame:
+    # A claimant on very many losses has as many roles with one header and one claim contact.
+    roles, hot = with_hot_keys(decoded, "header_id")
+    headers = headers.select("header_id", "case_id", F.lit(True).alias("header_known"))
+    return with_headers(roles, headers, hot).select(
+        *roles.columns, F.isnotnull("header_known").alias("header_known"), "case_id"
+    )

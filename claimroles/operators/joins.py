@@ -82,10 +82,15 @@ def spread_join(
     return joined.selectExpr(*left_types, *(values if how in ("inner", "left") else []))
 
 
+def rereadable(rows: DataFrame) -> DataFrame:
+    """The rows, stored if they come from several tables, so that no join runs twice."""
+    return keep(rows) if len(input_sizes(rows)) > 1 else rows
+
+
 def with_hot_keys(rows: DataFrame, column: str) -> tuple[DataFrame, HotKeys | None]:
     """The rows and their own hot keys. Large joined rows are stored, so that no join runs twice."""
-    if is_large(rows) and len(input_sizes(rows)) > 1:
-        rows = keep(rows)
+    if is_large(rows):
+        rows = rereadable(rows)
     return rows, find_hot_keys(rows, column)
 
 
@@ -179,15 +184,33 @@ def possibly_matching(rows: DataFrame, others: DataFrame, *alternatives: Keys) -
     It reads the rows once and shuffles none, so put it before exact joins that few of them pass.
     ``others`` must be cheap to read again. Few rows all stay, as do all without a ``Sieve``.
     """
-    if not is_large(rows):
-        return rows
-    flagged, flags = rows, [f"_{uuid4().hex}" for _ in alternatives]
+    return all_possibly_matching([rows], others, *alternatives)[0]
+
+
+def all_possibly_matching(
+    tables: list[DataFrame], others: DataFrame, *alternatives: Keys
+) -> list[DataFrame]:
+    """``possibly_matching`` for each of several tables, which share the sieves."""
+    if not any(map(is_large, tables)):
+        return tables
+    flagged, flags = tables, [f"_{uuid4().hex}" for _ in alternatives]
     for flag, keys in zip(flags, map(_as_list, alternatives)):
         sieve = Sieve.of(others.select(*keys).dropna())
         if sieve is None:
-            return rows
-        flagged = sieve.flag(flagged, flag, *keys)
-    return flagged.where(" OR ".join(flags)).drop(*flags)
+            return tables
+        flagged = [sieve.flag(rows, flag, *keys) for rows in flagged]
+    return [rows.where(" OR ".join(flags)).drop(*flags) for rows in flagged]
+
+
+def within_reach(few: DataFrame, table: DataFrame, on: Keys) -> tuple[DataFrame, DataFrame]:
+    """Few rows, and the part of a table that is ``possibly_matching`` them, ready to be joined.
+
+    Once the few outgrow a broadcast, the join would otherwise shuffle the whole table for them.
+    """
+    if not is_large(table):
+        return few, table
+    few = rereadable(few)
+    return few, possibly_matching(table, few, on)
 
 
 def join_wide_rows(rows: DataFrame, key: Column, stored: DataFrame, how: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from claimroles.functions.evidence import Listing, sorted_list
 from claimroles.operators.groups import stack
-from claimroles.operators.joins import having_match, spread_join, with_hot_keys
+from claimroles.operators.joins import having_match, possibly_matching, spread_join, with_hot_keys
 from claimroles.operators.long_lists import current_long_lists
 from claimroles.operators.skew import HotKeys, find_hot_keys
 from claimroles.sources.scratch import keep
@@ -43,6 +43,7 @@ def with_list(
     ``hot`` names the keys that crowd the members.
     """
     rows = keep(rows)
+    members = possibly_matching(members, rows, key)
     lists = summarise_with_lists(having_match(members, rows, key, hot), [key], [], listing)
     crowded = find_hot_keys(rows, key)
     if crowded is None:

@@ -39,13 +39,15 @@ class LongLists:
         lists: Sequence[Listing],
     ) -> tuple[DataFrame, DataFrame | None]:
         """The rows of the groups that fit, and the summaries of the others, if there are any."""
-        rows = keep(rows.withColumn(_GROUP_ID, F.md5(F.to_json(F.struct(*keys)))))
+        # The ID does not compress, so it is worked out where needed and not stored or grouped by.
+        rows, group_id = keep(rows), F.md5(F.to_json(F.struct(*keys))).alias(_GROUP_ID)
         widest = F.array_max(F.array(*map(_length, lists))).alias("chars")
-        measured = rows.groupBy(_GROUP_ID).agg(widest)
-        too_long = keep(measured.where(F.col("chars") > self.cell_chars).select(_GROUP_ID))
+        measured = rows.groupBy(*keys).agg(widest)
+        too_long = keep(measured.where(F.col("chars") > self.cell_chars).select(group_id))
         if not row_count(too_long):
             return rows, None
 
+        rows = rows.select("*", group_id)
         aside = salted_lookup(rows, too_long, _GROUP_ID, "left_semi")
         for listing in lists:
             entries = aside.select(_list_id(listing).alias("list_id"), listing.entry.alias("entry"))

@@ -23,7 +23,7 @@ from claimroles.operators.sizing import row_count
 from claimroles.operators.skew import distinct_if_large
 from claimroles.roles.assembly import LOAD_TABLES, assignment_key, stored_roles
 from claimroles.roles.contacts import CONTACT_KEY
-from claimroles.roles.increments import are_few, claim_contacts_of, narrowed_staging
+from claimroles.roles.increments import are_few, claim_contacts_of, narrowed_staging, sieved_staging
 from claimroles.roles.policies import OWN_CASE, Policy
 from claimroles.roles.target import open_target
 from claimroles.sources.keyed import DELETED
@@ -99,6 +99,8 @@ def _extract_for(claim_contacts: DataFrame, staging: Staging, scratch: Scratch)
     contacts = scratch.keep(distinct_if_large(narrowed_to(contacts, keys, CONTACT_KEY)))
     if are_few(contacts, staging.claim_contacts):
         staging = narrowed_staging(staging, contacts, claim_contacts, scratch)
+    else:
+        staging = sieved_staging(staging, contacts, claim_contacts)
     return staging.replace(contacts=contacts, claim_contacts=claim_contacts)
 
 

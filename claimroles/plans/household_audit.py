@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame
 
 from claimroles.audits.household import cases, incidents, shared
 from claimroles.audits.references import on_case
-from claimroles.audits.tracing import trace_roles
+from claimroles.audits.sharing import possibly_shared
+from claimroles.audits.tracing import decode_roles, trace_few
 from claimroles.domain import HOUSEHOLD
+from claimroles.functions.codes import is_code
+from claimroles.operators.joins import rereadable
 from claimroles.plans.packs import Report, SavedPack, save_pack
 from claimroles.sources.publishing import Publication
 from claimroles.sources.schemas import CONTACT_ROLES, check_schema
@@ -56,14 +59,19 @@ def run_household_audit(
 def household_reports(
     staging: Staging, loaded: DataFrame, asked: HouseholdParameters, scratch: Scratch
 ) -> dict[str, Report]:
-    """The reports by name. What several of them build on is computed here, once."""
+    """The reports by name. What several of them build on is computed here, once.
+
+    Only the roles whose own case some report asks for are traced to it.
+    """
     check_schema("loaded roles", loaded.schema, CONTACT_ROLES)
     staging.open(*_TABLES)
-    roles, details = scratch.keep_all(
-        trace_roles(loaded, staging, HOUSEHOLD), cases.case_detail(staging)
-    )
-    orphans, situations = scratch.keep_all(
-        incidents.orphan_roles(roles, staging), cases.vehicle_situations(roles, details, staging)
+    roles = rereadable(decode_roles(loaded, HOUSEHOLD).drop("role_id", "policy_id"))
+    details = scratch.keep(cases.case_detail(staging))
+    on_vehicles = roles.where(is_code("role", *HOUSEHOLD.vehicle_roles))
+    orphans, situations, sharing = scratch.keep_built(
+        lambda: trace_few(incidents.orphan_roles(roles, staging), staging),
+        lambda: cases.vehicle_situations(trace_few(on_vehicles, staging), details, staging),
+        lambda: trace_few(possibly_shared(roles).drop("incident_id"), staging),
     )
 
     return {
@@ -88,6 +96,6 @@ def household_reports(
             )
         ),
         "hh_case_detail": Report(lambda: on_case(details, asked.case_id)),
-        "hh_shared_role_summary": Report(lambda: shared.role_summary(roles)),
-        "hh_shared_role_list": Report(lambda: shared.role_list(roles, staging, asked.role)),
+        "hh_shared_role_summary": Report(lambda: shared.role_summary(sharing)),
+        "hh_shared_role_list": Report(lambda: shared.role_list(sharing, staging, asked.role)),
     }

@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from claimroles.audits.motor import exposures, first_party, hire, shared, vehicles
-from claimroles.audits.tracing import trace_roles
+from claimroles.audits.sharing import possibly_shared
+from claimroles.audits.tracing import ROLE_DETAIL, decode_roles, trace_few
 from claimroles.domain import (
     HIRE_COMPANY,
     MOTOR,
@@ -16,7 +17,8 @@ from claimroles.domain import (
     OWN_DAMAGE,
     VEHICLE_PROBLEMS,
 )
-from claimroles.functions.codes import known_code
+from claimroles.functions.codes import is_code, known_code
+from claimroles.operators.joins import rereadable
 from claimroles.plans.packs import Report, SavedPack, save_pack
 from claimroles.sources.publishing import Publication
 from claimroles.sources.schemas import CONTACT_ROLES, check_schema
@@ -74,15 +76,21 @@ def run_motor_audit(
 def motor_reports(
     staging: Staging, loaded: DataFrame, asked: MotorParameters, scratch: Scratch
 ) -> dict[str, Report]:
-    """The reports by name. What several of them build on is computed here, once."""
+    """The reports by name. What several of them build on is computed here, once.
+
+    Only the roles whose own case some report asks for are traced to it.
+    """
     check_schema("loaded roles", loaded.schema, CONTACT_ROLES)
     staging.open(*_TABLES)
-    roles, gaps, expected = scratch.keep_all(
-        trace_roles(loaded, staging, MOTOR),
-        vehicles.gaps(staging),
-        first_party.expected_roles(staging),
+    roles = rereadable(decode_roles(loaded, MOTOR))
+    judged = roles.where(is_code("role", *MOTOR.vehicle_roles, *asked.hire_roles))
+    traced, on_hire, sharing, gaps, expected = scratch.keep_built(
+        lambda: trace_few(judged, staging).select(*ROLE_DETAIL),
+        lambda: trace_few(hire.linked_roles(roles, staging), staging),
+        lambda: possibly_shared(roles).drop("role_id", "policy_id", "incident_id"),
+        lambda: vehicles.gaps(staging),
+        lambda: first_party.expected_roles(staging),
     )
-    on_hire = scratch.keep(hire.linked_roles(roles, staging))
 
     return {
         "motor_incident_type_profile": Report(
@@ -96,9 +104,9 @@ def motor_reports(
             lambda: vehicles.gap_list(gaps, staging, asked.problem, asked.role)
         ),
         "motor_case_detail": Report(lambda: exposures.case_detail(staging, asked.case_id)),
-        "motor_shared_role_summary": Report(lambda: shared.role_summary(roles)),
+        "motor_shared_role_summary": Report(lambda: shared.role_summary(sharing)),
         "motor_shared_role_list": Report(
-            lambda: shared.role_list(roles, staging, asked.shared_role)
+            lambda: shared.role_list(sharing, staging, asked.shared_role)
         ),
         "motor_shared_incident_roles": Report(
             lambda: shared.incident_list(roles, staging, asked.single_roles)
@@ -110,7 +118,7 @@ def motor_reports(
             lambda: hire.non_hire_list(on_hire, staging, asked.hire_roles, asked.role)
         ),
         "motor_hire_role_mislinked": Report(
-            lambda: hire.mislinked_roles(roles, staging, asked.hire_roles)
+            lambda: hire.mislinked_roles(traced, staging, asked.hire_roles)
         ),
         "motor_hire_without_contact": Report(
             lambda: hire.exposures_without_contact(staging, asked.hire_roles)
@@ -119,7 +127,7 @@ def motor_reports(
             lambda: hire.contacts_without_exposure(staging, asked.hire_roles)
         ),
         "motor_vehicle_role_on_hire_incident": Report(
-            lambda: hire.vehicle_roles_on_hire_incident(roles, staging)
+            lambda: hire.vehicle_roles_on_hire_incident(traced, staging)
         ),
         "motor_lost_case_funnel": Report(
             lambda: vehicles.lost_case_funnel(gaps, staging), internal=True
@@ -150,7 +158,7 @@ def motor_reports(
         ),
         "motor_first_party_incident_rules": Report(lambda: first_party.incident_rules(staging)),
         "motor_first_party_shared_roles": Report(
-            lambda: shared.first_party_summary(roles, staging)
+            lambda: shared.first_party_summary(sharing, staging)
         ),
-        "motor_vehicle_link_proof": Report(lambda: vehicles.link_proof(roles, staging)),
+        "motor_vehicle_link_proof": Report(lambda: vehicles.link_proof(traced, staging)),
     }

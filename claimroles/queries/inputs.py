@@ -9,6 +9,7 @@ from claimroles.domain import Product
 from claimroles.plans.databases import register_tables
 from claimroles.plans.reuse import cached_roles
 from claimroles.roles.assembly import LOAD_TABLES, contact_roles
+from claimroles.roles.increments import product_staging
 from claimroles.roles.target import read_roles
 from claimroles.sources.catalog import create_database
 from claimroles.sources.locations import RAW_TABLES, Locations
@@ -42,6 +43,11 @@ def loaded_roles(staging: Staging, target: str | None) -> DataFrame:
     return _roles_on_disk(staging, target) or contact_roles(staging)
 
 
+def product_roles(staging: Staging, target: str | None, product: Product) -> DataFrame:
+    """``loaded_roles`` among which are all those of a product, for a report on that one alone."""
+    return _roles_on_disk(staging, target) or contact_roles(product_staging(staging, product))
+
+
 def rereadable_roles(staging: Staging, target: str | None) -> DataFrame:
     """``loaded_roles`` for a report that reads them more than once."""
     return _roles_on_disk(staging, target) or keep(contact_roles(staging))

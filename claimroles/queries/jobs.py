@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimroles.assessment.acceptance import with_faults, with_status
 from claimroles.audits.intake import BLOCKING_KEYS, duplicate_keys
+from claimroles.domain import HOUSEHOLD, MOTOR
 from claimroles.errors import DuplicateKeysError
 from claimroles.plans.cleaning import VERSIONS, clean_exposures
 from claimroles.plans.databases import bucket_extract
@@ -19,8 +20,8 @@ from claimroles.plans.motor_audit import run_motor_audit
 from claimroles.plans.release import release_record, release_roles
 from claimroles.queries.inputs import (
     between_databases,
-    loaded_roles,
     or_scratch,
+    product_roles,
     rereadable_roles,
     scratch_database,
 )
@@ -125,8 +126,8 @@ def motor_audit_pack(
 ) -> DataFrame:
     """Save the 26 motor reports and return the row count of each."""
     staging = read_staging(spark, folder)
-    pack = run_motor_audit(staging, loaded_roles(staging, target), or_scratch(spark, output))
-    return pack.contents()
+    loaded = product_roles(staging, target, MOTOR)
+    return run_motor_audit(staging, loaded, or_scratch(spark, output)).contents()
 
 
 def household_audit_pack(
@@ -134,8 +135,8 @@ def household_audit_pack(
 ) -> DataFrame:
     """Save the 15 household reports and return the row count of each."""
     staging = read_staging(spark, folder)
-    pack = run_household_audit(staging, loaded_roles(staging, target), or_scratch(spark, output))
-    return pack.contents()
+    loaded = product_roles(staging, target, HOUSEHOLD)
+    return run_household_audit(staging, loaded, or_scratch(spark, output)).contents()
 
 
 def migration_run(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimroles.audits.motor import exposures, first_party, hire, shared, vehicles
 from claimroles.audits.motor.hire import HIRE_ROLES
-from claimroles.audits.tracing import trace_roles
+from claimroles.audits.tracing import decode_roles, trace_roles
 from claimroles.domain import (
     HIRE_COMPANY,
     MOTOR,
@@ -15,7 +15,7 @@ from claimroles.domain import (
     OWN_DAMAGE,
 )
 from claimroles.functions.codes import is_code
-from claimroles.queries.inputs import decoded_roles, loaded_roles, traced_roles
+from claimroles.queries.inputs import decoded_roles, loaded_roles, product_roles, traced_roles
 from claimroles.sources.scratch import keep
 from claimroles.sources.staging import read_staging
 
@@ -141,7 +141,8 @@ def motor_hire_linked_roles(
 ) -> DataFrame:
     """The loaded roles that point at a hire exposure or a hire incident."""
     staging = read_staging(spark, folder)
-    return hire.linked_roles(decoded_roles(staging, target, MOTOR), staging)
+    roles = decode_roles(product_roles(staging, target, MOTOR), MOTOR)
+    return hire.linked_roles(roles, staging)
 
 
 def motor_non_hire_on_hire_summary(

@@ -4,13 +4,19 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
+from claimroles.domain import Product
 from claimroles.functions.classify import reaches_whole_claim
 from claimroles.operators.groups import stack
-from claimroles.operators.joins import narrowed_to, salted_join
+from claimroles.operators.joins import (
+    all_possibly_matching,
+    narrowed_to,
+    possibly_matching,
+    salted_join,
+)
 from claimroles.operators.sizing import input_bytes
-from claimroles.operators.skew import distinct_if_large, thin_out_copies
-from claimroles.roles.assembly import RoleLookups
-from claimroles.roles.contacts import CONTACT_KEY
+from claimroles.operators.skew import distinct_if_large, is_large, thin_out_copies
+from claimroles.roles.assembly import LOAD_TABLES, RoleLookups
+from claimroles.roles.contacts import CONTACT_KEY, product_claims
 from claimroles.roles.linking import offers_to
 from claimroles.sources.scratch import Scratch
 from claimroles.sources.staging import Staging
@@ -74,6 +80,36 @@ def claim_contacts_of(
     return narrowed_to(claim_contacts, scratch.keep(pairs), ["contact_id", "claim_id"])
 
 
+def product_staging(staging: Staging, product: Product) -> Staging:
+    """An extract that gives the same roles of one product, and lacks most rows of the other.
+
+    Roles of different products compete for an assignment if they share a claim contact. So a claim
+    contact that is on one of the product's claims stays whole, with all its claims and contacts.
+    """
+    staging.open(*LOAD_TABLES)
+    if not is_large(staging.contacts):
+        return staging
+    own = possibly_matching(staging.claim_contacts, product_claims(staging, product), "claim_id")
+    claim_contacts = possibly_matching(staging.claim_contacts, own, "claim_contact_id")
+    claims = possibly_matching(staging.claims, claim_contacts, "claim_id")
+    contacts = possibly_matching(staging.contacts, claims, "root_case_id")
+    staging = sieved_staging(staging, contacts, claims)
+    return staging.replace(contacts=contacts, claim_contacts=claim_contacts)
+
+
+def sieved_staging(staging: Staging, contacts: DataFrame, claims: DataFrame) -> Staging:
+    """An extract without most of the headers and exposures that these contacts cannot reach.
+
+    Unlike ``narrowed_staging`` it shuffles and stores no row, so it pays for a large share of the
+    contacts too. ``claims`` names all of theirs. Both must be cheap to read again.
+    """
+    headers = possibly_matching(staging.headers, contacts, "header_id")
+    owners = stack([headers.select("case_id"), claims.select("claim_id")])
+    tables = ("exposures_motor", "exposures_household")
+    exposures = all_possibly_matching(list(map(staging.table, tables)), owners, *owners.columns)
+    return staging.replace(headers=headers, **dict(zip(tables, exposures)))
+
+
 def narrowed_staging(
     staging: Staging, contacts: DataFrame, claim_contacts: DataFrame, scratch: Scratch
 ) -> Staging:

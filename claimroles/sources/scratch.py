@@ -1,7 +1,7 @@
 """Intermediate results on shared storage, where they outlive a lost executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial
@@ -56,6 +56,10 @@ class Scratch(TemporaryFolder):
         """``keep`` for datasets that do not depend on each other, computed side by side."""
         return run_together(self._spark, [partial(self.keep, rows) for rows in datasets])
 
+    def keep_built(self, *builds: Callable[[], DataFrame]) -> list[DataFrame]:
+        """``keep_all`` for datasets whose planning runs jobs too, which then run side by side."""
+        return run_together(self._spark, [lambda b=build: self.keep(b()) for build in builds])
+
 
 def keep(rows: DataFrame) -> DataFrame:
     """``Scratch.keep`` until the caller's ``scratch_scope`` ends, or else the application."""
