@@ -13,7 +13,7 @@ from claimroles.operators.joins import (
     possibly_matching,
     salted_join,
 )
-from claimroles.operators.sizing import input_bytes
+from claimroles.operators.sizing import bucket_columns, input_bytes
 from claimroles.operators.skew import distinct_if_large, is_large, thin_out_copies
 from claimroles.roles.assembly import LOAD_TABLES, RoleLookups
 from claimroles.roles.contacts import CONTACT_KEY, product_claims
@@ -41,10 +41,26 @@ def are_few(contacts: DataFrame, claim_contacts: DataFrame) -> bool:
 
 
 def lookups_for(contacts: DataFrame, lookups: RoleLookups, scratch: Scratch) -> RoleLookups:
-    """``narrowed_lookups`` if the contacts ``are_few``, else all of them."""
+    """``narrowed_lookups`` if the contacts ``are_few``, else ``sieved_lookups``."""
     if are_few(contacts, lookups.claim_contacts):
         return narrowed_lookups(contacts, lookups, scratch)
-    return lookups
+    return sieved_lookups(contacts, lookups)
+
+
+def sieved_lookups(contacts: DataFrame, lookups: RoleLookups) -> RoleLookups:
+    """The lookups without most of the headers and claim contacts that these contacts do not name.
+
+    Every batch would otherwise shuffle both tables whole. A bucketed one is not shuffled anyway.
+    """
+
+    def named(table: DataFrame, key: str) -> DataFrame:
+        return table if bucket_columns(table) else possibly_matching(table, contacts, key)
+
+    return replace(
+        lookups,
+        headers=named(lookups.headers, "header_id"),
+        claim_contacts=named(lookups.claim_contacts, "contact_id"),
+    )
 
 
 def narrowed_lookups(contacts: DataFrame, lookups: RoleLookups, scratch: Scratch) -> RoleLookups:
