@@ -21,7 +21,14 @@ from claimroles.operators.groups import stack
 from claimroles.operators.joins import narrowed_to, salted_join
 from claimroles.operators.sizing import row_count
 from claimroles.operators.skew import distinct_if_large
-from claimroles.roles.assembly import LOAD_TABLES, assignment_key, stored_roles
+from claimroles.roles.assembly import (
+    LOAD_TABLES,
+    all_roles,
+    assignment_key,
+    role_lookups,
+    stored_roles,
+    target_rows,
+)
 from claimroles.roles.contacts import CONTACT_KEY
 from claimroles.roles.increments import are_few, claim_contacts_of, narrowed_staging, sieved_staging
 from claimroles.roles.policies import OWN_CASE, Policy
@@ -40,7 +47,16 @@ def load_as_of(staging: Staging, target: str, cut_off: datetime, policy: Policy
     Neither step checks for duplicate keys; the lowest exposure of a case wins.
     """
     table = open_target(staging.spark, target, policy)
-    table.replace(stored_roles(staging.as_of(cut_off), policy), for_merges=True)
+    earlier = staging.as_of(cut_off)
+    earlier.open(*LOAD_TABLES)
+    lookups = role_lookups(earlier, policy)
+    roles = all_roles(earlier.contacts, lookups)
+    # A claim contact gets very many roles from its losses, its contact rows or its claims.
+    repeated = any(map(earlier.has_many_copies, ("contacts", "claim_contacts")))
+    if repeated or lookups.offers.hot_losses is not None:
+        table.replace(target_rows(roles), for_merges=True)
+    else:
+        table.fill_evenly(roles)
 
 
 def merge_delta(

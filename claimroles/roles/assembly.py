@@ -1,5 +1,6 @@
 """From staging tables to the target's rows: gather all roles, deduplicate, mint IDs."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -126,22 +127,24 @@ def roles_of_parties(parties: DataFrame, lookups: RoleLookups, *carried: str) ->
     return roles.select(*ASSIGNMENT, *TIE_ORDER, *carried)
 
 
-def deduplicate(roles: DataFrame) -> DataFrame:
+def deduplicate(roles: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One row per assignment: the first by ``TIE_ORDER``, then the one with empty over null links.
 
-    The order is total, so deduplicating in parts and then together gives the same rows.
+    The order is total, so deduplicating in parts and then together gives the same rows. Roles
+    that are partitioned ``within`` columns that follow from the assignment are not shuffled again.
     """
     comparable = roles.selectExpr(
-        *ASSIGNMENT_KEY, *TIE_ORDER, *(f"{name} IS NULL AS no_{name}" for name in LINKS)
+        *within, *ASSIGNMENT_KEY, *TIE_ORDER, *(f"{name} IS NULL AS no_{name}" for name in LINKS)
     )
     # The groups are sorted by their keys, and rows of one role look alike and compress well.
-    by_role = ("role", "claim_contact_id", *LINKS)
+    by_role = (*within, "role", "claim_contact_id", *LINKS)
     kept = lowest_per_key(comparable, by_role, [*TIE_ORDER, *(f"no_{name}" for name in LINKS)])
     links = (f"if(no_{name}, NULL, {name}) AS {name}" for name in LINKS)
     return kept.selectExpr("claim_contact_id", "role", *links, *TIE_ORDER)
 
 
-def target_rows(roles: DataFrame) -> DataFrame:
+def target_rows(roles: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Roles as the target stores them: deduplicated, active, and with their IDs."""
-    minted = deduplicate(roles).withColumns({"role_id": mint_role_id(), "active": F.lit(1)})
+    kept = deduplicate(roles, within)
+    minted = kept.withColumns({"role_id": mint_role_id(), "active": F.lit(1)})
     return minted.select(*STORED_ROLES.names)

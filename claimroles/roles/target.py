@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from claimroles.errors import SchemaError, SettingError
 from claimroles.operators.joins import join_wide_rows
-from claimroles.roles.assembly import ASSIGNMENT_KEY, assignment_key
+from claimroles.roles.assembly import ASSIGNMENT_KEY, assignment_key, target_rows
 from claimroles.roles.policies import OWN_CASE, Policy
 from claimroles.sources.catalog import CatalogTable
 from claimroles.sources.keyed import DELETED
@@ -49,6 +49,10 @@ class FolderTarget:
         version = self._table.replace(stored_roles, run, in_buckets=for_merges)
         return self._table.read(version).select(*CONTACT_ROLES.names)
 
+    def fill_evenly(self, roles: DataFrame) -> None:
+        """``replace`` for merges with ``all_roles`` of which no claim contact has very many."""
+        self._table.replace_combined(roles, target_rows)
+
     def is_from(self, run: str) -> bool:
         """Whether that run wrote the current rows. Views catch up, in case it was then stopped."""
         self._table.update_views()
@@ -92,6 +96,10 @@ class CatalogTarget:
         self._table.replace(stored_roles.select(*CONTACT_ROLES.names), run, self._policy)
         return self._table.read()
 
+    def fill_evenly(self, roles: DataFrame) -> None:
+        """``replace`` with ``all_roles``, for which this target has no cheaper way."""
+        self.replace(target_rows(roles))
+
     def is_from(self, run: str) -> bool:
         """Whether that run wrote the current rows."""
         return self._table.is_from(run)

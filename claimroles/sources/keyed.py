@@ -23,6 +23,8 @@ TARGET_BUCKETS = "spark.claimroles.targetBuckets"
 DELETED, VERSION, BUCKET = "_deleted", "_version", "key_bucket"
 MOST_CHANGE_SETS = 15
 
+_TASK = "_task"
+
 
 class KeyedTable:
     """A Parquet table with one row per key, which can be replaced or changed by key.
@@ -101,6 +103,20 @@ class KeyedTable:
         after, buckets = after or self.version_to_replace(), self._buckets if in_buckets else 1
         return self._write_full_copy(rows, after, run, self.content, buckets)
 
+    def replace_combined(
+        self, rows: DataFrame, combine: Callable[[DataFrame, Sequence[str]], DataFrame]
+    ) -> Version:
+        """``replace`` in buckets with ``combine(rows, within)``, for one shuffle in place of two.
+
+        ``combine`` must group by the columns ``within`` as well as by the key. Each bucket is one
+        task, so no value of the first key column may be on very many rows; nulls are dealt out.
+        """
+        anywhere = F.pmod(F.xxhash64(self.key), F.lit(self._buckets))
+        task = F.when(F.isnull(self._filed_by), anywhere).otherwise(self._bucket(self._buckets))
+        dealt = rows.withColumn(_TASK, task.cast("int")).repartitionById(self._buckets, _TASK)
+        combined, after = combine(dealt, [_TASK]), self.version_to_replace()
+        return self._write_full_copy(combined, after, None, self.content, self._buckets, dealt=True)
+
     def upsert(
         self, rows: DataFrame, after: Version | None = None, run: str | None = None
     ) -> Version:
@@ -197,20 +213,32 @@ class KeyedTable:
         return self._publication.publish(version, replace(state, held=held))
 
     def _write_full_copy(
-        self, rows: DataFrame, after: Version, run: str | None, content: str | None, buckets: int
+        self,
+        rows: DataFrame,
+        after: Version,
+        run: str | None,
+        content: str | None,
+        buckets: int,
+        dealt: bool = False,
     ) -> Version:
         state = Version(after.number, (), run, self.kind, content, buckets=buckets)
-        name, held = self._write(rows.select(*self.schema.names), state)
+        name, held = self._write(rows.select(*self.schema.names), state, dealt)
         return self._publication.publish(after, replace(state, subfolders=[name], held=held))
 
-    def _write(self, rows: DataFrame, after: Version) -> tuple[str, dict[str, list[int]]]:
-        """Fill a new subfolder. Returns its name, and its entry for ``Version.held``."""
+    def _write(
+        self, rows: DataFrame, after: Version, dealt: bool = False
+    ) -> tuple[str, dict[str, list[int]]]:
+        """Fill a new subfolder. Returns its name, and its entry for ``Version.held``.
+
+        Rows that are already ``dealt`` to tasks by bucket are written where they lie.
+        """
         name = self._publication.new_subfolder(after)
         folder = Folder(self.spark, self._publication.folder / name)
         if after.buckets == 1:
             parquet_writer(rows).parquet(folder.location)
             return name, {}
-        filed = rows.withColumn(BUCKET, self._bucket(after.buckets)).hint("rebalance", BUCKET)
+        filed = rows.withColumn(BUCKET, self._bucket(after.buckets))
+        filed = filed if dealt else filed.hint("rebalance", BUCKET)
         parquet_writer(filed).partitionBy(BUCKET).parquet(folder.location)
         found = [entry.partition("=") for entry in folder.names()]
         return name, {name: sorted(int(number) for column, _, number in found if column == BUCKET)}
