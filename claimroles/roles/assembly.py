@@ -95,20 +95,24 @@ def role_lookups(staging: Staging, policy: Policy) -> RoleLookups:
 
 def all_roles(contacts: DataFrame, lookups: RoleLookups) -> DataFrame:
     """The rule-derived and mandatory roles of these contact rows, before deduplication."""
-    return roles_of_parties(place(contacts, lookups), lookups)
+    return roles_of_parties(place(contacts, lookups, for_roles=True), lookups)
 
 
-def place(contacts: DataFrame, lookups: RoleLookups) -> DataFrame:
+def place(contacts: DataFrame, lookups: RoleLookups, for_roles: bool = False) -> DataFrame:
     """Give contacts their claim, claim contact, kinds of risk, own case and any fallback picks.
 
     Those picks are joined to the claims, which are far fewer than the roles, and travel on only
-    with the contacts that have a use for them.
+    with the contacts that have a use for them. That shows which contacts get no role at all, so
+    ``for_roles`` lets those go at once.
     """
 
     def lighten(on_claim: DataFrame) -> DataFrame:
         if lookups.offers.fallback is None:
             return on_claim
         matched = with_rules(on_claim, lookups.rules, "grant", distinct=True)
+        if for_roles:
+            by_rule = F.exists("matches", lambda granted: granted["role"].isNotNull())
+            matched = matched.where(by_rule | (F.size(mandatory_grants()) > 0))
         return matched.withColumn("fallback", usable_fallback("matches")).drop("matches")
 
     claims = with_fallback(lookups.claims, lookups.offers)
