@@ -137,13 +137,14 @@ def deduplicate(roles: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     The order is total, so deduplicating in parts and then together gives the same rows. Roles
     that are partitioned ``within`` columns that follow from the assignment are not shuffled again.
     """
-    comparable = roles.selectExpr(
-        *within, *ASSIGNMENT_KEY, *TIE_ORDER, *(f"{name} IS NULL AS no_{name}" for name in LINKS)
-    )
+    # One number for all null links sorts like a flag for each, and makes every row narrower.
+    bits = {name: 1 << position for position, name in enumerate(reversed(LINKS))}
+    null_links = " + ".join(f"if({name} IS NULL, {bit}, 0)" for name, bit in bits.items())
+    comparable = roles.selectExpr(*within, *ASSIGNMENT_KEY, *TIE_ORDER, f"{null_links} AS nulls")
     # The groups are sorted by their keys, and rows of one role look alike and compress well.
     by_role = (*within, "role", "claim_contact_id", *LINKS)
-    kept = lowest_per_key(comparable, by_role, [*TIE_ORDER, *(f"no_{name}" for name in LINKS)])
-    links = (f"if(no_{name}, NULL, {name}) AS {name}" for name in LINKS)
+    kept = lowest_per_key(comparable, by_role, [*TIE_ORDER, "nulls"])
+    links = (f"if((nulls & {bits[name]}) > 0, NULL, {name}) AS {name}" for name in LINKS)
     return kept.selectExpr("claim_contact_id", "role", *links, *TIE_ORDER)
 
 
