@@ -11,6 +11,9 @@ from claimroles.operators.skew import find_hot_keys
 from claimroles.roles.contacts import product_claims
 from claimroles.sources.staging import Staging
 
+# All that ``claim_readiness`` reads of a role.
+JUDGED_COLUMNS = ("claim_contact_id", "role", "exposure_id", "incident_id")
+
 
 def role_id_defects(loaded: DataFrame) -> DataFrame:
     """The loaded roles whose ID is missing, shared with another row, or possibly cut short."""

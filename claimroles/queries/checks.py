@@ -8,6 +8,7 @@ from claimroles.assessment.subtypes import predict_subtypes
 from claimroles.assessment.unfilled_links import unfilled_links
 from claimroles.audits import intake
 from claimroles.audits.sharing import shared_groups
+from claimroles.operators.joins import rereadable
 from claimroles.queries.inputs import decoded_roles, loaded_roles, rereadable_roles, traced_roles
 from claimroles.sources.staging import read_staging
 
@@ -77,7 +78,8 @@ def role_id_defects(spark: SparkSession, folder: str, *, target: str | None = No
 def claim_readiness(spark: SparkSession, folder: str, *, target: str | None = None) -> DataFrame:
     """For every claim, whether its mandatory roles are in place and its links resolve."""
     staging = read_staging(spark, folder)
-    return readiness.claim_readiness(rereadable_roles(staging, target), staging)
+    roles = rereadable(loaded_roles(staging, target).select(*readiness.JUDGED_COLUMNS))
+    return readiness.claim_readiness(roles, staging)
 
 
 def linked_claim_groups(
