@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimroles.operators.joins import lookup_join
 
+_MOST_LISTED_VALUES = 1000
+
 
 def lookup_with_defaults(
     rows: DataFrame,
@@ -27,3 +29,15 @@ def lookup_with_defaults(
     rows = lookup_join(rows, tiers, [*keys, refinement], "left")
     rows = lookup_join(rows, defaults, keys, "left")
     return rows.withColumn("matches", F.coalesce("matches", "_defaults")).drop("_defaults")
+
+
+def may_be_among(term: Column, entries: DataFrame) -> Column:
+    """Whether a term may have one of the non-null values that it has on ``entries``; never null.
+
+    Unlike a join, the condition is pushed down to where rows are read or made. If the values are
+    too many to list in a plan, it holds for every row.
+    """
+    values = entries.select(term.alias("value")).dropna().distinct().take(_MOST_LISTED_VALUES + 1)
+    if len(values) > _MOST_LISTED_VALUES:
+        return F.lit(True)
+    return F.coalesce(term.isin(sorted(row.value for row in values)), F.lit(False))

@@ -4,18 +4,24 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimroles.audits.motor.hire import HIRE_ROLES
 from claimroles.audits.tracing import decode_roles, trace_roles
-from claimroles.domain import Product
+from claimroles.domain import HOUSEHOLD, MOTOR, Product
+from claimroles.functions.codes import is_code
 from claimroles.plans.databases import register_tables
 from claimroles.plans.reuse import cached_roles
 from claimroles.roles.assembly import LOAD_TABLES, contact_roles
 from claimroles.roles.increments import product_staging
+from claimroles.roles.selections import is_linkable, staging_for_roles
 from claimroles.roles.target import read_roles
 from claimroles.sources.catalog import create_database
 from claimroles.sources.locations import RAW_TABLES, Locations
 from claimroles.sources.scratch import Scratch, keep
 from claimroles.sources.staging import Staging, read_staging
 
+# The audits judge these roles even where no rule links them.
+_JUDGED_ROLES = (*MOTOR.vehicle_roles, *HOUSEHOLD.vehicle_roles, *HIRE_ROLES)
+
 
 def or_scratch(spark: SparkSession, location: str | None) -> str:
     """The location, or a new scratch folder for a trial run."""
@@ -53,6 +59,15 @@ def rereadable_roles(staging: Staging, target: str | None) -> DataFrame:
     return _roles_on_disk(staging, target) or keep(contact_roles(staging))
 
 
+def audited_roles(staging: Staging, target: str | None) -> DataFrame:
+    """``loaded_roles`` among which are all that the audits read under their default parameters."""
+    if on_disk := _roles_on_disk(staging, target):
+        return on_disk
+    wanted = is_linkable(staging) | is_code("role", *_JUDGED_ROLES)
+    part = staging_for_roles(staging, wanted)
+    return contact_roles(part).where(wanted)
+
+
 def decoded_roles(staging: Staging, target: str | None, *products: Product) -> DataFrame:
     """``loaded_roles`` of these products, with their headers."""
     return decode_roles(loaded_roles(staging, target), *products)

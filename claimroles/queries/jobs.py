@@ -9,6 +9,7 @@ from claimroles.assessment.acceptance import with_faults, with_status
 from claimroles.audits.intake import BLOCKING_KEYS, duplicate_keys
 from claimroles.domain import HOUSEHOLD, MOTOR
 from claimroles.errors import DuplicateKeysError
+from claimroles.operators.joins import rereadable
 from claimroles.plans.cleaning import VERSIONS, clean_exposures
 from claimroles.plans.databases import bucket_extract
 from claimroles.plans.delta import load_as_of, merge_delta
@@ -19,6 +20,7 @@ from claimroles.plans.migration import run_migration
 from claimroles.plans.motor_audit import run_motor_audit
 from claimroles.plans.release import release_record, release_roles
 from claimroles.queries.inputs import (
+    audited_roles,
     between_databases,
     or_scratch,
     product_roles,
@@ -165,7 +167,7 @@ def export_ordered_reports(
     """Save both audits in reading order, and return where each row of the lists stands."""
     staging = read_staging(spark, folder)
     with scratch_scope(spark):
-        loaded = rereadable_roles(staging, target)
+        loaded = rereadable(audited_roles(staging, target))
         export = export_reports(staging, loaded, or_scratch(spark, output))
     return reading_index(export)
 
@@ -181,6 +183,6 @@ def export_long_lists(
     """Save both audits with cells that stay readable; return the entries of the longer lists."""
     staging = read_staging(spark, folder)
     with scratch_scope(spark):
-        loaded = rereadable_roles(staging, target)
+        loaded = rereadable(audited_roles(staging, target))
         export = export_reports(staging, loaded, or_scratch(spark, output), cell_chars=cell_chars)
     return side_entries(export)

@@ -9,6 +9,7 @@ from claimroles.domain import (
     HOUSEHOLD,
     INSURED,
     MOTOR,
+    PRODUCTS,
     REPORTER,
     THIRD_PARTY_LOSS,
     Product,
@@ -53,6 +54,12 @@ def mandatory_grants() -> Column:
     )
 
 
+def may_have_mandatory_grants() -> Column:
+    """Whether a contact row has a type that gives ``mandatory_grants`` somewhere; never null."""
+    types = [code for p in PRODUCTS for code in (p.policyholder_type, p.third_party_type)]
+    return F.coalesce(F.col("header_type_code").isin(types), F.lit(False))
+
+
 def granted_scopes() -> Column:
     """The array of scopes in which a contact row can have grants, by rule or mandatory."""
     return F.array_append(mandatory_grants()["scope"], F.lit(Scope.CASE_PICKS))

@@ -1,9 +1,10 @@
 """Finding the rules that apply to a contact."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimroles.operators.lookups import lookup_with_defaults
+from claimroles.functions.codes import canonical, is_yes
+from claimroles.operators.lookups import lookup_with_defaults, may_be_among
 from claimroles.roles.contacts import (
     CONTACT_KEY,
     TYPE_CODES,
@@ -27,6 +28,17 @@ def with_rules(
     return lookup_with_defaults(contacts, rules, RULE_KEY, "coverable_type", value, distinct)
 
 
+def may_take(rules: DataFrame) -> Column:
+    """Whether a contact row may take one of these rules, going by its product and type codes."""
+    codes = (F.col(name).cast("string") for name in TYPE_CODES)
+    return may_be_among(F.concat_ws(":", canonical("product"), *codes), rules)
+
+
+def picking_rules(staging: Staging) -> DataFrame:
+    """The rules that link their role to an exposure or an incident."""
+    return staging.role_rules.where(is_yes("link_exposure") | is_yes("link_incident"))
+
+
 def matched_rules(staging: Staging) -> DataFrame:
     """Every placed contact beside each rule it takes, with flags and hint as stored."""
     stored = F.struct("role", "link_policy", "link_exposure", "link_incident", "exposure_hint")
