@@ -12,7 +12,7 @@ from claimroles.plans.databases import register_tables
 from claimroles.plans.reuse import cached_roles
 from claimroles.roles.assembly import LOAD_TABLES, contact_roles
 from claimroles.roles.increments import product_staging
-from claimroles.roles.selections import is_linkable, staging_for_roles
+from claimroles.roles.selections import is_linkable, staging_for_decoding, staging_for_roles
 from claimroles.roles.target import read_roles
 from claimroles.sources.catalog import create_database
 from claimroles.sources.locations import RAW_TABLES, Locations
@@ -60,12 +60,15 @@ def rereadable_roles(staging: Staging, target: str | None) -> DataFrame:
 
 
 def audited_roles(staging: Staging, target: str | None) -> DataFrame:
-    """``loaded_roles`` among which are all that the audits read under their default parameters."""
+    """``loaded_roles`` among which are all that the audits read under their default parameters.
+
+    They are meant for ``decode_roles``, and may lack their ``claim_ref``.
+    """
     if on_disk := _roles_on_disk(staging, target):
         return on_disk
     wanted = is_linkable(staging) | is_code("role", *_JUDGED_ROLES)
     part = staging_for_roles(staging, wanted)
-    return contact_roles(part).where(wanted)
+    return contact_roles(staging_for_decoding(part)).where(wanted)
 
 
 def decoded_roles(staging: Staging, target: str | None, *products: Product) -> DataFrame:

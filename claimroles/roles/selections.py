@@ -5,10 +5,17 @@ role exactly as the whole extract does if it holds every contact that could get
 """
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from claimroles.domain import CLAIMANT
+from claimroles.domain import CLAIMANT, HOUSEHOLD, MOTOR
 from claimroles.functions.codes import canonical, is_code
+from claimroles.operators.groups import stack
+from claimroles.operators.joins import possibly_matching
 from claimroles.operators.lookups import may_be_among
+from claimroles.operators.sieves import Sieve
+from claimroles.operators.skew import is_large
+from claimroles.roles.assembly import LOAD_TABLES
+from claimroles.roles.contacts import of_product
 from claimroles.roles.mandatory import may_have_mandatory_grants
 from claimroles.roles.rules import may_take, picking_rules
 from claimroles.sources.staging import Staging
@@ -23,3 +30,34 @@ def staging_for_roles(staging: Staging, wanted: Column) -> Staging:
     """An extract that gives the same roles where they meet a condition on ``role`` alone."""
     needed = may_take(staging.role_rules.where(wanted)) | may_have_mandatory_grants()
     return staging.replace(contacts=staging.contacts.where(needed))
+
+
+def staging_for_decoding(staging: Staging) -> Staging:
+    """An extract that gives the same own-case roles but for ``claim_ref``, which is not decoded.
+
+    The reference passes every shuffle of the load. Yet it decides other columns only by breaking a
+    tie on one header: between the two products, or between an empty and a null link. So it is
+    cleared on nearly all contacts whose header can have neither.
+    """
+    staging.open(*LOAD_TABLES)
+    contacts = staging.contacts
+    if not is_large(contacts) or _has_empty_ids(staging):
+        return staging
+    motor, household = (of_product(contacts, product) for product in (MOTOR, HOUSEHOLD))
+    emptied = staging.all_exposures("case_id", "incident_id").where("incident_id = ''")
+    ties = (
+        possibly_matching(motor, household, "header_id"),
+        possibly_matching(staging.headers, emptied, "case_id"),
+    )
+    contested = stack(rows.select("header_id") for rows in ties).dropna()
+    if (sieve := Sieve.of(contested)) is None:
+        return staging
+    flagged = sieve.flag(contacts, "contested", "header_id")
+    cleared = flagged.withColumn("claim_ref", F.when(F.col("contested"), F.col("claim_ref")))
+    return staging.replace(contacts=cleared.drop("contested"))
+
+
+def _has_empty_ids(staging: Staging) -> bool:
+    """Whether a claim or an exposure has an empty ID, which can reach roles on any case."""
+    exposures = staging.all_exposures("exposure_id").where("exposure_id = ''")
+    return not stack([exposures, staging.claims.where("claim_id = ''")]).isEmpty()

@@ -1,13 +1,17 @@
 """Reports work out only the roles that they read, and get those as the whole load gives them."""
 
+from claimroles.audits.tracing import decode_roles
 from claimroles.operators import lookups
+from claimroles.operators.skew import HOT_KEY_ROWS
 from claimroles.queries.inputs import audited_roles
 from claimroles.roles.assembly import contact_roles
+from claimroles.roles.selections import staging_for_decoding
 from claimroles.sources.staging import read_staging
 from tests.extracts import THIRD_PARTY, with_usual_rules
 from tests.helpers import NO_BROADCAST, bag, settings, shuffled_rows
 
 BYSTANDERS = 50
+ALL_LARGE = {HOT_KEY_ROWS: "1"}
 
 
 def with_bystanders():
@@ -42,3 +46,29 @@ def test_values_too_many_to_list_let_every_row_pass(spark, monkeypatch):
     assert rows.where(~lookups.may_be_among(rows["key"], entries)).count() == 3
     monkeypatch.setattr(lookups, "_MOST_LISTED_VALUES", 1)
     assert rows.where(lookups.may_be_among(rows["key"], entries)).count() == 5
+
+
+def test_references_travel_only_where_they_can_decide_an_id(spark, tmp_path):
+    extract = with_bystanders().claim(2, "household")
+    extract.contact(1, 113, case=None, attached=False)
+    extract.add("claim_contacts", claim_contact_id="cc1", contact_id="con1", claim_id="clm2")
+    staging = read_staging(spark, extract.write(tmp_path))
+
+    with settings(spark, ALL_LARGE):
+        part = staging_for_decoding(staging)
+    roles = bag(decode_roles(contact_roles(part)))
+
+    assert part.contacts.where("claim_ref IS NOT NULL").count() == 2
+    # The motor row has the lower reference; without references the household row would win.
+    assert "mig:motorccr1_reporter" in {role[1] for role in roles}
+    assert roles == bag(decode_roles(contact_roles(staging)))
+
+
+def test_references_stay_where_a_link_can_be_empty(spark, tmp_path):
+    extract = with_bystanders().exposure("tp_inj11", 11, "TP_INJ", incident_id="")
+    staging = read_staging(spark, extract.write(tmp_path))
+
+    with settings(spark, ALL_LARGE):
+        cleared = staging_for_decoding(staging).contacts.where("claim_ref IS NULL")
+
+    assert [row.header_id for row in cleared.collect()] == [1]
