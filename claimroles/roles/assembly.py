@@ -2,19 +2,38 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimroles.functions.ids import mint_role_id
 from claimroles.operators.groups import lowest_per_key, stack
-from claimroles.roles.contacts import claims_with_risks, placed_contacts
-from claimroles.roles.linking import Offers, grant_and_link, usable_fallback, with_fallback
-from claimroles.roles.mandatory import claimant_offers, granted_scopes, mandatory_grants
+from claimroles.operators.joins import fits_broadcast
+from claimroles.roles.contacts import (
+    attached_contacts,
+    claims_with_risks,
+    placed_contacts,
+    with_headers,
+)
+from claimroles.roles.linking import (
+    Offers,
+    grant_and_link,
+    granted_roles,
+    usable_fallback,
+    with_fallback,
+)
+from claimroles.roles.mandatory import (
+    claimant_offers,
+    granted_scopes,
+    mandatory_grants,
+    may_have_mandatory_grants,
+)
 from claimroles.roles.policies import OWN_CASE, Policy
 from claimroles.roles.rule_roles import pick_offers, rule_grants
-from claimroles.roles.rules import with_rules
+from claimroles.roles.rules import may_take, picking_rules, with_rules
 from claimroles.session import run_together
+from claimroles.sources.crowding import crowding
 from claimroles.sources.schemas import CONTACT_ROLES, STORED_ROLES
 from claimroles.sources.staging import Staging
 
@@ -65,7 +84,10 @@ def contact_roles(staging: Staging, policy: Policy = OWN_CASE) -> DataFrame:
 def stored_roles(staging: Staging, policy: Policy) -> DataFrame:
     """``contact_roles`` with the header and product that each row came from."""
     staging.open(*LOAD_TABLES)
-    return target_rows(all_roles(staging.contacts, role_lookups(staging, policy)))
+    lookups = role_lookups(staging, policy)
+    if fits_broadcast(staging.contacts):
+        return target_rows(all_roles(staging.contacts, lookups))
+    return target_rows(roles_by_need(staging, lookups))
 
 
 def role_lookups(staging: Staging, policy: Policy) -> RoleLookups:
@@ -98,6 +120,29 @@ def all_roles(contacts: DataFrame, lookups: RoleLookups) -> DataFrame:
     return roles_of_parties(place(contacts, lookups, for_roles=True), lookups)
 
 
+def roles_by_need(staging: Staging, lookups: RoleLookups) -> DataFrame:
+    """``all_roles`` of many contacts, each of which takes only the joins that it needs.
+
+    A contact that can link to no exposure or incident has no use for its own case or any offer,
+    and so goes round those two shuffles. The price is a second scan of the contacts.
+    """
+    contacts, hot = staging.contacts, crowding("contacts", staging.contacts)
+    takes_offers = may_take(picking_rules(staging)) | may_have_mandatory_grants()
+    attach = partial(attached_contacts, claim_contacts=lookups.claim_contacts, hot=hot)
+
+    claims = with_fallback(lookups.claims, lookups.offers)
+    lighten = partial(_lightened, lookups=lookups, for_roles=True)
+    parties = attach(contacts.where(takes_offers), claims, lighten=lighten)
+    own_cases = lookups.headers.select("header_id", "case_id")
+    parties = with_headers(parties, own_cases, hot["header_id"])
+
+    others = attach(contacts.where(~takes_offers), lookups.claims)
+    others = with_rules(others, lookups.rules, "grant", distinct=True)
+    unlinked = granted_roles(others, F.col("matches")).where(F.isnotnull("role"))
+    unlinked = unlinked.select("claim_contact_id", "role", "policy_id", *TIE_ORDER)
+    return stack([roles_of_parties(parties, lookups), unlinked])
+
+
 def place(contacts: DataFrame, lookups: RoleLookups, for_roles: bool = False) -> DataFrame:
     """Give contacts their claim, claim contact, kinds of risk, own case and any fallback picks.
 
@@ -105,16 +150,7 @@ def place(contacts: DataFrame, lookups: RoleLookups, for_roles: bool = False) ->
     with the contacts that have a use for them. That shows which contacts get no role at all, so
     ``for_roles`` lets those go at once.
     """
-
-    def lighten(on_claim: DataFrame) -> DataFrame:
-        if lookups.offers.fallback is None:
-            return on_claim
-        matched = with_rules(on_claim, lookups.rules, "grant", distinct=True)
-        if for_roles:
-            by_rule = F.exists("matches", lambda granted: granted["role"].isNotNull())
-            matched = matched.where(by_rule | (F.size(mandatory_grants()) > 0))
-        return matched.withColumn("fallback", usable_fallback("matches")).drop("matches")
-
+    lighten = partial(_lightened, lookups=lookups, for_roles=for_roles)
     claims = with_fallback(lookups.claims, lookups.offers)
     return placed_contacts(contacts, claims, lookups.claim_contacts, lookups.headers, lighten)
 
@@ -153,3 +189,13 @@ def target_rows(roles: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     kept = deduplicate(roles, within)
     minted = kept.withColumns({"role_id": mint_role_id(), "active": F.lit(1)})
     return minted.select(*STORED_ROLES.names)
+
+
+def _lightened(on_claim: DataFrame, lookups: RoleLookups, for_roles: bool) -> DataFrame:
+    if lookups.offers.fallback is None:
+        return on_claim
+    matched = with_rules(on_claim, lookups.rules, "grant", distinct=True)
+    if for_roles:
+        by_rule = F.exists("matches", lambda granted: granted["role"].isNotNull())
+        matched = matched.where(by_rule | (F.size(mandatory_grants()) > 0))
+    return matched.withColumn("fallback", usable_fallback("matches")).drop("matches")

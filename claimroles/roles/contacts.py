@@ -124,6 +124,18 @@ def placed_contacts(
     not need, before the later shuffles carry them.
     """
     hot = crowding("contacts", contacts)
+    parties = attached_contacts(contacts, claims, claim_contacts, hot, lighten)
+    return with_headers(parties, headers.select("header_id", "case_id"), hot["header_id"])
+
+
+def attached_contacts(
+    contacts: DataFrame,
+    claims: DataFrame,
+    claim_contacts: DataFrame,
+    hot: dict[str, HotKeys | None],
+    lighten: Callable[[DataFrame], DataFrame] = lambda on_claim: on_claim,
+) -> DataFrame:
+    """``placed_contacts`` without the own case, given the ``crowding`` of the contacts."""
     thinned = thinned_contacts(contacts, many_copies=hot[COPIES] is not None)
     on_claim = bucket_join(thinned, claims.hint("merge"), CLAIM_KEY, hot=hot["root_case_id"])
     on_claim, keys = lighten(on_claim), ["claim_id", "contact_id"]
@@ -132,8 +144,7 @@ def placed_contacts(
     else:
         # Only adaptive execution can split one contact's very many headers on one claim.
         parties = spread_join(on_claim, claim_contacts.distinct(), keys)
-    own_cases = headers.select("header_id", "case_id")
-    return with_headers(parties.drop(*CONTACT_KEY), own_cases, hot["header_id"])
+    return parties.drop(*CONTACT_KEY)
 
 
 def claim_parties(staging: Staging) -> DataFrame:
