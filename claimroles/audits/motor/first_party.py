@@ -32,6 +32,7 @@ from claimroles.operators.joins import (
     possibly_matching,
     spread_join,
     with_hot_keys,
+    within_reach,
 )
 from claimroles.operators.lists import summarise_with_lists, with_list
 from claimroles.operators.skew import is_large
@@ -141,11 +142,6 @@ def link_proof(roles: DataFrame, expected: DataFrame, staging: Staging) -> DataF
         .groupBy("header_id", "role", "kind")
         .agg(F.count("*").alias("expected"), F.count_if("available").alias("available"))
     )
-    exposure_rows = staging.exposures_motor.groupBy("exposure_id").agg(
-        F.count("*").alias("all_rows"),
-        F.count_if(first_party_kind() == OWN_DAMAGE).alias("ad_rows"),
-        F.count_if(first_party_kind() == OWN_INJURY).alias("pa_rows"),
-    )
     held = roles.select("header_id", "role", "claim_contact_id", "exposure_id")
     if is_large(expected):
         expectations = keep(expectations)
@@ -156,6 +152,12 @@ def link_proof(roles: DataFrame, expected: DataFrame, staging: Staging) -> DataF
         .groupBy("kind", "role", "exposure_id")
         .agg(*(F.sum(count).alias(count) for count in ("expected", "available")))
     )
+    links, exposures = within_reach(links, staging.exposures_motor, "exposure_id")
+    exposure_rows = exposures.groupBy("exposure_id").agg(
+        F.count("*").alias("all_rows"),
+        F.count_if(first_party_kind() == OWN_DAMAGE).alias("ad_rows"),
+        F.count_if(first_party_kind() == OWN_INJURY).alias("pa_rows"),
+    )
     pairs = spread_join(links, exposure_rows, "exposure_id", "left").fillna(
         {"all_rows": 1, "ad_rows": 0, "pa_rows": 0}
     )

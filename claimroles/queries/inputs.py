@@ -59,15 +59,20 @@ def rereadable_roles(staging: Staging, target: str | None) -> DataFrame:
     return _roles_on_disk(staging, target) or keep(contact_roles(staging))
 
 
-def audited_roles(staging: Staging, target: str | None) -> DataFrame:
+def audited_roles(
+    staging: Staging, target: str | None, product: Product | None = None
+) -> DataFrame:
     """``loaded_roles`` among which are all that the audits read under their default parameters.
 
-    They are meant for ``decode_roles``, and may lack their ``claim_ref``.
+    They are meant for ``decode_roles``, and may lack their ``claim_ref``. With a ``product``, they
+    serve only its audit.
     """
     if on_disk := _roles_on_disk(staging, target):
         return on_disk
     wanted = is_linkable(staging) | is_code("role", *_JUDGED_ROLES)
     part = staging_for_roles(staging, wanted)
+    if product is not None:
+        part = product_staging(part, product)
     return contact_roles(staging_for_decoding(part)).where(wanted)
 
 

@@ -128,7 +128,7 @@ def motor_audit_pack(
 ) -> DataFrame:
     """Save the 26 motor reports and return the row count of each."""
     staging = read_staging(spark, folder)
-    loaded = product_roles(staging, target, MOTOR)
+    loaded = audited_roles(staging, target, MOTOR)
     return run_motor_audit(staging, loaded, or_scratch(spark, output)).contents()
 
 

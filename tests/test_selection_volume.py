@@ -1,14 +1,17 @@
 """Reports work out only the roles that they read, and get those as the whole load gives them."""
 
+from claimroles.audits.motor import first_party
 from claimroles.audits.tracing import decode_roles
+from claimroles.domain import MOTOR
 from claimroles.operators import lookups
 from claimroles.operators.skew import HOT_KEY_ROWS
 from claimroles.queries.inputs import audited_roles
 from claimroles.roles.assembly import contact_roles
 from claimroles.roles.selections import staging_for_decoding
+from claimroles.sources.scratch import keep
 from claimroles.sources.staging import read_staging
 from tests.extracts import THIRD_PARTY, with_usual_rules
-from tests.helpers import NO_BROADCAST, bag, settings, shuffled_rows
+from tests.helpers import FIXED_PARTITIONS, NO_BROADCAST, bag, settings, shuffled_rows
 
 BYSTANDERS = 50
 ALL_LARGE = {HOT_KEY_ROWS: "1"}
@@ -72,3 +75,18 @@ def test_references_stay_where_a_link_can_be_empty(spark, tmp_path):
         cleared = staging_for_decoding(staging).contacts.where("claim_ref IS NULL")
 
     assert [row.header_id for row in cleared.collect()] == [1]
+
+
+def test_the_first_party_proof_moves_only_linked_exposures(spark, tmp_path):
+    extract = with_usual_rules().claim(1, "motor").contact(1, 70, case=1).exposure("ad1", 1, "AD")
+    for case in range(100, 100 + BYSTANDERS):
+        extract.exposure(f"tp_veh{case}", case, "TP_VEH")
+    staging = read_staging(spark, extract.write(tmp_path))
+    roles = keep(decode_roles(audited_roles(staging, None, MOTOR), MOTOR))
+    expected = keep(first_party.expected_roles(staging))
+
+    with settings(spark, FIXED_PARTITIONS | ALL_LARGE):
+        proof = first_party.link_proof(roles, expected, staging)
+
+        assert max(shuffled_rows(proof)) < BYSTANDERS
+    assert [tuple(row)[1:] for row in proof.collect()] == [("repairshop", 1, 0, 0)]
