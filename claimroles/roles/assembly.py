@@ -7,6 +7,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimroles.functions.classify import is_policyholder
+from claimroles.functions.codes import is_yes
 from claimroles.functions.ids import mint_role_id
 from claimroles.operators.groups import lowest_per_key, stack
 from claimroles.operators.joins import fits_broadcast
@@ -124,7 +126,8 @@ def roles_by_need(staging: Staging, lookups: RoleLookups) -> DataFrame:
     """``all_roles`` of many contacts, each of which takes only the joins that it needs.
 
     A contact that can link to no exposure or incident has no use for its own case or any offer,
-    and so goes round those two shuffles. The price is a second scan of the contacts.
+    and so goes round those two shuffles. The price is a second scan of the contacts. The others
+    take their claim's ID along only if they can link to the policy or claim on the claim's losses.
     """
     contacts, hot = staging.contacts, crowding("contacts", staging.contacts)
     takes_offers = may_take(picking_rules(staging)) | may_have_mandatory_grants()
@@ -133,6 +136,8 @@ def roles_by_need(staging: Staging, lookups: RoleLookups) -> DataFrame:
     claims = with_fallback(lookups.claims, lookups.offers)
     lighten = partial(_lightened, lookups=lookups, for_roles=True)
     parties = attach(contacts.where(takes_offers), claims, lighten=lighten)
+    needs_claim = may_take(staging.role_rules.where(is_yes("link_policy"))) | is_policyholder()
+    parties = parties.withColumn("claim_id", F.when(needs_claim, F.col("claim_id")))
     own_cases = lookups.headers.select("header_id", "case_id")
     parties = with_headers(parties, own_cases, hot["header_id"])
 
