@@ -14,8 +14,10 @@ from claimroles.operators.joins import (
     flag_match,
     lacking_match,
     left_join_with_repeats,
+    possibly_matching,
     spread_join,
     with_hot_keys,
+    within_reach,
 )
 from claimroles.operators.skew import HotKeys, collapse_if, copied_out, joined_once
 from claimroles.sources.staging import Staging
@@ -25,6 +27,12 @@ SAMPLE_ROWS = 20
 _EXPOSURE = ("case_id", "exposure_id", "loss_party", "incident_id")
 
 
+def with_named_incidents(staging: Staging) -> Staging:
+    """The extract without most of the incidents that no household exposure names."""
+    named = possibly_matching(staging.incidents, staging.exposures_household, "incident_id")
+    return staging if named is staging.incidents else staging.replace(incidents=named)
+
+
 def shape_profile(staging: Staging) -> DataFrame:
     """The subtypes behind each shape of incident ID; null where untyped or not found."""
     references = (
@@ -93,7 +101,8 @@ def orphan_roles(roles: DataFrame, staging: Staging) -> DataFrame:
     """The loaded roles that are orphans."""
     # All roles on a crowded case take the same incident, however rare it is among the exposures.
     linked, hot = with_hot_keys(roles.where(F.isnotnull("incident_id")), "incident_id")
-    return lacking_match(linked, staging.incidents, "incident_id", hot)
+    linked, staged = within_reach(linked, staging.incidents, "incident_id")
+    return lacking_match(linked, staged, "incident_id", hot)
 
 
 def orphan_role_summary(orphans: DataFrame) -> DataFrame:

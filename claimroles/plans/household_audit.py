@@ -61,12 +61,14 @@ def household_reports(
 ) -> dict[str, Report]:
     """The reports by name. What several of them build on is computed here, once.
 
-    Only the roles whose own case some report asks for are traced to it.
+    Only the roles whose own case some report asks for are traced to it, and the reports on
+    exposures move only the incidents that those name.
     """
     check_schema("loaded roles", loaded.schema, CONTACT_ROLES)
     staging.open(*_TABLES)
     roles = rereadable(decode_roles(loaded, HOUSEHOLD).drop("role_id", "policy_id"))
-    details = scratch.keep(cases.case_detail(staging))
+    named = incidents.with_named_incidents(staging)
+    details = scratch.keep(cases.case_detail(named))
     on_vehicles = roles.where(is_code("role", *HOUSEHOLD.vehicle_roles))
     orphans, situations, sharing = scratch.keep_built(
         lambda: trace_few(incidents.orphan_roles(roles, staging), staging),
@@ -75,13 +77,13 @@ def household_reports(
     )
 
     return {
-        "hh_incident_shape_profile": Report(lambda: incidents.shape_profile(staging)),
+        "hh_incident_shape_profile": Report(lambda: incidents.shape_profile(named)),
         "hh_incident_completeness": Report(
             lambda: incidents.completeness(staging.exposures_household)
         ),
-        "hh_orphan_exposure_summary": Report(lambda: incidents.orphan_exposure_summary(staging)),
-        "hh_orphan_exposure_list": Report(lambda: incidents.orphan_exposure_list(staging)),
-        "hh_orphan_prefix_profile": Report(lambda: incidents.orphan_prefix_profile(staging)),
+        "hh_orphan_exposure_summary": Report(lambda: incidents.orphan_exposure_summary(named)),
+        "hh_orphan_exposure_list": Report(lambda: incidents.orphan_exposure_list(named)),
+        "hh_orphan_prefix_profile": Report(lambda: incidents.orphan_prefix_profile(named)),
         "hh_incident_sample": Report(
             lambda: incidents.sample(staging.incidents, asked.sample_rows)
         ),

@@ -23,7 +23,6 @@ from claimroles.queries.inputs import (
     audited_roles,
     between_databases,
     or_scratch,
-    product_roles,
     rereadable_roles,
     scratch_database,
 )
@@ -137,7 +136,7 @@ def household_audit_pack(
 ) -> DataFrame:
     """Save the 15 household reports and return the row count of each."""
     staging = read_staging(spark, folder)
-    loaded = product_roles(staging, target, HOUSEHOLD)
+    loaded = audited_roles(staging, target, HOUSEHOLD)
     return run_household_audit(staging, loaded, or_scratch(spark, output)).contents()
 
 
