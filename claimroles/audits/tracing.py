@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimroles.domain import PRODUCTS, Product
-from claimroles.functions.ids import header_of_role_id, product_of_role_id
+from claimroles.functions.ids import header_of_role_id, mint_role_id, product_of_role_id
 from claimroles.operators.joins import salted_join, spread_join, with_hot_keys, within_reach
 from claimroles.operators.skew import HotKeys
 from claimroles.roles.assembly import ASSIGNMENT
@@ -33,8 +33,15 @@ def decode_roles(loaded: DataFrame, *products: Product) -> DataFrame:
 
 
 def trace_roles(loaded: DataFrame, staging: Staging, *products: Product) -> DataFrame:
-    """``decode_roles`` with ``header_known`` and the header's ``case_id``."""
-    return _with_own_cases(decode_roles(loaded, *products), staging.headers)
+    """``decode_roles`` with ``header_known`` and the header's ``case_id``.
+
+    An ID that the row's other columns spell out is left out of the join, and spelt again after it.
+    """
+    role_id = F.col("role_id")
+    unusual_id = F.when(~role_id.eqNullSafe(mint_role_id()), role_id)
+    decoded = decode_roles(loaded, *products).withColumn("role_id", unusual_id)
+    traced = _with_own_cases(decoded, staging.headers)
+    return traced.withColumn("role_id", F.coalesce(role_id, mint_role_id()))
 
 
 def trace_few(decoded: DataFrame, staging: Staging) -> DataFrame:

@@ -78,12 +78,16 @@ def audited_roles(
 
 def decoded_roles(staging: Staging, target: str | None, *products: Product) -> DataFrame:
     """``loaded_roles`` of these products, with their headers."""
-    return decode_roles(loaded_roles(staging, target), *products)
+    return decode_roles(_roles_to_decode(staging, target), *products)
 
 
 def traced_roles(staging: Staging, target: str | None, *products: Product) -> DataFrame:
     """``loaded_roles`` of these products, with their headers and own cases."""
-    return trace_roles(loaded_roles(staging, target), staging, *products)
+    return trace_roles(_roles_to_decode(staging, target), staging, *products)
+
+
+def _roles_to_decode(staging: Staging, target: str | None) -> DataFrame:
+    return _roles_on_disk(staging, target) or contact_roles(staging_for_decoding(staging))
 
 
 def _roles_on_disk(staging: Staging, target: str | None) -> DataFrame | None:
