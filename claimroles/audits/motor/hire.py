@@ -51,6 +51,11 @@ from claimroles.sources.staging import Staging
 HIRE_ROLES = (HIRE_COMPANY,)
 
 
+def hire_exposures(staging: Staging) -> DataFrame:
+    """The case, ID and incident of each hire exposure."""
+    return _of_origin(staging, THIRD_PARTY_HIRE)
+
+
 def possibly_linked(roles: DataFrame, staging: Staging) -> DataFrame:
     """Roles among which are all that point at hire; most others go before any shuffle."""
     hire = _of_origin(staging, THIRD_PARTY_HIRE)

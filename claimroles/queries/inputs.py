@@ -12,7 +12,12 @@ from claimroles.plans.databases import register_tables
 from claimroles.plans.reuse import cached_roles
 from claimroles.roles.assembly import LOAD_TABLES, contact_roles
 from claimroles.roles.increments import product_staging
-from claimroles.roles.selections import is_linkable, staging_for_decoding, staging_for_roles
+from claimroles.roles.selections import (
+    is_linkable,
+    staging_for_decoding,
+    staging_for_links,
+    staging_for_roles,
+)
 from claimroles.roles.target import read_roles
 from claimroles.sources.catalog import create_database
 from claimroles.sources.locations import RAW_TABLES, Locations
@@ -49,9 +54,15 @@ def loaded_roles(staging: Staging, target: str | None) -> DataFrame:
     return _roles_on_disk(staging, target) or contact_roles(staging)
 
 
-def product_roles(staging: Staging, target: str | None, product: Product) -> DataFrame:
-    """``loaded_roles`` among which are all those of a product, for a report on that one alone."""
-    return _roles_on_disk(staging, target) or contact_roles(product_staging(staging, product))
+def roles_on_links(staging: Staging, target: str | None, links: DataFrame) -> DataFrame:
+    """Roles among which are the ``loaded_roles`` on the exposures and incidents of ``links``.
+
+    The others may differ from the loaded ones, so an exact join to the links must follow.
+    """
+    if on_disk := _roles_on_disk(staging, target):
+        return on_disk
+    wanted = is_linkable(staging)
+    return contact_roles(staging_for_links(staging_for_roles(staging, wanted), links)).where(wanted)
 
 
 def rereadable_roles(staging: Staging, target: str | None) -> DataFrame:

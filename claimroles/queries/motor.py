@@ -15,7 +15,7 @@ from claimroles.domain import (
     OWN_DAMAGE,
 )
 from claimroles.functions.codes import is_code
-from claimroles.queries.inputs import decoded_roles, loaded_roles, product_roles, traced_roles
+from claimroles.queries.inputs import decoded_roles, loaded_roles, roles_on_links, traced_roles
 from claimroles.sources.scratch import keep
 from claimroles.sources.staging import read_staging
 
@@ -141,8 +141,8 @@ def motor_hire_linked_roles(
 ) -> DataFrame:
     """The loaded roles that point at a hire exposure or a hire incident."""
     staging = read_staging(spark, folder)
-    roles = decode_roles(product_roles(staging, target, MOTOR), MOTOR)
-    return hire.linked_roles(roles, staging)
+    roles = roles_on_links(staging, target, hire.hire_exposures(staging))
+    return hire.linked_roles(decode_roles(roles, MOTOR), staging)
 
 
 def motor_non_hire_on_hire_summary(

@@ -4,20 +4,22 @@ Roles compete in the deduplication only with others of the same name and links.
 role exactly as the whole extract does if it holds every contact that could get that same role.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimroles.domain import CLAIMANT, HOUSEHOLD, MOTOR
+from claimroles.domain import CLAIMANT, FIRST_PARTY_LOSS, HOUSEHOLD, MOTOR
 from claimroles.functions.codes import canonical, is_code
 from claimroles.operators.groups import stack
-from claimroles.operators.joins import possibly_matching
+from claimroles.operators.joins import narrowed_to, possibly_matching
 from claimroles.operators.lookups import may_be_among
 from claimroles.operators.sieves import Sieve
 from claimroles.operators.skew import is_large
 from claimroles.roles.assembly import LOAD_TABLES
 from claimroles.roles.contacts import of_product
+from claimroles.roles.increments import sieved_staging
 from claimroles.roles.mandatory import may_have_mandatory_grants
 from claimroles.roles.rules import may_take, picking_rules
+from claimroles.sources.scratch import keep
 from claimroles.sources.staging import Staging
 
 
@@ -32,6 +34,38 @@ def staging_for_roles(staging: Staging, wanted: Column) -> Staging:
     return staging.replace(contacts=staging.contacts.where(needed))
 
 
+def staging_for_links(staging: Staging, links: DataFrame) -> Staging:
+    """An extract that gives the same own-case roles on the exposures and incidents of ``links``.
+
+    A role takes its links from an exposure row of its own case, or from a first-party one of its
+    claim. The contacts that reach no such row go; the others keep all that they are looked up in.
+    """
+    staging.open(*LOAD_TABLES)
+    if not is_large(staging.contacts) or _has_empty_ids(staging):
+        return staging
+    ids, owners = ("exposure_id", "incident_id"), ("case_id", "claim_id", "loss_party")
+    offered = possibly_matching(staging.all_exposures(*ids, *owners), links, *ids)
+    exposures = keep(offered.select(*owners, F.expr("incident_id = '' AS emptied")))
+    first_party = exposures.where(is_code("loss_party", FIRST_PARTY_LOSS))
+    owned = [
+        narrowed_to(staging.headers, exposures, "case_id").select("header_id"),
+        narrowed_to(staging.claims, first_party, "claim_id").select("root_case_id"),
+    ]
+    if not (emptied := exposures.where("emptied")).isEmpty():
+        # A role on an empty incident competes with that role on none, from any case.
+        owned.append(_roots_of_rivals(staging, emptied))
+    reached = keep(stack(owned))
+
+    contacts = possibly_matching(staging.contacts, reached, *reached.columns)
+    claims = keep(narrowed_to(staging.claims, contacts, "root_case_id"))
+    claim_contacts = possibly_matching(staging.claim_contacts, claims, "claim_id")
+    return sieved_staging(staging, contacts, claims).replace(
+        contacts=contacts,
+        claim_contacts=possibly_matching(claim_contacts, contacts, "contact_id"),
+        selected_risks=possibly_matching(staging.selected_risks, claims, "root_case_id"),
+    )
+
+
 def staging_for_decoding(staging: Staging) -> Staging:
     """An extract that gives the same own-case roles but for ``claim_ref``, which is not decoded.
 
@@ -61,3 +95,13 @@ def _has_empty_ids(staging: Staging) -> bool:
     """Whether a claim or an exposure has an empty ID, which can reach roles on any case."""
     exposures = staging.all_exposures("exposure_id").where("exposure_id = ''")
     return not stack([exposures, staging.claims.where("claim_id = ''")]).isEmpty()
+
+
+def _roots_of_rivals(staging: Staging, cases: DataFrame) -> DataFrame:
+    """Root cases with all the contacts that share a claim contact with one on these cases."""
+    headers = narrowed_to(staging.headers, cases, "case_id")
+    contacts = narrowed_to(staging.contacts, headers, "header_id")
+    claims = narrowed_to(staging.claims, contacts, "root_case_id")
+    held = narrowed_to(staging.claim_contacts, claims, "claim_id")
+    shared = narrowed_to(staging.claim_contacts, held, "claim_contact_id")
+    return narrowed_to(staging.claims, shared, "claim_id").select("root_case_id")
