@@ -1,5 +1,6 @@
 """Defaults for the locations that a query is not given."""
 
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,14 +55,17 @@ def loaded_roles(staging: Staging, target: str | None) -> DataFrame:
     return _roles_on_disk(staging, target) or contact_roles(staging)
 
 
-def roles_on_links(staging: Staging, target: str | None, links: DataFrame) -> DataFrame:
+def roles_on_links(
+    staging: Staging, target: str | None, links: DataFrame, ignored: Sequence[str] = ()
+) -> DataFrame:
     """Roles among which are the ``loaded_roles`` on the exposures and incidents of ``links``.
 
-    The others may differ from the loaded ones, so an exact join to the links must follow.
+    The others may differ from the loaded ones, so an exact join to the links must follow. Roles
+    that the caller names as ``ignored`` may be missing.
     """
     if on_disk := _roles_on_disk(staging, target):
         return on_disk
-    wanted = is_linkable(staging)
+    wanted = is_linkable(staging) & ~is_code("role", *ignored)
     return contact_roles(staging_for_links(staging_for_roles(staging, wanted), links)).where(wanted)
 
 

@@ -153,7 +153,9 @@ def motor_non_hire_on_hire_summary(
     hire_roles: Sequence[str] = HIRE_ROLES,
 ) -> DataFrame:
     """Per role that is not a hire company's, the rows that point at hire."""
-    return hire.non_hire_summary(motor_hire_linked_roles(spark, folder, target=target), hire_roles)
+    staging = read_staging(spark, folder)
+    roles = roles_on_links(staging, target, hire.hire_exposures(staging), ignored=hire_roles)
+    return hire.non_hire_summary(hire.linked_roles(decode_roles(roles, MOTOR), staging), hire_roles)
 
 
 def motor_non_hire_on_hire_list(
